@@ -5,10 +5,8 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheetmart.functions.text import strip
-
 # Stricter than a cast, which also takes "1d", "0x1p3" and "inf".
-_DECIMAL = r"(?U)^\s*+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+_DECIMAL = r"(?U)^\s*+([+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
 
 # From here on neighbouring doubles lie more than 0.01 apart, so two places change nothing.
 _COARSER_THAN_CENTS = 2.0**53 / 100
@@ -30,7 +28,7 @@ def nan_to_null(value: Column | str) -> Column:
 
 def plain_number(text: Column) -> Column:
     """The text as a finite decimal number with a dot, an optional sign and an optional exponent, else null."""
-    return F.when(text.rlike(_DECIMAL), finite_or_null(strip(text).try_cast("double")))
+    return finite_or_null(F.regexp_extract(text, _DECIMAL, 1).try_cast("double"))
 
 
 def local_number(text: Column, group_separators: str = " ") -> Column:

@@ -42,7 +42,7 @@ def named_period(label: Column | str) -> Column:
     """The first ``за <month> <yyyy>`` anywhere in the label. Ranges and inflected names give null."""
     numbers = {name: number for number, name in enumerate(MONTH_NAMES, start=1)}
     month = lookup(F.lower(F.regexp_extract(label, _NAMED, 1)), numbers)
-    return month_end(F.regexp_extract(label, _NAMED, 2).try_cast("int"), month)
+    return month_end(_digits(label, _NAMED, 2), month)
 
 
 def prefix_period(label: Column | str) -> Column:
@@ -71,5 +71,9 @@ def has_four_digit_year(label: Column) -> Column:
 
 
 def _numeric_period(label: Column | str, pattern: str) -> Column:
-    month, year = (F.regexp_extract(label, pattern, group).try_cast("int") for group in (1, 2))
-    return month_end(year + 2000, month)
+    return month_end(_digits(label, pattern, 2) + 2000, _digits(label, pattern, 1))
+
+
+def _digits(label: Column | str, pattern: str, group: int) -> Column:
+    """A matched group as a number, 0 without a match. A cast that fails would cost ten times the match."""
+    return F.concat(F.lit("0"), F.regexp_extract(label, pattern, group)).cast("int")

@@ -37,7 +37,7 @@ from sheetmart.plans.sites.change_feed import read_snapshots, total_change_feed
 from sheetmart.plans.sites.discovery import anchor_links, card_links, landing_page_targets, route_responses
 from sheetmart.plans.sites.drafts import agri_draft_export, industry_draft_export, total_draft_load
 from sheetmart.plans.sites.fetching import download_versions, fetch_reports, fetch_uncached, live_site_crawl
-from sheetmart.plans.sites.loads import agri_site_load, industry_site_load, total_site_load
+from sheetmart.plans.sites.loads import agri_site_load, industry_site_load, site_load_rejects, total_site_load
 from sheetmart.plans.sites.monthly import monthly_run_all
 from sheetmart.plans.sites.workbooks import republished_cell_changes, workbook_cells, workbook_folder_scan
 from sheetmart.plans.staging.loading import (
@@ -76,6 +76,7 @@ __all__ = [
     "agri_site_load",
     "industry_site_load",
     "total_site_load",
+    "site_load_rejects",
     "total_change_feed",
     "agri_draft_export",
     "industry_draft_export",

@@ -12,6 +12,7 @@ from sheetmart.functions.text import squeeze
 from sheetmart.layouts.base import Layout
 from sheetmart.marts import AGRI, FIGURE_COLUMNS
 from sheetmart.operators import grid
+from sheetmart.operators.derive import derive
 from sheetmart.operators.precedence import keep_first, keep_last
 from sheetmart.operators.quarantine import fault
 from sheetmart.operators.rollups import TOTAL_TYPE, with_totals, with_years
@@ -27,34 +28,31 @@ ROW_KEYWORD = "сельское"
 def headers(rows: DataFrame, *extra: Column, **other_rows: Column) -> DataFrame:
     """Every column's three header levels and its ``name``, null if a level is missing."""
     levels = {level: grid.at_row(row_idx) for level, row_idx in HEADER_ROWS.items()}
-    columns = grid.header_columns(grid.pick_rows(rows, SHEET, **levels, **other_rows), list(levels), *extra)
+    needed = rows if other_rows else rows.where(F.col("row_idx") < FIRST_BODY_ROW)
+    columns = grid.header_columns(grid.pick_rows(needed, SHEET, **levels, **other_rows), list(levels), *extra)
     return columns.withColumn("name", F.expr("month || ' | ' || size || ' ' || currency"))
 
 
 def counting_columns(columns: DataFrame, code_lists: CodeLists) -> DataFrame:
     """The columns that stand for a single month and a known category, with their ``period`` and ``type``."""
     types = {code.match_text: code.type for code in code_lists.of(AGRI.name) if code.type != TOTAL_TYPE}
-    return (
-        columns.where("col_idx > 0 AND NOT contains(month || size || currency, '|')")
-        .withColumns({"period": named_period("month"), "type": lookup(F.expr("size || ' ' || currency"), types)})
-        .where("type IS NOT NULL AND period IS NOT NULL")
-    )
+    named = columns.where("col_idx > 0 AND NOT contains(month || size || currency, '|')")
+    parsed = derive(named, period=named_period("month"), type=lookup(F.expr("size || ' ' || currency"), types))
+    return parsed.where("type IS NOT NULL AND period IS NOT NULL")
 
 
 def sector_series(rows: DataFrame, code_lists: CodeLists) -> DataFrame:
     """The monthly amounts of every sector, not only agriculture. Blanks and non-numbers give nothing."""
     body = grid.body_rows(rows, SHEET, FIRST_BODY_ROW).withColumn("sector", squeeze("label"))
     key = ["source_id", "publisher_id", "row_idx", "period", "type", "sector"]
-    amounts = (
-        grid.unpivot(body, counting_columns(headers(rows), code_lists), "period", "type")
-        .where("trim(text) != ''")
-        .select(*key, "col_idx", local_number(F.col("text")).alias("amount"))
-    )
-    usable_column = F.expr("if(amount IS NULL, NULL, col_idx)")
-    rightmost = amounts.groupBy(*key).agg(
-        F.max(usable_column).alias("col_idx"), F.max_by("amount", usable_column).alias("amount")
+    columns = counting_columns(headers(rows), code_lists)
+    filled = grid.unpivot(body, columns, "period", "type").where("trim(text) != ''")
+    return (
+        derive(filled, amount=local_number(F.col("text")))
+        .where("amount IS NOT NULL")
+        .groupBy(*key)
+        .agg(F.max("col_idx").alias("col_idx"), F.max_by("amount", "col_idx").alias("amount"))
     )
-    return rightmost.where("col_idx IS NOT NULL")
 
 
 @dataclass(frozen=True)

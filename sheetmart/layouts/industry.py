@@ -19,6 +19,7 @@ from sheetmart.functions.text import normalize_label, squeeze, strip_ordinal
 from sheetmart.layouts.base import Layout
 from sheetmart.marts import FIGURE_COLUMNS, FIGURE_KEY, INDUSTRY
 from sheetmart.operators import grid
+from sheetmart.operators.derive import derive
 from sheetmart.operators.precedence import keep_first
 from sheetmart.operators.quarantine import drop_spoiled_sheets, fault
 from sheetmart.sources.codes import CodeLists
@@ -63,7 +64,7 @@ def _industries(rows: DataFrame) -> DataFrame:
 
 def _values(body: DataFrame, columns: DataFrame, *attributes: str) -> DataFrame:
     text = F.col("text")
-    return grid.unpivot(body, columns, *attributes).where(text != PLACEHOLDER).withColumn("amount", plain_number(text))
+    return derive(grid.unpivot(body, columns, *attributes).where(text != PLACEHOLDER), amount=plain_number(text))
 
 
 @dataclass(frozen=True)
@@ -89,11 +90,8 @@ class IndustryLayout(Layout):
         types = {code.match_text: code.type for code in code_lists.of(INDUSTRY.name, draft=self.exact_labels)}
         label = F.col("label") if self.exact_labels else normalize_label("label")
         header = F.col("header")
-        months = (
-            measure_columns(rows)
-            .withColumns({"period": self.period(header), "long_year": has_four_digit_year(header)})
-            .where(has_period_prefix(header) | F.col("long_year"))
-        )
+        months = derive(measure_columns(rows), period=self.period(header), long_year=has_four_digit_year(header))
+        months = months.where(has_period_prefix(header) | F.col("long_year"))
         cell = {"row": "row_idx", "col": "col_idx", "raw": "text"}
         header_cell = {"row": str(self.period_row), "col": "col_idx", "raw": "month"}
         problem = (
@@ -102,7 +100,7 @@ class IndustryLayout(Layout):
             .when(F.col("amount").isNull(), fault("file", "bad_amount", **cell))
         )
         return (
-            _values(_industries(rows).withColumn("type", lookup(label, types)), months, "period", "long_year", "month")
+            _values(derive(_industries(rows), type=lookup(label, types)), months, "period", "long_year", "month")
             .where("type IS NOT NULL OR period IS NULL")
             .select(
                 *grid.SHEET_COLUMNS, "row_idx", "col_idx", "period", "long_year", "type", "label", "amount",

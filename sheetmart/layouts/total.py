@@ -12,6 +12,7 @@ from sheetmart.functions.text import has_keyword, strip_footnotes
 from sheetmart.layouts.base import Layout
 from sheetmart.marts import FIGURE_COLUMNS, TOTAL
 from sheetmart.operators import grid
+from sheetmart.operators.derive import derive
 from sheetmart.operators.precedence import keep_first, keep_last
 from sheetmart.operators.quarantine import drop_from_first_error, fault
 from sheetmart.sources.codes import Code, CodeLists
@@ -31,44 +32,14 @@ CURRENCY_OFFSETS = {"national": 1, "foreign": 2}
 
 
 def period_rates(rows: DataFrame) -> DataFrame:
-    """Each month's pair of rates, by the ``label`` of its header cell; the leftmost of equal labels counts.
-
-    The left cell of a pair is the national rate only if its own currency header says so.
-    """
-    picked = grid.pick_rows(
-        rows,
-        RATES_SHEET,
-        months=grid.at_row(PERIOD_ROW),
-        currencies=grid.at_row(CURRENCY_ROW),
-        rates=grid.at_row(FIRST_BODY_ROW),
-    )
-    left = F.expr("if(col_idx + 1 < n_cols, col_idx, NULL)")
-    swapped = F.when(has_keyword(grid.text_at("currencies", left), NATIONAL_KEYWORD), 0).otherwise(1)
-    pairs = grid.text_cells(picked, "months").select(
-        "source_id",
-        strip_footnotes("text").alias("label"),
-        "col_idx",
-        *_rate_cells({"national": left + swapped, "foreign": left + 1 - swapped}),
-    )
-    return _with_rate_numbers(keep_first(pairs, ["source_id", "label"], ["col_idx"]))
+    """Each month's pair of rates, by the ``label`` of its header cell; the leftmost of equal labels counts."""
+    labelled = _labelled_rates(rows).select("source_id", F.inline("labelled_rates"))
+    return keep_first(labelled, ["source_id", "label"], ["col_idx"]).select("source_id", "label", "col_idx", *_flat_rates())
 
 
 def workbook_rates(rows: DataFrame) -> DataFrame:
     """One pair of rates per workbook, from fixed columns of the row for all loans, whatever the headers say."""
-    picked = grid.pick_rows(rows, RATES_SHEET, rates=grid.labelled(ALL_LOANS_RATE_KEYWORD, from_row=1))
-    columns = {currency: F.lit(col_idx) for currency, col_idx in FIXED_RATE_COLUMNS.items()}
-    return _with_rate_numbers(picked.select("source_id", *_rate_cells(columns)))
-
-
-def _rate_cells(columns: dict[str, Column]) -> list[Column]:
-    cells = [F.col("sheet_idx"), F.col("rates.row_idx")]
-    for currency, col_idx in columns.items():
-        cells += [col_idx.alias(f"{currency}_col"), grid.text_at("rates", col_idx).alias(f"{currency}_text")]
-    return cells
-
-
-def _with_rate_numbers(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumns({f"{name}_rate": plain_number(F.col(f"{name}_text")) for name in CURRENCY_OFFSETS})
+    return _fixed_rates(rows).select("source_id", "rates.national.row_idx", *_flat_rates())
 
 
 @dataclass(frozen=True)
@@ -94,27 +65,23 @@ class TotalLayout(Layout):
 
     def blocks(self, rows: DataFrame) -> DataFrame:
         """Each month's block of columns, in the workbooks that have both sheets."""
-        return self._header_cells(rows).where("period IS NOT NULL")
+        with_rates = rows.where(RATES_SHEET.matches()).select("source_id").distinct()
+        return self._header_cells(rows, with_rates).where("period IS NOT NULL")
 
     def readings(self, rows: DataFrame, code_lists: CodeLists) -> DataFrame:
-        indicators = self._with_rates(self._indicators(rows, code_lists.of(TOTAL.name, self.draft_wording)), rows)
-        faults = {
-            f"{name}_text IS NOT NULL AND {name}_amount IS NULL": fault(
-                "rest_of_file", "bad_amount", row="row_idx", col=f"{name}_col", raw=f"{name}_text"
-            )
-            for name in CURRENCY_OFFSETS
-        }
-        faults["amount IS NOT NULL AND rate.text IS NOT NULL AND rate.value IS NULL"] = fault(
-            "rest_of_file", "bad_rate", "rate.sheet_idx", "rate.row_idx", "rate.col_idx", "rate.text"
-        )
-        fatal = " OR ".join(f"({condition})" for condition in faults)
-        faults["row_idx IS NULL"] = fault("row", "missing_row", raw="keyword")
-        faults["period IS NULL"] = fault("column", "four_digit_year", row=str(PERIOD_ROW), col="col_idx", raw="text")
-        return indicators.select(
+        bad_values = [
+            _bad_value("national", "bad_amount"),
+            _bad_value("foreign", "bad_amount"),
+            F.when(F.col("amount").isNotNull(), _bad_value("rate", "bad_rate")),
+        ]
+        gap = F.when(
+            F.col("period").isNull(), fault("column", "four_digit_year", row=str(PERIOD_ROW), col="col_idx", raw="text")
+        ).when(F.col("row_idx").isNull(), fault("row", "missing_row", raw="keyword"))
+        return self._indicators(rows, code_lists.of(TOTAL.name, self.draft_wording)).select(
             "source_id", "publisher_id", "col_idx", "period", "type", "type_description", "amount",
             F.col("rate.value").alias("rate"),
-            F.expr(fatal).alias("fatal"),
-            F.array(*(F.when(F.expr(condition), found) for condition, found in faults.items())).alias("faults"),
+            F.coalesce(*bad_values).isNotNull().alias("fatal"),
+            F.array(*bad_values, gap).alias("faults"),
         )
 
     def facts(self, readings: DataFrame, code_lists: CodeLists) -> DataFrame:
@@ -127,24 +94,30 @@ class TotalLayout(Layout):
         winners = keep(candidates, TOTAL.key, [visit, "col_idx"])
         return winners.withColumn("period_type", F.lit("month")).select(*FIGURE_COLUMNS)
 
-    def _header_cells(self, rows: DataFrame, **other_rows: Column) -> DataFrame:
+    def _header_cells(self, rows: DataFrame, with_rates: DataFrame, **other_rows: Column) -> DataFrame:
         """The cells that open a block, and with a null ``period`` those that would but for a four-digit year."""
-        with_rates = rows.where(RATES_SHEET.matches()).select("source_id").distinct()
         picked = grid.pick_rows(rows, ISSUED_SHEET, months=grid.at_row(PERIOD_ROW), **other_rows)
-        text, col_idx = F.col("text"), F.col("col_idx")
-        columns = {f"{currency}_col": col_idx + offset for currency, offset in CURRENCY_OFFSETS.items()}
-        return (
-            grid.text_cells(picked.join(with_rates, "source_id", "left_semi"), "months")
-            .withColumns({"label": strip_footnotes(text), "period": self.period(text), **columns})
+        text = F.col("text")
+        candidates = (
+            grid.text_cells(picked.join(with_rates, "source_id"), "months")
+            .withColumns({f"{name}_col": F.col("col_idx") + offset for name, offset in CURRENCY_OFFSETS.items()})
             .where("col_idx > 0 AND foreign_col < n_cols")
-            .where(F.col("period").isNotNull() | has_four_digit_year(text))
         )
+        parsed = derive(candidates, label=strip_footnotes(text), period=self.period(text))
+        return parsed.where(F.col("period").isNotNull() | has_four_digit_year(text))
 
     def _indicators(self, rows: DataFrame, codes: list[Code]) -> DataFrame:
-        """One record per block and code, with the cells that it needs and the ``amount`` that they give."""
+        """One record per block and code, with its ``amount`` and the cells that it needs; the others are null."""
         lines = {code.match_text: f"line_{code.type}" for code in codes}
-        blocks = self._header_cells(rows, **{name: grid.labelled(text, from_row=1) for text, name in lines.items()})
-        wanted = (
+        wanted_rows = {name: grid.labelled(keyword, from_row=1) for keyword, name in lines.items()}
+        cells = {line: _pair(line, F.col("national_col"), F.col("foreign_col")) for line in wanted_rows}
+        if self.rates_by_period:
+            # Months match by the text of their labels, not by date.
+            cells["rates"] = F.expr("get(labelled_rates, int(array_position(labelled_rates.label, label)) - 1).rates")
+        with_rates = _labelled_rates(rows) if self.rates_by_period else _fixed_rates(rows)
+        blocks = derive(self._header_cells(rows, with_rates, **wanted_rows), **cells)
+
+        indicators = (
             record(
                 type=code.type,
                 type_description=code.description,
@@ -155,39 +128,59 @@ class TotalLayout(Layout):
             )
             for code in codes
         )
-        texts = {
-            f"{name}_text": F.when(
-                F.expr(f"period IS NOT NULL AND currency IN ('all', '{name}')"),
-                grid.text_at("line", F.col(f"{name}_col")),
-            )
-            for name in CURRENCY_OFFSETS
-        }
         # All loans are the sum of both currencies: the stated total is too often misprinted.
-        amount = """
-            CASE WHEN period IS NULL THEN NULL
-                 WHEN row_idx IS NULL AND zero_without_row THEN 0
-                 WHEN currency = 'all' THEN national_amount + foreign_amount
-                 ELSE coalesce(national_amount, foreign_amount) END
-        """
-        return (
-            blocks.select("*", F.inline(F.array(*wanted)))
-            .withColumns({"row_idx": F.col("line.row_idx"), **texts})
-            .drop("line", *lines.values())
-            .withColumns({f"{name}_amount": plain_number(F.col(f"{name}_text")) for name in CURRENCY_OFFSETS})
-            .withColumn("amount", F.expr(amount))
+        return blocks.select("*", F.inline(F.array(*indicators))).selectExpr(
+            "*",
+            "line.national.row_idx",
+            "if(period IS NULL OR currency = 'foreign', NULL, line.national) AS national",
+            "if(period IS NULL OR currency = 'national', NULL, line.foreign) AS foreign",
+            "CASE currency WHEN 'national' THEN rates.national WHEN 'foreign' THEN rates.foreign END AS rate",
+            """CASE WHEN period IS NULL THEN NULL
+                    WHEN line.national.row_idx IS NULL AND zero_without_row THEN 0
+                    WHEN currency = 'national' THEN line.national.value
+                    WHEN currency = 'foreign' THEN line.foreign.value
+                    ELSE line.national.value + line.foreign.value END AS amount""",
         )
 
-    def _with_rates(self, indicators: DataFrame, rows: DataFrame) -> DataFrame:
-        """Add the ``rate`` cell of each indicator's currency. Months match by label, not by date."""
-        if self.rates_by_period:
-            pairs, key = period_rates(rows), ["source_id", "label"]
-        else:
-            pairs, key = workbook_rates(rows), ["source_id"]
-        cells = (
-            f"struct(sheet_idx, row_idx, {name}_col AS col_idx, {name}_text AS text, {name}_rate AS value) "
-            f"AS {name}_rate"
-            for name in CURRENCY_OFFSETS
-        )
-        return indicators.join(pairs.selectExpr(*key, *cells), key, "left").withColumn(
-            "rate", F.expr("CASE currency WHEN 'national' THEN national_rate WHEN 'foreign' THEN foreign_rate END")
-        )
+
+def _labelled_rates(rows: DataFrame) -> DataFrame:
+    """For each workbook with a rates sheet, its ``labelled_rates`` from left to right.
+
+    The left cell of a pair is the national rate only if its own currency header says so.
+    """
+
+    def pair_at(col_idx: Column) -> Column:
+        left = F.when(col_idx + 1 < F.col("n_cols"), col_idx)
+        swapped = F.when(has_keyword(grid.text_at("currencies", col_idx), NATIONAL_KEYWORD), 0).otherwise(1)
+        label = strip_footnotes(grid.text_at("months", col_idx))
+        return record(label=label, col_idx=col_idx, rates=_pair("percents", left + swapped, left + 1 - swapped))
+
+    header = {"months": PERIOD_ROW, "currencies": CURRENCY_ROW, "percents": FIRST_BODY_ROW}
+    picked = grid.pick_rows(rows, RATES_SHEET, **{name: grid.at_row(row_idx) for name, row_idx in header.items()})
+    return picked.select("source_id", F.transform(grid.text_columns("months"), pair_at).alias("labelled_rates"))
+
+
+def _fixed_rates(rows: DataFrame) -> DataFrame:
+    picked = grid.pick_rows(rows, RATES_SHEET, percents=grid.labelled(ALL_LOANS_RATE_KEYWORD, from_row=1))
+    return picked.select("source_id", _pair("percents", **FIXED_RATE_COLUMNS).alias("rates"))
+
+
+def _pair(row: str, national: Column | int, foreign: Column | int) -> Column:
+    """Two cells of a picked row, each with its place, its ``text`` and that text's ``value``."""
+
+    def cell(col_idx: Column | int) -> Column:
+        text = grid.text_at(row, col_idx)
+        place = F.col("sheet_idx"), F.col(f"{row}.row_idx"), F.lit(col_idx).alias("col_idx")
+        return F.struct(*place, text.alias("text"), plain_number(text).alias("value"))
+
+    return record(national=cell(national), foreign=cell(foreign))
+
+
+def _flat_rates() -> list[Column]:
+    fields = {"text": "text", "rate": "value"}
+    return [F.expr(f"rates.{name}.{fields[kind]} AS {name}_{kind}") for kind in fields for name in CURRENCY_OFFSETS]
+
+
+def _bad_value(cell: str, reason: str) -> Column:
+    place = (f"{cell}.{field}" for field in ("sheet_idx", "row_idx", "col_idx", "text"))
+    return F.when(F.expr(f"{cell}.text IS NOT NULL AND {cell}.value IS NULL"), fault("rest_of_file", reason, *place))

@@ -5,52 +5,52 @@ Instead of a second set of reading rules, this finds where each table really lie
 layout expects it, and lets the ordinary rules read it.
 """
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmart.concurrency import side_by_side
-from sheetmart.functions.literals import lookup
+from sheetmart.functions.literals import record
 from sheetmart.layouts.base import Layout
 from sheetmart.layouts.presets import LAYOUTS
 from sheetmart.models.layouts import UNKNOWN_MART, classify_workbooks
 from sheetmart.operators.grid import pack_rows
 from sheetmart.operators.precedence import keep_first
+from sheetmart.sinks.stored import stash
 from sheetmart.sources.codes import CodeLists, read_code_lists
 from sheetmart.sources.tables import read_table
-from sheetmart.workspace import checkpoint
 
 _SHEET = ["source_id", "sheet_idx"]
 
 
 def locate_tables(cells: DataFrame) -> DataFrame:
-    """Every sheet's period header under every layout's rule: its topmost row, and the column of row labels."""
-    text = F.col("text")
-    period_rows = {layout.mart.name: F.min(F.when(layout.period(text).isNotNull(), F.col("row_idx"))) for layout in LAYOUTS}
+    """Every sheet's topmost ``period_row`` under each ``layout`` whose rule finds one, and its label column."""
+    period_rows = {
+        layout.mart.name: F.min(F.when(layout.period(F.col("text")).isNotNull(), F.col("row_idx")))
+        for layout in LAYOUTS
+    }
     return (
         cells.where("kind = 'text' AND text IS NOT NULL")
-        .groupBy(*_SHEET, "sheet_name", "text")
-        .agg(F.min("row_idx").alias("row_idx"), F.min("col_idx").alias("col_idx"))
-        .withColumn("row_idx", F.expr("if(col_idx > 0, row_idx, NULL)"))
+        .withColumn("text", F.expr("if(col_idx > 0 AND text RLIKE '[0-9]{2}', text, NULL)"))
         .groupBy(*_SHEET, "sheet_name")
-        .agg(F.min("col_idx").alias("col_shift"), *(row.alias(mart) for mart, row in period_rows.items()))
-        .unpivot([*_SHEET, "sheet_name", "col_shift"], list(period_rows), "layout", "period_row")
+        .agg(F.min("col_idx").alias("label_col"), *(row.alias(mart) for mart, row in period_rows.items()))
+        .unpivot([*_SHEET, "sheet_name", "label_col"], list(period_rows), "layout", "period_row")
         .where("period_row IS NOT NULL")
     )
 
 
 def plan_repairs(tables: DataFrame, layout: Layout) -> DataFrame:
-    """For each lost workbook of a layout, the sheets to read, the names to give them and how far they moved.
+    """One row per sheet to read in a layout's lost workbooks: its ``new_name`` and how far its table moved.
 
     A sheet with the expected name is preferred; failing that, the first one with a period header will do.
+    A missing rates sheet has a null ``sheet_idx``.
     """
     is_rates = layout.rates_sheet.matches() if layout.rates_sheet else F.lit(False)
-    sheet = F.struct(
-        (~layout.issued_sheet.matches()).alias("misnamed"),
-        "sheet_idx",
-        (F.col("period_row") - layout.period_row).alias("row_shift"),
-        "col_shift",
+    sheet = record(
+        misnamed=~layout.issued_sheet.matches(),
+        sheet_idx=F.col("sheet_idx"),
+        row_shift=F.col("period_row") - layout.period_row,
+        col_shift=F.col("label_col"),
     )
     cause = (
         F.when(F.col("untitled"), "untitled")
@@ -58,32 +58,35 @@ def plan_repairs(tables: DataFrame, layout: Layout) -> DataFrame:
         .when(F.expr("issued.row_shift != 0 OR issued.col_shift != 0"), "moved_table")
         .when(F.col("rates").isNull() & F.lit(layout.rates_sheet is not None), "no_rates_sheet")
     )
+    roles = (
+        record(role=role, new_name=name.text, sheet=F.col(role))
+        for role, name in zip(("issued", "rates"), layout.sheets)
+    )
     return (
         tables.where(F.col("layout") == layout.mart.name)
-        .groupBy("source_id", "untitled")
+        .groupBy("source_id", "layout", "untitled")
         .agg(F.min(F.when(~is_rates, sheet)).alias("issued"), F.min(F.when(is_rates, sheet)).alias("rates"))
         .withColumn("cause", cause)
         .where("issued IS NOT NULL AND cause IS NOT NULL")
+        .select("source_id", "layout", "cause", F.inline(F.array(*roles)))
+        .select("source_id", "layout", "cause", "role", "new_name", "sheet.*")
     )
 
 
-def realign(cells: DataFrame, repairs: DataFrame, layout: Layout) -> DataFrame:
-    """The cells of the sheets to repair, renamed and moved to where the layout expects them."""
-    roles = dict(zip(("issued", "rates"), (sheet.text for sheet in layout.sheets)))
-    sheets = repairs.unpivot("source_id", list(roles), "role", "sheet").select("source_id", "role", "sheet.*")
-    moved = cells.join(sheets, _SHEET).withColumns({
-        "sheet_name": lookup(F.col("role"), roles),
+def realign(cells: DataFrame, repairs: DataFrame) -> DataFrame:
+    """The cells of the sheets to repair, renamed and moved to where their layout expects them."""
+    moved = cells.join(repairs, _SHEET).withColumns({
+        "mart": F.col("layout"),
+        "sheet_name": F.col("new_name"),
         **{name: F.expr(f"{name} - row_shift") for name in ("row_idx", "n_rows")},
         **{name: F.expr(f"{name} - col_shift") for name in ("col_idx", "n_cols")},
     })
-    moved = moved.where("row_idx >= 0 AND col_idx >= 0").select(cells.columns)
-    if not layout.rates_sheet:
-        return moved
     # A blank rates sheet lets the amounts be read, without rates.
-    blank = repairs.where("rates IS NULL").selectExpr(
-        "source_id", "-1 AS sheet_idx", f"'{roles['rates']}' AS sheet_name", "0 AS row_idx", "0 AS col_idx"
+    blank = repairs.where("sheet_idx IS NULL").selectExpr(
+        "source_id", "layout AS mart", "-1 AS sheet_idx", "new_name AS sheet_name", "0 AS row_idx", "0 AS col_idx"
     )
-    return moved.unionByName(blank, allowMissingColumns=True)
+    inside = moved.where("row_idx >= 0 AND col_idx >= 0").select(cells.columns)
+    return inside.unionByName(blank, allowMissingColumns=True)
 
 
 def recover_figures(cells: DataFrame, code_lists: CodeLists) -> DataFrame:
@@ -91,21 +94,21 @@ def recover_figures(cells: DataFrame, code_lists: CodeLists) -> DataFrame:
     layouts = classify_workbooks(cells).selectExpr(
         "source_id", f"mart = '{UNKNOWN_MART}' AS untitled", "if(untitled, predicted_mart, mart) AS layout"
     )
-    tables = checkpoint(locate_tables(cells).join(layouts, ["source_id", "layout"]))
+    tables = stash(locate_tables(cells).join(layouts, ["source_id", "layout"]))
+    repairs = stash(reduce(DataFrame.unionByName, (plan_repairs(tables, layout) for layout in LAYOUTS)))
+    repaired = stash(realign(cells, repairs))
 
-    def recover(layout: Layout) -> DataFrame:
-        repairs = checkpoint(plan_repairs(tables, layout))
-        rows = checkpoint(pack_rows(realign(cells, repairs, layout)))
+    def read(layout: Layout) -> DataFrame:
+        rows = pack_rows(repaired.where(F.col("mart") == layout.mart.name))
         facts = layout.facts(layout.readings(rows, code_lists), code_lists)
-        figure = ["source_id", "publisher_id", "period", "type"]
-        leftmost = keep_first(facts, figure, [name for name in ("col_idx", "row_idx", "amount") if name in facts.columns])
-        return leftmost.join(repairs, "source_id").selectExpr(
-            "source_id", "publisher_id", f"'{layout.mart.name}' AS mart", "cause",
-            "issued.sheet_idx", "issued.row_shift", "issued.col_shift", "period", "type", "amount",
-            "rate" if layout.mart.rate_column else "double(NULL) AS rate",
-        )
-
-    return reduce(DataFrame.unionByName, side_by_side(cells.sparkSession, *(partial(recover, layout) for layout in LAYOUTS)))
+        return facts.withColumn("mart", F.lit(layout.mart.name))
+
+    facts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(read, LAYOUTS))
+    leftmost = keep_first(facts, ["source_id", "period", "type"], ["col_idx", "row_idx"])
+    return leftmost.join(repairs.where("role = 'issued'"), "source_id").select(
+        "source_id", "publisher_id", "mart", "cause", "sheet_idx", "row_shift", "col_shift",
+        "period", "type", "amount", "rate",
+    )
 
 
 def recover_unknown_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

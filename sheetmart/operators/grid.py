@@ -90,10 +90,15 @@ def text_at(row: str, col_idx: Column | int) -> Column:
     return F.get(f"{row}.texts", col_idx)
 
 
+def text_columns(row: str) -> Column:
+    """The columns in which a picked row has a text, as opposed to a blank, a number or a date."""
+    return F.expr(f"array_compact(transform({row}.kinds, (kind, col_idx) -> if(kind = 'text', col_idx, NULL)))")
+
+
 def text_cells(picked: DataFrame, row: str) -> DataFrame:
     """Repeat each workbook once per text cell of a picked row, adding its ``col_idx`` and ``text``."""
     cells = picked.selectExpr("*", f"posexplode({row}.texts) AS (col_idx, text)")
-    return cells.where(f"text IS NOT NULL AND get({row}.kinds, col_idx) = 'text'").drop(row)
+    return cells.where(f"get({row}.kinds, col_idx) = 'text'").drop(row)
 
 
 def header_columns(picked: DataFrame, levels: Sequence[str], *extra: Column) -> DataFrame:
@@ -102,11 +107,11 @@ def header_columns(picked: DataFrame, levels: Sequence[str], *extra: Column) ->
     A merged header has its text in its first cell only, so each level fills its blanks from the left, on
     its own and across the borders of the level above. ``extra`` columns may use ``col_idx``.
     """
-    columns = picked.selectExpr("*", "explode(sequence(0, n_cols - 1)) AS col_idx").select(
-        *SHEET_COLUMNS, "col_idx", *(text_at(level, F.col("col_idx")).alias(level) for level in levels), *extra
-    )
+    texts = (strip(text_at(level, F.col("col_idx"))).alias(level) for level in levels)
+    positions = picked.selectExpr("*", "explode(sequence(0, n_cols - 1)) AS col_idx")
+    columns = positions.select(*SHEET_COLUMNS, "col_idx", *texts, *extra)
     leftwards = Window.partitionBy("source_id").orderBy("col_idx").rowsBetween(Window.unboundedPreceding, 0)
-    return columns.withColumns({level: strip(F.last(level, ignorenulls=True).over(leftwards)) for level in levels})
+    return columns.withColumns({level: F.last(level, ignorenulls=True).over(leftwards) for level in levels})
 
 
 def unique_name(name: str) -> Column:

@@ -1,7 +1,7 @@
-"""Giving rows the totals of their group when one group may hold a large share of them.
+"""Joining rows to what is known about their group when one group may hold a large share of them.
 
 A window would sort the whole group in one task. So would a join to the aggregate: adaptive execution splits
-a skewed join only if both sides come straight from a shuffle. The key is therefore salted here.
+a skewed join only if both sides come straight from a shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -16,8 +16,8 @@ Total = tuple[Callable[[Column | str], Column], Column | str]
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Total) -> DataFrame:
     """Add the named totals of each row's group. Keys must not be null, and ``rows`` is read twice.
 
-    A group is split by ``spread_by`` into as many shares as there are shuffle partitions; only the shares'
-    subtotals ever meet.
+    The key is salted: ``spread_by`` splits a group into as many shares as there are shuffle
+    partitions, and only the shares' subtotals ever meet.
     """
     shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shares)))
@@ -28,3 +28,8 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **to
         .withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
     )
     return salted.join(per_share, [*keys, "salt"]).drop("salt")
+
+
+def splittable(per_key: DataFrame) -> DataFrame:
+    """Loosen a table from the partitioning of its aggregate, so that a skewed join to it can be split."""
+    return per_key.hint("rebalance")

@@ -11,6 +11,7 @@ from sheetmart.layouts.base import select_sheets
 from sheetmart.layouts.presets import LAYOUTS, TOTAL_LAYOUT
 from sheetmart.marts import TOTAL
 from sheetmart.operators import grid
+from sheetmart.operators.derive import derive
 from sheetmart.plans.archive.sheets import read_cells, read_rows
 
 # No layout has values or row labels above this row.
@@ -73,10 +74,10 @@ def stated_total_check(spark: SparkSession, data_dir: str, tolerance: float = 0.
     rows = read_rows(spark, data_dir, TOTAL)
     body = grid.body_rows(rows, total.ISSUED_SHEET, total.FIRST_BODY_ROW)
     national, foreign = (plain_number(F.get("texts", f"{currency}_col")) for currency in total.CURRENCY_OFFSETS)
+    totals = grid.unpivot(body, TOTAL_LAYOUT.blocks(rows), "period", "national_col", "foreign_col")
     return (
-        grid.unpivot(body, TOTAL_LAYOUT.blocks(rows), "period", "national_col", "foreign_col")
-        .withColumns({"stated": plain_number(F.col("text")), "computed": national + foreign})
-        .where(F.coalesce(F.expr("abs(stated - computed)") > tolerance, F.lit(False)))
+        derive(totals, stated=plain_number(F.col("text")), computed=national + foreign)
+        .where(F.expr("abs(stated - computed)") > tolerance)
         .select("source_id", "row_idx", "col_idx", "publisher_id", "period", "label", "stated", "computed")
     )
 

@@ -11,6 +11,7 @@ from sheetmart.concurrency import side_by_side
 from sheetmart.functions.web import succeeded
 from sheetmart.layouts.presets import TOTAL_CHANGE_CHECK
 from sheetmart.marts import DEFAULT_LOAD_TIME, TOTAL
+from sheetmart.operators.skew import splittable
 from sheetmart.plans.sites.drafts import CSV_PACKAGE_ID, settle
 from sheetmart.plans.sites.harvest import Sources, harvest
 from sheetmart.sinks.change_log import ChangeLog
@@ -42,7 +43,7 @@ def total_change_feed(
     folder = f"{output_folder(spark, out_dir, 'change-feed')}/total_changes"
     sources = Sources.recorded(spark, data_dir)
     troubled = sources.pages.where(~F.coalesce(succeeded(), F.lit(False))).select("publisher_id").distinct()
-    sources = replace(sources, pages=sources.pages.join(troubled, "publisher_id", "left_anti"))
+    sources = replace(sources, pages=sources.pages.join(splittable(troubled), "publisher_id", "left_anti"))
     figures, inherited = side_by_side(
         spark,
         lambda: settle(harvest(TOTAL_CHANGE_CHECK, sources, folder), Run(load_time), folder),

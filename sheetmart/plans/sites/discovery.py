@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from sheetmart.functions.web import disposition_file_name, route, succeeded
 from sheetmart.marts import AGRI, INDUSTRY, TOTAL
+from sheetmart.operators.skew import splittable
 from sheetmart.sources.links import landing_targets, report_links
 from sheetmart.sources.sites import newest_answers
 from sheetmart.sources.tables import read_table, spread
@@ -39,7 +40,7 @@ def landing_page_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = read_table(spark, data_dir, "payloads")
     pages = payloads.where(route() == "page")
     answers = newest_answers(payloads).selectExpr("url AS target_url", "response_id AS target_response_id", "status")
-    followed = landing_targets(pages, "response_id").join(answers, "target_url", "left")
+    followed = landing_targets(pages, "response_id").join(splittable(answers), "target_url", "left")
     outcome = F.when(F.col("target_url").isNull(), "no_link").when(succeeded(), "ok").otherwise("failed")
     return (
         pages.select("response_id")

@@ -3,12 +3,13 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmart.concurrency import side_by_side
 from sheetmart.layouts.base import Layout
-from sheetmart.layouts.presets import AGRI_LAYOUT, INDUSTRY_LAYOUT, TOTAL_LAYOUT
+from sheetmart.layouts.presets import AGRI_LAYOUT, INDUSTRY_LAYOUT, LAYOUTS, TOTAL_LAYOUT
 from sheetmart.marts import AGRI, DEFAULT_LOAD_TIME
 from sheetmart.plans.sites.harvest import Sources, harvest
 from sheetmart.sinks.packages import PackageTable, Run, open_packages, publish
@@ -57,6 +58,17 @@ def load_recorded_sites(
     return table.read_package(report.package_id)
 
 
+def site_load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What the three loads would lose, without publishing: dead links, unreadable files, gaps and bad values."""
+    folder, sources = output_folder(spark, out_dir, "dry-run"), Sources.recorded(spark, data_dir)
+
+    def rejects(layout: Layout) -> DataFrame:
+        found = harvest(layout, sources, f"{folder}/{layout.mart.name}/dry_run")
+        return found.rejects().selectExpr(f"'{layout.mart.name}' AS mart", "*").withColumnRenamed("source_id", "url")
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, *(partial(rejects, layout) for layout in LAYOUTS)))
+
+
 def agri_site_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:

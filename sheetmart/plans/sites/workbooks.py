@@ -12,7 +12,7 @@ from sheetmart.operators.ordered import sliced, with_previous
 from sheetmart.operators.skew import with_group_totals
 from sheetmart.plans.sites.fetching import fingerprints
 from sheetmart.sinks.exports import save_files
-from sheetmart.sinks.stored import append
+from sheetmart.sinks.stored import append, stash
 from sheetmart.sources.folders import read_files
 from sheetmart.sources.tables import read_table, spread
 from sheetmart.sources.workbooks import decode_workbooks, to_cells
@@ -66,14 +66,13 @@ def republished_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Digests come first: only urls that served more than one content are decoded, each content once.
     """
-    payloads = read_table(spark, data_dir, "payloads")
-    fetches = checkpoint(fingerprints(payloads))
+    fetches = checkpoint(fingerprints(read_table(spark, data_dir, "payloads")))
     contents = fetches.groupBy("url", "sha256").agg(F.min("response_id").alias("file_id"))
-    rivals = checkpoint(with_group_totals(contents, ["url"], "sha256", kinds=(F.sum, F.lit(1))).where("kinds > 1"))
+    rivals = stash(with_group_totals(contents, ["url"], "sha256", kinds=(F.sum, F.lit(1))).where("kinds > 1"))
 
-    files = payloads.selectExpr("response_id AS file_id", "content").join(rivals.select("file_id"), "file_id", "left_semi")
-    decoded = decode_workbooks(files).where("error IS NULL").select("file_id", "sheet_name", "row_idx", "texts")
-    rows = append(decoded, output_folder(spark, None, "republished"))
+    downloads = _downloads(spark, data_dir).withColumnRenamed("response_id", "file_id")
+    files = downloads.join(rivals.select("file_id"), "file_id", "left_semi")
+    rows = stash(decode_workbooks(files).where("error IS NULL").select("file_id", "sheet_name", "row_idx", "texts"))
 
     order = ["fetched_at", "response_id"]
     readable = fetches.join(rivals.join(rows.select("file_id").distinct(), "file_id"), ["url", "sha256"])

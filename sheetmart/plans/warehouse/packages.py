@@ -81,7 +81,9 @@ def marts_as_of(spark: SparkSession, data_dir: str, moments: Sequence[datetime]
         .groupBy(*PUBLISHER, "as_of")
         .agg(F.max("package_id").alias("package_id"))
     )
-    return figures.join(visible, package).select("as_of", *FIGURE, "package_id", "amount", "rate").distinct()
+    # Grouping without the package number merges copies on a new key, which leaves Spark free to split the join.
+    values = (F.max(name).alias(name) for name in ("package_id", "amount", "rate"))
+    return figures.join(visible, package).groupBy("as_of", *FIGURE).agg(*values)
 
 
 def mart_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

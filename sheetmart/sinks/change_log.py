@@ -9,7 +9,10 @@ from sheetmart.sinks.stored import StoredTable
 
 
 class ChangeLog:
-    """Change sets and snapshots of one mart. ``initial`` stands in until the first snapshot is saved."""
+    """Change sets and snapshots of one mart. ``initial`` stands in until the first snapshot is saved.
+
+    With ``nulls_differ``, a row without a rate is reported as changed by every check.
+    """
 
     def __init__(
         self,
@@ -18,9 +21,11 @@ class ChangeLog:
         folder: str,
         file_format: FileFormat = PARQUET,
         initial: DataFrame | None = None,
+        nulls_differ: bool = False,
     ):
         self._mart = mart
         self._initial = initial
+        self._nulls_differ = nulls_differ
         self.changes = StoredTable(spark, f"{folder}/changes", f"{mart.schema}, change_kind string", file_format)
         self.snapshots = StoredTable(spark, f"{folder}/snapshots", mart.schema, file_format)
 
@@ -42,7 +47,7 @@ class ChangeLog:
             return self.changes.read([self.changes.find(run)])
         previous = self.snapshot()
         values = [name for name in (self._mart.amount_column, self._mart.rate_column) if name]
-        changes = self.changes.write(change_set(current, previous, self._mart.key, values), run)
+        changes = self.changes.write(change_set(current, previous, self._mart.key, values, self._nulls_differ), run)
         absent = previous.join(current.select("publisher_id").distinct(), "publisher_id", "left_anti")
         self.snapshots.write(current.unionByName(absent), run)
         return changes

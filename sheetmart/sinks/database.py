@@ -9,12 +9,13 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from itertools import repeat
 from typing import Any
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
@@ -29,6 +30,13 @@ _MARKERS = {"qmark": "?", "numeric": ":{}", "named": ":{}", "format": "%s", "pyf
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*")
 
 
+def checked_table_name(name: str) -> str:
+    """The name, if it is safe to put into a statement as it is."""
+    if not _TABLE_NAME.fullmatch(name):
+        raise ValueError(f"Not a plain table name: {name!r}")
+    return name
+
+
 @dataclass(frozen=True)
 class Database:
     """Connection settings: the client's module, what its ``connect`` takes, and how hard to press on it."""
@@ -78,11 +86,9 @@ class SqlTable:
     """An existing table. Dates and times travel as ISO text, which every database converts."""
 
     def __init__(self, spark: SparkSession, database: Database, name: str, schema: str):
-        if not _TABLE_NAME.fullmatch(name):
-            raise ValueError(f"Not a plain table name: {name!r}")
         self.spark = spark
         self.database = database
-        self.name = name
+        self.name = checked_table_name(name)
         self._schema = StructType.fromDDL(schema)
         self._wire_schema = StructType([
             StructField(field.name, StringType()) if isinstance(field.dataType, (DateType, TimestampNTZType)) else field
@@ -100,25 +106,28 @@ class SqlTable:
     def append_all(self, rows: DataFrame) -> None:
         """Append every row, or none if the table refuses one.
 
-        Tasks fill a staging table in bulk, each replacing what an earlier attempt at it left there, and
-        one statement then moves the lot.
+        Tasks fill a staging table in bulk. One statement then moves the rows of the attempts that Spark
+        accepted, which leaves out whatever a lost or duplicate task wrote.
         """
         database, staging = self.database, f"{self.name}_{uuid.uuid4().hex[:12]}"
-        clear = database.bind(f"DELETE FROM {staging} WHERE task_id = ?")
-        insert = database.bind(f"INSERT INTO {staging} ({self._columns}, task_id) VALUES ({self._markers}, ?)")
+        insert = database.bind(f"INSERT INTO {staging} ({self._columns}, attempt) VALUES ({self._markers}, ?)")
 
         def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            task_id = TaskContext.get().partitionId()
-            with database.connect() as connection, _transaction(connection) as cursor:
-                cursor.execute(clear, (task_id,))
+            attempt = TaskContext.get().taskAttemptId()
+            with database.connect() as connection:
                 for batch in _rebatched(batches, database.batch_size):
-                    cursor.executemany(insert, [(*row, task_id) for row in _tuples(batch)])
-            yield pa.record_batch({"task_id": [task_id]})
+                    values = list(zip(*_python_columns(batch), repeat(attempt)))
+                    with _transaction(connection) as cursor:
+                        cursor.executemany(insert, values)
+            yield pa.record_batch({"attempt": [attempt]})
 
-        database.execute(f"CREATE TABLE {staging} AS SELECT {self._columns}, 0 AS task_id FROM {self.name} WHERE 1 = 0")
+        database.execute(f"CREATE TABLE {staging} AS SELECT {self._columns}, 0 AS attempt FROM {self.name} WHERE 1 = 0")
         try:
-            self._outgoing(rows, self._schema.names).mapInArrow(stage, "task_id bigint").count()
-            database.execute(f"INSERT INTO {self.name} ({self._columns}) SELECT {self._columns} FROM {staging}")
+            finished = self._outgoing(rows, self._schema.names).mapInArrow(stage, "attempt bigint")
+            attempts = finished.agg(F.concat_ws(", ", F.lit("NULL"), F.collect_list(F.expr("string(attempt)")))).first()[0]
+            database.execute(
+                f"INSERT INTO {self.name} ({self._columns}) SELECT {self._columns} FROM {staging} WHERE attempt IN ({attempts})"
+            )
         finally:
             database.execute(f"DROP TABLE {staging}")
 
@@ -137,7 +146,8 @@ class SqlTable:
         def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with database.connect() as connection:
                 for batch in _rebatched(batches, database.batch_size):
-                    values = [(*row, *(row[position] for position in key_positions)) for row in _tuples(batch)]
+                    columns = _python_columns(batch)
+                    values = list(zip(*columns, *(columns[position] for position in key_positions)))
                     if refused := _insert_with_fallback(connection, insert, values, database.refusals):
                         yield batch.take(list(refused)).append_column("reason", pa.array(refused.values()))
 
@@ -165,8 +175,9 @@ class SqlTable:
         return fetched.select(*_cast_to(self._schema))
 
     def _outgoing(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        # Hashing gives a task the same rows on every attempt.
-        return rows.select(*_cast_to(self._wire_schema)).repartition(self.database.connections, *spread_by)
+        # Sorted rows touch few pages of the table's index.
+        shares = rows.repartition(self.database.connections, *spread_by).sortWithinPartitions(*spread_by)
+        return shares.select(*_cast_to(self._wire_schema))
 
 
 class SqlPackageTable:
@@ -243,7 +254,7 @@ def _transaction(connection: Any) -> Iterator[Any]:
         connection.commit()
 
 
-def _cast_to(schema: StructType) -> list:
+def _cast_to(schema: StructType) -> list[Column]:
     return [F.col(field.name).cast(field.dataType) for field in schema]
 
 
@@ -251,5 +262,9 @@ def _rebatched(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
     return (batch.slice(start, size) for batch in batches for start in range(0, batch.num_rows, size))
 
 
-def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
-    return zip(*(column.to_pylist() for column in batch.columns))
+def _python_columns(batch: pa.RecordBatch) -> list[list]:
+    # The way through NumPy is much faster, but would turn a null number into NaN.
+    return [
+        column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
+        for column in batch.columns
+    ]

@@ -29,7 +29,6 @@ def save_files(files: DataFrame, folder: str) -> int:
         file_system.create_dir(f"{root}/{subfolder}")
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = open_folder(folder)
         unfinished = f"{root}/.{uuid.uuid4().hex}"
         for batch in batches:
             for subfolder, name, content in zip(*batch.columns):

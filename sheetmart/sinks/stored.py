@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sheetmart.sinks.formats import PARQUET, FileFormat
+from sheetmart.workspace import output_folder
 
 _PART_NAME = re.compile(r"([0-9]+)_([\w.-]+)")
 
@@ -80,6 +81,15 @@ def append(rows: DataFrame, folder: str, label: str | None = None) -> DataFrame:
     return StoredTable(rows.sparkSession, folder).write(rows, label)
 
 
+def stash(rows: DataFrame) -> DataFrame:
+    """Cut the lineage with a table in the shared folder.
+
+    Unlike a checkpoint it is compressed and tells Spark its true size, which lets a join to a small one
+    spare the other side its shuffle.
+    """
+    return append(rows, output_folder(rows.sparkSession, None, "stash"))
+
+
 class ServingTable:
     """One row per key, kept current by upserts.
 

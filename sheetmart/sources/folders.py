@@ -6,38 +6,34 @@ from urllib.parse import urlsplit
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sheetmart.sources.parsing import parse_each
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system behind a path or URI, and the folder's path in it. Works inside tasks, too."""
+    """The file system behind a path or URI, which tasks can take along, and the folder's path in it."""
     return fs.FileSystem.from_uri(folder if urlsplit(folder).scheme else Path(folder).absolute().as_uri())
 
 
 def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """``path``, ``file_name``, ``size_bytes`` and ``content`` of every file with the suffix, at any depth."""
-    filled = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-    return (
-        filled.where("length > 0")
-        .select("path", "content")
-        .unionByName(_empty_files(spark, folder, suffix).withColumn("content", F.lit(b"")))
-        .selectExpr(
-            "path", "substring_index(path, '/', -1) AS file_name", "bigint(length(content)) AS size_bytes", "content"
-        )
-    )
-
-
-def _empty_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """Spark's file sources pass over files of zero bytes, so tasks look for those, a subfolder at a time."""
+    """``path``, ``file_name``, ``size_bytes`` and ``content`` of every file with the suffix, at any depth.
+
+    Tasks list the subfolders and Spark then shares the files out. Its ``binaryFile`` source would hold the
+    whole listing in one place, and pass over files of zero bytes without a word.
+    """
     file_system, root = open_folder(folder)
     top_level = file_system.get_file_info(fs.FileSelector(root))
     places = [root, *(entry.path for entry in top_level if entry.type == fs.FileType.Directory)]
 
-    def look_in(place: str) -> Iterator[tuple[str]]:
-        for entry in open_folder(folder)[0].get_file_info(fs.FileSelector(place, recursive=place != root)):
-            if entry.size == 0 and entry.base_name.endswith(suffix):
-                yield (entry.path,)
+    def list_files(place: str) -> Iterator[tuple[str, str, int]]:
+        for entry in file_system.get_file_info(fs.FileSelector(place, recursive=place != root)):
+            if entry.is_file and entry.base_name.endswith(suffix):
+                yield entry.path, entry.base_name, entry.size
+
+    def read(path: str) -> Iterator[tuple[str, bytes]]:
+        with file_system.open_input_file(path) as file:
+            yield path, file.read()
 
-    return parse_each(spark.createDataFrame(places, "string"), "value", look_in, "path string")
+    listed = parse_each(spark.createDataFrame(places, "string"), "value", list_files, "path string, file_name string, size_bytes bigint")
+    shared_out = listed.repartition(spark.sparkContext.defaultParallelism, "path")
+    return parse_each(shared_out, "path", read, "path string, content binary", batch_size=32)

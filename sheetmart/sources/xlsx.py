@@ -6,6 +6,7 @@ import re
 import zipfile
 from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
+from functools import cache
 from xml.etree.ElementTree import Element, fromstring, iterparse
 
 # Texts that stand for a missing value; such cells are blank.
@@ -27,6 +28,9 @@ ROW_FIELDS = (
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[(?![hms]+\])[^\]]*\]|[\\_*].', re.IGNORECASE)
 _BLANK = (None, None)
 
+# Parsing a sheet whole is faster; larger ones are parsed row by row to spare memory.
+_PARSE_WHOLE_BYTES = 8 << 20
+
 
 def workbook_rows(content: bytes | None, wanted: Callable[[str], bool]) -> list[tuple]:
     """Records of ``ROW_FIELDS``: one per non-blank row of each wanted sheet.
@@ -47,12 +51,13 @@ def workbook_rows(content: bytes | None, wanted: Callable[[str], bool]) -> list[
 class _Workbook:
     def __init__(self, archive: zipfile.ZipFile):
         self._archive = archive
+        self._column_index = cache(_column_index)
         main = self._related("")["officeDocument"]
         self._parts = self._related(main)
         self._root = fromstring(archive.read(main))
         self._ns = self._root.tag.removesuffix("workbook")
         self._from_1904 = any(item.get("date1904") in ("1", "true") for item in self._root.findall("{*}workbookPr"))
-        self._strings = [self._joined_text(item) for item in self._optional_part("sharedStrings").findall("{*}si")]
+        self._strings = [self._joined_text(item) for item in self._optional_part("sharedStrings").findall(self._ns + "si")]
         self._date_styles = _date_styles(self._optional_part("styles"))
 
     def records(self, wanted: Callable[[str], bool]) -> Iterator[tuple]:
@@ -84,19 +89,25 @@ class _Workbook:
     def _optional_part(self, kind: str) -> Element:
         return fromstring(self._archive.read(self._parts[kind])) if kind in self._parts else Element(kind)
 
+    def _row_elements(self, part: str) -> Iterator[Element]:
+        tag = self._ns + "row"
+        if self._archive.getinfo(part).file_size <= _PARSE_WHOLE_BYTES:
+            return fromstring(self._archive.read(part)).iter(tag)
+        return (element for _, element in iterparse(self._archive.open(part)) if element.tag == tag)
+
     def _filled_rows(self, part: str) -> dict[int, dict[int, tuple[str, str]]]:
-        rows, row_idx, row_tag = {}, -1, self._ns + "row"
-        for _, row in iterparse(self._archive.open(part)):
-            if row.tag != row_tag:
-                continue
-            row_idx, col_idx = int(row.get("r", row_idx + 2)) - 1, -1
+        rows, row_idx = {}, -1
+        for row in self._row_elements(part):
+            row_idx, col_idx, cells = int(row.get("r", row_idx + 2)) - 1, -1, {}
             for cell in row:
                 address = cell.get("r")
-                col_idx = _column_index(address) if address else col_idx + 1
-                if not (0 <= row_idx < MAX_ROWS and 0 <= col_idx < MAX_COLUMNS):
-                    raise ValueError(f"cell {address} lies outside any sheet")
+                col_idx = self._column_index(address.rstrip("0123456789")) if address else col_idx + 1
                 if value := self._value(cell):
-                    rows.setdefault(row_idx, {})[col_idx] = value
+                    cells[col_idx] = value
+            if cells:
+                if not (0 <= row_idx < MAX_ROWS and 0 <= min(cells) and max(cells) < MAX_COLUMNS):
+                    raise ValueError(f"a cell of row {row_idx + 1} lies outside any sheet")
+                rows[row_idx] = cells
             row.clear()
         return rows
 
@@ -118,7 +129,8 @@ class _Workbook:
         return None if text in MISSING_TEXTS else ("text", text)
 
     def _joined_text(self, item: Element) -> str:
-        return "".join(run.findtext(self._ns + "t", "") for run in (item, *item.findall(self._ns + "r")))
+        runs = item.findall(self._ns + "r")
+        return item.findtext(self._ns + "t", "") + "".join(map(self._joined_text, runs))
 
     def _date(self, serial: float) -> tuple[str, str] | None:
         # Day 60 of the 1900 system is a 29 February that never was, so the days before it are off by one.
@@ -138,8 +150,8 @@ def _date_styles(styles: Element) -> set[str]:
     return {str(index) for index, style in cell_styles if shows_date.get(int(style.get("numFmtId", 0)))}
 
 
-def _column_index(address: str) -> int:
+def _column_index(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number - 1

@@ -25,7 +25,8 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, folder: str, bat
     if files < batches:
         inbox = StoredTable(spark, f"{folder}/inbox", SCHEMAS[name])
         if not inbox.find(name):
-            inbox.write(table if table.rdd.getNumPartitions() > 2 * batches else table.repartition(2 * batches), name)
+            shares = max(2 * batches, spark.sparkContext.defaultParallelism)
+            inbox.write(table if table.rdd.getNumPartitions() > shares else table.repartition(shares), name)
         path, files = inbox.find(name).path, len(inbox.read().inputFiles())
     return stream_folder(spark, path, name, math.ceil(files / batches))
 

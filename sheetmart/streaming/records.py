@@ -21,6 +21,9 @@ from sheetmart.workspace import output_folder
 
 _FIGURE_SCHEMA = "publisher_id bigint, mart string, period date, type int"
 
+# A batch up to this size narrows the history to the figures that it touches; a larger one sorts all of it.
+_MAX_BROADCAST_RECORDS = 200_000
+
 
 def keep_latest_published(records: DataFrame, folder: str) -> DataFrame:
     """Upsert a stream of records into the folder's table of most recently published values, and return that.
@@ -105,8 +108,10 @@ def keep_revision_feed(records: DataFrame, folder: str) -> DataFrame:
             usable.selectExpr("record_id", *FIGURE, "received_at", "amount", "rate", f"bigint({batch_id}) AS batch_id"),
             batch_label(batch_id),
         )
-        touched = history.read().join(arrived.select(*FIGURE), list(FIGURE), "left_semi")
-        feed.upsert(_feed_entries(touched, batch_id), batch_label(batch_id))
+        relevant = history.read()
+        if batch_id > 0 and arrived.count() <= _MAX_BROADCAST_RECORDS:
+            relevant = relevant.join(F.broadcast(arrived.select(*FIGURE)), list(FIGURE), "left_semi")
+        feed.upsert(_feed_entries(relevant, batch_id), batch_label(batch_id))
 
     drain(records, folder, handle)
     return feed.read().where("change_kind IS NOT NULL").drop("batch_id")

@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 
 from sheetmart.session import local_session
+from sheetmart.sources.codes import read_code_lists
+from tests.support.builders import write_tables
+from tests.support.plain import table
 
 
 @pytest.fixture(scope="session")
@@ -31,3 +34,31 @@ def data_dir(request, data_root) -> str:
     if request.param == "odd" and not folder.exists():
         pytest.skip("no copy of the tables with odd rows")
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def code_lists(spark, data_root):
+    return read_code_lists(spark, str(data_root / "sf0.001"))
+
+
+@pytest.fixture
+def make_data(spark, data_root, tmp_path_factory):
+    """Builds a data folder from hand-made rows, with the usual code lists."""
+    codes = table(str(data_root / "sf0.001"), "code_lists")
+    return lambda **tables: write_tables(tmp_path_factory.mktemp("data"), code_lists=codes, **tables)
+
+
+@pytest.fixture
+def out_dir(tmp_path) -> str:
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def like_a_cluster(spark):
+    """Keeps small inputs spread over all partitions and joins them by shuffle, as large ones would be."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
