@@ -28,10 +28,9 @@ def workbook_features(cells: DataFrame) -> DataFrame:
     """
     words = r"regexp_extract_all(translate(lower({}), '123456789', '000000000'), '[\\p{{L}}0.]+', 0)"
     traits = (
-        cells.where("text IS NOT NULL OR col_idx = 0")
-        .selectExpr(
+        cells.selectExpr(
             "source_id", "mart", "sheet_name",
-            f"2 * least(row_idx, {_HEADER_DEPTH}) + least(col_idx, 1) AS zone",
+            f"if(text IS NULL, 0, 2 * least(row_idx, {_HEADER_DEPTH}) + least(col_idx, 1)) AS zone",
             "CASE WHEN text IS NULL THEN '' WHEN kind = 'text' THEN text ELSE kind END AS text",
         )
         .distinct()

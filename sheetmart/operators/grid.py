@@ -43,7 +43,10 @@ class SheetName:
 
 
 def pack_rows(cells: DataFrame) -> DataFrame:
-    """Sheet rows from a table with one record per cell. Copies of a cell merge before the shuffle."""
+    """Sheet rows from a table with one record per cell. Copies of a cell merge before the shuffle.
+
+    Blanks are left out, but for those of column 0, which keep a sheet known even if it has no text at all.
+    """
     packed = (
         cells.where("text IS NOT NULL OR col_idx = 0")
         .groupBy("source_id", "row_idx", "sheet_idx", "publisher_id", "n_rows", "n_cols", "sheet_name")

@@ -50,8 +50,12 @@ class Harvest:
 
     @classmethod
     def read(cls, layout: Layout, code_lists: CodeLists, visits: DataFrame, resolved: DataFrame, rows: DataFrame) -> "Harvest":
-        # A file belongs to whoever links it, so its publisher is only known after the reading.
-        rows = rows.withColumn("publisher_id", F.expr("bigint(NULL)"))
+        # A file belongs to whoever links it, so its publisher is only known after the reading. An empty
+        # sheet loses its name, so that it counts as missing, as it does in the archive.
+        rows = rows.withColumns({
+            "publisher_id": F.expr("bigint(NULL)"),
+            "sheet_name": F.expr("if(row_idx IS NULL, NULL, sheet_name)"),
+        })
         return cls(layout, code_lists, visits, resolved, rows, checkpoint(layout.readings(rows, code_lists)))
 
     def count_links(self) -> int:

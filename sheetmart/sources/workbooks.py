@@ -14,8 +14,8 @@ def decode_workbooks(files: DataFrame, sheets: Sequence[SheetName] | None = None
     """Replace each file's ``content`` by its sheet rows, from all sheets or only from the named ones.
 
     Every sheet is accounted for: one that is empty or not asked for has a record with a null ``row_idx``.
-    An unreadable file has a single record, with an ``error``. Whole rows cross from Python to the JVM,
-    which is far cheaper than a record per cell.
+    An unreadable file has a single record, with an ``error``; damage inside a sheet that is not asked for
+    goes unnoticed. Whole rows cross from Python to the JVM, which is far cheaper than a record per cell.
     """
 
     def wanted(name: str) -> bool:
