@@ -1,5 +1,6 @@
 """Cleaning and matching of labels."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -38,7 +39,7 @@ def strip_footnotes(text: Column | str) -> Column:
 
 def has_keyword(text: Column | str, keyword: str) -> Column:
     """Whether the text contains the keyword in any case, even inside a word."""
-    return F.lower(text).contains(keyword.lower())
+    return F.rlike(text, F.lit(f"(?iu){re.escape(keyword)}"))
 
 
 def has_phrase(text: Column, phrase: str, forbidden: Sequence[str] = ()) -> Column:

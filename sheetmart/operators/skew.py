@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 # An aggregate that can be applied to its own results, such as min, max or sum, and its input.
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
+_SHARES_PER_PARTITION = 8
+
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Total) -> DataFrame:
     """Add the named totals of each row's group. Keys must not be null, and ``rows`` is read twice.
 
-    The key is salted: ``spread_by`` splits a group into as many shares as there are shuffle
-    partitions, and only the shares' subtotals ever meet.
+    The key is salted: ``spread_by`` splits a group into several shares per shuffle
+    partition, and only the shares' subtotals ever meet.
     """
-    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = _SHARES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shares)))
     group = Window.partitionBy(*keys)
     per_share = (

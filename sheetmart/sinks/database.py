@@ -123,7 +123,8 @@ class SqlTable:
 
         database.execute(f"CREATE TABLE {staging} AS SELECT {self._columns}, 0 AS attempt FROM {self.name} WHERE 1 = 0")
         try:
-            finished = self._outgoing(rows, self._schema.names).mapInArrow(stage, "attempt bigint")
+            shares = rows.repartition(database.connections).select(*_cast_to(self._wire_schema))
+            finished = shares.mapInArrow(stage, "attempt bigint")
             attempts = finished.agg(F.concat_ws(", ", F.lit("NULL"), F.collect_list(F.expr("string(attempt)")))).first()[0]
             database.execute(
                 f"INSERT INTO {self.name} ({self._columns}) SELECT {self._columns} FROM {staging} WHERE attempt IN ({attempts})"
@@ -152,7 +153,9 @@ class SqlTable:
                         yield batch.take(list(refused)).append_column("reason", pa.array(refused.values()))
 
         refused_schema = StructType(list(self._wire_schema)).add("reason", "string")
-        refused = checkpoint(self._outgoing(rows, key).mapInArrow(load, refused_schema))
+        # One task gets all rows of a key, and sorted rows touch few pages of the table's index.
+        shares = rows.repartition(database.connections, *key).sortWithinPartitions(*key)
+        refused = checkpoint(shares.select(*_cast_to(self._wire_schema)).mapInArrow(load, refused_schema))
         return refused.select(*_cast_to(self._schema), "reason")
 
     def read(self, split_by: str, condition: str = "1 = 1") -> DataFrame:
@@ -174,11 +177,6 @@ class SqlTable:
         fetched = self.spark.range(shares, numPartitions=shares).mapInArrow(fetch, self._wire_schema)
         return fetched.select(*_cast_to(self._schema))
 
-    def _outgoing(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        # Sorted rows touch few pages of the table's index.
-        shares = rows.repartition(self.database.connections, *spread_by).sortWithinPartitions(*spread_by)
-        return shares.select(*_cast_to(self._wire_schema))
-
 
 class SqlPackageTable:
     """A mart's packages in a SQL table. A package lands in one piece unless the table refuses some rows."""
