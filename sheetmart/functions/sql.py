@@ -1,9 +1,8 @@
 """The column functions as DuckDB expressions, from which the SQL statements beside the jobs are put together."""
 
-SPACE = r"[\t\n\v\f\r\x{85}\p{Z}]"
+from sheetmart.functions.periods import MONTH_NAMES
 
-# Russian month names in the nominative case, January to December.
-_MONTHS = "'январь февраль март апрель май июнь июль август сентябрь октябрь ноябрь декабрь'.split(' ')"
+SPACE = r"[\t\n\v\f\r\x{85}\p{Z}]"
 
 
 def strip(text: str) -> str:
@@ -54,7 +53,7 @@ def year_end(period: str) -> str:
 
 def named_period(label: str) -> str:
     pattern = rf"за{SPACE}([\p{{L}}\d_]+){SPACE}(\d{{4}})"
-    month = f"list_position({_MONTHS}, lower(regexp_extract({label}, '{pattern}', 1)))"
+    month = f"list_position({list(MONTH_NAMES)}, lower(regexp_extract({label}, '{pattern}', 1)))"
     return _month_end(f"nullif(regexp_extract({label}, '{pattern}', 2), '0000')", month)
 
 

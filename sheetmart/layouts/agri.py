@@ -10,12 +10,12 @@ from sheetmart.functions.numbers import cents, local_number, round_scaled
 from sheetmart.functions.periods import MONTHS_IN_YEAR, named_period
 from sheetmart.functions.text import squeeze
 from sheetmart.layouts.base import Layout
-from sheetmart.marts import AGRI, FIGURE_COLUMNS
+from sheetmart.marts import AGRI, FIGURE_COLUMNS, TOTAL_TYPE
 from sheetmart.operators import grid
 from sheetmart.operators.derive import derive
 from sheetmart.operators.precedence import keep_first, keep_last
 from sheetmart.operators.quarantine import fault
-from sheetmart.operators.rollups import TOTAL_TYPE, with_totals, with_years
+from sheetmart.operators.rollups import with_totals, with_years
 from sheetmart.sources.codes import CodeLists
 
 # Where things stand in the report.
@@ -28,8 +28,7 @@ ROW_KEYWORD = "сельское"
 def headers(rows: DataFrame, *extra: Column, **other_rows: Column) -> DataFrame:
     """Every column's three header levels and its ``name``, null if a level is missing."""
     levels = {level: grid.at_row(row_idx) for level, row_idx in HEADER_ROWS.items()}
-    needed = rows if other_rows else rows.where(F.col("row_idx") < FIRST_BODY_ROW)
-    columns = grid.header_columns(grid.pick_rows(needed, SHEET, **levels, **other_rows), list(levels), *extra)
+    columns = grid.header_columns(grid.pick_rows(rows, SHEET, **levels, **other_rows), list(levels), *extra)
     return columns.withColumn("name", F.expr("month || ' | ' || size || ' ' || currency"))
 
 
@@ -45,7 +44,7 @@ def sector_series(rows: DataFrame, code_lists: CodeLists) -> DataFrame:
     """The monthly amounts of every sector, not only agriculture. Blanks and non-numbers give nothing."""
     body = grid.body_rows(rows, SHEET, FIRST_BODY_ROW).withColumn("sector", squeeze("label"))
     key = ["source_id", "publisher_id", "row_idx", "period", "type", "sector"]
-    columns = counting_columns(headers(rows), code_lists)
+    columns = counting_columns(headers(rows.where(F.col("row_idx") < FIRST_BODY_ROW)), code_lists)
     filled = grid.unpivot(body, columns, "period", "type").where("trim(text) != ''")
     return (
         derive(filled, amount=local_number(F.col("text")))
@@ -89,7 +88,8 @@ class AgriLayout(Layout):
         return (
             counting_columns(columns, code_lists)
             .withColumn("amount", F.when(~missing_row, number))
-            .select("source_id", "publisher_id", "col_idx", "period", "type", "amount", F.array(problem).alias("faults"))
+            .withColumn("faults", F.array(problem))
+            .select("source_id", "publisher_id", "col_idx", "period", "type", "amount", "faults")
         )
 
     def facts(self, readings: DataFrame, code_lists: CodeLists) -> DataFrame:

@@ -36,8 +36,7 @@ PLACEHOLDER = "-"
 def headers(rows: DataFrame) -> DataFrame:
     """Every column's two header levels and its ``name``, which is ``col_<n>`` if a level is missing."""
     levels = {level: grid.at_row(row_idx) for level, row_idx in HEADER_ROWS.items()}
-    header_rows = rows.where(F.col("row_idx") < FIRST_BODY_ROW)
-    columns = grid.header_columns(grid.pick_rows(header_rows, SHEET, **levels), list(levels))
+    columns = grid.header_columns(grid.pick_rows(rows, SHEET, **levels), list(levels))
     return columns.withColumn("name", F.expr("coalesce(month || '_' || measure, 'col_' || col_idx)"))
 
 
@@ -45,7 +44,7 @@ def measure_columns(rows: DataFrame) -> DataFrame:
     """The amount columns with their ``header``. A repeated header gains a suffix, which rules it out."""
     header = F.col("header")
     return (
-        headers(rows)
+        headers(rows.where(F.col("row_idx") < FIRST_BODY_ROW))
         .withColumn("header", grid.unique_name("name"))
         .where((F.col("col_idx") > 0) & header.endswith(AMOUNT_SUFFIX) & ~header.startswith(CUMULATIVE_PREFIX))
     )

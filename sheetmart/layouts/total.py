@@ -34,7 +34,8 @@ CURRENCY_OFFSETS = {"national": 1, "foreign": 2}
 def period_rates(rows: DataFrame) -> DataFrame:
     """Each month's pair of rates, by the ``label`` of its header cell; the leftmost of equal labels counts."""
     labelled = _labelled_rates(rows).select("source_id", F.inline("labelled_rates"))
-    return keep_first(labelled, ["source_id", "label"], ["col_idx"]).select("source_id", "label", "col_idx", *_flat_rates())
+    leftmost = keep_first(labelled, ["source_id", "label"], ["col_idx"])
+    return leftmost.select("source_id", "label", "col_idx", *_flat_rates())
 
 
 def workbook_rates(rows: DataFrame) -> DataFrame:

@@ -11,10 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.functions.literals import wall_clock
+from sheetmart.functions.numbers import nan_to_null
 
 FIGURE_KEY = ("publisher_id", "period", "type", "period_type")
 FIGURE_COLUMNS = (*FIGURE_KEY, "type_description", "amount", "rate")
 
+# The type under which a mart keeps the sum of its components.
+TOTAL_TYPE = 1
+
 # The load time of a job that is started without one. It is fixed, so that such runs can be compared.
 DEFAULT_LOAD_TIME = datetime(2025, 7, 1, 1, 0, 0)
 
@@ -25,6 +29,7 @@ class Mart:
     amount_column: str
     schema: str
     rate_column: str | None = None
+    components: tuple[int, ...] = ()
     fails_when_empty: bool = True
 
     @property
@@ -40,6 +45,14 @@ class Mart:
         """What identifies a row within one package."""
         return [column for column in FIGURE_KEY if column in self.columns]
 
+    @property
+    def values(self) -> list[str]:
+        return [column for column in (self.amount_column, self.rate_column) if column]
+
+    def without_nan(self, rows: DataFrame) -> DataFrame:
+        """Rows of this mart's table with null for every missing rate; older packages also use NaN."""
+        return rows.withColumn(self.rate_column, nan_to_null(self.rate_column)) if self.rate_column else rows
+
     def conform(self, figures: DataFrame, package_id: int, load_time: datetime, *extra: str) -> DataFrame:
         """Figures as rows of this mart's table, all stamped with one package number and load time."""
         sources = {
@@ -53,7 +66,7 @@ class Mart:
 
     def as_figures(self, rows: DataFrame) -> DataFrame:
         """Rows of this mart's table as figures, with their mart, package number and load time."""
-        return rows.selectExpr(
+        return self.without_nan(rows).selectExpr(
             f"'{self.name}' AS mart",
             "publisher_id",
             "period",
@@ -61,7 +74,7 @@ class Mart:
             "period_type" if "period_type" in self.columns else "'month' AS period_type",
             "type_description",
             f"{self.amount_column} AS amount",
-            f"nanvl({self.rate_column}, NULL) AS rate" if self.rate_column else "CAST(NULL AS double) AS rate",
+            f"{self.rate_column or 'double(NULL)'} AS rate",
             "package_id",
             "load_date",
         )
@@ -72,6 +85,7 @@ AGRI = Mart(
     "agricultural_industry",
     "publisher_id bigint, load_date timestamp_ntz, package_id bigint, type int, type_description string, "
     "agricultural_industry double, period date, period_type string",
+    components=(2, 3, 4, 5, 6, 7),
 )
 INDUSTRY = Mart(
     "industry",
@@ -86,5 +100,6 @@ TOTAL = Mart(
     "publisher_id bigint, load_date timestamp_ntz, package_id bigint, type int, type_description string, "
     "issued_month_kzt double, rate_percentage double, period date",
     rate_column="rate_percentage",
+    components=(2, 3),
 )
 MARTS = (AGRI, INDUSTRY, TOTAL)

@@ -17,51 +17,53 @@ _SLIP_FACTOR = 30
 _LOG_LIMIT = 700
 
 
+def lending_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Each current series' trend and season carried six months past the cutoff, beside the actual amounts."""
+    return forecast_series(current_months(read_figures(spark, data_dir, out_dir)), cutoff)
+
+
 def forecast_series(months: DataFrame, cutoff: date, horizon: int = 6, min_months: int = 24) -> DataFrame:
     """Forecast the months after the cutoff for every series with enough positive amounts up to it.
 
-    Each series gets a least-squares fit of its log amounts with one slope and a level per calendar month.
-    That fit has a closed form, so windows over the series compute it: the slope comes from how months
-    differ from their namesakes in other years. A calendar month that was never seen takes the mean level.
+    Each series gets a least-squares fit of its log amounts ``y`` over time ``x``, with one slope and a level
+    per calendar month. That fit has a closed form: the slope comes from how months differ from their
+    namesakes in other years. A calendar month that was never seen takes the mean level.
     """
+    if not 1 <= horizon <= MONTHS_IN_YEAR:
+        raise ValueError("The horizon must be between one month and a year.")
     series = Window.partitionBy(*SERIES)
-    namesakes = Window.partitionBy(*SERIES, F.pmod("step", F.lit(MONTHS_IN_YEAR)))
-    step, y, x = F.col("step"), F.col("y"), F.col("x")
-    # Each series' first row brings along one empty row for each month to forecast.
-    steps = F.when(F.row_number().over(series.orderBy("step")) == 1, F.expr(f"array_union(array(step), sequence(1, {horizon:d}))"))
-    timeline = (
-        months.where("amount > 0")
-        .withColumn("step", month_index("period") - month_index(F.lit(cutoff)))
-        .where(step <= horizon)
-        .withColumn("steps", steps.otherwise(F.array("step")))
-        .selectExpr(*SERIES, "amount", "step AS own_step", "explode(steps) AS step")
-        .groupBy(*SERIES, "step")
-        .agg(F.expr("max(if(step = own_step, amount, NULL)) AS actual"))
-    )
-    centred = (
-        timeline.withColumn("y", F.when(step <= 0, F.log("actual")))
-        .withColumns({"known": F.count(y).over(series), "usual": F.percentile_approx(y, 0.5).over(series)})
+    seasons = (
+        months.withColumn("x", month_index("period") - month_index(F.lit(cutoff)))
+        .where(f"amount > 0 AND x <= {horizon}")
+        .withColumn("y", F.expr("if(x <= 0, ln(amount), NULL)"))
+        .withColumns({"known": F.count("y").over(series), "usual": F.percentile_approx("y", 0.5).over(series)})
         .where(F.col("known") >= min_months)
         .withColumn("y", F.expr(f"if(abs(y - usual) <= ln({_SLIP_FACTOR}), y, NULL)"))
-        .withColumn("x", F.when(y.isNotNull(), step))
-        .withColumns({
-            f"mean_{name}": F.coalesce(F.avg(name).over(namesakes), F.avg(name).over(series)) for name in ("x", "y")
-        })
+        .groupBy(*SERIES, F.expr(f"pmod(x - 1, {MONTHS_IN_YEAR}) + 1 AS months_ahead"))
+        .agg(
+            F.regr_avgx("y", "x").alias("mean_x"),
+            F.regr_avgy("y", "x").alias("mean_y"),
+            F.regr_sxx("y", "x").alias("sxx"),
+            F.regr_sxy("y", "x").alias("sxy"),
+            F.expr("max(if(x > 0, amount, NULL)) AS actual"),
+        )
     )
-    dx, dy = x - F.col("mean_x"), y - F.col("mean_y")
-    slope = F.coalesce(F.try_divide(F.sum(dx * dy).over(series), F.sum(dx * dx).over(series)), F.lit(0.0))
+    fits = seasons.groupBy(*SERIES).agg(
+        F.expr("coalesce(try_divide(sum(sxy), sum(sxx)), 0) AS slope"),
+        F.expr("struct(avg(mean_x) AS mean_x, avg(mean_y) AS mean_y) AS overall"),
+        F.expr("map_from_entries(collect_list(struct(months_ahead, struct(mean_x, mean_y, actual)))) AS seasons"),
+    )
+    line = "{0}.mean_y + slope * (x - {0}.mean_x)"
     return (
-        centred.withColumn("fitted", F.col("mean_y") + slope * (step - F.col("mean_x")))
-        .where(step > 0)
+        fits.withColumn("x", F.expr(f"explode(sequence(1, {horizon}))"))
+        .withColumn("season", F.try_element_at("seasons", "x"))
+        .withColumn("y", F.expr(f"coalesce({line.format('season')}, {line.format('overall')})"))
         .select(
             *SERIES,
-            F.last_day(F.add_months(F.lit(cutoff), step)).alias("period"),
-            F.expr(f"exp(greatest(-{_LOG_LIMIT}, least({_LOG_LIMIT}, fitted))) AS forecast"),
-            "actual",
+            F.last_day(F.add_months(F.lit(cutoff), "x")).alias("period"),
+            F.expr(f"exp(greatest(-{_LOG_LIMIT}, least({_LOG_LIMIT}, y))) AS forecast"),
+            "season.actual",
         )
     )
-
-
-def lending_forecast(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """Each current series' trend and season carried six months past the cutoff, beside the actual amounts."""
-    return forecast_series(current_months(read_figures(spark, data_dir)), cutoff)

@@ -39,7 +39,8 @@ def workbook_features(cells: DataFrame) -> DataFrame:
         .groupBy("source_id", "mart")
         .agg(F.expr(f"collect_set(pmod(hash(zone, word), {_FEATURES})) AS traits"))
     )
-    return HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES, binary=True).transform(traits).drop("traits")
+    as_vector = HashingTF(inputCol="traits", outputCol="features", numFeatures=_FEATURES, binary=True)
+    return as_vector.transform(traits).drop("traits")
 
 
 def classify_workbooks(cells: DataFrame) -> DataFrame:

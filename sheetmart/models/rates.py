@@ -51,10 +51,11 @@ def estimate_rates(rates: DataFrame, penalty: float = 1.0) -> DataFrame:
     return fitted.select(*rates.columns, (market + _publisher_effect(market, penalty)).alias("estimated_rate"))
 
 
-def missing_rate_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_rate_estimates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every current national and foreign rate beside an estimate from its publisher's level and its month."""
-    current = current_months(read_figures(spark, data_dir, [TOTAL]), "rate").where(F.col("type").isin(*RATED_TYPES))
-    return estimate_rates(current.select("publisher_id", "period", "type", finite_or_null(F.col("rate")).alias("rate")))
+    current = current_months(read_figures(spark, data_dir, out_dir, [TOTAL]), "rate")
+    rates = current.select("publisher_id", "period", "type", finite_or_null(F.col("rate")).alias("rate"))
+    return estimate_rates(rates.where(F.col("type").isin(*RATED_TYPES)))
 
 
 def _publisher_effect(market: Column, penalty: float) -> Column:

@@ -50,9 +50,9 @@ def segment_mixes(mixes: DataFrame, segments: int) -> DataFrame:
     )
 
 
-def publisher_segments(spark: SparkSession, data_dir: str, segments: int = 4) -> DataFrame:
+def publisher_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None, segments: int = 4) -> DataFrame:
     """Publishers clustered into peer groups by their mix of business lending."""
-    return segment_mixes(lending_mixes(current_months(read_figures(spark, data_dir, [TOTAL]))), segments)
+    return segment_mixes(lending_mixes(current_months(read_figures(spark, data_dir, out_dir, [TOTAL]))), segments)
 
 
 def _cluster(mixes: DataFrame, segments: int) -> DataFrame:
@@ -64,8 +64,9 @@ def _cluster(mixes: DataFrame, segments: int) -> DataFrame:
     points = mixes.withColumn("features", array_to_vector("mix"))
     for attempt in range(_MAX_ATTEMPTS):
         seeds = range(attempt * _STARTS, (attempt + 1) * _STARTS)
-        fits = (partial(KMeans(k=segments, seed=seed, maxIter=200, predictionCol="cluster").fit, points) for seed in seeds)
-        for model in sorted(side_by_side(mixes.sparkSession, *fits), key=lambda model: model.summary.trainingCost):
+        starts = (KMeans(k=segments, seed=seed, maxIter=200, predictionCol="cluster") for seed in seeds)
+        models = side_by_side(mixes.sparkSession, *(partial(start.fit, points) for start in starts))
+        for model in sorted(models, key=lambda model: model.summary.trainingCost):
             if sum(size > 0 for size in model.summary.clusterSizes) == segments:
                 return model.transform(points)
     raise RuntimeError(f"No start of k-means gave {segments} non-empty segments.")

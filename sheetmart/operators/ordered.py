@@ -25,12 +25,16 @@ def sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carried: Sequence[str]) -> DataFrame:
-    """Add ``previous`` to rows from ``sliced``: the carried columns of the key's row just before, null for its first."""
+    """Add ``previous`` to rows from ``sliced``: the carried columns of the key's row just before, if any."""
     key, carry = F.struct(*keys), F.struct(*carried)
     # Only the key with which a slice ends can go on in a later one.
     handovers = (
         rows.groupBy("slice")
-        .agg(F.min(key).alias("opening"), F.max(key).alias("closing"), F.max_by(carry, F.struct(*keys, *order)).alias("carry"))
+        .agg(
+            F.min(key).alias("opening"),
+            F.max(key).alias("closing"),
+            F.max_by(carry, F.struct(*keys, *order)).alias("carry"),
+        )
         .selectExpr("slice", "stack(2, false, opening, true, closing) AS (closes, key)", "carry")
         .withColumn("handover", F.lag("carry").over(Window.partitionBy("key").orderBy("slice", "closes")))
         .where("NOT closes AND handover IS NOT NULL")

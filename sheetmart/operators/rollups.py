@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from sheetmart.functions.literals import record
 from sheetmart.functions.numbers import round_exact
 from sheetmart.functions.periods import year_end
-
-TOTAL_TYPE = 1
+from sheetmart.marts import TOTAL_TYPE
 
 
 def with_totals(parts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -101,7 +101,8 @@ def _facts(layout: Layout, spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load(layout: Layout, spark: SparkSession, data_dir: str, out_dir: str | None, load_time: datetime) -> DataFrame:
     folder = f"{output_folder(spark, out_dir, 'archive-load')}/{layout.mart.name}"
-    table = open_packages(spark, data_dir, layout.mart, f"{folder}/packages")
+    table = open_packages(spark, data_dir, layout.mart, folder)
     cells = read_cells(spark, data_dir, layout.mart)
-    published = load_from_cells(layout, cells, read_code_lists(spark, data_dir), table, Run(load_time), folder)
+    run = Run.of("archive", load_time)
+    published = load_from_cells(layout, cells, read_code_lists(spark, data_dir), table, run, folder)
     return table.read_package(published.package_id)

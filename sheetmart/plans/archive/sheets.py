@@ -1,6 +1,6 @@
 """The structure of the archived workbooks: their sheets, headers, rows and blocks."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,14 +41,20 @@ def sheet_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One name per column from the merged three-level and two-level headers, also made unique per sheet."""
-    named = (
-        layout.headers(read_rows(spark, data_dir, mart))
-        .where(F.col("n_rows") >= layout.FIRST_BODY_ROW)
-        .select("source_id", "col_idx", F.lit(mart.name).alias("mart"), "name")
-        .withColumn("unique_name", grid.unique_name("name"))
-        for mart, layout in ((AGRI, agri), (INDUSTRY, industry))
-    )
-    return DataFrame.unionByName(*named)
+
+    def names(mart: Mart, headers: Callable[[DataFrame], DataFrame], height: int) -> DataFrame:
+        # The row labels come along, so that a sheet whose top is all blank still has its columns.
+        cells = read_cells(spark, data_dir, mart).where(f"n_rows >= {height} AND (row_idx < {height} OR col_idx = 0)")
+        return headers(grid.pack_rows(cells)).select(
+            "source_id",
+            "col_idx",
+            F.lit(mart.name).alias("mart"),
+            "name",
+            grid.unique_name("name").alias("unique_name"),
+        )
+
+    three_levels = names(AGRI, agri.headers, agri.FIRST_BODY_ROW)
+    return three_levels.unionByName(names(INDUSTRY, industry.headers, industry.FIRST_BODY_ROW))
 
 
 def unpivot_industries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ headers AS (SELECT *, row_number() OVER (PARTITION BY source_id, name ORDER BY c
 
 _AGRI = f"""
 counting AS (
-    SELECT h.source_id, h.publisher_id, h.sheet_idx, h.col_idx, {sql.named_period("h4")} AS period, type, type_description
+    SELECT h.source_id, h.publisher_id, h.sheet_idx, h.col_idx, {sql.named_period("h4")} AS period,
+           type, type_description
     FROM headers h JOIN code_lists k ON k.mart = 'agri' AND h.mart = 'agri' AND k.match_text = h5 || ' ' || h6
     WHERE col_idx > 0 AND period IS NOT NULL AND NOT contains(h4 || h5 || h6, '|')),
 agri_rows AS (
@@ -56,7 +57,8 @@ agri_cells AS (
     FROM counting c JOIN agri_rows r USING (source_id)),
 agri_values AS (SELECT *, {sql.local_number("coalesce(raw, '')")} AS number FROM agri_cells),
 agri_parts AS (
-    SELECT source_id, publisher_id, period, type, type_description, {sql.round_exact("arg_max(number, col_idx)")} AS amount
+    SELECT source_id, publisher_id, period, type, type_description,
+           {sql.round_exact("arg_max(number, col_idx)")} AS amount
     FROM agri_values WHERE number IS NOT NULL GROUP BY ALL),
 agri_facts AS (
     FROM agri_parts
@@ -75,7 +77,8 @@ industry_cells AS (
       AND v.row_idx >= 5 AND v.text <> '-' AND l.text IS NOT NULL),
 industry_values AS (
     SELECT c.*, {sql.prefix_period("header")} AS period, k.type,
-           CASE WHEN period IS NULL THEN 'bad_month' WHEN type IS NOT NULL AND amount IS NULL THEN 'bad_amount' END AS reason
+           CASE WHEN period IS NULL THEN 'bad_month'
+                WHEN type IS NOT NULL AND amount IS NULL THEN 'bad_amount' END AS reason
     FROM industry_cells c
     LEFT JOIN code_lists k ON k.mart = 'industry' AND k.match_text = lower({sql.strip_ordinal("label")})
     WHERE regexp_matches(header, '^\d\d\.\d\d\D')),
@@ -115,11 +118,14 @@ lookups AS (
     JOIN code_lists k ON k.mart = 'total'
     LEFT JOIN rates r ON r.source_id = b.source_id AND r.label = b.label),
 looked_up AS (
-    SELECT *, CASE WHEN currency <> 'foreign' THEN {_text("issued", "l", "l.row_idx", "l.national_col")} END AS national_text,
-              CASE WHEN currency <> 'national' THEN {_text("issued", "l", "l.row_idx", "l.foreign_col")} END AS foreign_text
+    SELECT *, CASE WHEN currency <> 'foreign'
+                   THEN {_text("issued", "l", "l.row_idx", "l.national_col")} END AS national_text,
+              CASE WHEN currency <> 'national'
+                   THEN {_text("issued", "l", "l.row_idx", "l.foreign_col")} END AS foreign_text
     FROM lookups l),
 parsed AS (
-    SELECT *, {sql.plain_number("national_text")} AS national_amount, {sql.plain_number("foreign_text")} AS foreign_amount,
+    SELECT *, {sql.plain_number("national_text")} AS national_amount,
+           {sql.plain_number("foreign_text")} AS foreign_amount,
            {sql.plain_number("rate_text")} AS rate
     FROM looked_up),
 indicators AS (
@@ -170,7 +176,8 @@ found AS (
            min(row_idx) FILTER (row_idx > 0 AND col_idx = 0 AND contains(lower(text), 'по всем кредитам')) AS row_idx
     FROM rated GROUP BY ALL),
 texts AS (
-    SELECT *, {_text("rated", "f", "f.row_idx", 7)} AS national_text, {_text("rated", "f", "f.row_idx", 8)} AS foreign_text
+    SELECT *, {_text("rated", "f", "f.row_idx", 7)} AS national_text,
+              {_text("rated", "f", "f.row_idx", 8)} AS foreign_text
     FROM found f)
 SELECT source_id, row_idx, {_RATE_NUMBERS} FROM texts"""
 
@@ -207,7 +214,8 @@ labels AS (SELECT *, lower({sql.strip_ordinal("label")}) AS normalized FROM coun
 distances AS (
     SELECT label, type, levenshtein(
         array_to_string([chr(33 + instr(match_text, c)::int) FOR c IN regexp_extract_all(normalized, '.')], ''),
-        array_to_string([chr(33 + instr(match_text, c)::int) FOR c IN regexp_extract_all(match_text, '.')], '')) AS edits
+        array_to_string([chr(33 + instr(match_text, c)::int) FOR c IN regexp_extract_all(match_text, '.')], '')
+    ) AS edits
     FROM labels JOIN codes ON abs(length(normalized) - length(match_text)) <= 3)
 SELECT l.*, e.type AS exact_type, m.type,
        CASE WHEN m.type IS NULL THEN
@@ -226,7 +234,8 @@ topmost AS (
     QUALIFY row_idx = min(row_idx) OVER (PARTITION BY source_id))
 SELECT source_id, publisher_id, mart, CASE mart WHEN 'agri' THEN 4 ELSE 3 END AS expected_row, period_row,
        coalesce(periods, 0) AS period_count,
-       CASE WHEN period_row IS NULL THEN 'no_periods' WHEN period_row = expected_row THEN 'ok' ELSE 'shifted' END AS outcome
+       CASE WHEN period_row IS NULL THEN 'no_periods' WHEN period_row = expected_row THEN 'ok'
+            ELSE 'shifted' END AS outcome
 FROM chosen LEFT JOIN topmost USING (source_id) WHERE issued_sheet_idx IS NOT NULL"""
 
 STATED_TOTAL_CHECK = f"""WITH {_SHEETS}, {_BLOCKS},
@@ -284,7 +293,8 @@ bad(source_id, sheet_idx, row_idx, col_idx, publisher_id, mart, scope, reason, r
     SELECT source_id, sheet_idx, row_idx, col_idx, publisher_id, 'industry', 'file', reason, value_text
     FROM industry_values WHERE reason IS NOT NULL
     UNION ALL
-    SELECT source_id, sheet_idx, row_idx, national_col, publisher_id, 'total', 'rest_of_file', 'bad_amount', national_text
+    SELECT source_id, sheet_idx, row_idx, national_col, publisher_id, 'total', 'rest_of_file', 'bad_amount',
+           national_text
     FROM indicators WHERE bad_national
     UNION ALL
     SELECT source_id, sheet_idx, row_idx, foreign_col, publisher_id, 'total', 'rest_of_file', 'bad_amount', foreign_text
@@ -292,4 +302,5 @@ bad(source_id, sheet_idx, row_idx, col_idx, publisher_id, mart, scope, reason, r
     UNION ALL
     SELECT source_id, rate_sheet, 5, rate_col, publisher_id, 'total', 'rest_of_file', 'bad_rate', rate_text
     FROM indicators WHERE bad_rate)
-SELECT source_id, sheet_idx, row_idx, col_idx, publisher_id, mart, scope, min(reason) AS reason, raw FROM bad GROUP BY ALL"""
+SELECT source_id, sheet_idx, row_idx, col_idx, publisher_id, mart, scope, min(reason) AS reason, raw
+FROM bad GROUP BY ALL"""

@@ -46,7 +46,7 @@ def total_change_feed(
     sources = replace(sources, pages=sources.pages.join(splittable(troubled), "publisher_id", "left_anti"))
     figures, inherited = side_by_side(
         spark,
-        lambda: settle(harvest(TOTAL_CHANGE_CHECK, sources, folder), Run(load_time), folder),
+        lambda: settle(harvest(TOTAL_CHANGE_CHECK, sources, folder), Run.of("check", load_time), folder),
         lambda: read_snapshots(spark, data_dir, folder),
     )
 

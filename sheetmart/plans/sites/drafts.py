@@ -37,10 +37,9 @@ def agri_draft_export(
     the figures are also appended to that.
     """
     folder = f"{output_folder(spark, out_dir, 'draft')}/agri_draft"
-    store = FileStore(spark, f"{folder}/files")
-    store.add(earliest_successes(read_table(spark, data_dir, "payloads")))
+    store = FileStore(spark, f"{folder}/files", earlier=earliest_successes(read_table(spark, data_dir, "payloads")))
     found = harvest(AGRI_DRAFT, Sources.recorded(spark, data_dir), folder, store)
-    return _export(found, Run(load_time), folder, sandbox)
+    return _export(found, Run.of("draft", load_time), folder, sandbox)
 
 
 def industry_draft_export(
@@ -55,7 +54,8 @@ def industry_draft_export(
     Returns them as read back. With a ``sandbox`` table they are also appended to that.
     """
     folder = f"{output_folder(spark, out_dir, 'draft')}/industry_draft"
-    return _export(harvest(INDUSTRY_DRAFT, Sources.recorded(spark, data_dir), folder), Run(load_time), folder, sandbox)
+    found = harvest(INDUSTRY_DRAFT, Sources.recorded(spark, data_dir), folder)
+    return _export(found, Run.of("draft", load_time), folder, sandbox)
 
 
 def total_draft_load(

@@ -1,6 +1,7 @@
 """Requesting pages and reports, and what repeated downloads reveal."""
 
 from datetime import datetime, time
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from sheetmart.sources.tables import read_table
 from sheetmart.workspace import checkpoint, output_folder
 
 
-def fetch_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None, sites: Sites | None = None) -> DataFrame:
+def fetch_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sites: Sites | None = None
+) -> DataFrame:
     """Request every linked report once and store the answers; a failed url becomes a row and stops nothing.
 
     Without ``sites``, the recorded answers in the data folder stand in for them.
@@ -44,10 +47,11 @@ def fetch_uncached(
     """
     folder = output_folder(spark, out_dir, "fetch")
     payloads = read_table(spark, data_dir, "payloads")
-    store = FileStore(spark, f"{folder}/files", load_time.date() if expire_daily else None)
-    if not expire_daily:
-        midnight = wall_clock(datetime.combine(load_time, time.min))
-        store.add(earliest_successes(payloads.where(F.col("fetched_at") < midnight)))
+    if expire_daily:
+        store = FileStore(spark, f"{folder}/files", day=load_time.date())
+    else:
+        before_today = payloads.where(F.col("fetched_at") < wall_clock(datetime.combine(load_time, time.min)))
+        store = FileStore(spark, f"{folder}/files", earlier=earliest_successes(before_today))
 
     urls = checkpoint(report_links(read_listing_pages(spark, data_dir), [AGRI]).select("url").distinct())
     answers = store.fetch(urls, sites or RecordedSites(payloads), f"{folder}/answers")
@@ -59,21 +63,23 @@ def fetch_uncached(
     )
 
 
-def live_site_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None, sites: Sites = LiveSites()) -> DataFrame:
+def live_site_crawl(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sites: Sites | None = None
+) -> DataFrame:
     """Fetch the listing pages from the live sites, then their reports, then the files behind landing pages.
 
     Every answer and failure is stored; the result says how each request of each ``stage`` ended. Where a
     listing page gives no answer, the links of its stored copy are tried.
     """
     folder = f"{output_folder(spark, out_dir, 'crawl')}/answers"
-    stored = read_table(spark, data_dir, "listing_pages")
+    stored, sites = read_table(spark, data_dir, "listing_pages"), sites or LiveSites()
     listings = download(stored, sites, folder)
     reports = download(report_links(refreshed_pages(stored, listings), MARTS), sites, folder)
     targets = landing_targets(reports.where(route() == "page"), "url").selectExpr("target_url AS url")
     files = download(targets.join(reports.select("url"), "url", "left_anti"), sites, folder)
     stages = {"listing": listings, "report": reports, "landing_target": files}
-    first, second, third = (_summaries(answers).withColumn("stage", F.lit(stage)) for stage, answers in stages.items())
-    return first.unionByName(second).unionByName(third).select("stage", "url", "outcome", "status", "size_bytes", "sha256")
+    summaries = (_summaries(answers).select(F.lit(stage).alias("stage"), "*") for stage, answers in stages.items())
+    return reduce(DataFrame.unionByName, summaries).drop("response_id")
 
 
 def refreshed_pages(pages: DataFrame, answers: DataFrame) -> DataFrame:
@@ -87,8 +93,13 @@ def refreshed_pages(pages: DataFrame, answers: DataFrame) -> DataFrame:
 
 def download_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of identical bytes that each url served, which show when a report was silently replaced."""
+    return content_versions(read_table(spark, data_dir, "payloads"))
+
+
+def content_versions(payloads: DataFrame) -> DataFrame:
+    """Failed fetches do not end a version, and bytes that return after a change start a new one."""
     order = ["fetched_at", "response_id"]
-    fetches = sliced(checkpoint(fingerprints(read_table(spark, data_dir, "payloads"))), ["url"], order)
+    fetches = sliced(checkpoint(fingerprints(payloads)), ["url"], order)
     marked = with_previous(fetches, ["url"], order, ["sha256"]).withColumn(
         "replaced", F.expr("int(NOT previous.sha256 <=> sha256)")
     )

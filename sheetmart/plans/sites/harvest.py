@@ -49,7 +49,9 @@ class Harvest:
     readings: DataFrame
 
     @classmethod
-    def read(cls, layout: Layout, code_lists: CodeLists, visits: DataFrame, resolved: DataFrame, rows: DataFrame) -> "Harvest":
+    def read(
+        cls, layout: Layout, code_lists: CodeLists, visits: DataFrame, resolved: DataFrame, rows: DataFrame
+    ) -> "Harvest":
         # A file belongs to whoever links it, so its publisher is only known after the reading. An empty
         # sheet loses its name, so that it counts as missing, as it does in the archive.
         rows = rows.withColumns({
@@ -114,7 +116,8 @@ def count_visits(links: DataFrame, mart: Mart) -> DataFrame:
 
 def take_as_files(answers: DataFrame) -> DataFrame:
     """Resolve each url to its own answer, whatever the content type."""
-    return answers.select("url", F.col("url").alias("source_id"), F.nullif(request_outcome(), F.lit("ok")).alias("problem"))
+    problem = F.nullif(request_outcome(), F.lit("ok"))
+    return answers.select("url", F.col("url").alias("source_id"), problem.alias("problem"))
 
 
 def follow_landing_pages(answers: DataFrame, files: DataFrame) -> DataFrame:

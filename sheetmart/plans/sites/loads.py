@@ -53,8 +53,8 @@ def load_recorded_sites(
 ) -> DataFrame:
     """Run a load on a data folder's tables, keeping its output under ``area``, and return the stored package."""
     folder = f"{output_folder(spark, out_dir, 'site-load')}/{area}"
-    table = open_packages(spark, data_dir, layout.mart, f"{folder}/packages")
-    report = load_from_sites(layout, Sources.recorded(spark, data_dir), table, Run(load_time), folder)
+    table = open_packages(spark, data_dir, layout.mart, folder)
+    report = load_from_sites(layout, Sources.recorded(spark, data_dir), table, Run.of("sites", load_time), folder)
     return table.read_package(report.package_id)
 
 

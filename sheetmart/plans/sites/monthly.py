@@ -21,7 +21,9 @@ from sheetmart.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
-_OUTCOME_SCHEMA = "mart string, status string, package_id bigint, links bigint, loaded bigint, refused bigint, error string"
+_OUTCOME_SCHEMA = (
+    "mart string, status string, package_id bigint, links bigint, loaded bigint, refused bigint, error string"
+)
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ def run_month(sources: Sources, tables: Sequence[PackageTable], load_time: datet
 
     The load time identifies the run: started again with the same one, it does only the unfinished loads.
     """
-    loads = (partial(_attempt, sources, table, Run(load_time), folder) for table in tables)
+    loads = (partial(_attempt, sources, table, Run.of("sites", load_time), folder) for table in tables)
     return side_by_side(sources.pages.sparkSession, *loads)
 
 
@@ -61,7 +63,7 @@ def monthly_run_all(
     """
     folder = output_folder(spark, out_dir, "monthly")
     sources = Sources.recorded(spark, data_dir)
-    tables = [open_packages(spark, data_dir, mart, f"{folder}/{mart.name}/packages") for mart in MARTS]
+    tables = [open_packages(spark, data_dir, mart, f"{folder}/{mart.name}") for mart in MARTS]
     run_month(sources, tables[:1], load_time, folder)
     outcomes = run_month(sources, tables, load_time, folder)
     if failures := [outcome for outcome in outcomes if outcome.status == "failed"]:
@@ -93,6 +95,7 @@ def _attempt(sources: Sources, table: PackageTable, run: Run, folder: str) -> Ou
     except Exception as failure:
         log.exception("The load of mart %s failed.", mart)
         outcome = Outcome(mart, "empty" if isinstance(failure, EmptyLoadError) else "failed", error=str(failure))
-    entry = spark.createDataFrame([astuple(outcome)], _OUTCOME_SCHEMA).withColumn("load_date", wall_clock(run.load_time))
-    attempts.write(entry, finished if outcome.status == "published" else None)
+    entry = spark.createDataFrame([astuple(outcome)], _OUTCOME_SCHEMA)
+    label = finished if outcome.status == "published" else None
+    attempts.write(entry.withColumn("load_date", wall_clock(run.load_time)), label)
     return outcome

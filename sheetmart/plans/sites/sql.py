@@ -3,7 +3,8 @@
 ROUTE_RESPONSES = """
 SELECT response_id, url,
        CASE WHEN status IS NULL OR status >= 400 THEN 'failed'
-            WHEN content_type ILIKE '%application/vnd.openxmlformats-officedocument.spreadsheetml.sheet%' THEN 'workbook'
+            WHEN content_type ILIKE '%application/vnd.openxmlformats-officedocument.spreadsheetml.sheet%'
+                THEN 'workbook'
             WHEN content_type ILIKE '%text/html%' THEN 'page' ELSE 'skip' END AS route,
        CASE WHEN route = 'workbook' THEN coalesce(
            nullif(regexp_extract(content_disposition, 'filename="([^"]+)"', 1), ''),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmart.concurrency import side_by_side
+from sheetmart.functions.literals import lookup
 from sheetmart.functions.numbers import finite_or_null, nan_to_null
 from sheetmart.marts import DEFAULT_LOAD_TIME, INDUSTRY, MARTS, TOTAL, Mart
 from sheetmart.operators.precedence import keep_first
@@ -36,16 +37,16 @@ _RECORD_TABLE = f"""
 
 def validate(records: DataFrame, code_lists: CodeLists) -> DataFrame:
     """Each record once, as a monthly figure with the ``reason`` why it must not load, if there is one."""
-    known_type = F.lit(False)
-    for mart in MARTS:
-        known_type |= (F.col("mart") == mart.name) & F.col("type").isin([code.type for code in code_lists.of(mart.name)])
+    types = {mart.name: [code.type for code in code_lists.of(mart.name)] for mart in MARTS}
+    known_type = F.coalesce(F.array_contains(lookup(F.col("mart"), types), F.col("type")), F.lit(False))
     checked = records.withColumn("reason", refusal_reason(known_type))
     winners = keep_first(checked.where("reason IS NULL").select(*FIGURE, *VISIT_ORDER), FIGURE, VISIT_ORDER)
     return (
         checked.select("record_id", *FIGURE, "type_description", "amount", nan_to_null("rate").alias("rate"), "reason")
         .distinct()
         .join(winners.selectExpr("record_id", "true AS wins"), "record_id", "left")
-        .withColumns({"reason": F.expr("if(wins, NULL, coalesce(reason, 'duplicate_key'))"), "period_type": F.lit("month")})
+        .withColumn("reason", F.expr("if(wins, NULL, coalesce(reason, 'duplicate_key'))"))
+        .withColumn("period_type", F.lit("month"))
         .drop("wins")
     )
 
@@ -58,16 +59,16 @@ def append_with_rejects(
     Returns what became of every record, read back from those tables. Loaded rows keep their ``record_id``
     beside the mart's own columns.
     """
-    folder, run = output_folder(spark, out_dir, "append"), Run(load_time)
+    folder, run = output_folder(spark, out_dir, "append"), Run.of("staging", load_time)
     checked = checkpoint(validate(read_records(spark, data_dir), read_code_lists(spark, data_dir)))
 
     def load(mart: Mart) -> DataFrame:
         valid = checked.where((F.col("mart") == mart.name) & F.col("reason").isNull())
-        table = open_packages(spark, data_dir, mart, f"{folder}/{mart.name}/packages", lineage="record_id bigint")
+        table = open_packages(spark, data_dir, mart, f"{folder}/{mart.name}", lineage="record_id bigint")
         package_id = table.package_of(run) or table.next_package_id()
         if not valid.isEmpty():
             table.append(mart.conform(valid, package_id, load_time, "record_id"), package_id, run)
-        return table.read_package(package_id).selectExpr("record_id", f"'{mart.name}' AS mart", "package_id", "load_date")
+        return table.read_package(package_id).withColumn("mart", F.lit(mart.name))
 
     def refuse() -> DataFrame:
         return append(checked.where("reason IS NOT NULL"), f"{folder}/refused_records", run.label)
@@ -96,8 +97,7 @@ def database_append_package(
 
     def take_over() -> None:
         if table.rows.is_empty():
-            earlier = read_table(spark, data_dir, TOTAL.table)
-            table.rows.append_all(earlier.withColumn(TOTAL.rate_column, nan_to_null(TOTAL.rate_column)))
+            table.rows.append_all(TOTAL.without_nan(read_table(spark, data_dir, TOTAL.table)))
 
     candidates = (
         read_records(spark, data_dir)
@@ -138,17 +138,17 @@ def database_append_with_fallback(
     return loaded.unionByName(refused.selectExpr(*shown, "'refused' AS outcome", "reason AS message"))
 
 
-def load_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None, late_after_hours: int = 168) -> DataFrame:
-    """Account for every delivered record per publisher and mart, and add the counts to an audit table.
+def load_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Account for every delivered record per publisher and mart, and add the counts to an audit table."""
+    counts = count_deliveries(read_records(spark, data_dir))
+    return append(counts, f"{output_folder(spark, out_dir, 'metrics')}/load_audit")
 
-    ``delivered`` always equals ``redelivered + unusable + overlapping + loadable``.
-    """
-    records = (
-        read_records(spark, data_dir)
-        .withColumns({
-            "usable": is_usable(),
-            "late": F.expr(f"received_at > published_at + INTERVAL {late_after_hours:d} HOURS"),
-        })
+
+def count_deliveries(records: DataFrame, late_after_hours: int = 168) -> DataFrame:
+    """``delivered`` always equals ``redelivered + unusable + overlapping + loadable``."""
+    late = F.expr(f"received_at > published_at + INTERVAL {late_after_hours:d} HOURS")
+    once = (
+        records.withColumns({"usable": is_usable(), "late": late})
         .groupBy("record_id", "source_id", *FIGURE, "usable", "late")
         .agg(F.count("*").alias("deliveries"))
     )
@@ -162,5 +162,4 @@ def load_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         "loadable": loadable,
         "late": "count_if(late)",
     }
-    metrics = records.groupBy("publisher_id", "mart").agg(*(F.expr(count).alias(name) for name, count in counts.items()))
-    return append(metrics, f"{output_folder(spark, out_dir, 'metrics')}/load_audit")
+    return once.groupBy("publisher_id", "mart").agg(*(F.expr(count).alias(name) for name, count in counts.items()))

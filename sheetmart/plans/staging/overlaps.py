@@ -15,16 +15,34 @@ _WINNER = ("record_id", "source_id", "type_description", "amount", "rate")
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every figure the record visited first, with the number of records that competed for it."""
-    winners = keep_first(_contenders(spark, data_dir), FIGURE, VISIT_ORDER, candidates=F.count("*"))
-    return winners.select(*FIGURE, *_WINNER, "candidates")
+    return first_visited(read_records(spark, data_dir))
 
 
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every figure the record visited last, as in the change check, with the amount that it displaced."""
-    # Spark applies the limit before the shuffle too, so a task sends at most two records per figure.
+    return last_visited(read_records(spark, data_dir))
+
+
+def stale_winner_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures where the first-visited report wins although a later publication revised the amount."""
+    return find_stale_winners(read_records(spark, data_dir))
+
+
+def overlapping_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports grouped by the figures they compete for, directly or through others: a group is reloaded together."""
+    return group_reports(read_records(spark, data_dir))
+
+
+def first_visited(records: DataFrame) -> DataFrame:
+    winners = keep_first(_contenders(records), FIGURE, VISIT_ORDER, candidates=F.count("*"))
+    return winners.select(*FIGURE, *_WINNER, "candidates")
+
+
+def last_visited(records: DataFrame) -> DataFrame:
+    """Spark applies the limit before the shuffle too, so a task sends at most two records per figure."""
     latest_first = Window.partitionBy(*FIGURE).orderBy(*map(F.desc, VISIT_ORDER))
     return (
-        _contenders(spark, data_dir)
+        _contenders(records)
         .withColumn("place", F.row_number().over(latest_first))
         .where("place <= 2")
         .withColumn("displaced_amount", F.lead("amount").over(latest_first))
@@ -33,29 +51,31 @@ def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stale_winner_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Figures where the first-visited report wins although a later publication revised the amount."""
+def find_stale_winners(records: DataFrame) -> DataFrame:
+    """Amounts are compared at two places. A winner without a publication time is never called stale."""
     record = F.struct("source_id", "amount", "published_at")
     return (
-        read_records(spark, data_dir)
-        .where(is_usable())
+        records.where(is_usable())
         .groupBy(*FIGURE)
         .agg(
             F.min_by(record, F.struct(*VISIT_ORDER)).alias("loaded"),
             F.max_by(record, F.struct(*publication_order())).alias("newest"),
         )
-        .where(F.expr("newest.published_at > loaded.published_at") & differs(F.col("loaded.amount"), F.col("newest.amount")))
+        .where("newest.published_at > loaded.published_at")
+        .where(differs(F.col("loaded.amount"), F.col("newest.amount")))
         .selectExpr(
             *FIGURE,
-            *(f"{side}.{field} AS {side}_{field}" for side in ("loaded", "newest") for field in ("source_id", "amount")),
+            "loaded.source_id AS loaded_source_id",
+            "loaded.amount AS loaded_amount",
+            "newest.source_id AS newest_source_id",
+            "newest.amount AS newest_amount",
             "datediff(date(newest.published_at), date(loaded.published_at)) AS days_newer",
         )
     )
 
 
-def overlapping_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reports grouped by the figures they compete for, directly or through others: a group is reloaded together."""
-    records = read_records(spark, data_dir)
+def group_reports(records: DataFrame) -> DataFrame:
+    """A group is known by its lowest ``source_id``; a report that overlaps none is a group of its own."""
     reports = records.groupBy("source_id", "publisher_id", "mart").agg(
         F.min("period").alias("own_first"), F.max("period").alias("own_last")
     )
@@ -73,5 +93,5 @@ def overlapping_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _contenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_once(read_records(spark, data_dir), "type_description", nan_to_null("rate").alias("rate"))
+def _contenders(records: DataFrame) -> DataFrame:
+    return usable_once(records, "type_description", nan_to_null("rate").alias("rate"))

@@ -79,24 +79,28 @@ WITH checked AS (
     FROM (SELECT DISTINCT * FROM staged_records) r LEFT JOIN code_lists k ON k.mart = r.mart AND k.type = r.type),
 judged AS (
     SELECT record_id, mart, coalesce(broken, CASE
-        WHEN row_number() OVER (PARTITION BY {_FIGURE}, broken ORDER BY {_VISIT_ORDER}) > 1 THEN 'duplicate_key' END) AS reason
+        WHEN row_number() OVER (PARTITION BY {_FIGURE}, broken ORDER BY {_VISIT_ORDER}) > 1
+        THEN 'duplicate_key' END) AS reason
     FROM checked)
 SELECT record_id, mart, reason IS NULL AS loaded, reason,
        CASE WHEN loaded THEN 1 + coalesce(CASE mart WHEN 'agri' THEN (SELECT max(package_id) FROM agri_packages)
                                                     WHEN 'industry' THEN (SELECT max(package_id) FROM industry_packages)
-                                                    ELSE (SELECT max(package_id) FROM total_packages) END, 0) END AS package_id,
+                                                    ELSE (SELECT max(package_id) FROM total_packages)
+                                              END, 0) END AS package_id,
        CASE WHEN loaded THEN {_LOAD_TIME} END AS load_date
 FROM judged"""
 
 DATABASE_APPEND_PACKAGE = f"""WITH {USABLE_RECORDS}
-SELECT publisher_id, {_LOAD_TIME} AS load_date, (SELECT coalesce(max(package_id), 0) + 1 FROM total_packages) AS package_id,
+SELECT publisher_id, {_LOAD_TIME} AS load_date,
+       (SELECT coalesce(max(package_id), 0) + 1 FROM total_packages) AS package_id,
        type, type_description, amount AS issued_month_kzt, {sql.finite("rate")} AS rate_percentage, period
 FROM usable WHERE mart = 'total' AND type BETWEEN 1 AND 9 AND type_description IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY {_FIGURE} ORDER BY {_VISIT_ORDER}) = 1"""
 
 LOAD_METRICS = """
 WITH marked AS (
-    SELECT *, coalesce(type IS NOT NULL AND period IS NOT NULL AND isfinite(amount), false) AS usable FROM staged_records)
+    SELECT *, coalesce(type IS NOT NULL AND period IS NOT NULL AND isfinite(amount), false) AS usable
+    FROM staged_records)
 SELECT publisher_id, mart, count(*) AS delivered, count(*) - count(DISTINCT record_id) AS redelivered,
        count(DISTINCT source_id) AS reports, count(DISTINCT record_id) FILTER (NOT usable) AS unusable,
        count(DISTINCT record_id) FILTER (usable) - count(DISTINCT (period, type)) FILTER (usable) AS overlapping,

@@ -9,28 +9,41 @@ from sheetmart.operators.precedence import keep_first, keep_last
 from sheetmart.operators.rollups import with_totals, with_years
 from sheetmart.plans.staging.records import SERIES, VISIT_ORDER, is_usable, read_records, usable_once
 
-# The six combinations of business size and currency that make up an agriculture total.
-AGRI_COMPONENT_TYPES = (2, 3, 4, 5, 6, 7)
-
 
 def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Within each agriculture report, the rightmost usable figure of each type and a total for every month."""
-    month = ["source_id", "period", "publisher_id"]
-    components = read_records(spark, data_dir).where(
-        (F.col("mart") == AGRI.name) & F.col("type").isin(*AGRI_COMPONENT_TYPES) & is_usable()
-    )
-    rightmost = keep_last(
-        components.select(*month, "type", "amount", "col_idx", "record_id"), [*month, "type"], ["col_idx", "record_id"]
-    )
-    return with_totals(rightmost, month).select("source_id", "period", "type", "publisher_id", "amount", "components")
+    return total_by_report(read_records(spark, data_dir))
 
 
 def complete_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years with all twelve months, summed before and after deduplication, to show what overlaps add."""
-    records = read_records(spark, data_dir)
+    return sum_complete_years(read_records(spark, data_dir))
+
+
+def partial_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly figures and yearly sums in one table, unfinished years included, as the draft jobs have them."""
+    return with_years(by_month(read_records(spark, data_dir)), SERIES, towards_year="all_records")
+
+
+def by_month(records: DataFrame) -> DataFrame:
+    """Per series and calendar month: the first record, and the sum and number of them all."""
+    dated = usable_once(records).withColumn("period", F.last_day("period"))
+    return keep_first(dated, [*SERIES, "period"], VISIT_ORDER, all_records=F.sum("amount"), records=F.count("*"))
+
+
+def total_by_report(records: DataFrame) -> DataFrame:
+    """Reports are never mixed, and a month needs only one component to get a total."""
+    month, position = ["source_id", "period", "publisher_id"], ["col_idx", "record_id"]
+    components = records.where((F.col("mart") == AGRI.name) & F.col("type").isin(*AGRI.components) & is_usable())
+    rightmost = keep_last(components.select(*month, "type", "amount", *position), [*month, "type"], position)
+    return with_totals(rightmost, month).select("source_id", "period", "type", "publisher_id", "amount", "components")
+
+
+def sum_complete_years(records: DataFrame) -> DataFrame:
+    """``single_report`` tells whether some one report covers the year alone."""
     year = year_end("period").alias("period")
     complete = (
-        _months(records)
+        by_month(records)
         .groupBy(*SERIES, year)
         .agg(
             F.sum("all_records").alias("amount"),
@@ -48,14 +61,3 @@ def complete_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg((F.max("months") == MONTHS_IN_YEAR).alias("single_report"))
     )
     return complete.drop("months").join(widest_report, [*SERIES, "period"])
-
-
-def partial_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly figures and yearly sums in one table, unfinished years included, as the draft jobs have them."""
-    return with_years(_months(read_records(spark, data_dir)), SERIES, towards_year="all_records")
-
-
-def _months(records: DataFrame) -> DataFrame:
-    """Per series and calendar month: the first record, and the sum and number of them all."""
-    by_month = usable_once(records).withColumn("period", F.last_day("period"))
-    return keep_first(by_month, [*SERIES, "period"], VISIT_ORDER, all_records=F.sum("amount"), records=F.count("*"))

@@ -1 +1,4 @@
-"""Jobs over the packages that the warehouse already holds."""
+"""Jobs over the packages that the warehouse holds.
+
+Each reads the data folder's package tables and, given an ``out_dir``, what loads have published there since.
+"""

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from sheetmart.functions.literals import lookup
 from sheetmart.functions.numbers import finite_or_null, ratio
-from sheetmart.marts import AGRI, INDUSTRY, TOTAL
+from sheetmart.marts import AGRI, INDUSTRY, TOTAL, TOTAL_TYPE
 from sheetmart.operators.ordered import with_rank
-from sheetmart.operators.rollups import TOTAL_TYPE
 from sheetmart.plans.warehouse.figures import current_months, latest_packages, read_figures
-from sheetmart.sources.codes import read_code_lists
+from sheetmart.sources.codes import CodeLists, read_code_lists
 from sheetmart.workspace import checkpoint
 
 # The mart and type that hold each sector's lending.
@@ -21,16 +20,34 @@ SECTORS = {
     "communication": (INDUSTRY.name, 4),
 }
 
+# The levels of the rates report, in the order of their grouping ids.
+_LEVELS = {
+    "publisher_size": ["year", "publisher_id", "business_size"],
+    "publisher": ["year", "publisher_id"],
+    "size": ["year", "business_size"],
+    "all": ["year"],
+}
+
 
-def sector_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_shares(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each sector's share of a publisher's total lending per month, and the publisher's rank by that share."""
+    return rank_sector_shares(latest_packages(read_figures(spark, data_dir, out_dir)))
+
+
+def weighted_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The weighted interest rate and foreign share of business lending per year, by publisher and business size."""
+    months = current_months(read_figures(spark, data_dir, out_dir, [TOTAL]), "rate")
+    return weigh_rates(months, read_code_lists(spark, data_dir))
+
+
+def rank_sector_shares(figures: DataFrame) -> DataFrame:
+    """One aggregate lines up a publisher's month across the three marts, in place of joins between them."""
     series = {
         name: f"mart = '{mart}' AND type = {type_id}"
         for name, (mart, type_id) in {**SECTORS, "all_lending": (TOTAL.name, TOTAL_TYPE)}.items()
     }
     shares = (
-        latest_packages(read_figures(spark, data_dir))
-        .where(f"period_type = 'month' AND ({' OR '.join(series.values())})")
+        figures.where(f"period_type = 'month' AND ({' OR '.join(series.values())})")
         .groupBy("publisher_id", "period")
         .agg(*(F.expr(f"max(if({condition}, amount, NULL)) AS {name}") for name, condition in series.items()))
         .unpivot(["publisher_id", "period", "all_lending"], list(SECTORS), "sector", "amount")
@@ -41,42 +58,27 @@ def sector_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_rank(checkpoint(shares), ["period", "sector"], "share", "share_rank")
 
 
-def weighted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Business lending's amount-weighted rate and foreign share per year, by publisher, by size, both and neither."""
-    codes = [code for code in read_code_lists(spark, data_dir).of(TOTAL.name) if code.business_size != "all"]
-    foreign = F.col("type").isin([code.type for code in codes if code.currency == "foreign"])
-    loans = (
-        current_months(read_figures(spark, data_dir, [TOTAL]), "rate")
-        .where(F.col("type").isin([code.type for code in codes]) & (F.col("amount") > 0))
-        .withColumns({
+def weigh_rates(months: DataFrame, code_lists: CodeLists) -> DataFrame:
+    """Only positive amounts count. ``rated_share`` says how much of them the weighted rate rests on."""
+    codes = [code for code in code_lists.of(TOTAL.name) if code.business_size != "all"]
+    sizes = {code.type: code.business_size for code in codes}
+    is_foreign = F.col("type").isin([code.type for code in codes if code.currency == "foreign"])
+    amount, rate = F.col("amount"), F.col("rate")
+    rated = F.sum(F.when(rate.isNotNull(), amount).otherwise(0))
+    return (
+        months.withColumns({
             "year": F.year("period"),
-            "business_size": lookup(F.col("type"), {code.type: code.business_size for code in codes}),
-            "in_foreign": foreign,
-            "rate": finite_or_null(F.col("rate")),
+            "business_size": lookup(F.col("type"), sizes),
+            "rate": finite_or_null(rate),
         })
-    )
-    sums = {
-        "amount": "amount",
-        "foreign_amount": "if(in_foreign, amount, 0)",
-        "rated_amount": "if(rate IS NULL, 0, amount)",
-        "interest": "amount * rate",
-    }
-    levels = {
-        "publisher_size": ["year", "publisher_id", "business_size"],
-        "publisher": ["year", "publisher_id"],
-        "size": ["year", "business_size"],
-        "all": ["year"],
-    }
-    return (
-        loans.groupingSets(list(levels.values()), "year", "publisher_id", "business_size")
+        .where(F.col("type").isin(list(sizes)) & (amount > 0))
+        .groupingSets(list(_LEVELS.values()), "year", "publisher_id", "business_size")
         .agg(
-            F.get(F.lit(list(levels)), F.grouping_id().cast("int")).alias("level"),
-            *(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()),
-        )
-        .selectExpr(
-            "level", "year", "publisher_id", "business_size", "amount",
-            "foreign_amount / amount AS foreign_share",
-            "rated_amount / amount AS rated_share",
-            "try_divide(interest, rated_amount) AS weighted_rate",
+            F.get(F.lit(list(_LEVELS)), F.grouping_id().cast("int")).alias("level"),
+            F.sum(amount).alias("amount"),
+            (F.sum(F.when(is_foreign, amount).otherwise(0)) / F.sum(amount)).alias("foreign_share"),
+            (rated / F.sum(amount)).alias("rated_share"),
+            F.try_divide(F.sum(amount * rate), rated).alias("weighted_rate"),
         )
+        .select("level", *_LEVELS["publisher_size"], "amount", "foreign_share", "rated_share", "weighted_rate")
     )

@@ -7,22 +7,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmart.marts import FIGURE_KEY, MARTS, Mart
+from sheetmart.sinks.packages import open_packages
 from sheetmart.sources.tables import read_table
 
 FIGURE = ("mart", *FIGURE_KEY)
 SERIES = ("mart", "publisher_id", "type")
 PUBLISHER = ("mart", "publisher_id")
+PACKAGE = (*PUBLISHER, "package_id")
 
 
-def read_figures(spark: SparkSession, data_dir: str, marts: Sequence[Mart] = MARTS) -> DataFrame:
-    """Every stored row, with the exact copies that retried loads left behind."""
-    return reduce(DataFrame.unionByName, (mart.as_figures(read_table(spark, data_dir, mart.table)) for mart in marts))
+def read_packages(spark: SparkSession, data_dir: str, out_dir: str | None, mart: Mart) -> DataFrame:
+    """Every stored row of a mart, with the exact copies that retried loads left behind."""
+    if out_dir is None:
+        return read_table(spark, data_dir, mart.table)
+    return open_packages(spark, data_dir, mart, f"{out_dir}/{mart.name}").read()
+
+
+def read_figures(spark: SparkSession, data_dir: str, out_dir: str | None, marts: Sequence[Mart] = MARTS) -> DataFrame:
+    figures = (mart.as_figures(read_packages(spark, data_dir, out_dir, mart)) for mart in marts)
+    return reduce(DataFrame.unionByName, figures)
 
 
 def latest_packages(figures: DataFrame) -> DataFrame:
     """The rows of each publisher's highest package per mart; a package may lack a publisher altogether."""
     latest = figures.groupBy(*PUBLISHER).agg(F.max("package_id").alias("package_id"))
-    return figures.join(latest, [*PUBLISHER, "package_id"], "left_semi")
+    return figures.join(latest, list(PACKAGE), "left_semi")
 
 
 def current_months(figures: DataFrame, *extra: str) -> DataFrame:
@@ -30,4 +39,5 @@ def current_months(figures: DataFrame, *extra: str) -> DataFrame:
 
     A series has at most one such row per calendar month, so windows over one series are always small.
     """
-    return latest_packages(figures).where("period_type = 'month'").select(*SERIES, "period", "amount", *extra).distinct()
+    months = latest_packages(figures).where("period_type = 'month'")
+    return months.select(*SERIES, "period", "amount", *extra).distinct()

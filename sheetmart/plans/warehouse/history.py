@@ -3,19 +3,50 @@
 Once copies are gone a figure has at most one row per package, so a window over one figure is always small.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sheetmart.marts import FIGURE_KEY, TOTAL
 from sheetmart.operators.changes import any_differs
 from sheetmart.operators.precedence import keep_last
-from sheetmart.plans.warehouse.figures import FIGURE, read_figures
+from sheetmart.plans.warehouse.figures import FIGURE, read_figures, read_packages
 from sheetmart.sinks.change_log import ChangeLog
 from sheetmart.sinks.stored import ServingTable, append
-from sheetmart.sources.tables import read_table
 from sheetmart.workspace import output_folder
 
 
+def current_mart_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the append-only packages into the serving table of current figures, and return that table."""
+    table = CurrentMart(spark, f"{output_folder(spark, out_dir, 'upsert')}/current_mart")
+    table.merge(read_figures(spark, data_dir, out_dir))
+    return table.read()
+
+
+def revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compact the repeated full packages into a stored table with one row per version of each figure."""
+    history = figure_versions(read_figures(spark, data_dir, out_dir))
+    return append(history, f"{output_folder(spark, out_dir, 'history')}/revision_history", "all")
+
+
+def largest_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None, top: int = 20) -> DataFrame:
+    """The largest revisions of amounts that each package brought, for a person to look over."""
+    return top_revisions(read_figures(spark, data_dir, out_dir), top)
+
+
+def snapshot_rotation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the change check once per economy-wide package, in order, and return all the change sets written.
+
+    Each check compares with the snapshot that the one before saved. Started again on the same output
+    folder, it goes on with the first package that has no snapshot yet.
+    """
+    packages = TOTAL.without_nan(read_packages(spark, data_dir, out_dir, TOTAL))
+    change_log = ChangeLog(spark, TOTAL, f"{output_folder(spark, out_dir, 'rotation')}/total_rotation")
+    # There is one package number per monthly run, however large the packages are.
+    for package_id in packages.agg(F.sort_array(F.collect_set("package_id"))).first()[0]:
+        change_log.check(packages.where(F.col("package_id") == package_id).distinct(), f"package-{package_id}")
+    return change_log.changes.read().select("package_id", *TOTAL.key, "change_kind", *TOTAL.values)
+
+
 class CurrentMart:
     """A serving table with the latest known value of every figure that any merged package has held."""
 
@@ -39,19 +70,11 @@ class CurrentMart:
         return keep_last(rows, [*FIGURE_KEY, "mart"], ["package_id"], first_package_id=F.min("first_package_id"))
 
 
-def current_mart_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the append-only packages into the serving table of current figures, and return that table."""
-    table = CurrentMart(spark, f"{output_folder(spark, out_dir, 'upsert')}/current_mart")
-    table.merge(read_figures(spark, data_dir))
-    return table.read()
-
-
-def revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compact the repeated full packages into a stored table with one row per version of each figure."""
-    by_package = Window.partitionBy(*FIGURE_KEY, "mart").orderBy("package_id")
-    versions = (
-        read_figures(spark, data_dir)
-        .drop("type_description")
+def figure_versions(figures: DataFrame) -> DataFrame:
+    """A version starts with a figure's first row, and wherever its amount or rate differs from the row before."""
+    by_package = _by_package()
+    return (
+        figures.drop("type_description")
         .distinct()
         .withColumns({f"old_{value}": F.lag(value).over(by_package) for value in ("amount", "rate")})
         .where(any_differs(["amount", "rate"]))
@@ -66,36 +89,22 @@ def revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
             F.lead("load_date").over(by_package).alias("valid_to"),
         )
     )
-    return append(versions, f"{output_folder(spark, out_dir, 'history')}/revision_history", "all")
 
 
-def largest_revisions(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
-    """The largest revisions of amounts that each package brought, for a person to look over."""
-    by_package = Window.partitionBy(*FIGURE_KEY, "mart").orderBy("package_id")
-    # Spark applies the limit before the shuffle too, so a package's revisions never meet in one task.
+def top_revisions(figures: DataFrame, top: int) -> DataFrame:
+    """Spark applies the limit before the shuffle too, so a package's revisions never meet in one task."""
     by_size = Window.partitionBy("mart", "package_id").orderBy(F.abs("difference").desc(), *FIGURE_KEY)
     return (
-        read_figures(spark, data_dir)
-        .select(*FIGURE, "package_id", "amount")
+        figures.select(*FIGURE, "package_id", "amount")
         .distinct()
-        .withColumns({f"old_{name}": F.lag(name).over(by_package) for name in ("package_id", "amount")})
+        .withColumns({f"old_{name}": F.lag(name).over(_by_package()) for name in ("package_id", "amount")})
         .where(F.col("old_amount").isNotNull() & any_differs(["amount"]))
-        .withColumn("difference", F.expr("amount - old_amount"))
+        .withColumn("difference", F.col("amount") - F.col("old_amount"))
         .withColumn("position", F.row_number().over(by_size))
         .where(F.col("position") <= top)
         .select("mart", "package_id", "position", *FIGURE_KEY, "amount", "old_package_id", "old_amount", "difference")
     )
 
 
-def snapshot_rotation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the change check once per economy-wide package, in order, and return all the change sets written.
-
-    Each check compares with the snapshot that the one before saved. Started again on the same output
-    folder, it goes on with the first package that has no snapshot yet.
-    """
-    figures = read_figures(spark, data_dir, [TOTAL])
-    packages = figures.withColumnsRenamed({"amount": TOTAL.amount_column, "rate": TOTAL.rate_column}).select(TOTAL.columns)
-    change_log = ChangeLog(spark, TOTAL, f"{output_folder(spark, out_dir, 'rotation')}/total_rotation")
-    for package_id in packages.agg(F.sort_array(F.collect_set("package_id"))).first()[0]:
-        change_log.check(packages.where(F.col("package_id") == package_id).distinct(), f"package-{package_id}")
-    return change_log.changes.read().select("package_id", *TOTAL.key, "change_kind", TOTAL.amount_column, TOTAL.rate_column)
+def _by_package() -> WindowSpec:
+    return Window.partitionBy(*FIGURE_KEY, "mart").orderBy("package_id")

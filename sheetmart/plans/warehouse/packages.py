@@ -8,34 +8,60 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetmart.concurrency import side_by_side
-from sheetmart.functions.literals import wall_clock
-from sheetmart.functions.numbers import nan_to_null
+from sheetmart.functions.literals import lookup, wall_clock
 from sheetmart.functions.periods import MONTHS_IN_YEAR, year_end
-from sheetmart.marts import AGRI, MARTS, TOTAL, Mart
+from sheetmart.marts import MARTS, TOTAL_TYPE, Mart
 from sheetmart.operators.changes import any_differs
-from sheetmart.operators.rollups import TOTAL_TYPE
-from sheetmart.plans.warehouse.figures import FIGURE, PUBLISHER, read_figures
+from sheetmart.plans.warehouse.figures import FIGURE, PACKAGE, PUBLISHER, read_figures, read_packages
 from sheetmart.sinks.exports import export_csv
-from sheetmart.sources.tables import read_table
 from sheetmart.workspace import output_folder
 
 DEFAULT_MOMENTS = (datetime(2025, 1, 15), datetime(2025, 3, 15), datetime(2025, 5, 15))
 
-# The types whose monthly amounts add up to a mart's total.
-COMPONENT_TYPES = {AGRI.name: (2, 3, 4, 5, 6, 7), TOTAL.name: (2, 3)}
 
-
-def package_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def package_register(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every package with its size and reach, and the number that its mart's next package will get."""
+    return list_packages(read_figures(spark, data_dir, out_dir))
+
+
+def package_diff(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each publisher's two latest packages compared: which figures are new, changed, unchanged or gone."""
+    return diff_latest_packages(read_figures(spark, data_dir, out_dir))
+
+
+def marts_as_of(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, moments: Sequence[datetime] = DEFAULT_MOMENTS
+) -> DataFrame:
+    """The marts as readers saw them at past moments: each publisher's highest package loaded by then."""
+    return figures_as_of(read_figures(spark, data_dir, out_dir), moments)
+
+
+def mart_sum_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stored totals and yearly sums that lack a component or differ from their components' sum."""
+    return audit_sums(read_figures(spark, data_dir, out_dir))
+
+
+def mart_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export each mart's latest package as CSV for spreadsheet programs, and return the rows read back."""
+    folder = output_folder(spark, out_dir, "export")
+
+    def export(mart: Mart) -> DataFrame:
+        rows = mart.without_nan(read_packages(spark, data_dir, out_dir, mart))
+        latest = rows.where(F.col("package_id") == rows.agg(F.max("package_id")).first()[0])
+        return mart.as_figures(export_csv(latest.distinct(), f"{folder}/{mart.name}/csv"))
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, *(partial(export, mart) for mart in MARTS)))
+
+
+def list_packages(figures: DataFrame) -> DataFrame:
     return (
-        read_figures(spark, data_dir)
-        .groupBy("package_id", *FIGURE)
+        figures.groupBy("package_id", *FIGURE)
         .agg(F.count("*").alias("copies"), F.min("load_date").alias("load_date"))
         .groupBy("mart", "package_id")
         .agg(
             F.min("load_date").alias("load_date"),
             F.sum("copies").alias("stored_rows"),
-            F.expr("sum(copies) - count(*) AS repeated_rows"),
+            (F.sum("copies") - F.count("*")).alias("repeated_rows"),
             F.count_distinct("publisher_id").alias("publishers"),
             F.min("period").alias("first_period"),
             F.max("period").alias("last_period"),
@@ -44,14 +70,12 @@ def package_register(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def package_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each publisher's two latest packages compared: which figures are new, changed, unchanged or gone."""
-    figures = read_figures(spark, data_dir)
-    package = [*PUBLISHER, "package_id"]
-    age = F.row_number().over(Window.partitionBy(*PUBLISHER).orderBy(F.desc("package_id")))
-    latest_two = figures.select(*package).distinct().withColumn("age", age).where("age <= 2")
+def diff_latest_packages(figures: DataFrame) -> DataFrame:
+    """One aggregate puts both packages' values side by side and merges copies, in place of an outer join."""
+    newest_first = Window.partitionBy(*PUBLISHER).orderBy(F.desc("package_id"))
+    packages = figures.select(*PACKAGE).distinct().withColumn("age", F.row_number().over(newest_first))
     sides = {
-        f"{side}_{value}": F.expr(f"max(if(age = {age}, {value}, NULL))")
+        f"{side}_{value}": F.max(F.when(F.col("age") == age, F.col(value)))
         for value in ("amount", "rate")
         for side, age in (("old", 2), ("new", 1))
     }
@@ -62,19 +86,17 @@ def package_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("unchanged")
     )
     return (
-        figures.join(latest_two, package)
+        figures.join(packages.where("age <= 2"), list(PACKAGE))
         .groupBy(*FIGURE)
         .agg(*(value.alias(name) for name, value in sides.items()))
         .select(*FIGURE, kind.alias("change_kind"), *sides)
     )
 
 
-def marts_as_of(spark: SparkSession, data_dir: str, moments: Sequence[datetime] = DEFAULT_MOMENTS) -> DataFrame:
-    """The marts as readers saw them at past moments: each publisher's highest package loaded by then."""
-    figures = read_figures(spark, data_dir)
-    package = [*PUBLISHER, "package_id"]
+def figures_as_of(figures: DataFrame, moments: Sequence[datetime]) -> DataFrame:
+    """Keys that the visible package lacks are not filled from older ones."""
     visible = (
-        figures.groupBy(*package)
+        figures.groupBy(*PACKAGE)
         .agg(F.min("load_date").alias("load_date"))
         .withColumn("as_of", F.explode(F.array(*map(wall_clock, moments))))
         .where("load_date <= as_of")
@@ -83,39 +105,22 @@ def marts_as_of(spark: SparkSession, data_dir: str, moments: Sequence[datetime]
     )
     # Grouping without the package number merges copies on a new key, which leaves Spark free to split the join.
     values = (F.max(name).alias(name) for name in ("package_id", "amount", "rate"))
-    return figures.join(visible, package).groupBy("as_of", *FIGURE).agg(*values)
-
+    return figures.join(visible, list(PACKAGE)).groupBy("as_of", *FIGURE).agg(*values)
 
-def mart_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export each mart's latest package as CSV for spreadsheet programs, and return the rows read back."""
-    folder = output_folder(spark, out_dir, "export")
 
-    def export(mart: Mart) -> DataFrame:
-        rows = read_table(spark, data_dir, mart.table)
-        latest = rows.where(F.col("package_id") == rows.agg(F.max("package_id")).first()[0])
-        if mart.rate_column:
-            latest = latest.withColumn(mart.rate_column, nan_to_null(mart.rate_column))
-        return mart.as_figures(export_csv(latest.distinct(), f"{folder}/{mart.name}/csv"))
-
-    return reduce(DataFrame.unionByName, side_by_side(spark, *(partial(export, mart) for mart in MARTS)))
-
-
-def mart_sum_audit(spark: SparkSession, data_dir: str, tolerance: float = 0.0005) -> DataFrame:
-    """Stored totals and yearly sums that lack a component or differ from their components' sum."""
-    package = [*PUBLISHER, "package_id"]
-    figures = read_figures(spark, data_dir).select(*package, "period", "type", "period_type", "amount")
-    is_component, components_of_total = F.lit(False), F.lit(None)
-    for mart, types in COMPONENT_TYPES.items():
-        is_component |= (F.col("mart") == mart) & F.col("type").isin(*types)
-        components_of_total = F.when(F.col("mart") == mart, len(types)).otherwise(components_of_total)
-
-    check = [*package, "check_name", "span", "type"]
+def audit_sums(figures: DataFrame, tolerance: float = 0.0005) -> DataFrame:
+    """Each yearly row against its months, and each monthly total against its components, within one package."""
+    figures = figures.select(*PACKAGE, "period", "type", "period_type", "amount")
+    component_types = lookup(F.col("mart"), {mart.name: list(mart.components) for mart in MARTS if mart.components})
+    check = [*PACKAGE, "check_name", "span", "type"]
     sums = (
         figures.where("period_type = 'month'")
         .distinct()
-        .withColumns({"year_end": year_end("period"), "is_component": is_component})
+        .withColumns({"year_end": year_end("period"), "is_component": F.array_contains(component_types, F.col("type"))})
         .selectExpr(
-            *package, "amount", "is_component",
+            *PACKAGE,
+            "amount",
+            "is_component",
             f"stack(2, 'year', year_end, type, 'total', period, {TOTAL_TYPE}) AS (check_name, span, type)",
         )
         .where("check_name = 'year' OR is_component")
@@ -123,18 +128,21 @@ def mart_sum_audit(spark: SparkSession, data_dir: str, tolerance: float = 0.0005
         .agg(F.sum("amount").alias("computed"), F.count("*").cast("int").alias("components"))
     )
     is_year = F.col("period_type") == "year"
-    stated = figures.where(is_year | ((F.col("type") == TOTAL_TYPE) & components_of_total.isNotNull())).distinct()
-    stated = stated.withColumnRenamed("amount", "stored").withColumns({
-        "check_name": F.when(is_year, "year").otherwise("total"),
-        "span": F.when(is_year, year_end("period")).otherwise(F.col("period")),
-        "expected": F.when(is_year, MONTHS_IN_YEAR).otherwise(components_of_total),
-    })
-    problem = F.when(F.expr("components < expected"), "incomplete").when(
-        F.expr("abs(stored - computed)") > tolerance, "mismatch"
+    stated = (
+        figures.where(is_year | ((F.col("type") == TOTAL_TYPE) & component_types.isNotNull()))
+        .distinct()
+        .withColumns({
+            "stored": F.col("amount"),
+            "check_name": F.when(is_year, "year").otherwise("total"),
+            "span": F.when(is_year, year_end("period")).otherwise(F.col("period")),
+            "expected": F.when(is_year, MONTHS_IN_YEAR).otherwise(F.array_size(component_types)),
+        })
     )
+    incomplete, mismatch = F.expr("components < expected"), F.expr("abs(stored - computed)") > tolerance
     return (
         stated.join(sums, check, "left")
         .fillna(0, ["computed", "components"])
-        .select(*package, "check_name", "period", "type", "stored", "computed", "components", problem.alias("problem"))
+        .withColumn("problem", F.when(incomplete, "incomplete").when(mismatch, "mismatch"))
         .where("problem IS NOT NULL")
+        .select(*PACKAGE, "check_name", "period", "type", "stored", "computed", "components", "problem")
     )

@@ -1,6 +1,6 @@
 """The current monthly series, one at a time: gaps, growth, outliers and a layout for readers."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetmart.functions.numbers import ratio
@@ -8,80 +8,96 @@ from sheetmart.functions.periods import MONTHS_IN_YEAR, month_index, year_end
 from sheetmart.plans.warehouse.figures import PUBLISHER, SERIES, current_months, latest_packages, read_figures
 
 
-def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of months that a series lacks, from its own first to its publisher's last in that mart."""
+def series_gaps(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stretches of months missing from each current series, which also block its yearly sums."""
+    return find_gaps(current_months(read_figures(spark, data_dir, out_dir)))
+
+
+def lending_growth(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every current monthly figure with its growth on the month and the year, and its running sums."""
+    return with_growth(current_months(read_figures(spark, data_dir, out_dir)))
+
+
+def amount_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current figures far from their series' median, such as unit slips and blanks loaded as zero."""
+    return find_outliers(current_months(read_figures(spark, data_dir, out_dir)))
+
+
+def mart_crosstab(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current marts laid out for readers: one line per series and year, with a column for each month."""
+    return months_as_columns(latest_packages(read_figures(spark, data_dir, out_dir)))
+
+
+def find_gaps(months: DataFrame) -> DataFrame:
+    """A series should have every month from its own first to the last that its publisher has in that mart."""
     following = F.lead("period").over(Window.partitionBy(*SERIES).orderBy("period"))
     return (
-        current_months(read_figures(spark, data_dir))
-        .withColumns({"following": following, "gap_start": F.expr("last_day(add_months(period, 1))")})
+        months.withColumns({"following": following, "gap_start": F.expr("last_day(add_months(period, 1))")})
         # Only the rows before a gap and the last row of each series go on to the window over the publisher.
         .where("following IS NULL OR following > gap_start")
         .withColumn("horizon", F.max("period").over(Window.partitionBy(*PUBLISHER)))
         .withColumn("gap_end", F.expr("coalesce(last_day(add_months(following, -1)), horizon)"))
         .where("gap_start <= gap_end")
         .select(
-            *SERIES, "gap_start", "gap_end",
+            *SERIES,
+            "gap_start",
+            "gap_end",
             (month_index("gap_end") - month_index("gap_start") + 1).alias("months"),
             F.col("following").isNull().alias("open_ended"),
         )
     )
 
 
-def lending_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current monthly figure with its growth on the month and the year, and its running sums.
-
-    Frames count calendar months, not rows, so an earlier row never stands in for a missing month.
-    """
+def with_growth(months: DataFrame) -> DataFrame:
+    """Frames count calendar months, not rows, so an earlier row never stands in for a missing month."""
     calendar = Window.partitionBy(*SERIES).orderBy("month")
     this_year = Window.partitionBy(*SERIES, F.year("period")).orderBy("month")
     twelve_months = calendar.rangeBetween(1 - MONTHS_IN_YEAR, 0)
-    growth = {
-        name: ratio(F.col("amount"), F.max("amount").over(calendar.rangeBetween(-months, -months)))
-        for name, months in (("month_ratio", 1), ("year_ratio", MONTHS_IN_YEAR))
-    }
-    return (
-        current_months(read_figures(spark, data_dir))
-        .withColumn("month", month_index("period"))
-        .withColumns({
-            **growth,
-            "year_to_date": F.sum("amount").over(this_year),
-            "trailing_year": F.when(F.count("*").over(twelve_months) == MONTHS_IN_YEAR, F.sum("amount").over(twelve_months)),
-        })
-        .drop("month")
+    all_twelve = F.count("*").over(twelve_months) == MONTHS_IN_YEAR
+
+    def against(months_ago: int) -> Column:
+        return ratio(F.col("amount"), F.max("amount").over(calendar.rangeBetween(-months_ago, -months_ago)))
+
+    return months.withColumn("month", month_index("period")).select(
+        *months.columns,
+        against(1).alias("month_ratio"),
+        against(MONTHS_IN_YEAR).alias("year_ratio"),
+        F.sum("amount").over(this_year).alias("year_to_date"),
+        F.when(all_twelve, F.sum("amount").over(twelve_months)).alias("trailing_year"),
     )
 
 
-def amount_outliers(spark: SparkSession, data_dir: str, factor: float = 10.0, min_months: int = 6) -> DataFrame:
-    """Current figures far from their series' median, such as unit slips and blanks loaded as zero."""
+def find_outliers(months: DataFrame, factor: float = 10.0, min_months: int = 6) -> DataFrame:
+    """The median is that of a series' positive amounts, and it takes ``min_months`` of them to judge."""
     series = Window.partitionBy(*SERIES)
     amount, median = F.col("amount"), F.col("series_median")
     positive = F.when(amount > 0, amount)
-    flag = F.when(amount <= 0, "not_positive").when(amount > factor * median, "high").when(factor * amount < median, "low")
+    flag = (
+        F.when(amount <= 0, "not_positive")
+        .when(amount > factor * median, "high")
+        .when(factor * amount < median, "low")
+    )
     return (
-        current_months(read_figures(spark, data_dir))
-        .withColumn("series_median", F.when(F.count(positive).over(series) >= min_months, F.median(positive).over(series)))
+        months.withColumns({"series_median": F.median(positive).over(series), "known": F.count(positive).over(series)})
         .withColumn("flag", flag)
-        .where("series_median IS NOT NULL AND flag IS NOT NULL")
+        .where((F.col("known") >= min_months) & F.col("flag").isNotNull())
+        .drop("known")
     )
 
 
-def mart_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current marts laid out for readers: one line per series and year, with a column for each month."""
+def months_as_columns(figures: DataFrame) -> DataFrame:
+    """One package's figures as a line per series and year. A missing month is null, never zero."""
     months = {f"m{number:02d}": number for number in range(1, MONTHS_IN_YEAR + 1)}
     is_year_row = (F.col("period_type") == "year") & (F.col("period") == year_end("period"))
+    months_sum = " + ".join(f"coalesce({name}, 0)" for name in months)
     return (
-        latest_packages(read_figures(spark, data_dir))
-        .withColumns({"year": F.year("period"), "month": F.expr("if(period_type = 'month', month(period), NULL)")})
-        .groupBy("publisher_id", "type", "year", "mart")
+        figures.withColumn("month", F.expr("if(period_type = 'month', month(period), NULL)"))
+        .groupBy("publisher_id", "type", F.year("period").alias("year"), "mart")
         .agg(
             F.max_by("type_description", "month").alias("type_description"),
             *(F.expr(f"max(if(month = {number}, amount, NULL)) AS {name}") for name, number in months.items()),
             F.max(F.when(is_year_row, F.col("amount"))).alias("stored_year"),
         )
         .where(F.coalesce(*months).isNotNull())
-        .selectExpr(
-            *SERIES, "year", "type_description", *months,
-            " + ".join(f"coalesce({name}, 0)" for name in months) + " AS months_sum",
-            "stored_year",
-        )
+        .selectExpr(*SERIES, "year", "type_description", *months, f"{months_sum} AS months_sum", "stored_year")
     )

@@ -10,7 +10,8 @@ stored AS (
            NULL::double AS rate, package_id, load_date
     FROM agri_packages
     UNION ALL
-    SELECT 'industry', publisher_id, period, type, period_type, type_description, issued_loan_sum, NULL, package_id, load_date
+    SELECT 'industry', publisher_id, period, type, period_type, type_description, issued_loan_sum,
+           NULL, package_id, load_date
     FROM industry_packages
     UNION ALL
     SELECT 'total', publisher_id, period, type, 'month', type_description, issued_month_kzt,
@@ -25,7 +26,8 @@ steps AS (
 
 PACKAGE_REGISTER = f"""WITH {_FIGURES}
 SELECT mart, package_id, min(load_date) AS load_date, count(*) AS stored_rows,
-       count(*) - (SELECT count(*) FROM figures f WHERE f.mart = s.mart AND f.package_id = s.package_id) AS repeated_rows,
+       count(*) - (SELECT count(*) FROM figures f WHERE f.mart = s.mart AND f.package_id = s.package_id)
+           AS repeated_rows,
        count(DISTINCT publisher_id) AS publishers, min(period) AS first_period, max(period) AS last_period,
        max(package_id) OVER (PARTITION BY mart) + 1 AS next_package_id
 FROM stored s GROUP BY mart, package_id"""
@@ -71,7 +73,8 @@ WINDOW figure AS (PARTITION BY {_FIGURE}) QUALIFY package_id = max(package_id) O
 
 REVISION_HISTORY = f"""WITH {_FIGURES}
 SELECT {_FIGURE}, (row_number() OVER versions)::int AS version, amount, rate, package_id AS from_package_id,
-       lead(package_id) OVER versions AS to_package_id, load_date AS valid_from, lead(load_date) OVER versions AS valid_to
+       lead(package_id) OVER versions AS to_package_id, load_date AS valid_from,
+       lead(load_date) OVER versions AS valid_to
 FROM steps WHERE old_package_id IS NULL OR {sql.differs("amount", "old_amount")} OR {sql.differs("rate", "old_rate")}
 WINDOW versions AS (PARTITION BY {_FIGURE} ORDER BY package_id)"""
 
@@ -86,11 +89,14 @@ WINDOW by_size AS (PARTITION BY mart, package_id ORDER BY abs(difference) DESC,
 QUALIFY row_number() OVER by_size <= 20"""
 
 SNAPSHOT_ROTATION = f"""WITH {_FIGURES}
-SELECT n.package_id, n.publisher_id, n.period, n.type, CASE WHEN o.age IS NULL THEN 'new' ELSE 'changed' END AS change_kind,
+SELECT n.package_id, n.publisher_id, n.period, n.type,
+       CASE WHEN o.age IS NULL THEN 'new' ELSE 'changed' END AS change_kind,
        n.amount AS issued_month_kzt, n.rate AS rate_percentage
 FROM aged n LEFT JOIN aged o
-    ON o.mart = n.mart AND o.publisher_id = n.publisher_id AND o.period = n.period AND o.type = n.type AND o.age = n.age + 1
-WHERE n.mart = 'total' AND (o.age IS NULL OR {sql.differs("o.amount", "n.amount")} OR {sql.differs("o.rate", "n.rate")})"""
+    ON o.mart = n.mart AND o.publisher_id = n.publisher_id AND o.period = n.period AND o.type = n.type
+    AND o.age = n.age + 1
+WHERE n.mart = 'total' AND (o.age IS NULL OR {sql.differs("o.amount", "n.amount")}
+                            OR {sql.differs("o.rate", "n.rate")})"""
 
 SERIES_GAPS = f"""WITH {_FIGURES},
 spans AS (
@@ -142,7 +148,8 @@ sectors(mart, type, sector) AS (
     VALUES ('agri', 1, 'agriculture'), ('industry', 1, 'manufacturing'), ('industry', 2, 'other_industry'),
            ('industry', 3, 'transport'), ('industry', 4, 'communication')),
 shares AS (
-    SELECT publisher_id, period, sector, amount, all_lending, CASE WHEN all_lending > 0 THEN amount / all_lending END AS share
+    SELECT publisher_id, period, sector, amount, all_lending,
+           CASE WHEN all_lending > 0 THEN amount / all_lending END AS share
     FROM months JOIN sectors USING (mart, type)
     LEFT JOIN (SELECT publisher_id, period, amount AS all_lending FROM months WHERE mart = 'total' AND type = 1)
         USING (publisher_id, period))
@@ -155,7 +162,8 @@ loans AS (
     SELECT year(period)::int AS year, publisher_id, business_size, currency, amount, {sql.finite("rate")} AS rate
     FROM months JOIN code_lists USING (mart, type) WHERE mart = 'total' AND type BETWEEN 4 AND 9 AND amount > 0)
 SELECT CASE WHEN publisher_id IS NOT NULL AND business_size IS NOT NULL THEN 'publisher_size'
-            WHEN publisher_id IS NOT NULL THEN 'publisher' WHEN business_size IS NOT NULL THEN 'size' ELSE 'all' END AS level,
+            WHEN publisher_id IS NOT NULL THEN 'publisher'
+            WHEN business_size IS NOT NULL THEN 'size' ELSE 'all' END AS level,
        year, publisher_id, business_size, sum(amount) AS amount,
        coalesce(sum(amount) FILTER (currency = 'foreign'), 0) / sum(amount) AS foreign_share,
        coalesce(sum(amount) FILTER (rate IS NOT NULL), 0) / sum(amount) AS rated_share,

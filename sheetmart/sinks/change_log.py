@@ -46,8 +46,8 @@ class ChangeLog:
         if run in done:
             return self.changes.read([self.changes.find(run)])
         previous = self.snapshot()
-        values = [name for name in (self._mart.amount_column, self._mart.rate_column) if name]
-        changes = self.changes.write(change_set(current, previous, self._mart.key, values, self._nulls_differ), run)
+        found = change_set(current, previous, self._mart.key, self._mart.values, self._nulls_differ)
+        changes = self.changes.write(found, run)
         absent = previous.join(current.select("publisher_id").distinct(), "publisher_id", "left_anti")
         self.snapshots.write(current.unionByName(absent), run)
         return changes

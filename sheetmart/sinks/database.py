@@ -27,6 +27,7 @@ from sheetmart.workspace import checkpoint
 
 # How each of the standard's parameter styles spells a positional parameter.
 _MARKERS = {"qmark": "?", "numeric": ":{}", "named": ":{}", "format": "%s", "pyformat": "%s"}
+_SQL_TYPES = {"string": "text", "double": "double precision", "timestamp_ntz": "timestamp"}
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*")
 
 
@@ -125,10 +126,9 @@ class SqlTable:
         try:
             shares = rows.repartition(database.connections).select(*_cast_to(self._wire_schema))
             finished = shares.mapInArrow(stage, "attempt bigint")
-            attempts = finished.agg(F.concat_ws(", ", F.lit("NULL"), F.collect_list(F.expr("string(attempt)")))).first()[0]
-            database.execute(
-                f"INSERT INTO {self.name} ({self._columns}) SELECT {self._columns} FROM {staging} WHERE attempt IN ({attempts})"
-            )
+            attempts = ", ".join(str(row.attempt) for row in finished.collect()) or "NULL"
+            accepted = f"SELECT {self._columns} FROM {staging} WHERE attempt IN ({attempts})"
+            database.execute(f"INSERT INTO {self.name} ({self._columns}) {accepted}")
         finally:
             database.execute(f"DROP TABLE {staging}")
 
@@ -162,7 +162,7 @@ class SqlTable:
         """The rows that meet a condition, shared out over the connections by an integer expression."""
         database, shares = self.database, self.database.connections
         query = f"SELECT {self._columns} FROM {self.name} WHERE ({condition})"
-        row_type = pa.struct(to_arrow_schema(self._wire_schema))
+        schema = to_arrow_schema(self._wire_schema)
         # An arithmetic remainder: the percent sign would clash with some clients' parameter style.
         remainder = f"ABS(({split_by}) - ({split_by}) / {shares} * {shares})"
 
@@ -171,8 +171,7 @@ class SqlTable:
                 with database.connect() as connection, _transaction(connection) as cursor:
                     cursor.execute(f"{query} AND COALESCE(ROUND({remainder}), 0) = {share}")
                     while rows := cursor.fetchmany(database.batch_size):
-                        columns = zip(zip(*rows), row_type)
-                        yield pa.record_batch({field.name: pa.array(values).cast(field.type) for values, field in columns})
+                        yield pa.record_batch(list(map(pa.array, zip(*rows))), names=schema.names).cast(schema)
 
         fetched = self.spark.range(shares, numPartitions=shares).mapInArrow(fetch, self._wire_schema)
         return fetched.select(*_cast_to(self._schema))
@@ -189,9 +188,8 @@ class SqlPackageTable:
 
     def create(self) -> None:
         """Create the table and its index, unless they exist."""
-        columns = self.mart.schema
-        for spark_type, sql_type in {"string": "text", "double": "double precision", "timestamp_ntz": "timestamp"}.items():
-            columns = re.sub(rf"\b{spark_type}\b", sql_type, columns)
+        fields = (field.split() for field in self.mart.schema.split(","))
+        columns = ", ".join(f"{name} {_SQL_TYPES.get(kind, kind)}" for name, kind in fields)
         index = f"{self._name.rpartition('.')[2]}_key"
         self._database.execute(
             f"CREATE TABLE IF NOT EXISTS {self._name} ({columns})",

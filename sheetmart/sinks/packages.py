@@ -29,11 +29,12 @@ class Run:
     """One run of a load. Starting the same run again finishes it and never publishes a second package."""
 
     load_time: datetime
-    name: str | None = None
+    label: str
 
-    @property
-    def label(self) -> str:
-        return self.name or f"{self.load_time:%Y%m%dT%H%M%S}"
+    @classmethod
+    def of(cls, job: str, load_time: datetime) -> "Run":
+        """A batch job's run, which its load time identifies."""
+        return cls(load_time, f"{job}-{load_time:%Y%m%dT%H%M%S}")
 
 
 @dataclass(frozen=True)
@@ -97,18 +98,14 @@ class FolderPackageTable:
         parts = [part for number, _, part in self._packages() if number == package_id]
         return self._stored.read(parts) if parts else self.read().where(F.col("package_id") == package_id)
 
-    def read_last_added(self) -> DataFrame:
-        """The newest package in the folder; no rows if none was added yet."""
-        return self._stored.read(self._stored.parts()[-1:])
-
     def _packages(self) -> list[tuple[int, str, Part]]:
         labelled = ((self._LABEL.fullmatch(part.label), part) for part in self._stored.parts())
         return [(int(match[1]), match[2], part) for match, part in labelled if match]
 
 
 def open_packages(spark: SparkSession, data_dir: str, mart: Mart, folder: str, lineage: str = "") -> FolderPackageTable:
-    """The table that holds a data folder's packages of the mart, and takes new ones in ``folder``."""
-    return FolderPackageTable(spark, mart, folder, read_table(spark, data_dir, mart.table), lineage)
+    """The table that holds a data folder's packages of the mart, and takes new ones under ``folder``."""
+    return FolderPackageTable(spark, mart, f"{folder}/packages", read_table(spark, data_dir, mart.table), lineage)
 
 
 def refusal_reason(known_type: Column | None = None) -> Column:

@@ -33,7 +33,11 @@ class StoredTable:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str | None = None, file_format: FileFormat = PARQUET
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str | None = None,
+        file_format: FileFormat = PARQUET,
     ):
         self.spark = spark
         self.folder = folder
@@ -65,7 +69,9 @@ class StoredTable:
 
     def _load(self, paths: list[str]) -> DataFrame:
         reader = self.file_format.reader(self.spark)
-        return (reader.schema(self.schema) if self.schema else reader).load(paths)
+        rows = (reader.schema(self.schema) if self.schema else reader).load(paths)
+        # Told that there are no rows, the optimizer drops the joins with them.
+        return rows if paths else rows.limit(0)
 
     def _list(self, pattern: str) -> list[Part]:
         literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder)
@@ -115,15 +121,16 @@ class ServingTable:
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Merge the rows in, wholly or not at all. A label that was merged before is passed over."""
         label = label or uuid.uuid4().hex
-        if self.has_merged(label):
+        if label in self.labels():
             return
         live = self._live_parts()
         if len(live) >= self._compact_every:
             rows, label = self._stored.read(live).unionByName(rows), label + self._BASE
         self._stored.write(self._merge(rows), label)
 
-    def has_merged(self, label: str) -> bool:
-        return any(part.label.removesuffix(self._BASE) == label for part in self._stored.parts())
+    def labels(self) -> list[str]:
+        """The labels merged so far, oldest first."""
+        return [part.label.removesuffix(self._BASE) for part in self._stored.parts()]
 
     def read(self) -> DataFrame:
         live = self._live_parts()

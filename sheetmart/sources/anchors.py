@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -95,8 +96,10 @@ def page_links(html: str | None) -> Iterator[tuple]:
     A link is ``plain`` if neither it nor any element inside it has more than one child.
     """
     parser = _LinkParser()
-    parser.feed(html or "")
-    parser.close()
+    # The parser gives up on a few kinds of malformed markup; the links before that place still count.
+    with suppress(AssertionError, ValueError):
+        parser.feed(html or "")
+        parser.close()
     for in_card, links in ((False, parser.links), (True, parser.card_links)):
         for position, link in enumerate(links):
             if link:

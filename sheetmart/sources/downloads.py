@@ -16,34 +16,30 @@ def download(urls: DataFrame, sites: Sites, folder: str) -> DataFrame:
 
 
 class FileStore:
-    """Successful downloads by url. With a ``day``, only copies stored for that day count; else none expires."""
+    """Successful downloads by url. With a ``day``, only copies stored for that day count; else none expires.
 
-    def __init__(self, spark: SparkSession, folder: str, day: date | None = None):
+    ``earlier`` holds one copy per url that the store starts with. These are read where they lie.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, day: date | None = None, earlier: DataFrame | None = None):
         self._table = StoredTable(spark, folder, f"{ANSWER_SCHEMA}, file_name string, stored_for date")
         self._day = day
+        self._earlier = earlier
 
     def copies(self) -> DataFrame:
-        return self._table.read().where(F.col("stored_for").eqNullSafe(self._day)).select(*ANSWER_COLUMNS)
-
-    def add(self, answers: DataFrame) -> None:
-        """Keep the successes among these answers, one per url, for the urls that have no copy yet."""
-        self._store(self._lacking(answers))
+        own = self._table.read().where(F.col("stored_for").eqNullSafe(self._day)).select(ANSWER_COLUMNS)
+        if self._earlier is None:
+            return own
+        return own.unionByName(self._earlier.select(ANSWER_COLUMNS).join(own.select("url"), "url", "left_anti"))
 
     def fetch(self, urls: DataFrame, sites: Sites, log_folder: str) -> DataFrame:
-        """One answer per distinct url, requested only if the store lacks it; ``cached`` tells which."""
-        cached = self.copies().join(urls.select("url").distinct(), "url", "left_semi")
-        requested = download(self._lacking(urls.select("url").distinct()), sites, log_folder)
-        self._store(requested)
-        return cached.withColumn("cached", F.lit(True)).unionByName(requested.withColumn("cached", F.lit(False)))
-
-    def _lacking(self, wanted: DataFrame) -> DataFrame:
-        return wanted.join(self.copies().select("url"), "url", "left_anti")
-
-    def _store(self, answers: DataFrame) -> None:
-        self._table.write(
-            answers.where(succeeded()).select(
-                *ANSWER_COLUMNS,
-                cache_file_name(F.col("url"), self._day).alias("file_name"),
-                F.lit(self._day).cast("date").alias("stored_for"),
-            )
-        )
+        """One answer per distinct url, requested only if the store lacks it; ``cached`` tells which.
+
+        The log gets every new answer, the store only the successes.
+        """
+        wanted, held = urls.select("url").distinct(), self.copies()
+        requested = download(wanted.join(held.select("url"), "url", "left_anti"), sites, log_folder)
+        stamps = {"file_name": cache_file_name(F.col("url"), self._day), "stored_for": F.lit(self._day).cast("date")}
+        self._table.write(requested.where(succeeded()).withColumns(stamps))
+        cached = held.join(wanted, "url", "left_semi").withColumn("cached", F.lit(True))
+        return cached.unionByName(requested.withColumn("cached", F.lit(False)))

@@ -34,6 +34,7 @@ def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
         with file_system.open_input_file(path) as file:
             yield path, file.read()
 
-    listed = parse_each(spark.createDataFrame(places, "string"), "value", list_files, "path string, file_name string, size_bytes bigint")
+    to_list = spark.createDataFrame([(place,) for place in places], "place string")
+    listed = parse_each(to_list, "place", list_files, "path string, file_name string, size_bytes bigint")
     shared_out = listed.repartition(spark.sparkContext.defaultParallelism, "path")
     return parse_each(shared_out, "path", read, "path string, content binary", batch_size=32)

@@ -25,7 +25,8 @@ def parse_snapshots(files: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.expr("make_valid_utf8(string(content))"), f"^{BYTE_ORDER_MARK}", "")
     header = ",".join(f'(?:{name}|"{name}")' for name in HEADER)
-    file_problem = F.when(F.size("lines") == 0, "empty_file").when(~F.get("lines", 0).rlike(f"^{header}$"), "bad_header")
+    first_line = F.get("lines", 0)
+    file_problem = F.when(first_line.isNull(), "empty_file").when(~first_line.rlike(f"^{header}$"), "bad_header")
     lines = (
         files.select("publisher_id", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("lines"))
         .withColumn("problem", file_problem)

@@ -57,7 +57,7 @@ class _Workbook:
         self._root = fromstring(archive.read(main))
         self._ns = self._root.tag.removesuffix("workbook")
         self._from_1904 = any(item.get("date1904") in ("1", "true") for item in self._root.findall("{*}workbookPr"))
-        self._strings = [self._joined_text(item) for item in self._optional_part("sharedStrings").findall(self._ns + "si")]
+        self._strings = list(map(self._joined_text, self._optional_part("sharedStrings").findall(self._ns + "si")))
         self._date_styles = _date_styles(self._optional_part("styles"))
 
     def records(self, wanted: Callable[[str], bool]) -> Iterator[tuple]:

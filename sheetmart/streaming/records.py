@@ -19,7 +19,15 @@ from sheetmart.sinks.stored import ServingTable, StoredTable, append
 from sheetmart.streaming.batches import batch_label, drain, replay_table
 from sheetmart.workspace import output_folder
 
-_FIGURE_SCHEMA = "publisher_id bigint, mart string, period date, type int"
+_YEAR_SCHEMA = (
+    "publisher_id bigint, mart string, type int, period date, amount double, completed_at timestamp_ntz, "
+    "batch_id bigint"
+)
+_RECEIPT = "record_id bigint, publisher_id bigint, mart string, period date, type int, received_at timestamp_ntz"
+_HISTORY_SCHEMA = f"{_RECEIPT}, amount double, rate double, batch_id bigint"
+_FEED_SCHEMA = (
+    f"{_RECEIPT}, change_kind string, amount double, rate double, old_amount double, old_rate double, batch_id bigint"
+)
 
 # A batch up to this size narrows the history to the figures that it touches; a larger one sorts all of it.
 _MAX_BROADCAST_RECORDS = 200_000
@@ -71,12 +79,12 @@ def keep_complete_years(records: DataFrame, folder: str) -> DataFrame:
             f"greatest({', '.join(f'arrived_{month}' for month in months)}) AS completed_at",
         )
     )
-    schema = "publisher_id bigint, mart string, type int, period date, amount double, completed_at timestamp_ntz, batch_id bigint"
-    table = ServingTable(records.sparkSession, f"{folder}/years", schema, partial(keep_last, keys=FIGURE, order=["batch_id"]))
+    newest = partial(keep_last, keys=FIGURE, order=["batch_id"])
+    table = ServingTable(records.sparkSession, f"{folder}/years", _YEAR_SCHEMA, newest)
 
     def handle(touched: DataFrame, batch_id: int) -> None:
         complete = touched.where("amount IS NOT NULL").selectExpr("*", f"bigint({batch_id}) AS batch_id")
-        if table.has_merged(batch_label(batch_id)):
+        if batch_label(batch_id) in table.labels():
             # The stream's state only advances when its batch is computed.
             touched.write.format("noop").mode("append").save()
         table.upsert(complete, batch_label(batch_id))
@@ -93,14 +101,9 @@ def keep_revision_feed(records: DataFrame, folder: str) -> DataFrame:
     no longer holds is overwritten by one without a ``change_kind``.
     """
     spark = records.sparkSession
-    received = f"record_id bigint, {_FIGURE_SCHEMA}, received_at timestamp_ntz"
-    history = StoredTable(spark, f"{folder}/records", f"{received}, amount double, rate double, batch_id bigint")
-    feed = ServingTable(
-        spark,
-        f"{folder}/feed",
-        f"{received}, change_kind string, amount double, rate double, old_amount double, old_rate double, batch_id bigint",
-        partial(keep_last, keys=["record_id"], order=["batch_id"]),
-    )
+    history = StoredTable(spark, f"{folder}/records", _HISTORY_SCHEMA)
+    newest = partial(keep_last, keys=["record_id"], order=["batch_id"])
+    feed = ServingTable(spark, f"{folder}/feed", _FEED_SCHEMA, newest)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         usable = batch.where(is_usable()).withColumn("rate", finite_or_null(F.col("rate")))

@@ -8,7 +8,8 @@ SELECT publisher_id, mart, period, type, record_id, source_id, type_description,
        published_at
 FROM usable
 QUALIFY row_number() OVER (
-    PARTITION BY publisher_id, mart, period, type ORDER BY published_at DESC NULLS LAST, source_id, col_idx, record_id) = 1"""
+    PARTITION BY publisher_id, mart, period, type
+    ORDER BY published_at DESC NULLS LAST, source_id, col_idx, record_id) = 1"""
 
 COMPLETE_YEARS = f"""WITH {USABLE_RECORDS},
 months AS (

@@ -47,7 +47,7 @@ def industry_sheet(amounts: dict[int, object], label: str = "2. Обрабаты
 
 def total_sheets(national: object = 100, foreign: object = 40, label: str = "01.24") -> dict[str, Grid]:
     return {
-        "Выдано": {3: [None, label], 4: [None, "всего", "нац.", "ин."], 5: ["Всего кредиты выданные", 1, national, foreign]},
+        "Выдано": {3: [None, label], 5: ["Всего кредиты выданные", 1, national, foreign]},
         "Ставки": {3: [None, label], 4: [None, "в нац. валюте", "в ин. валюте"], 5: ["По всем кредитам", 18.5, 6]},
     }
 
@@ -78,11 +78,13 @@ def xlsx_from_xml(sheets: dict[str, str], shared: str = "", styles: str = "", pr
 
     parts = {name: f"worksheets/part{len(sheets) - place}.xml" for place, name in enumerate(sheets)}
     entries = "".join(f'<sheet name="{escape(name)}" r:id="{part}"/>' for name, part in parts.items())
+    worksheets = (("worksheet", part) for part in parts.values())
+    namespaces = f'xmlns="{_MAIN}" xmlns:r="{_RELATIONS}"'
     members = {
         "_rels/.rels": relations(("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_RELATIONS}">{properties}<sheets>{entries}</sheets></workbook>',
+        "xl/workbook.xml": f'<workbook {namespaces}>{properties}<sheets>{entries}</sheets></workbook>',
         "xl/_rels/workbook.xml.rels": relations(
-            ("sharedStrings", "/xl/strings.xml"), ("styles", "styles.xml"), *(("worksheet", part) for part in parts.values())
+            ("sharedStrings", "/xl/strings.xml"), ("styles", "styles.xml"), *worksheets
         ),
         "xl/strings.xml": f'<sst xmlns="{_MAIN}">{shared}</sst>',
         "xl/styles.xml": f'<styleSheet xmlns="{_MAIN}">{styles}</styleSheet>',
@@ -120,8 +122,8 @@ def listing(listing_id: int, html: str | None, **changes) -> dict:
 
 def payload(response_id: int, href: str, content: bytes | None, **changes) -> dict:
     usual = {"publisher_id": 1, "site_root": SITE, "status": 200, "content_type": WORKBOOK_TYPE}
-    fetched_at = datetime(2025, 7, 1, 1)
-    return {"response_id": response_id, "url": SITE + href, "content": content, "fetched_at": fetched_at, **usual, **changes}
+    request = {"url": SITE + href, "fetched_at": datetime(2025, 7, 1, 1)}
+    return {"response_id": response_id, "content": content, **request, **usual, **changes}
 
 
 def staged(record_id: int, **changes) -> dict:

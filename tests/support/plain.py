@@ -68,7 +68,8 @@ def links(data_dir: str, mart: str) -> list[dict]:
                     "url": absolute(page["site_root"], href),
                     "file_name": href.rpartition("/")[2] + ".xlsx",
                 })
-    return sorted(found, key=lambda link: (RUBRIC_ORDER[mart].index(link["rubric"]), link["listing_id"], link["link_pos"]))
+    place = RUBRIC_ORDER[mart].index
+    return sorted(found, key=lambda link: (place(link["rubric"]), link["listing_id"], link["link_pos"]))
 
 
 def route(answer: dict | None) -> str:
@@ -79,7 +80,8 @@ def route(answer: dict | None) -> str:
 
 
 def landing_target(answer: dict) -> str | None:
-    hrefs = (a.attributes.get("href", "") for a in html_tree((answer["content"] or b"").decode(errors="replace")).find("a"))
+    page = html_tree((answer["content"] or b"").decode(errors="replace"))
+    hrefs = (a.attributes.get("href", "") for a in page.find("a"))
     return next((absolute(answer["site_root"], href) for href in hrefs if ".xlsx" in href.lower()), None)
 
 
@@ -114,7 +116,8 @@ def row_with(sheet: Sheet, keyword: str, start: int) -> int | None:
 
 
 def codes(data_dir: str, mart: str) -> list[dict]:
-    return sorted((code for code in table(data_dir, "code_lists") if code["mart"] == mart), key=lambda code: code["type"])
+    own = (code for code in table(data_dir, "code_lists") if code["mart"] == mart)
+    return sorted(own, key=lambda code: code["type"])
 
 
 def figure(publisher, period, type_id, period_type, description, amount, rate=None) -> dict:
@@ -186,9 +189,10 @@ def _rate_texts(rates: Sheet, label: str, draft: bool) -> dict[str, str | None]:
     if draft:
         row = row_with(rates, "по всем кредитам", 1)
         return {"national": rates.text(row, 7), "foreign": rates.text(row, 8)}
-    for col in range(rates.n_cols):
-        if rates.kind(3, col) == "text" and rates.text(3, col).strip().replace("*", "") == label.strip().replace("*", ""):
-            currencies = ("national", "foreign") if "нац" in (rates.text(4, col) or "").lower() else ("foreign", "national")
+    for col in (col for col in range(rates.n_cols) if rates.kind(3, col) == "text"):
+        if rates.text(3, col).strip().replace("*", "") == label.strip().replace("*", ""):
+            national_first = "нац" in (rates.text(4, col) or "").lower()
+            currencies = ("national", "foreign") if national_first else ("foreign", "national")
             return dict(zip(currencies, (rates.text(5, col), rates.text(5, col + 1)))) if col + 1 < rates.n_cols else {}
     return {}
 
@@ -201,12 +205,14 @@ def _total_months(publisher, issued: Sheet, rates: Sheet, code_list, draft, word
         for code in code_list if period else ():
             row = row_with(issued, code[wording[0]], 1)
             offsets = {"national": [1], "foreign": [2], "all": [1, 2]}[code["currency"]]
-            texts = ["0"] if row is None and code["type"] <= 3 else [issued.text(row, col + offset) for offset in offsets]
+            counts_as_zero = row is None and code["type"] <= 3
+            texts = ["0"] if counts_as_zero else [issued.text(row, col + offset) for offset in offsets]
             rate = _rate_texts(rates, label, draft).get(code["currency"]) if None not in texts else None
             if any(text is not None and number(text) is None for text in [*texts, rate]):
                 return
             if None not in texts:
-                yield figure(publisher, period, code["type"], "month", code[wording[1]], sum(map(number, texts)), number(rate))
+                amount = sum(map(number, texts))
+                yield figure(publisher, period, code["type"], "month", code[wording[1]], amount, number(rate))
 
 
 def total_figures(books, code_list, draft=False, change_check=False) -> list[dict]:
@@ -214,7 +220,8 @@ def total_figures(books, code_list, draft=False, change_check=False) -> list[dic
     months = []
     for publisher, sheets in books:
         issued, rates = (next((s for s in sheets if stem in s.name.lower()), None) for stem in ("выдано", "ставк"))
-        months += _total_months(publisher, issued, rates, code_list, draft or change_check, wording) if issued and rates else []
+        if issued and rates:
+            months += _total_months(publisher, issued, rates, code_list, draft or change_check, wording)
     return first_of_each(months[::-1] if change_check else months)
 
 

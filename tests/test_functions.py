@@ -58,17 +58,20 @@ def test_named_period(spark):
 
 def test_plain_number(spark):
     refused = ["", "-", ".", "1,5", "1 000", "1_000", "inf", "NaN", "12d", "0x1p3", "1e999", "١٢", "1\n2", None]
-    check(spark, numbers.plain_number, {"\xa0-1.5\n": -1.5, "+.5": 0.5, "5.": 5.0, "1E-2": 0.01, **dict.fromkeys(refused)})
+    accepted = {"\xa0-1.5\n": -1.5, "+.5": 0.5, "5.": 5.0, "1E-2": 0.01}
+    check(spark, numbers.plain_number, {**accepted, **dict.fromkeys(refused)})
 
 
 def test_local_number(spark):
     refused = ["-", "1,234.5", "1\xa0234", "\xa0", None]
-    check(spark, numbers.local_number, {"1 234,5": 1234.5, "1,234": 1.234, "": 0.0, "  ": 0.0, **dict.fromkeys(refused)})
+    accepted = {"1 234,5": 1234.5, "1,234": 1.234, "": 0.0, "  ": 0.0}
+    check(spark, numbers.local_number, {**accepted, **dict.fromkeys(refused)})
     check(spark, lambda value: numbers.local_number(value, " \xa0"), {"1\xa0234,5": 1234.5})
 
 
 def test_the_two_roundings_part_ways_on_apparent_ties(spark):
-    ties = [sign * (base + step) / 1000 for sign in (1, -1) for base in (0, 10**9, 10**15) for step in range(5, 9000, 10)]
+    ties = [(base + step) / 1000 for base in (0, 10**9, 10**15) for step in range(5, 9000, 10)]
+    ties += [-value for value in ties]
     assert apply(spark, numbers.round_exact, ties, "double") == [round(value, 2) for value in ties]
     assert apply(spark, numbers.round_scaled, ties, "double") == np.round(ties, 2).tolist()
     check(spark, numbers.round_exact, {2.675: 2.67, 0.125: 0.12, 0.375: 0.38, None: None}, "double")

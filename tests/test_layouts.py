@@ -207,7 +207,8 @@ def test_agri_years(read, layout, expected):
     }
     workbooks = [{"Выдано": agri_sheet(amounts, year)} for year, files in reports.items() for amounts in files]
     figures = read(layout, *workbooks).figures.where("type = 2 AND month(period) = 12")
-    found = {(period.year, grain): amount for period, grain, amount in tuples(figures, "period", "period_type", "amount")}
+    rows = tuples(figures, "period", "period_type", "amount")
+    found = {(period.year, grain): amount for period, grain, amount in rows}
     assert [found.get((year, "year")) for year in reports] == expected
     assert found[2024, "month"] == 10
 

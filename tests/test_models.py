@@ -63,7 +63,7 @@ def test_spelling_clusters_equal_brute_force(spark, data_dir):
     holders.pop("", None)
     links = (pair for pair in itertools.combinations(holders, 2) if within_two_edits(*pair))
     expected = [
-        {"label": label, "workbook_count": len(holders[label]), "canonical_label": favourite, "cluster_size": len(cluster)}
+        dict(label=label, workbook_count=len(holders[label]), canonical_label=favourite, cluster_size=len(cluster))
         for cluster in components(holders, links)
         for favourite in [min(cluster, key=lambda label: (-len(holders[label]), label))]
         for label in cluster
@@ -77,7 +77,8 @@ def test_forecasts_beat_last_years_amounts(spark, data_dir):
     for *series, period in amounts:
         history[tuple(series)] += period <= DEFAULT_CUTOFF
     rows = tuples(jobs.lending_forecast(spark, data_dir))
-    wanted = [(*series, plain.month_end(2025, month)) for series in history if history[series] >= 24 for month in range(1, 7)]
+    long_enough = [series for series, months in history.items() if months >= 24]
+    wanted = [(*series, plain.month_end(2025, month)) for series in long_enough for month in range(1, 7)]
     assert sorted(row[:4] for row in rows) == sorted(wanted)
 
     errors = []
@@ -130,7 +131,8 @@ def test_rate_estimates_equal_the_full_ridge_regression(spark, data_dir):
 def test_rate_estimates_for_unrated_publishers_months_and_types(spark, like_a_cluster):
     cases = [(1, 1, 2, 10.0), (1, 2, 2, 14.0), (2, 1, 2, 20.0), (2, 3, 2, None), (3, 2, 2, None), (1, 1, 3, None)]
     rows = [(publisher, plain.month_end(2024, month), type_id, rate) for publisher, month, type_id, rate in cases]
-    result = records(estimate_rates(spark.createDataFrame(rows, "publisher_id long, period date, type int, rate double")))
+    rates = spark.createDataFrame(rows, "publisher_id long, period date, type int, rate double")
+    result = records(estimate_rates(rates))
     assert len(result) == len(rows)
     assert_ridge_solution(result)
 
@@ -162,24 +164,28 @@ def test_equal_mixes_share_a_segment(spark, distinct):
 
 def test_layouts_are_recognized_in_held_out_workbooks(spark, data_dir):
     rows = records(jobs.report_layout_classifier(spark, data_dir))
-    assert sorted(row["source_id"] for row in rows) == sorted({c["source_id"] for c in plain.table(data_dir, "sheet_cells")})
+    workbooks = {cell["source_id"] for cell in plain.table(data_dir, "sheet_cells")}
+    assert sorted(row["source_id"] for row in rows) == sorted(workbooks)
     assert all(row["predicted_mart"] in WORKBOOKS and 0 <= row["confidence"] <= 1 for row in rows)
     hits = [row["predicted_mart"] == row["mart"] for row in rows if row["split"] == "test"]
     assert len(hits) >= 30 and statistics.mean(hits) >= 0.95
 
 
 def test_the_classifier_never_sees_held_out_labels(spark):
-    training = [cell for number, mart in enumerate(WORKBOOKS, start=1) for cell in cell_rows(number, mart, WORKBOOKS[mart])]
+    numbered = enumerate(WORKBOOKS, start=1)
+    training = [cell for number, mart in numbered for cell in cell_rows(number, mart, WORKBOOKS[mart])]
     mislabelled = cell_rows(5, "total", WORKBOOKS["agri"])
     blank = [{**mislabelled[0], "source_id": 6, "mart": "unknown", "sheet_name": "", "text": None}]
-    predicted = dict(tuples(classify_workbooks(frame(spark, "sheet_cells", training + mislabelled + blank)), "source_id", "predicted_mart"))
+    cells = frame(spark, "sheet_cells", training + mislabelled + blank)
+    predicted = dict(tuples(classify_workbooks(cells), "source_id", "predicted_mart"))
     assert predicted[5] == "agri" and predicted[6] in WORKBOOKS
     assert tuples(classify_workbooks(frame(spark, "sheet_cells", mislabelled))) == [(5, "total", "test", None, None)]
 
 
 def test_damaged_workbooks_give_back_the_figures_of_their_originals(spark, code_lists):
     def moved(sheets, down, right):
-        return {name: {row + down: [None] * right + values for row, values in grid.items()} for name, grid in sheets.items()}
+        margin = [None] * right
+        return {name: {row + down: margin + values for row, values in grid.items()} for name, grid in sheets.items()}
 
     originals = {
         "agri": [(1, 1, 10, None), (1, 2, 10, None), (2, 1, 20, None), (2, 2, 20, None)],
@@ -201,4 +207,5 @@ def test_damaged_workbooks_give_back_the_figures_of_their_originals(spark, code_
     expected |= {(number, "total", "no_rates_sheet", *figure[:3], None) for figure in originals["total"]}
 
     recovered = recover_figures(frame(spark, "sheet_cells", cells), code_lists)
-    assert set(tuples(recovered.selectExpr("source_id", "mart", "cause", "month(period)", "type", "amount", "rate"))) == expected
+    shown = recovered.selectExpr("source_id", "mart", "cause", "month(period)", "type", "amount", "rate")
+    assert set(tuples(shown)) == expected

@@ -25,7 +25,8 @@ def skewed_rows(count=600):
 
 
 def test_winners_keep_their_own_nulls(spark):
-    rows = spark.createDataFrame([(1, 2, "b"), (1, 1, None), (1, 3, None), (1, 1, None), (None, 1, "c")], "k int, o int, v string")
+    values = [(1, 2, "b"), (1, 1, None), (1, 3, None), (1, 1, None), (None, 1, "c")]
+    rows = spark.createDataFrame(values, "k int, o int, v string")
     assert tuples(keep_first(rows, ["k"], ["o"], seen=F.count("*"))) == [(1, 1, None, 4), (None, 1, "c", 1)]
     assert tuples(keep_last(rows, ["k"], ["o"])) == [(1, 3, None), (None, 1, "c")]
 
@@ -58,9 +59,10 @@ def test_ranks_with_ties_nulls_and_extremes(spark):
 def test_group_totals_spread_a_hot_group(spark):
     rows = skewed_rows()
     frame = spark.createDataFrame(rows, "key int, place int, value int")
-    result = with_group_totals(frame, ["key"], "place", total=(F.sum, "value")).withColumn("task", F.spark_partition_id())
-    assert tuples(result, "place", "total") == [(place, sum(v for k, _, v in rows if k == key)) for key, place, _ in rows]
-    assert len({task for key, task in tuples(result, "key", "task") if key == 7}) > 2
+    result = with_group_totals(frame, ["key"], "place", total=(F.sum, "value"))
+    expected = [(place, sum(v for k, _, v in rows if k == key)) for key, place, _ in rows]
+    assert tuples(result, "place", "total") == expected
+    assert len({task for key, task in tuples(result.select("key", F.spark_partition_id())) if key == 7}) > 2
 
 
 def test_components_of_a_long_chain_a_hot_key_and_loners(spark):

@@ -94,6 +94,13 @@ def test_a_failing_load_stops_no_other_and_a_restart_does_only_that_one(spark, s
     ]
 
 
+def test_warehouse_jobs_see_what_loads_have_published_since(spark, site, out_dir):
+    for month in (7, 8, 8):
+        jobs.industry_site_load(spark, site, out_dir, datetime(2025, month, 1))
+    assert tuples(jobs.package_register(spark, site, out_dir), "package_id", "next_package_id") == [(1, 3), (2, 3)]
+    assert tuples(jobs.package_diff(spark, site, out_dir), "change_kind") == [("unchanged",)]
+
+
 def test_a_draft_can_also_fill_a_sandbox(spark, site, out_dir):
     sandbox = FolderPackageTable(spark, AGRI, f"{out_dir}/sandbox")
     assert tuples(jobs.agri_draft_export(spark, site, out_dir, sandbox=sandbox)) == tuples(sandbox.read())

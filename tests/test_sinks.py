@@ -20,7 +20,7 @@ from tests.support import plain
 from tests.support.builders import frame, staged, total_row
 from tests.support.compare import assert_same_rows, tuples
 
-JULY, AUGUST = Run(datetime(2025, 7, 1, 1)), Run(datetime(2025, 8, 1, 1))
+JULY, AUGUST = Run.of("load", datetime(2025, 7, 1, 1)), Run.of("load", datetime(2025, 8, 1, 1))
 
 
 def total_rows(spark, *rows):
@@ -58,11 +58,13 @@ def test_an_older_package_never_overwrites_a_newer_one(spark, out_dir):
     newer, older = figures(spark, total_row(8, 1, 2.0)), figures(spark, total_row(3, 1, 1.0, 9.0), total_row(3, 2, 5.0))
     for package in (newer, older, older):
         table.merge(package)
-    assert tuples(table.read(), "package_id", "first_package_id", "amount", "rate") == [(3, 3, 5, None), (8, 3, 2, None)]
+    merged = tuples(table.read(), "package_id", "first_package_id", "amount", "rate")
+    assert merged == [(3, 3, 5, None), (8, 3, 2, None)]
 
 
 def test_csv_files_open_on_their_own_and_read_back_exactly(spark, out_dir):
-    descriptions = ["Всего, в т.ч.", ' "кавычки" ', "две\nстроки", "две\r\nстроки", "возврат\rкаретки", "", None, "a\\", "\t"]
+    descriptions = ["Всего, в т.ч.", ' "кавычки" ', "две\nстроки", "две\r\nстроки", "возврат\rкаретки"]
+    descriptions += ["", None, "a\\", "\t"]
     in_a_clock_change = datetime(2025, 3, 9, 2, 30, 0, 120)
     rows = total_rows(spark, *(
         total_row(1, place + 1, 10.0**place / 3, type_description=text, load_date=in_a_clock_change)
@@ -109,7 +111,7 @@ def test_each_run_publishes_one_numbered_package(spark, out_dir, make_table):
     assert publish(offered, table, AUGUST, refused).package_id == 2
     assert publish(offered, table, JULY, refused).package_id == 1
     with pytest.raises(EmptyLoadError):
-        publish(offered.limit(0), table, Run(datetime(2025, 9, 1)), refused)
+        publish(offered.limit(0), table, Run.of("load", datetime(2025, 9, 1)), refused)
 
     assert table.next_package_id() == 3
     stamped = [{**row, "package_id": 1, "load_date": JULY.load_time} for row in sound]

@@ -176,7 +176,7 @@ def test_industry_draft_export(spark, data_dir):
 
 def test_change_feed_reports_revisions_once(spark, data_dir, tmp_path):
     def values(row):
-        return [None if row[name] is None else round(row[name] * 100) for name in (TOTAL.amount_column, TOTAL.rate_column)]
+        return [None if row[name] is None else round(row[name] * 100) for name in TOTAL.values]
 
     troubled = {page["publisher_id"] for page in plain.table(data_dir, "listing_pages") if not plain.is_ok(page)}
     previous, expected = plain.snapshot_rows(data_dir), []

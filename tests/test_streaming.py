@@ -41,7 +41,8 @@ def day(number):
 def test_a_table_is_replayed_whole_in_several_batches(spark, make_data, out_dir):
     sizes, data = [], make_data(staged_records=[staged(number) for number in range(50)])
     for _ in range(2):
-        drain(replay_table(spark, data, "staged_records", out_dir), out_dir, lambda batch, _: sizes.append(batch.count()))
+        stream = replay_table(spark, data, "staged_records", out_dir)
+        drain(stream, out_dir, lambda batch, _: sizes.append(batch.count()))
     assert len(sizes) == 2 and sum(sizes) == 50 and min(sizes) > 0
 
 
@@ -59,7 +60,7 @@ def test_a_year_appears_with_its_twelfth_month_and_is_corrected(feed):
     def deliver(*rows):
         return tuples(feed(keep_complete_years, "staged_records", *rows), "amount", "completed_at")
 
-    months = [staged(month, period=month_end(2024, month), source_id=5, received_at=day(month)) for month in range(1, 13)]
+    months = [staged(n, period=month_end(2024, n), source_id=5, received_at=day(n)) for n in range(1, 13)]
     assert deliver(*months[1:], months[3]) == []
     assert deliver(months[0], months[3]) == [(12, day(12))]
     preferred = {**months[11], "record_id": 20, "source_id": 1, "amount": 9.0, "received_at": day(2)}
@@ -69,17 +70,20 @@ def test_a_year_appears_with_its_twelfth_month_and_is_corrected(feed):
 def test_a_late_record_corrects_the_entry_after_it(feed):
     def deliver(*amounts_by_day):
         rows = (staged(number, received_at=day(number), amount=amount) for number, amount in amounts_by_day)
-        return sorted(tuples(feed(keep_revision_feed, "staged_records", *rows), "record_id", "change_kind", "old_amount"))
+        entries = feed(keep_revision_feed, "staged_records", *rows)
+        return sorted(tuples(entries, "record_id", "change_kind", "old_amount"))
 
     assert deliver((2, 1.0), (4, 2.0), (6, 2.001), (4, 2.0)) == [(2, "new", None), (4, "changed", 1)]
-    assert deliver((3, 2.0), (5, 7.0), (2, 1.0)) == [(2, "new", None), (3, "changed", 1), (5, "changed", 2), (6, "changed", 7)]
+    assert deliver((3, 2.0), (5, 7.0), (2, 1.0)) == [
+        (2, "new", None), (3, "changed", 1), (5, "changed", 2), (6, "changed", 7),
+    ]
     assert deliver((1, 1.0))[:2] == [(1, "new", None), (3, "changed", 1)]
 
 
 def test_late_answers_still_count_once(feed):
     in_a_clock_change = datetime(2025, 3, 9, 2, 59, 59)
     feed(keep_fetch_health, "payloads", payload(1, "/a", b"123", fetched_at=in_a_clock_change), payload(2, "/a", None))
-    late = [payload(number, "/a", b"1", fetched_at=in_a_clock_change, status=status) for number, status in ((3, 500), (4, None))]
+    late = [payload(n, "/a", b"1", fetched_at=in_a_clock_change, status=code) for n, code in ((3, 500), (4, None))]
     assert tuples(feed(keep_fetch_health, "payloads", *late)) == [
         (1, datetime(2025, 3, 9, 2), 3, 1, 1, 1, 3), (1, datetime(2025, 7, 1, 1), 1, 1, 0, 0, 0),
     ]
@@ -87,7 +91,8 @@ def test_late_answers_still_count_once(feed):
 
 def test_each_refresh_publishes_once_and_decodes_only_newer_files(spark, code_lists, feed, out_dir):
     table = FolderPackageTable(spark, TOTAL, f"{out_dir}/packages")
-    refresh = Refresh(frame(spark, "listing_pages", [listing(1, link("total", "/landing"))]), code_lists, [table], out_dir)
+    pages = frame(spark, "listing_pages", [listing(1, link("total", "/landing"))])
+    refresh = Refresh(pages, code_lists, [table], out_dir)
 
     def deliver(*rows):
         feed(lambda downloads, _: refresh.run(downloads), "payloads", *rows)
