@@ -65,7 +65,7 @@ def _run_month(arguments: argparse.Namespace) -> int:
 
 def _package_table(spark: SparkSession, arguments: argparse.Namespace, mart: Mart) -> PackageTable:
     if not arguments.warehouse:
-        return open_packages(spark, arguments.data, mart, f"{arguments.out}/{mart.name}/packages")
+        return open_packages(spark, arguments.data, mart, f"{arguments.out}/{mart.name}")
     settings = json.loads(Path(arguments.warehouse).read_text(encoding="utf-8"))
     name = settings.get("tables", {}).get(mart.name, mart.table)
     if "jdbc_url" in settings:

@@ -19,15 +19,19 @@ from sheetmart.sinks.formats import CSV
 from sheetmart.sinks.packages import Run
 from sheetmart.sinks.stored import append
 from sheetmart.sources.snapshots import parse_snapshots, snapshot_rejects, snapshot_rows
-from sheetmart.sources.tables import read_table, spread
+from sheetmart.sources.tables import read_optional_table, spread
 from sheetmart.workspace import checkpoint, output_folder
 
 log = logging.getLogger(__name__)
 
 
 def read_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every publisher's previous CSV snapshot as typed rows. Damaged files and lines go to a rejects table."""
-    lines = checkpoint(parse_snapshots(spread(read_table(spark, data_dir, "snapshot_files"), "publisher_id")))
+    """Every publisher's previous CSV snapshot as typed rows.
+
+    A missing snapshot is an empty one. Damaged files and lines go to a rejects table.
+    """
+    files = read_optional_table(spark, data_dir, "snapshot_files")
+    lines = checkpoint(parse_snapshots(spread(files, "publisher_id")))
     append(snapshot_rejects(lines), f"{output_folder(spark, out_dir, 'snapshots')}/snapshot_rejects", "all")
     return snapshot_rows(lines)
 

@@ -59,10 +59,15 @@ def industry_draft_export(
 
 
 def total_draft_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_time: datetime = DEFAULT_LOAD_TIME
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+    sandbox: PackageTable | None = None,
 ) -> DataFrame:
     """Load the economy-wide indicators into a sandbox, without footnoted months and with one rate pair per file."""
-    return load_recorded_sites(TOTAL_DRAFT, spark, data_dir, out_dir, load_time, "total_sandbox")
+    folder = f"{output_folder(spark, out_dir, 'draft')}/total_sandbox"
+    return load_recorded_sites(TOTAL_DRAFT, spark, data_dir, folder, load_time, sandbox)
 
 
 def settle(found: Harvest, run: Run, folder: str) -> DataFrame:

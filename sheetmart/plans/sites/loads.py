@@ -1,4 +1,8 @@
-"""The monthly loads: from the publishers' sites to one new numbered package per mart."""
+"""The monthly loads: from the publishers' sites to one new numbered package per mart.
+
+Each publishes to the data folder's package table, continued in the output folder, unless it is given another
+``table``. A SQL table that refuses the bulk write still gets every row that it accepts.
+"""
 
 import logging
 from dataclasses import dataclass
@@ -10,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetmart.concurrency import side_by_side
 from sheetmart.layouts.base import Layout
 from sheetmart.layouts.presets import AGRI_LAYOUT, INDUSTRY_LAYOUT, LAYOUTS, TOTAL_LAYOUT
-from sheetmart.marts import AGRI, DEFAULT_LOAD_TIME
+from sheetmart.marts import DEFAULT_LOAD_TIME
 from sheetmart.plans.sites.harvest import Sources, harvest
 from sheetmart.sinks.packages import PackageTable, Run, open_packages, publish
 from sheetmart.sinks.stored import append
 from sheetmart.sources.downloads import FileStore
+from sheetmart.sources.links import LINK_RULES
 from sheetmart.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -28,34 +33,40 @@ class LoadReport:
     refused: int
 
 
-def load_from_sites(layout: Layout, sources: Sources, table: PackageTable, run: Run, folder: str) -> LoadReport:
-    """Publish what the sites say today as the table's next package.
+def agri_site_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+    table: PackageTable | None = None,
+) -> DataFrame:
+    """The monthly agriculture load, from the file cards of the listing pages to a new package."""
+    folder = f"{output_folder(spark, out_dir, 'site-load')}/agri"
+    return load_recorded_sites(AGRI_LAYOUT, spark, data_dir, folder, load_time, table)
 
-    The folder receives the answers, the decoded sheets, the rejects and the refused rows. Agriculture
-    reports are also cached there for the day, so a second attempt downloads only what failed.
-    """
-    spark = sources.pages.sparkSession
-    store = FileStore(spark, f"{folder}/files", run.load_time.date()) if layout.mart == AGRI else None
-    found = harvest(layout, sources, folder, store)
-    published, links, _ = side_by_side(
-        spark,
-        lambda: publish(found.figures(), table, run, f"{folder}/refused"),
-        found.count_links,
-        lambda: append(found.rejects(), f"{folder}/rejects", run.label),
-    )
-    report = LoadReport(published.package_id, links, published.loaded, published.refused)
-    log.info("Loaded mart %s from the sites: %s", layout.mart.name, report)
-    return report
 
+def industry_site_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+    table: PackageTable | None = None,
+) -> DataFrame:
+    """The monthly load of lending to four industries, from the listing pages to a new package."""
+    folder = f"{output_folder(spark, out_dir, 'site-load')}/industry"
+    return load_recorded_sites(INDUSTRY_LAYOUT, spark, data_dir, folder, load_time, table)
 
-def load_recorded_sites(
-    layout: Layout, spark: SparkSession, data_dir: str, out_dir: str | None, load_time: datetime, area: str
+
+def total_site_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    load_time: datetime = DEFAULT_LOAD_TIME,
+    table: PackageTable | None = None,
 ) -> DataFrame:
-    """Run a load on a data folder's tables, keeping its output under ``area``, and return the stored package."""
-    folder = f"{output_folder(spark, out_dir, 'site-load')}/{area}"
-    table = open_packages(spark, data_dir, layout.mart, folder)
-    report = load_from_sites(layout, Sources.recorded(spark, data_dir), table, Run.of("sites", load_time), folder)
-    return table.read_package(report.package_id)
+    """The monthly load of the economy-wide indicators and rates, through listing and landing pages."""
+    folder = f"{output_folder(spark, out_dir, 'site-load')}/total"
+    return load_recorded_sites(TOTAL_LAYOUT, spark, data_dir, folder, load_time, table)
 
 
 def site_load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,22 +80,31 @@ def site_load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
     return reduce(DataFrame.unionByName, side_by_side(spark, *(partial(rejects, layout) for layout in LAYOUTS)))
 
 
-def agri_site_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_time: datetime = DEFAULT_LOAD_TIME
+def load_recorded_sites(
+    layout: Layout, spark: SparkSession, data_dir: str, folder: str, load_time: datetime, table: PackageTable | None
 ) -> DataFrame:
-    """The monthly agriculture load, from the file cards of the listing pages to a new package."""
-    return load_recorded_sites(AGRI_LAYOUT, spark, data_dir, out_dir, load_time, "agri")
+    """Run a load on a data folder's pages and recorded answers, and return the package as stored."""
+    table = table or open_packages(spark, data_dir, layout.mart, folder)
+    report = load_from_sites(layout, Sources.recorded(spark, data_dir), table, Run.of("sites", load_time), folder)
+    return table.read_package(report.package_id)
 
 
-def industry_site_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_time: datetime = DEFAULT_LOAD_TIME
-) -> DataFrame:
-    """The monthly load of lending to four industries, from the listing pages to a new package."""
-    return load_recorded_sites(INDUSTRY_LAYOUT, spark, data_dir, out_dir, load_time, "industry")
-
+def load_from_sites(layout: Layout, sources: Sources, table: PackageTable, run: Run, folder: str) -> LoadReport:
+    """Publish what the sites say today as the table's next package.
 
-def total_site_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_time: datetime = DEFAULT_LOAD_TIME
-) -> DataFrame:
-    """The monthly load of the economy-wide indicators and rates, through listing and landing pages."""
-    return load_recorded_sites(TOTAL_LAYOUT, spark, data_dir, out_dir, load_time, "total")
+    The folder receives the answers, the decoded sheets, the rejects and the refused rows. Where the mart's
+    reports are cached for the day, a second attempt downloads only what failed.
+    """
+    spark = sources.pages.sparkSession
+    cached = LINK_RULES[layout.mart.name].cached_for_the_day
+    store = FileStore(spark, f"{folder}/files", run.load_time.date()) if cached else None
+    found = harvest(layout, sources, folder, store)
+    published, links, _ = side_by_side(
+        spark,
+        lambda: publish(found.figures(), table, run, f"{folder}/refused"),
+        found.count_links,
+        lambda: append(found.rejects(), f"{folder}/rejects", run.label),
+    )
+    report = LoadReport(published.package_id, links, published.loaded, published.refused)
+    log.info("Loaded mart %s from the sites: %s", layout.mart.name, report)
+    return report

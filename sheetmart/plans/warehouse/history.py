@@ -6,7 +6,7 @@ Once copies are gone a figure has at most one row per package, so a window over
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sheetmart.marts import FIGURE_KEY, TOTAL
+from sheetmart.marts import FIGURE_KEY, MARTS, TOTAL
 from sheetmart.operators.changes import any_differs
 from sheetmart.operators.precedence import keep_last
 from sheetmart.plans.warehouse.figures import FIGURE, read_figures, read_packages
@@ -18,7 +18,7 @@ from sheetmart.workspace import output_folder
 def current_mart_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the append-only packages into the serving table of current figures, and return that table."""
     table = CurrentMart(spark, f"{output_folder(spark, out_dir, 'upsert')}/current_mart")
-    table.merge(read_figures(spark, data_dir, out_dir))
+    table.catch_up(read_figures(spark, data_dir, out_dir))
     return table.read()
 
 
@@ -62,6 +62,13 @@ class CurrentMart:
         """Merge in the figures of any packages. The package number decides, so order and repeats do not matter."""
         self._table.upsert(packages.withColumn("first_package_id", F.col("package_id")))
 
+    def catch_up(self, figures: DataFrame) -> None:
+        """Merge in only the packages that were appended to their marts since the last merge."""
+        merged = self.read().groupBy("mart").agg(F.max("package_id")).take(len(MARTS))
+        for mart, highest in merged:
+            figures = figures.where((F.col("mart") != mart) | (F.col("package_id") > highest))
+        self.merge(figures)
+
     def read(self) -> DataFrame:
         return self._table.read()
 

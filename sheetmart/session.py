@@ -4,6 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# As on a cluster, one failed task does not end a job.
+_TASK_ATTEMPTS = 2
+
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Sized for a laptop. On a cluster, ``spark-submit`` configures the session and this is not needed."""
@@ -17,5 +20,5 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("sheetmart")
+    builder = SparkSession.builder.master(f"local[{cores},{_TASK_ATTEMPTS}]").appName("sheetmart")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()

@@ -9,6 +9,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetmart.concurrency import side_by_side
 from sheetmart.functions.numbers import finite_or_null
 from sheetmart.marts import Mart
 from sheetmart.sinks.stored import Part, StoredTable, append
@@ -84,8 +85,7 @@ class FolderPackageTable:
         return own if self._earlier is None else own.unionByName(self._earlier, allowMissingColumns=True)
 
     def next_package_id(self) -> int:
-        own = [package_id for package_id, _, _ in self._packages()]
-        return (max(own) if own else self.read().agg(F.max("package_id")).first()[0] or 0) + 1
+        return (self.read().agg(F.max("package_id")).first()[0] or 0) + 1
 
     def package_of(self, run: Run) -> int | None:
         return next((package_id for package_id, label, _ in self._packages() if label == run.label), None)
@@ -124,18 +124,21 @@ def publish(figures: DataFrame, table: PackageTable, run: Run, refused_folder: s
 
     An empty package is never written: with nothing to load, this raises or returns as the mart prescribes.
     """
-    checked = checkpoint(figures.withColumn("reason", refusal_reason()))
-    offered, invalid = checked.agg(F.count("*"), F.count("reason")).first()
-    if offered == invalid and table.mart.fails_when_empty:
-        raise EmptyLoadError(f"No rows to load into mart {table.mart.name}; {invalid} were refused.")
-
-    package_id = table.package_of(run) or table.next_package_id()
+    checked, package_id = side_by_side(
+        figures.sparkSession,
+        lambda: checkpoint(figures.withColumn("reason", refusal_reason())),
+        lambda: table.package_of(run) or table.next_package_id(),
+    )
     rows = table.mart.conform(checked, package_id, run.load_time, "reason")
-    refusals = [rows.where("reason IS NOT NULL")] if invalid else []
-    if offered > invalid:
+    offered, refused = rows.agg(F.count("*"), F.count("reason")).first()
+    if refused:
+        append(rows.where("reason IS NOT NULL"), refused_folder, f"{run.label}.by-rules")
+    if offered > refused:
         by_table = table.append(rows.where("reason IS NULL").drop("reason"), package_id, run)
-        refusals += [] if by_table is None else [by_table]
-    refused = sum(append(part, refused_folder, f"{run.label}.{step}").count() for step, part in enumerate(refusals))
+        if by_table is not None:
+            refused += append(by_table, refused_folder, f"{run.label}.by-table").count()
+    if offered == refused and table.mart.fails_when_empty:
+        raise EmptyLoadError(f"No rows to load into mart {table.mart.name}; {refused} were refused.")
 
     published = Published(package_id if offered > refused else None, offered - refused, refused)
     log.info("Mart %s: %s", table.mart.name, published)

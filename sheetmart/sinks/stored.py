@@ -74,8 +74,7 @@ class StoredTable:
         return rows if paths else rows.limit(0)
 
     def _list(self, pattern: str) -> list[Part]:
-        literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder)
-        glob = self.spark._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/{pattern}")
+        glob = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{pattern}")
         found = glob.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(glob) or ()
         names = (status.getPath().toString().split("/")[-1 - pattern.count("/")] for status in found)
         matches = filter(None, map(_PART_NAME.fullmatch, names))
@@ -118,15 +117,19 @@ class ServingTable:
         self._merge = merge
         self._compact_every = compact_every
 
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Merge the rows in, wholly or not at all. A label that was merged before is passed over."""
+    def upsert(self, rows: DataFrame, label: str | None = None, unique: bool = False) -> None:
+        """Merge the rows in, wholly or not at all. A label that was merged before is passed over.
+
+        ``unique`` promises that no key occurs twice among the rows, which spares a shuffle.
+        """
         label = label or uuid.uuid4().hex
         if label in self.labels():
             return
         live = self._live_parts()
         if len(live) >= self._compact_every:
-            rows, label = self._stored.read(live).unionByName(rows), label + self._BASE
-        self._stored.write(self._merge(rows), label)
+            self._stored.write(self._merge(self._stored.read(live).unionByName(rows)), label + self._BASE)
+        else:
+            self._stored.write(rows if unique else self._merge(rows), label)
 
     def labels(self) -> list[str]:
         """The labels merged so far, oldest first."""

@@ -12,7 +12,9 @@ from sheetmart.sources.parsing import parse_each
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system behind a path or URI, which tasks can take along, and the folder's path in it."""
-    return fs.FileSystem.from_uri(folder if urlsplit(folder).scheme else Path(folder).absolute().as_uri())
+    if urlsplit(folder).scheme in ("", "file"):
+        return fs.LocalFileSystem(), str(Path(folder.removeprefix("file:")).absolute())
+    return fs.FileSystem.from_uri(folder)
 
 
 def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:

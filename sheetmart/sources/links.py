@@ -15,7 +15,7 @@ from sheetmart.sources.parsing import parse_each
 
 @dataclass(frozen=True)
 class LinkRule:
-    """Which links lead to a mart's reports, and in what order they are visited.
+    """Which links lead to a mart's reports, how they are followed, and in what order.
 
     Rubrics in ``first_rubrics`` are visited first, in that order, and the others from the oldest on unless
     ``newest_first`` is set. The order matters: it decides which of two overlapping reports is believed.
@@ -26,6 +26,7 @@ class LinkRule:
     in_cards: bool = False
     trust_error_pages: bool = False
     follows_landing_pages: bool = False
+    cached_for_the_day: bool = False
     first_rubrics: tuple[int, ...] = ()
     newest_first: bool = False
 
@@ -49,6 +50,7 @@ LINK_RULES = {
         "Кредиты банковского сектора субъектам предпринимательства",
         forbidden=("по видам экономической деятельности", "по расширенной классификации"),
         in_cards=True,
+        cached_for_the_day=True,
     ),
     INDUSTRY.name: LinkRule(
         "Кредиты банковского сектора субъектам предпринимательства по видам экономической деятельности",

@@ -1,5 +1,6 @@
 """The stored input tables. A data folder holds each as ``<name>.parquet``, a file or a folder of files."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmart.marts import MARTS
@@ -40,6 +41,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table that counts as empty until it exists."""
+    try:
+        return read_table(spark, data_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], SCHEMAS[name])
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan with few splits, ahead of costly parsing. Large scans stay put."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

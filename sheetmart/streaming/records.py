@@ -87,7 +87,7 @@ def keep_complete_years(records: DataFrame, folder: str) -> DataFrame:
         if batch_label(batch_id) in table.labels():
             # The stream's state only advances when its batch is computed.
             touched.write.format("noop").mode("append").save()
-        table.upsert(complete, batch_label(batch_id))
+        table.upsert(complete, batch_label(batch_id), unique=True)
 
     drain(years, folder, handle, mode="update")
     return table.read().drop("batch_id")
@@ -114,7 +114,7 @@ def keep_revision_feed(records: DataFrame, folder: str) -> DataFrame:
         relevant = history.read()
         if batch_id > 0 and arrived.count() <= _MAX_BROADCAST_RECORDS:
             relevant = relevant.join(F.broadcast(arrived.select(*FIGURE)), list(FIGURE), "left_semi")
-        feed.upsert(_feed_entries(relevant, batch_id), batch_label(batch_id))
+        feed.upsert(_feed_entries(relevant, batch_id), batch_label(batch_id), unique=True)
 
     drain(records, folder, handle)
     return feed.read().where("change_kind IS NOT NULL").drop("batch_id")

@@ -13,6 +13,7 @@ from sheetmart.plans.sites.harvest import Sources
 from sheetmart.plans.sites.monthly import run_log, run_month
 from sheetmart.sinks.database import Database, SqlPackageTable
 from sheetmart.sinks.packages import EmptyLoadError, FolderPackageTable
+from sheetmart.sources.tables import table_path
 from tests.support.builders import SITE, agri_sheet, industry_sheet, link, listing, payload, total_sheets, xlsx
 from tests.support.compare import tuples
 
@@ -95,10 +96,18 @@ def test_a_failing_load_stops_no_other_and_a_restart_does_only_that_one(spark, s
 
 
 def test_warehouse_jobs_see_what_loads_have_published_since(spark, site, out_dir):
-    for month in (7, 8, 8):
-        jobs.industry_site_load(spark, site, out_dir, datetime(2025, month, 1))
+    main(["monthly", "--data", site, "--out", out_dir, "--marts", "industry", "--load-time", "2025-07-01"])
+    for _ in range(2):
+        jobs.current_mart_upsert(spark, site, out_dir)
+        jobs.industry_site_load(spark, site, out_dir, datetime(2025, 8, 1))
     assert tuples(jobs.package_register(spark, site, out_dir), "package_id", "next_package_id") == [(1, 3), (2, 3)]
     assert tuples(jobs.package_diff(spark, site, out_dir), "change_kind") == [("unchanged",)]
+    assert tuples(jobs.current_mart_upsert(spark, site, out_dir), "first_package_id", "package_id") == [(1, 2)]
+
+
+def test_without_any_snapshot_every_figure_is_new(spark, site):
+    Path(table_path(site, "snapshot_files")).unlink()
+    assert tuples(jobs.total_change_feed(spark, site), "change_kind") == [("new",)] * 3
 
 
 def test_a_draft_can_also_fill_a_sandbox(spark, site, out_dir):

@@ -1,9 +1,11 @@
 import csv
+import sqlite3
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from sheetmart import jobs
@@ -140,6 +142,24 @@ def test_a_refused_bulk_write_falls_back_to_single_rows(spark, out_dir):
     assert table.rows.database.fetch_one("SELECT group_concat(name) FROM sqlite_master") == ("packages",)
 
 
+@pytest.mark.parametrize("row_by_row", [False, True])
+def test_a_task_that_dies_after_a_commit_stores_nothing_twice(spark, out_dir, row_by_row):
+    class DiesOnFirstAttempt(sqlite3.Connection):
+        def commit(self):
+            super().commit()
+            if (task := TaskContext.get()) and task.attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+
+    options = {**Database.sqlite(out_dir).options, "factory": DiesOnFirstAttempt}
+    table = SqlTable(spark, Database("sqlite3", options, connections=3, batch_size=4), "numbers", "id bigint")
+    table.database.execute("CREATE TABLE numbers (id bigint)")
+    if row_by_row:
+        assert table.append_acceptable(spark.range(40), ["id"]).isEmpty()
+    else:
+        table.append_all(spark.range(40))
+    assert tuples(table.read(split_by="id")) == [(number,) for number in range(40)]
+
+
 def test_table_names_cannot_carry_statements(spark, out_dir):
     with pytest.raises(ValueError, match="plain table name"):
         SqlTable(spark, Database.sqlite(out_dir), "t; DROP TABLE u", "id int")
