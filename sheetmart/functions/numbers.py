@@ -33,7 +33,9 @@ def plain_number(text: Column) -> Column:
 
 def local_number(text: Column, group_separators: str = " ") -> Column:
     """The text as a number written like ``1 234,5``: zero if only separators are left, null if no number."""
-    cleaned = F.translate(text, "," + group_separators, ".")
+    cleaned = F.replace(text, F.lit(","), F.lit("."))
+    for separator in group_separators:
+        cleaned = F.replace(cleaned, F.lit(separator))
     return F.when(cleaned == "", 0.0).otherwise(plain_number(cleaned))
 
 

@@ -19,12 +19,12 @@ SHEET_COLUMNS = ("source_id", "publisher_id", "sheet_idx", "n_rows", "n_cols")
 # Tall sheets are joined in bands of this many rows, so that no workbook has to fit in one task.
 BAND_ROWS = 2048
 
+# Puts each of a row's sorted cells at its own column: inserting beyond the end of an array pads it with nulls.
 _WITH_GAPS = """
     if(size(cells) = try_element_at(cells, -1).col_idx + 1,
        cells,
-       flatten(transform(cells, (cell, i) -> concat(
-           array_repeat(NULL, cell.col_idx - coalesce(get(cells, i - 1).col_idx, -1) - 1),
-           array(cell)))))
+       flatten(transform(cells, (cell, i) ->
+           array_insert(array(), cell.col_idx - coalesce(get(cells, i - 1).col_idx, -1), cell))))
 """
 
 
