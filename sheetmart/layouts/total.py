@@ -114,7 +114,7 @@ class TotalLayout(Layout):
         cells = {line: _pair(line, F.col("national_col"), F.col("foreign_col")) for line in wanted_rows}
         if self.rates_by_period:
             # Months match by the text of their labels, not by date.
-            cells["rates"] = F.expr("get(labelled_rates, int(array_position(labelled_rates.label, label)) - 1).rates")
+            cells["rates"] = F.expr("get(labelled_rates, int(array_position(rate_labels, label)) - 1).rates")
         with_rates = _labelled_rates(rows) if self.rates_by_period else _fixed_rates(rows)
         blocks = derive(self._header_cells(rows, with_rates, **wanted_rows), **cells)
 
@@ -145,7 +145,7 @@ class TotalLayout(Layout):
 
 
 def _labelled_rates(rows: DataFrame) -> DataFrame:
-    """For each workbook with a rates sheet, its ``labelled_rates`` from left to right.
+    """For each workbook with a rates sheet, its ``labelled_rates`` and ``rate_labels`` from left to right.
 
     The left cell of a pair is the national rate only if its own currency header says so.
     """
@@ -158,7 +158,8 @@ def _labelled_rates(rows: DataFrame) -> DataFrame:
 
     header = {"months": PERIOD_ROW, "currencies": CURRENCY_ROW, "percents": FIRST_BODY_ROW}
     picked = grid.pick_rows(rows, RATES_SHEET, **{name: grid.at_row(row_idx) for name, row_idx in header.items()})
-    return picked.select("source_id", F.transform(grid.text_columns("months"), pair_at).alias("labelled_rates"))
+    pairs = picked.select("source_id", F.transform(grid.text_columns("months"), pair_at).alias("labelled_rates"))
+    return pairs.withColumn("rate_labels", F.col("labelled_rates.label"))
 
 
 def _fixed_rates(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import importlib
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass
 from itertools import repeat
 from typing import Any
@@ -205,10 +205,10 @@ class SqlPackageTable:
 
     def append(self, rows: DataFrame, package_id: int, run: Run) -> DataFrame | None:
         if self.next_package_id() <= package_id:
-            try:
-                return self.rows.append_all(rows)
-            except self._database.refusals:
-                pass
+            with suppress(*self._database.refusals):
+                self.rows.append_all(rows)
+                return None
+        # The table refused the package as a whole, or an earlier attempt has stored part of it.
         return self.rows.append_acceptable(rows, ["package_id", *self.mart.key])
 
     def read_package(self, package_id: int | None) -> DataFrame:
