@@ -1,4 +1,4 @@
-"""Small hand-made inputs: sheets, workbooks, pages and whole data folders."""
+"""Small inputs made up for the tests: sheets, workbooks, pages and whole data folders."""
 
 import io
 import zipfile

@@ -1,4 +1,4 @@
-"""Hand-worked sheets for each layout, read from the cell archive and from real XLSX bytes."""
+"""Each layout on hand-worked sheets, as archived cells and as XLSX. Their flaws are made up for the tests."""
 
 from datetime import date
 

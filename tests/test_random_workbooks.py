@@ -1,4 +1,4 @@
-"""Every layout against its plain-Python restatement on workbooks that are randomly damaged for the test."""
+"""Every layout against its plain-Python restatement on randomly damaged workbooks, made up for the test."""
 
 import random
 

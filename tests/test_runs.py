@@ -1,4 +1,4 @@
-"""Whole loads on a tiny hand-made site: precedence, rejects, failures and restarts."""
+"""Whole loads on a tiny site that is made up for the tests: precedence, rejects, failures and restarts."""
 
 import json
 from datetime import datetime
