@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.functions.numbers import differs
+from sheetmart.operators.skew import by_shuffle
 
 
 def any_differs(values: Iterable[str], old: str = "old_", new: str = "", nulls_differ: bool = False) -> Column:
@@ -33,7 +34,7 @@ def compare(
         .when(any_differs(values, nulls_differ=nulls_differ), "changed")
         .otherwise("unchanged")
     )
-    return current.join(before, list(keys), "left").select(*current.columns, kind.alias("change_kind"))
+    return current.join(by_shuffle(before), list(keys), "left").select(*current.columns, kind.alias("change_kind"))
 
 
 def change_set(

@@ -1,25 +1,36 @@
-"""Connected components of things that share keys."""
+"""Connected components, without ever pairing up the members of a group."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.operators.skew import with_group_totals
 from sheetmart.workspace import checkpoint
 
+# About a million edges, at Spark's usual batch size.
+_BATCHES_AT_A_TIME = 100
 
-def with_components(nodes: DataFrame, memberships: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
-    """Add ``component``: the least node that can be reached through any chain of shared keys.
 
-    The members of a key are linked to its least member only, never to each other, so the edges grow with
-    the memberships. Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce
-    and Beyond", 2014) then flatten each component in a number of passes that is about logarithmic in its size.
+def link_by_shared_keys(memberships: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
+    """Links from every ``node`` to the least ``other`` of each key it has. They grow with the memberships."""
+    return with_group_totals(memberships, keys, node, other=(F.min, node)).select(node, "other")
+
+
+def with_components(nodes: DataFrame, links: DataFrame, node: str) -> DataFrame:
+    """Add ``component``: the least node that any chain of links between ``node`` and ``other`` reaches.
+
+    Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014)
+    flatten each component in a number of passes that is about logarithmic in its size. After each, tasks
+    flatten the edges that they happen to hold together, which saves most of those passes.
     """
-    linked = with_group_totals(memberships, keys, node, parent=(F.min, node))
-    edges = checkpoint(linked.selectExpr(f"{node} AS child", "parent").where("child != parent").distinct())
+    downwards = links.select(F.greatest(node, "other").alias("child"), F.least(node, "other").alias("parent"))
+    edges = checkpoint(_flatten_nearby(downwards.where("child != parent").distinct()))
     while not _is_flat(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        edges = checkpoint(_flatten_nearby(_small_star(checkpoint(_large_star(edges)))))
     joined = nodes.join(edges.withColumnRenamed("child", node), node, "left")
     return joined.withColumn("component", F.coalesce("parent", node)).drop("parent")
 
@@ -44,6 +55,23 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
+def _flatten_nearby(edges: DataFrame) -> DataFrame:
+    """Replace each bounded share of a task's edges by stars that connect the same nodes."""
+
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_A_TIME)):
+            nodes, ends = np.unique(np.concatenate([share["child"], share["parent"]]), return_inverse=True)
+            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            has_parent = nodes[root] != nodes
+            yield pa.record_batch({"child": nodes[has_parent], "parent": nodes[root][has_parent]})
+
+    return edges.mapInArrow(flatten, edges.schema.toNullable())
+
+
 def _is_flat(edges: DataFrame) -> bool:
     """Whether every child has one parent and no children of its own."""
     ends = edges.selectExpr("stack(2, child, true, parent, false) AS (node, is_child)")

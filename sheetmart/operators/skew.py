@@ -29,9 +29,17 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **to
         .agg(*(combine(values).alias(name) for name, (combine, values) in totals.items()))
         .withColumns({name: combine(name).over(group) for name, (combine, _) in totals.items()})
     )
-    return salted.join(per_share, [*keys, "salt"]).drop("salt")
+    return salted.join(by_shuffle(per_share), [*keys, "salt"]).drop("salt")
 
 
 def splittable(per_key: DataFrame) -> DataFrame:
     """Loosen a table from the partitioning of its aggregate, so that a skewed join to it can be split."""
     return per_key.hint("rebalance")
+
+
+def by_shuffle(side: DataFrame) -> DataFrame:
+    """Rule out a broadcast in a join where both sides grow with the data.
+
+    Spark's size estimates know nothing of fan-out and little of compression, and can be fifty times too low.
+    """
+    return side.hint("merge")

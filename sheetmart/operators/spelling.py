@@ -1,64 +1,103 @@
-"""Finding texts within two edits of each other without comparing pairs.
+"""Linking texts that lie within two edits of each other, without comparing pairs.
 
-Write a text as ``head ? middle ? tail``, where each ``?`` hides one character or none. Two texts fit the same
-such pattern only if two edits turn one into the other, and any two such texts have a pattern in common. So
-patterns can serve as keys, and no candidate has to be verified.
+The first edit between two such texts lies where they stop agreeing from the left, and the last where they stop
+agreeing from the right. At such a *fork* one way is the most usual, and at least one of the two texts leaves
+it. That text can undo the difference without knowing the other: it drops its character, adds the usual one,
+or swaps its own for it. If both leave the usual way, each masks its character instead.
 
-A text of length n has about 2n² patterns, but few of them can matter: the first edit between two texts lies
-where they stop agreeing from the left, and the last where they stop agreeing from the right. Patterns are
-therefore made only at the *forks* of a text, where some other text that agreed so far goes another way.
+So every text is respelled only at the forks where it is in the minority, once from each end at most, and two
+texts are within two edits just if they reach the same respelling for two edits between them. A text is in the
+minority at no more than log2(n) forks, however long it is and however many near copies it has. The idea is
+that of the errata trees of Cole, Gottlieb and Lewenstein (2004).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetmart.functions.literals import record
+from sheetmart.operators.skew import by_shuffle, splittable
+
+# Costs count half edits, because two masks make one replacement.
+_MASK, _EDIT, TWO_EDITS = 1, 2, 4
+
 # Beginnings are hashed a chunk at a time, so that a long text is not rehashed for each of its characters.
 _CHUNK = 64
 
 
-def two_edit_patterns(texts: DataFrame, key: str, text: str) -> DataFrame:
-    """Rows of ``key`` and ``pattern`` such that two distinct texts share one just if they are within two edits."""
-    texts = texts.selectExpr(key, f"{text} AS text", f"length({text}) AS size")
-    forks = _forks(texts, key).groupBy(key).agg(
-        F.expr("collect_list(if(backwards, NULL, agreed)) AS heads"),
-        F.expr("collect_list(if(backwards, agreed, NULL)) AS tails"),
+def link_near_texts(texts: DataFrame, key: str, text: str) -> DataFrame:
+    """Links from ``key`` to ``other`` that connect the distinct texts just as all pairs within two edits would.
+
+    Whoever can afford any partner at a respelling can afford its cheapest, so one link per text is enough.
+    """
+    reached = respellings(texts, key, text)
+    cheapest = (
+        reached.where(F.col("cost") <= TWO_EDITS / 2)
+        .groupBy("respelling")
+        .agg(F.min(F.struct("cost", key)).alias("cheapest"))
+    )
+    met = reached.join(by_shuffle(splittable(cheapest)), "respelling")
+    return met.where(f"cost + cheapest.cost <= {TWO_EDITS}").selectExpr(key, f"cheapest.{key} AS other")
+
+
+def respellings(texts: DataFrame, key: str, text: str) -> DataFrame:
+    """Rows of ``key``, the digest of a ``respelling`` of its text, and the ``cost`` of reaching it."""
+
+    def fix(cut: int, put: Column | str, cost: int) -> Column:
+        return record(at=F.col("agreed"), cut=cut, put=put, cost=cost)
+
+    def gathered(condition: Column, *fixes: Column) -> Column:
+        return F.flatten(F.collect_list(F.when(condition, F.array(*fixes))))
+
+    usual, minority, backwards = F.col("usual"), F.col("minority"), F.col("backwards")
+    undoings = [fix(1, "", _EDIT), fix(0, usual, _EDIT), fix(1, usual, _EDIT), fix(1, "", _MASK)]
+    unchanged = F.array(record(at=0, cut=0, put="", cost=0))
+    # Two added characters in a row have no second fork to be found by, so they are cut at every fork.
+    double_cuts = gathered(~backwards, fix(2, "", TWO_EDITS))
+    # Texts fan out, which the size of their shuffle does not let Spark foresee, so the task count is fixed.
+    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    texts = texts.selectExpr(key, f"{text} AS text", f"length({text}) AS size").repartition(tasks, key)
+    fixes = _forks(texts, key).repartition(tasks, key).groupBy(key).agg(
+        F.concat(unchanged, gathered(minority & ~backwards, *undoings), double_cuts).alias("heads"),
+        F.concat(unchanged, gathered(minority & backwards, *undoings)).alias("tails"),
     )
-    # Where one text merely has characters added, its head and tail overlap and the tail need not end at a
-    # fork. The tails that leave a gap of two characters or fewer cover that case.
-    tails = "array_union(tails, sequence(size - head - 2, size - head))"
+    respelled = """
+        left(text, head.at) || head.put || substr(text, head.at + head.cut + 1, middle)
+        || tail.put || right(text, tail.at)
+    """
+    masks = f"if(head.cost = {_MASK}, head.at, -1), if(tail.cost = {_MASK}, tail.at, -1)"
     return (
-        texts.join(forks, key)
+        texts.join(by_shuffle(fixes), key)
         .withColumn("head", F.explode("heads"))
-        .withColumn("tail", F.explode(F.expr(tails)))
-        .selectExpr(key, "text", "size", "head", "tail", "stack(4, 0, 0, 0, 1, 1, 0, 1, 1) AS (first, second)")
-        .withColumn("middle", F.expr("size - head - first - second - tail"))
-        .where("tail >= 0 AND middle >= 0")
-        .selectExpr(
-            key,
-            "unhex(md5(concat_ws(':', head, tail, left(text, head), substr(text, head + first + 1, middle), "
-            "right(text, tail)))) AS pattern",
-        )
+        .withColumn("tail", F.explode("tails"))
+        .withColumn("middle", F.expr("size - head.at - head.cut - tail.cut - tail.at"))
+        .withColumn("cost", F.expr("head.cost + tail.cost"))
+        .where(f"middle >= 0 AND cost <= {TWO_EDITS}")
+        .selectExpr(key, f"unhex(md5(concat_ws(':', {masks}, {respelled}))) AS respelling", "cost")
     )
 
 
 def _forks(texts: DataFrame, key: str) -> DataFrame:
-    """For each text and direction, the numbers of characters after which it parts from some other text."""
+    """Where each text parts from another: after how many ``agreed`` characters, and the ``usual`` next one."""
     steps = (
         texts.selectExpr(key, "size", "stack(2, false, text, true, reverse(text)) AS (backwards, walked)")
         .withColumn("start", F.expr(f"explode(sequence(0, size, {_CHUNK}))"))
-        .selectExpr(
-            key, "size", "backwards", "start",
-            "xxhash64(backwards, left(walked, start)) AS before",
-            f"substr(walked, start + 1, {_CHUNK}) AS chunk",
-        )
+        .withColumn("before", F.expr("xxhash64(backwards, left(walked, start))"))
+        .withColumn("chunk", F.expr(f"substr(walked, start + 1, {_CHUNK})"))
         .withColumn("step", F.expr(f"explode(sequence(0, least({_CHUNK - 1}, size - start)))"))
         .selectExpr(
-            key, "backwards",
+            key,
+            "backwards",
             "start + step AS agreed",
             "xxhash64(before, left(chunk, step)) AS beginning",
-            "if(start + step = size, -1, ascii(substr(chunk, step + 1, 1))) AS next",
+            "substr(chunk, step + 1, 1) AS next",
         )
     )
-    # A hash collision can only add a fork, which costs a few idle patterns and loses nothing.
-    forking = steps.groupBy("beginning", "backwards").agg(F.expr("min(next) != max(next) AS forks")).where("forks")
-    return steps.join(forking.select("beginning"), "beginning", "left_semi")
+    # A hash collision merely joins two forks, which still share one usual way; nothing is lost.
+    fork = Window.partitionBy("beginning")
+    ways = (
+        steps.groupBy("beginning", "next")
+        .agg(F.count("*").alias("texts"))
+        .withColumns({"usual": F.max(F.struct("texts", "next")).over(fork)["next"], "ways": F.count("*").over(fork)})
+        .where("ways > 1")
+    )
+    return steps.join(by_shuffle(ways), ["beginning", "next"]).withColumn("minority", F.expr("next != usual"))

@@ -43,7 +43,11 @@ def amount_text_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each workbook's period header is where its load looks for it, has moved, or has vanished."""
-    cells = read_cells(spark, data_dir)
+    return find_drift(read_cells(spark, data_dir))
+
+
+def find_drift(cells: DataFrame) -> DataFrame:
+    """The period header is the topmost row in which the mart's own rule finds a period."""
     sheets = select_sheets(cells, LAYOUTS).where("issued_sheet_idx IS NOT NULL")
     period = F.coalesce(*(
         F.when((F.col("mart") == layout.mart.name) & layout.issued_sheet.matches(), layout.period(F.col("text")))
@@ -69,9 +73,13 @@ def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stated_total_check(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
+def stated_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Printed totals in the economy-wide workbooks that are not the sum of their national and foreign parts."""
-    rows = read_rows(spark, data_dir, TOTAL)
+    return find_misstated_totals(read_rows(spark, data_dir, TOTAL))
+
+
+def find_misstated_totals(rows: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """A total is only judged where it and both its parts are numbers."""
     body = grid.body_rows(rows, total.ISSUED_SHEET, total.FIRST_BODY_ROW)
     national, foreign = (plain_number(F.get("texts", f"{currency}_col")) for currency in total.CURRENCY_OFFSETS)
     totals = grid.unpivot(body, TOTAL_LAYOUT.blocks(rows), "period", "national_col", "foreign_col")

@@ -10,7 +10,7 @@ from sheetmart.functions.text import normalize_label, squeeze
 from sheetmart.marts import INDUSTRY
 from sheetmart.operators.components import with_components
 from sheetmart.operators.skew import with_group_totals
-from sheetmart.operators.spelling import two_edit_patterns
+from sheetmart.operators.spelling import link_near_texts
 from sheetmart.plans.archive.audits import FIRST_BODY_ROW
 from sheetmart.plans.archive.sheets import read_cells
 from sheetmart.sources.codes import read_code_lists
@@ -43,11 +43,8 @@ def label_mapping(spark: SparkSession, data_dir: str, max_edits: int = 3) -> Dat
 def cluster_spellings(labels: DataFrame) -> DataFrame:
     """Give each counted label the most used spelling and the size of its cluster."""
     numbered = checkpoint(labels.withColumn("label_id", F.monotonically_increasing_id()))
-    # Labels fan out into many patterns, which the size of their shuffle does not let Spark foresee.
-    spread = numbered.repartition(labels.sparkSession.sparkContext.defaultParallelism, "label_id")
-    patterns = checkpoint(two_edit_patterns(spread, "label_id", "label"))
     clustered = with_group_totals(
-        with_components(numbered, patterns, "label_id", ["pattern"]),
+        with_components(numbered, link_near_texts(numbered, "label_id", "label"), "label_id"),
         ["component"],
         "label_id",
         favourite=(F.min, F.expr("struct(-workbook_count AS rarity, label)")),

@@ -88,11 +88,13 @@ def workbook_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def keyword_row_lookup(
-    spark: SparkSession, data_dir: str, keywords: Mapping[str, int] = ROW_KEYWORDS, value_col: int = 2
-) -> DataFrame:
+def keyword_row_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topmost row that each keyword hits in every sheet, and its value; the count reveals misses and doubts."""
-    cells = read_cells(spark, data_dir)
+    return find_keyword_rows(read_cells(spark, data_dir), ROW_KEYWORDS, value_col=2)
+
+
+def find_keyword_rows(cells: DataFrame, keywords: Mapping[str, int], value_col: int) -> DataFrame:
+    """One row per sheet and keyword, each searched in the row labels from its own first row on."""
     search = ["source_id", "sheet_idx", "keyword"]
     searches = cells.select("source_id", "sheet_idx").distinct().withColumn("keyword", F.explode(F.lit(list(keywords))))
 

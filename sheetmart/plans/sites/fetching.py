@@ -13,7 +13,7 @@ from sheetmart.operators.ordered import sliced, with_previous, with_running_sum
 from sheetmart.plans.sites.discovery import read_listing_pages
 from sheetmart.sources.downloads import FileStore, download
 from sheetmart.sources.links import landing_targets, report_links
-from sheetmart.sources.sites import LiveSites, RecordedSites, Sites, earliest_successes
+from sheetmart.sources.sites import FETCH_ORDER, LiveSites, RecordedSites, Sites, earliest_successes
 from sheetmart.sources.tables import read_table
 from sheetmart.workspace import checkpoint, output_folder
 
@@ -98,16 +98,15 @@ def download_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def content_versions(payloads: DataFrame) -> DataFrame:
     """Failed fetches do not end a version, and bytes that return after a change start a new one."""
-    order = ["fetched_at", "response_id"]
-    fetches = sliced(checkpoint(fingerprints(payloads)), ["url"], order)
-    marked = with_previous(fetches, ["url"], order, ["sha256"]).withColumn(
+    fetches = sliced(checkpoint(fingerprints(payloads)), ["url"], FETCH_ORDER)
+    marked = with_previous(fetches, ["url"], FETCH_ORDER, ["sha256"]).withColumn(
         "replaced", F.expr("int(NOT previous.sha256 <=> sha256)")
     )
     return (
-        with_running_sum(marked, ["url"], order, "replaced", "version")
+        with_running_sum(marked, ["url"], FETCH_ORDER, "replaced", "version")
         .groupBy("url", F.col("version").cast("int").alias("version"), "size_bytes", "sha256")
         .agg(
-            F.min_by("response_id", F.struct(*order)).alias("first_response_id"),
+            F.min_by("response_id", F.struct(*FETCH_ORDER)).alias("first_response_id"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
             F.count("*").alias("fetch_count"),

@@ -9,6 +9,7 @@ from sheetmart.functions.web import request_outcome, route, succeeded
 from sheetmart.layouts.base import Layout
 from sheetmart.marts import Mart
 from sheetmart.operators.quarantine import whole_rejects
+from sheetmart.operators.skew import by_shuffle
 from sheetmart.plans.sites.discovery import read_listing_pages
 from sheetmart.sinks.stored import append
 from sheetmart.sources.codes import CodeLists, read_code_lists
@@ -65,7 +66,7 @@ class Harvest:
 
     def figures(self) -> DataFrame:
         facts = self.layout.facts(self.readings, self.code_lists).drop("publisher_id")
-        return self.layout.figures(facts.join(self._followed(), "source_id"))
+        return self.layout.figures(facts.join(by_shuffle(self._followed()), "source_id"))
 
     def rejects(self) -> DataFrame:
         """Dead links, unreadable files and bad values, each under every publisher that it costs data."""

@@ -14,6 +14,7 @@ from sheetmart.plans.sites.fetching import fingerprints
 from sheetmart.sinks.exports import save_files
 from sheetmart.sinks.stored import append, stash
 from sheetmart.sources.folders import read_files
+from sheetmart.sources.sites import FETCH_ORDER
 from sheetmart.sources.tables import read_table, spread
 from sheetmart.sources.workbooks import decode_workbooks, to_cells
 from sheetmart.workspace import checkpoint, output_folder
@@ -27,7 +28,8 @@ def workbook_cells(
     A file that cannot be read goes to a rejects table and affects no other.
     """
     folder = output_folder(spark, out_dir, "decode")
-    rows = append(decode_workbooks(_downloads(spark, data_dir), sheets), f"{folder}/sheet_rows", "all")
+    files = _downloads(read_table(spark, data_dir, "payloads"))
+    rows = append(decode_workbooks(files, sheets), f"{folder}/sheet_rows", "all")
     cells, _ = side_by_side(
         spark,
         lambda: append(to_cells(rows, "response_id"), f"{folder}/cells", "all"),
@@ -56,36 +58,32 @@ def take_stock(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_folder_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the downloads as files and take stock of that folder, corrupt and empty files included."""
     folder = f"{output_folder(spark, out_dir, 'folder-scan')}/downloads"
-    files = _downloads(spark, data_dir).where("content IS NOT NULL")
+    files = _downloads(read_table(spark, data_dir, "payloads")).where("content IS NOT NULL")
     save_files(files.selectExpr(f"response_id || '{WORKBOOK_SUFFIX}' AS file_name", "content"), folder)
     return take_stock(spark, folder)
 
 
 def republished_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells that changed each time a workbook was republished under the same url.
+    """The cells that changed each time a workbook was republished under the same url."""
+    return changed_cells(read_table(spark, data_dir, "payloads"))
+
+
+def changed_cells(payloads: DataFrame) -> DataFrame:
+    """Each readable download against its url's readable download before it, by sheet name and position.
 
     Digests come first: only urls that served more than one content are decoded, each content once.
     """
-    fetches = checkpoint(fingerprints(read_table(spark, data_dir, "payloads")))
+    fetches = checkpoint(fingerprints(payloads))
     contents = fetches.groupBy("url", "sha256").agg(F.min("response_id").alias("file_id"))
-    rivals = stash(with_group_totals(contents, ["url"], "sha256", kinds=(F.sum, F.lit(1))).where("kinds > 1"))
+    revised = stash(with_group_totals(contents, ["url"], "sha256", contents=(F.sum, F.lit(1))).where("contents > 1"))
 
-    downloads = _downloads(spark, data_dir).withColumnRenamed("response_id", "file_id")
-    files = downloads.join(rivals.select("file_id"), "file_id", "left_semi")
+    downloads = _downloads(payloads).withColumnRenamed("response_id", "file_id")
+    files = downloads.join(revised.select("file_id"), "file_id", "left_semi")
     rows = stash(decode_workbooks(files).where("error IS NULL").select("file_id", "sheet_name", "row_idx", "texts"))
-
-    order = ["fetched_at", "response_id"]
-    readable = fetches.join(rivals.join(rows.select("file_id").distinct(), "file_id"), ["url", "sha256"])
-    replacements = checkpoint(
-        with_previous(sliced(readable, ["url"], order), ["url"], order, ["response_id", "file_id"])
-        .where("file_id != previous.file_id")
-        .selectExpr(
-            "response_id", "url", "previous.response_id AS previous_response_id",
-            "stack(2, previous.file_id, false, file_id, true) AS (file_id, is_new)",
-        )
-    )
+    readable = fetches.join(revised.join(rows.select("file_id").distinct(), "file_id"), ["url", "sha256"])
     return (
-        replacements.join(rows, "file_id")
+        _replacements(readable)
+        .join(rows, "file_id")
         .groupBy("response_id", "sheet_name", "row_idx", "url", "previous_response_id")
         .agg(
             F.expr("coalesce(max(texts) FILTER (WHERE NOT is_new), array()) AS old_text"),
@@ -98,6 +96,16 @@ def republished_cell_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    answered = read_table(spark, data_dir, "payloads").where(succeeded())
-    return spread(answered.select("response_id", "content"), "response_id")
+def _replacements(fetches: DataFrame) -> DataFrame:
+    """Two rows for each fetch that brought another file than the one before: the old ``file_id`` and the new."""
+    ordered = with_previous(sliced(fetches, ["url"], FETCH_ORDER), ["url"], FETCH_ORDER, ["response_id", "file_id"])
+    return ordered.where("file_id != previous.file_id").selectExpr(
+        "response_id",
+        "url",
+        "previous.response_id AS previous_response_id",
+        "stack(2, previous.file_id, false, file_id, true) AS (file_id, is_new)",
+    )
+
+
+def _downloads(payloads: DataFrame) -> DataFrame:
+    return spread(payloads.where(succeeded()).select("response_id", "content"), "response_id")

@@ -12,6 +12,7 @@ from sheetmart.functions.literals import lookup
 from sheetmart.functions.numbers import finite_or_null, nan_to_null
 from sheetmart.marts import DEFAULT_LOAD_TIME, INDUSTRY, MARTS, TOTAL, Mart
 from sheetmart.operators.precedence import keep_first
+from sheetmart.operators.skew import by_shuffle
 from sheetmart.plans.staging.records import FIGURE, VISIT_ORDER, is_usable, read_records
 from sheetmart.sinks.database import Database, SqlPackageTable, SqlTable
 from sheetmart.sinks.packages import MAX_DESCRIPTION_LENGTH, Run, open_packages, refusal_reason
@@ -44,7 +45,7 @@ def validate(records: DataFrame, code_lists: CodeLists) -> DataFrame:
     return (
         checked.select("record_id", *FIGURE, "type_description", "amount", nan_to_null("rate").alias("rate"), "reason")
         .distinct()
-        .join(winners.selectExpr("record_id", "true AS wins"), "record_id", "left")
+        .join(by_shuffle(winners.selectExpr("record_id", "true AS wins")), "record_id", "left")
         .withColumn("reason", F.expr("if(wins, NULL, coalesce(reason, 'duplicate_key'))"))
         .withColumn("period_type", F.lit("month"))
         .drop("wins")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetmart.functions.numbers import differs, nan_to_null
-from sheetmart.operators.components import with_components
+from sheetmart.operators.components import link_by_shared_keys, with_components
 from sheetmart.operators.precedence import keep_first
 from sheetmart.operators.skew import with_group_totals
 from sheetmart.plans.staging.records import FIGURE, VISIT_ORDER, is_usable, publication_order, read_records, usable_once
@@ -81,7 +81,7 @@ def group_reports(records: DataFrame) -> DataFrame:
     )
     claims = records.where("period IS NOT NULL AND type IS NOT NULL").select(*FIGURE, "source_id").distinct()
     groups = with_group_totals(
-        checkpoint(with_components(reports, claims, "source_id", FIGURE)),
+        checkpoint(with_components(reports, link_by_shared_keys(claims, "source_id", FIGURE), "source_id")),
         ["component"],
         "source_id",
         group_size=(F.sum, F.lit(1)),

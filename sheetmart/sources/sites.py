@@ -23,6 +23,9 @@ ANSWER_SCHEMA = (
 )
 ANSWER_COLUMNS = [field.split()[0] for field in ANSWER_SCHEMA.split(",")]
 
+# The order in which a url's answers came; two may fall in the same second.
+FETCH_ORDER = ("fetched_at", "response_id")
+
 # Status, content type, content disposition and body.
 Reply = tuple[int, str | None, str | None, bytes]
 
@@ -48,7 +51,7 @@ def earliest_successes(payloads: DataFrame) -> DataFrame:
 def _one_per_url(payloads: DataFrame, newest: bool) -> DataFrame:
     # Spark applies the limit before the shuffle too, so a task sends at most one body per url.
     direction = F.desc if newest else F.asc
-    by_time = Window.partitionBy("url").orderBy(direction("fetched_at"), direction("response_id"))
+    by_time = Window.partitionBy("url").orderBy(*map(direction, FETCH_ORDER))
     return payloads.withColumn("place", F.row_number().over(by_time)).where("place = 1").drop("place")
 
 

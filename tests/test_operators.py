@@ -8,11 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetmart.operators.changes import change_set, compare
-from sheetmart.operators.components import with_components
+from sheetmart.operators.components import link_by_shared_keys, with_components
 from sheetmart.operators.ordered import sliced, with_previous, with_rank, with_running_sum
 from sheetmart.operators.precedence import keep_first, keep_last
 from sheetmart.operators.skew import with_group_totals
-from sheetmart.operators.spelling import two_edit_patterns
+from sheetmart.operators.spelling import TWO_EDITS, respellings
 from tests.support.compare import tuples
 from tests.support.graphs import components, within_two_edits
 
@@ -74,11 +74,12 @@ def test_components_of_a_long_chain_a_hot_key_and_loners(spark):
     links = [(a, b) for (a, key), (b, other) in itertools.combinations(memberships, 2) if key == other]
 
     everyone = spark.createDataFrame([(node,) for node in nodes], "node int")
-    result = with_components(everyone, spark.createDataFrame(memberships, "node int, key int"), "node", ["key"])
+    linked = link_by_shared_keys(spark.createDataFrame(memberships, "node int, key int"), "node", ["key"])
+    result = with_components(everyone, linked, "node")
     assert dict(tuples(result)) == {node: min(group) for group in components(nodes, links) for node in group}
 
 
-def test_texts_share_a_pattern_just_if_within_two_edits(spark):
+def test_texts_meet_at_a_respelling_just_if_within_two_edits(spark):
     chance = random.Random(3)
 
     def mistype(text):
@@ -92,12 +93,19 @@ def test_texts_share_a_pattern_just_if_within_two_edits(spark):
 
     members = defaultdict(set)
     frame = spark.createDataFrame([(text, text) for text in texts], "name string, text string")
-    for text, pattern in tuples(two_edit_patterns(frame, "name", "text")):
-        members[pattern].add(text)
-    found = {pair for group in members.values() for pair in itertools.combinations(sorted(group), 2)}
+    for text, respelling, cost in tuples(respellings(frame, "name", "text")):
+        members[respelling].add((text, cost))
+    meetings = (meeting for group in members.values() for meeting in itertools.combinations(sorted(group), 2))
+    found = {(a, b) for (a, own_cost), (b, other_cost) in meetings if a != b and own_cost + other_cost <= TWO_EDITS}
     assert found == {pair for pair in itertools.combinations(sorted(texts), 2) if within_two_edits(*pair)}
 
 
+def test_near_copies_of_a_text_are_not_respelled_at_each_others_typos(spark):
+    copies = [(place, "x" * place + "y" + "x" * (199 - place)) for place in range(200)]
+    result = respellings(spark.createDataFrame(copies, "id int, text string"), "id", "text")
+    assert result.groupBy("id").count().agg(F.max("count")).first()[0] < 250
+
+
 def test_changes_are_judged_by_rounding_not_by_a_tolerance(spark):
     schema, values = "key int, amount double, rate double", ["amount", "rate"]
     before = [(1, 140.0, None), (2, 100.001, 18.5), (3, 40.0, 6.0), (4, 10.004, 18.5), (5, 30.0, 18.5), (7, 1.0, 2.0)]
