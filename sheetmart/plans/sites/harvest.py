@@ -49,38 +49,23 @@ class Harvest:
     rows: DataFrame
     readings: DataFrame
 
-    @classmethod
-    def read(
-        cls, layout: Layout, code_lists: CodeLists, visits: DataFrame, resolved: DataFrame, rows: DataFrame
-    ) -> "Harvest":
-        # A file belongs to whoever links it, so its publisher is only known after the reading. An empty
-        # sheet loses its name, so that it counts as missing, as it does in the archive.
-        rows = rows.withColumns({
-            "publisher_id": F.expr("bigint(NULL)"),
-            "sheet_name": F.expr("if(row_idx IS NULL, NULL, sheet_name)"),
-        })
-        return cls(layout, code_lists, visits, resolved, rows, checkpoint(layout.readings(rows, code_lists)))
-
     def count_links(self) -> int:
         return self.visits.agg(F.sum("visits")).first()[0] or 0
 
     def figures(self) -> DataFrame:
         facts = self.layout.facts(self.readings, self.code_lists).drop("publisher_id")
-        return self.layout.figures(facts.join(by_shuffle(self._followed()), "source_id"))
+        return self.layout.figures(facts.join(by_shuffle(visited_files(self.visits, self.resolved)), "source_id"))
 
     def rejects(self) -> DataFrame:
         """Dead links, unreadable files and bad values, each under every publisher that it costs data."""
         dead = self.visits.join(self.resolved.where("problem IS NOT NULL"), "url")
         unreadable = whole_rejects(self.rows.where("error IS NOT NULL"), "file", F.lit("unreadable"), F.col("error"))
         in_files = self.layout.rejects(self.rows.where("error IS NULL"), self.readings).unionByName(unreadable)
-        owners = self._followed().select("source_id", "publisher_id").distinct()
+        owners = visited_files(self.visits, self.resolved).select("source_id", "publisher_id").distinct()
         return whole_rejects(dead, "link", F.col("problem"), F.col("url")).unionByName(
             in_files.drop("publisher_id").join(owners, "source_id")
         )
 
-    def _followed(self) -> DataFrame:
-        return self.visits.join(self.resolved.where("problem IS NULL"), "url")
-
 
 def harvest(layout: Layout, sources: Sources, folder: str, store: FileStore | None = None) -> Harvest:
     """Fetch and read a mart's reports, through a file ``store`` if one is given.
@@ -103,8 +88,19 @@ def harvest(layout: Layout, sources: Sources, folder: str, store: FileStore | No
     else:
         files, resolved = answers, take_as_files(answers)
     contents = files.where(succeeded()).selectExpr("url AS source_id", "content")
-    rows = append(decode_workbooks(contents, layout.sheets), f"{folder}/sheet_rows")
-    return Harvest.read(layout, sources.code_lists, visits, resolved, rows)
+    rows = as_unowned(append(decode_workbooks(contents, layout.sheets), f"{folder}/sheet_rows"))
+    readings = checkpoint(layout.readings(rows, sources.code_lists))
+    return Harvest(layout, sources.code_lists, visits, resolved, rows, readings)
+
+
+def as_unowned(rows: DataFrame) -> DataFrame:
+    """Decoded rows made ready for a layout.
+
+    A file belongs to whoever links it, so it is read without a publisher. An empty sheet loses its name, so
+    that it counts as missing, as it does in the archive.
+    """
+    named = F.when(F.col("row_idx").isNotNull(), F.col("sheet_name"))
+    return rows.withColumns({"publisher_id": F.lit(None).cast("bigint"), "sheet_name": named})
 
 
 def count_visits(links: DataFrame, mart: Mart) -> DataFrame:
@@ -115,6 +111,11 @@ def count_visits(links: DataFrame, mart: Mart) -> DataFrame:
     )
 
 
+def visited_files(visits: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The visits that led to a file, each with that file's ``source_id``."""
+    return visits.join(resolved.where("problem IS NULL"), "url")
+
+
 def take_as_files(answers: DataFrame) -> DataFrame:
     """Resolve each url to its own answer, whatever the content type."""
     problem = F.nullif(request_outcome(), F.lit("ok"))

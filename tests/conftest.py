@@ -27,7 +27,7 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def data_dir(request, data_root) -> str:
     """The sample tables, and where present their copy with extra nulls and repeated rows."""
     folder = data_root / request.param
@@ -41,7 +41,7 @@ def code_lists(spark, data_root):
     return read_code_lists(spark, str(data_root / "sf0.001"))
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def make_data(spark, data_root, tmp_path_factory):
     """Builds a data folder from hand-made rows, with the usual code lists."""
     codes = table(str(data_root / "sf0.001"), "code_lists")

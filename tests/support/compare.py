@@ -16,21 +16,26 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def records(frame: DataFrame) -> list[dict]:
-    return frame.toArrow().to_pylist()
+def as_table(frame: DataFrame | pa.Table) -> pa.Table:
+    return frame.toArrow() if isinstance(frame, DataFrame) else frame
 
 
-def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+def records(frame: DataFrame | pa.Table) -> list[dict]:
+    return as_table(frame).to_pylist()
+
+
+def tuples(frame: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order."""
     return sorted((tuple(row[name] for name in columns or row) for row in records(frame)), key=_order)
 
 
-def assert_same_rows(frame: DataFrame, expected: pa.Table | list[dict]) -> None:
+def assert_same_rows(frame: DataFrame | pa.Table, expected: pa.Table | list[dict]) -> None:
+    frame = as_table(frame)
+    columns = frame.column_names
     if isinstance(expected, pa.Table):
-        assert frame.columns == expected.column_names
+        assert columns == expected.column_names
         expected = expected.to_pylist()
-    assert all(set(row) == set(frame.columns) for row in expected[:1])
-    columns = frame.columns
+    assert all(set(row) == set(columns) for row in expected[:1])
     wanted = sorted((tuple(row[name] for name in columns) for row in expected), key=_order)
     found = tuples(frame)
     for got, want in zip(found, wanted):

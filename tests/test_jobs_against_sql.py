@@ -8,6 +8,7 @@ from sheetmart.plans.sites import sql as sites_sql
 from sheetmart.plans.staging import sql as staging_sql
 from sheetmart.plans.warehouse import sql as warehouse_sql
 from sheetmart.streaming import sql as streaming_sql
+from tests.support.ahead import run_ahead
 from tests.support.compare import assert_same_rows, run_sql
 
 STATEMENTS = {
@@ -65,8 +66,13 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    yield from run_ahead(spark, data_dir, STATEMENTS)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_equals_its_sql(spark, data_dir, job):
+def test_job_equals_its_sql(result_of, data_dir, job):
     expected = run_sql(STATEMENTS[job], data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(job(spark, data_dir), expected)
+    assert_same_rows(result_of(job), expected)

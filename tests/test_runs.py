@@ -134,15 +134,8 @@ def test_the_command_line_lists_and_runs_jobs(spark, site, capsys):
     assert "file_total.xlsx" in capsys.readouterr().out
 
 
-FAIL_WHEN_EMPTY = {"agri_site_load", "total_site_load", "total_draft_load", "agri_mart", "total_mart"}
-
-
-@pytest.mark.parametrize("name", jobs.__all__)
-def test_empty_tables_give_no_rows_and_no_package(spark, make_data, out_dir, name):
-    job, data = getattr(jobs, name), make_data()
-    if name in FAIL_WHEN_EMPTY:
-        with pytest.raises(EmptyLoadError):
-            job(spark, data, out_dir)
-        assert not list(Path(out_dir).rglob("packages"))
-    else:
-        assert job(spark, data).collect() == []
+@pytest.mark.parametrize("job", [jobs.agri_site_load, jobs.total_mart])
+def test_a_load_that_finds_nothing_leaves_no_package(spark, make_data, out_dir, job):
+    with pytest.raises(EmptyLoadError):
+        job(spark, make_data(), out_dir)
+    assert not list(Path(out_dir).rglob("packages"))

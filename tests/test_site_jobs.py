@@ -10,9 +10,35 @@ import pytest
 from sheetmart import jobs
 from sheetmart.marts import AGRI, DEFAULT_LOAD_TIME, INDUSTRY, MARTS, TOTAL
 from tests.support import plain
-from tests.support.compare import assert_same_rows
+from tests.support.ahead import run_ahead
+from tests.support.compare import assert_same_rows, tuples
 from tests.support.documents import sample_workbook
 
+SITE_JOBS = [
+    jobs.anchor_links,
+    jobs.card_links,
+    jobs.fetch_reports,
+    jobs.fetch_uncached,
+    jobs.landing_page_targets,
+    jobs.workbook_cells,
+    jobs.workbook_folder_scan,
+    jobs.republished_cell_changes,
+    jobs.read_snapshots,
+    jobs.agri_site_load,
+    jobs.industry_site_load,
+    jobs.total_site_load,
+    jobs.total_draft_load,
+    jobs.agri_draft_export,
+    jobs.industry_draft_export,
+    jobs.monthly_run_all,
+    jobs.incremental_refresh,
+]
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, data_dir):
+    yield from run_ahead(spark, data_dir, SITE_JOBS)
+
 
 def next_package(data_dir, mart):
     return max(row["package_id"] for row in plain.table(data_dir, mart.table)) + 1
@@ -34,16 +60,16 @@ def readable_downloads(data_dir):
     return [(row, sample_workbook(row["content"])) for row in downloads if sample_workbook(row["content"])]
 
 
-def test_anchor_links(spark, data_dir):
+def test_anchor_links(result_of, data_dir):
     expected = plain.links(data_dir, "industry") + plain.links(data_dir, "total")
-    assert_same_rows(jobs.anchor_links(spark, data_dir), without(expected, "file_name"))
+    assert_same_rows(result_of(jobs.anchor_links), without(expected, "file_name"))
 
 
-def test_card_links(spark, data_dir):
-    assert_same_rows(jobs.card_links(spark, data_dir), without(plain.links(data_dir, "agri"), "mart"))
+def test_card_links(result_of, data_dir):
+    assert_same_rows(result_of(jobs.card_links), without(plain.links(data_dir, "agri"), "mart"))
 
 
-def test_fetch_reports(spark, data_dir):
+def test_fetch_reports(result_of, data_dir):
     answers, expected = plain.latest_answers(plain.table(data_dir, "payloads")), []
     for url, count in Counter(link["url"] for mart in MARTS for link in plain.links(data_dir, mart.name)).items():
         answer = answers.get(url) or defaultdict(lambda: None)
@@ -58,10 +84,10 @@ def test_fetch_reports(spark, data_dir):
             "size_bytes": None if content is None else len(content),
             "sha256": None if content is None else hashlib.sha256(content).hexdigest(),
         })
-    assert_same_rows(jobs.fetch_reports(spark, data_dir), expected)
+    assert_same_rows(result_of(jobs.fetch_reports), expected)
 
 
-def test_fetch_uncached(spark, data_dir):
+def test_fetch_uncached(result_of, data_dir):
     payloads, expected = plain.table(data_dir, "payloads"), []
     stored = plain.first_successes([row for row in payloads if row["fetched_at"] < datetime(2025, 7, 1)])
     latest = plain.latest_answers(payloads)
@@ -74,10 +100,10 @@ def test_fetch_uncached(spark, data_dir):
             "fetched_at": copy["fetched_at"],
             "size_bytes": None if copy["content"] is None else len(copy["content"]),
         })
-    assert_same_rows(jobs.fetch_uncached(spark, data_dir), expected)
+    assert_same_rows(result_of(jobs.fetch_uncached), expected)
 
 
-def test_landing_page_targets(spark, data_dir):
+def test_landing_page_targets(result_of, data_dir):
     payloads, expected = plain.table(data_dir, "payloads"), []
     latest = plain.latest_answers(payloads)
     for page in (row for row in payloads if plain.route(row) == "page"):
@@ -88,10 +114,10 @@ def test_landing_page_targets(spark, data_dir):
             "target_response_id": latest[url]["response_id"] if url in latest else None,
             "outcome": "no_link" if url is None else "ok" if plain.is_ok(latest.get(url)) else "failed",
         })
-    assert_same_rows(jobs.landing_page_targets(spark, data_dir), expected)
+    assert_same_rows(result_of(jobs.landing_page_targets), expected)
 
 
-def test_workbook_cells(spark, data_dir):
+def test_workbook_cells(result_of, data_dir):
     expected = [
         {
             "response_id": download["response_id"], "sheet_idx": sheet_idx, "sheet_name": sheet.name,
@@ -105,10 +131,10 @@ def test_workbook_cells(spark, data_dir):
         for row in range(n_rows)
         for col in range(n_cols)
     ]
-    assert_same_rows(jobs.workbook_cells(spark, data_dir), expected)
+    assert_same_rows(result_of(jobs.workbook_cells), expected)
 
 
-def test_workbook_folder_scan(spark, data_dir):
+def test_workbook_folder_scan(result_of, data_dir):
     expected = []
     for row in plain.table(data_dir, "payloads"):
         if plain.is_ok(row) and row["content"] is not None:
@@ -123,10 +149,10 @@ def test_workbook_folder_scan(spark, data_dir):
                 "number_cells": sheets and kinds.count("number"),
             })
     assert {row["outcome"] for row in expected} == {"ok", "unreadable", "empty"}
-    assert_same_rows(jobs.workbook_folder_scan(spark, data_dir), expected)
+    assert_same_rows(result_of(jobs.workbook_folder_scan), expected)
 
 
-def test_republished_cell_changes(spark, data_dir):
+def test_republished_cell_changes(result_of, data_dir):
     last_seen, expected = {}, []
     for download, sheets in readable_downloads(data_dir):
         new = {(sheet.name, *place): text for sheet in sheets for place, (_, text) in sheet.cells.items()}
@@ -142,11 +168,11 @@ def test_republished_cell_changes(spark, data_dir):
             if old.get(place) != new.get(place)
         ]
     assert expected
-    assert_same_rows(jobs.republished_cell_changes(spark, data_dir), expected)
+    assert_same_rows(result_of(jobs.republished_cell_changes), expected)
 
 
-def test_read_snapshots(spark, data_dir):
-    assert_same_rows(jobs.read_snapshots(spark, data_dir), list(plain.snapshot_rows(data_dir).values()))
+def test_read_snapshots(result_of, data_dir):
+    assert_same_rows(result_of(jobs.read_snapshots), list(plain.snapshot_rows(data_dir).values()))
 
 
 @pytest.mark.parametrize(
@@ -159,19 +185,19 @@ def test_read_snapshots(spark, data_dir):
     ],
     ids=["agri", "industry", "total", "total-draft"],
 )
-def test_site_load(spark, data_dir, job, mart, options):
+def test_site_load(result_of, data_dir, job, mart, options):
     figures = plain.site_figures(data_dir, mart.name, **options)
-    assert_same_rows(job(spark, data_dir), as_package(mart, figures, next_package(data_dir, mart)))
+    assert_same_rows(result_of(job), as_package(mart, figures, next_package(data_dir, mart)))
 
 
-def test_agri_draft_export(spark, data_dir):
+def test_agri_draft_export(result_of, data_dir):
     figures = plain.site_figures(data_dir, "agri", plain.first_successes(plain.table(data_dir, "payloads")), draft=True)
-    assert_same_rows(jobs.agri_draft_export(spark, data_dir), as_package(AGRI, figures, 1))
+    assert_same_rows(result_of(jobs.agri_draft_export), as_package(AGRI, figures, 1))
 
 
-def test_industry_draft_export(spark, data_dir):
+def test_industry_draft_export(result_of, data_dir):
     figures = plain.site_figures(data_dir, "industry", draft=True)
-    assert_same_rows(jobs.industry_draft_export(spark, data_dir), as_package(INDUSTRY, figures, 1))
+    assert_same_rows(result_of(jobs.industry_draft_export), as_package(INDUSTRY, figures, 1))
 
 
 def test_change_feed_reports_revisions_once(spark, data_dir, tmp_path):
@@ -190,7 +216,7 @@ def test_change_feed_reports_revisions_once(spark, data_dir, tmp_path):
     assert jobs.total_change_feed(spark, data_dir, str(tmp_path)).count() == 0
 
 
-def test_monthly_run_in_two_sittings_equals_the_three_loads(spark, data_dir):
+def test_monthly_run_in_two_sittings_equals_the_three_loads(result_of, data_dir):
     added = defaultdict(list)
     for mart in MARTS:
         for figure in plain.site_figures(data_dir, mart.name):
@@ -205,13 +231,14 @@ def test_monthly_run_in_two_sittings_equals_the_three_loads(spark, data_dir):
         }
         for (mart, publisher), figures in added.items()
     ]
-    assert_same_rows(jobs.monthly_run_all(spark, data_dir), expected)
+    assert_same_rows(result_of(jobs.monthly_run_all), expected)
 
 
-def test_incremental_refresh_equals_loads_from_the_newest_good_copies(spark, data_dir):
+def test_incremental_refresh_equals_loads_from_the_newest_good_copies(result_of, data_dir):
     kept = plain.latest_answers(list(filter(plain.is_ok, plain.table(data_dir, "payloads"))))
     expected = [{"mart": mart.name, **f} for mart in MARTS for f in plain.site_figures(data_dir, mart.name, kept)]
-    result = jobs.incremental_refresh(spark, data_dir)
-    assert_same_rows(result.drop("package_id"), expected)
-    packages = dict(result.select("mart", "package_id").distinct().collect())
-    assert all(packages[mart.name] >= next_package(data_dir, mart) for mart in MARTS)
+    result = result_of(jobs.incremental_refresh)
+    assert_same_rows(result.drop_columns("package_id"), expected)
+    packages = set(tuples(result, "mart", "package_id"))
+    assert len(packages) == len(MARTS)
+    assert all(dict(packages)[mart.name] >= next_package(data_dir, mart) for mart in MARTS)
