@@ -89,8 +89,8 @@ def database_append_package(
 ) -> DataFrame:
     """Publish the staged economy-wide records to a SQL table as its next package, and read that back.
 
-    A table that is missing or empty first receives the data folder's packages. Without a ``database``, a
-    SQLite file in the output folder serves.
+    Every call adds a package. A table that is missing or empty first receives the data folder's packages.
+    Without a ``database``, a SQLite file in the output folder serves.
     """
     database = database or Database.sqlite(output_folder(spark, out_dir, "database"))
     table = SqlPackageTable(spark, TOTAL, database, table_name)

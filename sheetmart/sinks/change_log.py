@@ -41,7 +41,7 @@ class ChangeLog:
         snapshot and overwrites its own change set, so no change is lost or reported twice. Publishers
         without current rows keep what the old snapshot holds for them.
         """
-        done = [part.label for part in self.snapshots.parts()]
+        done = self._finished_runs()
         run = run or f"check-{len(done) + 1}"
         if run in done:
             return self.changes.read([self.changes.find(run)])
@@ -51,3 +51,9 @@ class ChangeLog:
         absent = previous.join(current.select("publisher_id").distinct(), "publisher_id", "left_anti")
         self.snapshots.write(current.unionByName(absent), run)
         return changes
+
+    def _finished_runs(self) -> list[str]:
+        """The runs up to that of the newest snapshot. Older snapshots are not needed, and may have expired."""
+        saved = self.snapshots.parts()
+        runs = [part.label for part in self.changes.parts()]
+        return runs[: runs.index(saved[-1].label) + 1] if saved else []

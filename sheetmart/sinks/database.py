@@ -3,12 +3,12 @@
 Spark may run a task twice, so every write here is one that can be repeated without storing a row twice.
 """
 
+import dataclasses
 import importlib
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
-from dataclasses import dataclass
 from itertools import repeat
 from typing import Any
 from urllib.parse import urlsplit
@@ -38,12 +38,12 @@ def checked_table_name(name: str) -> str:
     return name
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Database:
     """Connection settings: the client's module, what its ``connect`` takes, and how hard to press on it."""
 
     client: str
-    options: Mapping[str, Any]
+    options: Mapping[str, Any] = dataclasses.field(repr=False)
     connections: int = 8
     batch_size: int = 5000
 

@@ -17,13 +17,12 @@ def export_csv(rows: DataFrame, folder: str) -> DataFrame:
     return StoredTable(rows.sparkSession, folder, rows.schema, CSV).write(rows, "export")
 
 
-def save_files(files: DataFrame, folder: str) -> int:
+def save_files(files: DataFrame, folder: str, subfolders: int = 256) -> int:
     """Write each ``content`` to a file called ``file_name`` and return their number.
 
     Names are hashed into subfolders, so that no listing has to cover them all. A file is written under a
     hidden name first, so a task that dies or runs twice leaves no torn one.
     """
-    subfolders = files.sparkSession.sparkContext.defaultParallelism
     file_system, root = open_folder(folder)
     for subfolder in range(subfolders):
         file_system.create_dir(f"{root}/{subfolder}")

@@ -204,5 +204,8 @@ def test_a_check_that_stops_before_its_snapshot_neither_loses_nor_repeats_change
     log = ChangeLog(spark, TOTAL, out_dir)
     assert log.snapshot().count() == 3
     assert log.check(second, "second").count() == log.check(second, "second").count() == 1
+    # Only the newest snapshot has to be kept.
+    Path(log.snapshots.find("first").path, "_SUCCESS").unlink()
+    assert log.check(second, "first").count() == 3
     log.check(total_rows(spark, total_row(3, 2, 2.0), {**other, "package_id": 3}), "third")
     assert tuples(log.changes.read(), "package_id", "change_kind") == [*[(1, "new")] * 3, (2, "changed"), (3, "new")]
