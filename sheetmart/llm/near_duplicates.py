@@ -53,7 +53,8 @@ def find_near_duplicates(
     kept. Rows that share an id each get a result, and count as one document that any of its texts can link. No
     rows give no rows, and other columns are ignored.
     """
-    least = Fraction(str(threshold))
+    estimate = _estimated_similarity(sketch_size, _least_shared(sketch_size, threshold, miss_probability))
+    exact = _exact_similarity(Fraction(threshold).limit_denominator())
     texts = documents.select(named(doc_id).cast("long").alias("doc_id"), named(text).alias("text"))
 
     def sketch(chunk: pa.Array) -> tuple[list[int], list[bytes], pa.Array]:
@@ -70,7 +71,6 @@ def find_near_duplicates(
     copies = stash(_copies(linkable))
     originals = linkable.join(broadcast_if_small(copies.select("node")), "node", "left_anti").select("node", "values")
 
-    estimate = _estimated_similarity(sketch_size, _least_shared(sketch_size, threshold, miss_probability))
     likely = stash(link_within_groups(_inverted_lists(originals, estimate), estimate, block_rows))
     ends = likely.selectExpr("explode(array(node, other)) AS node")
     involved = linkable.select("node", "doc_id").join(by_shuffle(ends.distinct()), "node")
@@ -78,7 +78,7 @@ def find_near_duplicates(
 
     candidates = texts.join(broadcast_if_small(groups), "doc_id").distinct().withColumnRenamed("doc_id", "node")
     sets = annotate(candidates, "text", ["group", "node"], "values array<long>", whole_sets)
-    links = link_within_groups(sets, _exact_similarity(least), block_rows).union(copies.select("doc_id", "other"))
+    links = link_within_groups(sets, exact, block_rows).union(copies.select("doc_id", "other"))
     return with_components(sketched.select("doc_id", "n_shingles"), links.toDF("doc_id", "other"), "doc_id").selectExpr(
         "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
     )
