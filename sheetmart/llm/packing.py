@@ -5,7 +5,8 @@ down that order counting a gap as plus one and a piece as minus one. As with bra
 the count to the level at which a piece finds it is the piece's successor: the tightest gap that fits and that no
 piece of higher rank has claimed. Gaps then shrink by what they took, and the step repeats for the rest.
 
-Pieces and gaps stay in Spark. Only the number of them of each size, at most twice the capacity, is collected.
+Pieces and gaps stay in Spark, as rows of one table in which a gap has no ``piece`` and a placed piece has an
+``offset``. Only their number per size, at most ``capacity`` rows, is collected.
 """
 
 from functools import reduce
@@ -60,23 +61,22 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     and repeated rows each get a place. A row whose length is null or not from 1 to ``capacity`` gets nulls.
     No rows give no sequences.
     """
-    spark = pieces.sparkSession
-    state = checkpoint(pieces.select(
+    entered = pieces.select(
         F.struct(*map(named, without(pieces.columns, ["sequence_id", "offset"]))).alias("piece"),
         named(length).cast("long").alias("size"),
         F.monotonically_increasing_id().alias("serial"),
-        F.lit(None).cast("long").alias("sequence_id"),
-        F.lit(None).cast("long").alias("offset"),
-    ))
+    )
+    state = checkpoint(_open_for_large(entered, capacity))
     fits = F.coalesce(F.col("size").between(1, capacity), F.lit(False))
-    finished, opened = [state.where(~fits)], 0
+    finished, opened = [state.where(~fits | F.col("offset").isNotNull())], 0
     while True:
         live = state.where(fits & F.col("offset").isNull()).drop("offset")
         waiting, gaps = _count_by_size(live, capacity)
         if not waiting.any():
             return reduce(DataFrame.unionByName, finished).select("piece.*", "sequence_id", "offset")
         needed = sequences_needed(waiting, gaps)
-        fresh = spark.range(opened, opened + needed).selectExpr("id AS sequence_id", f"{capacity}L AS size")
+        numbers = pieces.sparkSession.range(opened, opened + needed)
+        fresh = numbers.selectExpr("2 * id + 1 AS sequence_id", f"{capacity}L AS size")
         opened += needed
         shortest, longest = np.flatnonzero(waiting)[[0, -1]].tolist()
         entrants = live.where(F.col("size") >= shortest).unionByName(fresh, allowMissingColumns=True)
@@ -110,6 +110,19 @@ def sequences_needed(waiting: np.ndarray, gaps: np.ndarray) -> int:
     return int(max(0, -(-excess_from.max() // capacity), *by_number))
 
 
+def _open_for_large(entered: DataFrame, capacity: int) -> DataFrame:
+    """No two pieces over half the capacity can meet, so each starts an even-numbered sequence and leaves a gap."""
+    large, is_gap, size = F.col("size").between(capacity // 2 + 1, capacity), F.col("is_gap"), F.col("size")
+    roles = F.when(large, F.lit([False, True])).otherwise(F.lit([False]))
+    return entered.withColumn("is_gap", F.explode(roles)).select(
+        F.when(~is_gap, F.col("piece")).alias("piece"),
+        F.when(is_gap, capacity - size).otherwise(size).alias("size"),
+        "serial",
+        F.when(large, 2 * F.col("serial")).alias("sequence_id"),
+        F.when(large & ~is_gap, 0).cast("long").alias("offset"),
+    )
+
+
 def _count_by_size(live: DataFrame, capacity: int) -> np.ndarray:
     found = live.groupBy("size").agg(F.count("piece"), F.count("sequence_id")).toArrow()
     sizes, *counts = (column.to_numpy() for column in found.columns)
@@ -123,7 +136,7 @@ def _with_slots(entrants: DataFrame, longest: int) -> DataFrame:
     is_gap = F.col("piece").isNull()
     last_slot = F.when(is_gap, F.greatest(F.floor(F.col("size") / longest) - 1, F.lit(0))).otherwise(0)
     return entrants.withColumn("slot", F.explode(F.sequence(F.lit(0), last_slot))).withColumns({
-        "falling": F.col("slot") * longest - F.col("size"),
+        "falling": -F.col("size"),
         "is_piece": ~is_gap,
         "step": F.when(is_gap, 1).otherwise(-1),
     })
