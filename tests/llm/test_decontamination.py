@@ -37,7 +37,8 @@ def benchmark(spark, items):
 
 def test_the_sample_documents(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in plain.table(data_dir, "documents")]
-    expected = list(brute_force(rows, [(row["item_id"], row["text"]) for row in plain.table(data_dir, "benchmark")], 10))
+    items = [(row["item_id"], row["text"]) for row in plain.table(data_dir, "benchmark")]
+    expected = list(brute_force(rows, items, 10))
     for row in expected:
         ids = row.pop("item_ids")
         row.update(n_items=len(ids), items_sha256=hashlib.sha256(",".join(ids).encode()).hexdigest())
@@ -65,7 +66,8 @@ def test_one_automaton_or_several_equal_brute_force_on_odd_rows(spark):
 
 
 def test_spans_point_into_the_original_and_questions_do_not_run_into_answers(spark):
-    items = frame(spark, [(7, "What is two plus two?", "Four, of course")], "item_id long, question string, answer string")
+    item = 7, "What is two plus two?", "Four, of course"
+    items = frame(spark, [item], "item_id long, question string, answer string")
     texts = ["Größe 😀: WHAT is -- two\nplus two? Hm. four of course.", "plus two four of", "what is", "two"]
     found = find_contamination(documents(spark, enumerate(texts)), items, 3, item_texts=["question", "answer"])
     spans = [[texts[n][span["start"]:span["end"]] for span in row["spans"]] for n, row in enumerate(records(found))]

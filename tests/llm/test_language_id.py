@@ -39,7 +39,8 @@ def test_held_out_sample_documents_get_their_label(spark, data_dir):
 
 def test_the_languages_of_a_mixed_text_and_their_proportions(spark, profiles):
     mixes = [{"bb": 1.0}, {"cc": 0.7, "aa": 0.3}, {"aa": 0.5, "bb": 0.4, "cc": 0.1}, {"aa": 0.97, "bb": 0.03}]
-    texts = [" ".join(prose(9, int(800 * share), LETTERS[name]) for name, share in mix.items()).upper() for mix in mixes]
+    parts = ([prose(9, int(800 * share), LETTERS[name]) for name, share in mix.items()] for mix in mixes)
+    texts = [" ".join(own).upper() for own in parts]
     assert profiles.languages == tuple(LETTERS)
     for mix, row in zip(mixes, records(identify_languages(documents(spark, enumerate(texts)), profiles)), strict=True):
         assert {part["language"]: part["proportion"] for part in row["languages"]} == pytest.approx(mix, abs=0.02)
@@ -49,7 +50,8 @@ def test_the_languages_of_a_mixed_text_and_their_proportions(spark, profiles):
 
 def test_a_language_has_to_earn_its_penalty_and_ties_go_to_the_first():
     spans = np.array([*[[0, -20]] * 9, [-10, 0], [-3, -3]], np.float32)
-    assert select_mixtures(spans, np.array([10, 1]), penalty=2)[0] == pytest.approx(np.array([[0.9, 0.1], [1, 0]]), abs=1e-3)
+    mixtures, _ = select_mixtures(spans, np.array([10, 1]), penalty=2)
+    assert mixtures == pytest.approx(np.array([[0.9, 0.1], [1, 0]]), abs=1e-3)
     mixtures, scores = select_mixtures(spans, np.array([10, 1]), penalty=12)
     assert mixtures.tolist() == [[1, 0], [1, 0]] and scores == pytest.approx([1, 0.5])
 

@@ -19,7 +19,7 @@ def scan(spark, texts, **options):
 
 
 def test_every_template_is_found_inside_a_document_at_its_own_characters(spark):
-    texts = [f"Übung 😀 {prose(n, 40)}\n# {template.text.upper()}\n{prose(n, 9)}" for n, template in enumerate(TEMPLATES)]
+    texts = [f"Übung 😀 {prose(1, 40)}\n# {template.text.upper()}\n{prose(2, 9)}" for template in TEMPLATES]
     for template, text, row in zip(TEMPLATES, texts, scan(spark, texts), strict=True):
         (match,) = row["matches"]
         assert (row["license"], row["category"], row["score"]) == (template.license, template.category, 1)
@@ -49,7 +49,8 @@ def test_the_size_bounds_lose_no_passage_that_brute_force_finds(spark):
     def best_dice(words):
         wanted = set(zip(pattern, pattern[1:]))
         spans = (words[first:end] for end in range(len(words) + 1) for first in range(end))
-        return max(2 * len(own & wanted) / (len(own) + len(wanted)) for span in spans for own in [set(zip(span, span[1:]))])
+        passages = (set(zip(span, span[1:])) for span in spans)
+        return max(2 * len(own & wanted) / (len(own) + len(wanted)) for own in passages)
 
     texts = [["before", *garbled(), "after"] for _ in range(200)]
     found = scan(spark, map(" ".join, texts), templates=[Template("W", "any", " ".join(pattern))], threshold=threshold)

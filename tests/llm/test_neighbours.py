@@ -73,7 +73,8 @@ def test_every_neighbouring_cell_is_listed_once_from_the_cheapest_on():
 def test_earlier_probes_succeed_more_often_and_spare_most_strangers():
     dice = np.random.default_rng(0)
     points = dice.normal(size=(4000, 16))
-    queries, near = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (points, points + dice.normal(0, 0.3, points.shape)))
+    nudged = points + dice.normal(0, 0.3, points.shape)
+    queries, near = (rows / np.linalg.norm(rows, axis=1, keepdims=True) for rows in (points, nudged))
     index = StableHash(16, tables=2, projections=20, probes=64)
     probed = index.probe_sequences(queries)[:, :, None]
     hits = (probed == index.buckets(near)[:, None]).any(axis=2)

@@ -26,7 +26,8 @@ TEXTS = {
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(doc_id, text, "bb" if doc_id == 5 else "aa", "web", 1) for doc_id, text in TEXTS.items()]
-    return frame(spark, [*rows, rows[4], (10, prose(10, 40), None, None, None), (None, prose(11, 40), "aa", "web", 1)], SCHEMA)
+    rows += [rows[4], (10, prose(10, 40), None, None, None), (None, prose(11, 40), "aa", "web", 1)]
+    return frame(spark, rows, SCHEMA)
 
 
 @pytest.fixture(scope="module")

@@ -41,7 +41,8 @@ def test_stripes_are_read_side_by_side_and_metadata_spares_the_rest(spark, out_d
     def rows_scanned(condition):
         found = spark.read.orc(f"{out_dir}/documents").where(condition)
         found.collect()
-        return found._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
 
     rows = [(2 * number, prose(number, 60)) for number in range(4000)]
     layout = {"stripe_bytes": 16 << 10, "rows_per_index_entry": 1000, "bloom_false_positives": 1e-4}
