@@ -53,8 +53,8 @@ def respellings(texts: DataFrame, key: str, text: str) -> DataFrame:
     unchanged = F.array(record(at=0, cut=0, put="", cost=0))
     # Two added characters in a row have no second fork to be found by, so they are cut at every fork.
     double_cuts = gathered(~backwards, fix(2, "", TWO_EDITS))
-    # Texts fan out, which the size of their shuffle does not let Spark foresee, so the task count is fixed.
-    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    # Texts fan out, which the size of their shuffle does not let Spark foresee, so tasks must not be merged.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = texts.selectExpr(key, f"{text} AS text", f"length({text}) AS size").repartition(tasks, key)
     fixes = _forks(texts, key).repartition(tasks, key).groupBy(key).agg(
         F.concat(unchanged, gathered(minority & ~backwards, *undoings), double_cuts).alias("heads"),

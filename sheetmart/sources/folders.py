@@ -1,42 +1,62 @@
 """Reading a folder of downloaded files."""
 
+import os
 from collections.abc import Iterator
-from pathlib import Path
-from urllib.parse import urlsplit
+from functools import reduce
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sheetmart.sinks.stored import stash
 from sheetmart.sources.parsing import parse_each
+from sheetmart.workspace import Place
+
+_ENTRY_FIELDS = "path string, file_name string, size_bytes bigint, is_folder boolean"
+
+# A task gets about this many bytes of files, each counted with the cost of opening it.
+_BYTES_PER_TASK = 32 << 20
+_OPENING_COST_BYTES = 16 << 10
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system behind a path or URI, which tasks can take along, and the folder's path in it."""
-    if urlsplit(folder).scheme in ("", "file"):
-        return fs.LocalFileSystem(), str(Path(folder.removeprefix("file:")).absolute())
-    return fs.FileSystem.from_uri(folder)
+    """The file system that Spark would use for a path, in a form that tasks can take along, and the path in it."""
+    address = Place(SparkSession.active(), folder).address()
+    if address.startswith("file:"):
+        return fs.LocalFileSystem(), address.removeprefix("file:")
+    return fs.FileSystem.from_uri(address)
 
 
 def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """``path``, ``file_name``, ``size_bytes`` and ``content`` of every file with the suffix, at any depth.
 
-    Tasks list the subfolders and Spark then shares the files out. Its ``binaryFile`` source would hold the
-    whole listing in one place, and pass over files of zero bytes without a word.
+    Tasks list the folders, level by level, into a table, and the files are shared out by their sizes. Spark's
+    ``binaryFile`` source would hold the whole listing in memory, and pass over files of zero bytes without a word.
     """
     file_system, root = open_folder(folder)
-    top_level = file_system.get_file_info(fs.FileSelector(root))
-    places = [root, *(entry.path for entry in top_level if entry.type == fs.FileType.Directory)]
-
-    def list_files(place: str) -> Iterator[tuple[str, str, int]]:
-        for entry in file_system.get_file_info(fs.FileSelector(place, recursive=place != root)):
-            if entry.is_file and entry.base_name.endswith(suffix):
-                yield entry.path, entry.base_name, entry.size
+    cores = spark.sparkContext.defaultParallelism
 
     def read(path: str) -> Iterator[tuple[str, bytes]]:
         with file_system.open_input_file(path) as file:
             yield path, file.read()
 
-    to_list = spark.createDataFrame([(place,) for place in places], "place string")
-    listed = parse_each(to_list, "place", list_files, "path string, file_name string, size_bytes bigint")
-    shared_out = listed.repartition(spark.sparkContext.defaultParallelism, "path")
+    levels, folders = [], spark.range(1, numPartitions=1).select(F.lit(root).alias("path"))
+    while not folders.isEmpty():
+        levels.append(stash(parse_each(folders, "path", lambda path: _entries(file_system, path), _ENTRY_FIELDS)))
+        folders = levels[-1].where("is_folder").select("path").repartition(cores, "path")
+
+    files = reduce(DataFrame.union, levels).where(~F.col("is_folder") & F.col("file_name").endswith(suffix))
+    work = files.agg(F.sum(F.col("size_bytes") + _OPENING_COST_BYTES)).first()[0] or 0
+    shared_out = files.drop("is_folder").repartition(max(cores, work // _BYTES_PER_TASK), "path")
     return parse_each(shared_out, "path", read, "path string, content binary", batch_size=32)
+
+
+def _entries(file_system: fs.FileSystem, folder: str) -> Iterator[tuple[str, str, int | None, bool]]:
+    """What a folder holds directly. A mounted one is read entry by entry; Arrow lists any other in one call."""
+    if isinstance(file_system, fs.LocalFileSystem):
+        found = (file_system.get_file_info(entry.path) for entry in os.scandir(folder))
+    else:
+        found = file_system.get_file_info(fs.FileSelector(folder))
+    for entry in found:
+        if entry.type in (fs.FileType.File, fs.FileType.Directory):
+            yield entry.path, entry.base_name, entry.size, not entry.is_file

@@ -9,6 +9,8 @@ from sheetmart.operators.grid import SheetName
 from sheetmart.sources.parsing import parse_each
 from sheetmart.sources.xlsx import ROW_FIELDS, workbook_rows
 
+_CELLS_PER_BAND = 1 << 16
+
 
 def decode_workbooks(files: DataFrame, sheets: Sequence[SheetName] | None = None) -> DataFrame:
     """Replace each file's ``content`` by its sheet rows, from all sheets or only from the named ones.
@@ -26,9 +28,23 @@ def decode_workbooks(files: DataFrame, sheets: Sequence[SheetName] | None = None
 
 
 def to_cells(rows: DataFrame, *keys: str) -> DataFrame:
-    """Decoded rows as one record per position, blanks included, from A1 to the last filled row and column."""
+    """Stored rows as one record per position, blanks included, from A1 to the last filled row and column.
+
+    A row brings the blank rows above it. Where those are many, they are cut into bands that other tasks fill.
+    """
+    band = f"int({_CELLS_PER_BAND} div greatest(n_cols, 1))"
+    top = "row_idx - blank_rows_above"
+    near = rows.selectExpr("*", f"greatest({top}, row_idx - {band}) AS first_row", "row_idx AS last_row")
+    far = (
+        rows.where(f"blank_rows_above > {band}")
+        .drop("kinds", "texts")
+        .withColumn("last_row", F.expr(f"explode(sequence(row_idx - {band} - 1, {top}, -{band}))"))
+        .withColumn("first_row", F.expr(f"greatest({top}, last_row - {band} + 1)"))
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    )
     return (
-        rows.withColumn("position", F.expr("explode(sequence(row_idx - blank_rows_above, row_idx))"))
+        near.unionByName(far, allowMissingColumns=True)
+        .withColumn("position", F.expr("explode(sequence(first_row, last_row))"))
         .withColumn("col_idx", F.expr("explode(sequence(0, n_cols - 1))"))
         .selectExpr(
             *keys,

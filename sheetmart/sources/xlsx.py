@@ -4,9 +4,11 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Callable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
 from functools import cache
+from itertools import chain
 from xml.etree.ElementTree import Element, fromstring, iterparse
 
 # Texts that stand for a missing value; such cells are blank.
@@ -28,54 +30,72 @@ ROW_FIELDS = (
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[(?![hms]+\])[^\]]*\]|[\\_*].', re.IGNORECASE)
 _BLANK = (None, None)
 
-# Parsing a sheet whole is faster; larger ones are parsed row by row to spare memory.
+# A small workbook is parsed once, whole. A larger one is parsed twice, row by row, and never held.
 _PARSE_WHOLE_BYTES = 8 << 20
 
+Cells = dict[int, tuple[str, str]]
 
-def workbook_rows(content: bytes | None, wanted: Callable[[str], bool]) -> list[tuple]:
+
+def workbook_rows(content: bytes | None, wanted: Callable[[str], bool]) -> Iterator[tuple]:
     """Records of ``ROW_FIELDS``: one per non-blank row of each wanted sheet.
 
-    A sheet that is empty or not wanted gives one record without a row. An unreadable file gives nothing but
-    one record with an ``error``, however far the reading got.
+    A sheet that is empty or not wanted gives one record without a row. An unreadable file, or one that does not
+    fit in memory even so, gives nothing but one record with an ``error``: all is checked before the first row.
     """
     try:
-        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-            return list(_Workbook(archive).records(wanted))
-    except MemoryError:
-        raise
+        sheets = _Workbook(zipfile.ZipFile(io.BytesIO(content or b""))).checked_sheets(wanted)
     except Exception as failure:
         # Damage shows up as almost any exception, from the archive, the decompressor or the XML parser.
-        return [(None,) * 8 + (f"{type(failure).__name__}: {failure}",)]
+        return iter([(None,) * 8 + (f"{type(failure).__name__}: {failure}",)])
+    return chain.from_iterable(_sheet_records(sheet_idx, *sheet) for sheet_idx, sheet in enumerate(sheets))
+
+
+def _sheet_records(
+    sheet_idx: int, name: str, outline: dict[int, tuple[int, int]], rows: Iterable[tuple[int, Cells]]
+) -> Iterator[tuple]:
+    size = max(outline, default=-1) + 1, max((width for _, width in outline.values()), default=0)
+    filled = [-1, *sorted(outline)]
+    for place, (row_idx, cells) in enumerate(rows):
+        last_place, width = outline[row_idx]
+        if place == last_place:
+            kinds, texts = zip(*(cells.get(col_idx, _BLANK) for col_idx in range(width)))
+            blank_rows = row_idx - filled[bisect_left(filled, row_idx) - 1] - 1
+            yield sheet_idx, name, *size, row_idx, blank_rows, kinds, texts, None
+    if not outline:
+        yield sheet_idx, name, *size, None, None, None, None, None
 
 
 class _Workbook:
     def __init__(self, archive: zipfile.ZipFile):
         self._archive = archive
+        self._is_small = sum(member.file_size for member in archive.infolist()) <= _PARSE_WHOLE_BYTES
         self._column_index = cache(_column_index)
         main = self._related("")["officeDocument"]
         self._parts = self._related(main)
         self._root = fromstring(archive.read(main))
         self._ns = self._root.tag.removesuffix("workbook")
         self._from_1904 = any(item.get("date1904") in ("1", "true") for item in self._root.findall("{*}workbookPr"))
-        self._strings = list(map(self._joined_text, self._optional_part("sharedStrings").findall(self._ns + "si")))
+        strings = self._parts.get("sharedStrings")
+        self._strings = list(map(self._joined_text, self._elements(strings, "si"))) if strings else []
         self._date_styles = _date_styles(self._optional_part("styles"))
 
-    def records(self, wanted: Callable[[str], bool]) -> Iterator[tuple]:
-        sheets = self._root.findall("{*}sheets/{*}sheet")
-        if not sheets:
-            raise ValueError("the archive holds no sheets")
-        for sheet_idx, sheet in enumerate(sheets):
+    def checked_sheets(self, wanted: Callable[[str], bool]) -> list[tuple]:
+        """Each sheet's name, the place in the file and the width of each filled row, and those rows."""
+        checked = []
+        for sheet in self._root.findall("{*}sheets/{*}sheet"):
             name = sheet.attrib["name"]
             (part,) = (self._parts[value] for key, value in sheet.items() if key.endswith("}id"))
-            rows = self._filled_rows(part) if wanted(name) else {}
-            size = (max(rows, default=-1) + 1, max(map(max, rows.values()), default=-1) + 1)
-            above = -1
-            for row_idx, cells in sorted(rows.items()):
-                kinds, texts = zip(*(cells.get(col_idx, _BLANK) for col_idx in range(max(cells) + 1)))
-                yield sheet_idx, name, *size, row_idx, row_idx - above - 1, kinds, texts, None
-                above = row_idx
-            if not rows:
-                yield sheet_idx, name, *size, None, None, None, None, None
+            if not wanted(name):
+                rows = again = ()
+            elif self._is_small:
+                rows = again = list(self._filled_rows(part))
+            else:
+                rows, again = self._filled_rows(part), self._filled_rows(part)
+            outline = {row_idx: (place, max(cells) + 1) for place, (row_idx, cells) in enumerate(rows)}
+            checked.append((name, outline, again))
+        if not checked:
+            raise ValueError("the archive holds no sheets")
+        return checked
 
     def _related(self, part: str) -> dict[str, str]:
         """The archive members that a part refers to, both by the relation's id and by its kind."""
@@ -89,15 +109,19 @@ class _Workbook:
     def _optional_part(self, kind: str) -> Element:
         return fromstring(self._archive.read(self._parts[kind])) if kind in self._parts else Element(kind)
 
-    def _row_elements(self, part: str) -> Iterator[Element]:
-        tag = self._ns + "row"
-        if self._archive.getinfo(part).file_size <= _PARSE_WHOLE_BYTES:
-            return fromstring(self._archive.read(part)).iter(tag)
-        return (element for _, element in iterparse(self._archive.open(part)) if element.tag == tag)
-
-    def _filled_rows(self, part: str) -> dict[int, dict[int, tuple[str, str]]]:
-        rows, row_idx = {}, -1
-        for row in self._row_elements(part):
+    def _elements(self, part: str, name: str) -> Iterator[Element]:
+        tag = self._ns + name
+        if self._is_small:
+            yield from fromstring(self._archive.read(part)).iter(tag)
+            return
+        for _, element in iterparse(self._archive.open(part)):
+            if element.tag == tag:
+                yield element
+                element.clear()
+
+    def _filled_rows(self, part: str) -> Iterator[tuple[int, Cells]]:
+        row_idx = -1
+        for row in self._elements(part, "row"):
             row_idx, col_idx, cells = int(row.get("r", row_idx + 2)) - 1, -1, {}
             for cell in row:
                 address = cell.get("r")
@@ -107,9 +131,7 @@ class _Workbook:
             if cells:
                 if not (0 <= row_idx < MAX_ROWS and 0 <= min(cells) and max(cells) < MAX_COLUMNS):
                     raise ValueError(f"a cell of row {row_idx + 1} lies outside any sheet")
-                rows[row_idx] = cells
-            row.clear()
-        return rows
+                yield row_idx, cells
 
     def _value(self, cell: Element) -> tuple[str, str] | None:
         """A cell's kind and text, or None if it is blank."""

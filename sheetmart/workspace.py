@@ -9,6 +9,39 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class Place:
+    """A file or folder as Spark sees it, on whatever file system Hadoop finds behind the path."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/") or path
+        self._spark = spark
+        self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._file_system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def address(self) -> str:
+        """The absolute path with its scheme."""
+        return self._file_system.makeQualified(self._handle).toString()
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._handle)
+
+    def size(self) -> int:
+        return self._file_system.getContentSummary(self._handle).getLength()
+
+    def create(self) -> None:
+        self._file_system.mkdirs(self._handle)
+
+    def beside(self, purpose: str) -> "Place":
+        """An unused place in the neighbouring folder ``<path>_<purpose>``."""
+        return Place(self._spark, f"{self.path}_{purpose}/{uuid.uuid4().hex}")
+
+    def move_to(self, target: "Place") -> None:
+        """Rename this place. Nothing that is at the target is ever replaced."""
+        self._file_system.mkdirs(target._handle.getParent())
+        if target.exists() or not self._file_system.rename(self._handle, target._handle):
+            raise OSError(f"Could not move {self.path} to {target.path}.")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may do without the setting."""
     context = spark.sparkContext
