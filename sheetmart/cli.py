@@ -21,7 +21,7 @@ from sheetmart.sinks.database import Database, SqlPackageTable
 from sheetmart.sinks.jdbc import JdbcPackageTable
 from sheetmart.sinks.packages import PackageTable, open_packages
 from sheetmart.sources.downloads import download
-from sheetmart.sources.sites import LiveSites
+from sheetmart.sources.sites import LISTING, TIMEOUTS, LiveSites
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -53,8 +53,8 @@ def _run_month(arguments: argparse.Namespace) -> int:
     spark = _session(arguments)
     sources = Sources.recorded(spark, arguments.data)
     if arguments.live:
-        sites = LiveSites(arguments.timeout)
-        listings = download(sources.pages, sites, f"{arguments.out}/listing_answers")
+        sites = LiveSites(dict(zip(TIMEOUTS, arguments.timeouts)))
+        listings = download(sources.pages, sites, f"{arguments.out}/listing_answers", LISTING)
         sources = replace(sources, pages=refreshed_pages(sources.pages, listings), sites=sites)
     tables = [_package_table(spark, arguments, mart) for mart in MARTS if mart.name in arguments.marts]
     outcomes = run_month(sources, tables, arguments.load_time, arguments.out)
@@ -102,7 +102,14 @@ def _parser() -> argparse.ArgumentParser:
     monthly.add_argument("--out", required=True, help="folder for packages, downloads, rejects and the run log")
     monthly.add_argument("--marts", nargs="+", choices=names, default=names)
     monthly.add_argument("--live", action="store_true", help="ask the sites, not the recorded answers")
-    monthly.add_argument("--timeout", type=float, default=30.0, help="seconds per live request")
+    monthly.add_argument(
+        "--timeouts",
+        type=float,
+        nargs=len(TIMEOUTS),
+        default=list(TIMEOUTS.values()),
+        metavar=tuple(map(str.upper, TIMEOUTS)),
+        help="seconds per live request in each stage",
+    )
     monthly.add_argument("--warehouse", help="JSON file with the settings of a SQL warehouse to publish to")
     monthly.set_defaults(command=_run_month)
     return parser

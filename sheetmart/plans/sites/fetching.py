@@ -11,9 +11,10 @@ from sheetmart.functions.web import request_outcome, route, succeeded
 from sheetmart.marts import AGRI, DEFAULT_LOAD_TIME, MARTS
 from sheetmart.operators.ordered import sliced, with_previous, with_running_sum
 from sheetmart.plans.sites.discovery import read_listing_pages
+from sheetmart.sources.charsets import page_text
 from sheetmart.sources.downloads import FileStore, download
 from sheetmart.sources.links import landing_targets, report_links
-from sheetmart.sources.sites import FETCH_ORDER, LiveSites, RecordedSites, Sites, earliest_successes
+from sheetmart.sources.sites import FETCH_ORDER, LANDING_TARGET, LISTING, REPORT, LiveSites, RecordedSites, Sites
 from sheetmart.sources.tables import read_table
 from sheetmart.workspace import checkpoint, output_folder
 
@@ -51,10 +52,10 @@ def fetch_uncached(
         store = FileStore(spark, f"{folder}/files", day=load_time.date())
     else:
         before_today = payloads.where(F.col("fetched_at") < wall_clock(datetime.combine(load_time, time.min)))
-        store = FileStore(spark, f"{folder}/files", earlier=earliest_successes(before_today))
+        store = FileStore(spark, f"{folder}/files", earlier=before_today)
 
     urls = checkpoint(report_links(read_listing_pages(spark, data_dir), [AGRI]).select("url").distinct())
-    answers = store.fetch(urls, sites or RecordedSites(payloads), f"{folder}/answers")
+    answers = store.fetch(urls, sites or RecordedSites(payloads))
     copy = {"response_id": F.col("response_id"), "fetched_at": F.col("fetched_at"), "size_bytes": _size()}
     return answers.select(
         "url",
@@ -73,22 +74,29 @@ def live_site_crawl(
     """
     folder = f"{output_folder(spark, out_dir, 'crawl')}/answers"
     stored, sites = read_table(spark, data_dir, "listing_pages"), sites or LiveSites()
-    listings = download(stored, sites, folder)
+    listings = download(stored, sites, folder, LISTING)
     reports = download(report_links(refreshed_pages(stored, listings), MARTS), sites, folder)
     targets = landing_targets(reports.where(route() == "page"), "url").selectExpr("target_url AS url")
-    files = download(targets.join(reports.select("url"), "url", "left_anti"), sites, folder)
-    stages = {"listing": listings, "report": reports, "landing_target": files}
+    files = download(targets.join(reports.select("url"), "url", "left_anti"), sites, folder, LANDING_TARGET)
+    stages = {LISTING: listings, REPORT: reports, LANDING_TARGET: files}
     summaries = (_summaries(answers).select(F.lit(stage).alias("stage"), "*") for stage, answers in stages.items())
     return reduce(DataFrame.unionByName, summaries).drop("response_id")
 
 
+def recorded_site_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rehearse the whole crawl without a network, on the recorded answers for listing pages and reports."""
+    sites = RecordedSites(read_table(spark, data_dir, "payloads"), read_table(spark, data_dir, "listing_responses"))
+    return live_site_crawl(spark, data_dir, out_dir, sites)
+
+
 def refreshed_pages(pages: DataFrame, answers: DataFrame) -> DataFrame:
-    """The listing pages with the status and html of a fresh answer, wherever one came."""
-    fresh = answers.where("status IS NOT NULL").selectExpr(
-        "url", "status AS fresh_status", "make_valid_utf8(string(content)) AS fresh_html"
+    """The listing pages with the status and html of a fresh answer. One that gave none is marked ``stale``."""
+    fresh = answers.where("status IS NOT NULL").select(
+        "url", F.col("status").alias("fresh_status"), page_text("content", "content_type").alias("fresh_html")
     )
     newest = {name: F.expr(f"nvl2(fresh_status, fresh_{name}, {name})") for name in ("status", "html")}
-    return pages.join(fresh, "url", "left").withColumns(newest).select(pages.columns)
+    stale = F.isnull("fresh_status").alias("stale")
+    return pages.join(fresh, "url", "left").withColumns(newest).select(*pages.drop("stale").columns, stale)
 
 
 def download_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,45 +1,51 @@
 """Downloading: every answer is stored before it is used, so no recomputation asks a site twice."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmart.functions.web import cache_file_name, succeeded
-from sheetmart.sinks.stored import StoredTable, append
-from sheetmart.sources.sites import ANSWER_COLUMNS, ANSWER_SCHEMA, Sites
+from sheetmart.sinks.stored import StoredTable, append, stash
+from sheetmart.sources.sites import ANSWER_COLUMNS, ANSWER_SCHEMA, REPORT, Sites, recorded_answers
 
+_CATALOGUE_SCHEMA = "url string, download string, file_name string"
 
-def download(urls: DataFrame, sites: Sites, folder: str) -> DataFrame:
+
+def download(urls: DataFrame, sites: Sites, folder: str, stage: str = REPORT) -> DataFrame:
     """Request each distinct url once, add answers and failures to the table in a folder, and return them."""
-    return append(sites.request(urls), folder)
+    return append(sites.request(urls, stage), folder)
 
 
 class FileStore:
     """Successful downloads by url. With a ``day``, only copies stored for that day count; else none expires.
 
-    ``earlier`` holds one copy per url that the store starts with. These are read where they lie.
+    Every answer is written once, to a log. A catalogue lists the successes among them, under their file names.
+    The store starts with each url's first success among the ``earlier`` answers, which are read where they lie.
     """
 
     def __init__(self, spark: SparkSession, folder: str, day: date | None = None, earlier: DataFrame | None = None):
-        self._table = StoredTable(spark, folder, f"{ANSWER_SCHEMA}, file_name string, stored_for date")
+        folder = f"{folder}/{day or 'lasting'}"
+        self.log = StoredTable(spark, f"{folder}/answers", f"{ANSWER_SCHEMA}, download string")
+        self.catalogue = StoredTable(spark, f"{folder}/catalogue", _CATALOGUE_SCHEMA)
         self._day = day
         self._earlier = earlier
 
-    def copies(self) -> DataFrame:
-        own = self._table.read().where(F.col("stored_for").eqNullSafe(self._day)).select(ANSWER_COLUMNS)
-        if self._earlier is None:
-            return own
-        return own.unionByName(self._earlier.select(ANSWER_COLUMNS).join(own.select("url"), "url", "left_anti"))
-
-    def fetch(self, urls: DataFrame, sites: Sites, log_folder: str) -> DataFrame:
-        """One answer per distinct url, requested only if the store lacks it; ``cached`` tells which.
-
-        The log gets every new answer, the store only the successes.
-        """
-        wanted, held = urls.select("url").distinct(), self.copies()
-        requested = download(wanted.join(held.select("url"), "url", "left_anti"), sites, log_folder)
-        stamps = {"file_name": cache_file_name(F.col("url"), self._day), "stored_for": F.lit(self._day).cast("date")}
-        self._table.write(requested.where(succeeded()).withColumns(stamps))
-        cached = held.join(wanted, "url", "left_semi").withColumn("cached", F.lit(True))
-        return cached.unionByName(requested.withColumn("cached", F.lit(False)))
+    def fetch(self, urls: DataFrame, sites: Sites, stage: str = REPORT) -> DataFrame:
+        """One answer per distinct url, requested only if the store lacks it; ``cached`` tells which."""
+        missing, cached = urls.select("url").distinct(), self.log.read([]).select(ANSWER_COLUMNS)
+        if self.catalogue.parts():
+            listed = stash(self.catalogue.read().join(missing, "url", "left_semi"))
+            cached = self.log.read().join(listed, ["url", "download"], "left_semi").select(ANSWER_COLUMNS)
+            missing = missing.join(listed, "url", "left_anti")
+        if self._earlier is not None:
+            successes = self._earlier.where(succeeded())
+            cached = cached.unionByName(recorded_answers(successes, missing, newest=False).where(succeeded()))
+            missing = missing.join(successes.select("url").distinct(), "url", "left_anti")
+
+        requested = self.log.write(sites.request(missing, stage).withColumn("download", F.lit(uuid.uuid4().hex)))
+        file_name = cache_file_name(F.col("url"), self._day).alias("file_name")
+        self.catalogue.write(requested.where(succeeded()).select("url", "download", file_name))
+        fresh = requested.select(*ANSWER_COLUMNS, F.lit(False).alias("cached"))
+        return cached.withColumn("cached", F.lit(True)).unionByName(fresh)

@@ -1,27 +1,32 @@
 """Where answers to requests come from: the live sites, or a recording of them."""
 
 import time
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from http.client import HTTPException
+from itertools import batched
 from typing import Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
 from urllib.request import Request, urlopen
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from sheetmart.functions.web import succeeded
-from sheetmart.sources.parsing import parse_each
+from sheetmart.sinks.stored import stash
 
 ANSWER_SCHEMA = (
     "url string, response_id bigint, site_root string, fetched_at timestamp_ntz, status int, "
     "content_type string, content_disposition string, content binary, error string"
 )
-ANSWER_COLUMNS = [field.split()[0] for field in ANSWER_SCHEMA.split(",")]
+ANSWER_COLUMNS = [column.split()[0] for column in ANSWER_SCHEMA.split(",")]
 
 # The order in which a url's answers came; two may fall in the same second.
 FETCH_ORDER = ("fetched_at", "response_id")
@@ -29,11 +34,15 @@ FETCH_ORDER = ("fetched_at", "response_id")
 # Status, content type, content disposition and body.
 Reply = tuple[int, str | None, str | None, bytes]
 
+# The stages of a crawl, and how many seconds a request may take in each.
+LISTING, REPORT, LANDING_TARGET = "listing", "report", "landing_target"
+TIMEOUTS = {LISTING: 10.0, REPORT: 20.0, LANDING_TARGET: 30.0}
+
 _CHUNK_BYTES = 1 << 20
 
 
 class Sites(Protocol):
-    def request(self, urls: DataFrame) -> DataFrame:
+    def request(self, urls: DataFrame, stage: str = REPORT) -> DataFrame:
         """One row of ``ANSWER_SCHEMA`` for each distinct ``url``. A failure is a row like any other.
 
         Every action on the result may request the urls again, so store it before using it.
@@ -41,29 +50,46 @@ class Sites(Protocol):
 
 
 def newest_answers(payloads: DataFrame) -> DataFrame:
-    return _one_per_url(payloads, newest=True)
+    # Spark applies the limit before the shuffle too, so a task sends at most one row per url.
+    by_time = Window.partitionBy("url").orderBy(*map(F.desc, FETCH_ORDER))
+    return payloads.withColumn("place", F.row_number().over(by_time)).where("place = 1").drop("place")
 
 
-def earliest_successes(payloads: DataFrame) -> DataFrame:
-    return _one_per_url(payloads.where(succeeded()), newest=False)
+def choose_answers(payloads: DataFrame, urls: DataFrame, newest: bool = True) -> DataFrame:
+    """For each distinct url, the ``response_id`` of its newest or its earliest recorded answer, or null."""
+    choose = F.max_by if newest else F.min_by
+    chosen = payloads.groupBy("url").agg(choose("response_id", F.struct(*FETCH_ORDER)).alias("response_id"))
+    return urls.select("url").distinct().join(chosen, "url", "left")
 
 
-def _one_per_url(payloads: DataFrame, newest: bool) -> DataFrame:
-    # Spark applies the limit before the shuffle too, so a task sends at most one body per url.
-    direction = F.desc if newest else F.asc
-    by_time = Window.partitionBy("url").orderBy(*map(direction, FETCH_ORDER))
-    return payloads.withColumn("place", F.row_number().over(by_time)).where("place = 1").drop("place")
+def recorded_answers(payloads: DataFrame, urls: DataFrame, newest: bool = True) -> DataFrame:
+    """The answers of ``choose_answers`` in full. Stored, the choice has a known size and can filter the scan."""
+    chosen = stash(choose_answers(payloads, urls, newest))
+    known = payloads.join(chosen.select("response_id"), "response_id", "left_semi")
+    return known.unionByName(chosen.where("response_id IS NULL"), allowMissingColumns=True).select(ANSWER_COLUMNS)
 
 
 @dataclass(frozen=True)
 class RecordedSites:
-    """Each url answers with the latest row recorded for it, even if an earlier one succeeded."""
+    """Each url answers with the latest row recorded for it, even if an earlier one succeeded.
+
+    Listing pages answer from ``listings``, if given; one whose ``wait_ms`` exceeds the timeout gives no answer.
+    """
 
     payloads: DataFrame
+    listings: DataFrame | None = None
 
-    def request(self, urls: DataFrame) -> DataFrame:
-        answers = urls.select("url").distinct().join(newest_answers(self.payloads), "url", "left")
-        return answers.select(*ANSWER_COLUMNS)
+    def request(self, urls: DataFrame, stage: str = REPORT) -> DataFrame:
+        if stage != LISTING or self.listings is None:
+            return recorded_answers(self.payloads, urls)
+        late = F.col("wait_ms") > 1000 * TIMEOUTS[stage]
+        heard = self.listings.withColumns({
+            **{name: F.when(late, None).otherwise(F.col(name)) for name in ("status", "content_type", "content")},
+            "error": F.when(late, "TimeoutError").otherwise(F.col("error")),
+            "site_root": _site_root(),
+            "content_disposition": F.lit(None).cast("string"),
+        })
+        return recorded_answers(heard, urls)
 
 
 def http_get(url: str, timeout: float) -> Reply:
@@ -89,29 +115,47 @@ def http_get(url: str, timeout: float) -> Reply:
 class LiveSites:
     """Requests made by the executors.
 
-    A site's urls are dealt into ``connections_per_site`` lanes and each task makes one request at a time,
-    which bounds the load on any site while different sites are fetched side by side.
+    A site's urls are dealt into ``connections_per_site`` lanes, and a lane makes one request at a time, which
+    bounds the load on any site. A task has about ``urls_per_task`` urls, so losing one repeats little, and serves
+    up to ``threads`` of its lanes at once.
     """
 
-    timeout: float = 30.0
+    timeouts: Mapping[str, float] = field(default_factory=TIMEOUTS.copy)
     connections_per_site: int = 8
+    threads: int = 8
+    urls_per_task: int = 256
     transport: Callable[[str, float], Reply] = http_get
 
-    def request(self, urls: DataFrame) -> DataFrame:
-        transport, timeout = self.transport, self.timeout
+    def request(self, urls: DataFrame, stage: str = REPORT) -> DataFrame:
+        transport, timeout, threads = self.transport, self.timeouts[stage], self.threads
+        schema = to_arrow_schema(StructType.fromDDL(ANSWER_SCHEMA))
 
-        def ask(url: str) -> Iterator[tuple]:
-            asked_at = datetime.now(timezone.utc).replace(tzinfo=None)
+        def ask(request: dict) -> dict:
+            asked = {**request, "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)}
             try:
-                yield asked_at, *transport(url, timeout), None
+                reply = transport(request["url"], timeout)
             except (OSError, HTTPException, ValueError) as failure:
-                yield asked_at, None, None, None, None, f"{type(failure).__name__}: {failure}"
-
-        wanted = urls.select("url").distinct().selectExpr(
-            "url", "url AS address", "regexp_extract(url, '^[^/]*//[^/?#]*', 0) AS site_root"
-        )
-        lane = F.pmod(F.xxhash64("url"), F.lit(self.connections_per_site))
-        lanes = wanted.repartition(urls.sparkSession.sparkContext.defaultParallelism, "site_root", lane)
-        fields = ANSWER_SCHEMA[ANSWER_SCHEMA.index("fetched_at"):]
-        answers = parse_each(lanes, "address", ask, fields, batch_size=8)
-        return answers.withColumn("response_id", F.xxhash64("url", "fetched_at")).select(*ANSWER_COLUMNS)
+                return {**asked, "error": f"{type(failure).__name__}: {failure}"}
+            return {**asked, **dict(zip(("status", "content_type", "content_disposition", "content"), reply))}
+
+        def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            requests = (request for batch in batches for request in batch.to_pylist())
+            with ThreadPoolExecutor(threads) as pool:
+                # Taking a few requests at a time bounds the bodies held in memory.
+                for some in batched(requests, 4 * threads):
+                    lanes = defaultdict(list)
+                    for request in some:
+                        lanes[request["site_root"], request["lane"]].append(request)
+                    for answers in pool.map(lambda lane: list(map(ask, lane)), lanes.values()):
+                        yield pa.RecordBatch.from_pylist(answers, schema)
+
+        lot = F.xxhash64("url")
+        placement = {"site_root": _site_root(), "lane": F.pmod(lot, F.lit(self.connections_per_site))}
+        wanted = stash(urls.select("url").distinct().withColumns(placement))
+        tasks = max(urls.sparkSession.sparkContext.defaultParallelism, wanted.count() // self.urls_per_task)
+        shares = wanted.repartition(tasks, "site_root", "lane").sortWithinPartitions(lot)
+        return shares.mapInArrow(ask_all, ANSWER_SCHEMA).withColumn("response_id", F.xxhash64("url", "fetched_at"))
+
+
+def _site_root() -> Column:
+    return F.regexp_extract("url", "^[^/]*//[^/?#]*", 0)

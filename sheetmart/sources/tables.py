@@ -5,6 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetmart.marts import MARTS
 
+_CELLS = (
+    "source_id bigint, publisher_id bigint, mart string, sheet_idx int, sheet_name string, row_idx int, "
+    "col_idx int, kind string, text string, num double, n_rows int, n_cols int"
+)
+
 SCHEMAS = {
     "listing_pages": (
         "listing_id bigint, publisher_id bigint, site_root string, rubric int, url string, status int, "
@@ -14,10 +19,12 @@ SCHEMAS = {
         "response_id bigint, publisher_id bigint, site_root string, url string, fetched_at timestamp_ntz, "
         "status int, content_type string, content_disposition string, content binary, error string"
     ),
-    "sheet_cells": (
-        "source_id bigint, publisher_id bigint, mart string, sheet_idx int, sheet_name string, row_idx int, "
-        "col_idx int, kind string, text string, num double, n_rows int, n_cols int"
+    "listing_responses": (
+        "response_id bigint, publisher_id bigint, url string, fetched_at timestamp_ntz, wait_ms int, status int, "
+        "content_type string, content binary, error string"
     ),
+    "sheet_cells": _CELLS,
+    "drifted_cells": _CELLS,
     "staged_records": (
         "record_id bigint, publisher_id bigint, mart string, source_id bigint, col_idx int, type int, "
         "type_description string, period date, amount double, rate double, published_at timestamp_ntz, "
