@@ -6,16 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.functions.literals import lookup
-from sheetmart.functions.numbers import cents, local_number, round_scaled
+from sheetmart.functions.numbers import cents, local_number, round_exact, round_scaled
 from sheetmart.functions.periods import MONTHS_IN_YEAR, named_period
 from sheetmart.functions.text import squeeze
-from sheetmart.layouts.base import Layout
-from sheetmart.marts import AGRI, FIGURE_COLUMNS, TOTAL_TYPE
+from sheetmart.layouts.base import Layout, traced_cell
+from sheetmart.marts import AGRI, FIGURE_KEY, TOTAL_TYPE
 from sheetmart.operators import grid
 from sheetmart.operators.derive import derive
 from sheetmart.operators.precedence import keep_first, keep_last
 from sheetmart.operators.quarantine import fault
-from sheetmart.operators.rollups import with_totals, with_years
+from sheetmart.operators.rollups import in_both_grains, with_totals, with_years
 from sheetmart.sources.codes import CodeLists
 
 # Where things stand in the report.
@@ -73,7 +73,10 @@ class AgriLayout(Layout):
     def period(self, label: Column) -> Column:
         return named_period(label)
 
-    def readings(self, rows: DataFrame, code_lists: CodeLists) -> DataFrame:
+    def row_keywords(self, code_lists: CodeLists) -> list[str]:
+        return [ROW_KEYWORD]
+
+    def traced_readings(self, rows: DataFrame, code_lists: CodeLists) -> DataFrame:
         columns = headers(
             rows,
             F.col("sector.row_idx"),
@@ -89,19 +92,18 @@ class AgriLayout(Layout):
             counting_columns(columns, code_lists)
             .withColumn("amount", F.when(~missing_row, number))
             .withColumn("faults", F.array(problem))
-            .select("source_id", "publisher_id", "col_idx", "period", "type", "amount", "faults")
+            .withColumn("cells", F.array(traced_cell(round_exact(F.col("amount")))))
+            .select("source_id", "publisher_id", "col_idx", "period", "type", "amount", "faults", "cells")
         )
 
     def facts(self, readings: DataFrame, code_lists: CodeLists) -> DataFrame:
         month = ["source_id", "publisher_id", "period"]
-        usable = readings.where("amount IS NOT NULL").drop("faults")
-        rightmost = keep_last(usable, [*month, "type"], ["col_idx"])
         descriptions = {code.type: code.description for code in code_lists.of(AGRI.name)}
-        return with_totals(rightmost, month).select(
+        return with_totals(_rightmost(readings), month).select(
             *month, "type", lookup(F.col("type"), descriptions).alias("type_description"), "amount"
         )
 
-    def figures(self, facts: DataFrame) -> DataFrame:
+    def traced_figures(self, facts: DataFrame) -> DataFrame:
         series = ["publisher_id", "type", "type_description"]
         amount = F.col("amount")
         months = keep_first(
@@ -110,10 +112,30 @@ class AgriLayout(Layout):
             ["first_visit"],
             all_reports=F.sum(cents(amount) * F.col("visits")) / 100,
         )
-        stacked = with_years(months, series, "amount" if self.dedup_before_rollup else "all_reports")
+        towards_year = "amount" if self.dedup_before_rollup else "all_reports"
+        stacked = with_years(months, series, towards_year, first_visit=F.min("first_visit"))
         is_month = F.col("period_type") == "month"
         if self.complete_years_only:
             stacked = stacked.where(is_month | (F.col("month_count") == MONTHS_IN_YEAR))
-        return stacked.withColumns(
-            {"amount": F.when(is_month, amount).otherwise(round_scaled(amount)), "rate": F.expr("double(NULL)")}
-        ).select(*FIGURE_COLUMNS)
+        return stacked.withColumns({
+            "amount": F.when(is_month, amount).otherwise(round_scaled(amount)),
+            "rate": F.expr("double(NULL)"),
+            "origin": _origin(),
+        })
+
+    def contributions(self, readings: DataFrame) -> DataFrame:
+        parts = _rightmost(readings).withColumn("type", F.explode(F.array("type", F.lit(TOTAL_TYPE))))
+        if self.dedup_before_rollup:
+            published = parts.groupBy("publisher_id", "period", "type").agg(F.min("first_visit").alias("first_visit"))
+            parts = parts.join(published, published.columns, "left_semi")
+        return in_both_grains(parts).select(*FIGURE_KEY, _origin().alias("origin"), "source_id", "cells")
+
+
+def _rightmost(readings: DataFrame) -> DataFrame:
+    usable = readings.where("amount IS NOT NULL").drop("faults")
+    return keep_last(usable, ["source_id", "publisher_id", "period", "type"], ["col_idx"])
+
+
+def _origin() -> Column:
+    """A month comes from one report. A year has no rivals."""
+    return F.expr("struct(if(period_type = 'month', first_visit, NULL) AS visit)")

@@ -7,7 +7,8 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmart.marts import Mart
+from sheetmart.functions.literals import record
+from sheetmart.marts import FIGURE_COLUMNS, Mart
 from sheetmart.operators.grid import SheetName
 from sheetmart.operators.quarantine import list_faults, whole_rejects
 from sheetmart.sources.codes import CodeLists
@@ -34,30 +35,52 @@ class Layout(ABC):
         """The month that a header cell stands for, or null."""
 
     @abstractmethod
+    def row_keywords(self, code_lists: CodeLists) -> list[str]:
+        """What the labels of the rows that the layout reads contain."""
+
     def readings(self, rows: DataFrame, code_lists: CodeLists) -> DataFrame:
         """Every value that the layout looks up, good or bad, with an array of its ``faults``."""
+        return self.traced_readings(rows, code_lists).drop("cells")
+
+    @abstractmethod
+    def traced_readings(self, rows: DataFrame, code_lists: CodeLists) -> DataFrame:
+        """The readings, each with the ``cells`` behind its amount, as made by ``traced_cell``."""
 
     @abstractmethod
     def facts(self, readings: DataFrame, code_lists: CodeLists) -> DataFrame:
         """What each workbook says about each month, once bad values have taken their toll."""
 
-    @abstractmethod
     def figures(self, facts: DataFrame) -> DataFrame:
         """One figure per publisher, period, type and period type.
 
         Each fact comes with its workbook's place in the publisher's visit order (``first_visit`` and
         ``last_visit``) and with the number of ``visits``.
         """
+        return self.traced_figures(facts).select(*FIGURE_COLUMNS)
+
+    @abstractmethod
+    def traced_figures(self, facts: DataFrame) -> DataFrame:
+        """The figures, each with an ``origin`` that tells the candidate that won from its rivals."""
+
+    @abstractmethod
+    def contributions(self, readings: DataFrame) -> DataFrame:
+        """From traced readings with visits, the ``source_id`` and ``cells`` of every figure's every ``origin``."""
 
-    def rejects(self, sheets: DataFrame, readings: DataFrame) -> DataFrame:
+    def rejects(self, rows: DataFrame, readings: DataFrame, code_lists: CodeLists) -> DataFrame:
         """All that was lost: the readings' faults, and the workbooks that gave no reading at all."""
-        unread = select_sheets(sheets.withColumn("mart", F.lit(self.mart.name)), [self]).join(
+        unread = select_sheets(rows.withColumn("mart", F.lit(self.mart.name)), [self]).join(
             readings.select("source_id").distinct(), "source_id", "left_anti"
         )
         lost = whole_rejects(unread, "file", F.expr("if(outcome = 'ok', 'no_figures', outcome)"))
         return list_faults(readings).unionByName(lost)
 
 
+def traced_cell(contribution: Column, of: str = "") -> Column:
+    """A cell's place and text, from the columns with the prefix ``of``, and what the cell adds to an amount."""
+    place = {name: F.col(of + name) for name in ("sheet_idx", "row_idx", "col_idx")}
+    return record(**place, cell_text=F.col(f"{of}text"), contribution=contribution)
+
+
 def select_sheets(sheets: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Per workbook, the first sheet for each role in its mart's layout, and an ``outcome`` that names a gap.
 

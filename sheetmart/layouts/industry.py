@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmart.functions.literals import lookup
+from sheetmart.functions.literals import lookup, record
 from sheetmart.functions.numbers import plain_number
 from sheetmart.functions.periods import (
     MONTHS_IN_YEAR,
@@ -16,12 +16,13 @@ from sheetmart.functions.periods import (
     year_end,
 )
 from sheetmart.functions.text import normalize_label, squeeze, strip_ordinal
-from sheetmart.layouts.base import Layout
-from sheetmart.marts import FIGURE_COLUMNS, FIGURE_KEY, INDUSTRY
+from sheetmart.layouts.base import Layout, traced_cell
+from sheetmart.marts import FIGURE_KEY, INDUSTRY
 from sheetmart.operators import grid
 from sheetmart.operators.derive import derive
 from sheetmart.operators.precedence import keep_first
-from sheetmart.operators.quarantine import drop_spoiled_sheets, fault
+from sheetmart.operators.quarantine import drop_spoiled_sheets, fault, list_faults
+from sheetmart.operators.rollups import in_both_grains
 from sheetmart.sources.codes import CodeLists
 
 # Where things stand in the report, and how it marks amounts, running totals and absent values.
@@ -52,7 +53,7 @@ def measure_columns(rows: DataFrame) -> DataFrame:
 
 def amount_cells(rows: DataFrame) -> DataFrame:
     """The filled cells of all industries in the amount columns; ``amount`` is null for a non-number."""
-    return _values(_industries(rows), measure_columns(rows), "header").selectExpr(
+    return _values(grid.unpivot(_industries(rows), measure_columns(rows), "header")).selectExpr(
         "source_id", "publisher_id", "row_idx", "col_idx", "label", "header", "text AS value_text", "amount"
     )
 
@@ -61,9 +62,18 @@ def _industries(rows: DataFrame) -> DataFrame:
     return grid.body_rows(rows, SHEET, FIRST_BODY_ROW).withColumn("label", squeeze("label"))
 
 
-def _values(body: DataFrame, columns: DataFrame, *attributes: str) -> DataFrame:
+def _values(cells: DataFrame) -> DataFrame:
     text = F.col("text")
-    return derive(grid.unpivot(body, columns, *attributes).where(text != PLACEHOLDER), amount=plain_number(text))
+    return derive(cells.where(text != PLACEHOLDER), amount=plain_number(text))
+
+
+def _sound(readings: DataFrame) -> DataFrame:
+    return drop_spoiled_sheets(readings.where("NOT long_year"), F.expr("period IS NULL OR amount IS NULL"))
+
+
+def _origin() -> Column:
+    """A month comes from one cell, and a year from one spelling of a label in one report."""
+    return F.expr("struct(first_visit, label, if(period_type = 'month', struct(col_idx, row_idx), NULL) AS cell)")
 
 
 @dataclass(frozen=True)
@@ -85,9 +95,10 @@ class IndustryLayout(Layout):
     def period(self, label: Column) -> Column:
         return prefix_period(label)
 
-    def readings(self, rows: DataFrame, code_lists: CodeLists) -> DataFrame:
-        types = {code.match_text: code.type for code in code_lists.of(INDUSTRY.name, draft=self.exact_labels)}
-        label = F.col("label") if self.exact_labels else normalize_label("label")
+    def row_keywords(self, code_lists: CodeLists) -> list[str]:
+        return [code.match_text for code in code_lists.of(INDUSTRY.name, draft=self.exact_labels)]
+
+    def traced_readings(self, rows: DataFrame, code_lists: CodeLists) -> DataFrame:
         header = F.col("header")
         months = derive(measure_columns(rows), period=self.period(header), long_year=has_four_digit_year(header))
         months = months.where(has_period_prefix(header) | F.col("long_year"))
@@ -98,20 +109,20 @@ class IndustryLayout(Layout):
             .when(F.col("period").isNull(), fault("file", "bad_month", **cell))
             .when(F.col("amount").isNull(), fault("file", "bad_amount", **cell))
         )
-        return (
-            _values(derive(_industries(rows), type=lookup(label, types)), months, "period", "long_year", "month")
-            .where("type IS NOT NULL OR period IS NULL")
-            .select(
-                *grid.SHEET_COLUMNS, "row_idx", "col_idx", "period", "long_year", "type", "label", "amount",
-                F.array(problem).alias("faults"),
-            )
+        body = derive(_industries(rows), type=self._type_of_label(code_lists))
+        # Other industries matter only under an impossible month.
+        pairs = "type IS NOT NULL OR column.period IS NULL"
+        return _values(grid.unpivot(body, months, "period", "long_year", "month", pairs=pairs)).select(
+            *grid.SHEET_COLUMNS, "row_idx", "col_idx", "period", "long_year", "type", "label", "amount",
+            F.array(problem).alias("faults"),
+            F.array(traced_cell(F.col("amount"))).alias("cells"),
         )
 
     def facts(self, readings: DataFrame, code_lists: CodeLists) -> DataFrame:
-        sound = drop_spoiled_sheets(readings.where("NOT long_year"), F.expr("period IS NULL OR amount IS NULL"))
+        sound = _sound(readings)
         return sound.select("source_id", "publisher_id", "row_idx", "col_idx", "period", "type", "label", "amount")
 
-    def figures(self, facts: DataFrame) -> DataFrame:
+    def traced_figures(self, facts: DataFrame) -> DataFrame:
         line = ["publisher_id", "first_visit", "type", "label"]
         position = ["col_idx", "row_idx"]
         months = facts.select(*line, "period", "amount", *position)
@@ -124,8 +135,31 @@ class IndustryLayout(Layout):
         candidates = months.withColumn("period_type", F.lit("month")).unionByName(
             years.drop("month_count").withColumn("period_type", F.lit("year")), allowMissingColumns=True
         )
-        return (
-            keep_first(candidates, FIGURE_KEY, ["first_visit", *position, "label"])
-            .withColumns({"type_description": strip_ordinal("label"), "rate": F.expr("double(NULL)")})
-            .select(*FIGURE_COLUMNS)
+        return keep_first(candidates, FIGURE_KEY, ["first_visit", *position, "label"]).withColumns(
+            {"type_description": strip_ordinal("label"), "rate": F.expr("double(NULL)"), "origin": _origin()}
+        )
+
+    def contributions(self, readings: DataFrame) -> DataFrame:
+        sound = _sound(readings)
+        if self.dedup_before_rollup:
+            sound = keep_first(sound, ["source_id", "type", "label", "period"], ["col_idx", "row_idx"])
+        return in_both_grains(sound).select(*FIGURE_KEY, _origin().alias("origin"), "source_id", "cells")
+
+    def rejects(self, rows: DataFrame, readings: DataFrame, code_lists: CodeLists) -> DataFrame:
+        """Besides the usual ones, a reject for each tracked industry that a workbook's sheet has no row for."""
+        codes = code_lists.of(INDUSTRY.name, draft=self.exact_labels)
+        found = F.when(F.col("row_idx") >= FIRST_BODY_ROW, self._type_of_label(code_lists))
+        absent = (
+            rows.where(SHEET.matches())
+            .withColumn("label", squeeze("label"))
+            .groupBy("source_id", "publisher_id", "sheet_idx")
+            .agg(F.collect_set(found).alias("found"))
+            .select("*", F.inline(F.array(*(record(type=code.type, label=code.match_text) for code in codes))))
+            .where("NOT array_contains(found, type)")
+            .withColumn("faults", F.array(fault("row", "missing_row", raw="label")))
         )
+        return super().rejects(rows, readings, code_lists).unionByName(list_faults(absent))
+
+    def _type_of_label(self, code_lists: CodeLists) -> Column:
+        types = {code.match_text: code.type for code in code_lists.of(INDUSTRY.name, draft=self.exact_labels)}
+        return lookup(F.col("label") if self.exact_labels else normalize_label("label"), types)

@@ -9,8 +9,8 @@ from sheetmart.functions.literals import record
 from sheetmart.functions.numbers import plain_number
 from sheetmart.functions.periods import has_four_digit_year, noisy_period, strict_period
 from sheetmart.functions.text import has_keyword, strip_footnotes
-from sheetmart.layouts.base import Layout
-from sheetmart.marts import FIGURE_COLUMNS, TOTAL
+from sheetmart.layouts.base import Layout, traced_cell
+from sheetmart.marts import TOTAL
 from sheetmart.operators import grid
 from sheetmart.operators.derive import derive
 from sheetmart.operators.precedence import keep_first, keep_last
@@ -69,7 +69,10 @@ class TotalLayout(Layout):
         with_rates = rows.where(RATES_SHEET.matches()).select("source_id").distinct()
         return self._header_cells(rows, with_rates).where("period IS NOT NULL")
 
-    def readings(self, rows: DataFrame, code_lists: CodeLists) -> DataFrame:
+    def row_keywords(self, code_lists: CodeLists) -> list[str]:
+        return [ALL_LOANS_RATE_KEYWORD, *(code.match_text for code in code_lists.of(TOTAL.name, self.draft_wording))]
+
+    def traced_readings(self, rows: DataFrame, code_lists: CodeLists) -> DataFrame:
         bad_values = [
             _bad_value("national", "bad_amount"),
             _bad_value("foreign", "bad_amount"),
@@ -83,17 +86,23 @@ class TotalLayout(Layout):
             F.col("rate.value").alias("rate"),
             F.coalesce(*bad_values).isNotNull().alias("fatal"),
             F.array(*bad_values, gap).alias("faults"),
+            F.array(*(traced_cell(F.col(f"{cell}.value"), f"{cell}.") for cell in CURRENCY_OFFSETS)).alias("cells"),
         )
 
     def facts(self, readings: DataFrame, code_lists: CodeLists) -> DataFrame:
-        sound = drop_from_first_error(readings.drop("faults"), F.col("fatal"), ["col_idx", "type"])
-        return sound.where("amount IS NOT NULL").drop("fatal")
+        return _sound(readings)
+
+    def traced_figures(self, facts: DataFrame) -> DataFrame:
+        keep = keep_last if self.last_visit_wins else keep_first
+        candidates = facts.select(*TOTAL.key, "type_description", "amount", "rate", self._origin())
+        return keep(candidates, TOTAL.key, ["origin"]).withColumn("period_type", F.lit("month"))
+
+    def contributions(self, readings: DataFrame) -> DataFrame:
+        month = F.lit("month").alias("period_type")
+        return _sound(readings).select(*TOTAL.key, month, self._origin(), "source_id", "cells")
 
-    def figures(self, facts: DataFrame) -> DataFrame:
-        keep, visit = (keep_last, "last_visit") if self.last_visit_wins else (keep_first, "first_visit")
-        candidates = facts.select(*TOTAL.key, "type_description", "amount", "rate", visit, "col_idx")
-        winners = keep(candidates, TOTAL.key, [visit, "col_idx"])
-        return winners.withColumn("period_type", F.lit("month")).select(*FIGURE_COLUMNS)
+    def _origin(self) -> Column:
+        return F.struct("last_visit" if self.last_visit_wins else "first_visit", "col_idx").alias("origin")
 
     def _header_cells(self, rows: DataFrame, with_rates: DataFrame, **other_rows: Column) -> DataFrame:
         """The cells that open a block, and with a null ``period`` those that would but for a four-digit year."""
@@ -144,6 +153,11 @@ class TotalLayout(Layout):
         )
 
 
+def _sound(readings: DataFrame) -> DataFrame:
+    before_errors = drop_from_first_error(readings.drop("faults"), F.col("fatal"), ["col_idx", "type"])
+    return before_errors.where("amount IS NOT NULL").drop("fatal")
+
+
 def _labelled_rates(rows: DataFrame) -> DataFrame:
     """For each workbook with a rates sheet, its ``labelled_rates`` and ``rate_labels`` from left to right.
 

@@ -42,11 +42,15 @@ class SheetName:
         return name == self.text if self.exact else self.text.lower() in name.lower()
 
 
-def pack_rows(cells: DataFrame) -> DataFrame:
+def pack_rows(cells: DataFrame, only: Column | None = None) -> DataFrame:
     """Sheet rows from a table with one record per cell. Copies of a cell merge before the shuffle.
 
     Blanks are left out, but for those of column 0, which keep a sheet known even if it has no text at all.
+    With ``only``, cells that fail that condition count as blank, and their texts are not even read.
     """
+    if only is not None:
+        corners = cells.select(*SHEET_COLUMNS, "sheet_name").distinct().selectExpr("*", "0 AS row_idx", "0 AS col_idx")
+        cells = cells.where(only).unionByName(corners, allowMissingColumns=True)
     packed = (
         cells.where("text IS NOT NULL OR col_idx = 0")
         .groupBy("source_id", "row_idx", "sheet_idx", "publisher_id", "n_rows", "n_cols", "sheet_name")
@@ -60,6 +64,11 @@ def pack_rows(cells: DataFrame) -> DataFrame:
     )
 
 
+def with_labels(cells: DataFrame) -> DataFrame:
+    """Cells that can stand in for sheet rows where only sheets and row labels matter."""
+    return cells.withColumn("label", F.expr("if(col_idx = 0, text, NULL)"))
+
+
 def at_row(row_idx: int) -> Column:
     return F.col("row_idx") == row_idx
 
@@ -133,13 +142,16 @@ def join_by_sheet(rows: DataFrame, sheets: DataFrame, how: str = "inner") -> Dat
     return banded.join(bands, ["source_id", "sheet_idx", "band"], how).drop("band")
 
 
-def unpivot(body: DataFrame, columns: DataFrame, *attributes: str) -> DataFrame:
-    """One record per body row and chosen column of its sheet, with the column's attributes and cell ``text``."""
+def unpivot(body: DataFrame, columns: DataFrame, *attributes: str, pairs: str = "true") -> DataFrame:
+    """One record per body row and chosen column of its sheet, with the column's attributes and cell ``text``.
+
+    ``pairs`` is a SQL condition on the row and a struct ``column``; no record is made where it fails.
+    """
     chosen = columns.groupBy("source_id", "sheet_idx", "n_rows").agg(
         F.collect_list(F.struct("col_idx", *attributes)).alias("chosen")
     )
-    cells = join_by_sheet(body, chosen).select("*", F.inline("chosen")).drop("chosen")
-    return cells.withColumn("text", F.get("texts", "col_idx"))
+    cells = join_by_sheet(body, chosen).selectExpr("*", f"inline(filter(chosen, column -> {pairs}))")
+    return cells.withColumn("text", F.get("texts", "col_idx")).drop("chosen")
 
 
 def body_rows(rows: DataFrame, sheet: SheetName, first_row: int) -> DataFrame:

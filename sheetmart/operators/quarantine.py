@@ -1,7 +1,7 @@
 """Containing bad values: what each one costs, and the reject that says so.
 
 A reject's ``scope`` tells how far the damage reaches: a ``cell``, ``row``, ``column``, the ``rest_of_file``,
-the whole ``file``, or a ``link`` that led to no file.
+the whole ``file``, a ``link`` that led to no file, or a listing ``page`` with whatever it would have linked.
 """
 
 from collections.abc import Sequence

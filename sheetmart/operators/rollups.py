@@ -5,7 +5,7 @@ Each row is sent both to its own group and to its sum's, so the input is read on
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.functions.literals import record
@@ -29,19 +29,27 @@ def with_totals(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def with_years(months: DataFrame, keys: Sequence[str], towards_year: str = "amount") -> DataFrame:
+def in_both_grains(months: DataFrame) -> DataFrame:
+    """Every monthly row twice, told apart by ``period_type``: as it is, and with its year's end as ``period``."""
+    twice = months.withColumn("period_type", F.explode(F.lit(["month", "year"])))
+    period = F.when(F.col("period_type") == "year", year_end("period")).otherwise(F.col("period"))
+    return twice.withColumn("period", period)
+
+
+def with_years(months: DataFrame, keys: Sequence[str], towards_year: str = "amount", **totals: Column) -> DataFrame:
     """Stack monthly rows and yearly sums dated 31 December, told apart by ``period_type``.
 
     ``months`` has one row per key and month. ``towards_year`` names what a month adds to its year, which
     is more than its own ``amount`` where overlapping reports all count. ``month_count`` lets the caller
-    drop unfinished years.
+    drop unfinished years, and ``totals`` are further aggregates, each of the column that it is named after.
     """
     grains = F.array(
         record(period=F.col("period"), period_type="month", amount=F.col("amount")),
         record(period=year_end("period"), period_type="year", amount=F.col(towards_year)),
     )
+    further = (total.alias(name) for name, total in totals.items())
     return (
-        months.select(*keys, F.inline(grains))
+        months.select(*keys, *totals, F.inline(grains))
         .groupBy(*keys, "period", "period_type")
-        .agg(F.sum("amount").alias("amount"), F.count("*").cast("int").alias("month_count"))
+        .agg(F.sum("amount").alias("amount"), F.count("*").cast("int").alias("month_count"), *further)
     )

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from sheetmart.concurrency import side_by_side
 from sheetmart.layouts.base import Layout
 from sheetmart.layouts.presets import AGRI_LAYOUT, INDUSTRY_LAYOUT, LAYOUTS, TOTAL_LAYOUT
-from sheetmart.marts import DEFAULT_LOAD_TIME
-from sheetmart.operators.grid import pack_rows
+from sheetmart.marts import DEFAULT_LOAD_TIME, INDUSTRY
+from sheetmart.operators.grid import pack_rows, with_labels
 from sheetmart.plans.archive.sheets import read_cells, read_rows
-from sheetmart.sinks.packages import PackageTable, Published, Run, open_packages, publish
-from sheetmart.sinks.stored import append
+from sheetmart.sinks.packages import Delivery, PackageTable, Published, Run, open_packages
+from sheetmart.sinks.stored import append, stash
 from sheetmart.sources.codes import CodeLists, read_code_lists
 from sheetmart.workspace import checkpoint, output_folder
 
@@ -22,16 +22,20 @@ def load_from_cells(
     layout: Layout, cells: DataFrame, code_lists: CodeLists, table: PackageTable, run: Run, folder: str
 ) -> Published:
     """Publish the figures of one mart's workbooks as a package, and keep the rejects in the folder."""
+    delivery = Delivery(cells.sparkSession, table, run, folder)
+    if published := delivery.resume():
+        return published
     readings = checkpoint(layout.readings(pack_rows(cells), code_lists))
-    facts = layout.facts(readings, code_lists).selectExpr(
-        "*", "source_id AS first_visit", "source_id AS last_visit", "1 AS visits"
-    )
-    published, _ = side_by_side(
-        cells.sparkSession,
-        lambda: publish(layout.figures(facts), table, run, f"{folder}/refused"),
-        lambda: append(layout.rejects(cells, readings), f"{folder}/archive_rejects", run.label),
-    )
-    return published
+
+    def keep_rejects() -> None:
+        append(layout.rejects(with_labels(cells), readings, code_lists), f"{folder}/archive_rejects", run.label)
+
+    return delivery.start(layout.figures(in_archive_order(layout.facts(readings, code_lists))), keep_rejects)
+
+
+def in_archive_order(found: DataFrame) -> DataFrame:
+    """Readings or facts with their visits: each workbook was visited once, in the order of ``source_id``."""
+    return found.selectExpr("*", "source_id AS first_visit", "source_id AS last_visit", "1 AS visits")
 
 
 def agri_report_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +45,10 @@ def agri_report_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def industry_report_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook's monthly amounts for the four tracked industries; one bad value voids its workbook."""
-    return _facts(INDUSTRY_LAYOUT, spark, data_dir)
+    code_lists = read_code_lists(spark, data_dir)
+    # The readings are needed twice: to find the voided workbooks, and for the facts of the others.
+    readings = stash(INDUSTRY_LAYOUT.readings(read_rows(spark, data_dir, INDUSTRY), code_lists).drop("faults"))
+    return INDUSTRY_LAYOUT.facts(readings, code_lists)
 
 
 def total_report_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +87,8 @@ def bad_value_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None
 
     def store(layout: Layout) -> DataFrame:
         cells = read_cells(spark, data_dir, layout.mart)
-        rejects = layout.rejects(cells, checkpoint(layout.readings(pack_rows(cells), code_lists)))
+        readings = checkpoint(layout.readings(pack_rows(cells), code_lists))
+        rejects = layout.rejects(with_labels(cells), readings, code_lists)
         stored = append(rejects, f"{folder}/{layout.mart.name}/quarantine", "archive")
         return stored.selectExpr("*", f"'{layout.mart.name}' AS mart")
 

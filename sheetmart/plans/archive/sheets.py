@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmart.layouts import agri, industry, total
@@ -30,8 +30,8 @@ def read_cells(spark: SparkSession, data_dir: str, mart: Mart | None = None) ->
     return cells.where(F.col("mart") == mart.name) if mart else cells
 
 
-def read_rows(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
-    return grid.pack_rows(read_cells(spark, data_dir, mart))
+def read_rows(spark: SparkSession, data_dir: str, mart: Mart, only: Column | None = None) -> DataFrame:
+    return grid.pack_rows(read_cells(spark, data_dir, mart), only)
 
 
 def sheet_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,21 +69,23 @@ def unpivot_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each month's national and foreign amounts stand in the economy-wide workbooks."""
-    return TOTAL_LAYOUT.blocks(read_rows(spark, data_dir, TOTAL)).select(
+    return TOTAL_LAYOUT.blocks(read_rows(spark, data_dir, TOTAL, grid.at_row(total.PERIOD_ROW))).select(
         "source_id", "publisher_id", "sheet_idx", "col_idx", "label", "period", "national_col", "foreign_col"
     )
 
 
 def period_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's national and foreign interest rate, whichever currency the rates sheet puts first."""
-    return total.period_rates(read_rows(spark, data_dir, TOTAL)).select(
+    needed = F.col("row_idx").between(total.PERIOD_ROW, total.FIRST_BODY_ROW)
+    return total.period_rates(read_rows(spark, data_dir, TOTAL, needed)).select(
         "source_id", "label", "col_idx", "national_text", "foreign_text", "national_rate", "foreign_rate"
     )
 
 
 def workbook_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one pair of rates per workbook that the draft loads use."""
-    return total.workbook_rates(read_rows(spark, data_dir, TOTAL)).select(
+    needed = F.col("col_idx").isin(0, *total.FIXED_RATE_COLUMNS.values())
+    return total.workbook_rates(read_rows(spark, data_dir, TOTAL, needed)).select(
         "source_id", "row_idx", "national_text", "foreign_text", "national_rate", "foreign_rate"
     )
 

@@ -46,8 +46,10 @@ def total_change_feed(
     """
     folder = f"{output_folder(spark, out_dir, 'change-feed')}/total_changes"
     sources = Sources.recorded(spark, data_dir)
-    troubled = sources.pages.where(~F.coalesce(succeeded(), F.lit(False))).select("publisher_id").distinct()
-    sources = replace(sources, pages=sources.pages.join(splittable(troubled), "publisher_id", "left_anti"))
+    failed = sources.pages.where(~F.coalesce(succeeded(), F.lit(False)))
+    untroubled = sources.pages.join(splittable(failed.select("publisher_id").distinct()), "publisher_id", "left_anti")
+    # The failed pages give no links, but stay so that each gets its reject.
+    sources = replace(sources, pages=untroubled.unionByName(failed))
     figures, inherited = side_by_side(
         spark,
         lambda: settle(harvest(TOTAL_CHANGE_CHECK, sources, folder), Run.of("check", load_time), folder),

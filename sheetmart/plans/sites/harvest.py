@@ -15,8 +15,8 @@ from sheetmart.sinks.stored import append
 from sheetmart.sources.codes import CodeLists, read_code_lists
 from sheetmart.sources.downloads import FileStore, download
 from sheetmart.sources.links import LINK_RULES, landing_targets, report_links
-from sheetmart.sources.sites import RecordedSites, Sites
-from sheetmart.sources.tables import read_table
+from sheetmart.sources.sites import LANDING_TARGET, REPORT, RecordedSites, Sites
+from sheetmart.sources.tables import read_table, spread
 from sheetmart.sources.workbooks import decode_workbooks
 from sheetmart.workspace import checkpoint
 
@@ -44,26 +44,26 @@ class Harvest:
 
     layout: Layout
     code_lists: CodeLists
+    pages: DataFrame
     visits: DataFrame
     resolved: DataFrame
     rows: DataFrame
     readings: DataFrame
 
-    def count_links(self) -> int:
-        return self.visits.agg(F.sum("visits")).first()[0] or 0
-
     def figures(self) -> DataFrame:
         facts = self.layout.facts(self.readings, self.code_lists).drop("publisher_id")
         return self.layout.figures(facts.join(by_shuffle(visited_files(self.visits, self.resolved)), "source_id"))
 
     def rejects(self) -> DataFrame:
-        """Dead links, unreadable files and bad values, each under every publisher that it costs data."""
+        """Lost pages, dead links, unreadable files and bad values, each under every publisher that it costs data."""
         dead = self.visits.join(self.resolved.where("problem IS NOT NULL"), "url")
         unreadable = whole_rejects(self.rows.where("error IS NOT NULL"), "file", F.lit("unreadable"), F.col("error"))
-        in_files = self.layout.rejects(self.rows.where("error IS NULL"), self.readings).unionByName(unreadable)
+        in_files = self.layout.rejects(self.rows.where("error IS NULL"), self.readings, self.code_lists)
         owners = visited_files(self.visits, self.resolved).select("source_id", "publisher_id").distinct()
-        return whole_rejects(dead, "link", F.col("problem"), F.col("url")).unionByName(
-            in_files.drop("publisher_id").join(owners, "source_id")
+        return (
+            page_rejects(self.pages)
+            .unionByName(whole_rejects(dead, "link", F.col("problem"), F.col("url")))
+            .unionByName(in_files.unionByName(unreadable).drop("publisher_id").join(owners, "source_id"))
         )
 
 
@@ -74,23 +74,33 @@ def harvest(layout: Layout, sources: Sources, folder: str, store: FileStore | No
     nor the decoding. A url is fetched and decoded once, however often it is linked.
     """
 
-    def fetch(urls: DataFrame) -> DataFrame:
-        return (store.fetch if store else download)(urls, sources.sites, f"{folder}/answers")
+    def fetch(urls: DataFrame, stage: str) -> DataFrame:
+        if store:
+            return store.fetch(urls, sources.sites, stage)
+        return download(urls, sources.sites, f"{folder}/answers", stage)
 
     visits = checkpoint(count_visits(report_links(sources.pages, [layout.mart]), layout.mart))
-    answers = fetch(visits)
+    answers = fetch(visits, REPORT)
     if LINK_RULES[layout.mart.name].follows_landing_pages:
         direct = answers.where(route() == "workbook")
         targets = checkpoint(landing_targets(answers.where(route() == "page"), "url"))
-        behind = fetch(targets.selectExpr("target_url AS url").join(direct.select("url"), "url", "left_anti"))
-        files = direct.unionByName(behind)
+        behind = targets.selectExpr("target_url AS url").join(direct.select("url"), "url", "left_anti")
+        files = direct.unionByName(fetch(behind, LANDING_TARGET))
         resolved = follow_landing_pages(answers.join(targets, "url", "left"), files)
     else:
         files, resolved = answers, take_as_files(answers)
-    contents = files.where(succeeded()).selectExpr("url AS source_id", "content")
+    contents = spread(files.where(succeeded()).selectExpr("url AS source_id", "content"), "source_id")
     rows = as_unowned(append(decode_workbooks(contents, layout.sheets), f"{folder}/sheet_rows"))
     readings = checkpoint(layout.readings(rows, sources.code_lists))
-    return Harvest(layout, sources.code_lists, visits, resolved, rows, readings)
+    return Harvest(layout, sources.code_lists, sources.pages, visits, resolved, rows, readings)
+
+
+def page_rejects(pages: DataFrame) -> DataFrame:
+    """One reject for each listing page that failed, or whose stored copy stood in for a fresh answer."""
+    stale = F.col("stale") if "stale" in pages.columns else F.lit(False)
+    reason = F.when(F.isnull("status"), "no_answer").when(~succeeded(), "http_error").when(stale, "stale_copy")
+    lost = pages.where(reason.isNotNull()).withColumn("source_id", F.col("url"))
+    return whole_rejects(lost, "page", reason, F.col("url"))
 
 
 def as_unowned(rows: DataFrame) -> DataFrame:

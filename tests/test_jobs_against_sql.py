@@ -1,15 +1,17 @@
 """Every job that SQL can state returns exactly what its DuckDB statement does."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from sheetmart import jobs
+from sheetmart.marts import FIGURE_KEY, MARTS
 from sheetmart.plans.archive import sql as archive_sql
 from sheetmart.plans.sites import sql as sites_sql
 from sheetmart.plans.staging import sql as staging_sql
 from sheetmart.plans.warehouse import sql as warehouse_sql
 from sheetmart.streaming import sql as streaming_sql
 from tests.support.ahead import run_ahead
-from tests.support.compare import assert_same_rows, run_sql
+from tests.support.compare import assert_same_rows, records, run_sql
 
 STATEMENTS = {
     jobs.agri_mart: archive_sql.AGRI_MART,
@@ -76,3 +78,18 @@ def test_job_equals_its_sql(result_of, data_dir, job):
     expected = run_sql(STATEMENTS[job], data_dir)
     assert expected.num_rows > 0
     assert_same_rows(result_of(job), expected)
+
+
+def test_every_figure_is_the_sum_of_the_cells_that_it_is_traced_to(spark, data_dir):
+    traced = jobs.figure_lineage(spark, data_dir).groupBy("mart", *FIGURE_KEY, "amount").agg(
+        F.sum("contribution").alias("added"),
+        F.expr("count(*) = count(DISTINCT source_id, sheet_idx, row_idx, col_idx) AS once_each"),
+    )
+    sums = {tuple(row[name] for name in ("mart", *FIGURE_KEY)): row for row in records(traced)}
+    for mart, job in zip(MARTS, (jobs.agri_mart, jobs.industry_mart, jobs.total_mart)):
+        for figure in records(run_sql(STATEMENTS[job], data_dir)):
+            key = mart.name, *({"period_type": "month", **figure}[name] for name in FIGURE_KEY)
+            found = sums.pop(key, {"amount": 0, "added": 0, "once_each": mart.name == "total"})
+            assert found["once_each"]
+            assert [found["amount"], found["added"]] == pytest.approx([figure[mart.amount_column]] * 2)
+    assert not sums

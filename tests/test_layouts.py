@@ -80,7 +80,7 @@ class Reader:
             rows = pack_rows(frame(spark, "sheet_cells", cells + cells[::3]))
         readings = layout.readings(rows, code_lists)
         self.facts = layout.facts(readings, code_lists)
-        self.rejects = layout.rejects(rows, readings)
+        self.rejects = layout.rejects(rows, readings, code_lists)
         visits = {"first_visit": F.col("source_id"), "last_visit": F.col("source_id"), "visits": F.lit(1)}
         self.figures = layout.figures(self.facts.withColumns(visits))
 
@@ -116,7 +116,7 @@ def test_agri_sheet(read, from_files):
 
 
 @pytest.mark.parametrize("from_files", [False, True])
-def test_industry_sheet(read, from_files):
+def test_industry_sheet(read, code_lists, from_files):
     bad_amount = {**INDUSTRY_GRID, 7: ["Транспорт и складирование", "x"]}
     bad_month = {3: [None, "01.24", "13.24"], 4: [None, "Сумма"], 5: ["Информация и связь", 1], 6: ["Прочее", 1, 2]}
     workbooks = ({"Выдано": grid} for grid in (INDUSTRY_GRID, bad_amount, bad_month))
@@ -128,13 +128,22 @@ def test_industry_sheet(read, from_files):
         (FEBRUARY, 2, "Прочие отрасли промышленности", 20),
     ]
     long_year = ("column", "four_digit_year", 3, 6, "03.2024")
+    *others, communication = (
+        ("row", "missing_row", None, None, code.match_text) for code in code_lists.of(INDUSTRY_LAYOUT.mart.name)
+    )
     assert by_workbook(result.rejects, "scope", "reason", "row_idx", "col_idx", "raw") == {
-        1: {long_year},
-        2: {long_year, ("file", "bad_amount", 7, 1, "x")},
-        3: {("file", "bad_month", 6, 2, "2")},
+        1: {long_year, communication},
+        2: {long_year, communication, ("file", "bad_amount", 7, 1, "x")},
+        3: {("file", "bad_month", 6, 2, "2"), *others},
     }
 
 
+def test_a_misspelt_industry_is_missing_and_a_blank_one_is_not(read):
+    misspelt, blank = ({**INDUSTRY_GRID, 10: row} for row in (["Информацыя и связь", 4], ["Информация и связь"]))
+    rejects = read(INDUSTRY_LAYOUT, {"Выдано": misspelt}, {"Выдано": blank}).rejects
+    assert tuples(rejects.where("reason = 'missing_row'"), "source_id", "raw") == [(1, "информация и связь")]
+
+
 def test_draft_industry_labels_must_match_exactly(read):
     loose_and_bad = {**INDUSTRY_GRID, 7: ["ТРАНСПОРТ И СКЛАДИРОВАНИЕ", "x"]}
     assert {row[0] for row in tuples(read(INDUSTRY_DRAFT, {"Выдано": loose_and_bad}).facts, "type")} == {1, 2}
