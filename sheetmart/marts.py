@@ -64,7 +64,7 @@ class Mart:
         columns = (sources[name].alias(name) if name in sources else name for name in self.columns)
         return figures.select(*columns, *extra)
 
-    def as_figures(self, rows: DataFrame) -> DataFrame:
+    def as_figures(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Rows of this mart's table as figures, with their mart, package number and load time."""
         return self.without_nan(rows).selectExpr(
             f"'{self.name}' AS mart",
@@ -77,6 +77,7 @@ class Mart:
             f"{self.rate_column or 'double(NULL)'} AS rate",
             "package_id",
             "load_date",
+            *extra,
         )
 
 

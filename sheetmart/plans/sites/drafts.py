@@ -14,7 +14,6 @@ from sheetmart.sinks.exports import export_csv
 from sheetmart.sinks.packages import PackageTable, Run, publish
 from sheetmart.sinks.stored import append
 from sheetmart.sources.downloads import FileStore
-from sheetmart.sources.sites import earliest_successes
 from sheetmart.sources.tables import read_table
 from sheetmart.workspace import checkpoint, output_folder
 
@@ -37,7 +36,7 @@ def agri_draft_export(
     the figures are also appended to that.
     """
     folder = f"{output_folder(spark, out_dir, 'draft')}/agri_draft"
-    store = FileStore(spark, f"{folder}/files", earlier=earliest_successes(read_table(spark, data_dir, "payloads")))
+    store = FileStore(spark, f"{folder}/files", earlier=read_table(spark, data_dir, "payloads"))
     found = harvest(AGRI_DRAFT, Sources.recorded(spark, data_dir), folder, store)
     return _export(found, Run.of("draft", load_time), folder, sandbox)
 
@@ -87,5 +86,5 @@ def _export(found: Harvest, run: Run, folder: str, sandbox: PackageTable | None)
         log.warning("No figures for mart %s; the last export stands.", found.layout.mart.name)
         return rows
     if sandbox:
-        publish(figures, sandbox, run, f"{folder}/refused")
-    return export_csv(rows, f"{folder}/csv")
+        publish(figures, sandbox, run, folder)
+    return export_csv(rows, folder)

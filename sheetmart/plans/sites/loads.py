@@ -10,14 +10,15 @@ from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetmart.concurrency import side_by_side
 from sheetmart.layouts.base import Layout
 from sheetmart.layouts.presets import AGRI_LAYOUT, INDUSTRY_LAYOUT, LAYOUTS, TOTAL_LAYOUT
 from sheetmart.marts import DEFAULT_LOAD_TIME
 from sheetmart.plans.sites.harvest import Sources, harvest
-from sheetmart.sinks.packages import PackageTable, Run, open_packages, publish
-from sheetmart.sinks.stored import append
+from sheetmart.sinks.packages import Delivery, PackageTable, Run, open_packages
+from sheetmart.sinks.stored import StoredTable, append
 from sheetmart.sources.downloads import FileStore
 from sheetmart.sources.links import LINK_RULES
 from sheetmart.workspace import output_folder
@@ -70,7 +71,7 @@ def total_site_load(
 
 
 def site_load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """What the three loads would lose, without publishing: dead links, unreadable files, gaps and bad values."""
+    """What the three loads would lose, without publishing: pages, links, files, missing rows and bad values."""
     folder, sources = output_folder(spark, out_dir, "dry-run"), Sources.recorded(spark, data_dir)
 
     def rejects(layout: Layout) -> DataFrame:
@@ -92,19 +93,24 @@ def load_recorded_sites(
 def load_from_sites(layout: Layout, sources: Sources, table: PackageTable, run: Run, folder: str) -> LoadReport:
     """Publish what the sites say today as the table's next package.
 
-    The folder receives the answers, the decoded sheets, the rejects and the refused rows. Where the mart's
-    reports are cached for the day, a second attempt downloads only what failed.
+    The folder receives the links, the answers, the decoded sheets, the rejects and the refused rows. Where the
+    mart's reports are cached for the day, a second attempt downloads only what failed. Once any of the package is
+    stored, a second attempt asks no site: it finishes that package and reports what is stored.
     """
     spark = sources.pages.sparkSession
-    cached = LINK_RULES[layout.mart.name].cached_for_the_day
-    store = FileStore(spark, f"{folder}/files", run.load_time.date()) if cached else None
-    found = harvest(layout, sources, folder, store)
-    published, links, _ = side_by_side(
-        spark,
-        lambda: publish(found.figures(), table, run, f"{folder}/refused"),
-        found.count_links,
-        lambda: append(found.rejects(), f"{folder}/rejects", run.label),
-    )
-    report = LoadReport(published.package_id, links, published.loaded, published.refused)
+    delivery = Delivery(spark, table, run, folder)
+    links = StoredTable(spark, f"{folder}/links", "publisher_id bigint, url string, visits bigint")
+    published = delivery.resume()
+    if published is None:
+        cached = LINK_RULES[layout.mart.name].cached_for_the_day
+        store = FileStore(spark, f"{folder}/files", run.load_time.date()) if cached else None
+        found = harvest(layout, sources, folder, store)
+        published = delivery.start(
+            found.figures(),
+            lambda: links.write(found.visits.select("publisher_id", "url", "visits"), run.label),
+            lambda: append(found.rejects(), f"{folder}/rejects", run.label),
+        )
+    link_count = links.read_labels(run.label).agg(F.sum("visits")).first()[0] or 0
+    report = LoadReport(published.package_id, link_count, published.loaded, published.refused)
     log.info("Loaded mart %s from the sites: %s", layout.mart.name, report)
     return report

@@ -53,6 +53,11 @@ def run_month(sources: Sources, tables: Sequence[PackageTable], load_time: datet
     return side_by_side(sources.pages.sparkSession, *loads)
 
 
+def raise_failures(outcomes: Sequence[Outcome]) -> None:
+    if failures := [outcome for outcome in outcomes if outcome.status == "failed"]:
+        raise RuntimeError(f"Loads failed: {failures}")
+
+
 def monthly_run_all(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, load_time: datetime = DEFAULT_LOAD_TIME
 ) -> DataFrame:
@@ -66,8 +71,7 @@ def monthly_run_all(
     tables = [open_packages(spark, data_dir, mart, f"{folder}/{mart.name}") for mart in MARTS]
     run_month(sources, tables[:1], load_time, folder)
     outcomes = run_month(sources, tables, load_time, folder)
-    if failures := [outcome for outcome in outcomes if outcome.status == "failed"]:
-        raise RuntimeError(f"Loads failed: {failures}")
+    raise_failures(outcomes)
 
     added = (table.mart.as_figures(table.read_package(outcome.package_id)) for table, outcome in zip(tables, outcomes))
     return (

@@ -48,7 +48,7 @@ def mart_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = No
     def export(mart: Mart) -> DataFrame:
         rows = mart.without_nan(read_packages(spark, data_dir, out_dir, mart))
         latest = rows.where(F.col("package_id") == rows.agg(F.max("package_id")).first()[0])
-        return mart.as_figures(export_csv(latest.distinct(), f"{folder}/{mart.name}/csv"))
+        return mart.as_figures(export_csv(latest.distinct(), f"{folder}/{mart.name}"))
 
     return reduce(DataFrame.unionByName, side_by_side(spark, *(partial(export, mart) for mart in MARTS)))
 

@@ -11,7 +11,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from itertools import repeat
 from typing import Any
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -23,7 +22,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 from sheetmart.marts import Mart
 from sheetmart.sinks.packages import Run
 from sheetmart.sources.folders import open_folder
-from sheetmart.workspace import checkpoint
+from sheetmart.workspace import Place, checkpoint
 
 # How each of the standard's parameter styles spells a positional parameter.
 _MARKERS = {"qmark": "?", "numeric": ":{}", "named": ":{}", "format": "%s", "pyformat": "%s"}
@@ -50,7 +49,7 @@ class Database:
     @classmethod
     def sqlite(cls, folder: str) -> "Database":
         """A database without a server, in a folder that every executor has mounted."""
-        if urlsplit(folder).scheme not in ("", "file"):
+        if not Place(SparkSession.active(), folder).address().startswith("file:"):
             raise ValueError(f"SQLite needs a mounted folder, not {folder}. Pass a database's settings instead.")
         file_system, path = open_folder(folder)
         file_system.create_dir(path)
@@ -178,18 +177,24 @@ class SqlTable:
 
 
 class SqlPackageTable:
-    """A mart's packages in a SQL table. A package lands in one piece unless the table refuses some rows."""
+    """A mart's packages in a SQL table. A package lands in one piece unless the table refuses some rows.
 
-    def __init__(self, spark: SparkSession, mart: Mart, database: Database, name: str):
+    A run is known by its load time, except among the packages up to ``taken_over``, which came from elsewhere.
+    """
+
+    can_refuse = True
+
+    def __init__(self, spark: SparkSession, mart: Mart, database: Database, name: str, taken_over: int | None = None):
         self.mart = mart
         self.rows = SqlTable(spark, database, name, mart.schema)
         self._database = database
         self._name = name
+        self._own_packages = "1 = 1" if taken_over is None else f"package_id > {taken_over:d}"
 
-    def create(self) -> None:
+    def create(self, *constraints: str) -> None:
         """Create the table and its index, unless they exist."""
         fields = (field.split() for field in self.mart.schema.split(","))
-        columns = ", ".join(f"{name} {_SQL_TYPES.get(kind, kind)}" for name, kind in fields)
+        columns = ", ".join([*(f"{name} {_SQL_TYPES.get(kind, kind)}" for name, kind in fields), *constraints])
         index = f"{self._name.rpartition('.')[2]}_key"
         self._database.execute(
             f"CREATE TABLE IF NOT EXISTS {self._name} ({columns})",
@@ -200,7 +205,7 @@ class SqlPackageTable:
         return self._database.fetch_one(f"SELECT COALESCE(MAX(package_id), 0) + 1 FROM {self._name}")[0]
 
     def package_of(self, run: Run) -> int | None:
-        query = f"SELECT MAX(package_id) FROM {self._name} WHERE load_date = ?"
+        query = f"SELECT MAX(package_id) FROM {self._name} WHERE load_date = ? AND {self._own_packages}"
         return self._database.fetch_one(query, run.load_time.isoformat(" "))[0]
 
     def append(self, rows: DataFrame, package_id: int, run: Run) -> DataFrame | None:

@@ -8,13 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.sinks.formats import CSV
-from sheetmart.sinks.stored import StoredTable
 from sheetmart.sources.folders import open_folder
+from sheetmart.workspace import Place
 
 
 def export_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Overwrite the CSV export in a folder and return it as read back. The old one stands until this is whole."""
-    return StoredTable(rows.sparkSession, folder, rows.schema, CSV).write(rows, "export")
+    """Make the rows the only CSV export in ``<folder>/csv``, and return them as read back from there.
+
+    The old export stands until the new one is whole. It is then kept under ``<folder>/csv_earlier``.
+    """
+    current = Place(rows.sparkSession, f"{folder}/csv")
+    draft = current.beside("unfinished")
+    CSV.writer(rows).save(draft.path)
+    if current.exists():
+        current.move_to(current.beside("earlier"))
+    draft.move_to(current)
+    return CSV.reader(rows.sparkSession).schema(rows.schema).load(current.path)
 
 
 def save_files(files: DataFrame, folder: str, subfolders: int = 256) -> int:

@@ -1,21 +1,34 @@
 """A mart's packages in a SQL table that Spark reaches over JDBC, for clusters without a Python client."""
 
 import uuid
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager, suppress
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from sheetmart.marts import Mart
 from sheetmart.sinks.database import checked_table_name
 from sheetmart.sinks.packages import MAX_DESCRIPTION_LENGTH, Run
+from sheetmart.workspace import checkpoint
 
 # Some databases size a VARCHAR in bytes, and a character takes up to four.
 _STAGED_TEXT = f"VARCHAR({4 * MAX_DESCRIPTION_LENGTH})"
 
+# The SQLSTATE classes that blame the rows: data exceptions and violated constraints.
+_REFUSALS = ("22", "23")
+
 
 class JdbcPackageTable:
-    """An existing table. A package lands whole or, if the table refuses any of it, not at all."""
+    """An existing table. A package lands in one piece unless the table refuses some rows.
+
+    Executors write the package to a staging table, and the database moves it from there. A refused range of rows
+    is halved until the refused rows stand alone, so no row leaves the database for its second try.
+    """
+
+    can_refuse = True
 
     def __init__(
         self,
@@ -39,25 +52,29 @@ class JdbcPackageTable:
     def package_of(self, run: Run) -> int | None:
         return self._highest_package(f"load_date = '{run.load_time.isoformat(' ')}'")
 
-    def append(self, rows: DataFrame, package_id: int, run: Run) -> None:
-        if self.package_of(run) is not None:
-            return
+    def append(self, rows: DataFrame, package_id: int, run: Run) -> DataFrame:
         staging = f"{self._name}_{uuid.uuid4().hex[:12]}"
-        texts = ", ".join(f"{name} {_STAGED_TEXT}" for name, kind in rows.dtypes if kind == "string")
-        writer = rows.write.options(numPartitions=self._connections, batchsize=10_000, createTableColumnTypes=texts)
-        writer.jdbc(self._url, staging, properties=self._properties)
+        numbered = checkpoint(
+            rows.withColumns({"reason": F.lit(None).cast("string"), "serial": F.monotonically_increasing_id()})
+        )
+        texts = ", ".join(f"{name} {_STAGED_TEXT}" for name, kind in numbered.dtypes if kind == "string")
+        options = {"numPartitions": self._connections, "batchsize": 10_000, "createTableColumnTypes": texts}
+        numbered.limit(0).write.options(**options).jdbc(self._url, staging, properties=self._properties)
         try:
-            # A task that ran twice has staged its rows twice.
-            self._execute(f"INSERT INTO {self._name} ({', '.join(rows.columns)}) SELECT DISTINCT * FROM {staging}")
+            numbered.drop("reason").write.options(**options).jdbc(self._url, staging, "append", self._properties)
+            with self._connect() as connection:
+                self._move(connection, staging, numbered.agg(F.max("serial")).first()[0] or 0)
+            staged = self._reader().jdbc(self._url, staging, properties=self._properties)
+            return checkpoint(staged.where("reason IS NOT NULL").drop("serial").distinct())
         finally:
-            self._execute(f"DROP TABLE {staging}")
+            with self._connect() as connection:
+                _execute(connection, f"DROP TABLE {staging}")
 
     def read_package(self, package_id: int | None) -> DataFrame:
         package = "1 = 0" if package_id is None else f"package_id = {package_id:d}"
         remainder = f"ABS(MOD(publisher_id, {self._connections}))"
         shares = [f"{package} AND {remainder} = {share}" for share in range(self._connections)]
-        reader = self._spark.read.option("preferTimestampNTZ", True)
-        stored = reader.jdbc(self._url, self._name, predicates=shares, properties=self._properties)
+        stored = self._reader().jdbc(self._url, self._name, predicates=shares, properties=self._properties)
         return stored.select(self.mart.columns)
 
     def _highest_package(self, condition: str) -> int | None:
@@ -65,11 +82,52 @@ class JdbcPackageTable:
         highest = self._spark.read.jdbc(self._url, query, properties=self._properties).first()[0]
         return None if highest is None else int(highest)
 
-    def _execute(self, statement: str) -> None:
+    def _move(self, connection: Any, staging: str, last_serial: int) -> None:
+        """Copy the staged rows that the table accepts and lacks, and note its complaint on those it refuses."""
+        # Spark quotes the names of the columns that it creates.
+        quote = connection.getMetaData().getIdentifierQuoteString()
+        own = {name: f"{quote}{name}{quote}" for name in (*self.mart.columns, "reason", "serial")}
+        stored = " AND ".join(f"held.{name} = staged.{own[name]}" for name in ("package_id", *self.mart.key))
+        # A task that ran twice has staged its rows twice.
+        copy = f"""
+            INSERT INTO {self._name} ({", ".join(self.mart.columns)})
+            SELECT DISTINCT {", ".join(own[name] for name in self.mart.columns)} FROM {staging} staged
+            WHERE {own["serial"]} BETWEEN ? AND ? AND NOT EXISTS (SELECT 1 FROM {self._name} held WHERE {stored})
+        """
+        note = f"UPDATE {staging} SET {own['reason']} = ? WHERE {own['serial']} = ?"
+        # Column stores have no indexes, and need none for this.
+        with suppress(Py4JJavaError):
+            _execute(connection, f"CREATE INDEX {staging.rpartition('.')[2]}_key ON {staging} ({own['serial']})")
+
+        ranges = [(0, last_serial)]
+        while ranges:
+            first, last = ranges.pop()
+            try:
+                _execute(connection, copy, first, last)
+            except Py4JJavaError as error:
+                if not (error.java_exception.getSQLState() or "").startswith(_REFUSALS):
+                    raise
+                if first == last:
+                    _execute(connection, note, error.java_exception.getMessage()[:MAX_DESCRIPTION_LENGTH], first)
+                else:
+                    middle = (first + last) // 2
+                    ranges += [(first, middle), (middle + 1, last)]
+
+    def _reader(self) -> DataFrameReader:
+        return self._spark.read.option("preferTimestampNTZ", True)
+
+    @contextmanager
+    def _connect(self) -> Iterator[Any]:
         java = self._spark._jvm.java
         properties = java.util.Properties()
         for key, value in self._properties.items():
             properties.setProperty(key, value)
         with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
-            with closing(connection.createStatement()) as command:
-                command.executeUpdate(statement)
+            yield connection
+
+
+def _execute(connection: Any, statement: str, *parameters: object) -> None:
+    with closing(connection.prepareStatement(statement)) as command:
+        for position, value in enumerate(parameters, start=1):
+            command.setObject(position, value)
+        command.executeUpdate()

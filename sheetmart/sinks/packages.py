@@ -2,6 +2,7 @@
 
 import logging
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Protocol
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from sheetmart.concurrency import side_by_side
 from sheetmart.functions.numbers import finite_or_null
 from sheetmart.marts import Mart
-from sheetmart.sinks.stored import Part, StoredTable, append
+from sheetmart.sinks.stored import Part, StoredTable
 from sheetmart.sources.tables import read_table
 from sheetmart.workspace import checkpoint
 
@@ -46,9 +47,10 @@ class Published:
 
 
 class PackageTable(Protocol):
-    """Where a mart's packages are kept."""
+    """Where a mart's packages are kept. One that ``can_refuse`` rows may also be left with half a package."""
 
     mart: Mart
+    can_refuse: bool
 
     def next_package_id(self) -> int:
         """The highest package number plus one, or 1 in an empty table."""
@@ -71,6 +73,8 @@ class FolderPackageTable:
     packages carry beside the mart's own.
     """
 
+    can_refuse = False
+
     _LABEL = re.compile(r"package-(-?[0-9]+)-(.+)")
 
     def __init__(
@@ -85,7 +89,9 @@ class FolderPackageTable:
         return own if self._earlier is None else own.unionByName(self._earlier, allowMissingColumns=True)
 
     def next_package_id(self) -> int:
-        return (self.read().agg(F.max("package_id")).first()[0] or 0) + 1
+        earlier = None if self._earlier is None else self._earlier.agg(F.max("package_id")).first()[0]
+        numbers = [earlier, *(package_id for package_id, _, _ in self._packages())]
+        return max((number for number in numbers if number is not None), default=0) + 1
 
     def package_of(self, run: Run) -> int | None:
         return next((package_id for package_id, label, _ in self._packages() if label == run.label), None)
@@ -119,27 +125,71 @@ def refusal_reason(known_type: Column | None = None) -> Column:
     )
 
 
-def publish(figures: DataFrame, table: PackageTable, run: Run, refused_folder: str) -> Published:
-    """Append the figures as the table's next package. Refused rows are kept aside while the rest load.
+class Delivery:
+    """One run's package on its way to a table. Refused rows are kept in ``<folder>/refused`` while the rest load.
 
-    An empty package is never written: with nothing to load, this raises or returns as the mart prescribes.
+    What is sent to a table that can refuse rows is first written to ``<folder>/outbox``, so that a restart
+    finishes the very package that was begun, whatever its sources say by then.
     """
-    checked, package_id = side_by_side(
-        figures.sparkSession,
-        lambda: checkpoint(figures.withColumn("reason", refusal_reason())),
-        lambda: table.package_of(run) or table.next_package_id(),
-    )
-    rows = table.mart.conform(checked, package_id, run.load_time, "reason")
-    offered, refused = rows.agg(F.count("*"), F.count("reason")).first()
-    if refused:
-        append(rows.where("reason IS NOT NULL"), refused_folder, f"{run.label}.by-rules")
-    if offered > refused:
-        by_table = table.append(rows.where("reason IS NULL").drop("reason"), package_id, run)
-        if by_table is not None:
-            refused += append(by_table, refused_folder, f"{run.label}.by-table").count()
-    if offered == refused and table.mart.fails_when_empty:
-        raise EmptyLoadError(f"No rows to load into mart {table.mart.name}; {refused} were refused.")
-
-    published = Published(package_id if offered > refused else None, offered - refused, refused)
-    log.info("Mart %s: %s", table.mart.name, published)
-    return published
+
+    def __init__(self, spark: SparkSession, table: PackageTable, run: Run, folder: str):
+        self._spark = spark
+        self._table = table
+        self._run = run
+        self._outbox = StoredTable(spark, f"{folder}/outbox", table.mart.schema)
+        self._refused = StoredTable(spark, f"{folder}/refused", f"{table.mart.schema}, reason string")
+        self._by_rules, self._by_table = f"{run.label}.by-rules", f"{run.label}.by-table"
+
+    def start(self, figures: DataFrame, *records: Callable[[], object]) -> Published:
+        """Append the figures as the table's next package. The ``records`` actions end before any row is sent.
+
+        An empty package is never written: with nothing to load, this raises or returns as the mart prescribes.
+        """
+        mart = self._table.mart
+        checked, package_id, *_ = side_by_side(
+            self._spark,
+            lambda: checkpoint(figures.withColumn("reason", refusal_reason())),
+            self._table.next_package_id,
+            *records,
+        )
+        rows = mart.conform(checked, package_id, self._run.load_time, "reason")
+        offered, refused = rows.agg(F.count("*"), F.count("reason")).first()
+        if refused or self._refused.find(self._by_rules):
+            self._refused.write(rows.where("reason IS NOT NULL"), self._by_rules)
+        if offered > refused:
+            sound = rows.where("reason IS NULL").drop("reason")
+            if self._table.can_refuse:
+                sound = self._outbox.write(sound, self._run.label)
+            refused += self._send(sound, package_id)
+        if offered == refused and mart.fails_when_empty:
+            raise EmptyLoadError(f"No rows to load into mart {mart.name}; {refused} were refused.")
+        return self._logged(Published(package_id if offered > refused else None, offered - refused, refused))
+
+    def resume(self) -> Published | None:
+        """If the run has already stored rows, finish its package and count what is stored."""
+        package_id = self._table.package_of(self._run)
+        if package_id is None:
+            return None
+        if self._outbox.find(self._run.label):
+            self._send(self._outbox.read_labels(self._run.label), package_id)
+        refused = self._refused.read_labels(self._by_rules, self._by_table)
+        return self._logged(Published(package_id, self._table.read_package(package_id).count(), refused.count()))
+
+    def refused_by_table(self) -> DataFrame:
+        return self._refused.read_labels(self._by_table)
+
+    def _send(self, rows: DataFrame, package_id: int) -> int:
+        refused = self._table.append(rows, package_id, self._run)
+        if refused is None and not self._refused.find(self._by_table):
+            return 0
+        return self._refused.write(self._refused.read([]) if refused is None else refused, self._by_table).count()
+
+    def _logged(self, published: Published) -> Published:
+        log.info("Mart %s: %s", self._table.mart.name, published)
+        return published
+
+
+def publish(figures: DataFrame, table: PackageTable, run: Run, folder: str) -> Published:
+    """Append the figures as the table's next package, unless the run has begun one; see ``Delivery``."""
+    delivery = Delivery(figures.sparkSession, table, run, folder)
+    return delivery.resume() or delivery.start(figures)

@@ -67,6 +67,10 @@ class StoredTable:
         """All rows, or those of some parts. A table with a schema that was never written to is empty."""
         return self._load([part.path for part in (self.parts() if parts is None else parts)])
 
+    def read_labels(self, *labels: str) -> DataFrame:
+        """The rows stored under any of the labels."""
+        return self.read([part for part in self.parts() if part.label in labels])
+
     def _load(self, paths: list[str]) -> DataFrame:
         reader = self.file_format.reader(self.spark)
         rows = (reader.schema(self.schema) if self.schema else reader).load(paths)
@@ -109,7 +113,7 @@ class ServingTable:
         self,
         spark: SparkSession,
         folder: str,
-        schema: StructType | str,
+        schema: StructType | str | None,
         merge: Callable[[DataFrame], DataFrame],
         compact_every: int = 8,
     ):

@@ -4,17 +4,31 @@ import json
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from sheetmart import jobs
 from sheetmart.cli import main
 from sheetmart.marts import AGRI, DEFAULT_LOAD_TIME, MARTS, TOTAL
 from sheetmart.plans.sites.harvest import Sources
-from sheetmart.plans.sites.monthly import run_log, run_month
+from sheetmart.plans.sites.monthly import Outcome, run_log, run_month
 from sheetmart.sinks.database import Database, SqlPackageTable
 from sheetmart.sinks.packages import EmptyLoadError, FolderPackageTable
+from sheetmart.sinks.stored import StoredTable
 from sheetmart.sources.tables import table_path
-from tests.support.builders import SITE, agri_sheet, industry_sheet, link, listing, payload, total_sheets, xlsx
+from tests.support import plain
+from tests.support.builders import (
+    SITE,
+    agri_sheet,
+    arrow_table,
+    industry_sheet,
+    link,
+    listing,
+    payload,
+    total_row,
+    total_sheets,
+    xlsx,
+)
 from tests.support.compare import tuples
 
 PAGE = "text/html"
@@ -95,6 +109,68 @@ def test_a_failing_load_stops_no_other_and_a_restart_does_only_that_one(spark, s
     ]
 
 
+def test_every_failed_listing_page_has_a_reject_in_every_mart(spark, data_root):
+    data = str(data_root / "sf0.01")
+    failed = [page for page in plain.table(data, "listing_pages") if not plain.is_ok(page)]
+    rejects = jobs.site_load_rejects(spark, data).where("scope = 'page'")
+    assert failed and tuples(rejects, "mart", "url", "reason") == sorted(
+        (mart.name, page["url"], "http_error" if page["status"] else "no_answer") for mart in MARTS for page in failed
+    )
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_restart_logs_what_is_stored_though_the_site_has_changed(spark, site, make_data, out_dir, in_database):
+    def open_table():
+        if not in_database:
+            return FolderPackageTable(spark, TOTAL, f"{out_dir}/packages")
+        table = SqlPackageTable(spark, TOTAL, Database.sqlite(out_dir), "lending")
+        table.create("CHECK (type != 3)")
+        return table
+
+    def append_and_stop(rows, package_id, run):
+        open_table().append(rows.where("type = 1") if in_database else rows, package_id, run)
+        raise InterruptedError
+
+    stopping = open_table()
+    stopping.append = append_and_stop
+    run_month(Sources.recorded(spark, site), [stopping], DEFAULT_LOAD_TIME, out_dir)
+    changed = make_data(listing_pages=[listing(1, link("total", "/gone") * 5)])
+    (outcome,) = run_month(Sources.recorded(spark, changed), [open_table()], DEFAULT_LOAD_TIME, out_dir)
+
+    stored = tuples(open_table().read_package(1), "type", "issued_month_kzt")
+    assert stored == [(1, 140), (2, 100), (3, 40)][:3 - in_database]
+    assert outcome == Outcome("total", "published", 1, links=1, loaded=len(stored), refused=3 - len(stored))
+    assert StoredTable(spark, f"{out_dir}/total/rejects").read().where("scope = 'link'").isEmpty()
+
+
+def test_the_warehouse_refuses_only_its_own_rows_also_on_a_second_run(spark, make_data, out_dir):
+    data = make_data(
+        listing_pages=[listing(1, link("total", "/total") + link("industry", "/industry"))],
+        payloads=[
+            payload(1, "/total", xlsx(total_sheets(100, -40))),
+            payload(2, "/industry", xlsx({"Выдано": industry_sheet({1: 0})})),
+        ],
+        total_packages=[total_row(4, 1, -1.0, float("nan"), load_date=DEFAULT_LOAD_TIME)] * 2,
+    )
+    for _ in range(2):
+        sent = jobs.monthly_warehouse_load(spark, data, out_dir, table_names={"total": "lending"})
+        assert tuples(sent.selectExpr("mart", "package_id", "type", "outcome", "message LIKE '%CHECK%'", "amount")) == [
+            ("industry", 1, 1, "refused", True, 0),
+            ("total", 5, 1, "loaded", None, 60),
+            ("total", 5, 2, "loaded", None, 100),
+            ("total", 5, 3, "refused", True, -40),
+        ]
+    assert Database.sqlite(out_dir).fetch_one("SELECT COUNT(*) FROM lending") == (4,)
+
+
+@pytest.mark.parametrize("job", [jobs.mart_csv_export, jobs.agri_draft_export, jobs.industry_draft_export])
+def test_after_two_exports_the_folder_holds_one(spark, site, out_dir, job):
+    pq.write_table(arrow_table(TOTAL.table, [total_row(1, 1, 1.0)]), table_path(site, TOTAL.table))
+    exported = [job(spark, site, out_dir).count() for _ in range(2)]
+    anyone_sees = spark.read.csv(f"{out_dir}/*/csv", header=True, recursiveFileLookup=True).count()
+    assert exported == [anyone_sees] * 2 and anyone_sees > 0
+
+
 def test_warehouse_jobs_see_what_loads_have_published_since(spark, site, out_dir):
     main(["monthly", "--data", site, "--out", out_dir, "--marts", "industry", "--load-time", "2025-07-01"])
     for _ in range(2):

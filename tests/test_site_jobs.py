@@ -31,6 +31,7 @@ SITE_JOBS = [
     jobs.agri_draft_export,
     jobs.industry_draft_export,
     jobs.monthly_run_all,
+    jobs.monthly_warehouse_load,
     jobs.incremental_refresh,
 ]
 
@@ -234,6 +235,20 @@ def test_monthly_run_in_two_sittings_equals_the_three_loads(result_of, data_dir)
     assert_same_rows(result_of(jobs.monthly_run_all), expected)
 
 
+def test_the_warehouse_gets_the_three_loads_but_for_what_it_refuses(result_of, data_dir):
+    expected = [
+        {
+            "mart": mart.name, **figure, "package_id": package_id, "load_date": DEFAULT_LOAD_TIME,
+            "outcome": "loaded" if figure["amount"] > 0 else "refused",
+        }
+        for mart in MARTS
+        for package_id in [next_package(data_dir, mart)]
+        for figure in plain.site_figures(data_dir, mart.name)
+    ]
+    assert {row["outcome"] for row in expected} == {"loaded", "refused"}
+    assert_same_rows(result_of(jobs.monthly_warehouse_load).drop_columns("message"), expected)
+
+
 def test_incremental_refresh_equals_loads_from_the_newest_good_copies(result_of, data_dir):
     kept = plain.latest_answers(list(filter(plain.is_ok, plain.table(data_dir, "payloads"))))
     expected = [{"mart": mart.name, **f} for mart in MARTS for f in plain.site_figures(data_dir, mart.name, kept)]
