@@ -6,12 +6,12 @@ Once copies are gone a figure has at most one row per package, so a window over
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from sheetmart.marts import FIGURE_KEY, MARTS, TOTAL
+from sheetmart.marts import FIGURE_KEY, TOTAL
 from sheetmart.operators.changes import any_differs
 from sheetmart.operators.precedence import keep_last
 from sheetmart.plans.warehouse.figures import FIGURE, read_figures, read_packages
 from sheetmart.sinks.change_log import ChangeLog
-from sheetmart.sinks.stored import ServingTable, append
+from sheetmart.sinks.stored import ServingTable, StoredTable, append, stash
 from sheetmart.workspace import output_folder
 
 
@@ -57,17 +57,19 @@ class CurrentMart:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._table = ServingTable(spark, folder, self.SCHEMA, self._newest)
+        self._merged = StoredTable(spark, f"{folder}/merged", "mart string, package_id bigint, checksum decimal(30)")
 
     def merge(self, packages: DataFrame) -> None:
         """Merge in the figures of any packages. The package number decides, so order and repeats do not matter."""
         self._table.upsert(packages.withColumn("first_package_id", F.col("package_id")))
 
     def catch_up(self, figures: DataFrame) -> None:
-        """Merge in only the packages that were appended to their marts since the last merge."""
-        merged = self.read().groupBy("mart").agg(F.max("package_id")).take(len(MARTS))
-        for mart, highest in merged:
-            figures = figures.where((F.col("mart") != mart) | (F.col("package_id") > highest))
-        self.merge(figures)
+        """Merge in the packages that are new, or whose rows are no longer those merged, whatever their numbers."""
+        checksum = F.sum(F.xxhash64(*figures.columns).cast("decimal(20)")).alias("checksum")
+        pending = stash(figures.groupBy("mart", "package_id").agg(checksum).subtract(self._merged.read()))
+        if not pending.isEmpty():
+            self.merge(figures.join(pending, ["mart", "package_id"], "left_semi"))
+            self._merged.write(pending)
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -1,34 +1,48 @@
 """Reading a table's files as a stream, and working off what has arrived."""
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetmart.sinks.stored import StoredTable
 from sheetmart.sources.tables import SCHEMAS, read_table, table_path
+from sheetmart.workspace import Place
 
+DEFAULT_BATCH_BYTES = 64 << 30
 
-def stream_folder(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+_FILE_SCHEMA = "file_path string, file_size bigint, file_modification_time timestamp"
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_OFF_HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class ReplacedFileError(RuntimeError):
+    """A file changed after a stream had taken it in, so its old rows can no longer be told from its new ones."""
+
+
+def stream_folder(spark: SparkSession, folder: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
     """The Parquet files that arrive in a folder, under the declared schema of the named table."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def replay_table(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = 2) -> DataFrame:
-    """A stored table as a stream of several batches, as when a streaming job is backfilled.
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+) -> DataFrame:
+    """A stored table as a stream of two batches or more, as when a streaming job is backfilled.
 
-    A table with enough files is streamed where it lies. Any other is first dealt into files in ``folder``.
+    Called again with the same ``folder``, it goes on with the files that the table has gained, and raises if one
+    was replaced. Files are streamed where they lie. Only a table that starts as a single file, which Spark would
+    not split, is dealt out into an inbox; its later files follow it there, as a stream cannot change its path.
     """
-    table = read_table(spark, data_dir, name)
-    path, files = table_path(data_dir, name), len(table.inputFiles())
-    if files < batches:
-        inbox = StoredTable(spark, f"{folder}/inbox", SCHEMAS[name])
-        if not inbox.find(name):
-            shares = max(2 * batches, spark.sparkContext.defaultParallelism)
-            inbox.write(table if table.rdd.getNumPartitions() > shares else table.repartition(shares), name)
-        path, files = inbox.find(name).path, len(inbox.read().inputFiles())
-    return stream_folder(spark, path, name, math.ceil(files / batches))
+    table, inbox = read_table(spark, data_dir, name), Place(spark, f"{folder}/inbox")
+    intakes = StoredTable(spark, f"{folder}/intakes", _FILE_SCHEMA)
+    _register_new_files(table, intakes)
+
+    source, pattern = Place(spark, table_path(data_dir, name)), ""
+    if inbox.exists() or (len(table.inputFiles()) < 2 and not Place(spark, f"{folder}/progress").exists()):
+        _deal_out(table, intakes, inbox)
+        source, pattern = inbox, "/*"
+    return stream_folder(spark, source.path + pattern, name, max(min(batch_bytes, source.size() * 2 // 3), 1))
 
 
 def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
@@ -40,5 +54,43 @@ def drain(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], Non
     writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
 
 
+@contextmanager
+def off_heap_state(spark: SparkSession) -> Iterator[None]:
+    """Streams first started in here keep their state in RocksDB, unless the session has chosen a store."""
+    chosen = spark.conf.get(_STATE_STORE_SETTING, None)
+    spark.conf.set(_STATE_STORE_SETTING, chosen or _OFF_HEAP_STATE_STORE)
+    try:
+        yield
+    finally:
+        if not chosen:
+            spark.conf.unset(_STATE_STORE_SETTING)
+
+
 def batch_label(batch_id: int) -> str:
     return f"batch-{batch_id}"
+
+
+def _register_new_files(table: DataFrame, intakes: StoredTable) -> None:
+    """List the table's files that no earlier intake has, as one more."""
+    files = table.select("_metadata.*").select(intakes.read([]).columns).distinct()
+    if intakes.parts():
+        files = files.subtract(intakes.read())
+        if files.isEmpty():
+            return
+        if replaced := files.join(intakes.read(), "file_path", "left_semi").first():
+            raise ReplacedFileError(f"{replaced.file_path} has changed. Add new files instead, or use a new folder.")
+    intakes.write(files)
+
+
+def _deal_out(table: DataFrame, intakes: StoredTable, inbox: Place) -> None:
+    """Give each intake a subfolder of several files, which appears whole or not at all."""
+    spark = table.sparkSession
+    inbox.create()
+    for intake in intakes.parts():
+        target = Place(spark, f"{inbox.path}/{intake.number}")
+        if not target.exists():
+            rows = table.select("*", "_metadata.file_path").join(intakes.read([intake]), "file_path", "left_semi")
+            draft = inbox.beside("unfinished")
+            shares = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")))
+            rows.drop("file_path").repartition(shares).write.parquet(draft.path)
+            draft.move_to(target)

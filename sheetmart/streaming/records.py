@@ -14,9 +14,10 @@ from sheetmart.functions.periods import MONTHS_IN_YEAR, year_end
 from sheetmart.operators.changes import any_differs
 from sheetmart.operators.ordered import sliced, with_previous
 from sheetmart.operators.precedence import keep_last
+from sheetmart.operators.skew import splittable
 from sheetmart.plans.staging.records import FIGURE, SERIES, VISIT_ORDER, is_usable, publication_order
 from sheetmart.sinks.stored import ServingTable, StoredTable, append
-from sheetmart.streaming.batches import batch_label, drain, replay_table
+from sheetmart.streaming.batches import batch_label, drain, off_heap_state, replay_table
 from sheetmart.workspace import output_folder
 
 _YEAR_SCHEMA = (
@@ -29,9 +30,6 @@ _FEED_SCHEMA = (
     f"{_RECEIPT}, change_kind string, amount double, rate double, old_amount double, old_rate double, batch_id bigint"
 )
 
-# A batch up to this size narrows the history to the figures that it touches; a larger one sorts all of it.
-_MAX_BROADCAST_RECORDS = 200_000
-
 
 def keep_latest_published(records: DataFrame, folder: str) -> DataFrame:
     """Upsert a stream of records into the folder's table of most recently published values, and return that.
@@ -58,8 +56,8 @@ def keep_latest_published(records: DataFrame, folder: str) -> DataFrame:
 def keep_complete_years(records: DataFrame, folder: str) -> DataFrame:
     """Publish each year of a stream of records once it has twelve months, correct it later, and return them all.
 
-    The state is twelve slots per series and year, however many records compete for them. A slot keeps a
-    minimum, which a redelivery cannot change.
+    The state is twelve slots per series and year, however many records compete for them, and lives on disk.
+    A slot keeps a minimum, which a redelivery cannot change.
     """
     months = range(1, MONTHS_IN_YEAR + 1)
     slots = (
@@ -89,7 +87,8 @@ def keep_complete_years(records: DataFrame, folder: str) -> DataFrame:
             touched.write.format("noop").mode("append").save()
         table.upsert(complete, batch_label(batch_id), unique=True)
 
-    drain(years, folder, handle, mode="update")
+    with off_heap_state(records.sparkSession):
+        drain(years, folder, handle, mode="update")
     return table.read().drop("batch_id")
 
 
@@ -111,9 +110,9 @@ def keep_revision_feed(records: DataFrame, folder: str) -> DataFrame:
             usable.selectExpr("record_id", *FIGURE, "received_at", "amount", "rate", f"bigint({batch_id}) AS batch_id"),
             batch_label(batch_id),
         )
-        relevant = history.read()
-        if batch_id > 0 and arrived.count() <= _MAX_BROADCAST_RECORDS:
-            relevant = relevant.join(F.broadcast(arrived.select(*FIGURE)), list(FIGURE), "left_semi")
+        earlier = history.read([part for part in history.parts() if part.label != batch_label(batch_id)])
+        touched = splittable(arrived.select(*FIGURE).distinct())
+        relevant = arrived.unionByName(earlier.join(touched, list(FIGURE), "left_semi"))
         feed.upsert(_feed_entries(relevant, batch_id), batch_label(batch_id), unique=True)
 
     drain(records, folder, handle)

@@ -1,5 +1,6 @@
 import csv
 import sqlite3
+from contextlib import closing
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
@@ -75,6 +76,7 @@ def test_csv_files_open_on_their_own_and_read_back_exactly(spark, out_dir):
     export_csv(rows.limit(1), out_dir)
     exported = export_csv(rows.repartition(3), out_dir)
     assert tuples(exported) == tuples(rows)
+    assert len(list(Path(out_dir).glob("csv_earlier/*/_SUCCESS"))) == 1
 
     found = []
     for file in exported.inputFiles():
@@ -85,17 +87,27 @@ def test_csv_files_open_on_their_own_and_read_back_exactly(spark, out_dir):
     assert sorted(found) == sorted((text or "", "") for text in descriptions)
 
 
+def test_a_late_or_grown_package_is_merged_on_the_next_run(spark, make_data, out_dir):
+    rows = [total_row(8, 1, 2.0)]
+    jobs.current_mart_upsert(spark, make_data(total_packages=rows), out_dir)
+    grown = make_data(total_packages=[*rows, total_row(7, 1, 9.0), total_row(7, 2, 3.0), total_row(8, 3, 4.0)])
+    for _ in range(2):
+        merged = jobs.current_mart_upsert(spark, grown, out_dir)
+        assert tuples(merged, "first_package_id", "package_id", "amount") == [(7, 7, 3), (7, 8, 2), (8, 8, 4)]
+
+
 def sqlite_table(spark, folder, constraint=""):
     database = Database.sqlite(folder)
     database.execute(f"CREATE TABLE packages ({TOTAL.schema.replace('string', 'text')}{constraint})")
     return SqlPackageTable(spark, TOTAL, database, "packages")
 
 
-def derby_table(spark, folder):
+def derby_table(spark, folder, constraint=""):
     spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
     url = f"jdbc:derby:memory:{Path(folder).parent.name};create=true"
-    empty = total_rows(spark).toDF(*map(str.upper, TOTAL.columns))
-    empty.write.option("createTableColumnTypes", "TYPE_DESCRIPTION VARCHAR(200)").jdbc(url, "packages")
+    columns = TOTAL.schema.replace("string", "varchar(200)").replace("_ntz", "")
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        connection.createStatement().executeUpdate(f"CREATE TABLE packages ({columns}{constraint})")
     return JdbcPackageTable(spark, TOTAL, url, "packages", connections=2)
 
 
@@ -109,11 +121,11 @@ def test_each_run_publishes_one_numbered_package(spark, out_dir, make_table):
     sound = [total_row(0, 1, 0.1 + 0.2, 18.5, publisher_id=-3), total_row(0, 2, -5.0, publisher_id=2**40)]
     offered = figures(spark, *sound, total_row(0, 3, float("inf")), total_row(0, 4, 1.0, type_description="я" * 201))
 
-    assert publish(offered, table, JULY, refused) == Published(1, loaded=2, refused=2)
-    assert publish(offered, table, AUGUST, refused).package_id == 2
-    assert publish(offered, table, JULY, refused).package_id == 1
+    assert publish(offered, table, JULY, out_dir) == Published(1, loaded=2, refused=2)
+    assert publish(offered, table, AUGUST, out_dir).package_id == 2
+    assert publish(offered, table, JULY, out_dir).package_id == 1
     with pytest.raises(EmptyLoadError):
-        publish(offered.limit(0), table, Run.of("load", datetime(2025, 9, 1)), refused)
+        publish(offered.limit(0), table, Run.of("load", datetime(2025, 9, 1)), out_dir)
 
     assert table.next_package_id() == 3
     stamped = [{**row, "package_id": 1, "load_date": JULY.load_time} for row in sound]
@@ -123,23 +135,25 @@ def test_each_run_publishes_one_numbered_package(spark, out_dir, make_table):
 
 def test_new_packages_follow_the_earlier_ones_and_empty_ones_can_be_skipped(spark, out_dir):
     table = FolderPackageTable(spark, TOTAL, f"{out_dir}/total", earlier=total_rows(spark, total_row(7, 1, 1.0)))
-    publish(figures(spark, total_row(0, 1, 2.0)), table, JULY, f"{out_dir}/refused")
+    publish(figures(spark, total_row(0, 1, 2.0)), table, JULY, out_dir)
     assert tuples(table.read(), "package_id", "issued_month_kzt") == [(7, 1), (8, 2)]
 
     lenient = FolderPackageTable(spark, INDUSTRY, f"{out_dir}/industry")
-    assert publish(figures(spark), lenient, JULY, f"{out_dir}/refused") == Published(None, 0, 0)
+    assert publish(figures(spark), lenient, JULY, out_dir) == Published(None, 0, 0)
     assert [path.name for path in Path(out_dir).iterdir()] == ["total"]
 
 
-def test_a_refused_bulk_write_falls_back_to_single_rows(spark, out_dir):
-    table = sqlite_table(spark, out_dir, ", CHECK (issued_month_kzt >= 0)")
+@pytest.mark.parametrize("make_table", [sqlite_table, derby_table])
+def test_a_refused_bulk_write_falls_back_to_single_rows(spark, out_dir, make_table):
+    table = make_table(spark, out_dir, ", CHECK (issued_month_kzt >= 0)")
     offered = figures(spark, *(total_row(0, month, month - 2.0) for month in range(1, 13)))
     for _ in range(2):
-        assert publish(offered, table, JULY, f"{out_dir}/refused") == Published(1, loaded=11, refused=1)
-    assert table.rows.count() == 11
+        assert publish(offered, table, JULY, out_dir) == Published(1, loaded=11, refused=1)
+    assert table.read_package(1).count() == 11
     ((period, reason),) = tuples(StoredTable(spark, f"{out_dir}/refused").read(), "period", "reason")
-    assert period == date(2024, 1, 31) and "CHECK" in reason
-    assert table.rows.database.fetch_one("SELECT group_concat(name) FROM sqlite_master") == ("packages",)
+    assert period == date(2024, 1, 31) and "CHECK" in reason.upper()
+    if make_table is sqlite_table:
+        assert table.rows.database.fetch_one("SELECT group_concat(name) FROM sqlite_master") == ("packages",)
 
 
 @pytest.mark.parametrize("row_by_row", [False, True])

@@ -1,14 +1,17 @@
 """Streams fed file by file, each file by a fresh start of the job, with batches replayed in between."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from sheetmart import jobs
 from sheetmart.marts import TOTAL
 from sheetmart.sinks.packages import FolderPackageTable
 from sheetmart.sinks.stored import StoredTable
-from sheetmart.streaming.batches import drain, replay_table, stream_folder
+from sheetmart.sources.tables import table_path
+from sheetmart.streaming.batches import ReplacedFileError, drain, replay_table, stream_folder
 from sheetmart.streaming.health import keep_fetch_health
 from sheetmart.streaming.records import keep_complete_years, keep_latest_published, keep_revision_feed
 from sheetmart.streaming.refresh import Refresh
@@ -16,6 +19,14 @@ from tests.support.builders import arrow_table, frame, link, listing, payload, s
 from tests.support.compare import tuples
 from tests.support.plain import month_end
 
+STREAMS = [
+    jobs.stream_latest_published,
+    jobs.stream_complete_years,
+    jobs.stream_revision_feed,
+    jobs.stream_fetch_health,
+    jobs.incremental_refresh,
+]
+
 
 @pytest.fixture
 def feed(spark, tmp_path):
@@ -46,6 +57,37 @@ def test_a_table_is_replayed_whole_in_several_batches(spark, make_data, out_dir)
     assert len(sizes) == 2 and sum(sizes) == 50 and min(sizes) > 0
 
 
+def test_no_batch_outgrows_its_byte_limit(spark, make_data, out_dir):
+    sizes, data = [], make_data(staged_records=[staged(number) for number in range(50)])
+    stream = replay_table(spark, data, "staged_records", out_dir, batch_bytes=1)
+    drain(stream, out_dir, lambda batch, _: sizes.append(batch.count()))
+    assert len(sizes) >= 4 and sum(sizes) == 50
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_a_stream_resumed_after_its_table_gained_a_file_equals_a_fresh_one(spark, make_data, out_dir, job):
+    months = [staged(n, period=month_end(2024, n % 12 + 1), amount=float(n), published_at=day(n)) for n in range(1, 15)]
+    versions = [payload(n, "/a", xlsx(total_sheets(n)), fetched_at=day(n)) for n in (1, 2)]
+    data = make_data(listing_pages=[listing(1, link("total", "/a"))])
+    for name in ("staged_records", "payloads"):
+        Path(table_path(data, name)).unlink()
+        Path(table_path(data, name)).mkdir()
+    results = []
+    for half in (0, 1):
+        for name, rows in (("staged_records", months), ("payloads", versions)):
+            pq.write_table(arrow_table(name, rows[half::2]), f"{table_path(data, name)}/{half}.parquet")
+        results.append(tuples(job(spark, data, out_dir).drop("package_id")))
+    assert results[0] != results[1] == tuples(job(spark, data).drop("package_id"))
+
+
+def test_a_replaced_file_is_refused(spark, make_data, out_dir):
+    data = make_data(payloads=[payload(1, "/a", b"")])
+    jobs.stream_fetch_health(spark, data, out_dir)
+    pq.write_table(arrow_table("payloads", [payload(n, "/a", b"") for n in (1, 2)]), table_path(data, "payloads"))
+    with pytest.raises(ReplacedFileError, match="payloads.parquet"):
+        jobs.stream_fetch_health(spark, data, out_dir)
+
+
 def test_an_older_publication_that_arrives_later_does_not_win(spark, feed, out_dir):
     def deliver(*rows):
         return tuples(feed(keep_latest_published, "staged_records", *rows), "record_id")
@@ -56,7 +98,7 @@ def test_an_older_publication_that_arrives_later_does_not_win(spark, feed, out_d
     assert tuples(StoredTable(spark, f"{out_dir}/unusable").read(), "record_id") == [(2,)]
 
 
-def test_a_year_appears_with_its_twelfth_month_and_is_corrected(feed):
+def test_a_year_appears_with_its_twelfth_month_and_is_corrected(feed, out_dir):
     def deliver(*rows):
         return tuples(feed(keep_complete_years, "staged_records", *rows), "amount", "completed_at")
 
@@ -65,6 +107,7 @@ def test_a_year_appears_with_its_twelfth_month_and_is_corrected(feed):
     assert deliver(months[0], months[3]) == [(12, day(12))]
     preferred = {**months[11], "record_id": 20, "source_id": 1, "amount": 9.0, "received_at": day(2)}
     assert deliver(preferred, {**months[0], "record_id": 21, "source_id": 9, "amount": 100.0}) == [(20, day(11))]
+    assert "RocksDB" in Path(out_dir, "progress", "offsets", "0").read_text()
 
 
 def test_a_late_record_corrects_the_entry_after_it(feed):
@@ -105,3 +148,5 @@ def test_each_refresh_publishes_once_and_decodes_only_newer_files(spark, code_li
     assert deliver(payload(1, "/landing", b'<a href="/a.xlsx">', content_type="text/html"), version(4)) == [(1, 5)]
     assert deliver(version(6), version(7, status=500)) == [(1, 5), (2, 6)]
     assert set(tuples(refresh.cells.read(), "response_id")) == {(1,), (5,), (6,)}
+    compacted = spark.read.parquet(*(file for file in refresh.facts[TOTAL].read().inputFiles() if "/facts/" in file))
+    assert set(tuples(compacted, "source_id")) == {(6,)}
