@@ -1,12 +1,12 @@
 """Estimates for the interest rates that loads failed to match.
 
 A rate is modelled as its type's mean, plus an effect of the publisher, plus an effect of the month, fitted by
-ridge regression. There are many publishers but few months, and given the month effects each publisher's is a
-simple average. Substituting that average leaves one equation per month, whose coefficients Spark sums in a
-single pass; the solution is exact and needs no iteration.
+ridge regression. Given the month effects, each publisher's is a simple average; given those, so is each month's.
+A pass over the data takes both aggregates in turn, and conjugate gradients combine the passes, of which about a
+dozen reach the exact solution. Only one number per type and month is collected, which the calendar bounds.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,8 +22,8 @@ from sheetmart.workspace import checkpoint
 # All loans in national and in foreign currency; the other types repeat these two rates.
 RATED_TYPES = (2, 3)
 
-# The system has one equation per type and month. This many cover over a century for two types, in 72 MB.
-MAX_EQUATIONS = 3000
+# The passes end once the residual is this small a part of what it was.
+_TOLERANCE = 1e-12
 
 
 def estimate_rates(rates: DataFrame, penalty: float = 1.0) -> DataFrame:
@@ -31,21 +31,28 @@ def estimate_rates(rates: DataFrame, penalty: float = 1.0) -> DataFrame:
     rates = checkpoint(rates)
     known = rates.where("rate IS NOT NULL")
     months = known.groupBy("type", "period").agg(F.count("*").alias("rates"), F.sum("rate").alias("total"))
-    months = months.limit(MAX_EQUATIONS + 1).toArrow().to_pandas()
-    if len(months) > MAX_EQUATIONS:
-        raise ValueError(f"The rates span more than {MAX_EQUATIONS} pairs of type and month.")
+    months = months.toArrow().to_pandas()
     if months.empty:
         return rates.withColumn("estimated_rate", F.expr("double(NULL)"))
 
     by_type = months.groupby("type")
     months["mean"] = by_type["total"].transform("sum") / by_type["rates"].transform("sum")
-    months["equation"] = months.index
-    coupling, pull = _publisher_terms(known.join(_small_table(rates, months), ["type", "period"]), len(months), penalty)
-    excess = months["total"] - months["rates"] * months["mean"]
-    months["month_effect"] = np.linalg.solve(np.diag(months["rates"] + penalty) - coupling, excess - pull)
+    months["month"] = months.index
+    publishers = checkpoint(
+        known.join(_per_month(rates, months), ["type", "period"])
+        .groupBy("publisher_id", "type")
+        .agg(F.collect_list("month").alias("months"), F.expr("sum(rate - mean) AS excess"))
+    )
+    weights = months["rates"].to_numpy() + penalty
+    excess = (months["total"] - months["rates"] * months["mean"]).to_numpy()
+    months["month_effect"] = _conjugate_gradients(
+        lambda effects: weights * effects - _absorbed(publishers, effects, penalty),
+        excess - _absorbed(publishers, np.zeros(len(months)), penalty, with_excess=True),
+        weights,
+    )
 
-    fitted = rates.join(_small_table(rates, months[["type", "mean"]].drop_duplicates()), "type", "left").join(
-        _small_table(rates, months[["type", "period", "month_effect"]]), ["type", "period"], "left"
+    fitted = rates.join(_per_month(rates, months[["type", "mean"]].drop_duplicates()), "type", "left").join(
+        _per_month(rates, months[["type", "period", "month_effect"]]), ["type", "period"], "left"
     )
     market = F.expr("mean + coalesce(month_effect, 0)")
     return fitted.select(*rates.columns, (market + _publisher_effect(market, penalty)).alias("estimated_rate"))
@@ -63,32 +70,38 @@ def _publisher_effect(market: Column, penalty: float) -> Column:
     return F.coalesce(F.sum(F.col("rate") - market).over(own), F.lit(0.0)) / (F.count("rate").over(own) + penalty)
 
 
-def _publisher_terms(known: DataFrame, size: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
-    """What eliminating the publishers takes from the months' matrix and from their right-hand side."""
+def _absorbed(publishers: DataFrame, effects: np.ndarray, penalty: float, with_excess: bool = False) -> np.ndarray:
+    """Per month, the sum over its publishers of their shrunk averages of the month effects, and of their excess."""
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms = np.zeros((size, size + 1))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(len(effects))
         for batch in batches:
-            counts = batch["equations"].map(len).to_numpy()
-            seen = np.zeros((len(batch), size))
-            seen[np.repeat(np.arange(len(batch)), counts), np.concatenate(batch["equations"].to_list())] = 1
-            terms += (seen.T / (counts + penalty)) @ np.column_stack([seen, batch["excess"]])
-        places = np.flatnonzero(terms)
-        yield pd.DataFrame({"place": places, "term": terms.flat[places]})
-
-    summed = (
-        known.groupBy("publisher_id", "type")
-        .agg(F.collect_list("equation").alias("equations"), F.expr("sum(rate - mean) AS excess"))
-        .mapInPandas(add_up, "place bigint, term double")
-        .groupBy("place")
-        .agg(F.sum("term").alias("term"))
-        .toArrow()
-    )
-    terms = np.zeros((size, size + 1))
-    terms.flat[summed["place"].to_numpy()] = summed["term"].to_numpy()
-    return terms[:, :-1], terms[:, -1]
-
-
-def _small_table(like: DataFrame, rows: pd.DataFrame) -> DataFrame:
-    """At most ``MAX_EQUATIONS`` rows, as checked above, and so safe to broadcast."""
+            month, counts = batch["months"].flatten().to_numpy(), batch["months"].value_lengths().to_numpy()
+            publisher = np.repeat(np.arange(len(batch)), counts)
+            totals = np.bincount(publisher, effects[month]) + with_excess * batch["excess"].to_numpy()
+            sums += np.bincount(month, (totals / (counts + penalty))[publisher], len(effects))
+        yield pa.record_batch({"month": np.flatnonzero(sums), "part": sums[sums != 0]})
+
+    summed = publishers.mapInArrow(add_up, "month bigint, part double").groupBy("month").sum("part").toArrow()
+    return np.bincount(*(column.to_numpy() for column in summed.columns), len(effects))
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """The vector that a symmetric, positive definite map, roughly ``diagonal``, sends to the target."""
+    solution, residual = np.zeros(len(target)), target
+    direction = residual / diagonal
+    energy = residual @ direction
+    while np.abs(residual).max() > _TOLERANCE * np.abs(target).max():
+        image = multiply(direction)
+        step = energy / (direction @ image)
+        solution, residual = solution + step * direction, residual - step * image
+        energy, before = residual @ (residual / diagonal), energy
+        direction = residual / diagonal + energy / before * direction
+    return solution
+
+
+def _per_month(like: DataFrame, rows: pd.DataFrame) -> DataFrame:
+    """At most a row per type and calendar month, and so safe to broadcast."""
     return F.broadcast(like.sparkSession.createDataFrame(pa.Table.from_pandas(rows, preserve_index=False)))

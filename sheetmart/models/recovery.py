@@ -5,9 +5,11 @@ Instead of a second set of reading rules, this finds where each table really lie
 layout expects it, and lets the ordinary rules read it.
 """
 
+import re
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmart.functions.literals import record
@@ -16,46 +18,79 @@ from sheetmart.layouts.presets import LAYOUTS
 from sheetmart.models.layouts import UNKNOWN_MART, classify_workbooks
 from sheetmart.operators.grid import pack_rows
 from sheetmart.operators.precedence import keep_first
+from sheetmart.operators.skew import splittable
 from sheetmart.sinks.stored import stash
 from sheetmart.sources.codes import CodeLists, read_code_lists
-from sheetmart.sources.tables import read_table
+from sheetmart.sources.tables import read_optional_table, read_table
 
 _SHEET = ["source_id", "sheet_idx"]
 
+# Word stems by which a sheet's name or title tells issued loans from balances, repayments and yearly totals.
+ISSUED_STEMS = ("выда",)
+OTHER_STEMS = ("остат", "погаш", "за год")
 
-def locate_tables(cells: DataFrame) -> DataFrame:
-    """Every sheet's topmost ``period_row`` under each ``layout`` whose rule finds one, and its label column."""
-    period_rows = {
-        layout.mart.name: F.min(F.when(layout.period(F.col("text")).isNotNull(), F.col("row_idx")))
-        for layout in LAYOUTS
-    }
+
+def locate_tables(cells: DataFrame, code_lists: CodeLists) -> DataFrame:
+    """For each sheet with a table in its cells' ``layout``: its ``title``, ``period_row`` and ``label_col``.
+
+    The label column is where the first known row label stands with values beside it. The period header is the row
+    above that label with the most periods, and of equals the lowest: lines above a table may name a month too.
+    """
+    text, col_idx = F.when(F.col("kind") == "text", F.col("text")), F.col("col_idx")
+    is_label = is_period = F.lit(False)
+    for layout in LAYOUTS:
+        own = F.col("layout") == layout.mart.name
+        is_label |= own & _has_any(text, layout.row_keywords(code_lists))
+        is_period |= own & (col_idx > 0) & text.rlike("[0-9]{2}") & layout.period(text).isNotNull()
+
+    sheet = [*_SHEET, "sheet_name", "layout", "untitled"]
+    lines = stash(cells.where("text IS NOT NULL").groupBy(*sheet, "row_idx").agg(
+        F.min_by("text", col_idx).alias("opening"),
+        F.max(col_idx).alias("last_col"),
+        F.min(F.when(is_label, col_idx)).alias("label_col"),
+        F.collect_set(F.when(is_period, col_idx)).alias("period_cols"),
+        F.bool_and(F.col("kind") != "number").alias("only_text"),
+    ))
+    anchors = lines.groupBy(*_SHEET).agg(
+        F.min_by("opening", "row_idx").alias("title"),
+        F.expr("min(if(label_col < last_col, struct(row_idx, label_col), NULL)) AS anchor"),
+    )
     return (
-        cells.where("kind = 'text' AND text IS NOT NULL")
-        .withColumn("text", F.expr("if(col_idx > 0 AND text RLIKE '[0-9]{2}', text, NULL)"))
-        .groupBy(*_SHEET, "sheet_name")
-        .agg(F.min("col_idx").alias("label_col"), *(row.alias(mart) for mart, row in period_rows.items()))
-        .unpivot([*_SHEET, "sheet_name", "label_col"], list(period_rows), "layout", "period_row")
-        .where("period_row IS NOT NULL")
+        lines.where("size(period_cols) > 0")
+        .join(splittable(anchors), _SHEET)
+        .withColumn("period_cols", F.expr("filter(period_cols, col -> col > coalesce(anchor.label_col, 0))"))
+        .where("size(period_cols) > 0 AND (anchor IS NULL OR row_idx < anchor.row_idx)")
+        .withColumn("label_col", F.expr("coalesce(anchor.label_col, array_min(period_cols) - 1)"))
+        .groupBy(*sheet, "title")
+        .agg(F.expr("max(struct(size(period_cols), only_text, row_idx, label_col)) AS header"))
+        .selectExpr(*sheet, "title", "header.row_idx AS period_row", "header.label_col")
     )
 
 
 def plan_repairs(tables: DataFrame, layout: Layout) -> DataFrame:
     """One row per sheet to read in a layout's lost workbooks: its ``new_name`` and how far its table moved.
 
-    A sheet with the expected name is preferred; failing that, the first one with a period header will do.
-    A missing rates sheet has a null ``sheet_idx``.
+    Issued loans are on the first sheet with the expected name, else on one whose name says so, else on one whose
+    title does, else on one that says nothing. A sheet of other amounts is never taken, and a workbook with two
+    equally good guesses is left alone. A missing rates sheet has a null ``sheet_idx``.
     """
     is_rates = layout.rates_sheet.matches() if layout.rates_sheet else F.lit(False)
-    sheet = record(
-        misnamed=~layout.issued_sheet.matches(),
-        sheet_idx=F.col("sheet_idx"),
-        row_shift=F.col("period_row") - layout.period_row,
-        col_shift=F.col("label_col"),
+    doubt = (
+        F.when(layout.issued_sheet.matches(), 0)
+        .when(is_rates | _has_any("sheet_name", OTHER_STEMS), None)
+        .when(_has_any("sheet_name", ISSUED_STEMS), 1)
+        .when(_has_any("title", OTHER_STEMS), None)
+        .when(_has_any("title", ISSUED_STEMS), 2)
+        .otherwise(3)
     )
+    place = record(
+        sheet_idx=F.col("sheet_idx"), row_shift=F.col("period_row") - layout.period_row, col_shift=F.col("label_col")
+    )
+    moved = " OR ".join(f"{role}.{shift} != 0" for role in ("issued", "rates") for shift in ("row_shift", "col_shift"))
     cause = (
         F.when(F.col("untitled"), "untitled")
-        .when(F.col("issued.misnamed"), "misnamed_sheet")
-        .when(F.expr("issued.row_shift != 0 OR issued.col_shift != 0"), "moved_table")
+        .when(F.col("first.doubt") > 0, "misnamed_sheet")
+        .when(F.expr(moved), "moved_table")
         .when(F.col("rates").isNull() & F.lit(layout.rates_sheet is not None), "no_rates_sheet")
     )
     roles = (
@@ -64,10 +99,17 @@ def plan_repairs(tables: DataFrame, layout: Layout) -> DataFrame:
     )
     return (
         tables.where(F.col("layout") == layout.mart.name)
+        .withColumns({"doubt": doubt, "place": place})
         .groupBy("source_id", "layout", "untitled")
-        .agg(F.min(F.when(~is_rates, sheet)).alias("issued"), F.min(F.when(is_rates, sheet)).alias("rates"))
+        .agg(
+            F.expr("min(struct(doubt, place)) FILTER (WHERE doubt IS NOT NULL) AS first"),
+            F.expr("max(struct(-doubt, place)) FILTER (WHERE doubt IS NOT NULL) AS last"),
+            F.min(F.when(is_rates, F.col("place"))).alias("rates"),
+        )
+        .where("first.doubt = 0 OR first.place = last.place")
+        .withColumn("issued", F.col("first.place"))
         .withColumn("cause", cause)
-        .where("issued IS NOT NULL AND cause IS NOT NULL")
+        .where("cause IS NOT NULL")
         .select("source_id", "layout", "cause", F.inline(F.array(*roles)))
         .select("source_id", "layout", "cause", "role", "new_name", "sheet.*")
     )
@@ -94,7 +136,7 @@ def recover_figures(cells: DataFrame, code_lists: CodeLists) -> DataFrame:
     layouts = classify_workbooks(cells).selectExpr(
         "source_id", f"mart = '{UNKNOWN_MART}' AS untitled", "if(untitled, predicted_mart, mart) AS layout"
     )
-    tables = stash(locate_tables(cells).join(layouts, ["source_id", "layout"]))
+    tables = stash(locate_tables(cells.join(stash(layouts), "source_id"), code_lists))
     repairs = stash(reduce(DataFrame.unionByName, (plan_repairs(tables, layout) for layout in LAYOUTS)))
     repaired = stash(realign(cells, repairs))
 
@@ -113,4 +155,11 @@ def recover_figures(cells: DataFrame, code_lists: CodeLists) -> DataFrame:
 
 def recover_unknown_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly figures of archived workbooks that are untitled, misnamed, moved or without a rates sheet."""
-    return recover_figures(read_table(spark, data_dir, "sheet_cells"), read_code_lists(spark, data_dir))
+    cells = read_table(spark, data_dir, "sheet_cells").union(read_optional_table(spark, data_dir, "drifted_cells"))
+    return recover_figures(cells, read_code_lists(spark, data_dir))
+
+
+def _has_any(text: Column | str, phrases: Sequence[str]) -> Column:
+    """Whether the text contains one of the phrases, in any case and with any white space between its words."""
+    patterns = (r"\s+".join(map(re.escape, phrase.split())) for phrase in dict.fromkeys(phrases))
+    return F.rlike(text, F.lit("(?iuU)" + "|".join(patterns)))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from sheetmart.sources.tables import read_table
 
-# Code lists are settings, and go into plans as constants. A table longer than this is not a code list.
-MAX_CODES = 1000
+# Code lists are settings, and go into plans as constants. A longer table is probably the wrong one.
+DEFAULT_MAX_CODES = 1000
 
 
 @dataclass(frozen=True)
@@ -20,10 +20,10 @@ class Code:
 
 
 class CodeLists:
-    def __init__(self, table: DataFrame):
-        self._rows: list[Row] = table.take(MAX_CODES + 1)
-        if len(self._rows) > MAX_CODES:
-            raise ValueError(f"The code lists must not have more than {MAX_CODES} entries.")
+    def __init__(self, table: DataFrame, max_codes: int = DEFAULT_MAX_CODES):
+        self._rows: list[Row] = table.take(max_codes + 1)
+        if len(self._rows) > max_codes:
+            raise ValueError(f"The code lists have more than {max_codes} entries; raise max_codes if that is meant.")
 
     def of(self, mart: str, draft: bool = False) -> list[Code]:
         """A mart's codes in type order, in the wording of the scheduled jobs or of their drafts."""
@@ -38,5 +38,5 @@ class CodeLists:
         return sorted(codes, key=lambda code: code.type)
 
 
-def read_code_lists(spark: SparkSession, data_dir: str) -> CodeLists:
-    return CodeLists(read_table(spark, data_dir, "code_lists"))
+def read_code_lists(spark: SparkSession, data_dir: str, max_codes: int = DEFAULT_MAX_CODES) -> CodeLists:
+    return CodeLists(read_table(spark, data_dir, "code_lists"), max_codes)

@@ -8,6 +8,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sheetmart import jobs
 from sheetmart.models.forecast import DEFAULT_CUTOFF, forecast_series
@@ -16,6 +17,7 @@ from sheetmart.models.limits import QUANTILES
 from sheetmart.models.rates import estimate_rates
 from sheetmart.models.recovery import recover_figures
 from sheetmart.models.segments import BUSINESS_TYPES, segment_mixes
+from sheetmart.sources.tables import read_table
 from tests.support import plain
 from tests.support.builders import agri_sheet, cell_rows, frame, industry_sheet, total_sheets
 from tests.support.compare import assert_same_rows, records, run_sql, tuples
@@ -209,3 +211,43 @@ def test_damaged_workbooks_give_back_the_figures_of_their_originals(spark, code_
     recovered = recover_figures(frame(spark, "sheet_cells", cells), code_lists)
     shown = recovered.selectExpr("source_id", "mart", "cause", "month(period)", "type", "amount", "rate")
     assert set(tuples(shown)) == expected
+
+
+def test_only_a_sheet_of_issued_loans_is_recovered_wherever_its_table_lies(spark, code_lists):
+    def sheet(amount, title=None, margin=()):
+        table = {row: [*margin, *values] for row, values in agri_sheet({1: amount}).items()}
+        return {0: [title], 1: [None, *margin, "С поправками за март 2023 года"], **table}
+
+    workbooks = [
+        {"Выдано": sheet(1)},
+        {"Остатки": sheet(9), "Выдано ": sheet(2)},
+        {"Выдано": sheet(3, "Выдача, включая сельское хозяйство", margin=(None, 1))},
+        {"Таблица 1": sheet(9, "Погашение займов"), "Лист1": sheet(9), "Таблица 2": sheet(4, "Выдача за месяц")},
+        {"Таблица 1": sheet(9, "Остатки выданных займов")},
+        {"Лист1": sheet(9), "Лист2": sheet(9)},
+    ]
+    cells = [cell for number, sheets in enumerate(workbooks, start=1) for cell in cell_rows(number, "agri", sheets)]
+    recovered = recover_figures(frame(spark, "sheet_cells", cells), code_lists).where("type = 2")
+    assert tuples(recovered.selectExpr("source_id", "cause", "month(period)", "amount")) == [
+        (2, "misnamed_sheet", 1, 2), (3, "moved_table", 1, 3), (4, "misnamed_sheet", 1, 4),
+    ]
+
+
+def test_sample_workbooks_that_are_shifted_renamed_and_untitled_give_their_figures_back(spark, data_root, code_lists):
+    data = str(data_root / "sf0.01")
+    truth = {}
+    for job in (jobs.agri_report_facts, jobs.industry_report_facts, jobs.total_report_facts):
+        for fact in sorted(records(job(spark, data)), key=lambda row: (row.get("col_idx", 0), row.get("row_idx", 0))):
+            truth.setdefault((fact["source_id"], fact["period"], fact["type"]), (fact["amount"], fact.get("rate")))
+
+    down, right = (F.expr(f"pmod(hash(source_id, sheet_idx, {most}), {most})") for most in (5, 3))
+    damaged = read_table(spark, data, "sheet_cells").withColumns({
+        **{name: F.col(name) + down + 1 for name in ("row_idx", "n_rows")},
+        **{name: F.col(name) + right for name in ("col_idx", "n_cols")},
+        "sheet_name": F.expr("if(sheet_name = 'Выдано' AND source_id % 2 = 0, 'Лист1', sheet_name)"),
+        "mart": F.expr("if(source_id % 3 = 0, 'unknown', mart)"),
+    })
+    readable = {source_id for source_id, *_ in truth}
+    found = tuples(recover_figures(damaged, code_lists), "source_id", "period", "type", "amount", "rate")
+    right_ones = [truth.get(row[:3]) == row[3:] for row in found if row[0] in readable]
+    assert statistics.mean(right_ones) >= 0.99 and sum(right_ones) >= 0.98 * len(truth)
