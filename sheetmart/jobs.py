@@ -14,6 +14,7 @@ from sheetmart.plans.archive.audits import (
     stated_total_check,
 )
 from sheetmart.plans.archive.labels import label_mapping, label_spelling_clusters
+from sheetmart.plans.archive.lineage import figure_lineage
 from sheetmart.plans.archive.loads import (
     agri_mart,
     agri_report_facts,
@@ -36,9 +37,16 @@ from sheetmart.plans.archive.sheets import (
 from sheetmart.plans.sites.change_feed import read_snapshots, total_change_feed
 from sheetmart.plans.sites.discovery import anchor_links, card_links, landing_page_targets, route_responses
 from sheetmart.plans.sites.drafts import agri_draft_export, industry_draft_export, total_draft_load
-from sheetmart.plans.sites.fetching import download_versions, fetch_reports, fetch_uncached, live_site_crawl
+from sheetmart.plans.sites.fetching import (
+    download_versions,
+    fetch_reports,
+    fetch_uncached,
+    live_site_crawl,
+    recorded_site_crawl,
+)
 from sheetmart.plans.sites.loads import agri_site_load, industry_site_load, site_load_rejects, total_site_load
 from sheetmart.plans.sites.monthly import monthly_run_all
+from sheetmart.plans.sites.warehouse_load import monthly_warehouse_load
 from sheetmart.plans.sites.workbooks import republished_cell_changes, workbook_cells, workbook_folder_scan
 from sheetmart.plans.staging.loading import (
     append_with_rejects,
@@ -82,8 +90,10 @@ __all__ = [
     "industry_draft_export",
     "total_draft_load",
     "monthly_run_all",
+    "monthly_warehouse_load",
     "incremental_refresh",
     "live_site_crawl",
+    "recorded_site_crawl",
     "agri_mart",
     "agri_report_facts",
     "industry_mart",
@@ -94,6 +104,7 @@ __all__ = [
     "period_rates",
     "workbook_rates",
     "bad_value_quarantine",
+    "figure_lineage",
     "anchor_links",
     "card_links",
     "fetch_reports",
