@@ -68,7 +68,7 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
     )
     state = checkpoint(_open_for_large(entered, capacity))
     fits = F.coalesce(F.col("size").between(1, capacity), F.lit(False))
-    finished, opened = [state.where(~fits | F.col("offset").isNotNull())], 0
+    finished, opened = [state.where("piece IS NOT NULL").where(~fits | F.col("offset").isNotNull())], 0
     while True:
         live = state.where(fits & F.col("offset").isNull()).drop("offset")
         waiting, gaps = _count_by_size(live, capacity)
