@@ -109,6 +109,13 @@ def test_a_failing_load_stops_no_other_and_a_restart_does_only_that_one(spark, s
     ]
 
 
+def test_damage_in_a_sheet_that_a_load_does_not_need_costs_it_nothing(spark, make_data):
+    content = xlsx({"Выдано": industry_sheet({1: 10}), "Пояснения": {2**30: ["below the last row of any sheet"]}})
+    data = make_data(listing_pages=[listing(1, link("industry", "/a"))], payloads=[payload(1, "/a", content)])
+    assert jobs.workbook_cells(spark, data).isEmpty()
+    assert tuples(jobs.industry_site_load(spark, data), "issued_loan_sum") == [(10,)]
+
+
 def test_every_failed_listing_page_has_a_reject_in_every_mart(spark, data_root):
     data = str(data_root / "sf0.01")
     failed = [page for page in plain.table(data, "listing_pages") if not plain.is_ok(page)]
