@@ -28,9 +28,9 @@ def with_components(nodes: DataFrame, links: DataFrame, node: str) -> DataFrame:
     flatten the edges that they happen to hold together, which saves most of those passes.
     """
     downwards = links.select(F.greatest(node, "other").alias("child"), F.least(node, "other").alias("parent"))
-    edges = checkpoint(_flatten_nearby(downwards.where("child != parent").distinct()))
+    edges = checkpoint(flatten_nearby(downwards.where("child != parent").distinct()))
     while not _is_flat(edges):
-        edges = checkpoint(_flatten_nearby(_small_star(checkpoint(_large_star(edges)))))
+        edges = checkpoint(flatten_nearby(_small_star(checkpoint(_large_star(edges)))))
     joined = nodes.join(edges.withColumnRenamed("child", node), node, "left")
     return joined.withColumn("component", F.coalesce("parent", node)).drop("parent")
 
@@ -55,7 +55,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _flatten_nearby(edges: DataFrame) -> DataFrame:
+def flatten_nearby(edges: DataFrame) -> DataFrame:
     """Replace each bounded share of a task's edges by stars that connect the same nodes."""
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
