@@ -10,6 +10,8 @@ from sheetmart.operators.skew import by_shuffle
 
 UNKNOWN_ROLE = "unknown"
 
+_SIDES = ("chosen", "rejected")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -74,23 +76,21 @@ def format_preferences(
             F.struct(turn.alias("turn"), role.alias("role"), text_or_empty("text")).alias(name),
         )
 
-    sides = ("chosen", "rejected")
-    agreeing = F.zip_with(*sides, lambda one, other: one.role.eqNullSafe(other.role) & one.text.eqNullSafe(other.text))
-    parts = (
-        side(chosen, "chosen").unionByName(side(rejected, "rejected"), allowMissingColumns=True)
-        .groupBy("conv_id", "part")
-        .agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in sides))
-        .withColumn("agreed", F.array_position(F.array_append(agreeing, False), False).cast("int") - 1)
+    turns = side(chosen, "chosen").unionByName(side(rejected, "rejected"), allowMissingColumns=True)
+    # Whether an earlier part already differed is found from digests, so that the texts are shuffled only once.
+    digests = turns.withColumns(
+        {name: F.col(name).withField("text", F.unhex(F.sha2(f"{name}.text", 256))) for name in _SIDES}
     )
-
     earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     history = (
-        parts.selectExpr("conv_id", "part", "agreed < greatest(size(chosen), size(rejected)) AS differs")
+        _compared(digests)
+        .selectExpr("conv_id", "part", "agreed < greatest(size(chosen), size(rejected)) AS differs")
         .select("conv_id", "part", F.max("differs").over(earlier).alias("parted"))
     )
-    paired = parts.join(by_shuffle(history), ["conv_id", "part"]).withColumn("agreed", F.expr("if(parted, 0, agreed)"))
+    paired = _compared(turns).join(by_shuffle(history), ["conv_id", "part"])
+    paired = paired.withColumn("agreed", F.expr("if(parted, 0, agreed)"))
 
-    completions = {name: F.slice(name, F.col("agreed") + 1, F.size(name)) for name in sides}
+    completions = {name: F.slice(name, F.col("agreed") + 1, F.size(name)) for name in _SIDES}
     return paired.select(
         "conv_id",
         "part",
@@ -99,3 +99,13 @@ def format_preferences(
         *(template.render(turns).alias(name) for name, turns in completions.items()),
         *(template.mask(turns).alias(f"{name}_mask") for name, turns in completions.items()),
     )
+
+
+def _compared(turns: DataFrame) -> DataFrame:
+    """Per part of a pair, each side's turns in order, and on how many of the first the sides ``agreed``."""
+    agreeing = F.zip_with(*_SIDES, lambda one, other: one.role.eqNullSafe(other.role) & one.text.eqNullSafe(other.text))
+    return (
+        turns.groupBy("conv_id", "part")
+        .agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in _SIDES))
+        .withColumn("agreed", F.array_position(F.array_append(agreeing, False), False).cast("int") - 1)
+    )
