@@ -2,8 +2,8 @@
 
 Sets are compared inside tasks, in tiles of bounded size, and a tile gives back only enough links to connect what
 it found. A group too large for one tile is cut into blocks that each get a copy of one member, the pivot.
-Members connected to the pivot need not meet one another, so a group of near copies costs a single pass. Only the
-remaining members, and of those only ones that share enough values with the group, then meet every block.
+Members connected to the pivot are *settled* and need not meet one another, so a group of near copies costs a
+single pass. Only the other, *loose* members that share enough values with the group then meet every block.
 """
 
 from collections.abc import Callable, Iterator
@@ -67,9 +67,16 @@ def link_within_groups(sets: DataFrame, similarity: Similarity, block_rows: int)
     within_blocks = stash(_link_tiles(tiles, ["block"], similarity))
 
     reached = within_blocks.where("led").select("member", "led")
-    crowd = _sharing_enough(marked.where("blocks > 1"), similarity).join(by_shuffle(reached), "member", "left")
-    crowd = stash(crowd.withColumn("loose", ~leads & F.isnull("led")).drop("blocks", "pivot", "alone", "led"))
-    across_blocks = _link_tiles(_block_pairs(crowd, limit), ["block", "partner"], similarity)
+    crowd = marked.where("blocks > 1").join(by_shuffle(reached), "member", "left")
+    crowd = stash(crowd.withColumn("loose", ~leads & F.isnull("led")).drop("blocks", "pivot", "led"))
+    counts = _count_blocks(crowd, limit)
+    # One loose block meets every other in linear time. More are worth thinning out first.
+    costly = counts.where("n_loose > 1")
+    if not costly.isEmpty():
+        hopeless = _hopeless(crowd.join(broadcast_if_small(costly), "group", "left_semi"), similarity)
+        crowd = crowd.join(broadcast_if_small(stash(hopeless)), "member", "left_anti")
+        counts = _count_blocks(crowd, limit)
+    across_blocks = _link_tiles(_block_pairs(crowd, counts), ["block", "partner"], similarity)
     return within_blocks.union(across_blocks).select("node", "other")
 
 
@@ -77,32 +84,36 @@ def _lot() -> Column:
     return F.xxhash64("group", "node")
 
 
-def _sharing_enough(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the members so many of whose values are theirs alone that no other can be similar to them."""
-    alone = (
-        members.select("group", "member", F.explode("values").alias("value"))
+def _hopeless(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members so many of whose values are theirs alone in the group that no other can be similar to them."""
+    return (
+        members.selectExpr("group", "member", "bigint(size(values)) AS size", "explode(values) AS value")
         .groupBy("group", "value")
-        .agg(F.count("*").alias("holders"), F.min("member").alias("member"))
+        .agg(F.count("*").alias("holders"), F.min("member").alias("member"), F.min("size").alias("size"))
         .where("holders = 1")
-        .groupBy("member")
-        .agg(F.count("*").alias("alone"))
+        .groupBy("member", "size")
+        .count()
+        .where(~similarity.overlaps_enough(F.col("size") - F.col("count"), F.col("size")))
+        .select("member")
     )
-    size = F.size("values").cast("long")
-    counted = members.join(by_shuffle(alone), "member", "left")
-    return counted.where(similarity.overlaps_enough(size - F.coalesce("alone", F.lit(0)), size))
 
 
-def _block_pairs(crowd: DataFrame, limit: int) -> DataFrame:
-    """Deal the members out to one tile for each pair of blocks in which at least one block is of loose members."""
+def _count_blocks(crowd: DataFrame, limit: int) -> DataFrame:
+    """For each group that has loose members, how many blocks those fill, and how many the settled ones do."""
     counts = crowd.groupBy("group").agg(
         F.expr(f"ceil(sum(if(loose, weight, 0)) / {limit}) AS n_loose"),
         F.expr(f"ceil(sum(if(loose, 0, weight)) / {limit}) AS n_settled"),
     )
+    return stash(counts.where("n_loose > 0"))
+
+
+def _block_pairs(crowd: DataFrame, counts: DataFrame) -> DataFrame:
+    """Deal the members out to one tile for each pair of blocks in which at least one block is of loose members."""
     n_loose, n_settled = F.col("n_loose"), F.col("n_settled")
     own = F.when(F.col("loose"), F.pmod(_lot(), n_loose)).otherwise(n_loose + F.pmod(_lot(), n_settled))
     partners = F.sequence(F.lit(0), F.when(F.col("loose"), n_loose + n_settled).otherwise(n_loose) - 1)
     return (
-        crowd.join(broadcast_if_small(stash(counts.where("n_loose > 0"))), "group")
+        crowd.join(broadcast_if_small(counts), "group")
         .withColumn("partner", F.explode(partners))
         .withColumns({"block": F.least(own, "partner"), "partner": F.greatest(own, "partner"), "leads": F.lit(False)})
     )

@@ -15,7 +15,7 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.llm.arrays import bounds_of, owners, places, to_lists
@@ -23,13 +23,16 @@ from sheetmart.llm.frames import broadcast_if_small, named
 from sheetmart.llm.linking import Similarity, link_within_groups
 from sheetmart.llm.tasks import annotate
 from sheetmart.llm.words import Words, extend_gram
-from sheetmart.operators.components import with_components
-from sheetmart.operators.skew import by_shuffle, splittable, with_group_totals
+from sheetmart.operators.components import flatten_nearby, with_components
+from sheetmart.operators.skew import by_shuffle, splittable
 from sheetmart.sinks.stored import stash
+from sheetmart.workspace import checkpoint
 
 # Shingle hashes have 63 bits, so that they sort alike in NumPy and in Spark.
 _BEYOND_ALL = np.iinfo(np.int64).max
 
+_LINKS_PER_TASK = 1_000_000
+
 
 def find_near_duplicates(
     documents: DataFrame,
@@ -37,7 +40,7 @@ def find_near_duplicates(
     threshold: float = 0.8,
     doc_id: str = "doc_id",
     text: str = "text",
-    sketch_size: int = 64,
+    sketch_size: int = 128,
     miss_probability: float = 1e-9,
     block_rows: int = 512,
 ) -> DataFrame:
@@ -69,16 +72,17 @@ def find_near_duplicates(
     sketched = stash(sketched.withColumn("node", F.monotonically_increasing_id()))
     linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies = stash(_copies(linkable))
-    originals = linkable.join(broadcast_if_small(copies.select("node")), "node", "left_anti").select("node", "values")
+    originals = linkable.join(broadcast_if_small(copies.select("node")), "node", "left_anti")
 
-    likely = stash(link_within_groups(_inverted_lists(originals, estimate), estimate, block_rows))
+    lists = _inverted_lists(originals, _overlap_needed(sketch_size, estimate.least_overlap, exact.least_overlap))
+    likely = _as_stars(link_within_groups(lists, estimate, block_rows))
     ends = likely.selectExpr("explode(array(node, other)) AS node")
     involved = linkable.select("node", "doc_id").join(by_shuffle(ends.distinct()), "node")
     groups = stash(with_components(involved, likely, "node").selectExpr("component AS group", "doc_id"))
 
     candidates = texts.join(broadcast_if_small(groups), "doc_id").distinct().withColumnRenamed("doc_id", "node")
     sets = annotate(candidates, "text", ["group", "node"], "values array<long>", whole_sets)
-    links = link_within_groups(sets, exact, block_rows).union(copies.select("doc_id", "other"))
+    links = _as_stars(link_within_groups(sets, exact, block_rows).union(copies.select("doc_id", "other")))
     return with_components(sketched.select("doc_id", "n_shingles"), links.toDF("doc_id", "other"), "doc_id").selectExpr(
         "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
     )
@@ -121,18 +125,38 @@ def _lists(sets: list[np.ndarray]) -> pa.Array:
 def _copies(sketched: DataFrame) -> DataFrame:
     """All rows but the first of each set, with the id of that first as ``other``."""
     narrow = sketched.select("node", "doc_id", "digest")
-    grouped = with_group_totals(narrow, ["digest"], "node", original=(F.min, F.struct("doc_id", "node")))
+    repeated = narrow.groupBy("digest").agg(F.expr("min(struct(doc_id, node)) AS original"), F.count("*").alias("rows"))
+    grouped = narrow.join(by_shuffle(splittable(repeated.where(F.col("rows") > 1))), "digest")
     return grouped.where("node != original.node").selectExpr("node", "doc_id", "original.doc_id AS other")
 
 
-def _inverted_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+def _as_stars(links: DataFrame) -> DataFrame:
+    """Links that connect the same nodes in fewer steps. The fuller a task is, the more passes it saves later."""
+    edges = checkpoint(links.toDF("child", "parent"))
+    return checkpoint(flatten_nearby(edges.coalesce(edges.count() // _LINKS_PER_TASK + 1))).toDF("node", "other")
+
+
+def _overlap_needed(sketch_size: int, least_estimate: Fraction, threshold: Fraction) -> Column:
+    """How many values a sketch shares with that of any similar document.
+
+    A short document allows a tighter bound than the estimate's, as few shingles can differ at all. That keeps
+    documents that are mostly boilerplate out of its lists.
+    """
+
+    def share_of(size: str, share: Fraction) -> Column:
+        return F.expr(f"({size} * {share.numerator}L + {share.denominator - 1}) DIV {share.denominator}")
+
+    differing = share_of("n_shingles", 1 / threshold - 1)
+    certain = F.least(sketch_size - differing, share_of("n_shingles", threshold))
+    return F.greatest(share_of("size(values)", least_estimate), certain).cast("int")
+
+
+def _inverted_lists(sketches: DataFrame, overlap_needed: Column) -> DataFrame:
     """Rows of ``group``, ``node`` and ``values`` in which any two sketches that overlap enough share a group.
 
     Of the n values that two sketches must share, the rarest is among neither's n - 1 commonest.
     """
-    share = similarity.least_overlap
-    spare = F.expr(f"int((size(values) * {share.numerator} - 1) DIV {share.denominator}) AS spare")
-    postings = sketches.select("node", spare, F.explode("values").alias("value"))
+    postings = sketches.select("node", (overlap_needed - 1).alias("spare"), F.explode("values").alias("value"))
     shared = postings.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
     lists = stash(
         postings.join(by_shuffle(splittable(shared)), "value")
@@ -150,7 +174,7 @@ def _inverted_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min("group").alias("group"))
     )
     entries = stash(lists.join(by_shuffle(splittable(distinct_lists.select("group"))), "group"))
-    return sketches.join(broadcast_if_small(entries), "node")
+    return sketches.select("node", "values").join(broadcast_if_small(entries), "node")
 
 
 def _least_shared(sketch_size: int, threshold: float, miss_probability: float) -> int:
