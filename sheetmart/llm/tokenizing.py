@@ -1,19 +1,21 @@
 """Token ids from the ``tokenizers`` library, which is asked about each distinct word only once."""
 
+import codecs
 import json
 import os
 import re
 from array import array
 from collections.abc import Callable
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from sheetmart.llm.arrays import bounds_of, from_binary, from_lists, to_binary, to_lists
+from sheetmart.llm.arrays import from_binary, from_lists, to_binary, to_lists
 from sheetmart.llm.tasks import per_worker
 from sheetmart.llm.words import byte_class, in_class
 
@@ -23,37 +25,47 @@ ID_TYPE = np.dtype("<u4")
 # The more text a chunk holds, the smaller the share of its words that are distinct.
 ENCODING_CHUNK_BYTES = 4 << 20
 
-# About 100 MB in each worker.
-_REMEMBERED_FRAGMENTS = 690_000
-_LONGEST_REMEMBERED = 32
-
+_REMEMBERED_BYTES = 64 << 20
 _FRAGMENTS_PER_CALL = 256
 
+_ID_LISTS = pa.list_(pa.uint32())
+_KNOWN_SCHEMA = pa.schema({"fragment": pa.string(), "ids": _ID_LISTS})
+
 _BREAK = byte_class(rb"[ \n]")
 _NEWLINE = byte_class(rb"\n")
-_ALPHANUMERIC = byte_class(rb"[0-9A-Za-z]")
-_PUNCTUATION = byte_class(rb"[!#$%&*,.:;?]")
+_AFTER_WORD = byte_class(rb"[ \n!#$%&*,.:;?]")
 # Every white-space character beyond ASCII begins with C2, E1, E2 or E3.
 _WORD_START = byte_class(rb"[0-9A-Za-z\xC3-\xE0\xE4-\xF4]")
 
 # The steps of a tokenizer file under which no token reaches across the cuts of ``_fragment_bounds``.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORD_SPLITTERS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True},
+_BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True}
+_WORDS_WITH_SPACES = [{**_BYTE_LEVEL, "use_regex": True}]
+_BARE_WORDS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
-)
+    {**_BYTE_LEVEL, "use_regex": False},
+]
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
+# Latin, Greek and Cyrillic letters that those steps leave as one word. The dotted capital I is not among them.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ωЀ-ҁ"
+_PLAIN_WORD = f"^ ?[{_LETTERS}]+$"
+
+# A byte-level model spells printable bytes as themselves, and the others as the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLINGS = "".join(chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256))
+
 
 class Encoder:
     """Gives what ``Tokenizer.encode(text, add_special_tokens=False)`` gives, without truncation or padding.
 
     Texts are cut into fragments where the tokenizer is known to cut as well, and the ids of fragments are
-    remembered. A tokenizer of any other make is handed whole texts.
+    remembered. A fragment that is one plain word needs no further splitting and goes straight to the tokenizer's
+    model. A tokenizer of any other make is handed whole texts.
     """
 
     def __init__(self, definition: str):
@@ -62,36 +74,60 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_fragment = _works_word_by_word(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        steps = json.loads(definition)
+        self._by_fragment = _works_word_by_word(steps)
+        self._keeps_spaces = _splitters(steps) == _WORDS_WITH_SPACES
+        self._lowers = {"type": "Lowercase"} in _normalizers(steps)
+        self._word_ends = _word_ends()
+        self._known = _KNOWN_SCHEMA.empty_table()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text's followed by ``end_id``, and the bounds of the texts among them."""
         data, text_bounds = from_binary(texts)
-        edges = _fragment_bounds(data, text_bounds) if self._by_fragment else np.unique(text_bounds)
+        edges = _fragment_bounds(data, text_bounds, self._word_ends) if self._by_fragment else np.unique(text_bounds)
         fragments = to_binary(data, edges).dictionary_encode()
-        encoded = [*self._ids_of(fragments.dictionary.to_pylist()), array("I", [end_id]).tobytes()]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        table = to_lists(np.frombuffer(b"".join(encoded), np.uint32), bounds_of(sizes))
+        distinct = fragments.dictionary.cast(pa.string())
+        encoded = self._remembered(distinct) if self._by_fragment else self._encode_texts(distinct)
+        table = pa.concat_arrays([encoded, pa.array([[end_id]], _ID_LISTS)])
         firsts = np.searchsorted(edges, text_bounds)
-        ids, bounds = from_lists(table.take(np.insert(fragments.indices.to_numpy(), firsts[1:], len(table) - 1)))
+        ids, bounds = from_lists(table.take(np.insert(fragments.indices.to_numpy(), firsts[1:], len(encoded))))
         return ids.astype(ID_TYPE, copy=False), bounds[firsts + np.arange(len(firsts))]
 
-    def _ids_of(self, fragments: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, fragments))
-        missing = [position for position, ids in enumerate(found) if ids is None]
-        for positions in batched(missing, _FRAGMENTS_PER_CALL):
-            texts = [fragments[position].decode() for position in positions]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for position, encoding in zip(positions, encodings):
-                found[position] = array("I", encoding.ids).tobytes()
-        if self._by_fragment:
-            if len(self._known) + len(missing) > _REMEMBERED_FRAGMENTS:
-                # Frequent words are met early, so the older half is the one worth keeping.
-                self._known = dict(islice(self._known.items(), _REMEMBERED_FRAGMENTS // 2))
-            short = (position for position in missing if len(fragments[position]) <= _LONGEST_REMEMBERED)
-            self._known.update((fragments[position], found[position]) for position in short)
-        return found
+    def _remembered(self, fragments: pa.Array) -> pa.ListArray:
+        """The ids of distinct fragments. Those not yet known are encoded, and become known."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            # Frequent words are met early, so the older half is the one worth keeping.
+            self._known = self._known[:len(self._known) // 2]
+        wanted = pc.index_in(self._known["fragment"], value_set=fragments)
+        places, found = [wanted.drop_null().to_numpy()], self._known["ids"].filter(wanted.is_valid()).chunks
+        missing = np.delete(np.arange(len(fragments)), places[0])
+        plain = pc.match_substring_regex(fragments.take(missing), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((missing[plain], self._encode_words), (missing[~plain], self._encode_texts)):
+            if len(chosen):
+                new = fragments.take(chosen)
+                places.append(chosen)
+                found.append(encode(new))
+                self._known = pa.concat_tables([self._known, pa.table([new, found[-1]], schema=_KNOWN_SCHEMA)])
+        return pa.chunked_array(found, _ID_LISTS).combine_chunks().take(np.argsort(np.concatenate(places)))
+
+    def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        ids = (
+            encoding.ids
+            for some in batched(texts.to_pylist(), _FRAGMENTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        )
+        return pa.array(ids, _ID_LISTS)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        words = words if self._keeps_spaces else pc.ascii_ltrim(words, " ")
+        data, _ = from_binary(pc.binary_join_element_wise(pc.utf8_lower(words) if self._lowers else words, ",", ""))
+        spellings = codecs.charmap_decode(data[:-1], "strict", _BYTE_SPELLINGS)[0].split(",")
+        ids, bounds = array("I"), [0]
+        for tokens in map(self._tokenizer.model.tokenize, spellings):
+            for token in tokens:
+                ids.append(token.id)
+            bounds.append(len(ids))
+        return to_lists(np.frombuffer(ids, np.uint32), np.array(bounds))
 
 
 def shared_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:
@@ -105,24 +141,41 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _fragment_bounds(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
+def _fragment_bounds(data: bytes, text_bounds: np.ndarray, word_ends: np.ndarray) -> np.ndarray:
     """Cut between texts, before the space and around the line break that lead to a word, and after a word."""
     opens = in_class(data, _WORD_START).copy()
     opens[text_bounds[text_bounds < len(data)]] = False
     cut = np.zeros(len(data) + 1, bool)
     cut[:-2] = in_class(data, _BREAK)[:-1] & opens[1:]
     cut[1:-1] |= in_class(data, _NEWLINE)[:-1] & opens[1:]
-    cut[1:-1] |= in_class(data, _ALPHANUMERIC)[:-1] & in_class(data, _PUNCTUATION)[1:]
     cut[text_bounds] = True
+    values, after = np.frombuffer(data, np.uint8), np.flatnonzero(in_class(data, _AFTER_WORD) & ~cut[:-1])
+    cut[after] = word_ends[values[after - 2], values[after - 1]]
     return np.flatnonzero(cut)
 
 
+def _word_ends() -> np.ndarray:
+    """For any two bytes, whether they end in a digit or a plain letter."""
+    table = np.zeros((256, 256), bool)
+    for character in re.findall(f"[0-9{_LETTERS}]", "".join(map(chr, range(0x800)))):
+        table[..., *character.encode()] = True
+    return table
+
+
+def _normalizers(definition: dict) -> list[dict]:
+    normalizer = definition["normalizer"]
+    return normalizer.get("normalizers", [normalizer]) if normalizer else []
+
+
+def _splitters(definition: dict) -> list[dict]:
+    splitter = definition["pre_tokenizer"] or {}
+    return splitter.get("pretokenizers", [splitter])
+
+
 def _works_word_by_word(definition: dict) -> bool:
-    normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
-    normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     return (
-        splitter.get("pretokenizers", [splitter])[0] in _WORD_SPLITTERS
-        and all(step in _LOCAL_NORMALIZERS for step in normalizers)
+        _splitters(definition) in (_WORDS_WITH_SPACES, _BARE_WORDS)
+        and all(step in _LOCAL_NORMALIZERS for step in _normalizers(definition))
         and not definition["model"].get("dropout")
         and all(
             re.fullmatch(r"<[\w|/]+>", token["content"]) and not (token["lstrip"] or token["rstrip"])
