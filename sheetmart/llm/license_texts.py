@@ -9,8 +9,8 @@ class Template(NamedTuple):
     text: str
 
 
-# From the fewest conditions to the most.
-CATEGORIES = PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, RESTRICTED = "public_domain", "permissive", "copyleft", "restricted"
+# The categories, from the fewest conditions to the most.
+PUBLIC_DOMAIN, PERMISSIVE, COPYLEFT, RESTRICTED = "public_domain", "permissive", "copyleft", "restricted"
 
 _COMMONS = "a Creative Commons {} 4.0 International License"
 
