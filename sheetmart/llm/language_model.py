@@ -80,8 +80,8 @@ def train_language_model(
     (McDonald, Hall and Mann, "Distributed Training Strategies for the Structured Perceptron", 2010). Weights thus
     depend on how the rows are partitioned; counts do not. Without rows, all slots are equally likely.
 
-    The softmax has ``width`` classes, an even number, of as many slots, and each feature has ``2 ** hash_bits``
-    rows. At most ``frequent_tokens`` of the vocabulary are collected.
+    The softmax has ``width`` classes of as many slots, and each feature has ``2 ** hash_bits`` rows.
+    At most ``frequent_tokens`` of the vocabulary are collected.
     """
     texts = documents.select(text_or_empty(text))
     shared_slots = width * width // 4
@@ -192,7 +192,7 @@ def _mean_update(texts: DataFrame, frequent: FrequentTokens, start: Maxent, rate
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, n_tokens = replace(start, weights=start.weights.copy()), 0
-        updates = np.zeros(own.weights.shape[:-1], np.float32)
+        updates = np.zeros(own.weights.shape[:-1])
         for chunk in chunks(batches):
             *_, slots, bounds = frequent.look_up(chunk["text"])
             own.learn(slots, bounds, updates, rate)

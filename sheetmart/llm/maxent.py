@@ -19,6 +19,10 @@ _BATCH_TOKENS = 2048
 # A row's step size starts as if it had already been updated this often.
 _WARM_UP = 200
 
+# The halves of the distribution that the two draws come from, and the gradient at the true outcome and at them.
+_STRATA = np.array([[0], [1]], np.float32)
+_GRADIENT = np.array([[1], [-0.5], [-0.5]], np.float32)
+
 
 @dataclass(frozen=True)
 class Maxent:
@@ -33,53 +37,57 @@ class Maxent:
 
     def log_probabilities(self, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each slot's probability after those before it in its text."""
-        result = np.zeros(len(slots))
-        for _, batch, _, odds, outcomes in self._predictions(slots, bounds):
-            result[batch] += np.log(odds[np.arange(len(odds)), outcomes] / _row_sums(odds))
+        result, ones = np.zeros(len(slots)), np.ones(len(self.masses), np.float32)
+        for _, batch, _, odds, outcomes in self._predictions(slots, bounds, np.arange(len(slots))):
+            result[batch] += np.log(odds[np.arange(len(odds)), outcomes] / (odds @ ones))
         return result
 
     def learn(self, slots: np.ndarray, bounds: np.ndarray, updates: np.ndarray, rate: float) -> None:
-        """Take a gradient step per batch, in place. ``updates[level, feature, row]`` counts, and slows busy rows."""
-        # Two float32 weights are added as one complex64, which halves the scattered writes.
-        pairs = np.arange(len(self.masses) // 2)
-        for level, _, features, odds, outcomes in self._predictions(slots, bounds):
-            gradient = odds * (-1 / _row_sums(odds))[:, None]
-            gradient[np.arange(len(odds)), outcomes] += 1
+        """Take a gradient step per batch, in place. ``updates[level, feature, row]`` counts, and slows busy rows.
+
+        A token's gradient is its true outcome minus the expected one. Two stratified draws from the model stand in
+        for the latter without bias, so that a step changes three weights of a row and not all.
+        """
+        width, dice = len(self.masses), np.random.default_rng(len(slots))
+        summing = np.tril(np.ones((width, width), np.float32))
+        # A batch takes tokens from all over the chunk, so that no one document pulls the weights its way.
+        for level, _, features, odds, outcomes in self._predictions(slots, bounds, dice.permutation(len(slots))):
+            running = summing @ odds.T
+            marks = (dice.random(len(odds), np.float32) + _STRATA) * (running[-1] / len(_STRATA))
+            changed = np.stack([outcomes, *((running[:-1] < mark).sum(axis=0, dtype=np.int16) for mark in marks)])
             for table, seen, rows in zip(self.weights[level], updates[level], features):
-                now = np.bincount(rows, minlength=len(table)).astype(np.float32)
-                seen += now
+                before = seen.take(rows)
+                np.add.at(seen, rows, seen.dtype.type(1))
+                after = seen.take(rows)
                 # However often a row occurs in the batch, it moves by no more than its mean gradient.
-                steps = gradient * (1 / (np.sqrt(seen[rows] + _WARM_UP) / rate + now[rows]))[:, None]
-                cells = (rows * len(pairs))[:, None] + pairs
-                np.add.at(table.view(np.complex64).ravel(), cells.ravel(), steps.view(np.complex64).ravel())
+                steps = _GRADIENT / (np.sqrt(after + _WARM_UP) / rate + after - before).astype(np.float32)
+                np.add.at(table.ravel(), (rows * width + changed).ravel(), steps.ravel())
 
-    def _predictions(self, slots: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """Each level and batch, with its features' rows, every outcome's odds, and the true outcomes."""
-        classes, members = np.divmod(slots, len(self.masses))
+    def _predictions(self, slots: np.ndarray, bounds: np.ndarray, order: np.ndarray) -> Iterator[tuple]:
+        """Each level and batch of the ``order``, with its features' rows, all outcomes' odds, and the true ones."""
+        classes, members = np.divmod(slots.take(order), len(self.masses))
         class_masses = self.masses.sum(axis=1, keepdims=True)
         levels = (
             (np.zeros_like(classes), classes, class_masses.T / class_masses.sum()),
             (classes, members, self.masses / class_masses),
         )
-        contexts = self._contexts(slots, bounds)
+        contexts = self._contexts(slots, bounds, order)
         spare_bits = np.uint64(65 - self.weights.shape[2].bit_length())
-        # A batch takes tokens from all over the chunk, so that no one document pulls the weights its way.
-        n_batches = -(-len(slots) // _BATCH_TOKENS)
         for level, (given, outcomes, priors) in enumerate(levels):
             biases = np.log(priors).astype(np.float32)
-            rows = ((contexts + given).view(np.uint64) * ODD_CONSTANT >> spare_bits).view(np.int64)
-            for batch in (slice(first, None, n_batches) for first in range(n_batches)):
-                features = np.ascontiguousarray(rows[:, batch])
+            for batch in (slice(first, first + _BATCH_TOKENS) for first in range(0, len(order), _BATCH_TOKENS)):
+                hashes = (contexts[:, batch] + given[batch]).view(np.uint64) * ODD_CONSTANT
+                features = (hashes >> spare_bits).view(np.int64)
                 logits = biases.take(given[batch], axis=0)
-                for table, chosen in zip(self.weights[level], features):
-                    logits += table.take(chosen, axis=0)
+                for table, rows in zip(self.weights[level], features):
+                    logits += table.take(rows, axis=0)
                 yield level, batch, features, np.exp(logits.clip(-60, 60, out=logits), out=logits), outcomes[batch]
 
-    def _contexts(self, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    def _contexts(self, slots: np.ndarray, bounds: np.ndarray, order: np.ndarray) -> np.ndarray:
         """A number for each feature of each token, with room to add a class. Contexts stop at the text's start."""
-        before_start, position = self.masses.size, places(bounds)
+        before_start, position = self.masses.size, places(bounds).take(order)
         earlier = {
-            distance: np.where(position >= distance, np.roll(slots, distance), before_start)
+            distance: np.where(position >= distance, slots.take(order - distance, mode="clip"), before_start)
             for distance in set().union(*FEATURES)
         }
         numbers = [
@@ -87,7 +95,3 @@ class Maxent:
             for feature in FEATURES
         ]
         return np.stack(numbers) * len(self.masses)
-
-
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
