@@ -25,9 +25,9 @@ from sheetmart.sources.tables import read_optional_table, read_table
 
 _SHEET = ["source_id", "sheet_idx"]
 
-# Word stems by which a sheet's name or title tells issued loans from balances, repayments and yearly totals.
+# Word stems by which a sheet's name or title tells issued loans from balances and repayments.
 ISSUED_STEMS = ("выда",)
-OTHER_STEMS = ("остат", "погаш", "за год")
+OTHER_STEMS = ("остат", "погаш")
 
 
 def locate_tables(cells: DataFrame, code_lists: CodeLists) -> DataFrame:

@@ -225,11 +225,12 @@ def test_only_a_sheet_of_issued_loans_is_recovered_wherever_its_table_lies(spark
         {"Таблица 1": sheet(9, "Погашение займов"), "Лист1": sheet(9), "Таблица 2": sheet(4, "Выдача за месяц")},
         {"Таблица 1": sheet(9, "Остатки выданных займов")},
         {"Лист1": sheet(9), "Лист2": sheet(9)},
+        {"Выдано за год": sheet(7)},
     ]
     cells = [cell for number, sheets in enumerate(workbooks, start=1) for cell in cell_rows(number, "agri", sheets)]
     recovered = recover_figures(frame(spark, "sheet_cells", cells), code_lists).where("type = 2")
     assert tuples(recovered.selectExpr("source_id", "cause", "month(period)", "amount")) == [
-        (2, "misnamed_sheet", 1, 2), (3, "moved_table", 1, 3), (4, "misnamed_sheet", 1, 4),
+        (2, "misnamed_sheet", 1, 2), (3, "moved_table", 1, 3), (4, "misnamed_sheet", 1, 4), (7, "misnamed_sheet", 1, 7),
     ]
 
 
