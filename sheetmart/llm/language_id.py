@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sheetmart.llm.arrays import bounds_of, from_binary, owners, places, run_sums, to_lists
 from sheetmart.llm.frames import named, text_or_empty
-from sheetmart.llm.tasks import annotate, chunks
+from sheetmart.llm.tasks import annotate, chunks, map_batches
 from sheetmart.llm.words import ALPHABETIC, Words
 
 UNDETERMINED = "und"
@@ -68,7 +68,7 @@ def learn_languages(
         language, bucket = np.nonzero(totals[:, :_NO_GRAM])
         yield pa.record_batch({"language": language, "bucket": bucket, "uses": totals[language, bucket]})
 
-    per_task = examples.mapInArrow(count, "language long, bucket long, uses double")
+    per_task = map_batches(examples, count, "language long, bucket long, uses double")
     summed = per_task.groupBy("language", "bucket").agg(F.sum("uses")).toArrow()
     language, bucket, uses = (column.to_numpy() for column in summed.columns)
     learned, language = np.unique(language, return_inverse=True)

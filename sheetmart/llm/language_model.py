@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sheetmart.llm.arrays import bounds_of, from_binary, run_sums, scramble, to_binary, to_lists
 from sheetmart.llm.frames import named, text_or_empty
 from sheetmart.llm.maxent import Maxent
-from sheetmart.llm.tasks import annotate, chunks, map_groups
+from sheetmart.llm.tasks import annotate, chunks, map_batches, map_groups
 from sheetmart.llm.words import Words
 from sheetmart.operators.skew import by_shuffle
 from sheetmart.sinks.stored import stash
@@ -170,7 +170,7 @@ def _count_tokens(texts: DataFrame, n_shapes: int) -> DataFrame:
         for tallies in batched(per_chunk, _CHUNKS_PER_COUNT):
             yield pa.record_batch(list(tally(*map(np.concatenate, zip(*tallies)))), names=["token", "shape", "count"])
 
-    partial = texts.mapInArrow(count, "token long, shape int, count long")
+    partial = map_batches(texts, count, "token long, shape int, count long")
     return partial.groupBy("token").agg(F.min("shape").alias("shape"), F.sum("count").alias("count"))
 
 
@@ -213,7 +213,7 @@ def _mean_update(texts: DataFrame, frequent: FrequentTokens, start: Maxent, rate
             totals = {"n_tokens": [group["n_tokens"].to_numpy().sum()], "change": [change.tobytes()]}
             yield pa.record_batch({"block": group["block"][:1], "tasks": group["tasks"][:1], **totals})
 
-    subtotals = map_groups(texts.mapInArrow(descend, schema), ["block", "tasks"], add_up, schema)
+    subtotals = map_groups(map_batches(texts, descend, schema), ["block", "tasks"], add_up, schema)
     total = map_groups(subtotals, ["block"], add_up, schema).toArrow().sort_by("block")
     if not len(total):
         return np.zeros_like(start.weights)

@@ -18,6 +18,29 @@ from sheetmart.llm.frames import named, text_or_empty, without
 # Text is worked on in chunks of about this size, which keeps the arrays made from it in the processor's cache.
 CHUNK_BYTES = 1 << 20
 
+BATCH_BYTES = 4 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+type BatchWork = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def map_batches(rows: DataFrame, work: BatchWork, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` that is sparing with the memory outside an executor's heap.
+
+    A batch is held several times over on its way to Python and back, so a session that has not chosen a limit on
+    its bytes is given ``BATCH_BYTES``. Workers outlive their tasks, and would keep the peak of every earlier job
+    if they did not hand back what they have freed.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+    def work_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        _release_freed_memory()
+
+    return rows.mapInArrow(work_and_release, schema)
+
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches by the bytes of their ``text``. No text is split, so a chunk exceeds the size by at most one."""
@@ -54,15 +77,10 @@ def annotate(
             found = [pa.array(values, kind) for values, kind in zip(describe(chunk["text"]), types, strict=True)]
             yield pa.record_batch([*chunk.columns[:-1], *found], names=names)
 
-    return source.mapInArrow(describe_batches, schema).toDF(*kept, *added.names)
+    return map_batches(source, describe_batches, schema).toDF(*kept, *added.names)
 
 
-def map_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-    schema: str,
-) -> DataFrame:
+def map_groups(rows: DataFrame, keys: Sequence[str], work: BatchWork, schema: str) -> DataFrame:
     """Hand ``work`` a task's groups, one batch each. Keys are integers without nulls; the caller bounds the groups.
 
     Unlike ``applyInArrow`` this makes no round trip per group, which matters when most groups are tiny.
@@ -80,7 +98,7 @@ def map_groups(
             yield pa.concat_batches([part for _, part in parts])
 
     ordered = rows.repartition(*keys).sortWithinPartitions(*keys)
-    return ordered.mapInArrow(lambda batches: work(groups(batches)), schema)
+    return map_batches(ordered, lambda batches: work(groups(batches)), schema)
 
 
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
@@ -91,6 +109,13 @@ def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T
         held = shared.value
         if "built" not in held:
             held["built"] = pickle.loads(held["recipe"])()
+            _release_freed_memory()
         return held["built"]
 
     return built
+
+
+def _release_freed_memory() -> None:
+    """Both Arrow's allocator and the system's, which serves NumPy, hold on to freed pages until they are asked."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

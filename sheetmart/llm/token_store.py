@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sheetmart.llm.arrays import from_lists, to_lists
 from sheetmart.llm.frames import broadcast_if_small, named, text_or_empty
-from sheetmart.llm.tasks import chunks
+from sheetmart.llm.tasks import chunks, map_batches
 from sheetmart.llm.tokenizing import ENCODING_CHUNK_BYTES, ID_TYPE, shared_encoder
 
 _DOCUMENTS = "doc_id long, shard int, start_in_shard long, n_tokens long, ids array<int>"
@@ -70,7 +70,7 @@ def write_token_store(
     # Sorting comes first because choosing the ranges runs everything before it a second time.
     order = "doc_id", F.xxhash64("text")
     texts = documents.select(named(doc_id).cast("long").alias("doc_id"), text_or_empty(text))
-    encoded = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode, _DOCUMENTS)
+    encoded = map_batches(texts.repartitionByRange(*order).sortWithinPartitions(*order), encode, _DOCUMENTS)
     encoded.write.options(**layout).orc(f"{folder}/documents")
 
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
