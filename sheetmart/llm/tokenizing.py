@@ -22,10 +22,10 @@ from sheetmart.llm.words import byte_class, in_class
 # Ids are handled as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-# The more text a chunk holds, the smaller the share of its words that are distinct.
-ENCODING_CHUNK_BYTES = 4 << 20
+# A larger chunk has a smaller share of distinct words, but the arrays made from it take some twelve times its size.
+ENCODING_CHUNK_BYTES = 2 << 20
 
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 16 << 20
 _FRAGMENTS_PER_CALL = 256
 
 _ID_LISTS = pa.list_(pa.uint32())
