@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetmart.llm.frames import named, text_or_empty
-from sheetmart.operators.skew import by_shuffle
+from sheetmart.llm.frames import broadcast_if_small, named, text_or_empty
+from sheetmart.sinks.stored import stash
 
 UNKNOWN_ROLE = "unknown"
 
@@ -77,17 +77,7 @@ def format_preferences(
         )
 
     turns = side(chosen, "chosen").unionByName(side(rejected, "rejected"), allowMissingColumns=True)
-    # Whether an earlier part already differed is found from digests, so that the texts are shuffled only once.
-    digests = turns.withColumns(
-        {name: F.col(name).withField("text", F.unhex(F.sha2(f"{name}.text", 256))) for name in _SIDES}
-    )
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    history = (
-        _compared(digests)
-        .selectExpr("conv_id", "part", "agreed < greatest(size(chosen), size(rejected)) AS differs")
-        .select("conv_id", "part", F.max("differs").over(earlier).alias("parted"))
-    )
-    paired = _compared(turns).join(by_shuffle(history), ["conv_id", "part"])
+    paired = _compared(turns).join(broadcast_if_small(stash(_parted(turns))), ["conv_id", "part"], "left")
     paired = paired.withColumn("agreed", F.expr("if(parted, 0, agreed)"))
 
     completions = {name: F.slice(name, F.col("agreed") + 1, F.size(name)) for name in _SIDES}
@@ -101,6 +91,24 @@ def format_preferences(
     )
 
 
+def _parted(turns: DataFrame) -> DataFrame:
+    """The parts that follow one in which the sides differ.
+
+    Only pairs with several parts are looked at, and by digests, so that no text is shuffled a second time.
+    """
+    long_pairs = stash(turns.where("part > 0").select("conv_id").distinct())
+    digests = turns.join(broadcast_if_small(long_pairs), "conv_id", "left_semi").withColumns(
+        {name: F.col(name).withField("text", F.unhex(F.sha2(f"{name}.text", 256))) for name in _SIDES}
+    )
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        _compared(digests)
+        .selectExpr("conv_id", "part", "agreed < greatest(size(chosen), size(rejected)) AS differs")
+        .select("conv_id", "part", F.max("differs").over(earlier).alias("parted"))
+        .where("parted")
+    )
+
+
 def _compared(turns: DataFrame) -> DataFrame:
     """Per part of a pair, each side's turns in order, and on how many of the first the sides ``agreed``."""
     agreeing = F.zip_with(*_SIDES, lambda one, other: one.role.eqNullSafe(other.role) & one.text.eqNullSafe(other.text))
