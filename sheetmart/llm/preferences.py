@@ -2,15 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.llm.frames import broadcast_if_small, named, text_or_empty
+from sheetmart.operators.ordered import sliced, with_running_sum
+from sheetmart.operators.skew import by_shuffle
 from sheetmart.sinks.stored import stash
 
 UNKNOWN_ROLE = "unknown"
 
 _SIDES = ("chosen", "rejected")
+_CONVERSATION = ["conv_id", "side"]
+_OPENING_CHARACTERS = 16
 
 
 @dataclass(frozen=True)
@@ -57,28 +61,33 @@ def format_preferences(
     ``n_prompt_turns``. What follows on each side is ``chosen`` and ``rejected``. ``chosen_mask`` and
     ``rejected_mask`` give the characters of those that a loss should cover, ends excluded.
 
-    A pair is one row, with ``part`` 0. Only turns numbered from ``turns_per_row`` on go to further parts, so that
-    no conversation has to fit one task; their strings continue those of the part before, and their masks count
-    from their own start.
+    A pair is one row, with ``part`` 0, unless a side has over ``turns_per_row`` turns. The rest then go to further
+    parts, so that no conversation has to fit one task; their strings continue those of the part before, and their
+    masks count from their own start. ``turn`` only orders a side, and the sides need not be numbered alike.
 
     A null text is empty, a null role is ``unknown``, and a null turn comes first. Repeated rows count once, and
-    turns with the same number are ordered by role and text. Rows without an id belong to no pair. Equal sides have
-    empty completions, and a missing side has an empty one and no prompt. No rows give none, and other columns are
-    ignored.
+    turns with the same number are ordered by role, by their opening characters and then by digest. Rows without
+    an id belong to no pair. Equal sides have empty completions, and a missing side has an empty one and no prompt.
+    No rows give none, and other columns are ignored.
     """
 
     def side(turns: DataFrame, name: str) -> DataFrame:
-        turn = F.col("turn").cast("long")
         role = F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE))
         return turns.where(named(conv_id).isNotNull()).select(
             named(conv_id).alias("conv_id"),
-            F.floor(F.greatest(turn, F.lit(0)) / turns_per_row).alias("part"),
-            F.struct(turn.alias("turn"), role.alias("role"), text_or_empty("text")).alias(name),
+            F.lit(name).alias("side"),
+            F.struct(F.col("turn").cast("long").alias("turn"), role.alias("role"), text_or_empty("text")).alias("said"),
         )
 
-    turns = side(chosen, "chosen").unionByName(side(rejected, "rejected"), allowMissingColumns=True)
-    paired = _compared(turns).join(broadcast_if_small(stash(_parted(turns))), ["conv_id", "part"], "left")
-    paired = paired.withColumn("agreed", F.expr("if(parted, 0, agreed)"))
+    turns = side(chosen, "chosen").union(side(rejected, "rejected"))
+    long_sides = turns.groupBy(_CONVERSATION).count().where(F.col("count") > turns_per_row)
+    long_pairs = stash(long_sides.select("conv_id").distinct())
+    if long_pairs.isEmpty():
+        paired = _compared(turns, F.lit(0))
+    else:
+        listed = broadcast_if_small(long_pairs)
+        short, long = (turns.join(listed, "conv_id", how) for how in ("left_anti", "left_semi"))
+        paired = _compared(short, F.lit(0)).unionByName(_compared_in_parts(long, turns_per_row))
 
     completions = {name: F.slice(name, F.col("agreed") + 1, F.size(name)) for name in _SIDES}
     return paired.select(
@@ -91,29 +100,48 @@ def format_preferences(
     )
 
 
-def _parted(turns: DataFrame) -> DataFrame:
-    """The parts that follow one in which the sides differ.
+def _compared(turns: DataFrame, part: Column) -> DataFrame:
+    """Per part of a pair, each side's turns in order, and on how many of the first the sides ``agreed``."""
 
-    Only pairs with several parts are looked at, and by digests, so that no text is shuffled a second time.
-    """
-    long_pairs = stash(turns.where("part > 0").select("conv_id").distinct())
-    digests = turns.join(broadcast_if_small(long_pairs), "conv_id", "left_semi").withColumns(
-        {name: F.col(name).withField("text", F.unhex(F.sha2(f"{name}.text", 256))) for name in _SIDES}
-    )
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    def in_order(side: str) -> Column:
+        gathered = F.collect_set(F.when(F.col("side") == side, F.col("said")))
+        return F.sort_array(F.transform(gathered, lambda said: F.struct(_key(said), said.alias("said")))).said
+
+    agreeing = F.zip_with(*_SIDES, lambda one, other: one.role.eqNullSafe(other.role) & one.text.eqNullSafe(other.text))
     return (
-        _compared(digests)
-        .selectExpr("conv_id", "part", "agreed < greatest(size(chosen), size(rejected)) AS differs")
-        .select("conv_id", "part", F.max("differs").over(earlier).alias("parted"))
-        .where("parted")
+        turns.groupBy("conv_id", part.cast("long").alias("part"))
+        .agg(*(in_order(side).alias(side) for side in _SIDES))
+        .withColumn("agreed", F.array_position(F.array_append(agreeing, False), False).cast("int") - 1)
     )
 
 
-def _compared(turns: DataFrame) -> DataFrame:
-    """Per part of a pair, each side's turns in order, and on how many of the first the sides ``agreed``."""
-    agreeing = F.zip_with(*_SIDES, lambda one, other: one.role.eqNullSafe(other.role) & one.text.eqNullSafe(other.text))
+def _compared_in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """The same for pairs of any length. Turns are numbered, and the first difference is found, on keys alone."""
+    identity = [*_CONVERSATION, "key"]
+    keyed = turns.withColumn("key", _key(F.col("said")))
+    ordered = sliced(keyed.select(identity).distinct(), _CONVERSATION, ["key"]).withColumn("one", F.lit(1))
+    numbered = with_running_sum(ordered, _CONVERSATION, ["key"], "one", "place")
+    places = stash(numbered.selectExpr(*identity, "place", f"(place - 1) DIV {turns_per_row} AS part"))
+    partings = stash(
+        places.groupBy("conv_id", "part", "place", "key.role", "key.digest")
+        .count()
+        .where(F.col("count") < len(_SIDES))
+        .groupBy("conv_id")
+        .agg(F.min("part").alias("parting"))
+    )
+    parts = _compared(keyed.dropDuplicates(identity).join(by_shuffle(places), identity), F.col("part"))
     return (
-        turns.groupBy("conv_id", "part")
-        .agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in _SIDES))
-        .withColumn("agreed", F.array_position(F.array_append(agreeing, False), False).cast("int") - 1)
+        parts.join(broadcast_if_small(partings), "conv_id", "left")
+        .withColumn("agreed", F.expr("if(part > parting, 0, agreed)"))
+        .drop("parting")
+    )
+
+
+def _key(said: Column) -> Column:
+    """What orders the turns of a side and tells them apart, in a few bytes whatever the length of the text."""
+    return F.struct(
+        said.turn.alias("turn"),
+        said.role.alias("role"),
+        F.substring(said.text, 1, _OPENING_CHARACTERS).alias("opening"),
+        F.unhex(F.sha2(said.text, 256)).alias("digest"),
     )
