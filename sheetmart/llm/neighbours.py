@@ -43,29 +43,31 @@ def nearest_neighbours(
 
     All vectors are indexed, and a query's own id is no candidate. Ties go to the smaller id. The index is fitted
     so that ``sample_rows`` of the vectors find the share ``recall`` of their true neighbours. A query whose buckets
-    hold fewer than ``k`` candidates is compared with every vector.
+    hold fewer than ``k`` candidates is compared with every vector. Only vectors of equal length have a cosine:
+    the commonest length is hashed, and every other is a bucket of its own.
 
-    Rows take no part if their id is null, or their vector is null, empty, zero, holds a null or non-finite number,
-    or differs in length from most. Repeated rows count once; different vectors under one id are separate
-    candidates, and as queries share one result. Either table may be empty, and other columns are ignored.
+    Rows take no part if their id is null, or their vector is null, empty, zero, or holds a null or non-finite
+    number. Repeated rows count once; different vectors under one id are separate candidates, and as queries share
+    one result. Either table may be empty, and other columns are ignored.
     """
     queries, vectors = (_usable(rows, vec_id, vector) for rows in (queries, vectors))
     lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length")
     dimensions, n_vectors = lengths.first() or (0, 0)
-    queries, vectors = (rows.where(F.size("vector") == dimensions) for rows in (queries, vectors))
+    is_hashed = F.size("vector") == dimensions
+    probing, hashed = queries.where(is_hashed), vectors.where(is_hashed)
 
-    exhaustive = StableHash(dimensions, tables=1, projections=0, probes=1)
     finest = int(math.log(max(n_vectors / _SMALLEST_MEAN_BUCKET, 1), 1 / CHANCE_COLLISION))
     options = (StableHash(dimensions, tables, projections, max_probes) for projections in range(finest, 0, -1))
-    index = _first_to_reach(recall, options, *_true_pairs(vectors, k, sample_rows)) if finest else None
-
-    found = stash(_search(queries, vectors, index or exhaustive, k, cell_rows))
-    complete = found.where(F.col("rank") == k).select("query_id")
-    short = queries.join(by_shuffle(complete.toDF("id")), "id", "left_anti")
-    if index is None or short.isEmpty():
+    index = _first_to_reach(recall, options, *_true_pairs(hashed, k, sample_rows)) if finest else None
+    if index is None:
+        return _search(_by_length(queries), _by_length(vectors), k, cell_rows)
+
+    found = stash(_search(_by_hash(probing, index.probe_sequences), _by_hash(hashed, index.buckets), k, cell_rows))
+    complete = found.where(F.col("rank") == k).selectExpr("query_id AS id")
+    unserved = probing.join(by_shuffle(complete), "id", "left_anti").union(queries.where(~is_hashed))
+    if unserved.isEmpty():
         return found
-    served = found.join(by_shuffle(complete), "query_id", "left_semi")
-    return served.unionByName(_search(short, vectors, exhaustive, k, cell_rows))
+    return _best(found.union(_search(_by_length(unserved), _by_length(vectors), k, cell_rows)), k)
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -109,8 +111,9 @@ def _first_to_reach(
     return None
 
 
-def _search(queries: DataFrame, vectors: DataFrame, index: StableHash, k: int, cell_rows: int) -> DataFrame:
-    entries = _entries(vectors, index.buckets, asks=False).union(_entries(queries, index.probe_sequences, asks=True))
+def _search(queries: DataFrame, vectors: DataFrame, k: int, cell_rows: int) -> DataFrame:
+    """Each query's ``k`` nearest among the vectors with which it shares a ``bucket``."""
+    entries = vectors.withColumn("asks", F.lit(False)).union(queries.withColumn("asks", F.lit(True)))
     crowded = entries.groupBy("bucket").agg(
         F.expr(f"greatest(ceil(count_if(NOT asks) / {cell_rows}), 1) AS shares"),
         F.expr(f"greatest(ceil(count_if(asks) / {cell_rows}), 1) AS lanes"),
@@ -136,7 +139,11 @@ def _search(queries: DataFrame, vectors: DataFrame, index: StableHash, k: int, c
     return _best(ranked, k).select("query_id", "rank", "vec_id", "score")
 
 
-def _entries(rows: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray], asks: bool) -> DataFrame:
+def _by_length(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.size("vector").cast("long"))
+
+
+def _by_hash(rows: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     @F.arrow_udf("array<long>")
     def buckets(vectors: pa.Array) -> pa.Array:
         parts = range(0, len(vectors), _QUERIES_AT_A_TIME)
@@ -144,7 +151,7 @@ def _entries(rows: DataFrame, buckets_of: Callable[[np.ndarray], np.ndarray], as
         return to_lists(found.ravel(), np.arange(len(found) + 1) * found.shape[1])
 
     # A plain explode would have the function called a second time, to filter out empty lists.
-    return rows.select("*", F.lit(asks).alias("asks"), F.explode_outer(buckets("vector")).alias("bucket"))
+    return rows.withColumn("bucket", F.explode_outer(buckets("vector")))
 
 
 def _best(candidates: DataFrame, k: int) -> DataFrame:

@@ -17,7 +17,7 @@ _UNEVEN_PROBING = 4
 
 
 class StableHash:
-    """``tables`` grids, each over ``projections`` random directions. Without projections a table is one bucket."""
+    """``tables`` grids, each over ``projections`` random directions."""
 
     def __init__(self, dimensions: int, tables: int, projections: int, probes: int, seed: int = 0):
         random = np.random.default_rng(seed)
@@ -59,7 +59,7 @@ def perturbation_sets(projections: int, count: int) -> np.ndarray:
     near = ranks * (ranks + 1) / (4 * (projections + 1) * (projections + 2))
     costs = np.concatenate([near, (1 - ranks / (projections + 1) + near)[::-1]]).tolist()
     last = len(costs) - 1
-    found, frontier = [()], [(costs[0], (0,))] if costs else []
+    found, frontier = [()], [(costs[0], (0,))]
     while frontier and len(found) < count:
         _, walls = heapq.heappop(frontier)
         # The nearest and the farthest wall face each other, and so on inwards; only one of two can be crossed.

@@ -53,6 +53,16 @@ def test_a_query_far_from_every_bucket_is_compared_with_all(spark):
     assert recall_against_brute_force(tuples(found), [*rows, outlier], [-1], 3) == 1
 
 
+@pytest.mark.parametrize("n_common", [20, 1000])
+def test_vectors_of_a_rarer_length_find_one_another(spark, n_common):
+    dice = np.random.default_rng(0)
+    common = list(enumerate(dice.normal(size=(n_common, 8)).tolist()))
+    rare = list(enumerate(dice.normal(size=(10, 3)).tolist(), 5000))
+    found = nearest_neighbours(vectors(spark, [*common[:20], *rare]), vectors(spark, [*common, *rare]), k=3)
+    assert recall_against_brute_force(tuples(found.where("query_id < 5000")), common, range(20), 3) >= 0.9
+    assert recall_against_brute_force(tuples(found.where("query_id >= 5000")), rare, range(5000, 5010), 3) == 1
+
+
 def test_odd_vectors_ties_and_repeats(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf], [1.0, 0.0, 0.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [3e200, 4e200]), (3, [3e200, 4e200]), (2, [2e-200, 0.0])]
