@@ -1,14 +1,13 @@
 """Where answers to requests come from: the live sites, or a recording of them."""
 
 import time
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections import defaultdict, deque
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from http.client import HTTPException
-from itertools import batched
 from typing import Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
@@ -20,7 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sheetmart.sinks.stored import stash
+from sheetmart.operators.skew import with_group_totals
+from sheetmart.sinks.stored import StoredTable, stash
+from sheetmart.workspace import output_folder
 
 ANSWER_SCHEMA = (
     "url string, response_id bigint, site_root string, fetched_at timestamp_ntz, status int, "
@@ -117,7 +118,7 @@ class LiveSites:
 
     A site's urls are dealt into ``connections_per_site`` lanes, and a lane makes one request at a time, which
     bounds the load on any site. A task has about ``urls_per_task`` urls, so losing one repeats little, and serves
-    up to ``threads`` of its lanes at once.
+    up to ``threads`` of its lanes at once. Longer lanes are worked off in waves, each stored before the next.
     """
 
     timeouts: Mapping[str, float] = field(default_factory=TIMEOUTS.copy)
@@ -127,6 +128,27 @@ class LiveSites:
     transport: Callable[[str, float], Reply] = http_get
 
     def request(self, urls: DataFrame, stage: str = REPORT) -> DataFrame:
+        spark = urls.sparkSession
+        wanted = self._in_lanes(urls)
+        *smaller, largest = wanted.groupBy("wave").count().orderBy("count").collect() or [(0, 0)]
+        stored = StoredTable(spark, output_folder(spark, None, "waves"), ANSWER_SCHEMA)
+        for wave, size in smaller:
+            stored.write(self._ask(wanted, wave, size, stage))
+        # The caller stores the largest wave, which spares most bodies a second write.
+        return self._ask(wanted, *largest, stage).unionByName(stored.read())
+
+    def _in_lanes(self, urls: DataFrame) -> DataFrame:
+        """Each distinct url with its ``site_root``, ``lane`` and ``wave``."""
+        located = stash(urls.select("url").distinct().withColumn("site_root", _site_root()))
+        keyed = located.withColumn("site", F.coalesce("site_root", F.lit("")))
+        sized = with_group_totals(keyed, ["site"], "url", n_urls=(F.sum, F.lit(1)))
+        lanes = F.lit(self.connections_per_site)
+        slot = F.pmod(F.xxhash64("url"), lanes * F.ceil(F.col("n_urls") / (lanes * self.urls_per_task)))
+        placed = sized.select("url", "site_root", (slot % lanes).alias("lane"), F.floor(slot / lanes).alias("wave"))
+        # In this order, reading one wave skips the files of the others.
+        return stash(placed.orderBy("wave", "url"))
+
+    def _ask(self, wanted: DataFrame, wave: int, size: int, stage: str) -> DataFrame:
         transport, timeout, threads = self.transport, self.timeouts[stage], self.threads
         schema = to_arrow_schema(StructType.fromDDL(ANSWER_SCHEMA))
 
@@ -140,22 +162,29 @@ class LiveSites:
 
         def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             requests = (request for batch in batches for request in batch.to_pylist())
-            with ThreadPoolExecutor(threads) as pool:
-                # Taking a few requests at a time bounds the bodies held in memory.
-                for some in batched(requests, 4 * threads):
-                    lanes = defaultdict(list)
-                    for request in some:
-                        lanes[request["site_root"], request["lane"]].append(request)
-                    for answers in pool.map(lambda lane: list(map(ask, lane)), lanes.values()):
-                        yield pa.RecordBatch.from_pylist(answers, schema)
-
-        lot = F.xxhash64("url")
-        placement = {"site_root": _site_root(), "lane": F.pmod(lot, F.lit(self.connections_per_site))}
-        wanted = stash(urls.select("url").distinct().withColumns(placement))
-        tasks = max(urls.sparkSession.sparkContext.defaultParallelism, wanted.count() // self.urls_per_task)
-        shares = wanted.repartition(tasks, "site_root", "lane").sortWithinPartitions(lot)
+            for answers in _serve_lanes(requests, ask, threads):
+                yield pa.RecordBatch.from_pylist(answers, schema)
+
+        tasks = max(wanted.sparkSession.sparkContext.defaultParallelism, size // self.urls_per_task)
+        shares = wanted.where(F.col("wave") == wave).repartition(tasks, "site_root", "lane")
         return shares.mapInArrow(ask_all, ANSWER_SCHEMA).withColumn("response_id", F.xxhash64("url", "fetched_at"))
 
 
+def _serve_lanes(requests: Iterable[dict], ask: Callable[[dict], dict], threads: int) -> Iterator[list[dict]]:
+    """The answers as they come. Lanes take turns, so a slow one ties up one thread, and few bodies are held."""
+    lanes = defaultdict(deque)
+    for request in requests:
+        lanes[request["site_root"], request["lane"]].append(request)
+    waiting, running = deque(lanes.values()), {}
+    with ThreadPoolExecutor(threads) as pool:
+        while waiting or running:
+            while waiting and len(running) < threads:
+                lane = waiting.popleft()
+                running[pool.submit(ask, lane.popleft())] = lane
+            answered = wait(running, return_when=FIRST_COMPLETED).done
+            waiting.extend(lane for lane in map(running.pop, answered) if lane)
+            yield [answer.result() for answer in answered]
+
+
 def _site_root() -> Column:
     return F.regexp_extract("url", "^[^/]*//[^/?#]*", 0)
