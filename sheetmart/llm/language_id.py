@@ -4,6 +4,8 @@ Each language is a distribution over hashed byte n-grams of words. A document is
 drawn from one language in proportions that expectation-maximisation estimates. Languages join the document's set
 in the order of those proportions for as long as each raises the likelihood by more than a penalty (after Lui, Lau
 and Baldwin, "Automatic Detection and Language Identification of Multilingual Documents", 2014).
+
+One more component, to which all n-grams are equally likely, takes the spans that fit no learned language.
 """
 
 from collections.abc import Iterator, Sequence
@@ -30,6 +32,8 @@ _NO_GRAM = 1 << _BUCKET_BITS
 _MULTIPLIER = np.uint32(2654435761)
 # The share of each language's distribution that is borrowed from the mean of all.
 _SMOOTHING = 0.02
+# However much text a language was learned from, this share of its n-grams is expected to be new.
+_LEAST_NOVELTY = 0.02
 # No single span counts against a language by more than this many nats.
 _WORST_SPAN = 40.0
 _EM_STEPS = 12
@@ -37,7 +41,7 @@ _EM_STEPS = 12
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """``log_likelihoods[bucket, language]`` of the hashed n-grams: half a megabyte per language."""
+    """``log_likelihoods[bucket, language]`` of the hashed n-grams: half a megabyte per language, ``und`` last."""
 
     languages: tuple[str, ...]
     log_likelihoods: np.ndarray
@@ -72,11 +76,9 @@ def learn_languages(
     summed = per_task.groupBy("language", "bucket").agg(F.sum("uses")).toArrow()
     language, bucket, uses = (column.to_numpy() for column in summed.columns)
     learned, language = np.unique(language, return_inverse=True)
-    shares = np.zeros((_NO_GRAM + 1, len(learned)), np.float32)
-    shares[bucket, language] = uses / np.bincount(language, uses)[language]
-    smoothed = (1 - _SMOOTHING) * shares + _SMOOTHING * shares.sum(axis=1, keepdims=True) / max(len(learned), 1)
-    # An n-gram that no language has shown is no evidence for any.
-    return LanguageProfiles(tuple(names[number] for number in learned), np.log(np.where(smoothed > 0, smoothed, 1)))
+    counts = np.zeros((_NO_GRAM, len(learned)))
+    counts[bucket, language] = uses
+    return LanguageProfiles(tuple(names[number] for number in learned), _log_likelihoods(counts))
 
 
 def identify_languages(
@@ -93,6 +95,9 @@ def identify_languages(
     lists the chosen ones with their proportions, largest first, and ``lang_pred`` is the first; ties go to the
     name that sorts first. ``score``, from 0 to 1, is its proportion times its probability against those left out.
 
+    What fits no learned language is listed as ``und``, but ``lang_pred`` passes over it. A text that is nothing
+    else gets the likeliest learned language, with the proportion of half a span: a score of a quarter at most.
+
     A null or letterless text, or any text if no language was learned, gets ``und``, 0 and no languages. Every row
     gets a result, repeated or not, and no rows give none. Kept columns named like a result are replaced.
     """
@@ -100,12 +105,11 @@ def identify_languages(
 
     def describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         spans, bounds = _span_likelihoods(texts, profiles, span_words)
-        mixtures = np.zeros((len(texts), len(profiles.languages)))
+        mixtures = np.zeros((len(texts), len(names)))
         main, scores = np.full(len(texts), -1), np.zeros(len(texts))
-        if spans.size:
+        if len(spans) and profiles.languages:
             judged = np.flatnonzero(np.diff(bounds))
-            mixtures[judged], scores[judged] = select_mixtures(spans, np.diff(bounds)[judged], penalty)
-            main[judged] = mixtures[judged].argmax(axis=1)
+            mixtures[judged], main[judged], scores[judged] = _judge(spans, np.diff(bounds)[judged], penalty)
         order = np.argsort(-mixtures, axis=1, kind="stable")
         ranked = np.take_along_axis(mixtures, order, axis=1)
         members = pa.StructArray.from_arrays(
@@ -144,6 +148,28 @@ def select_mixtures(spans: np.ndarray, sizes: np.ndarray, penalty: float) -> tup
     return mixtures, mixtures.max(axis=1) / (1 + rivals)
 
 
+def _judge(spans: np.ndarray, sizes: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each document's proportions, its main language among the learned ones, and that language's score."""
+    mixtures, scores = select_mixtures(spans, sizes, penalty)
+    learned = mixtures[:, :-1]
+    likeliest = run_sums(spans[:, :-1], bounds_of(sizes)).argmax(axis=1)
+    main = np.where(learned.any(axis=1), learned.argmax(axis=1), likeliest)
+    share = np.maximum(learned.max(axis=1), 0.5 / (sizes + 1))
+    return mixtures, main, scores / mixtures.max(axis=1) * share
+
+
+def _log_likelihoods(counts: np.ndarray) -> np.ndarray:
+    """Smooth ``counts[bucket, language]``. New n-grams are expected as often as they have come (Witten and Bell)."""
+    totals, distinct = counts.sum(axis=0), np.count_nonzero(counts, axis=0)
+    shares = counts / totals
+    known = (1 - _SMOOTHING) * shares + _SMOOTHING * shares.sum(axis=1, keepdims=True) / max(len(totals), 1)
+    novelty = np.maximum(distinct / (totals + distinct), _LEAST_NOVELTY)
+    table = np.zeros((_NO_GRAM + 1, len(totals) + 1), np.float32)
+    table[:_NO_GRAM, :-1] = np.log((1 - novelty) * known + novelty / _NO_GRAM)
+    table[:_NO_GRAM, -1] = -np.log(_NO_GRAM)
+    return table
+
+
 def _expectation_maximisation(
     likelihoods: np.ndarray, sizes: np.ndarray, allowed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -48,6 +48,17 @@ def test_the_languages_of_a_mixed_text_and_their_proportions(spark, profiles):
         assert row["score"] == pytest.approx(mix[row["lang_pred"]], abs=0.02)
 
 
+def test_text_in_no_learned_language_lowers_the_score_by_its_share(spark, profiles):
+    foreign = [prose(1, 300, letters) for letters in ("αβγδεζ", "가나다라마바", "uvwxyz")]
+    texts = [f"{foreign[0]} {prose(9, 100, LETTERS['bb'])}", *foreign, "ωμέγα"]
+    mixed, *others = records(identify_languages(documents(spark, enumerate(texts)), profiles))
+    assert [part["language"] for part in mixed["languages"]] == ["und", "bb"]
+    assert (mixed["lang_pred"], mixed["score"]) == ("bb", pytest.approx(0.25, abs=0.02))
+    for row in others:
+        assert row["languages"] == [{"language": "und", "proportion": 1}]
+        assert row["lang_pred"] in LETTERS and row["score"] <= 0.25
+
+
 def test_a_language_has_to_earn_its_penalty_and_ties_go_to_the_first():
     spans = np.array([*[[0, -20]] * 9, [-10, 0], [-3, -3]], np.float32)
     mixtures, _ = select_mixtures(spans, np.array([10, 1]), penalty=2)
