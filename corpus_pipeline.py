@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmart.llm.decontamination import find_contamination
-from sheetmart.llm.language_id import identify_languages, learn_languages
+from sheetmart.llm.language_id import identify_languages, learn_languages, learned_share
 from sheetmart.llm.near_duplicates import drop_near_duplicates
 from sheetmart.llm.queries import packing_plan, read_corpus_table
 from sheetmart.sinks.stored import stash
@@ -16,12 +16,11 @@ from sheetmart.sources.tables import spread
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
-# Lets a text that is half one language and half another through.
-LEAST_LANGUAGE_SCORE = 0.4
+LEAST_LEARNED_SHARE = 0.5
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents with a clear main language, among the languages that their own labels teach.
+    """Keep the documents that are at least half in the languages that their own labels teach, in any mixture.
 
     Null, empty and letterless texts go. A null label only teaches nothing. If no document has a label, there is
     nothing to judge by, and every text with a letter stays. Repeated rows share their fate.
@@ -31,7 +30,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     if not profiles.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_languages(documents, profiles, keep=DOCUMENT_COLUMNS)
-    return identified.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select(DOCUMENT_COLUMNS)
+    return identified.where(learned_share("languages") >= LEAST_LEARNED_SHARE).select(DOCUMENT_COLUMNS)
 
 
 def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

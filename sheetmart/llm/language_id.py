@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetmart.llm.arrays import bounds_of, from_binary, owners, places, run_sums, to_lists
@@ -121,6 +121,12 @@ def identify_languages(
     return annotate(documents, text, keep, fields, describe)
 
 
+def learned_share(languages: Column | str) -> Column:
+    """How much of a text is in any learned language, from the ``languages`` of ``identify_languages``."""
+    learned = F.filter(languages, lambda part: part.language != UNDETERMINED)
+    return F.aggregate(learned, F.lit(0.0), lambda total, part: total + part.proportion)
+
+
 def select_mixtures(spans: np.ndarray, sizes: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """Each document's proportions and score, from ``spans[span, language]`` log-likelihoods and its span count."""
     relative = np.maximum(spans - spans.max(axis=1, keepdims=True), -_WORST_SPAN).astype(np.float64)

@@ -53,6 +53,15 @@ def test_a_run_packs_what_the_filters_keep(spark, folder):
     assert pieces.where("sequence_id IS NULL OR offset + length > 4096").isEmpty()
 
 
+def test_a_text_mostly_in_no_learned_language_goes_and_a_mixture_of_learned_ones_stays(spark, folder):
+    alphabets, foreign = ["abcdef", "ghijkl", "mnopqr"], "αβγδεζ"
+    mixes = {1: alphabets, 2: [*alphabets[:2], foreign], 3: [alphabets[0], foreign, foreign], 4: [foreign]}
+    rows = [(0, prose(0, 2000, letters), letters, "web", 1) for letters in alphabets]
+    rows += [(n, " ".join(prose(n, 80, letters) for letters in mix), None, "web", 1) for n, mix in mixes.items()]
+    kept = corpus_pipeline.keep_identified(spark, frame(spark, rows, SCHEMA), folder)
+    assert tuples(kept.where("lang IS NULL"), "doc_id") == [(1,), (2,)]
+
+
 def test_without_labels_only_letterless_texts_go(spark, folder):
     docs = frame(spark, [(1, "words", None, None, None), (2, "123", None, None, None)], SCHEMA)
     assert tuples(corpus_pipeline.keep_identified(spark, docs, folder), "doc_id") == [(1,)]
