@@ -1,16 +1,17 @@
 """Scoring texts with a maximum-entropy language model trained on the corpus.
 
-    P(token | context) = P(class | context) * P(slot | class, context) * P(token | slot)
+    P(token | context) = P(class | context) * P(slot | class, context) * P(token | slot, context)
 
-Each of the most frequent tokens has a slot to itself, and the others share slots by their first and last letters.
-The first two factors are the hashed model of ``maxent``, whose size is fixed. The last is the token's smoothed
-count over its slot's, from a vocabulary that grows with the corpus and stays a table: tasks get its frequent
-tokens, and the rest are found by a join. Tokens are told apart by 64-bit fingerprints.
+Every counted token is an outcome of its own in the hashed model of ``maxent``. The commonest lie directly in a class.
+The others lie in subtrees, chosen by their first and last letters, in which every choice depends on the context too.
+Features are hashed from the 64-bit fingerprints that tell tokens apart. The tree and the weights grow with the
+vocabulary, and every worker holds them.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from itertools import batched
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import batched, pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,55 +20,66 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmart.llm.arrays import bounds_of, from_binary, run_sums, scramble, to_binary, to_lists
+from sheetmart.llm.arrays import bounds_of, from_binary, run_sums, scramble, to_binary
 from sheetmart.llm.frames import named, text_or_empty
-from sheetmart.llm.maxent import Maxent
-from sheetmart.llm.tasks import annotate, chunks, map_batches, map_groups
+from sheetmart.llm.maxent import Maxent, subtree
+from sheetmart.llm.tasks import BATCH_BYTES, annotate, chunks, map_batches, map_groups
 from sheetmart.llm.words import Words
-from sheetmart.operators.skew import by_shuffle
-from sheetmart.sinks.stored import stash
 
 # Added to every count, an unknown token's included.
 PSEUDO_COUNT = 0.5
 
 _END_TOKEN = 0
 _CHUNKS_PER_COUNT = 24
-# Updates are summed in two steps, in groups of so many blocks of so many bytes at most.
+# Updates are averaged in two steps, in groups of so many blocks of so many bytes at most.
 _TASKS_PER_SUM = 1024
 _BLOCK_BYTES = 32 << 10
+_WEIGHTS_PER_FETCH = 1 << 23
 
 
 @dataclass(frozen=True)
-class FrequentTokens:
-    """The tokens seen ``least_count`` times or more, commonest first. The first ``own_slots`` have a slot each."""
+class TokenSlots:
+    """Tokens in ascending order, and the slot of each."""
 
     tokens: pd.Index
-    counts: np.ndarray
-    least_count: int
-    own_slots: int
-    shared_slots: int
-
-    def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The tokens of the texts, their ranks (-1 if not frequent), their slots, and the texts' bounds."""
-        tokens, shapes, bounds = _tokenize(texts, self.shared_slots)
-        ranks = self.tokens.get_indexer(tokens)
-        return tokens, ranks, np.where((ranks >= 0) & (ranks < self.own_slots), ranks, self.own_slots + shapes), bounds
+    slots: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    vocabulary: DataFrame
+    """``frequent`` tokens are found in a hash table, and all ``rare`` ones by bisection, which needs no index."""
+
     n_tokens: int
     n_distinct: int
-    frequent: FrequentTokens
+    frequent: TokenSlots
+    rare: TokenSlots
+    unknown_slots: np.ndarray
     maxent: Maxent
 
+    @cached_property
+    def scorer(self) -> Maxent:
+        """``maxent`` is kept and sent in half precision. Each worker widens it once."""
+        return self.maxent.in_precision(np.float32)
+
+    def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens of the texts, whether they were counted, their slots, and the texts' bounds."""
+        tokens, shapes, bounds = _tokenize(texts, len(self.unknown_slots))
+        slots, found = self.unknown_slots.take(shapes), self.frequent.tokens.get_indexer(tokens)
+        known = found >= 0
+        slots[known] = self.frequent.slots.take(found[known])
+        if len(listed := self.rare.tokens.to_numpy()):
+            others = np.flatnonzero(~known)
+            found = np.searchsorted(listed, tokens[others])
+            hit = listed.take(found, mode="clip") == tokens[others]
+            known[others[hit]], slots[others[hit]] = True, self.rare.slots.take(found[hit])
+        return tokens, known, slots, bounds
+
 
 def train_language_model(
     documents: DataFrame,
     text: str = "text",
     width: int = 32,
-    hash_bits: int = 13,
+    hash_bits: int | None = None,
     steps: int = 2,
     rate: float = 0.7,
     frequent_tokens: int = 1 << 19,
@@ -80,27 +92,19 @@ def train_language_model(
     (McDonald, Hall and Mann, "Distributed Training Strategies for the Structured Perceptron", 2010). Weights thus
     depend on how the rows are partitioned; counts do not. Without rows, all slots are equally likely.
 
-    The softmax has ``width`` classes of as many slots, and each feature has ``2 ** hash_bits`` rows.
-    At most ``frequent_tokens`` of the vocabulary are collected.
+    Each choice of the softmax has ``width`` outcomes. Each feature's rows grow with the vocabulary, unless they are
+    fixed at ``2 ** hash_bits``. ``frequent_tokens`` trades memory for the speed of look-ups, and changes no result.
     """
     texts = documents.select(text_or_empty(text))
-    shared_slots = width * width // 4
-    vocabulary = stash(_count_tokens(texts, shared_slots))
-
-    bands = vocabulary.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count"), F.count("*"), F.sum("count"))
-    bands = np.array(sorted((band[1:] for band in bands.collect()), reverse=True), np.int64).reshape(-1, 3)
-    _, n_distinct, n_tokens = bands.sum(axis=0).tolist()
-    least_count = int(bands[np.cumsum(bands[:, 1]) <= frequent_tokens, 0].min(initial=n_tokens + 1))
-    listed = vocabulary.where(F.col("count") >= least_count).toArrow()
-    listed = listed.sort_by([("count", "descending"), ("token", "ascending")])
-    tokens, shapes, counts = (listed[name].to_numpy() for name in ("token", "shape", "count"))
-    frequent = FrequentTokens(pd.Index(tokens), counts, least_count, width * width - shared_slots, shared_slots)
-
-    maxent = Maxent.untrained(_slot_masses(vocabulary, frequent, shapes).reshape(width, width), hash_bits)
+    model = _untrained(texts, width, hash_bits, frequent_tokens)
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    # A task sends a change for every weight, so beyond one task per core it should have as many tokens to learn from.
+    cores = texts.sparkSession.sparkContext.defaultParallelism
     for step in range(steps):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
-        maxent = replace(maxent, weights=maxent.weights + _mean_update(share, frequent, maxent, rate))
-    return LanguageModel(vocabulary, n_tokens, n_distinct, frequent, maxent)
+        _add_mean_update(share.coalesce(max(cores, model.n_tokens // steps // model.maxent.weights.size)), model, rate)
+    return model
 
 
 def score_documents(
@@ -108,43 +112,24 @@ def score_documents(
 ) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity`` of every whole text.
 
-    ``score`` is the log10 probability of the text under the model, where each shared slot has one unknown token.
+    ``score`` is the log10 probability of the text under the model, where each subtree has one unknown token.
     ``base_score`` is that under the smoothed counts alone. A null or empty text is scored as its end token.
     Every row gets a result, even with a null or repeated id, and no rows give none. Other columns are ignored.
     """
-    frequent, maxent = model.frequent, model.maxent
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    total = model.n_tokens + PSEUDO_COUNT * (model.n_distinct + 1)
 
     def describe(texts: pa.Array) -> tuple:
-        tokens, ranks, slots, bounds = frequent.look_up(texts)
-        rare = ranks < 0
-        rare_bounds = bounds_of(rare)[bounds]
-        log_counts = run_sums(np.log10(frequent.counts[ranks[~rare]] + PSEUDO_COUNT), bounds - rare_bounds)
-        per_count = maxent.log_probabilities(slots, bounds) / np.log(10) - np.log10(maxent.masses).ravel()[slots]
-        return np.diff(bounds), log_counts, run_sums(per_count, bounds), to_lists(tokens[rare], rare_bounds)
+        maxent = shared.value.scorer
+        tokens, known, slots, bounds = shared.value.look_up(texts)
+        base_scores = np.log10(maxent.masses.take(slots) / total)
+        scores = maxent.log_probabilities(slots, bounds, tokens) / np.log(10)
+        return np.diff(bounds), *(run_sums(values, bounds) for values in (known.astype(np.int64), base_scores, scores))
 
     keyed = documents.select(named(doc_id).alias("doc_id"), named(text).alias("text"))
-    fields = "n_tokens long, log_counts double, per_count double, rare array<long>"
-    described = annotate(keyed, "text", ["doc_id"], fields, describe)
-    scored = stash(described.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
-    rare_counts = model.vocabulary.where(F.col("count") < frequent.least_count).select("token", "count")
-    rare = (
-        scored.select("row", F.explode("rare").alias("token"))
-        .join(by_shuffle(rare_counts), "token", "left")
-        .groupBy("row")
-        .agg(
-            F.count("count").alias("rare_known"),
-            F.sum(F.log10(F.coalesce("count", F.lit(0)) + PSEUDO_COUNT)).alias("rare_log_counts"),
-        )
-    )
-    log_counts = F.expr("log_counts + coalesce(rare_log_counts, 0)")
-    log_total = float(np.log10(model.n_tokens + PSEUDO_COUNT * (model.n_distinct + 1)))
-    return scored.join(by_shuffle(rare), "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        F.expr("n_tokens - n_rare + coalesce(rare_known, 0) AS n_known"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("per_count")).alias("score"),
-    ).withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
+    fields = "n_tokens long, n_known long, base_score double, score double"
+    scored = annotate(keyed, "text", ["doc_id"], fields, describe)
+    return scored.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
 
 def _tokenize(texts: pa.Array, n_shapes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -174,51 +159,76 @@ def _count_tokens(texts: DataFrame, n_shapes: int) -> DataFrame:
     return partial.groupBy("token").agg(F.min("shape").alias("shape"), F.sum("count").alias("count"))
 
 
-def _slot_masses(vocabulary: DataFrame, frequent: FrequentTokens, shapes: np.ndarray) -> np.ndarray:
-    """The smoothed counts in each slot. A slot that no token owns holds one pseudo-count for unknown tokens."""
-    masses = np.full(frequent.own_slots + frequent.shared_slots, PSEUDO_COUNT)
-    shared = masses[frequent.own_slots:]
-    for shape, mass in vocabulary.groupBy("shape").agg(F.sum(F.col("count") + PSEUDO_COUNT)).collect():
-        shared[shape] += mass
-    owned = frequent.counts[:frequent.own_slots] + PSEUDO_COUNT
-    masses[:len(owned)] = owned
-    np.subtract.at(shared, shapes[:len(owned)], owned)
-    return masses
-
-
-def _mean_update(texts: DataFrame, frequent: FrequentTokens, start: Maxent, rate: float) -> np.ndarray:
-    """How the tasks would change the weights, averaged. Only the sum, of the model's size, is collected."""
+def _untrained(texts: DataFrame, width: int, hash_bits: int | None, frequent_tokens: int) -> LanguageModel:
+    """Give every token a slot with its smoothed count, and each subtree one more for unknown tokens."""
+    n_shapes = width * width // 4
+    n_direct = width * width - n_shapes
+    tokens, shapes, counts = (column.to_numpy() for column in _count_tokens(texts, n_shapes).toArrow().sort_by("token"))
+    ranked = np.argsort(-counts, kind="stable")
+    direct, others = ranked[:n_direct], ranked[n_direct:]
+    others = others[np.argsort(shapes[others], kind="stable")]
+
+    slots, unknown_slots = np.empty(len(tokens), np.int64), np.empty(n_shapes, np.int64)
+    classes = np.full(width * width, PSEUDO_COUNT)
+    slots[direct] = np.arange(len(direct))
+    classes[:len(direct)] += counts[direct]
+    masses, parents = [classes], []
+    for shape, (first, end) in enumerate(pairwise(bounds_of(np.bincount(shapes[others], minlength=n_shapes)))):
+        members = others[first:end]
+        smoothed = np.append(counts[members], 0) + PSEUDO_COUNT
+        leaves, new_parents, new_masses = subtree(smoothed, width, n_direct + shape, sum(map(len, masses)))
+        slots[members], unknown_slots[shape], classes[n_direct + shape] = leaves[:-1], leaves[-1], smoothed.sum()
+        masses.append(new_masses)
+        parents.append(new_parents)
+    maxent = Maxent.untrained(np.concatenate(masses).reshape(-1, width), hash_bits, np.concatenate(parents))
+
+    is_frequent = np.zeros(len(tokens), bool)
+    is_frequent[ranked[:frequent_tokens]] = True
+    frequent, rare = (TokenSlots(pd.Index(tokens[chosen]), slots[chosen]) for chosen in (is_frequent, ~is_frequent))
+    return LanguageModel(int(counts.sum()), len(tokens), frequent, rare, unknown_slots, maxent.in_precision(np.float16))
+
+
+def _add_mean_update(texts: DataFrame, model: LanguageModel, rate: float) -> None:
+    """Change the weights in place as the tasks would on average. Only the mean, of the model's size, is collected.
+
+    Weights go to the tasks, and their changes come back, in half precision. All arithmetic is in single precision.
+    """
     schema = "block long, tasks long, n_tokens long, change binary"
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    per_block, per_batch = (size // np.dtype(np.float16).itemsize for size in (_BLOCK_BYTES, BATCH_BYTES))
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, n_tokens = replace(start, weights=start.weights.copy()), 0
+        start = shared.value.maxent
+        own, n_tokens = start.in_precision(np.float32), 0
         updates = np.zeros(own.weights.shape[:-1])
         for chunk in chunks(batches):
-            *_, slots, bounds = frequent.look_up(chunk["text"])
-            own.learn(slots, bounds, updates, rate)
+            tokens, _, slots, bounds = shared.value.look_up(chunk["text"])
+            own.learn(slots, bounds, updates, rate, tokens)
             n_tokens += len(slots)
-        if n_tokens:
-            change = (own.weights - start.weights) * np.float32(n_tokens)
+        for first in range(0, own.weights.size if n_tokens else 0, per_batch):
+            part = slice(first, first + per_batch)
+            change = (own.weights.ravel()[part] - start.weights.ravel()[part]).astype(np.float16)
             blocks = to_binary(change, np.append(np.arange(0, change.nbytes, _BLOCK_BYTES), change.nbytes))
             yield pa.record_batch({
-                "block": np.arange(len(blocks)),
+                "block": first // per_block + np.arange(len(blocks)),
                 "tasks": np.full(len(blocks), TaskContext.get().partitionId() // _TASKS_PER_SUM),
                 "n_tokens": np.full(len(blocks), n_tokens),
                 "change": blocks.cast(pa.binary()),
             })
 
-    def add_up(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def average(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups:
-            change = _floats(group["change"]).reshape(len(group), -1).sum(axis=0)
-            totals = {"n_tokens": [group["n_tokens"].to_numpy().sum()], "change": [change.tobytes()]}
-            yield pa.record_batch({"block": group["block"][:1], "tasks": group["tasks"][:1], **totals})
-
-    subtotals = map_groups(map_batches(texts, descend, schema), ["block", "tasks"], add_up, schema)
-    total = map_groups(subtotals, ["block"], add_up, schema).toArrow().sort_by("block")
-    if not len(total):
-        return np.zeros_like(start.weights)
-    return _floats(total["change"].combine_chunks()).reshape(start.weights.shape) / total["n_tokens"][0].as_py()
-
-
-def _floats(blocks: pa.Array) -> np.ndarray:
-    return np.frombuffer(from_binary(blocks)[0], np.float32)
+            changes = np.frombuffer(from_binary(group["change"])[0], np.float16).reshape(len(group), -1)
+            n_tokens = group["n_tokens"].to_numpy()
+            change = (n_tokens / n_tokens.sum()).astype(np.float32) @ changes.astype(np.float32)
+            mean = {"n_tokens": [n_tokens.sum()], "change": [change.astype(np.float16).tobytes()]}
+            yield pa.record_batch({"block": group["block"][:1], "tasks": group["tasks"][:1], **mean})
+
+    weights = model.maxent.weights.ravel()
+    partial = map_groups(map_batches(texts, descend, schema), ["block", "tasks"], average, schema)
+    means = map_groups(partial, ["block"], average, schema).repartition(1 + weights.size // _WEIGHTS_PER_FETCH).rdd
+    for block, *_, change in means.toLocalIterator():
+        weights[block * per_block:(block + 1) * per_block] += np.frombuffer(change, np.float16)
+    # Otherwise every step's copies of the model stay on the executors' disks until the next garbage collection.
+    means.cleanShuffleDependencies(blocking=True)
+    shared.destroy(blocking=True)

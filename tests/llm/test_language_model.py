@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sheetmart.llm.language_model import score_documents, train_language_model
@@ -41,7 +42,7 @@ def test_counts_are_exact_and_context_helps_on_held_out_documents(spark, data_di
     assert np.mean([row["base_score"] < row["score"] < 0 for row in records(result) if row["held_out"]]) > 0.9
 
 
-def test_rare_tokens_are_counted_by_the_join_and_odd_rows_get_scores(spark, like_a_cluster):
+def test_rare_tokens_are_counted_exactly_and_odd_rows_get_scores(spark, like_a_cluster):
     training = [*odd_rows(), (1, prose(1, 300, "abc"))]
     scored = [*training, (2, prose(2, 300, "abcd"))]
     model = train_language_model(documents(spark, training), width=4, hash_bits=6, steps=1, frequent_tokens=5)
@@ -68,10 +69,37 @@ def test_word_order_and_skips_are_learned(spark):
     assert (8 * 30) ** (1 / 3) * 0.95 < matched["perplexity"] < (8 * 30) ** (1 / 3) * 1.25
 
 
+def test_uncommon_words_that_look_alike_are_told_apart_as_context_and_as_outcome(spark):
+    # Made-up words: a thousand commoner ones, and two pairs that differ only in their middle letters.
+    common = " ".join(f"common{number}" for number in range(1000))
+    pairs = ["aa1zz bb1yy", "aa2zz bb2yy"]
+    # Equal texts are learned in the same step; the numbers spread both pairs over all steps.
+    training = [f"{text} {number}" for number, text in enumerate([*[common] * 300, *pairs * 200])]
+    model = train_language_model(documents(spark, enumerate(training)).coalesce(1))
+    probes = [*pairs, "aa1zz bb2yy", "aa2zz bb1yy"]
+    scored = records(score_documents(documents(spark, enumerate(probes)), model).sort("doc_id"))
+    assert len({row["base_score"] for row in scored}) == 1
+    assert min(row["score"] for row in scored[:2]) > max(row["score"] for row in scored[2:]) + 0.3
+
+
+def test_every_word_is_an_outcome_and_the_weights_grow_with_the_vocabulary(spark):
+    text = prose(1, 20_000)
+    small, large = (train_language_model(documents(spark, [(1, words)]), width=4) for words in (text[:500], text))
+    assert large.maxent.weights.size - small.maxent.weights.size > large.n_distinct
+    tokens, known, slots, _ = large.look_up(pa.array([text]))
+    assert known.all() and len(set(slots)) == len(set(words_of(text))) + 1
+
+    continuations = np.array([[*slots[:3], slot] for slot in {*slots, *large.unknown_slots}])
+    tokens = np.tile(tokens[:4], len(continuations))
+    logs = large.maxent.log_probabilities(continuations.ravel(), np.arange(len(continuations) + 1) * 4, tokens)
+    assert np.exp(logs[3::4]).sum() == pytest.approx(1, abs=1e-5)
+
+
 def test_probabilities_add_up_to_one_in_any_context():
     dice = np.random.default_rng(0)
     model = Maxent.untrained(dice.uniform(0.5, 9, (4, 4)), hash_bits=5)
-    model.learn(dice.integers(3, size=9000), np.array([0, 9000]), np.zeros((2, 4, 32), np.float32), rate=1.0)
+    updates = np.zeros(model.weights.shape[:-1], np.float32)
+    model.learn(dice.integers(3, size=9000), np.array([0, 9000]), updates, rate=1.0)
     continuations = np.array([[2, 0, 15, slot] for slot in range(16)])
     logs = model.log_probabilities(continuations.ravel(), np.arange(17) * 4).reshape(16, 4)
     assert np.exp(logs[:, 3]).sum() == pytest.approx(1, abs=1e-5)
