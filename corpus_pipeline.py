@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sheetmart.llm.decontamination import find_contamination
 from sheetmart.llm.language_id import identify_languages, learn_languages, learned_share
 from sheetmart.llm.near_duplicates import drop_near_duplicates
-from sheetmart.llm.queries import packing_plan, read_corpus_table
+from sheetmart.llm.queries import packed_pieces, read_corpus_table
 from sheetmart.sinks.stored import stash
 from sheetmart.sources.tables import spread
 
@@ -51,8 +51,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every row, with its place in a training sequence. A null or empty text is one token."""
-    return packing_plan(_documents(docs))
+    """One row per piece of every row, with its token ``ids`` and their place in a training sequence.
+
+    The ids are little-endian unsigned 32-bit integers. A null or empty text is one token.
+    """
+    return packed_pieces(_documents(docs))
 
 
 STAGES = [

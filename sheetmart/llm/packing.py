@@ -84,11 +84,15 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
         finished.append(state.where("offset IS NOT NULL"))
 
 
+def pack_with_ids(pieces: DataFrame, capacity: int) -> DataFrame:
+    """``pack`` the result of ``cut_into_pieces``. The ``ids`` are stored meanwhile, and joined to their places."""
+    stored = stash(pieces.withColumn("row", F.monotonically_increasing_id()))
+    return pack(stored.drop("ids"), capacity).join(by_shuffle(stored.select("row", "ids")), "row").drop("row")
+
+
 def training_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     """Pack the result of ``cut_into_pieces`` into rows of ``sequence_id``, ``ids`` and the ``members`` in order."""
-    stored = stash(pieces.withColumn("row", F.monotonically_increasing_id()))
-    placed = pack(stored.drop("ids"), capacity).join(by_shuffle(stored.select("row", "ids")), "row")
-    return placed.groupBy("sequence_id").agg(
+    return pack_with_ids(pieces, capacity).groupBy("sequence_id").agg(
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),
         F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece"))).alias("members"),
     )

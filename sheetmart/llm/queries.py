@@ -9,7 +9,7 @@ from sheetmart.llm.language_model import score_documents, train_language_model
 from sheetmart.llm.licenses import scan_licenses
 from sheetmart.llm.near_duplicates import find_near_duplicates
 from sheetmart.llm.neighbours import nearest_neighbours
-from sheetmart.llm.packing import cut_into_pieces, pack
+from sheetmart.llm.packing import cut_into_pieces, pack, pack_with_ids
 from sheetmart.llm.token_store import ids_crc32, read_token_store, write_token_store
 from sheetmart.llm.tokenizing import tokenizer_path
 from sheetmart.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -114,5 +114,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(documents: DataFrame) -> DataFrame:
     """The pieces of the documents with their places, and a checksum in place of their ids."""
+    return pack(_pieces(documents).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """The pieces of the documents with their places, their ids and a checksum of those."""
+    return pack_with_ids(_pieces(documents), SEQUENCE_TOKENS)
+
+
+def _pieces(documents: DataFrame) -> DataFrame:
     pieces = cut_into_pieces(documents, tokenizer_path("word_bpe_49k.json"), end_id=1, capacity=SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -1,11 +1,12 @@
 """The corpus pipeline on documents and a benchmark that are made up for the tests."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from sheetmart.sinks.stored import stash
 from sheetmart.sources.tables import table_path
-from tests.llm.corpus import frame, prose
+from tests.llm.corpus import frame, ids_of, prose
 from tests.support.compare import tuples
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -53,6 +54,17 @@ def test_a_run_packs_what_the_filters_keep(spark, folder):
     assert pieces.where("sequence_id IS NULL OR offset + length > 4096").isEmpty()
 
 
+def test_the_packed_sequences_hold_every_token_of_every_text(spark, docs, folder):
+    packed = corpus_pipeline.pack_documents(spark, docs.where("doc_id IN (1, 6, 9)"), folder)
+    pieces = packed.select("doc_id", "piece", "sequence_id", "offset", "length", "ids").collect()
+    sequences, texts = {}, {}
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        sequences.setdefault(piece.sequence_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+    for doc_id, _, sequence_id, offset, length, _ in sorted(pieces):
+        texts.setdefault(doc_id, []).extend(sequences[sequence_id][offset:offset + length])
+    assert texts == {doc_id: [*ids_of("word_bpe_49k.json", TEXTS[doc_id]), 1] for doc_id in (1, 6, 9)}
+
+
 def test_a_text_mostly_in_no_learned_language_goes_and_a_mixture_of_learned_ones_stays(spark, folder):
     alphabets, foreign = ["abcdef", "ghijkl", "mnopqr"], "αβγδεζ"
     mixes = {1: alphabets, 2: [*alphabets[:2], foreign], 3: [alphabets[0], foreign, foreign], 4: [foreign]}
