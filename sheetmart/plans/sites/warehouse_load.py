@@ -39,8 +39,7 @@ def monthly_warehouse_load(
         highest = earlier.agg(F.max("package_id")).first()[0] or 0
         table = SqlPackageTable(spark, mart, database, (table_names or {}).get(mart.name, mart.table), highest)
         table.create(f"CHECK ({mart.amount_column} > 0 OR package_id <= {highest:d})")
-        if table.rows.is_empty():
-            table.rows.append_all(earlier)
+        table.rows.take_over(earlier)
         return table
 
     def sent_to(table: SqlPackageTable, package_id: int | None) -> DataFrame:

@@ -97,8 +97,7 @@ def database_append_package(
     table.create()
 
     def take_over() -> None:
-        if table.rows.is_empty():
-            table.rows.append_all(TOTAL.without_nan(read_table(spark, data_dir, TOTAL.table)))
+        table.rows.take_over(TOTAL.without_nan(read_table(spark, data_dir, TOTAL.table)))
 
     candidates = (
         read_records(spark, data_dir)

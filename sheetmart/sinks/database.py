@@ -103,6 +103,39 @@ class SqlTable:
     def is_empty(self) -> bool:
         return not self.database.fetch_one(f"SELECT EXISTS (SELECT 1 FROM {self.name})")[0]
 
+    def take_over(self, rows: DataFrame) -> None:
+        """Fill an empty table, or finish an interrupted filling from the same rows. Any other table stays as it is.
+
+        Each task commits its share straight to the table, together with a marker that turns away a second attempt.
+        Rows are shared out by their values, so alike in every run. The markers stay until all shares have landed.
+        """
+        database, landed = self.database, f"{self.name}_landed_shares"
+        database.execute(f"CREATE TABLE IF NOT EXISTS {landed} (share_id int PRIMARY KEY, n_shares int)")
+        if self.is_empty():
+            database.execute(f"DELETE FROM {landed}")
+            n_shares = database.connections
+        else:
+            n_shares = database.fetch_one(f"SELECT MAX(n_shares) FROM {landed}")[0]
+        mark = database.bind(f"INSERT INTO {landed} (share_id, n_shares) VALUES (?, ?)")
+        insert = database.bind(f"INSERT INTO {self.name} ({self._columns}) VALUES ({self._markers})")
+
+        def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with database.connect() as connection, _transaction(connection) as cursor:
+                try:
+                    cursor.execute(mark, (TaskContext.get().partitionId(), n_shares))
+                except database.refusals:
+                    connection.rollback()
+                else:
+                    for batch in _rebatched(batches, database.batch_size):
+                        cursor.executemany(insert, list(zip(*_python_columns(batch))))
+            yield from (batch.slice(0, 0) for batch in batches)
+
+        if n_shares:
+            share = F.pmod(F.hash(*self._schema.names), F.lit(n_shares))
+            shares = rows.select(*_cast_to(self._wire_schema)).repartitionById(n_shares, share)
+            shares.mapInArrow(land, self._wire_schema).collect()
+        database.execute(f"DROP TABLE {landed}")
+
     def append_all(self, rows: DataFrame) -> None:
         """Append every row, or none if the table refuses one.
 

@@ -1,5 +1,6 @@
 import csv
 import sqlite3
+import time
 from contextlib import closing
 from datetime import date, datetime
 from functools import partial
@@ -174,6 +175,35 @@ def test_a_task_that_dies_after_a_commit_stores_nothing_twice(spark, out_dir, ro
     assert tuples(table.read(split_by="id")) == [(number,) for number in range(40)]
 
 
+def test_a_take_over_keeps_finished_shares_and_stores_each_row_once_after_a_stop(spark, make_data, out_dir):
+    class Unsteady(sqlite3.Connection):
+        """Every task dies after its first commit, and the last share never lands."""
+
+        def commit(self):
+            task = TaskContext.get()
+            if task and task.partitionId() == 2:
+                self.rollback()
+                time.sleep(1.5)
+                raise ConnectionError("database lost")
+            super().commit()
+            if task and task.attemptNumber() == 0:
+                raise ConnectionError("executor lost")
+
+    earlier = [total_row(package, month, 1.0) for package in (1, 2) for month in range(1, 13)] * 2
+    data = make_data(total_packages=earlier, staged_records=[staged(1)])
+    database = Database.sqlite(out_dir)
+    unsteady = Database("sqlite3", {**database.options, "factory": Unsteady}, connections=3)
+    table = SqlTable(spark, database, TOTAL.table, TOTAL.schema)
+    with pytest.raises(Exception, match="database lost"):
+        jobs.database_append_package(spark, data, database=unsteady)
+    assert 0 < table.count() < len(earlier)
+
+    for package_id in (3, 4):
+        assert tuples(jobs.database_append_package(spark, data, database=database), "package_id") == [(package_id,)]
+    assert tuples(table.read("type", "package_id < 3")) == tuples(total_rows(spark, *earlier))
+    assert database.fetch_one("SELECT group_concat(name) FROM sqlite_master WHERE type = 'table'") == (TOTAL.table,)
+
+
 def test_table_names_cannot_carry_statements(spark, out_dir):
     with pytest.raises(ValueError, match="plain table name"):
         SqlTable(spark, Database.sqlite(out_dir), "t; DROP TABLE u", "id int")
