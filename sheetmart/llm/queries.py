@@ -13,6 +13,7 @@ from sheetmart.llm.packing import cut_into_pieces, pack, pack_with_ids
 from sheetmart.llm.token_store import ids_crc32, read_token_store, write_token_store
 from sheetmart.llm.tokenizing import tokenizer_path
 from sheetmart.llm.url_filter import ALLOW, BLOCK, judge_urls
+from sheetmart.llm.whitening import fit_whitening, whiten
 from sheetmart.sources.tables import spread, table_path
 from sheetmart.workspace import output_folder
 
@@ -107,6 +108,25 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(embeddings.where("vec_id % 50 = 0"), embeddings, k=5)
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four leading components of all distinct ones, with one row per component.
+
+    ``deviation`` is null where it does not fit a long.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    model = fit_whitening(embeddings, n_components=4)
+    entries = whiten(embeddings, model).selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)")
+    return entries.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(F.lit(model.explained).cast("array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
     return packing_plan(read_documents(spark, data_dir))

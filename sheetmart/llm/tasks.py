@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,8 @@ CHUNK_BYTES = 1 << 20
 BATCH_BYTES = 4 << 20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+_MAX_TASKS = 1 << 17
+
 type BatchWork = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
@@ -85,20 +88,20 @@ def map_groups(rows: DataFrame, keys: Sequence[str], work: BatchWork, schema: st
 
     Unlike ``applyInArrow`` this makes no round trip per group, which matters when most groups are tiny.
     """
+    ordered = rows.repartition(*keys).sortWithinPartitions(*keys)
+    return map_batches(ordered, lambda batches: work(_groups(batches, keys)), schema)
 
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
-        for batch in filter(len, batches):
-            values = np.column_stack([batch[key].to_numpy() for key in keys])
-            changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
-            for first, end in pairwise([0, *changes, len(batch)]):
-                yield values[first].tolist(), batch.slice(first, end - first)
 
-    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parts in groupby(stretches(batches), lambda stretch: stretch[0]):
-            yield pa.concat_batches([part for _, part in parts])
+def map_numbered_groups(
+    rows: DataFrame, number: str, n_tasks: int, work: BatchWork, schema: StructType | str
+) -> DataFrame:
+    """``map_groups`` for groups numbered from 0 that take much work for their bytes.
 
-    ordered = rows.repartition(*keys).sortWithinPartitions(*keys)
-    return map_batches(ordered, lambda batches: work(groups(batches)), schema)
+    They are dealt to the tasks in turn, where hashing would let some collide and Spark would merge the small ones.
+    """
+    n_tasks = min(n_tasks, _MAX_TASKS)
+    dealt = rows.repartitionById(n_tasks, (F.col(number) % n_tasks).cast("int")).sortWithinPartitions(number)
+    return map_batches(dealt, lambda batches: work(_groups(batches, [number])), schema)
 
 
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
@@ -115,6 +118,20 @@ def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T
     return built
 
 
+def _groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """From batches that are sorted by the keys, one batch per group."""
+
+    def stretches() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            values = np.column_stack([batch[key].to_numpy() for key in keys])
+            changes = np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1
+            for first, end in pairwise([0, *changes, len(batch)]):
+                yield values[first].tolist(), batch.slice(first, end - first)
+
+    for _, parts in groupby(stretches(), lambda stretch: stretch[0]):
+        yield pa.concat_batches([part for _, part in parts])
+
+
 def _release_freed_memory() -> None:
     """Both Arrow's allocator and the system's, which serves NumPy, hold on to freed pages until they are asked."""
     pa.default_memory_pool().release_unused()
