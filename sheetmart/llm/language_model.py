@@ -2,145 +2,128 @@
 
     P(token | context) = P(class | context) * P(slot | class, context) * P(token | slot, context)
 
-Every counted token is an outcome of its own in the hashed model of ``maxent``. The commonest lie directly in a class.
-The others lie in subtrees, chosen by their first and last letters, in which every choice depends on the context too.
-Features are hashed from the 64-bit fingerprints that tell tokens apart. The tree and the weights grow with the
-vocabulary, and every worker holds them.
+Every counted token is an outcome of its own. The first two factors are the trunk of ``model_parts``, which has a fixed
+size and is sent to the texts. The last is in its branches, which stay in a Spark table: each use of a rare token is
+sent to the task that holds its shard, in a parcel with the others from the same block of texts. So the vocabulary is
+never collected or broadcast, and the texts are never shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import batched, pairwise
+from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
-from sheetmart.llm.arrays import bounds_of, from_binary, run_sums, scramble, to_binary
+from sheetmart.llm.arrays import owners, run_sums, to_lists
 from sheetmart.llm.frames import named, text_or_empty
-from sheetmart.llm.maxent import Maxent, subtree
-from sheetmart.llm.tasks import BATCH_BYTES, annotate, chunks, map_batches, map_groups
-from sheetmart.llm.words import Words
+from sheetmart.llm.maxent import Maxent, class_tree
+from sheetmart.llm.model_parts import N_TRUNK_FEATURES, PSEUDO_COUNT, Branch, Reading, Trunk, n_shapes_of, tokenize
+from sheetmart.llm.parcels import ParcelFormat
+from sheetmart.llm.tasks import BATCH_BYTES, chunks, map_batches, map_groups, per_worker
+from sheetmart.sinks.stored import stash
 
-# Added to every count, an unknown token's included.
-PSEUDO_COUNT = 0.5
-
-_END_TOKEN = 0
 _CHUNKS_PER_COUNT = 24
-# Updates are averaged in two steps, in groups of so many blocks of so many bytes at most.
-_TASKS_PER_SUM = 1024
-_BLOCK_BYTES = 32 << 10
-_WEIGHTS_PER_FETCH = 1 << 23
-
+_TEXTS_PER_BLOCK = 1 << 16
+# However few uses a branch has, one step would not be enough for them.
+_LEAST_BRANCH_BATCHES = 12
+# Changes are averaged in groups of so many learners and so many rows of weights at most.
+_LEARNERS_PER_MEAN = 1024
+_ROWS_PER_MEAN = 512
 
-@dataclass(frozen=True)
-class TokenSlots:
-    """Tokens in ascending order, and the slot of each."""
+# A token and its count.
+_WORDS = ParcelFormat("i8", "i8")
+# A token, its contexts, and its text's number in the block.
+_USES = ParcelFormat("i8", ("u4", Branch.N_FEATURES), "u2")
+# A use's text, its token's count, and the logarithm of its probability within its slot.
+_ANSWERS = ParcelFormat("u2", "i8", "f4")
+# A text's tokens, the common ones among them, the logarithms of their smoothed counts, and of all slots' probabilities.
+_TOTALS = ParcelFormat("i8", "i8", "f8", "f8")
 
-    tokens: pd.Index
-    slots: np.ndarray
+_CHANGE_SCHEMA = "shard long, stretch long, learner long, weights binary"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``frequent`` tokens are found in a hash table, and all ``rare`` ones by bisection, which needs no index."""
+    """``branches`` is a stored table of parcels by ``shard``, each with ``words`` or with rows of ``weights``."""
 
     n_tokens: int
     n_distinct: int
-    frequent: TokenSlots
-    rare: TokenSlots
-    unknown_slots: np.ndarray
-    maxent: Maxent
-
-    @cached_property
-    def scorer(self) -> Maxent:
-        """``maxent`` is kept and sent in half precision. Each worker widens it once."""
-        return self.maxent.in_precision(np.float32)
-
-    def look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The tokens of the texts, whether they were counted, their slots, and the texts' bounds."""
-        tokens, shapes, bounds = _tokenize(texts, len(self.unknown_slots))
-        slots, found = self.unknown_slots.take(shapes), self.frequent.tokens.get_indexer(tokens)
-        known = found >= 0
-        slots[known] = self.frequent.slots.take(found[known])
-        if len(listed := self.rare.tokens.to_numpy()):
-            others = np.flatnonzero(~known)
-            found = np.searchsorted(listed, tokens[others])
-            hit = listed.take(found, mode="clip") == tokens[others]
-            known[others[hit]], slots[others[hit]] = True, self.rare.slots.take(found[hit])
-        return tokens, known, slots, bounds
+    trunk: Trunk
+    branches: DataFrame
 
 
 def train_language_model(
     documents: DataFrame,
     text: str = "text",
     width: int = 32,
-    hash_bits: int | None = None,
+    hash_bits: int = 15,
     steps: int = 2,
     rate: float = 0.7,
-    frequent_tokens: int = 1 << 19,
+    tokens_per_learner: int = 1 << 23,
+    words_per_shard: int = 1 << 18,
+    uses_per_task: int = 1 << 19,
 ) -> LanguageModel:
     """Count the tokens of all texts, then learn from each text once.
 
-    Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text; a null or
-    empty text is just its end, and repeated rows count each time. The texts are dealt into ``steps`` shares. For
-    each, every task descends the gradient from the same weights, and the changes are averaged by their tokens
-    (McDonald, Hall and Mann, "Distributed Training Strategies for the Structured Perceptron", 2010). Weights thus
-    depend on how the rows are partitioned; counts do not. Without rows, all slots are equally likely.
+    Tokens are the words between ASCII white space, with A to Z in lower case, and one end per text. A null or empty
+    text is just its end, long texts are read whole, repeated rows count each time, and other columns are ignored.
+    Tokens with tied counts are ranked by their fingerprints. Without rows, all slots are equally likely.
 
-    Each choice of the softmax has ``width`` outcomes. Each feature's rows grow with the vocabulary, unless they are
-    fixed at ``2 ** hash_bits``. ``frequent_tokens`` trades memory for the speed of look-ups, and changes no result.
+    Each choice has ``width`` outcomes, and each feature of the trunk ``2 ** hash_bits`` rows. The trunk learns from
+    the texts in ``steps`` shares. Learners with about ``tokens_per_learner`` each, however many cores there are,
+    descend the gradient from the same weights (McDonald, Hall and Mann, "Distributed Training Strategies for the
+    Structured Perceptron", 2010). They send the rows that they touched, and a row's changes are averaged by how often
+    each did. A branch has about ``words_per_shard`` at most, and a learner for every ``uses_per_task``. Weights
+    depend a little on the order of the rows; counts do not.
     """
     texts = documents.select(text_or_empty(text))
-    model = _untrained(texts, width, hash_bits, frequent_tokens)
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
-    # A task sends a change for every weight, so beyond one task per core it should have as many tokens to learn from.
-    cores = texts.sparkSession.sparkContext.defaultParallelism
+    counts = stash(_count_tokens(texts, n_shapes_of(width)))
+    n_distinct, n_tokens = counts.selectExpr("count(*)", "nvl(sum(count), 0)").first()
+    trunk, rare, shard_uses = _untrained(counts, n_distinct, width, hash_bits, words_per_shard)
+
+    n_learners = n_tokens // (steps * tokens_per_learner) + 1
     for step in range(steps):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step)
-        _add_mean_update(share.coalesce(max(cores, model.n_tokens // steps // model.maxent.weights.size)), model, rate)
-    return model
+        _train_trunk(texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step), trunk, n_learners, rate)
+    words = stash(_word_parcels(rare))
+    weights = stash(_train_branches(texts, trunk, words, shard_uses // uses_per_task + 1, rate))
+    return LanguageModel(n_tokens, n_distinct, trunk, words.unionByName(weights, allowMissingColumns=True))
 
 
 def score_documents(
-    documents: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text"
+    documents: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text", uses_per_task: int = 1 << 19
 ) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity`` of every whole text.
 
-    ``score`` is the log10 probability of the text under the model, where each subtree has one unknown token.
+    ``score`` is the log10 probability of the text under the model, where each shard has one unknown token.
     ``base_score`` is that under the smoothed counts alone. A null or empty text is scored as its end token.
     Every row gets a result, even with a null or repeated id, and no rows give none. Other columns are ignored.
+    A shard with more than ``uses_per_task`` in these texts is served by several tasks, which changes no result.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    total = model.n_tokens + PSEUDO_COUNT * (model.n_distinct + 1)
-
-    def describe(texts: pa.Array) -> tuple:
-        maxent = shared.value.scorer
-        tokens, known, slots, bounds = shared.value.look_up(texts)
-        base_scores = np.log10(maxent.masses.take(slots) / total)
-        scores = maxent.log_probabilities(slots, bounds, tokens) / np.log(10)
-        return np.diff(bounds), *(run_sums(values, bounds) for values in (known.astype(np.int64), base_scores, scores))
-
-    keyed = documents.select(named(doc_id).alias("doc_id"), named(text).alias("text"))
-    fields = "n_tokens long, n_known long, base_score double, score double"
-    scored = annotate(keyed, "text", ["doc_id"], fields, describe)
+    keyed = documents.select(named(doc_id).alias("doc_id"), text_or_empty(text))
+    shared = _share(documents.sparkSession, model.trunk)
+    shares = _count_uses(keyed, shared, model.trunk.n_shards) // uses_per_task + 1
+    # Answers find their text by its place in a block, so a task that runs twice must make the same blocks.
+    asked = _ask(keyed.sortWithinPartitions(F.xxhash64("doc_id", "text")), shared, shares)
+    answered = _answer(asked.unionByName(_to_all_shares(model.branches, shares), allowMissingColumns=True), model.trunk)
+    scored = _add_up(answered, model.n_tokens + PSEUDO_COUNT * (model.n_distinct + 1))
     return scored.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
 
-def _tokenize(texts: pa.Array, n_shapes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token, its shape (a hash of its first and last two bytes), and the bounds of the texts."""
-    words = Words(texts)
-    data, last = np.frombuffer(words.data, np.uint8), words.ends - 1
-    letters = data[[words.starts, np.minimum(words.starts + 1, last), np.maximum(last - 1, words.starts), last],]
-    shapes = scramble(np.ascontiguousarray(letters.T).view("<u4").ravel().astype(np.uint64)) % np.uint64(n_shapes)
-    ends = words.bounds[1:]
-    tokens = np.insert(words.fingerprints().view(np.int64), ends, _END_TOKEN)
-    return tokens, np.insert(shapes.astype(np.int32), ends, 0), words.bounds + np.arange(len(words.bounds))
+def open_branch(parcels: pa.RecordBatch, width: int) -> Branch:
+    """The branch that a shard's rows describe."""
+    branch = Branch(*_WORDS.unwrap(parcels["words"].drop_null()), width)
+    if "weights" in parcels.schema.names:
+        rows, _, weights = _weight_format(width).unwrap(parcels["weights"].drop_null())
+        branch.maxent.rows[rows] = weights
+    return branch
 
 
 def _count_tokens(texts: DataFrame, n_shapes: int) -> DataFrame:
@@ -151,7 +134,7 @@ def _count_tokens(texts: DataFrame, n_shapes: int) -> DataFrame:
         return distinct, shape_of, np.bincount(numbers, counts).astype(np.int64)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        per_chunk = (tally(*_tokenize(chunk["text"], n_shapes)[:2]) for chunk in chunks(batches))
+        per_chunk = (tally(*tokenize(chunk["text"], n_shapes)[:2]) for chunk in chunks(batches))
         for tallies in batched(per_chunk, _CHUNKS_PER_COUNT):
             yield pa.record_batch(list(tally(*map(np.concatenate, zip(*tallies)))), names=["token", "shape", "count"])
 
@@ -159,76 +142,203 @@ def _count_tokens(texts: DataFrame, n_shapes: int) -> DataFrame:
     return partial.groupBy("token").agg(F.min("shape").alias("shape"), F.sum("count").alias("count"))
 
 
-def _untrained(texts: DataFrame, width: int, hash_bits: int | None, frequent_tokens: int) -> LanguageModel:
-    """Give every token a slot with its smoothed count, and each subtree one more for unknown tokens."""
-    n_shapes = width * width // 4
-    n_direct = width * width - n_shapes
-    tokens, shapes, counts = (column.to_numpy() for column in _count_tokens(texts, n_shapes).toArrow().sort_by("token"))
-    ranked = np.argsort(-counts, kind="stable")
-    direct, others = ranked[:n_direct], ranked[n_direct:]
-    others = others[np.argsort(shapes[others], kind="stable")]
-
-    slots, unknown_slots = np.empty(len(tokens), np.int64), np.empty(n_shapes, np.int64)
-    classes = np.full(width * width, PSEUDO_COUNT)
-    slots[direct] = np.arange(len(direct))
-    classes[:len(direct)] += counts[direct]
-    masses, parents = [classes], []
-    for shape, (first, end) in enumerate(pairwise(bounds_of(np.bincount(shapes[others], minlength=n_shapes)))):
-        members = others[first:end]
-        smoothed = np.append(counts[members], 0) + PSEUDO_COUNT
-        leaves, new_parents, new_masses = subtree(smoothed, width, n_direct + shape, sum(map(len, masses)))
-        slots[members], unknown_slots[shape], classes[n_direct + shape] = leaves[:-1], leaves[-1], smoothed.sum()
-        masses.append(new_masses)
-        parents.append(new_parents)
-    maxent = Maxent.untrained(np.concatenate(masses).reshape(-1, width), hash_bits, np.concatenate(parents))
-
-    is_frequent = np.zeros(len(tokens), bool)
-    is_frequent[ranked[:frequent_tokens]] = True
-    frequent, rare = (TokenSlots(pd.Index(tokens[chosen]), slots[chosen]) for chosen in (is_frequent, ~is_frequent))
-    return LanguageModel(int(counts.sum()), len(tokens), frequent, rare, unknown_slots, maxent.in_precision(np.float16))
-
-
-def _add_mean_update(texts: DataFrame, model: LanguageModel, rate: float) -> None:
-    """Change the weights in place as the tasks would on average. Only the mean, of the model's size, is collected.
-
-    Weights go to the tasks, and their changes come back, in half precision. All arithmetic is in single precision.
-    """
-    schema = "block long, tasks long, n_tokens long, change binary"
-    shared = texts.sparkSession.sparkContext.broadcast(model)
-    per_block, per_batch = (size // np.dtype(np.float16).itemsize for size in (_BLOCK_BYTES, BATCH_BYTES))
+def _untrained(
+    counts: DataFrame, n_distinct: int, width: int, hash_bits: int, words_per_shard: int
+) -> tuple[Trunk, DataFrame, np.ndarray]:
+    """A trunk with the commonest tokens, the others with their ``shard``, and how often each shard's are used."""
+    n_shapes = n_shapes_of(width)
+    per_shape = n_distinct // (n_shapes * words_per_shard) + 1
+    commonest = counts.orderBy(F.desc("count"), "token").limit(width * width - n_shapes)
+    shard = (F.col("shape").cast("long") * per_shape + F.pmod("token", F.lit(per_shape))).alias("shard")
+    rare = counts.join(F.broadcast(commonest), "token", "left_anti").select(shard, "token", "count")
+
+    common, sizes = commonest.toArrow(), rare.groupBy("shard").agg(F.count("*"), F.sum("count")).toArrow()
+    n_words, n_uses = (np.bincount(sizes["shard"], column, n_shapes * per_shape) for column in sizes.columns[1:])
+    masses = np.full(width * width, PSEUDO_COUNT)
+    masses[:len(common)] += common["count"].to_numpy()
+    masses[-n_shapes:] = (n_uses + PSEUDO_COUNT * (n_words + 1)).reshape(n_shapes, per_shape).sum(axis=1)
+    maxent = Maxent.untrained(*class_tree(masses, width), N_TRUNK_FEATURES, 1 << hash_bits)
+    return Trunk(pd.Index(common["token"].to_numpy()), masses, per_shape, maxent), rare, n_uses.astype(np.int64)
+
+
+def _word_parcels(rare: DataFrame) -> DataFrame:
+    def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shards, parcels = _WORDS.deal(*(column.to_numpy() for column in batch.columns))
+            yield pa.record_batch({"shard": shards, "words": parcels})
+
+    return map_batches(rare.sortWithinPartitions("shard"), wrap, "shard long, words binary")
+
+
+def _train_trunk(texts: DataFrame, trunk: Trunk, n_learners: int, rate: float) -> None:
+    """Change the weights in place. What is collected is at most one change per row of the trunk."""
+    shared = _share(texts.sparkSession, trunk)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = shared.value.maxent
-        own, n_tokens = start.in_precision(np.float32), 0
-        updates = np.zeros(own.weights.shape[:-1])
+        own = shared().maxent.in_precision(np.float32)
+        updates = np.zeros(own.weights.shape[:2])
         for chunk in chunks(batches):
-            tokens, _, slots, bounds = shared.value.look_up(chunk["text"])
-            own.learn(slots, bounds, updates, rate, tokens)
-            n_tokens += len(slots)
-        for first in range(0, own.weights.size if n_tokens else 0, per_batch):
-            part = slice(first, first + per_batch)
-            change = (own.weights.ravel()[part] - start.weights.ravel()[part]).astype(np.float16)
-            blocks = to_binary(change, np.append(np.arange(0, change.nbytes, _BLOCK_BYTES), change.nbytes))
-            yield pa.record_batch({
-                "block": first // per_block + np.arange(len(blocks)),
-                "tasks": np.full(len(blocks), TaskContext.get().partitionId() // _TASKS_PER_SUM),
-                "n_tokens": np.full(len(blocks), n_tokens),
-                "change": blocks.cast(pa.binary()),
-            })
+            reading = Reading(chunk["text"], shared())
+            own.learn(reading.slots, reading.trunk_contexts(), updates, rate)
+        yield _touched_rows(0, TaskContext.get().partitionId(), updates, own.rows - shared().maxent.rows)
+
+    changes = _mean_changes(map_batches(texts.coalesce(n_learners), descend, _CHANGE_SCHEMA), n_learners, trunk.width)
+    rows, _, change = _weight_format(trunk.width).unwrap(changes.toArrow()["weights"].combine_chunks())
+    trunk.maxent.rows[rows] += change
+
+
+def _train_branches(texts: DataFrame, trunk: Trunk, words: DataFrame, shares: np.ndarray, rate: float) -> DataFrame:
+    shared, width = _share(texts.sparkSession, trunk), trunk.width
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, chunk in _blocks(batches):
+            yield pa.record_batch(_use_parcels(Reading(chunk["text"], shared()), block, shares, numbered=False))
+
+    def descend(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups:
+            branch, (tokens, contexts, _) = open_branch(group, width), _USES.unwrap(group["uses"].drop_null())
+            updates = np.zeros(branch.maxent.weights.shape[:2])
+            branch.maxent.learn(*branch.choices(tokens, contexts), updates, rate, _LEAST_BRANCH_BATCHES)
+            yield _touched_rows(group["shard"][0].as_py(), group["share"][0].as_py(), updates, branch.maxent.rows)
+
+    uses = map_batches(texts, send, "shard long, share long, block long, uses binary")
+    both = uses.unionByName(_to_all_shares(words, shares), allowMissingColumns=True)
+    return _mean_changes(map_groups(both, ["shard", "share"], descend, _CHANGE_SCHEMA), shares.max(), width)
+
+
+def _touched_rows(shard: int, learner: int, updates: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
+    rows = np.flatnonzero(updates)
+    columns = rows, updates.ravel()[rows], changes[rows]
+    stretches, parcels = _weight_format(changes.shape[1]).deal(rows // _ROWS_PER_MEAN, *columns)
+    shards, learners = (np.full(len(parcels), number) for number in (shard, learner))
+    return pa.record_batch({"shard": shards, "stretch": stretches, "learner": learners, "weights": parcels})
+
+
+def _mean_changes(changes: DataFrame, n_learners: int, width: int) -> DataFrame:
+    """Each row's mean change, weighted by its updates, so that a learner which never met it does not dilute it."""
+    weight_format = _weight_format(width)
 
     def average(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups:
-            changes = np.frombuffer(from_binary(group["change"])[0], np.float16).reshape(len(group), -1)
-            n_tokens = group["n_tokens"].to_numpy()
-            change = (n_tokens / n_tokens.sum()).astype(np.float32) @ changes.astype(np.float32)
-            mean = {"n_tokens": [n_tokens.sum()], "change": [change.astype(np.float16).tobytes()]}
-            yield pa.record_batch({"block": group["block"][:1], "tasks": group["tasks"][:1], **mean})
-
-    weights = model.maxent.weights.ravel()
-    partial = map_groups(map_batches(texts, descend, schema), ["block", "tasks"], average, schema)
-    means = map_groups(partial, ["block"], average, schema).repartition(1 + weights.size // _WEIGHTS_PER_FETCH).rdd
-    for block, *_, change in means.toLocalIterator():
-        weights[block * per_block:(block + 1) * per_block] += np.frombuffer(change, np.float16)
-    # Otherwise every step's copies of the model stay on the executors' disks until the next garbage collection.
-    means.cleanShuffleDependencies(blocking=True)
-    shared.destroy(blocking=True)
+            rows, updates, values = weight_format.unwrap(group["weights"])
+            order = np.argsort(rows)
+            distinct, starts = np.unique(rows[order], return_index=True)
+            totals, sums = (np.add.reduceat(part[order], starts) for part in (updates, values * updates[:, None]))
+            mean = pa.array([weight_format.wrap(distinct, totals, sums / totals[:, None])])
+            yield group.slice(0, 1).drop_columns("weights").append_column("weights", mean)
+
+    while n_learners > 1:
+        teams = changes.withColumn("learner", F.expr(f"learner div {_LEARNERS_PER_MEAN}"))
+        changes = map_groups(teams, ["shard", "stretch", "learner"], average, _CHANGE_SCHEMA)
+        n_learners = -(-n_learners // _LEARNERS_PER_MEAN)
+    return changes.select("shard", "weights")
+
+
+def _count_uses(texts: DataFrame, trunk: Callable[[], Trunk], n_shards: int) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros(n_shards, np.int64)
+        for reading in (Reading(chunk["text"], trunk()) for chunk in chunks(batches)):
+            uses += np.bincount(reading.shards(reading.rare), minlength=n_shards)
+        yield pa.record_batch({"shard": np.arange(n_shards), "uses": uses})
+
+    summed = map_batches(texts.select("text"), count, "shard long, uses long").groupBy("shard").sum("uses").toArrow()
+    return np.bincount(*summed.columns, n_shards).astype(np.int64)
+
+
+def _ask(texts: DataFrame, trunk: Callable[[], Trunk], shares: np.ndarray) -> DataFrame:
+    """Per block, parcels of ``uses`` for the shards, and one row with its ``ids`` and the trunk's ``totals``."""
+    schema = StructType.fromDDL("shard long, share long, block long, uses binary, totals binary")
+    schema.add("ids", ArrayType(texts.schema["doc_id"].dataType))
+    columns = to_arrow_schema(schema)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, chunk in _blocks(batches):
+            reading = Reading(chunk["text"], trunk())
+            yield _rows(columns, _use_parcels(reading, block, shares, numbered=True))
+            is_common = (reading.slots < trunk().first_shape_slot).astype(np.int64)
+            logs = trunk().maxent.log_probabilities(reading.slots, reading.trunk_contexts())
+            per_token = is_common, is_common * np.log(trunk().masses).take(reading.slots), logs
+            totals = _TOTALS.wrap(np.diff(reading.bounds), *(run_sums(values, reading.bounds) for values in per_token))
+            own = {"totals": [totals], "ids": to_lists(chunk["doc_id"], [0, len(chunk)])}
+            yield _rows(columns, {"shard": [-1], "share": [block], "block": [block], **own})
+
+    return map_batches(texts, ask, schema)
+
+
+def _answer(asked: DataFrame, trunk: Trunk) -> DataFrame:
+    """Replace the ``uses`` by their branch's answers. The blocks' own rows, which are in no shard, pass through."""
+    schema = asked.select("block", "uses", "totals", "ids").schema
+    columns, width = to_arrow_schema(schema), trunk.width
+    slot_masses = np.repeat(trunk.masses[trunk.first_shape_slot:], trunk.shards_per_shape)
+
+    def answer(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups:
+            shard, asking = group["shard"][0].as_py(), group.filter(pc.is_valid(group["uses"]))
+            if shard < 0:
+                yield _rows(columns, {name: group[name] for name in columns.names})
+            elif len(asking):
+                branch, (tokens, contexts, texts) = open_branch(group, width), _USES.unwrap(asking["uses"])
+                logs = branch.maxent.log_probabilities(*branch.choices(tokens, contexts))
+                answers = texts, branch.counts(tokens), logs + np.log(branch.mass / slot_masses[shard])
+                _, parcels = _ANSWERS.deal(np.repeat(np.arange(len(asking)), _USES.sizes(asking["uses"])), *answers)
+                yield _rows(columns, {"block": asking["block"], "uses": parcels})
+
+    return map_groups(asked, ["shard", "share"], answer, schema)
+
+
+def _add_up(answered: DataFrame, total_mass: float) -> DataFrame:
+    schema = StructType().add("doc_id", answered.schema["ids"].dataType.elementType)
+    schema = StructType([*schema, *StructType.fromDDL("n_tokens long, n_known long, base_score double, score double")])
+    names = schema.names
+
+    def add_up(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            n_tokens, *totals = _TOTALS.unwrap(block["totals"].drop_null())
+            texts, counts, logs = _ANSWERS.unwrap(block["uses"].drop_null())
+            n_known, masses, logs = (
+                total + np.bincount(texts, values, len(total))
+                for total, values in zip(totals, (counts > 0, np.log(counts + PSEUDO_COUNT), logs))
+            )
+            scores = (masses - n_tokens * np.log(total_mass)) / np.log(10), logs / np.log(10)
+            yield pa.record_batch([block["ids"].flatten(), n_tokens, n_known.astype(np.int64), *scores], names=names)
+
+    return map_groups(answered, ["block"], add_up, schema)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """A task's texts in blocks, each with a number that no other task uses."""
+    pieces = chunks(batches, BATCH_BYTES)
+    blocks = (rows.slice(first, _TEXTS_PER_BLOCK) for rows in pieces for first in range(0, len(rows), _TEXTS_PER_BLOCK))
+    return enumerate(blocks, TaskContext.get().partitionId() << 32)
+
+
+def _use_parcels(reading: Reading, block: int, shares: np.ndarray, numbered: bool) -> dict[str, object]:
+    """In the order of their tokens, which makes the uses compress. Unless they are ``numbered``, all texts are 0."""
+    rare = reading.rare[np.argsort(reading.tokens[reading.rare])]
+    texts = owners(reading.bounds)[rare] if numbered else np.zeros(len(rare))
+    shards, parcels = _USES.deal(reading.shards(rare), reading.tokens[rare], reading.branch_contexts(rare), texts)
+    chosen = np.random.default_rng(block).integers(shares[shards])
+    return {"shard": shards, "share": chosen, "block": np.full(len(shards), block), "uses": parcels}
+
+
+def _to_all_shares(branches: DataFrame, shares: np.ndarray) -> DataFrame:
+    """Repeat a shard's rows for each of the tasks that serve it."""
+    n_shares = F.get(F.expr(f"array({', '.join(map(str, shares))})"), F.col("shard").cast("int"))
+    return branches.withColumn("share", F.explode(F.sequence(F.lit(0), n_shares.cast("long") - 1)))
+
+
+def _share(spark: SparkSession, trunk: Trunk) -> Callable[[], Trunk]:
+    """The trunk travels in half precision, and each worker widens it once."""
+    compact = trunk.in_precision(np.float16)
+    return per_worker(spark, lambda: compact.in_precision(np.float32))
+
+
+def _weight_format(width: int) -> ParcelFormat:
+    """A row's number, how often it was updated, and its change."""
+    return ParcelFormat("i4", "f4", ("f2", width))
+
+
+def _rows(schema: pa.Schema, columns: dict[str, object]) -> pa.RecordBatch:
+    """A batch with nulls in the columns that are not given."""
+    nulls = {field.name: pa.nulls(len(columns["block"]), field.type) for field in schema}
+    return pa.record_batch(nulls | columns, schema=schema)

@@ -1,29 +1,22 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax, on one batch of tokens.
 
-The model predicts one of ``width`` classes and then one of that class's ``width`` slots (Goodman, "Classes for
-Fast Maximum Entropy Training", 2001). A slot is one token, or leads to a further node of ``width`` slots, so the tree
-holds a vocabulary of any size. A feature is the tokens seen at some distances before the predicted one. Its hash with
-the node selects a row of weights, one per outcome, so a token touches a few rows and never the whole table.
+The softmax is a tree of choices among ``width`` outcomes (Goodman, "Classes for Fast Maximum Entropy Training", 2001).
+Each outcome of a node is a *slot*, which is a token or leads to a further node. A feature is the fingerprint of some
+of the tokens before the predicted one. Its hash with the node selects a row of weights, one per outcome, so a token
+touches a few rows and never the whole table.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 
-from sheetmart.llm.arrays import ODD_CONSTANT, places, scramble
-from sheetmart.llm.words import extend_gram
+from sheetmart.llm.arrays import ODD_CONSTANT
 
-# The distances that each feature looks back: a bigram, a trigram, and two skips. One more feature backs off from the
-# previous token to its slot in its class, which says something even about a token that was never seen.
-FEATURES = ((1,), (1, 2), (2,), (3,))
+# What stands for the slot above the root.
+NO_SLOT = -1
 
-_BASE_ROWS = 1 << 13
-# New contexts keep turning up in a longer corpus even where new tokens do not.
-_ROWS_PER_ROOT_MASS = 8
 _HALF_BITS = np.uint64(32)
-_BEFORE_START = np.uint64(2**64 - 1)
 _BATCH_TOKENS = 2048
 # A row's step size starts as if it had already been updated this often.
 _WARM_UP = 200
@@ -35,62 +28,60 @@ _GRADIENT = np.array([[1], [-0.5], [-0.5]], np.float32)
 
 @dataclass(frozen=True)
 class Maxent:
-    """``weights[level, feature, row, outcome]``, on top of the ``masses[node, outcome]`` without context.
+    """``weights[feature, row, outcome]``, on top of ``biases[node, outcome]``: the log shares without context.
 
-    Slots number the masses row by row. The first ``width`` nodes are the classes, and ``parents`` has the slot that
-    leads to each of the others. Level 0 chooses the class and level 1 makes every choice below it. ``biases`` has
-    the logarithms of the shares in each node, and last those of the classes.
+    Slots number the biases row by row, and ``parents`` has the slot that leads to each node. Tokens are given by their
+    ``slots`` and their ``contexts[feature, token]``.
     """
 
-    masses: np.ndarray
     parents: np.ndarray
     biases: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def untrained(cls, masses: np.ndarray, hash_bits: int | None = None, parents: Sequence[int] = ()) -> "Maxent":
-        """Unless ``hash_bits`` fixes its rows, a feature has a weight per slot or more, and grows with the counts."""
-        n_nodes, width = masses.shape
-        shares = np.vstack([masses, masses[:width].sum(axis=1)], dtype=np.float32)
-        shares /= shares.sum(axis=1, keepdims=True)
+    def untrained(cls, masses: np.ndarray, parents: np.ndarray, n_features: int, n_rows: int) -> "Maxent":
         with np.errstate(divide="ignore"):
-            biases = np.log(shares, out=shares)
-        grown = _BASE_ROWS + max(n_nodes, int(_ROWS_PER_ROOT_MASS * np.sqrt(masses[:width].sum())))
-        n_rows = grown if hash_bits is None else 1 << hash_bits
-        weights = np.zeros((2, len(FEATURES) + 1, n_rows, width), np.float32)
-        return cls(masses, np.asarray(parents, np.int64), biases, weights)
+            biases = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+        return cls(parents, biases, np.zeros((n_features, n_rows, masses.shape[1]), np.float32))
+
+    @property
+    def rows(self) -> np.ndarray:
+        """A view of the weights with the rows of all features numbered through."""
+        return self.weights.reshape(-1, self.weights.shape[2])
 
     def in_precision(self, kind: type[np.floating]) -> "Maxent":
         """With its own copy of the weights. Learning on a plain copy of unpickled ones makes ``np.add.at`` slow."""
         return replace(self, weights=self.weights.astype(kind))
 
-    def log_probabilities(self, slots: np.ndarray, bounds: np.ndarray, tokens: np.ndarray | None = None) -> np.ndarray:
-        """The natural logarithm of each slot's probability after the tokens before it in its text.
+    def hashed_rows(self, contexts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """``[feature, token]``: the row that each context selects at a node."""
+        hashes = (contexts ^ nodes.astype(np.uint64) * ODD_CONSTANT) * ODD_CONSTANT
+        return ((hashes >> _HALF_BITS) * np.uint64(self.weights.shape[1]) >> _HALF_BITS).view(np.int64)
 
-        ``tokens`` are the 64-bit fingerprints that features are hashed from. Without them, the slots serve.
-        """
-        result, ones = np.zeros(len(slots)), np.ones(self.masses.shape[1], np.float32)
-        for _, batch, _, odds, outcomes in self._predictions(slots, bounds, tokens, np.arange(len(slots))):
+    def log_probabilities(self, slots: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each slot's probability in its context."""
+        result, ones = np.zeros(len(slots)), np.ones(self.biases.shape[1], np.float32)
+        for batch, _, odds, outcomes in self._predictions(slots, contexts):
             result[batch] += np.log(odds[np.arange(len(odds)), outcomes] / (odds @ ones))
         return result
 
     def learn(
-        self, slots: np.ndarray, bounds: np.ndarray, updates: np.ndarray, rate: float, tokens: np.ndarray | None = None
+        self, slots: np.ndarray, contexts: np.ndarray, updates: np.ndarray, rate: float, least_batches: int = 1
     ) -> None:
-        """Take a gradient step per batch, in place. ``updates[level, feature, row]`` counts, and slows busy rows.
+        """Take a gradient step per batch, in place. ``updates[feature, row]`` counts, and slows busy rows.
 
         A token's gradient is its true outcome minus the expected one. Two stratified draws from the model stand in
         for the latter without bias, so that a step changes three weights of a row and not all.
         """
-        width, dice = self.masses.shape[1], np.random.default_rng(len(slots))
+        width, dice = self.biases.shape[1], np.random.default_rng(len(slots))
         summing = np.tril(np.ones((width, width), np.float32))
-        # A batch takes tokens from all over the chunk, so that no one document pulls the weights its way.
-        order = dice.permutation(len(slots))
-        for level, _, features, odds, outcomes in self._predictions(slots, bounds, tokens, order):
+        # A batch takes tokens from all over, so that no one document pulls the weights its way.
+        order, size = dice.permutation(len(slots)), min(len(slots) // least_batches + 1, _BATCH_TOKENS)
+        for _, features, odds, outcomes in self._predictions(slots.take(order), contexts.take(order, axis=1), size):
             running = summing @ odds.T
             marks = (dice.random(len(odds), np.float32) + _STRATA) * (running[-1] / len(_STRATA))
             changed = np.stack([outcomes, *((running[:-1] < mark).sum(axis=0, dtype=np.int16) for mark in marks)])
-            for table, seen, rows in zip(self.weights[level], updates[level], features):
+            for table, seen, rows in zip(self.weights, updates, features):
                 before = seen.take(rows)
                 np.add.at(seen, rows, seen.dtype.type(1))
                 after = seen.take(rows)
@@ -98,48 +89,32 @@ class Maxent:
                 steps = _GRADIENT / (np.sqrt(after + _WARM_UP) / rate + after - before).astype(np.float32)
                 np.add.at(table.ravel(), (rows * width + changed).ravel(), steps.ravel())
 
-    def _predictions(
-        self, slots: np.ndarray, bounds: np.ndarray, tokens: np.ndarray | None, order: np.ndarray
-    ) -> Iterator[tuple]:
-        """Each level and batch of the ``order``, with its features' rows, all outcomes' odds, and the true ones."""
-        contexts = _contexts(slots if tokens is None else tokens, self._class_slots(slots), bounds, order)
-        n_rows = np.uint64(self.weights.shape[2])
-        for level, choosers, nodes, outcomes in self._choices(slots.take(order)):
-            salts = nodes.astype(np.uint64) * ODD_CONSTANT
-            for batch in (slice(first, first + _BATCH_TOKENS) for first in range(0, len(nodes), _BATCH_TOKENS)):
-                hashes = (contexts.take(choosers[batch], axis=1) ^ salts[batch]) * ODD_CONSTANT
-                features = ((hashes >> _HALF_BITS) * n_rows >> _HALF_BITS).view(np.int64)
+    def _predictions(self, slots: np.ndarray, contexts: np.ndarray, size: int = _BATCH_TOKENS) -> Iterator[tuple]:
+        """Batches of choices from the slots up: the tokens, their features' rows, all odds, and the true outcomes."""
+        width, choosers = self.biases.shape[1], np.arange(len(slots))
+        while len(below_root := np.flatnonzero(slots != NO_SLOT)):
+            choosers, slots = choosers.take(below_root), slots.take(below_root)
+            nodes = slots // width
+            for batch in (slice(first, first + size) for first in range(0, len(nodes), size)):
+                features = self.hashed_rows(contexts.take(choosers[batch], axis=1), nodes[batch])
                 logits = self.biases.take(nodes[batch], axis=0)
-                for table, rows in zip(self.weights[level], features):
+                for table, rows in zip(self.weights, features):
                     logits += table.take(rows, axis=0)
                 odds = np.exp(logits.clip(-60, 60, out=logits), out=logits)
-                yield level, choosers[batch], features, odds, outcomes[batch]
+                yield choosers[batch], features, odds, slots[batch] - nodes[batch] * width
+            slots = self.parents.take(nodes)
 
-    def _choices(self, slots: np.ndarray) -> Iterator[tuple]:
-        """From the slots up to their classes: each step's level, the tokens that take it, their nodes and outcomes."""
-        width, classes = self.masses.shape[1], np.empty_like(slots)
-        everyone = choosers = np.arange(len(slots))
-        while len(slots):
-            nodes = slots // width
-            yield 1, choosers, nodes, slots - nodes * width
-            classes[choosers] = nodes
-            below = np.flatnonzero(nodes >= width)
-            choosers, slots = choosers.take(below), self.parents.take(nodes.take(below) - width)
-        yield 0, everyone, np.full(len(classes), len(self.masses)), classes
 
-    def _class_slots(self, slots: np.ndarray) -> np.ndarray:
-        """The slot of a class that each slot is, or lies below."""
-        width, slots, below = self.masses.shape[1], slots.copy(), np.arange(len(slots))
-        while len(below := below[slots.take(below) >= width * width]):
-            slots[below] = self.parents.take(slots.take(below) // width - width)
-        return slots
+def class_tree(masses: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The masses by node and the parents of a tree in which a class is chosen, and then one of its slots."""
+    classes = masses.reshape(width, width)
+    return np.vstack([classes, classes.sum(axis=1)]), np.append(width * width + np.arange(width), NO_SLOT)
 
 
-def subtree(masses: np.ndarray, width: int, root_slot: int, first_slot: int) -> tuple[np.ndarray, ...]:
-    """Hang leaves of these masses below a slot as a Huffman tree, in which the heavy ones take the fewest choices.
+def huffman_tree(masses: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The masses by node, the parents and the leaves' slots of the tree in which heavy leaves take fewest choices.
 
-    Returns the slots of the leaves, those that lead to the new nodes, and the masses of all new slots, which are
-    numbered from ``first_slot``. A single leaf takes the root slot itself.
+    A single leaf needs no node.
     """
     n_nodes = -(-(len(masses) - 1) // (width - 1))
     n_leaves = n_nodes * (width - 1) + 1
@@ -152,19 +127,6 @@ def subtree(masses: np.ndarray, width: int, root_slot: int, first_slot: int) ->
         taken, nodes = waiting[:n_groups * width], n_leaves + len(placed) // width + np.arange(n_groups)
         mass[nodes] = mass[taken].reshape(-1, width).sum(axis=1)
         waiting, placed = np.append(waiting[len(taken):], nodes), np.append(placed, taken)
-    slots = np.full(len(mass), root_slot)
-    slots[placed] = first_slot + np.arange(len(placed))
-    return slots[:len(masses)], slots[n_leaves:].copy(), mass[placed]
-
-
-def _contexts(tokens: np.ndarray, class_slots: np.ndarray, bounds: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """A fingerprint for each feature of each token. Contexts stop at the text's start."""
-    position = places(bounds).take(order)
-
-    def back(values: np.ndarray, distance: int) -> np.ndarray:
-        found = values.take(order - distance, mode="clip").astype(np.uint64)
-        return np.where(position >= distance, found, _BEFORE_START)
-
-    earlier = {distance: back(tokens, distance) for distance in set().union(*FEATURES)}
-    grams = (reduce(extend_gram, (earlier[distance] for distance in feature)) for feature in FEATURES)
-    return np.stack([*grams, scramble(back(class_slots, 1))])
+    slots = np.full(len(mass), NO_SLOT)
+    slots[placed] = np.arange(len(placed))
+    return mass[placed].reshape(-1, width), slots[n_leaves:].copy(), slots[:len(masses)]

@@ -83,7 +83,7 @@ def annotate(
     return map_batches(source, describe_batches, schema).toDF(*kept, *added.names)
 
 
-def map_groups(rows: DataFrame, keys: Sequence[str], work: BatchWork, schema: str) -> DataFrame:
+def map_groups(rows: DataFrame, keys: Sequence[str], work: BatchWork, schema: StructType | str) -> DataFrame:
     """Hand ``work`` a task's groups, one batch each. Keys are integers without nulls; the caller bounds the groups.
 
     Unlike ``applyInArrow`` this makes no round trip per group, which matters when most groups are tiny.
@@ -112,6 +112,7 @@ def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T
         held = shared.value
         if "built" not in held:
             held["built"] = pickle.loads(held["recipe"])()
+            del held["recipe"]
             _release_freed_memory()
         return held["built"]
 

@@ -1,14 +1,20 @@
 import math
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from sheetmart.llm.language_model import score_documents, train_language_model
-from sheetmart.llm.maxent import Maxent
+import sheetmart
+from sheetmart.llm.language_model import open_branch, score_documents, train_language_model
+from sheetmart.llm.maxent import NO_SLOT, Maxent, class_tree
+from sheetmart.llm.model_parts import Reading
 from sheetmart.llm.queries import language_model_scores
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 from tests.support import plain
@@ -30,6 +36,42 @@ def unigram_scores(training, scored):
     ]
 
 
+def branches_of(model):
+    [parcels] = model.branches.toArrow().combine_chunks().to_batches()
+    shards = (parcels.filter(pc.equal(parcels["shard"], shard)) for shard in range(model.trunk.n_shards))
+    return [open_branch(rows, model.trunk.width) for rows in shards]
+
+
+def plain_probability(maxent, slot, context):
+    """One softmax after another, from a slot up to the root."""
+    probability = 1
+    while slot != NO_SLOT:
+        node, outcome = divmod(slot, maxent.biases.shape[1])
+        rows = maxent.hashed_rows(context[:, None], np.array([node]))[:, 0]
+        terms = [maxent.biases[node].tolist(), *(table[row].tolist() for table, row in zip(maxent.weights, rows))]
+        odds = [math.exp(sum(logits)) for logits in zip(*terms)]
+        probability, slot = probability * odds[outcome] / sum(odds), maxent.parents[node]
+    return probability
+
+
+def plain_score(trunk, branches, text):
+    reading, score = Reading(pa.array([text]), trunk), 0
+    for place, (slot, context) in enumerate(zip(reading.slots, reading.trunk_contexts().T)):
+        score += math.log10(plain_probability(trunk.maxent, slot, context))
+        if place in reading.rare:
+            branch = branches[reading.shards([place])[0]]
+            [leaf], contexts = branch.choices(reading.tokens[[place]], reading.branch_contexts([place]))
+            within = plain_probability(branch.maxent, leaf, contexts[:, 0])
+            score += math.log10(within * branch.mass / trunk.masses[slot])
+    return score
+
+
+def held_out_gain(rows, **options):
+    model = train_language_model(rows.where("doc_id % 5 > 0"), **options)
+    scored = score_documents(rows.where("doc_id % 5 = 0"), model)
+    return scored.selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0]
+
+
 def test_counts_are_exact_and_context_helps_on_held_out_documents(spark, data_dir):
     rows = [(row["doc_id"], row["text"]) for row in plain.table(data_dir, "documents")]
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 5 == 1}
@@ -45,9 +87,9 @@ def test_counts_are_exact_and_context_helps_on_held_out_documents(spark, data_di
 def test_rare_tokens_are_counted_exactly_and_odd_rows_get_scores(spark, like_a_cluster):
     training = [*odd_rows(), (1, prose(1, 300, "abc"))]
     scored = [*training, (2, prose(2, 300, "abcd"))]
-    model = train_language_model(documents(spark, training), width=4, hash_bits=6, steps=1, frequent_tokens=5)
-    assert 0 < len(model.frequent.tokens) <= 5
-    result = score_documents(documents(spark, scored), model).toArrow()
+    model = train_language_model(documents(spark, training), width=4, hash_bits=6, steps=1, words_per_shard=9000)
+    assert len(model.trunk.common) == 12 and model.trunk.shards_per_shape > 1
+    result = score_documents(documents(spark, scored), model, uses_per_task=5000).toArrow()
     _, expected = unigram_scores([text for _, text in training], scored)
     assert_same_rows(result.drop_columns(["score", "perplexity"]), expected)
     assert all(-math.inf < score < 0 for score in result["score"].to_pylist())
@@ -82,28 +124,79 @@ def test_uncommon_words_that_look_alike_are_told_apart_as_context_and_as_outcome
     assert min(row["score"] for row in scored[:2]) > max(row["score"] for row in scored[2:]) + 0.3
 
 
-def test_every_word_is_an_outcome_and_the_weights_grow_with_the_vocabulary(spark):
+def test_scores_equal_a_plain_walk_through_the_model_however_it_is_sharded(spark, like_a_cluster):
+    texts = [prose(number, 200, "ab") for number in range(24)]
+    options = {"width": 4, "hash_bits": 7, "tokens_per_learner": 500, "words_per_shard": 90, "uses_per_task": 100}
+    model = train_language_model(documents(spark, enumerate(texts[:20])).repartition(8), **options)
+    trunk, branches = model.trunk.in_precision(np.float16), branches_of(model)
+    assert trunk.maxent.weights.any() and all(branch.maxent.weights.any() for branch in branches)
+    rows = documents(spark, enumerate(texts)).selectExpr("string(doc_id) AS doc_id", "text").repartition(5)
+    scores = {row["doc_id"]: row["score"] for row in records(score_documents(rows, model, uses_per_task=100))}
+    expected = {str(number): plain_score(trunk, branches, text) for number, text in enumerate(texts)}
+    assert scores == pytest.approx(expected, rel=1e-6)
+
+
+def test_every_word_is_an_outcome_and_only_the_stored_weights_grow_with_the_vocabulary(spark):
     text = prose(1, 20_000)
     small, large = (train_language_model(documents(spark, [(1, words)]), width=4) for words in (text[:500], text))
-    assert large.maxent.weights.size - small.maxent.weights.size > large.n_distinct
-    tokens, known, slots, _ = large.look_up(pa.array([text]))
-    assert known.all() and len(set(slots)) == len(set(words_of(text))) + 1
+    sizes = [sum(branch.maxent.weights.size for branch in branches_of(model)) for model in (small, large)]
+    assert sizes[1] - sizes[0] > large.n_distinct
+    assert large.trunk.maxent.weights.size == small.trunk.maxent.weights.size and len(large.trunk.common) == 12
 
-    continuations = np.array([[*slots[:3], slot] for slot in {*slots, *large.unknown_slots}])
-    tokens = np.tile(tokens[:4], len(continuations))
-    logs = large.maxent.log_probabilities(continuations.ravel(), np.arange(len(continuations) + 1) * 4, tokens)
-    assert np.exp(logs[3::4]).sum() == pytest.approx(1, abs=1e-5)
+    reading, n_outcomes = Reading(pa.array([text]), large.trunk), len(large.trunk.common)
+    for shard, branch in enumerate(branches_of(large)):
+        tokens = np.unique(reading.tokens[reading.rare[reading.shards(reading.rare) == shard]])
+        slots, contexts = branch.choices(np.append(tokens, 12345), np.full((len(tokens) + 1, 2), 7))
+        assert branch.counts(tokens).all()
+        assert np.exp(branch.maxent.log_probabilities(slots, contexts)).sum() == pytest.approx(1, abs=1e-5)
+        n_outcomes += len(set(slots[:-1]))
+    assert n_outcomes == len(set(words_of(text))) + 1
 
 
 def test_probabilities_add_up_to_one_in_any_context():
     dice = np.random.default_rng(0)
-    model = Maxent.untrained(dice.uniform(0.5, 9, (4, 4)), hash_bits=5)
-    updates = np.zeros(model.weights.shape[:-1], np.float32)
-    model.learn(dice.integers(3, size=9000), np.array([0, 9000]), updates, rate=1.0)
-    continuations = np.array([[2, 0, 15, slot] for slot in range(16)])
-    logs = model.log_probabilities(continuations.ravel(), np.arange(17) * 4).reshape(16, 4)
-    assert np.exp(logs[:, 3]).sum() == pytest.approx(1, abs=1e-5)
-    assert logs[:, 0] == pytest.approx(logs[0, 0]), "no context reaches into the text before"
+    model = Maxent.untrained(*class_tree(dice.uniform(0.5, 9, 16), 4), n_features=3, n_rows=32)
+    contexts = dice.integers(9, size=(3, 9000), dtype=np.uint64)
+    model.learn(dice.integers(3, size=9000), contexts, np.zeros((3, 32)), rate=1.0)
+    for context in contexts.T[:5]:
+        logs = model.log_probabilities(np.arange(16), np.tile(context[:, None], 16))
+        assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_no_context_reaches_into_the_text_before(spark):
+    trunk = train_language_model(documents(spark, [(1, "a b c")]), width=4, steps=1).trunk
+    texts = ["a b c d e", "", "a", "b a c x y"]
+    apart = np.hstack([Reading(pa.array([text]), trunk).trunk_contexts() for text in texts])
+    assert np.array_equal(Reading(pa.array(texts), trunk).trunk_contexts(), apart)
+
+
+def test_the_sampled_gradient_is_the_exact_one_on_average():
+    expected, observed, steps = np.array([0.5, 0.3, 0.15, 0.05]), np.array([0.2, 0.2, 0.2, 0.4]), []
+    for n_tokens in range(1500, 2000, 10):
+        model = Maxent.untrained(expected[None], np.array([NO_SLOT]), n_features=1, n_rows=1)
+        slots = np.repeat(np.arange(4), np.rint(observed * n_tokens).astype(int))
+        model.learn(slots, np.zeros((1, n_tokens), np.uint64), np.zeros((1, 1)), rate=math.inf)
+        steps.append(model.weights.ravel())
+    assert np.mean(steps, axis=0) == pytest.approx(observed - expected, abs=0.003)
+
+
+def test_the_model_is_as_good_from_64_partitions_as_from_4(spark, data_root):
+    rows = spark.read.parquet(str(data_root / "sf0.01" / "documents.parquet"))
+    few, many = (held_out_gain(rows.repartition(n_partitions, "doc_id")) for n_partitions in (4, 64))
+    assert few > 0.1 and many == pytest.approx(few, rel=0.1)
+
+
+def test_executors_need_no_copy_of_the_package(tmp_path):
+    program = f"""
+import sys
+sys.path.append({str(Path(sheetmart.__file__).parents[1])!r})
+from sheetmart.llm.language_model import score_documents, train_language_model
+from sheetmart.session import local_session
+rows = local_session(2).sql("SELECT 1 AS doc_id, 'a b c d e f' AS text")
+print(score_documents(rows, train_language_model(rows, width=2)).first().n_known)
+"""
+    ran = subprocess.run([sys.executable, "-c", program], cwd=tmp_path, capture_output=True, text=True, timeout=300)
+    assert ran.stdout.split()[-1:] == ["7"], ran.stderr
 
 
 def test_without_training_rows_all_slots_are_equally_likely(spark):
