@@ -1,22 +1,21 @@
 """Finding the passages of benchmark items in a corpus with an Aho-Corasick automaton.
 
-Items and documents are normalised alike: A to Z in lower case, and one space for whatever ASCII is not a letter
-or digit. The automaton holds every window of every item and reads each document once. Documents are not shuffled.
+Items and documents are normalised alike, to their runs of letters and digits with A to Z in lower case, and each word
+becomes its number in the benchmark's vocabulary. The automaton holds every window of every item and reads each
+document once. Documents are not shuffled.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from itertools import chain
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetmart.llm.arrays import bounds_of, owners, to_lists
+from sheetmart.llm.arrays import bounds_of, owners, places, to_lists
+from sheetmart.llm.automaton import OTHER, WordAutomaton
 from sheetmart.llm.frames import named, text_or_empty, without
 from sheetmart.llm.tasks import annotate, per_worker
 from sheetmart.llm.words import ALPHANUMERIC, Words
@@ -45,7 +44,7 @@ def find_contamination(
     text: str = "text",
     item_id: str = "item_id",
     item_texts: Sequence[str] = ("text",),
-    automaton_bytes: int = 4 << 20,
+    automaton_bytes: int = 128 << 20,
 ) -> DataFrame:
     """For every document, the ``keep`` columns and what it shares with the benchmark.
 
@@ -54,12 +53,13 @@ def find_contamination(
     ``item_ids`` (sorted strings) and ``spans``: the stretches of hit words, as word numbers and as character
     positions in the original text, ends excluded.
 
-    One automaton takes windows of about ``automaton_bytes`` in all, and some fifty times that in memory. A larger
-    benchmark is dealt out to several, at one scan of the documents each, with the same result.
+    One automaton takes windows of about ``automaton_bytes`` in all, which by default is 13 MB of benchmark text, and
+    about twice those bytes in each worker's memory. Only a benchmark beyond that bound is dealt out to several, at one
+    scan of the documents each, with the same result.
 
     Null and empty texts have no words and match nothing, as does an empty benchmark. Items that share an id are
-    one item; one without an id marks words but is not listed. Every document row gets a result, repeated or not.
-    Kept columns named like a result are replaced.
+    one item; one without an id marks words but is not listed. Every document row gets a result, repeated or not,
+    and texts of any length are read whole. Kept columns named like a result are replaced.
     """
     texts = F.array(*map(text_or_empty, item_texts))
     items = benchmark.select(named(item_id).cast("string").alias("item_id"), F.explode(texts).alias("text")).distinct()
@@ -100,41 +100,34 @@ def _with_more(found: DataFrame, more: Sequence[DataFrame]) -> DataFrame:
 
 
 class _Matcher:
-    """The automaton of some items. It reads bytes as Latin-1 characters, so its positions are byte positions."""
+    """The automaton of some items, and the items behind each of its windows."""
 
     def __init__(self, item_ids: list[str | None], texts: list[str], window_words: int):
-        sources = defaultdict(set)
-        for item_id, line in zip(item_ids, _normalised(Words(pa.array(texts, pa.string()), ALPHANUMERIC))):
-            words = line.split(" ") if line else []
-            for first in range(max(len(words) - window_words + 1, bool(words))):
-                sources[tuple(words[first:first + window_words])].add(item_id)
-        self._items = [ids - {None} for ids in sources.values()]
-        self._lengths = np.array(list(map(len, sources)), np.int64)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, window in enumerate(sources):
-            self._automaton.add_word(f" {' '.join(window)} ", number)
-        self._automaton.make_automaton()
+        words = Words(pa.array(texts, pa.string()), ALPHANUMERIC)
+        encoded, sizes = words.spellings().dictionary_encode(), np.diff(words.bounds)
+        windows = bounds_of(np.maximum(sizes - window_words + 1, sizes > 0))
+        text = owners(windows)
+        starts, lengths = words.bounds[text] + places(windows), np.minimum(sizes, window_words)[text]
+        self._vocabulary = encoded.dictionary
+        self._automaton = WordAutomaton(encoded.indices.to_numpy(), starts, lengths)
+        order = np.argsort(self._automaton.endings)
+        self._endings, self._item_ids = self._automaton.endings[order], np.array(item_ids, object)[text[order]]
 
     def describe(self, texts: pa.Array) -> tuple[np.ndarray, list[list[str]], pa.Array]:
         words = Words(texts, ALPHANUMERIC)
-        last, window = self._occurrences(words)
+        last, endings = self._occurrences(words)
         items = [set() for _ in range(len(texts))]
-        for text, number in set(zip(words.text_of(last).tolist(), window.tolist())):
-            items[text] |= self._items[number]
-        return np.diff(words.bounds), list(map(sorted, items)), _spans(words, last - self._lengths[window] + 1, last)
+        holders = (np.searchsorted(self._endings, endings, side).tolist() for side in ("left", "right"))
+        for text, first, end in set(zip(words.text_of(last).tolist(), *holders)):
+            items[text].update(self._item_ids[first:end])
+        spans = _spans(words, last - self._automaton.lengths(endings) + 1, last)
+        return np.diff(words.bounds), [sorted(found - {None}) for found in items], spans
 
     def _occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The last word and the window of every match."""
-        # Two spaces between texts keep a window from reaching across.
-        matches = self._automaton.iter(f" {'  '.join(_normalised(words))} ") if self._items else ()
-        ends, window = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-        padding = bounds_of(np.where(np.diff(words.bounds), 1, 2))[owners(words.bounds)]
-        return np.searchsorted(np.cumsum(words.ends - words.starts + 1) + padding, ends), window
-
-
-def _normalised(words: Words) -> Iterator[str]:
-    lines = pc.binary_join(to_lists(words.spellings(), words.bounds), pa.scalar(b" ", pa.large_binary()))
-    return (line.decode("latin-1") for line in lines.to_pylist())
+        """The last word of every match, and the state in which it ends. No match reaches from one text into another."""
+        numbers = pc.index_in(words.spellings(), self._vocabulary).fill_null(OTHER).to_numpy()
+        last, endings = self._automaton.occurrences(np.insert(numbers, words.bounds, OTHER))
+        return last - np.searchsorted(words.bounds + np.arange(len(words.bounds)), last), endings
 
 
 def _spans(words: Words, first: np.ndarray, last: np.ndarray) -> pa.Array:
