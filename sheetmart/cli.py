@@ -21,6 +21,7 @@ from sheetmart.sinks.database import Database, SqlPackageTable
 from sheetmart.sinks.jdbc import JdbcPackageTable
 from sheetmart.sinks.packages import PackageTable, open_packages
 from sheetmart.sources.downloads import download
+from sheetmart.sources.retries import Retries
 from sheetmart.sources.sites import LISTING, TIMEOUTS, LiveSites
 
 
@@ -53,7 +54,7 @@ def _run_month(arguments: argparse.Namespace) -> int:
     spark = _session(arguments)
     sources = Sources.recorded(spark, arguments.data)
     if arguments.live:
-        sites = LiveSites(dict(zip(TIMEOUTS, arguments.timeouts)))
+        sites = LiveSites(dict(zip(TIMEOUTS, arguments.timeouts)), retries=Retries(arguments.attempts))
         listings = download(sources.pages, sites, f"{arguments.out}/listing_answers", LISTING)
         sources = replace(sources, pages=refreshed_pages(sources.pages, listings), sites=sites)
     tables = [_package_table(spark, arguments, mart) for mart in MARTS if mart.name in arguments.marts]
@@ -110,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
         metavar=tuple(map(str.upper, TIMEOUTS)),
         help="seconds per live request in each stage",
     )
+    monthly.add_argument("--attempts", type=int, default=Retries.attempts, help="live requests per url at most")
     monthly.add_argument("--warehouse", help="JSON file with the settings of a SQL warehouse to publish to")
     monthly.set_defaults(command=_run_month)
     return parser

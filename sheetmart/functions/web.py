@@ -37,6 +37,11 @@ def route() -> Column:
     return F.when(succeeded(), by_type).otherwise("failed")
 
 
+def content_digest() -> Column:
+    """The SHA-256 of a successful answer's ``content``, where none counts as empty; null for any other answer."""
+    return F.when(succeeded(), F.sha2(F.coalesce("content", F.lit(b"")), 256))
+
+
 def absolute_url(site_root: Column, href: Column) -> Column:
     """The href itself if it is absolute, else the site's root followed by it."""
     return F.when(href.rlike("^https?://"), href).otherwise(F.concat(site_root, href))

@@ -34,6 +34,7 @@ from sheetmart.plans.archive.sheets import (
     unpivot_sectors,
     workbook_rates,
 )
+from sheetmart.plans.sites.backfill import warehouse_backfill
 from sheetmart.plans.sites.change_feed import read_snapshots, total_change_feed
 from sheetmart.plans.sites.discovery import anchor_links, card_links, landing_page_targets, route_responses
 from sheetmart.plans.sites.drafts import agri_draft_export, industry_draft_export, total_draft_load
@@ -41,11 +42,18 @@ from sheetmart.plans.sites.fetching import (
     download_versions,
     fetch_reports,
     fetch_uncached,
+    fetch_with_retries,
     live_site_crawl,
     recorded_site_crawl,
 )
-from sheetmart.plans.sites.loads import agri_site_load, industry_site_load, site_load_rejects, total_site_load
-from sheetmart.plans.sites.monthly import monthly_run_all
+from sheetmart.plans.sites.loads import (
+    agri_site_load,
+    industry_site_load,
+    report_yield_log,
+    site_load_rejects,
+    total_site_load,
+)
+from sheetmart.plans.sites.monthly import monthly_load_counts, monthly_run_all
 from sheetmart.plans.sites.warehouse_load import monthly_warehouse_load
 from sheetmart.plans.sites.workbooks import republished_cell_changes, workbook_cells, workbook_folder_scan
 from sheetmart.plans.staging.loading import (
@@ -53,6 +61,7 @@ from sheetmart.plans.staging.loading import (
     database_append_package,
     database_append_with_fallback,
     load_metrics,
+    overlapping_loads,
 )
 from sheetmart.plans.staging.overlaps import (
     dedup_keep_first,
@@ -76,22 +85,32 @@ from sheetmart.plans.warehouse.packages import (
     package_register,
 )
 from sheetmart.plans.warehouse.series import amount_outliers, lending_growth, mart_crosstab, series_gaps
+from sheetmart.streaming.catalog import stream_report_catalog
 from sheetmart.streaming.health import stream_fetch_health
-from sheetmart.streaming.records import stream_complete_years, stream_latest_published, stream_revision_feed
-from sheetmart.streaming.refresh import incremental_refresh
+from sheetmart.streaming.records import (
+    stream_complete_years,
+    stream_last_visited,
+    stream_latest_published,
+    stream_revision_feed,
+)
+from sheetmart.streaming.refresh import incremental_refresh, stream_site_refresh
 
 __all__ = [
     "agri_site_load",
     "industry_site_load",
     "total_site_load",
     "site_load_rejects",
+    "report_yield_log",
     "total_change_feed",
     "agri_draft_export",
     "industry_draft_export",
     "total_draft_load",
     "monthly_run_all",
     "monthly_warehouse_load",
+    "monthly_load_counts",
+    "warehouse_backfill",
     "incremental_refresh",
+    "stream_site_refresh",
     "live_site_crawl",
     "recorded_site_crawl",
     "agri_mart",
@@ -109,6 +128,7 @@ __all__ = [
     "card_links",
     "fetch_reports",
     "fetch_uncached",
+    "fetch_with_retries",
     "route_responses",
     "landing_page_targets",
     "workbook_cells",
@@ -132,6 +152,7 @@ __all__ = [
     "partial_year_rollup",
     "stale_winner_audit",
     "append_with_rejects",
+    "overlapping_loads",
     "database_append_package",
     "database_append_with_fallback",
     "load_metrics",
@@ -152,9 +173,11 @@ __all__ = [
     "mart_crosstab",
     "amount_outliers",
     "stream_latest_published",
+    "stream_last_visited",
     "stream_complete_years",
     "stream_revision_feed",
     "stream_fetch_health",
+    "stream_report_catalog",
     "approx_cell_profile",
     "approx_amount_quantiles",
     "label_spelling_clusters",

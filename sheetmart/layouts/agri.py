@@ -76,6 +76,10 @@ class AgriLayout(Layout):
     def row_keywords(self, code_lists: CodeLists) -> list[str]:
         return [ROW_KEYWORD]
 
+    def amount_columns(self, rows: DataFrame, code_lists: CodeLists) -> DataFrame:
+        columns = headers(rows.where(F.col("row_idx") < FIRST_BODY_ROW))
+        return counting_columns(columns, code_lists).select("source_id", "col_idx")
+
     def traced_readings(self, rows: DataFrame, code_lists: CodeLists) -> DataFrame:
         columns = headers(
             rows,

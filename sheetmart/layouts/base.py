@@ -38,6 +38,19 @@ class Layout(ABC):
     def row_keywords(self, code_lists: CodeLists) -> list[str]:
         """What the labels of the rows that the layout reads contain."""
 
+    @abstractmethod
+    def amount_columns(self, rows: DataFrame, code_lists: CodeLists) -> DataFrame:
+        """The ``source_id`` and ``col_idx`` of every column that holds amounts, going by the headers alone."""
+
+    def workbooks(self, rows: DataFrame, code_lists: CodeLists) -> DataFrame:
+        """Each workbook that has the layout's sheets, with its number of ``amount_columns``.
+
+        A drop in that number is the first sign that a publisher has changed the form.
+        """
+        usable = self._selected_sheets(rows).where("outcome = 'ok'").select("source_id")
+        found = usable.join(self.amount_columns(rows, code_lists), "source_id", "left")
+        return found.groupBy("source_id").agg(F.count("col_idx").alias("amount_columns"))
+
     def readings(self, rows: DataFrame, code_lists: CodeLists) -> DataFrame:
         """Every value that the layout looks up, good or bad, with an array of its ``faults``."""
         return self.traced_readings(rows, code_lists).drop("cells")
@@ -60,7 +73,7 @@ class Layout(ABC):
 
     @abstractmethod
     def traced_figures(self, facts: DataFrame) -> DataFrame:
-        """The figures, each with an ``origin`` that tells the candidate that won from its rivals."""
+        """The figures, each with an ``origin`` that tells the winner from its rivals, first by its ``visit``."""
 
     @abstractmethod
     def contributions(self, readings: DataFrame) -> DataFrame:
@@ -68,12 +81,13 @@ class Layout(ABC):
 
     def rejects(self, rows: DataFrame, readings: DataFrame, code_lists: CodeLists) -> DataFrame:
         """All that was lost: the readings' faults, and the workbooks that gave no reading at all."""
-        unread = select_sheets(rows.withColumn("mart", F.lit(self.mart.name)), [self]).join(
-            readings.select("source_id").distinct(), "source_id", "left_anti"
-        )
+        unread = self._selected_sheets(rows).join(readings.select("source_id").distinct(), "source_id", "left_anti")
         lost = whole_rejects(unread, "file", F.expr("if(outcome = 'ok', 'no_figures', outcome)"))
         return list_faults(readings).unionByName(lost)
 
+    def _selected_sheets(self, rows: DataFrame) -> DataFrame:
+        return select_sheets(rows.withColumn("mart", F.lit(self.mart.name)), [self])
+
 
 def traced_cell(contribution: Column, of: str = "") -> Column:
     """A cell's place and text, from the columns with the prefix ``of``, and what the cell adds to an amount."""

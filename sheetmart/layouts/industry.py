@@ -73,7 +73,8 @@ def _sound(readings: DataFrame) -> DataFrame:
 
 def _origin() -> Column:
     """A month comes from one cell, and a year from one spelling of a label in one report."""
-    return F.expr("struct(first_visit, label, if(period_type = 'month', struct(col_idx, row_idx), NULL) AS cell)")
+    cell = "if(period_type = 'month', struct(col_idx, row_idx), NULL)"
+    return F.expr(f"struct(first_visit AS visit, label, {cell} AS cell)")
 
 
 @dataclass(frozen=True)
@@ -98,6 +99,9 @@ class IndustryLayout(Layout):
     def row_keywords(self, code_lists: CodeLists) -> list[str]:
         return [code.match_text for code in code_lists.of(INDUSTRY.name, draft=self.exact_labels)]
 
+    def amount_columns(self, rows: DataFrame, code_lists: CodeLists) -> DataFrame:
+        return measure_columns(rows).select("source_id", "col_idx")
+
     def traced_readings(self, rows: DataFrame, code_lists: CodeLists) -> DataFrame:
         header = F.col("header")
         months = derive(measure_columns(rows), period=self.period(header), long_year=has_four_digit_year(header))

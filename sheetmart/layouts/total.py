@@ -72,6 +72,9 @@ class TotalLayout(Layout):
     def row_keywords(self, code_lists: CodeLists) -> list[str]:
         return [ALL_LOANS_RATE_KEYWORD, *(code.match_text for code in code_lists.of(TOTAL.name, self.draft_wording))]
 
+    def amount_columns(self, rows: DataFrame, code_lists: CodeLists) -> DataFrame:
+        return self.blocks(rows).selectExpr("source_id", "explode(array(national_col, foreign_col)) AS col_idx")
+
     def traced_readings(self, rows: DataFrame, code_lists: CodeLists) -> DataFrame:
         bad_values = [
             _bad_value("national", "bad_amount"),
@@ -102,7 +105,8 @@ class TotalLayout(Layout):
         return _sound(readings).select(*TOTAL.key, month, self._origin(), "source_id", "cells")
 
     def _origin(self) -> Column:
-        return F.struct("last_visit" if self.last_visit_wins else "first_visit", "col_idx").alias("origin")
+        visit = F.col("last_visit" if self.last_visit_wins else "first_visit").alias("visit")
+        return F.struct(visit, "col_idx").alias("origin")
 
     def _header_cells(self, rows: DataFrame, with_rates: DataFrame, **other_rows: Column) -> DataFrame:
         """The cells that open a block, and with a null ``period`` those that would but for a four-digit year."""

@@ -61,6 +61,5 @@ def total_change_feed(
         log.warning("No current figures; the snapshot stands.")
         return change_log.changes.read([])
     changes = change_log.check(TOTAL.conform(figures, CSV_PACKAGE_ID, load_time))
-    new, changed = changes.selectExpr("count_if(change_kind = 'new')", "count_if(change_kind = 'changed')").first()
-    log.info("Change check: %d new and %d changed figures.", new, changed)
+    log.info("Change check: %(new)d new and %(changed)d changed figures.", change_log.last_counts())
     return changes

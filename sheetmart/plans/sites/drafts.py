@@ -72,7 +72,7 @@ def total_draft_load(
 def settle(found: Harvest, run: Run, folder: str) -> DataFrame:
     """Store a harvest's rejects and return its figures, computed once."""
     figures, _ = side_by_side(
-        found.rows.sparkSession,
+        found.visits.sparkSession,
         lambda: checkpoint(found.figures()),
         lambda: append(found.rejects(), f"{folder}/rejects", run.label),
     )

@@ -12,9 +12,19 @@ from sheetmart.marts import AGRI, DEFAULT_LOAD_TIME, MARTS
 from sheetmart.operators.ordered import sliced, with_previous, with_running_sum
 from sheetmart.plans.sites.discovery import read_listing_pages
 from sheetmart.sources.charsets import page_text
-from sheetmart.sources.downloads import FileStore, download
+from sheetmart.sources.downloads import AnswerLog, FileStore, download
 from sheetmart.sources.links import landing_targets, report_links
-from sheetmart.sources.sites import FETCH_ORDER, LANDING_TARGET, LISTING, REPORT, LiveSites, RecordedSites, Sites
+from sheetmart.sources.retries import Retries
+from sheetmart.sources.sites import (
+    FETCH_ORDER,
+    LANDING_TARGET,
+    LISTING,
+    REPORT,
+    LiveSites,
+    RecordedSites,
+    ReplayedSites,
+    Sites,
+)
 from sheetmart.sources.tables import read_table
 from sheetmart.workspace import checkpoint, output_folder
 
@@ -64,19 +74,36 @@ def fetch_uncached(
     )
 
 
+def fetch_with_retries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, retries: Retries = Retries()
+) -> DataFrame:
+    """Try a retry policy on the recorded answers: every attempt at every url, and the site's pause before it.
+
+    Each url gives its answers in the order they were recorded, so the result shows which failures asking again
+    would have mended, and how long it would have taken. Nothing really waits.
+    """
+    payloads = read_table(spark, data_dir, "payloads")
+    log = AnswerLog(spark, f"{output_folder(spark, out_dir, 'fetch')}/replayed_answers")
+    answers = reduce(DataFrame.unionByName, log.request_waves(payloads, ReplayedSites(payloads, retries)))
+    pauses = retries.next_requests(answers).selectExpr("url", "attempt", "pause AS pause_seconds")
+    attempts = answers.select("url", "attempt", request_outcome().alias("outcome"), "response_id", "status")
+    return attempts.join(pauses, ["url", "attempt"], "left")
+
+
 def live_site_crawl(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sites: Sites | None = None
 ) -> DataFrame:
     """Fetch the listing pages from the live sites, then their reports, then the files behind landing pages.
 
-    Every answer and failure is stored; the result says how each request of each ``stage`` ended. Where a
-    listing page gives no answer, the links of its stored copy are tried.
+    Failures that may pass are tried again, and every attempt is stored; the result says how each url of each
+    ``stage`` ended. Where a listing page gives no answer, the links of its stored copy are tried.
     """
     folder = f"{output_folder(spark, out_dir, 'crawl')}/answers"
-    stored, sites = read_table(spark, data_dir, "listing_pages"), sites or LiveSites()
+    stored, sites = read_table(spark, data_dir, "listing_pages"), sites or LiveSites(retries=Retries())
     listings = download(stored, sites, folder, LISTING)
     reports = download(report_links(refreshed_pages(stored, listings), MARTS), sites, folder)
-    targets = landing_targets(reports.where(route() == "page"), "url").selectExpr("target_url AS url")
+    landings = reports.where(route() == "page")
+    targets = landing_targets(landings, "url", sites.pages_as_sent).selectExpr("target_url AS url")
     files = download(targets.join(reports.select("url"), "url", "left_anti"), sites, folder, LANDING_TARGET)
     stages = {LISTING: listings, REPORT: reports, LANDING_TARGET: files}
     summaries = (_summaries(answers).select(F.lit(stage).alias("stage"), "*") for stage, answers in stages.items())

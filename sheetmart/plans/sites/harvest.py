@@ -9,15 +9,14 @@ from sheetmart.functions.web import request_outcome, route, succeeded
 from sheetmart.layouts.base import Layout
 from sheetmart.marts import Mart
 from sheetmart.operators.quarantine import whole_rejects
-from sheetmart.operators.skew import by_shuffle
+from sheetmart.operators.skew import by_shuffle, splittable
 from sheetmart.plans.sites.discovery import read_listing_pages
-from sheetmart.sinks.stored import append
 from sheetmart.sources.codes import CodeLists, read_code_lists
+from sheetmart.sources.decoded import DecodedStore
 from sheetmart.sources.downloads import FileStore, download
 from sheetmart.sources.links import LINK_RULES, landing_targets, report_links
 from sheetmart.sources.sites import LANDING_TARGET, REPORT, RecordedSites, Sites
-from sheetmart.sources.tables import read_table, spread
-from sheetmart.sources.workbooks import decode_workbooks
+from sheetmart.sources.tables import read_table
 from sheetmart.workspace import checkpoint
 
 
@@ -34,44 +33,79 @@ class Sources:
         return cls(read_listing_pages(spark, data_dir), sites, read_code_lists(spark, data_dir))
 
 
-@dataclass(frozen=True)
 class Harvest:
-    """What a mart's links yielded. A file is known by its url, which serves as its ``source_id``.
+    """What a mart's links yielded. A file is known by the digest of its bytes, which serves as its ``source_id``.
 
-    ``visits`` has one row per publisher and linked url, ``resolved`` one per url with the ``source_id`` that
-    it leads to or the ``problem`` why it does not, and ``rows`` the decoded files.
+    ``visits`` has one row per publisher and linked url, and ``resolved`` one per url, with the ``file_url`` and
+    ``source_id`` that it leads to or the ``problem`` why it does not. The ``decoded`` files are read at once.
     """
 
-    layout: Layout
-    code_lists: CodeLists
-    pages: DataFrame
-    visits: DataFrame
-    resolved: DataFrame
-    rows: DataFrame
-    readings: DataFrame
+    def __init__(self, layout: Layout, sources: Sources, visits: DataFrame, resolved: DataFrame, decoded: DataFrame):
+        self.layout = layout
+        self.visits = visits
+        self._pages, self._code_lists = sources.pages, sources.code_lists
+        self._resolved = resolved
+        self._visited = visited_files(visits, resolved)
+        self._rows = as_unowned(decoded.withColumnRenamed("sha256", "source_id"))
+        self._readings = checkpoint(layout.readings(self._rows, self._code_lists))
 
     def figures(self) -> DataFrame:
-        facts = self.layout.facts(self.readings, self.code_lists).drop("publisher_id")
-        return self.layout.figures(facts.join(by_shuffle(visited_files(self.visits, self.resolved)), "source_id"))
+        return self.layout.figures(self._visited_facts())
 
     def rejects(self) -> DataFrame:
-        """Lost pages, dead links, unreadable files and bad values, each under every publisher that it costs data."""
-        dead = self.visits.join(self.resolved.where("problem IS NOT NULL"), "url")
-        unreadable = whole_rejects(self.rows.where("error IS NOT NULL"), "file", F.lit("unreadable"), F.col("error"))
-        in_files = self.layout.rejects(self.rows.where("error IS NULL"), self.readings, self.code_lists)
-        owners = visited_files(self.visits, self.resolved).select("source_id", "publisher_id").distinct()
+        """Lost pages, dead links, unreadable files and bad values, each under every publisher that it costs data.
+
+        A reject's ``source_id`` is the url of its page or file.
+        """
+        dead = self.visits.join(self._resolved.where("problem IS NOT NULL"), "url")
+        unreadable = whole_rejects(self._rows.where("error IS NOT NULL"), "file", F.lit("unreadable"), F.col("error"))
+        in_files = self.layout.rejects(self._rows.where("error IS NULL"), self._readings, self._code_lists)
+        owners = self._visited.select("source_id", "file_url", "publisher_id").distinct()
+        owned = in_files.unionByName(unreadable).drop("publisher_id").join(owners, "source_id")
         return (
-            page_rejects(self.pages)
-            .unionByName(whole_rejects(dead, "link", F.col("problem"), F.col("url")))
-            .unionByName(in_files.unionByName(unreadable).drop("publisher_id").join(owners, "source_id"))
+            page_rejects(self._pages)
+            .unionByName(whole_rejects(_by_url(dead), "link", F.col("problem"), F.col("url")))
+            .unionByName(_by_url(owned))
         )
 
+    def workbooks(self) -> DataFrame:
+        """Per publisher and linked url that leads to a workbook with the right sheets, its ``amount_columns``."""
+        found = self._visited.join(splittable(self.layout.workbooks(self._rows, self._code_lists)), "source_id")
+        return found.selectExpr("publisher_id", "url", "source_id AS sha256", "amount_columns")
+
+    def yields(self) -> DataFrame:
+        """``workbooks`` per link, with its ``facts``, their ``months``, and how many are ``published`` as figures.
+
+        Of repeated links to a report, the one that is visited first gets the credit for what is published.
+        """
+        link = ["listing_id", "link_pos"]
+        read = self._facts().groupBy("source_id").agg(
+            F.count("*").alias("facts"), F.count_distinct("period").alias("months")
+        )
+        files = self.layout.workbooks(self._rows, self._code_lists).join(read, "source_id", "left")
+        winners = self.layout.traced_figures(self._visited_facts()).where("period_type = 'month'")
+        won = winners.select("origin.visit.*").groupBy(*link).agg(F.count("*").alias("published"))
+        return (
+            report_links(self._pages, [self.layout.mart])
+            .join(self._resolved.where("problem IS NULL"), "url")
+            .join(splittable(files), "source_id")
+            .join(won, link, "left")
+            .select("mart", *link, "publisher_id", "url", "amount_columns", "facts", "months", "published")
+            .fillna(0)
+        )
+
+    def _facts(self) -> DataFrame:
+        return self.layout.facts(self._readings, self._code_lists).drop("publisher_id")
+
+    def _visited_facts(self) -> DataFrame:
+        return self._facts().join(by_shuffle(self._visited), "source_id")
+
 
 def harvest(layout: Layout, sources: Sources, folder: str, store: FileStore | None = None) -> Harvest:
     """Fetch and read a mart's reports, through a file ``store`` if one is given.
 
-    Answers and decoded rows are kept in the folder, so that losing an executor repeats neither a download
-    nor the decoding. A url is fetched and decoded once, however often it is linked.
+    Answers and decoded rows are kept in the folder, so that losing an executor repeats neither a download nor the
+    decoding. A url is fetched once, however often it is linked, and only bytes that are new to the folder are decoded.
     """
 
     def fetch(urls: DataFrame, stage: str) -> DataFrame:
@@ -83,16 +117,15 @@ def harvest(layout: Layout, sources: Sources, folder: str, store: FileStore | No
     answers = fetch(visits, REPORT)
     if LINK_RULES[layout.mart.name].follows_landing_pages:
         direct = answers.where(route() == "workbook")
-        targets = checkpoint(landing_targets(answers.where(route() == "page"), "url"))
+        targets = checkpoint(landing_targets(answers.where(route() == "page"), "url", sources.sites.pages_as_sent))
         behind = targets.selectExpr("target_url AS url").join(direct.select("url"), "url", "left_anti")
         files = direct.unionByName(fetch(behind, LANDING_TARGET))
-        resolved = follow_landing_pages(answers.join(targets, "url", "left"), files)
+        resolved = follow_landing_pages(answers.join(targets, "url", "left"), files, "sha256")
     else:
-        files, resolved = answers, take_as_files(answers)
-    contents = spread(files.where(succeeded()).selectExpr("url AS source_id", "content"), "source_id")
-    rows = as_unowned(append(decode_workbooks(contents, layout.sheets), f"{folder}/sheet_rows"))
-    readings = checkpoint(layout.readings(rows, sources.code_lists))
-    return Harvest(layout, sources.code_lists, sources.pages, visits, resolved, rows, readings)
+        files, resolved = answers, take_as_files(answers, "sha256")
+    arrived = files.where(succeeded())
+    decoded = DecodedStore(visits.sparkSession, f"{folder}/decoded", layout.sheets).rows_of(arrived, arrived)
+    return Harvest(layout, sources, visits, resolved, decoded)
 
 
 def page_rejects(pages: DataFrame) -> DataFrame:
@@ -126,22 +159,32 @@ def visited_files(visits: DataFrame, resolved: DataFrame) -> DataFrame:
     return visits.join(resolved.where("problem IS NULL"), "url")
 
 
-def take_as_files(answers: DataFrame) -> DataFrame:
-    """Resolve each url to its own answer, whatever the content type."""
-    problem = F.nullif(request_outcome(), F.lit("ok"))
-    return answers.select("url", F.col("url").alias("source_id"), problem.alias("problem"))
+def resolve(mart: Mart, answers: DataFrame, files: DataFrame, file_id: str) -> DataFrame:
+    """Resolve urls as the mart does, where the ``files`` behind any landing pages are already at hand."""
+    by_content_type = LINK_RULES[mart.name].follows_landing_pages
+    return follow_landing_pages(answers, files, file_id) if by_content_type else take_as_files(answers, file_id)
+
 
+def take_as_files(answers: DataFrame, file_id: str) -> DataFrame:
+    """Resolve each url to its own answer, whatever the content type. The SQL ``file_id`` gives the ``source_id``."""
+    problem = F.nullif(request_outcome(), F.lit("ok")).alias("problem")
+    return answers.select("url", F.col("url").alias("file_url"), F.expr(file_id).alias("source_id"), problem)
 
-def follow_landing_pages(answers: DataFrame, files: DataFrame) -> DataFrame:
+
+def follow_landing_pages(answers: DataFrame, files: DataFrame, file_id: str) -> DataFrame:
     """Resolve each url by its content type: a workbook to itself, a page to its ``target_url`` among the files."""
     routed = answers.select("url", "target_url", route().alias("route"), request_outcome().alias("outcome")).withColumn(
-        "source_id", F.expr("coalesce(target_url, url)")
+        "file_url", F.expr("coalesce(target_url, url)")
     )
-    available = files.where(succeeded()).selectExpr("url AS source_id", "true AS available")
+    available = files.where(succeeded()).selectExpr("url AS file_url", f"{file_id} AS source_id")
     problem = """
         CASE WHEN route = 'failed' THEN outcome
              WHEN route = 'skip' THEN 'not_a_workbook'
              WHEN route = 'page' AND target_url IS NULL THEN 'no_workbook_link'
-             WHEN available IS NULL THEN 'target_failed' END AS problem
+             WHEN source_id IS NULL THEN 'target_failed' END AS problem
     """
-    return routed.join(available, "source_id", "left").selectExpr("url", "source_id", problem)
+    return routed.join(available, "file_url", "left").selectExpr("url", "file_url", "source_id", problem)
+
+
+def _by_url(files: DataFrame) -> DataFrame:
+    return files.drop("source_id").withColumnRenamed("file_url", "source_id")

@@ -5,6 +5,7 @@ Each publishes to the data folder's package table, continued in the output folde
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
@@ -13,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmart.concurrency import side_by_side
+from sheetmart.functions.literals import wall_clock
 from sheetmart.layouts.base import Layout
 from sheetmart.layouts.presets import AGRI_LAYOUT, INDUSTRY_LAYOUT, LAYOUTS, TOTAL_LAYOUT
 from sheetmart.marts import DEFAULT_LOAD_TIME
-from sheetmart.plans.sites.harvest import Sources, harvest
+from sheetmart.plans.sites.harvest import Harvest, Sources, harvest
 from sheetmart.sinks.packages import Delivery, PackageTable, Run, open_packages
-from sheetmart.sinks.stored import StoredTable, append
+from sheetmart.sinks.stored import CountedTable, append
 from sheetmart.sources.downloads import FileStore
 from sheetmart.sources.links import LINK_RULES
 from sheetmart.workspace import output_folder
@@ -28,10 +30,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadReport:
+    """What a load has stored. ``workbooks`` had the right sheets, and count once per publisher and url."""
+
     package_id: int | None
     links: int
     loaded: int
     refused: int
+    workbooks: int
+    amount_columns: int
+    rejects: int
 
 
 def agri_site_load(
@@ -81,6 +88,24 @@ def site_load_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
     return reduce(DataFrame.unionByName, side_by_side(spark, *(partial(rejects, layout) for layout in LAYOUTS)))
 
 
+def report_yield_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_time: datetime = DEFAULT_LOAD_TIME
+) -> DataFrame:
+    """Log what every linked workbook yields the three loads: amount columns, facts, months and published figures.
+
+    Nothing is published. Each load time adds its rows to the mart's log table, and those are returned.
+    """
+    folder, sources = output_folder(spark, out_dir, "dry-run"), Sources.recorded(spark, data_dir)
+
+    def logged(layout: Layout) -> DataFrame:
+        found = harvest(layout, sources, f"{folder}/{layout.mart.name}/dry_run")
+        stamped = found.yields().withColumn("load_date", wall_clock(load_time))
+        return append(stamped, f"{folder}/{layout.mart.name}/yield_log", Run.of("yield", load_time).label)
+
+    logs = side_by_side(spark, *(partial(logged, layout) for layout in LAYOUTS))
+    return reduce(DataFrame.unionByName, logs).drop("load_date")
+
+
 def load_recorded_sites(
     layout: Layout, spark: SparkSession, data_dir: str, folder: str, load_time: datetime, table: PackageTable | None
 ) -> DataFrame:
@@ -93,24 +118,45 @@ def load_recorded_sites(
 def load_from_sites(layout: Layout, sources: Sources, table: PackageTable, run: Run, folder: str) -> LoadReport:
     """Publish what the sites say today as the table's next package.
 
-    The folder receives the links, the answers, the decoded sheets, the rejects and the refused rows. Where the
-    mart's reports are cached for the day, a second attempt downloads only what failed. Once any of the package is
-    stored, a second attempt asks no site: it finishes that package and reports what is stored.
+    The folder receives the answers and the decoded sheets, beside all that ``load_harvest`` keeps. Where the
+    mart's reports are cached for the day, a second attempt downloads only what failed.
     """
     spark = sources.pages.sparkSession
+    cached = LINK_RULES[layout.mart.name].cached_for_the_day
+    store = FileStore(spark, f"{folder}/files", run.load_time.date()) if cached else None
+    return load_harvest(spark, lambda: harvest(layout, sources, folder, store), table, run, folder)
+
+
+def load_harvest(
+    spark: SparkSession, gather: Callable[[], Harvest], table: PackageTable, run: Run, folder: str
+) -> LoadReport:
+    """Publish what ``gather`` finds, and keep the links, the workbooks, the rejects and the refused rows in the folder.
+
+    Once any of the package is stored, a second attempt gathers nothing and only finishes that package. The counts
+    come from the writes themselves, so they are those of what is stored, then as before.
+    """
     delivery = Delivery(spark, table, run, folder)
-    links = StoredTable(spark, f"{folder}/links", "publisher_id bigint, url string, visits bigint")
+    links = CountedTable(spark, f"{folder}/links", links=F.sum("visits"))
+    workbooks = CountedTable(spark, f"{folder}/workbooks", amount_columns=F.sum("amount_columns"))
+    rejects = CountedTable(spark, f"{folder}/rejects")
     published = delivery.resume()
     if published is None:
-        cached = LINK_RULES[layout.mart.name].cached_for_the_day
-        store = FileStore(spark, f"{folder}/files", run.load_time.date()) if cached else None
-        found = harvest(layout, sources, folder, store)
+        found = gather()
         published = delivery.start(
             found.figures(),
             lambda: links.write(found.visits.select("publisher_id", "url", "visits"), run.label),
-            lambda: append(found.rejects(), f"{folder}/rejects", run.label),
+            lambda: workbooks.write(found.workbooks().withColumn("load_date", wall_clock(run.load_time)), run.label),
+            lambda: rejects.write(found.rejects(), run.label),
         )
-    link_count = links.read_labels(run.label).agg(F.sum("visits")).first()[0] or 0
-    report = LoadReport(published.package_id, link_count, published.loaded, published.refused)
-    log.info("Loaded mart %s from the sites: %s", layout.mart.name, report)
+    read = workbooks.counts(run.label)
+    report = LoadReport(
+        published.package_id,
+        links=links.counts(run.label)["links"],
+        loaded=published.loaded,
+        refused=published.refused,
+        workbooks=read["rows"],
+        amount_columns=read["amount_columns"],
+        rejects=rejects.counts(run.label)["rows"],
+    )
+    log.info("Loaded mart %s from the sites: %s", table.mart.name, report)
     return report

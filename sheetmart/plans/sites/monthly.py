@@ -1,8 +1,8 @@
 """The monthly entry point: all three loads, independent of each other and safe to start again."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, astuple, dataclass
 from datetime import datetime
 from functools import partial, reduce
 
@@ -22,7 +22,8 @@ from sheetmart.workspace import output_folder
 log = logging.getLogger(__name__)
 
 _OUTCOME_SCHEMA = (
-    "mart string, status string, package_id bigint, links bigint, loaded bigint, refused bigint, error string"
+    "mart string, status string, package_id bigint, links bigint, loaded bigint, refused bigint, workbooks bigint, "
+    "amount_columns bigint, rejects bigint, error string"
 )
 
 
@@ -36,6 +37,9 @@ class Outcome:
     links: int | None = None
     loaded: int | None = None
     refused: int | None = None
+    workbooks: int | None = None
+    amount_columns: int | None = None
+    rejects: int | None = None
     error: str | None = None
 
 
@@ -44,12 +48,18 @@ def run_log(spark: SparkSession, folder: str, mart: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/{mart}/run_log", f"{_OUTCOME_SCHEMA}, load_date timestamp_ntz")
 
 
-def run_month(sources: Sources, tables: Sequence[PackageTable], load_time: datetime, folder: str) -> list[Outcome]:
-    """Load each table's mart from the sites. A load that fails is logged and stops no other.
+def run_month(
+    sources: Sources,
+    tables: Sequence[PackageTable],
+    load_time: datetime,
+    folder: str,
+    prepare: Callable[[PackageTable], None] | None = None,
+) -> list[Outcome]:
+    """Load each table's mart from the sites. A load that fails, even to ``prepare``, is logged and stops no other.
 
     The load time identifies the run: started again with the same one, it does only the unfinished loads.
     """
-    loads = (partial(_attempt, sources, table, Run.of("sites", load_time), folder) for table in tables)
+    loads = (partial(_attempt, sources, table, Run.of("sites", load_time), folder, prepare) for table in tables)
     return side_by_side(sources.pages.sparkSession, *loads)
 
 
@@ -87,15 +97,33 @@ def monthly_run_all(
     )
 
 
-def _attempt(sources: Sources, table: PackageTable, run: Run, folder: str) -> Outcome:
+def monthly_load_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_time: datetime = DEFAULT_LOAD_TIME
+) -> DataFrame:
+    """Run the month, and return the run log's counts for every package that the output folder has published.
+
+    Beside earlier months, a fall in ``amount_columns`` or a rise in ``rejects`` shows a changed form or site.
+    """
+    folder = output_folder(spark, out_dir, "monthly")
+    tables = [open_packages(spark, data_dir, mart, f"{folder}/{mart.name}") for mart in MARTS]
+    raise_failures(run_month(Sources.recorded(spark, data_dir), tables, load_time, folder))
+    attempts = reduce(DataFrame.unionByName, (run_log(spark, folder, mart.name).read() for mart in MARTS))
+    return attempts.where("status = 'published'").drop("status", "error")
+
+
+def _attempt(
+    sources: Sources, table: PackageTable, run: Run, folder: str, prepare: Callable[[PackageTable], None] | None
+) -> Outcome:
     spark, mart = sources.pages.sparkSession, table.mart.name
     attempts = run_log(spark, folder, mart)
     finished = f"{run.label}.published"
     try:
         if attempts.find(finished):
             return Outcome(mart, "already_published", table.package_of(run))
+        if prepare:
+            prepare(table)
         report = load_from_sites(layout_of(table.mart), sources, table, run, f"{folder}/{mart}")
-        outcome = Outcome(mart, "published" if report.loaded else "empty", *astuple(report))
+        outcome = Outcome(mart, "published" if report.loaded else "empty", **asdict(report))
     except Exception as failure:
         log.exception("The load of mart %s failed.", mart)
         outcome = Outcome(mart, "empty" if isinstance(failure, EmptyLoadError) else "failed", error=str(failure))

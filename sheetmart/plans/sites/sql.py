@@ -21,3 +21,21 @@ SELECT url, version, first(response_id ORDER BY fetched_at, response_id) AS firs
        min(fetched_at) AS first_seen, max(fetched_at) AS last_seen, count(*) AS fetch_count,
        min(octet_length(content)) AS size_bytes, min(sha256(content)) AS sha256
 FROM numbered GROUP BY url, version"""
+
+RETRIED_FETCHES = """
+WITH recorded AS (
+    SELECT url, site_root, response_id, status, count(*) OVER (PARTITION BY url) AS turns,
+           row_number() OVER (PARTITION BY url ORDER BY fetched_at, response_id) AS turn,
+           coalesce(status IN (408, 425, 429, 500, 502, 503, 504), true) AS transient
+    FROM payloads),
+attempts AS (
+    FROM recorded JOIN (VALUES (1), (2), (3)) numbers(attempt) ON turn = least(attempt, turns)
+    QUALIFY attempt <= coalesce(min(attempt) FILTER (NOT transient) OVER (PARTITION BY url), 3)),
+pauses AS (
+    SELECT url, attempt + 1 AS attempt,
+           0.5 * 2 ** (attempt - 1) * (1 + avg(transient::int) OVER (PARTITION BY site_root, attempt)) AS pause_seconds
+    FROM attempts)
+SELECT url, attempt,
+       CASE WHEN status < 400 THEN 'ok' WHEN status >= 400 THEN 'http_error' ELSE 'no_answer' END AS outcome,
+       response_id, status, pause_seconds
+FROM attempts LEFT JOIN pauses USING (url, attempt)"""

@@ -30,24 +30,25 @@ def monthly_warehouse_load(
     ``table_names`` maps marts to tables. One that is missing is created to refuse new amounts of zero or less,
     and one that is empty first receives the data folder's packages. Without a ``database``, a SQLite file in the
     output folder serves. Started again with the same folder and load time, the job stores nothing twice.
+    A mart that fails, even at taking over its table, is logged and raised once the other two have loaded.
     """
     folder = output_folder(spark, out_dir, "warehouse")
     database = database or Database.sqlite(folder)
 
-    def take_over(mart: Mart) -> SqlPackageTable:
-        earlier = mart.without_nan(read_table(spark, data_dir, mart.table))
-        highest = earlier.agg(F.max("package_id")).first()[0] or 0
-        table = SqlPackageTable(spark, mart, database, (table_names or {}).get(mart.name, mart.table), highest)
-        table.create(f"CHECK ({mart.amount_column} > 0 OR package_id <= {highest:d})")
-        table.rows.take_over(earlier)
-        return table
+    def open_table(mart: Mart) -> SqlPackageTable:
+        highest = read_table(spark, data_dir, mart.table).agg(F.max("package_id")).first()[0] or 0
+        return SqlPackageTable(spark, mart, database, (table_names or {}).get(mart.name, mart.table), highest)
+
+    def take_over(table: SqlPackageTable) -> None:
+        table.create(f"CHECK ({table.mart.amount_column} > 0 OR package_id <= {table.taken_over:d})")
+        table.rows.take_over(table.mart.without_nan(read_table(spark, data_dir, table.mart.table)))
 
     def sent_to(table: SqlPackageTable, package_id: int | None) -> DataFrame:
         refused = Delivery(spark, table, Run.of("sites", load_time), f"{folder}/{table.mart.name}").refused_by_table()
         rows = table.read_package(package_id).unionByName(refused, allowMissingColumns=True)
         return table.mart.as_figures(rows, "if(reason IS NULL, 'loaded', 'refused') AS outcome", "reason AS message")
 
-    tables = side_by_side(spark, *(partial(take_over, mart) for mart in MARTS))
-    outcomes = run_month(Sources.recorded(spark, data_dir), tables, load_time, folder)
+    tables = side_by_side(spark, *(partial(open_table, mart) for mart in MARTS))
+    outcomes = run_month(Sources.recorded(spark, data_dir), tables, load_time, folder, prepare=take_over)
     raise_failures(outcomes)
     return reduce(DataFrame.unionByName, map(sent_to, tables, (outcome.package_id for outcome in outcomes)))

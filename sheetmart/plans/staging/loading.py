@@ -1,6 +1,8 @@
 """Loading staged records into the marts, and accounting for every one of them."""
 
 import logging
+import uuid
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial, reduce
 
@@ -11,11 +13,11 @@ from sheetmart.concurrency import side_by_side
 from sheetmart.functions.literals import lookup
 from sheetmart.functions.numbers import finite_or_null, nan_to_null
 from sheetmart.marts import DEFAULT_LOAD_TIME, INDUSTRY, MARTS, TOTAL, Mart
-from sheetmart.operators.precedence import keep_first
+from sheetmart.operators.precedence import keep_first, keep_last
 from sheetmart.operators.skew import by_shuffle
 from sheetmart.plans.staging.records import FIGURE, VISIT_ORDER, is_usable, read_records
 from sheetmart.sinks.database import Database, SqlPackageTable, SqlTable
-from sheetmart.sinks.packages import MAX_DESCRIPTION_LENGTH, Run, open_packages, refusal_reason
+from sheetmart.sinks.packages import MAX_DESCRIPTION_LENGTH, Run, open_packages, publish, refusal_reason
 from sheetmart.sinks.stored import append
 from sheetmart.sources.codes import CodeLists, read_code_lists
 from sheetmart.sources.tables import read_table
@@ -66,8 +68,9 @@ def append_with_rejects(
     def load(mart: Mart) -> DataFrame:
         valid = checked.where((F.col("mart") == mart.name) & F.col("reason").isNull())
         table = open_packages(spark, data_dir, mart, f"{folder}/{mart.name}", lineage="record_id bigint")
-        package_id = table.package_of(run) or table.next_package_id()
-        if not valid.isEmpty():
+        package_id = table.package_of(run)
+        if package_id is None and not valid.isEmpty():
+            package_id = table.claim(run)
             table.append(mart.conform(valid, package_id, load_time, "record_id"), package_id, run)
         return table.read_package(package_id).withColumn("mart", F.lit(mart.name))
 
@@ -79,6 +82,28 @@ def append_with_rejects(
     return fates.selectExpr("record_id", "mart", "reason IS NULL AS loaded", "reason", "package_id", "load_date")
 
 
+def overlapping_loads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, load_time: datetime = DEFAULT_LOAD_TIME
+) -> DataFrame:
+    """Publish the staged economy-wide records under both precedence rules at once, as two packages of one sandbox.
+
+    The loads know nothing of each other, and either may get the lower number. Returned are both packages as stored,
+    by ``precedence``, with the ``next_package_id`` after them.
+    """
+    folder = f"{output_folder(spark, out_dir, 'append')}/precedence_sandbox"
+    candidates = _total_candidates(read_records(spark, data_dir))
+
+    def load(precedence: str, keep: Callable[..., DataFrame]) -> DataFrame:
+        table = open_packages(spark, data_dir, TOTAL, folder)
+        published = publish(keep(candidates, TOTAL.key, VISIT_ORDER), table, Run.of(precedence, load_time), folder)
+        return table.read_package(published.package_id).withColumn("precedence", F.lit(precedence))
+
+    packages = side_by_side(spark, partial(load, "first_visited", keep_first), partial(load, "last_visited", keep_last))
+    following = F.lit(open_packages(spark, data_dir, TOTAL, folder).next_package_id()).cast("bigint")
+    both = reduce(DataFrame.unionByName, packages)
+    return both.select("precedence", *TOTAL.key, *TOTAL.values, following.alias("next_package_id"))
+
+
 def database_append_package(
     spark: SparkSession,
     data_dir: str,
@@ -99,16 +124,11 @@ def database_append_package(
     def take_over() -> None:
         table.rows.take_over(TOTAL.without_nan(read_table(spark, data_dir, TOTAL.table)))
 
-    candidates = (
-        read_records(spark, data_dir)
-        .where((F.col("mart") == TOTAL.name) & F.col("type").isin(*TOTAL_TYPES) & is_usable())
-        .where("type_description IS NOT NULL")
-        .select(*TOTAL.key, *VISIT_ORDER, "type_description", "amount", finite_or_null(F.col("rate")).alias("rate"))
-    )
+    candidates = _total_candidates(read_records(spark, data_dir))
     figures, _ = side_by_side(spark, lambda: checkpoint(keep_first(candidates, TOTAL.key, VISIT_ORDER)), take_over)
     if figures.isEmpty():
         return table.read_package(None)
-    package_id = table.next_package_id()
+    package_id = table.claim(Run(load_time, uuid.uuid4().hex))
     table.rows.append_all(TOTAL.conform(figures, package_id, load_time))
     return table.read_package(package_id)
 
@@ -163,3 +183,11 @@ def count_deliveries(records: DataFrame, late_after_hours: int = 168) -> DataFra
         "late": "count_if(late)",
     }
     return once.groupBy("publisher_id", "mart").agg(*(F.expr(count).alias(name) for name, count in counts.items()))
+
+
+def _total_candidates(records: DataFrame) -> DataFrame:
+    return (
+        records.where((F.col("mart") == TOTAL.name) & F.col("type").isin(*TOTAL_TYPES) & is_usable())
+        .where("type_description IS NOT NULL")
+        .select(*TOTAL.key, *VISIT_ORDER, "type_description", "amount", finite_or_null(F.col("rate")).alias("rate"))
+    )

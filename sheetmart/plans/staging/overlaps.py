@@ -1,6 +1,6 @@
 """Reports that overlap: which record wins a figure, and what that choice hides."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sheetmart.functions.numbers import differs, nan_to_null
@@ -10,6 +10,8 @@ from sheetmart.operators.skew import with_group_totals
 from sheetmart.plans.staging.records import FIGURE, VISIT_ORDER, is_usable, publication_order, read_records, usable_once
 from sheetmart.workspace import checkpoint
 
+CONTENDER = [*FIGURE, *VISIT_ORDER, "type_description", "amount", "rate"]
+
 _WINNER = ("record_id", "source_id", "type_description", "amount", "rate")
 
 
@@ -39,13 +41,20 @@ def first_visited(records: DataFrame) -> DataFrame:
 
 
 def last_visited(records: DataFrame) -> DataFrame:
+    return with_displaced(last_two(records.where(is_usable()).select(CONTENDER)))
+
+
+def last_two(contenders: DataFrame) -> DataFrame:
     """Spark applies the limit before the shuffle too, so a task sends at most two records per figure."""
-    latest_first = Window.partitionBy(*FIGURE).orderBy(*map(F.desc, VISIT_ORDER))
+    placed = contenders.distinct().withColumn("place", F.row_number().over(_latest_first()))
+    return placed.where("place <= 2").drop("place")
+
+
+def with_displaced(finalists: DataFrame) -> DataFrame:
+    """From ``last_two``, each figure's winner with the amount of the other."""
     return (
-        _contenders(records)
-        .withColumn("place", F.row_number().over(latest_first))
-        .where("place <= 2")
-        .withColumn("displaced_amount", F.lead("amount").over(latest_first))
+        finalists.withColumn("place", F.row_number().over(_latest_first()))
+        .withColumns({"displaced_amount": F.lead("amount").over(_latest_first()), "rate": nan_to_null("rate")})
         .where("place = 1")
         .select(*FIGURE, *_WINNER, "displaced_amount")
     )
@@ -95,3 +104,7 @@ def group_reports(records: DataFrame) -> DataFrame:
 
 def _contenders(records: DataFrame) -> DataFrame:
     return usable_once(records, "type_description", nan_to_null("rate").alias("rate"))
+
+
+def _latest_first() -> WindowSpec:
+    return Window.partitionBy(*FIGURE).orderBy(*map(F.desc, VISIT_ORDER))

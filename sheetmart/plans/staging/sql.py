@@ -97,6 +97,16 @@ SELECT publisher_id, {_LOAD_TIME} AS load_date,
 FROM usable WHERE mart = 'total' AND type BETWEEN 1 AND 9 AND type_description IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY {_FIGURE} ORDER BY {_VISIT_ORDER}) = 1"""
 
+OVERLAPPING_LOADS = f"""WITH {USABLE_RECORDS},
+candidates AS (FROM usable WHERE mart = 'total' AND type BETWEEN 1 AND 9 AND type_description IS NOT NULL),
+winners AS (
+    FROM candidates, (VALUES ('first_visited'), ('last_visited')) rules(precedence)
+    WINDOW visits AS (PARTITION BY precedence, {_FIGURE} ORDER BY {_VISIT_ORDER})
+    QUALIFY if(precedence = 'first_visited', lag(record_id) OVER visits, lead(record_id) OVER visits) IS NULL)
+SELECT precedence, publisher_id, period, type, amount AS issued_month_kzt, {sql.finite("rate")} AS rate_percentage,
+       (SELECT coalesce(max(package_id), 0) + 3 FROM total_packages) AS next_package_id
+FROM winners WHERE period = last_day(period) AND length(type_description) <= 200"""
+
 LOAD_METRICS = """
 WITH marked AS (
     SELECT *, coalesce(type IS NOT NULL AND period IS NOT NULL AND isfinite(amount), false) AS usable

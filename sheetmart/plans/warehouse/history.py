@@ -11,7 +11,8 @@ from sheetmart.operators.changes import any_differs
 from sheetmart.operators.precedence import keep_last
 from sheetmart.plans.warehouse.figures import FIGURE, read_figures, read_packages
 from sheetmart.sinks.change_log import ChangeLog
-from sheetmart.sinks.stored import ServingTable, StoredTable, append, stash
+from sheetmart.sinks.serving import ServingTable
+from sheetmart.sinks.stored import StoredTable, append, stash
 from sheetmart.workspace import output_folder
 
 

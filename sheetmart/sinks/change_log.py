@@ -1,17 +1,21 @@
 """The change check: report what is new or revised since the last snapshot, then replace that snapshot."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetmart.marts import Mart
 from sheetmart.operators.changes import change_set
+from sheetmart.sinks.bucketed import BucketedTable
 from sheetmart.sinks.formats import PARQUET, FileFormat
-from sheetmart.sinks.stored import StoredTable
+from sheetmart.sinks.stored import CountedTable, stash_counted
 
 
 class ChangeLog:
     """Change sets and snapshots of one mart. ``initial`` stands in until the first snapshot is saved.
 
-    With ``nulls_differ``, a row without a rate is reported as changed by every check.
+    Change sets are written in ``file_format``, and count their ``new`` and ``changed`` rows. Snapshots are bucketed
+    by the mart's key, so a check shuffles only the current rows. The buckets double whenever they would hold more
+    than ``rows_per_bucket``. With ``nulls_differ``, a row without a rate is reported as changed by every check.
     """
 
     def __init__(
@@ -22,12 +26,16 @@ class ChangeLog:
         file_format: FileFormat = PARQUET,
         initial: DataFrame | None = None,
         nulls_differ: bool = False,
+        rows_per_bucket: int = 1_000_000,
     ):
         self._mart = mart
         self._initial = initial
         self._nulls_differ = nulls_differ
-        self.changes = StoredTable(spark, f"{folder}/changes", f"{mart.schema}, change_kind string", file_format)
-        self.snapshots = StoredTable(spark, f"{folder}/snapshots", mart.schema, file_format)
+        self._rows_per_bucket = rows_per_bucket
+        kinds = {kind: F.count_if(F.col("change_kind") == kind) for kind in ("new", "changed")}
+        schema = f"{mart.schema}, change_kind string"
+        self.changes = CountedTable(spark, f"{folder}/changes", schema, file_format, **kinds)
+        self.snapshots = BucketedTable(spark, f"{folder}/snapshots", mart.schema, mart.key)
 
     def snapshot(self) -> DataFrame:
         """The newest snapshot that was saved completely."""
@@ -44,16 +52,37 @@ class ChangeLog:
         done = self._finished_runs()
         run = run or f"check-{len(done) + 1}"
         if run in done:
-            return self.changes.read([self.changes.find(run)])
-        previous = self.snapshot()
-        found = change_set(current, previous, self._mart.key, self._mart.values, self._nulls_differ)
+            return self.changes.read_labels(run)
+        previous, (n_rows, n_buckets) = self.snapshot(), self._snapshot_size()
+        alike = self.snapshots.in_buckets(current, n_buckets) if n_buckets else current
+        found = change_set(alike, previous, self._mart.key, self._mart.values, self._nulls_differ)
         changes = self.changes.write(found, run)
-        absent = previous.join(current.select("publisher_id").distinct(), "publisher_id", "left_anti")
-        self.snapshots.write(current.unionByName(absent), run)
+
+        needed = (n_rows + self.changes.counts(run)["new"]) // self._rows_per_bucket
+        n_buckets = max(n_buckets, 1 << needed.bit_length())
+        rows = self.snapshots.in_buckets(current, n_buckets).unionByName(_of_absent_publishers(previous, current))
+        self.snapshots.write(rows, run, n_buckets)
         return changes
 
+    def last_counts(self) -> dict[str, int]:
+        """How many ``rows`` the latest change set has, and how many of them are ``new`` and ``changed``."""
+        return self.changes.counts_of(self.changes.parts()[-1])
+
+    def _snapshot_size(self) -> tuple[int, int]:
+        """The rows of ``snapshot`` and its buckets, if it has any."""
+        if saved := self.snapshots.parts():
+            return self.snapshots.counts_of(saved[-1])["rows"], self.snapshots.buckets_of(saved[-1]) or 0
+        return 0 if self._initial is None else self._initial.count(), 0
+
     def _finished_runs(self) -> list[str]:
         """The runs up to that of the newest snapshot. Older snapshots are not needed, and may have expired."""
         saved = self.snapshots.parts()
         runs = [part.label for part in self.changes.parts()]
         return runs[: runs.index(saved[-1].label) + 1] if saved else []
+
+
+def _of_absent_publishers(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Stored, the few publishers without current rows have a known size, so picking their rows takes no shuffle."""
+    before, now = (rows.select("publisher_id").distinct() for rows in (previous, current))
+    absent, counts = stash_counted(before.subtract(now))
+    return previous.join(absent, "publisher_id", "left_semi") if counts["rows"] else previous.limit(0)

@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, StringType, StructField, StructType, TimestampNTZType
 
 from sheetmart.marts import Mart
+from sheetmart.sinks.claims import SqlClaims
 from sheetmart.sinks.packages import Run
 from sheetmart.sources.folders import open_folder
 from sheetmart.workspace import Place, checkpoint
@@ -81,6 +82,13 @@ class Database:
             cursor.execute(self.bind(query), parameters)
             return cursor.fetchone()
 
+    def attempt(self, statement: str, *parameters: object) -> list[tuple]:
+        """Run a statement and return its rows, if it has any. One that a constraint refuses does nothing."""
+        with suppress(*self.refusals), self.connect() as connection, _transaction(connection) as cursor:
+            cursor.execute(self.bind(statement), parameters)
+            return cursor.fetchall() if cursor.description else []
+        return []
+
 
 class SqlTable:
     """An existing table. Dates and times travel as ISO text, which every database converts."""
@@ -213,6 +221,7 @@ class SqlPackageTable:
     """A mart's packages in a SQL table. A package lands in one piece unless the table refuses some rows.
 
     A run is known by its load time, except among the packages up to ``taken_over``, which came from elsewhere.
+    Numbers are claimed in the table ``<name>_claims``, whose primary key the database must enforce.
     """
 
     can_refuse = True
@@ -220,6 +229,7 @@ class SqlPackageTable:
     def __init__(self, spark: SparkSession, mart: Mart, database: Database, name: str, taken_over: int | None = None):
         self.mart = mart
         self.rows = SqlTable(spark, database, name, mart.schema)
+        self.taken_over = taken_over
         self._database = database
         self._name = name
         self._own_packages = "1 = 1" if taken_over is None else f"package_id > {taken_over:d}"
@@ -237,12 +247,17 @@ class SqlPackageTable:
     def next_package_id(self) -> int:
         return self._database.fetch_one(f"SELECT COALESCE(MAX(package_id), 0) + 1 FROM {self._name}")[0]
 
+    def claim(self, run: Run) -> int:
+        claims = f"{self._name}_claims"
+        self._database.attempt(f"CREATE TABLE IF NOT EXISTS {claims} ({SqlClaims.COLUMNS})")
+        return SqlClaims(claims, self._database.attempt).claim(run.label, self.next_package_id())
+
     def package_of(self, run: Run) -> int | None:
         query = f"SELECT MAX(package_id) FROM {self._name} WHERE load_date = ? AND {self._own_packages}"
         return self._database.fetch_one(query, run.load_time.isoformat(" "))[0]
 
     def append(self, rows: DataFrame, package_id: int, run: Run) -> DataFrame | None:
-        if self.next_package_id() <= package_id:
+        if not self.count_package(package_id):
             with suppress(*self._database.refusals):
                 self.rows.append_all(rows)
                 return None
@@ -252,6 +267,9 @@ class SqlPackageTable:
     def read_package(self, package_id: int | None) -> DataFrame:
         return self.rows.read("publisher_id + type", "1 = 0" if package_id is None else f"package_id = {package_id:d}")
 
+    def count_package(self, package_id: int) -> int:
+        return self._database.fetch_one(f"SELECT COUNT(*) FROM {self._name} WHERE package_id = ?", package_id)[0]
+
 
 def _insert_with_fallback(
     connection: Any, insert: str, rows: list[tuple], refusals: tuple[type[Exception], ...]

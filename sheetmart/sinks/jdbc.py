@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmart.marts import Mart
+from sheetmart.sinks.claims import SqlClaims
 from sheetmart.sinks.database import checked_table_name
 from sheetmart.sinks.packages import MAX_DESCRIPTION_LENGTH, Run
 from sheetmart.workspace import checkpoint
@@ -26,6 +27,7 @@ class JdbcPackageTable:
 
     Executors write the package to a staging table, and the database moves it from there. A refused range of rows
     is halved until the refused rows stand alone, so no row leaves the database for its second try.
+    Numbers are claimed in the table ``<name>_claims``, whose primary key the database must enforce.
     """
 
     can_refuse = True
@@ -49,6 +51,13 @@ class JdbcPackageTable:
     def next_package_id(self) -> int:
         return (self._highest_package("1 = 1") or 0) + 1
 
+    def claim(self, run: Run) -> int:
+        claims = f"{self._name}_claims"
+        # Not every database has IF NOT EXISTS. If the table cannot be made, the claim says that it is missing.
+        with suppress(Py4JJavaError):
+            self._attempt(f"CREATE TABLE {claims} ({SqlClaims.COLUMNS})")
+        return SqlClaims(claims, self._attempt).claim(run.label, self.next_package_id())
+
     def package_of(self, run: Run) -> int | None:
         return self._highest_package(f"load_date = '{run.load_time.isoformat(' ')}'")
 
@@ -77,11 +86,23 @@ class JdbcPackageTable:
         stored = self._reader().jdbc(self._url, self._name, predicates=shares, properties=self._properties)
         return stored.select(self.mart.columns)
 
+    def count_package(self, package_id: int) -> int:
+        return int(self._attempt(f"SELECT COUNT(*) FROM {self._name} WHERE package_id = ?", package_id)[0][0])
+
     def _highest_package(self, condition: str) -> int | None:
-        query = f"(SELECT MAX(package_id) AS highest FROM {self._name} WHERE {condition}) packages"
-        highest = self._spark.read.jdbc(self._url, query, properties=self._properties).first()[0]
+        highest = self._attempt(f"SELECT MAX(package_id) FROM {self._name} WHERE {condition}")[0][0]
         return None if highest is None else int(highest)
 
+    def _attempt(self, statement: str, *parameters: object) -> list[tuple]:
+        """Run a statement and return its rows, if it has any. One that a constraint refuses does nothing."""
+        with self._connect() as connection:
+            try:
+                return _execute(connection, statement, *parameters)
+            except Py4JJavaError as error:
+                if not _is_refusal(error):
+                    raise
+                return []
+
     def _move(self, connection: Any, staging: str, last_serial: int) -> None:
         """Copy the staged rows that the table accepts and lacks, and note its complaint on those it refuses."""
         # Spark quotes the names of the columns that it creates.
@@ -105,7 +126,7 @@ class JdbcPackageTable:
             try:
                 _execute(connection, copy, first, last)
             except Py4JJavaError as error:
-                if not (error.java_exception.getSQLState() or "").startswith(_REFUSALS):
+                if not _is_refusal(error):
                     raise
                 if first == last:
                     _execute(connection, note, error.java_exception.getMessage()[:MAX_DESCRIPTION_LENGTH], first)
@@ -126,8 +147,17 @@ class JdbcPackageTable:
             yield connection
 
 
-def _execute(connection: Any, statement: str, *parameters: object) -> None:
+def _execute(connection: Any, statement: str, *parameters: object) -> list[tuple]:
+    rows = []
     with closing(connection.prepareStatement(statement)) as command:
         for position, value in enumerate(parameters, start=1):
             command.setObject(position, value)
-        command.executeUpdate()
+        if command.execute():
+            found = command.getResultSet()
+            while found.next():
+                rows.append(tuple(map(found.getObject, range(1, found.getMetaData().getColumnCount() + 1))))
+    return rows
+
+
+def _is_refusal(error: Py4JJavaError) -> bool:
+    return (error.java_exception.getSQLState() or "").startswith(_REFUSALS)

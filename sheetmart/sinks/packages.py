@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from sheetmart.concurrency import side_by_side
 from sheetmart.functions.numbers import finite_or_null
 from sheetmart.marts import Mart
-from sheetmart.sinks.stored import Part, StoredTable
+from sheetmart.sinks.claims import FolderClaims
+from sheetmart.sinks.stored import CountedTable, Part, StoredTable, stash_counted
 from sheetmart.sources.tables import read_table
-from sheetmart.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -55,6 +56,9 @@ class PackageTable(Protocol):
     def next_package_id(self) -> int:
         """The highest package number plus one, or 1 in an empty table."""
 
+    def claim(self, run: Run) -> int:
+        """Reserve the next number for the run, or a later one where overlapping runs have reserved theirs."""
+
     def package_of(self, run: Run) -> int | None:
         """The number under which the run has already stored rows, if it has."""
 
@@ -64,6 +68,9 @@ class PackageTable(Protocol):
     def read_package(self, package_id: int | None) -> DataFrame:
         """A package as stored; no rows for None."""
 
+    def count_package(self, package_id: int) -> int:
+        """How many rows a run has stored under the number, found without reading them."""
+
 
 class FolderPackageTable:
     """Packages as Parquet in a folder, each visible whole or not at all.
@@ -81,7 +88,8 @@ class FolderPackageTable:
         self, spark: SparkSession, mart: Mart, folder: str, earlier: DataFrame | None = None, lineage: str = ""
     ):
         self.mart = mart
-        self._stored = StoredTable(spark, folder, f"{mart.schema}, {lineage}" if lineage else mart.schema)
+        self._stored = CountedTable(spark, folder, f"{mart.schema}, {lineage}" if lineage else mart.schema)
+        self._claims = FolderClaims(spark, f"{folder}/_claims")
         self._earlier = earlier
 
     def read(self) -> DataFrame:
@@ -89,10 +97,12 @@ class FolderPackageTable:
         return own if self._earlier is None else own.unionByName(self._earlier, allowMissingColumns=True)
 
     def next_package_id(self) -> int:
-        earlier = None if self._earlier is None else self._earlier.agg(F.max("package_id")).first()[0]
-        numbers = [earlier, *(package_id for package_id, _, _ in self._packages())]
+        numbers = [self._highest_earlier, *(package_id for package_id, _, _ in self._packages())]
         return max((number for number in numbers if number is not None), default=0) + 1
 
+    def claim(self, run: Run) -> int:
+        return self._claims.claim(run.label, self.next_package_id())
+
     def package_of(self, run: Run) -> int | None:
         return next((package_id for package_id, label, _ in self._packages() if label == run.label), None)
 
@@ -104,6 +114,13 @@ class FolderPackageTable:
         parts = [part for number, _, part in self._packages() if number == package_id]
         return self._stored.read(parts) if parts else self.read().where(F.col("package_id") == package_id)
 
+    def count_package(self, package_id: int) -> int:
+        return sum(self._stored.counts_of(part)["rows"] for number, _, part in self._packages() if number == package_id)
+
+    @cached_property
+    def _highest_earlier(self) -> int | None:
+        return None if self._earlier is None else self._earlier.agg(F.max("package_id")).first()[0]
+
     def _packages(self) -> list[tuple[int, str, Part]]:
         labelled = ((self._LABEL.fullmatch(part.label), part) for part in self._stored.parts())
         return [(int(match[1]), match[2], part) for match, part in labelled if match]
@@ -137,23 +154,26 @@ class Delivery:
         self._table = table
         self._run = run
         self._outbox = StoredTable(spark, f"{folder}/outbox", table.mart.schema)
-        self._refused = StoredTable(spark, f"{folder}/refused", f"{table.mart.schema}, reason string")
+        self._refused = CountedTable(spark, f"{folder}/refused", f"{table.mart.schema}, reason string")
         self._by_rules, self._by_table = f"{run.label}.by-rules", f"{run.label}.by-table"
 
     def start(self, figures: DataFrame, *records: Callable[[], object]) -> Published:
         """Append the figures as the table's next package. The ``records`` actions end before any row is sent.
 
-        An empty package is never written: with nothing to load, this raises or returns as the mart prescribes.
+        An empty package is never written and takes no number: with nothing to load, this raises or returns as the
+        mart prescribes.
         """
         mart = self._table.mart
-        checked, package_id, *_ = side_by_side(
+        (checked, counts), package_id, *_ = side_by_side(
             self._spark,
-            lambda: checkpoint(figures.withColumn("reason", refusal_reason())),
+            lambda: stash_counted(figures.withColumn("reason", refusal_reason()), refused=F.count("reason")),
             self._table.next_package_id,
             *records,
         )
+        offered, refused = counts["rows"], counts["refused"]
+        if offered > refused:
+            package_id = self._table.claim(self._run)
         rows = mart.conform(checked, package_id, self._run.load_time, "reason")
-        offered, refused = rows.agg(F.count("*"), F.count("reason")).first()
         if refused or self._refused.find(self._by_rules):
             self._refused.write(rows.where("reason IS NOT NULL"), self._by_rules)
         if offered > refused:
@@ -172,8 +192,8 @@ class Delivery:
             return None
         if self._outbox.find(self._run.label):
             self._send(self._outbox.read_labels(self._run.label), package_id)
-        refused = self._refused.read_labels(self._by_rules, self._by_table)
-        return self._logged(Published(package_id, self._table.read_package(package_id).count(), refused.count()))
+        refused = self._refused.counts(self._by_rules, self._by_table)["rows"]
+        return self._logged(Published(package_id, self._table.count_package(package_id), refused))
 
     def refused_by_table(self) -> DataFrame:
         return self._refused.read_labels(self._by_table)
@@ -182,7 +202,8 @@ class Delivery:
         refused = self._table.append(rows, package_id, self._run)
         if refused is None and not self._refused.find(self._by_table):
             return 0
-        return self._refused.write(self._refused.read([]) if refused is None else refused, self._by_table).count()
+        self._refused.write(self._refused.read([]) if refused is None else refused, self._by_table)
+        return self._refused.counts(self._by_table)["rows"]
 
     def _logged(self, published: Published) -> Published:
         log.info("Mart %s: %s", self._table.mart.name, published)

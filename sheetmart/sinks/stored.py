@@ -2,19 +2,23 @@
 
 Every write goes to a new subfolder, ``<number>_<label>``, and counts only once Spark has left its
 ``_SUCCESS`` marker there. Nothing is changed in place or deleted, so readers never see half a write and
-retention is left to the storage's own rules. A table takes one writer at a time.
+retention is left to the storage's own rules. Writers may overlap as long as their labels differ.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheetmart.sinks.formats import PARQUET, FileFormat
-from sheetmart.workspace import output_folder
+from sheetmart.workspace import Place, output_folder
 
 _PART_NAME = re.compile(r"([0-9]+)_([\w.-]+)")
 
@@ -54,13 +58,9 @@ class StoredTable:
 
     def write(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Store the rows as one part, and return them as read back from it."""
-        number = max((part.number for part in self._list("*")), default=0) + 1
-        name = f"{number:06d}_{label or uuid.uuid4().hex}"
-        if not _PART_NAME.fullmatch(name):
-            raise ValueError(f"A label may hold only letters, digits, dots, dashes and underscores: {label!r}")
-        path = f"{self.folder}/{name}"
-        self.schema = self.schema or rows.schema
-        self.file_format.writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).save(path)
+        path = self._new_path(label)
+        with self._writer(rows, path) as writer:
+            writer.save(path)
         return self._load([path])
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
@@ -71,6 +71,18 @@ class StoredTable:
         """The rows stored under any of the labels."""
         return self.read([part for part in self.parts() if part.label in labels])
 
+    def _new_path(self, label: str | None) -> str:
+        number = max((part.number for part in self._list("*")), default=0) + 1
+        name = f"{number:06d}_{label or uuid.uuid4().hex}"
+        if not _PART_NAME.fullmatch(name):
+            raise ValueError(f"A label may hold only letters, digits, dots, dashes and underscores: {label!r}")
+        return f"{self.folder}/{name}"
+
+    @contextmanager
+    def _writer(self, rows: DataFrame, path: str) -> Iterator[DataFrameWriter]:
+        self.schema = self.schema or rows.schema
+        yield self.file_format.writer(rows).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
     def _load(self, paths: list[str]) -> DataFrame:
         reader = self.file_format.reader(self.spark)
         rows = (reader.schema(self.schema) if self.schema else reader).load(paths)
@@ -78,11 +90,53 @@ class StoredTable:
         return rows if paths else rows.limit(0)
 
     def _list(self, pattern: str) -> list[Part]:
-        glob = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{pattern}")
-        found = glob.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(glob) or ()
-        names = (status.getPath().toString().split("/")[-1 - pattern.count("/")] for status in found)
-        matches = filter(None, map(_PART_NAME.fullmatch, names))
-        return sorted(Part(int(match[1]), match[2], f"{self.folder}/{match[0]}") for match in matches)
+        matches = (_PART_NAME.fullmatch(steps[0]) for steps in Place(self.spark, self.folder).glob(pattern))
+        return sorted(Part(int(match[1]), match[2], f"{self.folder}/{match[0]}") for match in matches if match)
+
+
+class CountedTable(StoredTable):
+    """A table whose writes count what they store: ``rows``, and any further ``tallies`` that add up over parts.
+
+    The writing tasks do the counting, so it takes no job of its own and a retried task counts once. The counts are
+    noted beside the part's files, where a restarted job finds them. If a stop came in between, they are taken again.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str | None = None,
+        file_format: FileFormat = PARQUET,
+        **tallies: Column,
+    ):
+        super().__init__(spark, folder, schema, file_format)
+        named = {"rows": F.count("*"), **tallies}
+        self._tallies = [F.coalesce(tally, F.lit(0)).alias(name) for name, tally in named.items()]
+
+    def counts(self, *labels: str) -> Counter:
+        """The totals of the parts with these labels, or of all. What was never written counts zero."""
+        totals = Counter()
+        for part in self.parts():
+            if part.label in labels or not labels:
+                totals.update(self.counts_of(part))
+        return totals
+
+    def counts_of(self, part: Part) -> dict[str, int]:
+        return self._recall(part.path, "counts") or self.read([part]).agg(*self._tallies).first().asDict()
+
+    @contextmanager
+    def _writer(self, rows: DataFrame, path: str) -> Iterator[DataFrameWriter]:
+        observation = Observation()
+        with super()._writer(rows.observe(observation, *self._tallies), path) as writer:
+            yield writer
+        self._note(path, "counts", observation.get)
+
+    def _note(self, path: str, subject: str, value: object) -> None:
+        Place(self.spark, f"{path}/_{subject}.json").write_text(json.dumps(value))
+
+    def _recall(self, path: str, subject: str) -> object:
+        note = Place(self.spark, f"{path}/_{subject}.json")
+        return json.loads(note.read_text()) if note.exists() else None
 
 
 def append(rows: DataFrame, folder: str, label: str | None = None) -> DataFrame:
@@ -99,52 +153,7 @@ def stash(rows: DataFrame) -> DataFrame:
     return append(rows, output_folder(rows.sparkSession, None, "stash"))
 
 
-class ServingTable:
-    """One row per key, kept current by upserts.
-
-    ``merge`` reduces any mix of stored and incoming rows to one per key, and must give the same result
-    however the rows are grouped. An upsert stores only its own merged rows, so it costs as much as its
-    batch; every ``compact_every``-th one folds everything into a new base, which keeps reading cheap.
-    """
-
-    _BASE = ".base"
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType | str | None,
-        merge: Callable[[DataFrame], DataFrame],
-        compact_every: int = 8,
-    ):
-        self._stored = StoredTable(spark, folder, schema)
-        self._merge = merge
-        self._compact_every = compact_every
-
-    def upsert(self, rows: DataFrame, label: str | None = None, unique: bool = False) -> None:
-        """Merge the rows in, wholly or not at all. A label that was merged before is passed over.
-
-        ``unique`` promises that no key occurs twice among the rows, which spares a shuffle.
-        """
-        label = label or uuid.uuid4().hex
-        if label in self.labels():
-            return
-        live = self._live_parts()
-        if len(live) >= self._compact_every:
-            self._stored.write(self._merge(self._stored.read(live).unionByName(rows)), label + self._BASE)
-        else:
-            self._stored.write(rows if unique else self._merge(rows), label)
-
-    def labels(self) -> list[str]:
-        """The labels merged so far, oldest first."""
-        return [part.label.removesuffix(self._BASE) for part in self._stored.parts()]
-
-    def read(self) -> DataFrame:
-        live = self._live_parts()
-        rows = self._stored.read(live)
-        return self._merge(rows).select(rows.columns) if len(live) > 1 else rows
-
-    def _live_parts(self) -> list[Part]:
-        parts = self._stored.parts()
-        bases = [position for position, part in enumerate(parts) if part.label.endswith(self._BASE)]
-        return parts[max(bases, default=0):]
+def stash_counted(rows: DataFrame, **tallies: Column) -> tuple[DataFrame, Counter]:
+    """``stash``, along with the counts of a ``CountedTable``."""
+    table = CountedTable(rows.sparkSession, output_folder(rows.sparkSession, None, "stash"), **tallies)
+    return table.write(rows), table.counts()

@@ -2,20 +2,48 @@
 
 import uuid
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetmart.functions.web import cache_file_name, succeeded
-from sheetmart.sinks.stored import StoredTable, append, stash
+from sheetmart.functions.web import cache_file_name, content_digest, succeeded
+from sheetmart.sinks.stored import CountedTable, StoredTable, stash
+from sheetmart.sources.retries import first_requests, is_transient
 from sheetmart.sources.sites import ANSWER_COLUMNS, ANSWER_SCHEMA, REPORT, Sites, recorded_answers
 
 _CATALOGUE_SCHEMA = "url string, download string, file_name string"
+_COPY_COLUMNS = [*ANSWER_COLUMNS, "sha256"]
+
+
+class AnswerLog(CountedTable):
+    """Every answer and failure, with the ``sha256`` of its bytes, its ``attempt``, and its wave as ``download``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = f"{ANSWER_SCHEMA}, sha256 string, attempt int, download string"
+        super().__init__(spark, folder, schema, transient=F.count_if(is_transient()))
+
+    def request_waves(self, urls: DataFrame, sites: Sites, stage: str = REPORT) -> list[DataFrame]:
+        """Request each distinct url, and again as the sites' ``retries`` say. Returns each wave as stored."""
+        requests, waves = first_requests(urls), []
+        for attempt in range(1, sites.retries.attempts + 1):
+            label = uuid.uuid4().hex
+            stamps = {"sha256": content_digest(), "attempt": F.lit(attempt), "download": F.lit(label)}
+            waves.append(self.write(sites.request(requests, stage).withColumns(stamps), label))
+            if attempt == sites.retries.attempts or not self.counts(label)["transient"]:
+                break
+            requests = sites.retries.next_requests(waves[-1])
+        return waves
+
+    def request(self, urls: DataFrame, sites: Sites, stage: str = REPORT) -> DataFrame:
+        """Of ``request_waves``, each url's last answer."""
+        *earlier, last = self.request_waves(urls, sites, stage)
+        return reduce(DataFrame.unionByName, (wave.where(~is_transient()) for wave in earlier), last)
 
 
 def download(urls: DataFrame, sites: Sites, folder: str, stage: str = REPORT) -> DataFrame:
-    """Request each distinct url once, add answers and failures to the table in a folder, and return them."""
-    return append(sites.request(urls, stage), folder)
+    """Request each distinct url, add all answers and failures to the log in a folder, and return each url's last."""
+    return AnswerLog(urls.sparkSession, folder).request(urls, sites, stage)
 
 
 class FileStore:
@@ -27,25 +55,28 @@ class FileStore:
 
     def __init__(self, spark: SparkSession, folder: str, day: date | None = None, earlier: DataFrame | None = None):
         folder = f"{folder}/{day or 'lasting'}"
-        self.log = StoredTable(spark, f"{folder}/answers", f"{ANSWER_SCHEMA}, download string")
+        self.log = AnswerLog(spark, f"{folder}/answers")
         self.catalogue = StoredTable(spark, f"{folder}/catalogue", _CATALOGUE_SCHEMA)
         self._day = day
         self._earlier = earlier
 
     def fetch(self, urls: DataFrame, sites: Sites, stage: str = REPORT) -> DataFrame:
         """One answer per distinct url, requested only if the store lacks it; ``cached`` tells which."""
-        missing, cached = urls.select("url").distinct(), self.log.read([]).select(ANSWER_COLUMNS)
+        missing, cached = urls.select("url").distinct(), self.log.read([]).select(_COPY_COLUMNS)
         if self.catalogue.parts():
-            listed = stash(self.catalogue.read().join(missing, "url", "left_semi"))
-            cached = self.log.read().join(listed, ["url", "download"], "left_semi").select(ANSWER_COLUMNS)
+            # Runs that overlapped may each have added a copy of a url.
+            copies = self.catalogue.read().groupBy("url").agg(F.min("download").alias("download"))
+            listed = stash(copies.join(missing, "url", "left_semi"))
+            cached = self.log.read().join(listed, ["url", "download"], "left_semi").select(_COPY_COLUMNS)
             missing = missing.join(listed, "url", "left_anti")
         if self._earlier is not None:
             successes = self._earlier.where(succeeded())
-            cached = cached.unionByName(recorded_answers(successes, missing, newest=False).where(succeeded()))
+            inherited = recorded_answers(successes, missing, newest=False).where(succeeded())
+            cached = cached.unionByName(inherited.withColumn("sha256", content_digest()))
             missing = missing.join(successes.select("url").distinct(), "url", "left_anti")
 
-        requested = self.log.write(sites.request(missing, stage).withColumn("download", F.lit(uuid.uuid4().hex)))
+        requested = self.log.request(missing, sites, stage)
         file_name = cache_file_name(F.col("url"), self._day).alias("file_name")
         self.catalogue.write(requested.where(succeeded()).select("url", "download", file_name))
-        fresh = requested.select(*ANSWER_COLUMNS, F.lit(False).alias("cached"))
+        fresh = requested.select(*_COPY_COLUMNS, F.lit(False).alias("cached"))
         return cached.withColumn("cached", F.lit(True)).unionByName(fresh)

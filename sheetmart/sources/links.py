@@ -10,6 +10,7 @@ from sheetmart.functions.text import has_keyword, has_phrase, strip
 from sheetmart.functions.web import WORKBOOK_SUFFIX, absolute_url, cache_file_name, succeeded
 from sheetmart.marts import AGRI, INDUSTRY, TOTAL, Mart
 from sheetmart.sources.anchors import LINK_FIELDS, page_links
+from sheetmart.sources.charsets import page_text
 from sheetmart.sources.parsing import parse_each
 
 
@@ -61,8 +62,11 @@ LINK_RULES = {
 }
 
 
-def report_links(pages: DataFrame, marts: Sequence[Mart]) -> DataFrame:
-    """One row per link and mart whose rule it meets, repeats included. Each page is parsed once."""
+def report_links(pages: DataFrame, marts: Sequence[Mart], *carried: str) -> DataFrame:
+    """One row per link and mart whose rule it meets, repeats included, with any ``carried`` columns of its page.
+
+    Each page is parsed once.
+    """
     links = parse_each(pages.where("html IS NOT NULL").drop("url"), "html", page_links, LINK_FIELDS)
     claims = F.array(*(F.when(LINK_RULES[mart.name].matches(), mart.name) for mart in marts))
     href = F.expr("coalesce(href, '')")
@@ -74,13 +78,18 @@ def report_links(pages: DataFrame, marts: Sequence[Mart]) -> DataFrame:
             strip("text").alias("title"),
             absolute_url(F.col("site_root"), href).alias("url"),
             cache_file_name(href).alias("file_name"),
+            *carried,
         )
     )
 
 
-def landing_targets(pages: DataFrame, key: str) -> DataFrame:
-    """The ``target_url`` of the first workbook link, for each downloaded page that has one."""
-    documents = pages.selectExpr(key, "site_root", "make_valid_utf8(string(content)) AS html")
+def landing_targets(pages: DataFrame, key: str, as_sent: bool = False) -> DataFrame:
+    """The ``target_url`` of the first workbook link, for each downloaded page that has one.
+
+    Pages are UTF-8, unless they are ``as_sent`` by their sites; those are read in the charset that they declare.
+    """
+    html = page_text("content", "content_type") if as_sent else F.expr("make_valid_utf8(string(content))")
+    documents = pages.select(key, "site_root", html.alias("html"))
     links = parse_each(documents, "html", page_links, LINK_FIELDS)
     return (
         links.where(~F.col("in_card") & has_keyword("href", WORKBOOK_SUFFIX))

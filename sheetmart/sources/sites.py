@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from sheetmart.operators.skew import with_group_totals
 from sheetmart.sinks.stored import StoredTable, stash
+from sheetmart.sources.retries import NO_RETRIES, Retries
 from sheetmart.workspace import output_folder
 
 ANSWER_SCHEMA = (
@@ -43,9 +44,15 @@ _CHUNK_BYTES = 1 << 20
 
 
 class Sites(Protocol):
+    """``pages_as_sent`` tells whether landing pages come in their site's own charset, or have been recoded to UTF-8."""
+
+    retries: Retries
+    pages_as_sent: bool
+
     def request(self, urls: DataFrame, stage: str = REPORT) -> DataFrame:
-        """One row of ``ANSWER_SCHEMA`` for each distinct ``url``. A failure is a row like any other.
+        """One row of ``ANSWER_SCHEMA`` for each ``url``. A failure is a row like any other.
 
+        Urls are distinct, and come with the number of their ``attempt`` and any time that it is ``not_before``.
         Every action on the result may request the urls again, so store it before using it.
         """
 
@@ -64,10 +71,8 @@ def choose_answers(payloads: DataFrame, urls: DataFrame, newest: bool = True) ->
 
 
 def recorded_answers(payloads: DataFrame, urls: DataFrame, newest: bool = True) -> DataFrame:
-    """The answers of ``choose_answers`` in full. Stored, the choice has a known size and can filter the scan."""
-    chosen = stash(choose_answers(payloads, urls, newest))
-    known = payloads.join(chosen.select("response_id"), "response_id", "left_semi")
-    return known.unionByName(chosen.where("response_id IS NULL"), allowMissingColumns=True).select(ANSWER_COLUMNS)
+    """The answers of ``choose_answers`` in full."""
+    return _in_full(payloads, choose_answers(payloads, urls, newest))
 
 
 @dataclass(frozen=True)
@@ -80,6 +85,9 @@ class RecordedSites:
     payloads: DataFrame
     listings: DataFrame | None = None
 
+    retries = NO_RETRIES
+    pages_as_sent = False
+
     def request(self, urls: DataFrame, stage: str = REPORT) -> DataFrame:
         if stage != LISTING or self.listings is None:
             return recorded_answers(self.payloads, urls)
@@ -93,6 +101,21 @@ class RecordedSites:
         return recorded_answers(heard, urls)
 
 
+@dataclass(frozen=True)
+class ReplayedSites:
+    """Each url gives its recorded answers in the order they came, one per attempt, and then stays with the last."""
+
+    payloads: DataFrame
+    retries: Retries = Retries()
+
+    pages_as_sent = False
+
+    def request(self, urls: DataFrame, stage: str = REPORT) -> DataFrame:
+        turn = F.row_number().over(Window.partitionBy("url").orderBy(*FETCH_ORDER)).alias("turn")
+        earliest = self.payloads.select("url", *FETCH_ORDER, turn).where(F.col("turn") <= self.retries.attempts)
+        return _in_full(self.payloads, choose_answers(earliest.join(urls, "url").where("turn <= attempt"), urls))
+
+
 def http_get(url: str, timeout: float) -> Reply:
     """GET a web address. The timeout covers the whole body, so a trickling server cannot hold a task."""
     if urlsplit(url).scheme not in ("http", "https"):
@@ -119,6 +142,7 @@ class LiveSites:
     A site's urls are dealt into ``connections_per_site`` lanes, and a lane makes one request at a time, which
     bounds the load on any site. A task has about ``urls_per_task`` urls, so losing one repeats little, and serves
     up to ``threads`` of its lanes at once. Longer lanes are worked off in waves, each stored before the next.
+    Under ``retries``, a lane holds its requests back until its site has had its rest.
     """
 
     timeouts: Mapping[str, float] = field(default_factory=TIMEOUTS.copy)
@@ -126,6 +150,9 @@ class LiveSites:
     threads: int = 8
     urls_per_task: int = 256
     transport: Callable[[str, float], Reply] = http_get
+    retries: Retries = NO_RETRIES
+
+    pages_as_sent = True
 
     def request(self, urls: DataFrame, stage: str = REPORT) -> DataFrame:
         spark = urls.sparkSession
@@ -138,13 +165,13 @@ class LiveSites:
         return self._ask(wanted, *largest, stage).unionByName(stored.read())
 
     def _in_lanes(self, urls: DataFrame) -> DataFrame:
-        """Each distinct url with its ``site_root``, ``lane`` and ``wave``."""
-        located = stash(urls.select("url").distinct().withColumn("site_root", _site_root()))
+        """Each url with its ``site_root``, ``lane`` and ``wave``."""
+        located = stash(urls.select("url", "not_before", _site_root().alias("site_root")))
         keyed = located.withColumn("site", F.coalesce("site_root", F.lit("")))
         sized = with_group_totals(keyed, ["site"], "url", n_urls=(F.sum, F.lit(1)))
         lanes = F.lit(self.connections_per_site)
         slot = F.pmod(F.xxhash64("url"), lanes * F.ceil(F.col("n_urls") / (lanes * self.urls_per_task)))
-        placed = sized.select("url", "site_root", (slot % lanes).alias("lane"), F.floor(slot / lanes).alias("wave"))
+        placed = sized.select(*located.columns, (slot % lanes).alias("lane"), F.floor(slot / lanes).alias("wave"))
         # In this order, reading one wave skips the files of the others.
         return stash(placed.orderBy("wave", "url"))
 
@@ -153,7 +180,8 @@ class LiveSites:
         schema = to_arrow_schema(StructType.fromDDL(ANSWER_SCHEMA))
 
         def ask(request: dict) -> dict:
-            asked = {**request, "fetched_at": datetime.now(timezone.utc).replace(tzinfo=None)}
+            time.sleep(max((_due(request) - _now()).total_seconds(), 0))
+            asked = {**request, "fetched_at": _now()}
             try:
                 reply = transport(request["url"], timeout)
             except (OSError, HTTPException, ValueError) as failure:
@@ -173,7 +201,7 @@ class LiveSites:
 def _serve_lanes(requests: Iterable[dict], ask: Callable[[dict], dict], threads: int) -> Iterator[list[dict]]:
     """The answers as they come. Lanes take turns, so a slow one ties up one thread, and few bodies are held."""
     lanes = defaultdict(deque)
-    for request in requests:
+    for request in sorted(requests, key=_due):
         lanes[request["site_root"], request["lane"]].append(request)
     waiting, running = deque(lanes.values()), {}
     with ThreadPoolExecutor(threads) as pool:
@@ -186,5 +214,20 @@ def _serve_lanes(requests: Iterable[dict], ask: Callable[[dict], dict], threads:
             yield [answer.result() for answer in answered]
 
 
+def _due(request: dict) -> datetime:
+    return request["not_before"] or datetime.min
+
+
+def _now() -> datetime:
+    return datetime.now(timezone.utc).replace(tzinfo=None)
+
+
+def _in_full(payloads: DataFrame, choice: DataFrame) -> DataFrame:
+    """Stored, the choice has a known size and can filter the scan."""
+    chosen = stash(choice)
+    known = payloads.join(chosen.select("response_id"), "response_id", "left_semi")
+    return known.unionByName(chosen.where("response_id IS NULL"), allowMissingColumns=True).select(ANSWER_COLUMNS)
+
+
 def _site_root() -> Column:
     return F.regexp_extract("url", "^[^/]*//[^/?#]*", 0)

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetmart.sinks.stored import StoredTable
+from sheetmart.sinks.stored import Part, StoredTable
 from sheetmart.sources.tables import SCHEMAS, read_table, table_path
 from sheetmart.workspace import Place
 
@@ -17,7 +18,7 @@ _OFF_HEAP_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBS
 
 
 class ReplacedFileError(RuntimeError):
-    """A file changed after a stream had taken it in, so its old rows can no longer be told from its new ones."""
+    """A file changed or gave way to others after a stream had taken it in, so old rows cannot be told from new."""
 
 
 def stream_folder(spark: SparkSession, folder: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
@@ -34,8 +35,8 @@ def replay_table(
     was replaced. Files are streamed where they lie. Only a table that starts as a single file, which Spark would
     not split, is dealt out into an inbox; its later files follow it there, as a stream cannot change its path.
     """
-    table, inbox = read_table(spark, data_dir, name), Place(spark, f"{folder}/inbox")
-    intakes = StoredTable(spark, f"{folder}/intakes", _FILE_SCHEMA)
+    table, inbox = read_table(spark, data_dir, name), Place(spark, f"{folder}/{name}/inbox")
+    intakes = StoredTable(spark, f"{folder}/{name}/intakes", _FILE_SCHEMA)
     _register_new_files(table, intakes)
 
     source, pattern = Place(spark, table_path(data_dir, name)), ""
@@ -70,27 +71,38 @@ def batch_label(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
+def deliver(rows: Callable[[], DataFrame], inbox: Place, number: int) -> None:
+    """Give a folder that is read as a stream this numbered subfolder, whole or not at all, unless it has it."""
+    target = Place(inbox.spark, f"{inbox.path}/{number}")
+    if not target.exists():
+        draft = inbox.beside("unfinished")
+        rows().write.parquet(draft.path)
+        draft.move_to(target)
+
+
 def _register_new_files(table: DataFrame, intakes: StoredTable) -> None:
-    """List the table's files that no earlier intake has, as one more."""
-    files = table.select("_metadata.*").select(intakes.read([]).columns).distinct()
+    """List the table's files that no earlier intake has, as one more.
+
+    Overwriting or compacting a table brings its old rows back under new names, so none of the old files may be gone.
+    """
+    new = present = table.select("_metadata.*").select(intakes.read([]).columns).distinct()
     if intakes.parts():
-        files = files.subtract(intakes.read())
-        if files.isEmpty():
+        new = present.subtract(intakes.read())
+        if new.isEmpty():
             return
-        if replaced := files.join(intakes.read(), "file_path", "left_semi").first():
-            raise ReplacedFileError(f"{replaced.file_path} has changed. Add new files instead, or use a new folder.")
-    intakes.write(files)
+        if lost := intakes.read().subtract(present).first():
+            raise ReplacedFileError(f"{lost.file_path} has changed or is gone. Only add files, or use a new folder.")
+    intakes.write(new)
 
 
 def _deal_out(table: DataFrame, intakes: StoredTable, inbox: Place) -> None:
-    """Give each intake a subfolder of several files, which appears whole or not at all."""
-    spark = table.sparkSession
+    """Give each intake a subfolder of several files."""
+
+    def rows_of(intake: Part) -> DataFrame:
+        rows = table.select("*", "_metadata.file_path").join(intakes.read([intake]), "file_path", "left_semi")
+        shares = max(4, int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return rows.drop("file_path").repartition(shares)
+
     inbox.create()
     for intake in intakes.parts():
-        target = Place(spark, f"{inbox.path}/{intake.number}")
-        if not target.exists():
-            rows = table.select("*", "_metadata.file_path").join(intakes.read([intake]), "file_path", "left_semi")
-            draft = inbox.beside("unfinished")
-            shares = max(4, int(spark.conf.get("spark.sql.shuffle.partitions")))
-            rows.drop("file_path").repartition(shares).write.parquet(draft.path)
-            draft.move_to(target)
+        deliver(partial(rows_of, intake), inbox, intake.number)

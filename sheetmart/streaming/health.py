@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmart.functions.web import succeeded
-from sheetmart.sinks.stored import ServingTable
+from sheetmart.sinks.serving import ServingTable
 from sheetmart.streaming.batches import batch_label, drain, replay_table
 from sheetmart.workspace import output_folder
 

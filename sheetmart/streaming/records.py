@@ -14,20 +14,21 @@ from sheetmart.functions.periods import MONTHS_IN_YEAR, year_end
 from sheetmart.operators.changes import any_differs
 from sheetmart.operators.ordered import sliced, with_previous
 from sheetmart.operators.precedence import keep_last
-from sheetmart.operators.skew import splittable
+from sheetmart.plans.staging.overlaps import CONTENDER, last_two, with_displaced
 from sheetmart.plans.staging.records import FIGURE, SERIES, VISIT_ORDER, is_usable, publication_order
-from sheetmart.sinks.stored import ServingTable, StoredTable, append
+from sheetmart.sinks.serving import ServingTable
+from sheetmart.sinks.stored import append
 from sheetmart.streaming.batches import batch_label, drain, off_heap_state, replay_table
+from sheetmart.streaming.history import KeyedHistory
 from sheetmart.workspace import output_folder
 
 _YEAR_SCHEMA = (
     "publisher_id bigint, mart string, type int, period date, amount double, completed_at timestamp_ntz, "
     "batch_id bigint"
 )
-_RECEIPT = "record_id bigint, publisher_id bigint, mart string, period date, type int, received_at timestamp_ntz"
-_HISTORY_SCHEMA = f"{_RECEIPT}, amount double, rate double, batch_id bigint"
 _FEED_SCHEMA = (
-    f"{_RECEIPT}, change_kind string, amount double, rate double, old_amount double, old_rate double, batch_id bigint"
+    "record_id bigint, publisher_id bigint, mart string, period date, type int, received_at timestamp_ntz, "
+    "change_kind string, amount double, rate double, old_amount double, old_rate double, batch_id bigint"
 )
 
 
@@ -53,6 +54,17 @@ def keep_latest_published(records: DataFrame, folder: str) -> DataFrame:
     return table.read().drop("col_idx")
 
 
+def keep_last_visited(records: DataFrame, folder: str) -> DataFrame:
+    """Upsert a stream of records into the folder's table of those visited last, and return each figure's winner.
+
+    The table holds two records per figure, so that it knows the displaced amount in whatever order they come.
+    """
+    contenders = records.where(is_usable()).select(CONTENDER)
+    table = ServingTable(records.sparkSession, f"{folder}/figures", contenders.schema, last_two)
+    drain(contenders, folder, lambda batch, batch_id: table.upsert(batch, batch_label(batch_id)))
+    return with_displaced(table.read())
+
+
 def keep_complete_years(records: DataFrame, folder: str) -> DataFrame:
     """Publish each year of a stream of records once it has twelve months, correct it later, and return them all.
 
@@ -95,27 +107,18 @@ def keep_complete_years(records: DataFrame, folder: str) -> DataFrame:
 def keep_revision_feed(records: DataFrame, folder: str) -> DataFrame:
     """Maintain the folder's feed of new and revised figures from a stream of records, and return it.
 
-    A record that comes out of order can change the entry of the one received after it, so the records are
-    kept too. A batch rewrites only the entries of its own records and of their successors; an entry that
-    no longer holds is overwritten by one without a ``change_kind``.
+    A record that comes out of order can change the entry of the one received after it, so each figure's records
+    are kept as its state, and a batch looks up only the figures that it has records for. It rewrites the entries of
+    those records and of their successors; one that no longer holds is overwritten by one without a ``change_kind``.
     """
-    spark = records.sparkSession
-    history = StoredTable(spark, f"{folder}/records", _HISTORY_SCHEMA)
     newest = partial(keep_last, keys=["record_id"], order=["batch_id"])
-    feed = ServingTable(spark, f"{folder}/feed", _FEED_SCHEMA, newest)
+    feed = ServingTable(records.sparkSession, f"{folder}/feed", _FEED_SCHEMA, newest)
+    usable = records.where(is_usable()).withColumn("rate", finite_or_null(F.col("rate")))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        usable = batch.where(is_usable()).withColumn("rate", finite_or_null(F.col("rate")))
-        arrived = history.write(
-            usable.selectExpr("record_id", *FIGURE, "received_at", "amount", "rate", f"bigint({batch_id}) AS batch_id"),
-            batch_label(batch_id),
-        )
-        earlier = history.read([part for part in history.parts() if part.label != batch_label(batch_id)])
-        touched = splittable(arrived.select(*FIGURE).distinct())
-        relevant = arrived.unionByName(earlier.join(touched, list(FIGURE), "left_semi"))
-        feed.upsert(_feed_entries(relevant, batch_id), batch_label(batch_id), unique=True)
+    def handle(history: DataFrame, batch_id: int) -> None:
+        feed.upsert(_feed_entries(history, batch_id), batch_label(batch_id), unique=True)
 
-    drain(records, folder, handle)
+    KeyedHistory(usable.select("record_id", *FIGURE, "received_at", "amount", "rate"), FIGURE, folder).drain(handle)
     return feed.read().where("change_kind IS NOT NULL").drop("batch_id")
 
 
@@ -125,6 +128,12 @@ def stream_latest_published(spark: SparkSession, data_dir: str, out_dir: str | N
     return keep_latest_published(replay_table(spark, data_dir, "staged_records", folder), folder)
 
 
+def stream_last_visited(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the staged records into a serving table in which the report visited last wins each figure."""
+    folder = f"{output_folder(spark, out_dir, 'stream')}/last_visited"
+    return keep_last_visited(replay_table(spark, data_dir, "staged_records", folder), folder)
+
+
 def stream_complete_years(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the staged records into yearly sums, each published as soon as its twelfth month is in."""
     folder = f"{output_folder(spark, out_dir, 'stream')}/complete_years"
@@ -140,7 +149,7 @@ def stream_revision_feed(spark: SparkSession, data_dir: str, out_dir: str | None
 def _feed_entries(history: DataFrame, batch_id: int) -> DataFrame:
     order = ["received_at", "record_id"]
     records = history.groupBy("record_id", *FIGURE, "received_at", "amount", "rate").agg(
-        (F.min("batch_id") == batch_id).alias("fresh")
+        F.every("fresh").alias("fresh")
     )
     kind = F.when(F.col("previous").isNull(), "new").when(any_differs(["amount", "rate"], old="previous."), "changed")
     return (

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,7 @@ class Place:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/") or path
-        self._spark = spark
+        self.spark = spark
         self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -33,14 +34,34 @@ class Place:
 
     def beside(self, purpose: str) -> "Place":
         """An unused place in the neighbouring folder ``<path>_<purpose>``."""
-        return Place(self._spark, f"{self.path}_{purpose}/{uuid.uuid4().hex}")
+        return Place(self.spark, f"{self.path}_{purpose}/{uuid.uuid4().hex}")
+
+    def glob(self, pattern: str) -> list[list[str]]:
+        """What matches a pattern below this folder, each as the steps of the path from here."""
+        found = self._file_system.globStatus(self._handle.suffix(f"/{pattern}")) or ()
+        return [status.getPath().toString().split("/")[-1 - pattern.count("/"):] for status in found]
+
+    def rename(self, target: "Place") -> bool:
+        """The file system's own rename, in a single step."""
+        return self._file_system.rename(self._handle, target._handle)
 
     def move_to(self, target: "Place") -> None:
         """Rename this place. Nothing that is at the target is ever replaced."""
         self._file_system.mkdirs(target._handle.getParent())
-        if target.exists() or not self._file_system.rename(self._handle, target._handle):
+        if target.exists() or not self.rename(target):
             raise OSError(f"Could not move {self.path} to {target.path}.")
 
+    def write_text(self, text: str) -> None:
+        """Make this a new small file, which appears whole or not at all."""
+        draft = Place(self.spark, f"{self.path}.{uuid.uuid4().hex}")
+        with closing(self._file_system.create(draft._handle, False)) as stream:
+            stream.write(text.encode())
+        draft.move_to(self)
+
+    def read_text(self) -> str:
+        with closing(self._file_system.open(self._handle)) as stream:
+            return stream.readAllBytes().decode()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may do without the setting."""
