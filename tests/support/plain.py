@@ -19,6 +19,8 @@ from tests.support.documents import Sheet, html_tree, sample_workbook
 
 RUBRIC_ORDER = {"agri": [1, 2, 3, 4], "industry": [3, 2, 1, 4], "total": [4, 3, 2, 1]}
 
+_ORDINAL = re.compile(r"^\d+\. *")
+
 
 @cache
 def table(data_dir: str, name: str) -> list[dict]:
@@ -46,9 +48,13 @@ def absolute(site_root: str, href: str) -> str:
 
 
 def links(data_dir: str, mart: str) -> list[dict]:
+    return links_on(table(data_dir, "listing_pages"), mart)
+
+
+def links_on(pages: list[dict], mart: str) -> list[dict]:
     """A mart's links in visit order."""
     rule, found = LINK_RULES[mart], []
-    for page in table(data_dir, "listing_pages"):
+    for page in pages:
         tree = html_tree(page["html"] if mart == "industry" or is_ok(page) else None)
         if mart == "agri":
             titles = (card.find("div", "posts-files__title") for card in tree.find("div", "posts-files__item"))
@@ -85,18 +91,23 @@ def landing_target(answer: dict) -> str | None:
     return next((absolute(answer["site_root"], href) for href in hrefs if ".xlsx" in href.lower()), None)
 
 
-def workbooks(data_dir: str, mart: str, answers: dict[str, dict]) -> list[tuple[int, list[Sheet]]]:
-    """The publisher and the sheets behind each link that leads anywhere, in visit order."""
+def followed(all_links: list[dict], answers: dict[str, dict]) -> list[tuple[dict, list[Sheet]]]:
+    """Each link that leads anywhere, with the sheets behind it."""
     found = []
-    for link in links(data_dir, mart):
+    for link in all_links:
         answer = answers.get(link["url"])
-        if mart == "total" and route(answer) != "workbook":
+        if link["mart"] == "total" and route(answer) != "workbook":
             answer = answers.get(landing_target(answer)) if route(answer) == "page" else None
         if is_ok(answer) and (sheets := sample_workbook(answer["content"])):
-            found.append((link["publisher_id"], sheets))
+            found.append((link, sheets))
     return found
 
 
+def workbooks(data_dir: str, mart: str, answers: dict[str, dict]) -> list[tuple[int, list[Sheet]]]:
+    """The publisher and the sheets behind each link that leads anywhere, in visit order."""
+    return [(link["publisher_id"], sheets) for link, sheets in followed(links(data_dir, mart), answers)]
+
+
 def number(text: str | None) -> float | None:
     well_formed = text is not None and re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?", text.strip(), re.I | re.A)
     return float(text) if well_formed and math.isfinite(float(text)) else None
@@ -162,27 +173,30 @@ def agri_figures(books, code_list, draft=False) -> list[dict]:
     return first_of_each(months + yearly(months, complete_only=not draft))
 
 
-def industry_figures(books, code_list, draft=False) -> list[dict]:
+def industry_months(publisher, sheets, code_list, draft=False) -> list[dict]:
     types = {code["draft_match_text" if draft else "match_text"]: code["type"] for code in code_list}
-    ordinal, figures = re.compile(r"^\d+\. *"), []
-    for publisher, sheets in books:
-        for sheet in (sheet for sheet in sheets if sheet.name == "Выдано"):
-            names = [(header(sheet, 3, col), header(sheet, 4, col)) for col in range(sheet.n_cols)]
-            months, void = [], False
-            for col, (month, measure) in enumerate(names):
-                prefix = re.match(r"(\d\d)\.(\d\d)(?!\d)", month or "")
-                if not (col and prefix and (measure or "").endswith("Сумма") and names.index(names[col]) == col):
+    months, void = [], False
+    for sheet in (sheet for sheet in sheets if sheet.name == "Выдано"):
+        names = [(header(sheet, 3, col), header(sheet, 4, col)) for col in range(sheet.n_cols)]
+        for col, (month, measure) in enumerate(names):
+            prefix = re.match(r"(\d\d)\.(\d\d)(?!\d)", month or "")
+            if not (col and prefix and (measure or "").endswith("Сумма") and names.index(names[col]) == col):
+                continue
+            period = month_end(2000 + int(prefix[2]), int(prefix[1]))
+            for row in range(5, sheet.n_rows):
+                if sheet.text(row, 0) is None or sheet.text(row, col) in (None, "-"):
                     continue
-                period = month_end(2000 + int(prefix[2]), int(prefix[1]))
-                for row in range(5, sheet.n_rows):
-                    if sheet.text(row, 0) is None or sheet.text(row, col) in (None, "-"):
-                        continue
-                    label, amount = " ".join(sheet.text(row, 0).split()), number(sheet.text(row, col))
-                    type_id = types.get(label if draft else ordinal.sub("", label).lower())
-                    void |= period is None or (type_id is not None and amount is None)
-                    months += [figure(publisher, period, type_id, "month", label, amount)] if type_id else []
-            figures += [] if void else months + yearly(months, complete_only=not draft)
-    return [{**f, "type_description": ordinal.sub("", f["type_description"])} for f in first_of_each(figures)]
+                label, amount = " ".join(sheet.text(row, 0).split()), number(sheet.text(row, col))
+                type_id = types.get(label if draft else _ORDINAL.sub("", label).lower())
+                void |= period is None or (type_id is not None and amount is None)
+                months += [figure(publisher, period, type_id, "month", label, amount)] if type_id else []
+    return [] if void else months
+
+
+def industry_figures(books, code_list, draft=False) -> list[dict]:
+    per_book = (industry_months(publisher, sheets, code_list, draft) for publisher, sheets in books)
+    figures = [f for months in per_book for f in months + yearly(months, complete_only=not draft)]
+    return [{**f, "type_description": _ORDINAL.sub("", f["type_description"])} for f in first_of_each(figures)]
 
 
 def _rate_texts(rates: Sheet, label: str, draft: bool) -> dict[str, str | None]:
@@ -215,16 +229,26 @@ def _total_months(publisher, issued: Sheet, rates: Sheet, code_list, draft, word
                 yield figure(publisher, period, code["type"], "month", code[wording[1]], amount, number(rate))
 
 
-def total_figures(books, code_list, draft=False, change_check=False) -> list[dict]:
+def total_months(publisher, sheets, code_list, draft=False, change_check=False) -> list[dict]:
     wording = ("draft_match_text", "draft_description") if change_check else ("match_text", "type_description")
-    months = []
-    for publisher, sheets in books:
-        issued, rates = (next((s for s in sheets if stem in s.name.lower()), None) for stem in ("выдано", "ставк"))
-        if issued and rates:
-            months += _total_months(publisher, issued, rates, code_list, draft or change_check, wording)
+    issued, rates = (next((s for s in sheets if stem in s.name.lower()), None) for stem in ("выдано", "ставк"))
+    if not (issued and rates):
+        return []
+    return list(_total_months(publisher, issued, rates, code_list, draft or change_check, wording))
+
+
+def total_figures(books, code_list, draft=False, change_check=False) -> list[dict]:
+    months = [f for book in books for f in total_months(*book, code_list, draft, change_check)]
     return first_of_each(months[::-1] if change_check else months)
 
 
+def facts(mart: str, publisher: int, sheets: list[Sheet], code_list: list[dict]) -> list[dict]:
+    """What one workbook says about its months."""
+    if mart == "agri":
+        return [f for f in agri_figures([(publisher, sheets)], code_list) if f["period_type"] == "month"]
+    return (industry_months if mart == "industry" else total_months)(publisher, sheets, code_list)
+
+
 FIGURES = {"agri": agri_figures, "industry": industry_figures, "total": total_figures}
 
 
@@ -233,6 +257,28 @@ def site_figures(data_dir: str, mart: str, answers: dict[str, dict] | None = Non
     return FIGURES[mart](workbooks(data_dir, mart, answers), codes(data_dir, mart), **options)
 
 
+def amount_columns(mart: str, sheets: list[Sheet], code_list: list[dict]) -> int | None:
+    """None for a workbook without the sheets that the mart needs."""
+    filled = [sheet for sheet in sheets if sheet.cells]
+    if mart == "total":
+        issued, rates = (next((s for s in filled if stem in s.name.lower()), None) for stem in ("выдано", "ставк"))
+        if not (issued and rates):
+            return None
+        labels = (issued.text(3, col) for col in range(1, issued.n_cols - 2) if issued.kind(3, col) == "text")
+        periods = (re.fullmatch(r"(\d+)\.\d\d", re.sub(r"[^0-9.]", "", label)) for label in labels)
+        return 2 * sum(1 <= int(period[1]) <= 12 for period in periods if period)
+    if not (sheet := next((sheet for sheet in filled if sheet.name == "Выдано"), None)):
+        return None
+    levels = (3, 4) if mart == "industry" else (4, 5, 6)
+    first, *names = (tuple(header(sheet, row, col) for row in levels) for col in range(sheet.n_cols))
+    names = [name for name in names if None not in name]
+    if mart == "industry":
+        return sum(measure.endswith("Сумма") and not month.startswith("за") for month, measure in set(names) - {first})
+    known = {code["match_text"] for code in code_list if code["type"] != 1}
+    months = (re.search(r"за\s(\w+)\s\d{4}", month) for month, *kind in names if " ".join(kind) in known)
+    return sum(month[1].lower() in MONTH_NAMES and "|" not in month.string for month in months if month)
+
+
 def snapshot_rows(data_dir: str) -> dict[tuple, dict]:
     rows = {}
     for file in table(data_dir, "snapshot_files"):

@@ -7,7 +7,14 @@ from sheetmart.sinks.packages import EmptyLoadError
 from tests.support.ahead import run_ahead
 
 ALL_JOBS = [getattr(jobs, name) for name in jobs.__all__]
-FAIL_WHEN_EMPTY = {jobs.agri_site_load, jobs.total_site_load, jobs.total_draft_load, jobs.agri_mart, jobs.total_mart}
+FAIL_WHEN_EMPTY = {
+    jobs.agri_site_load,
+    jobs.total_site_load,
+    jobs.total_draft_load,
+    jobs.agri_mart,
+    jobs.total_mart,
+    jobs.overlapping_loads,
+}
 
 
 @pytest.fixture(scope="module")

@@ -26,6 +26,7 @@ STATEMENTS = {
     jobs.bad_value_quarantine: archive_sql.BAD_VALUE_QUARANTINE,
     jobs.route_responses: sites_sql.ROUTE_RESPONSES,
     jobs.download_versions: sites_sql.DOWNLOAD_VERSIONS,
+    jobs.fetch_with_retries: sites_sql.RETRIED_FETCHES,
     jobs.sheet_selection: archive_sql.SHEET_SELECTION,
     jobs.flatten_headers: archive_sql.FLATTEN_HEADERS,
     jobs.unpivot_industries: archive_sql.UNPIVOT_INDUSTRIES,
@@ -43,6 +44,7 @@ STATEMENTS = {
     jobs.partial_year_rollup: staging_sql.PARTIAL_YEAR_ROLLUP,
     jobs.stale_winner_audit: staging_sql.STALE_WINNER_AUDIT,
     jobs.append_with_rejects: staging_sql.APPEND_WITH_REJECTS,
+    jobs.overlapping_loads: staging_sql.OVERLAPPING_LOADS,
     jobs.database_append_package: staging_sql.DATABASE_APPEND_PACKAGE,
     jobs.load_metrics: staging_sql.LOAD_METRICS,
     jobs.package_register: warehouse_sql.PACKAGE_REGISTER,
@@ -61,6 +63,7 @@ STATEMENTS = {
     jobs.mart_crosstab: warehouse_sql.MART_CROSSTAB,
     jobs.amount_outliers: warehouse_sql.AMOUNT_OUTLIERS,
     jobs.stream_latest_published: streaming_sql.LATEST_PUBLISHED,
+    jobs.stream_last_visited: staging_sql.DEDUP_KEEP_LAST,
     jobs.stream_complete_years: streaming_sql.COMPLETE_YEARS,
     jobs.stream_revision_feed: streaming_sql.REVISION_FEED,
     jobs.stream_fetch_health: streaming_sql.FETCH_HEALTH,

@@ -146,7 +146,8 @@ def test_a_restart_logs_what_is_stored_though_the_site_has_changed(spark, site,
 
     stored = tuples(open_table().read_package(1), "type", "issued_month_kzt")
     assert stored == [(1, 140), (2, 100), (3, 40)][:3 - in_database]
-    assert outcome == Outcome("total", "published", 1, links=1, loaded=len(stored), refused=3 - len(stored))
+    counts = {"links": 1, "workbooks": 1, "amount_columns": 2, "rejects": 3}
+    assert outcome == Outcome("total", "published", 1, loaded=len(stored), refused=3 - len(stored), **counts)
     assert StoredTable(spark, f"{out_dir}/total/rejects").read().where("scope = 'link'").isEmpty()
 
 
@@ -170,6 +171,16 @@ def test_the_warehouse_refuses_only_its_own_rows_also_on_a_second_run(spark, mak
     assert Database.sqlite(out_dir).fetch_one("SELECT COUNT(*) FROM lending") == (4,)
 
 
+def test_a_broken_sql_table_stops_no_other_mart_and_is_logged(spark, site, out_dir):
+    database = Database.sqlite(out_dir)
+    database.execute(f"CREATE TABLE {AGRI.table} (other int)")
+    with pytest.raises(RuntimeError, match="agri"):
+        jobs.monthly_warehouse_load(spark, site, out_dir)
+    assert [database.fetch_one(f"SELECT COUNT(*) FROM {mart.table}") for mart in MARTS] == [(0,), (1,), (3,)]
+    statuses = [tuples(run_log(spark, out_dir, mart.name).read(), "status") for mart in MARTS]
+    assert statuses == [[("failed",)], [("published",)], [("published",)]]
+
+
 @pytest.mark.parametrize("job", [jobs.mart_csv_export, jobs.agri_draft_export, jobs.industry_draft_export])
 def test_after_two_exports_the_folder_holds_one(spark, site, out_dir, job):
     pq.write_table(arrow_table(TOTAL.table, [total_row(1, 1, 1.0)]), table_path(site, TOTAL.table))

@@ -5,12 +5,14 @@ from contextlib import closing
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from sheetmart import jobs
+from sheetmart.concurrency import side_by_side
 from sheetmart.marts import INDUSTRY, TOTAL
 from sheetmart.operators.precedence import keep_last
 from sheetmart.plans.warehouse.history import CurrentMart
@@ -19,7 +21,8 @@ from sheetmart.sinks.database import Database, SqlPackageTable, SqlTable
 from sheetmart.sinks.exports import export_csv
 from sheetmart.sinks.jdbc import JdbcPackageTable
 from sheetmart.sinks.packages import EmptyLoadError, FolderPackageTable, Published, Run, publish
-from sheetmart.sinks.stored import ServingTable, StoredTable
+from sheetmart.sinks.serving import ServingTable
+from sheetmart.sinks.stored import StoredTable
 from tests.support import plain
 from tests.support.builders import frame, staged, total_row
 from tests.support.compare import assert_same_rows, tuples
@@ -49,7 +52,7 @@ def test_a_failed_write_is_never_read_and_a_label_is_overwritten(spark, tmp_path
 
 def test_upserts_survive_compaction_and_replays(spark, out_dir):
     newest = partial(keep_last, keys=["key"], order=["version"])
-    table = ServingTable(spark, out_dir, "key int, version int", newest, compact_every=2)
+    table = ServingTable(spark, out_dir, "key int, version int", newest, fan_in=3)
     for version in (1, 4, 2, 3):
         table.upsert(spark.createDataFrame([(0, version), (version, version)], "key int, version int"), f"v{version}")
     table.upsert(spark.createDataFrame([(9, 9)], "key int, version int"), "v2")
@@ -144,6 +147,46 @@ def test_new_packages_follow_the_earlier_ones_and_empty_ones_can_be_skipped(spar
     assert [path.name for path in Path(out_dir).iterdir()] == ["total"]
 
 
+@pytest.mark.parametrize("make_table", [folder_table, sqlite_table, derby_table])
+def test_two_loads_at_once_get_two_whole_packages(spark, out_dir, make_table):
+    table, both_numbered = make_table(spark, out_dir), Barrier(2, timeout=120)
+    store = table.append
+
+    def store_together(*package):
+        both_numbered.wait()
+        return store(*package)
+
+    def load(run, amount):
+        return publish(figures(spark, *(total_row(0, month, amount) for month in range(1, 13))), table, run, out_dir)
+
+    table.append = store_together
+    july, august = side_by_side(spark, partial(load, JULY, 7.0), partial(load, AUGUST, 8.0))
+    assert {july.package_id, august.package_id} == {1, 2}
+    for published, run, amount in ((july, JULY, 7), (august, AUGUST, 8)):
+        stored = tuples(table.read_package(published.package_id), "load_date", "issued_month_kzt")
+        assert stored == [(run.load_time, amount)] * 12 and table.package_of(run) == published.package_id
+
+
+@pytest.mark.parametrize("make_table", [folder_table, sqlite_table, derby_table])
+def test_racing_runs_never_share_a_number_and_keep_their_own(spark, out_dir, make_table):
+    table, start = make_table(spark, out_dir), Barrier(12, timeout=120)
+    runs = [Run.of(f"load{number}", JULY.load_time) for number in range(start.parties)]
+
+    def claim(run):
+        start.wait()
+        return table.claim(run)
+
+    assert table.claim(JULY) == 1
+    numbers = side_by_side(spark, *(partial(claim, run) for run in runs))
+    assert sorted(numbers) == list(range(2, 14)) and list(map(table.claim, runs)) == numbers
+
+
+def test_a_stopped_run_that_was_overtaken_takes_a_new_number(spark, out_dir):
+    table, offered = folder_table(spark, out_dir), figures(spark, total_row(0, 1, 1.0))
+    assert table.claim(JULY) == 1
+    assert [publish(offered, table, run, out_dir).package_id for run in (AUGUST, JULY)] == [2, 3]
+
+
 @pytest.mark.parametrize("make_table", [sqlite_table, derby_table])
 def test_a_refused_bulk_write_falls_back_to_single_rows(spark, out_dir, make_table):
     table = make_table(spark, out_dir, ", CHECK (issued_month_kzt >= 0)")
@@ -154,7 +197,8 @@ def test_a_refused_bulk_write_falls_back_to_single_rows(spark, out_dir, make_tab
     ((period, reason),) = tuples(StoredTable(spark, f"{out_dir}/refused").read(), "period", "reason")
     assert period == date(2024, 1, 31) and "CHECK" in reason.upper()
     if make_table is sqlite_table:
-        assert table.rows.database.fetch_one("SELECT group_concat(name) FROM sqlite_master") == ("packages",)
+        left = table.rows.database.attempt("SELECT name FROM sqlite_master WHERE type = 'table' ORDER BY name")
+        assert left == [("packages",), ("packages_claims",)]
 
 
 @pytest.mark.parametrize("row_by_row", [False, True])
@@ -201,7 +245,8 @@ def test_a_take_over_keeps_finished_shares_and_stores_each_row_once_after_a_stop
     for package_id in (3, 4):
         assert tuples(jobs.database_append_package(spark, data, database=database), "package_id") == [(package_id,)]
     assert tuples(table.read("type", "package_id < 3")) == tuples(total_rows(spark, *earlier))
-    assert database.fetch_one("SELECT group_concat(name) FROM sqlite_master WHERE type = 'table'") == (TOTAL.table,)
+    left = database.attempt("SELECT name FROM sqlite_master WHERE type = 'table' ORDER BY name")
+    assert left == [(TOTAL.table,), (f"{TOTAL.table}_claims",)]
 
 
 def test_table_names_cannot_carry_statements(spark, out_dir):

@@ -4,11 +4,13 @@ import hashlib
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import count
 
 import pytest
 
 from sheetmart import jobs
 from sheetmart.marts import AGRI, DEFAULT_LOAD_TIME, INDUSTRY, MARTS, TOTAL
+from sheetmart.sources.charsets import decode_page
 from tests.support import plain
 from tests.support.ahead import run_ahead
 from tests.support.compare import assert_same_rows, tuples
@@ -33,6 +35,11 @@ SITE_JOBS = [
     jobs.monthly_run_all,
     jobs.monthly_warehouse_load,
     jobs.incremental_refresh,
+    jobs.stream_site_refresh,
+    jobs.stream_report_catalog,
+    jobs.report_yield_log,
+    jobs.monthly_load_counts,
+    jobs.warehouse_backfill,
 ]
 
 
@@ -61,6 +68,30 @@ def readable_downloads(data_dir):
     return [(row, sample_workbook(row["content"])) for row in downloads if sample_workbook(row["content"])]
 
 
+def with_content(data_dir, name):
+    return [row for row in plain.table(data_dir, name) if plain.is_ok(row) and row["content"] is not None]
+
+
+def as_answered(page, answer):
+    return {**page, "status": answer["status"], "html": decode_page(answer["content"], answer["content_type"])}
+
+
+def workbook_yields(data_dir, mart):
+    answers, code_list = plain.latest_answers(plain.table(data_dir, "payloads")), plain.codes(data_dir, mart)
+    taken, found = set(), []
+    for link, sheets in plain.followed(plain.links(data_dir, mart), answers):
+        if (columns := plain.amount_columns(mart, sheets, code_list)) is not None:
+            facts = plain.facts(mart, link["publisher_id"], sheets, code_list)
+            won = {(f["publisher_id"], f["period"], f["type"]) for f in facts} - taken
+            taken |= won
+            found.append({
+                **{name: link[name] for name in ("mart", "listing_id", "link_pos", "publisher_id", "url")},
+                "amount_columns": columns, "facts": len(facts), "months": len({f["period"] for f in facts}),
+                "published": len(won),
+            })
+    return found
+
+
 def test_anchor_links(result_of, data_dir):
     expected = plain.links(data_dir, "industry") + plain.links(data_dir, "total")
     assert_same_rows(result_of(jobs.anchor_links), without(expected, "file_name"))
@@ -72,13 +103,13 @@ def test_card_links(result_of, data_dir):
 
 def test_fetch_reports(result_of, data_dir):
     answers, expected = plain.latest_answers(plain.table(data_dir, "payloads")), []
-    for url, count in Counter(link["url"] for mart in MARTS for link in plain.links(data_dir, mart.name)).items():
+    for url, n_links in Counter(link["url"] for mart in MARTS for link in plain.links(data_dir, mart.name)).items():
         answer = answers.get(url) or defaultdict(lambda: None)
         content = answer["content"] if plain.is_ok(answer) else None
         failure = "http_error" if answer["status"] else "no_answer" if url in answers else "unknown_url"
         expected.append({
             "url": url,
-            "link_count": count,
+            "link_count": n_links,
             "outcome": "ok" if plain.is_ok(answer) else failure,
             "response_id": answer["response_id"],
             "status": answer["status"],
@@ -257,3 +288,68 @@ def test_incremental_refresh_equals_loads_from_the_newest_good_copies(result_of,
     packages = set(tuples(result, "mart", "package_id"))
     assert len(packages) == len(MARTS)
     assert all(dict(packages)[mart.name] >= next_package(data_dir, mart) for mart in MARTS)
+
+
+def test_a_refresh_from_both_streams_equals_loads_from_the_newest_good_pages(result_of, data_dir, make_data):
+    answers = plain.latest_answers(with_content(data_dir, "listing_responses"))
+    stored = plain.table(data_dir, "listing_pages")
+    pages = [as_answered(page, answers[page["url"]]) if page["url"] in answers else page for page in stored]
+    listed = make_data(listing_pages=pages)
+    kept = plain.latest_answers(list(filter(plain.is_ok, plain.table(data_dir, "payloads"))))
+    expected = [{"mart": mart.name, **f} for mart in MARTS for f in plain.site_figures(listed, mart.name, kept)]
+    assert_same_rows(result_of(jobs.stream_site_refresh).drop_columns("package_id"), expected)
+
+
+def test_report_catalog(result_of, data_dir):
+    answers, sightings, expected = with_content(data_dir, "listing_responses"), defaultdict(list), []
+    for answer in answers:
+        pages = [as_answered(p, answer) for p in plain.table(data_dir, "listing_pages") if p["url"] == answer["url"]]
+        for link in (link for mart in MARTS for link in plain.links_on(pages, mart.name)):
+            sightings[link["mart"], link["publisher_id"], link["url"]].append(answer)
+    newest, downloads = plain.latest_answers(answers), plain.latest_answers(with_content(data_dir, "payloads"))
+    for (mart, publisher, url), seen in sightings.items():
+        download = downloads.get(url)
+        expected.append({
+            "mart": mart, "publisher_id": publisher, "url": url,
+            "first_listed": min(answer["fetched_at"] for answer in seen),
+            "last_listed": max(answer["fetched_at"] for answer in seen),
+            "withdrawn": not any(answer is newest[answer["url"]] for answer in seen),
+            "response_id": download and download["response_id"],
+            "downloaded_at": download and download["fetched_at"],
+            "sha256": download and hashlib.sha256(download["content"]).hexdigest(),
+        })
+    assert {row["withdrawn"] for row in expected} == {True, False}
+    assert_same_rows(result_of(jobs.stream_report_catalog), expected)
+
+
+def test_report_yield_log(result_of, data_dir):
+    expected = [row for mart in MARTS for row in workbook_yields(data_dir, mart.name)]
+    assert_same_rows(result_of(jobs.report_yield_log), expected)
+
+
+def test_monthly_load_counts(spark, result_of, data_dir):
+    rejects = Counter(mart for mart, in tuples(jobs.site_load_rejects(spark, data_dir), "mart"))
+    expected = [
+        {
+            "mart": mart.name, "package_id": next_package(data_dir, mart), "load_date": DEFAULT_LOAD_TIME,
+            "links": len(plain.links(data_dir, mart.name)), "loaded": len(plain.site_figures(data_dir, mart.name)),
+            "refused": 0, "workbooks": len(read), "amount_columns": sum(read.values()), "rejects": rejects[mart.name],
+        }
+        for mart in MARTS
+        for read in [{(w["publisher_id"], w["url"]): w["amount_columns"] for w in workbook_yields(data_dir, mart.name)}]
+    ]
+    assert_same_rows(result_of(jobs.monthly_load_counts), expected)
+
+
+def test_a_backfill_equals_the_loads_of_each_past_month(result_of, data_dir):
+    payloads, expected = plain.table(data_dir, "payloads"), []
+    months = sorted({(row["fetched_at"].year, row["fetched_at"].month) for row in payloads})
+    for mart in MARTS:
+        numbers = count(1)
+        for month in months:
+            seen = [row for row in payloads if (row["fetched_at"].year, row["fetched_at"].month) <= month]
+            if figures := plain.site_figures(data_dir, mart.name, plain.latest_answers(seen)):
+                stamp = {"mart": mart.name, "package_id": next(numbers), "load_date": datetime(*month, 1, 1)}
+                expected += [{**stamp, **figure} for figure in figures]
+    assert len({row["package_id"] for row in expected}) > 1
+    assert_same_rows(result_of(jobs.warehouse_backfill), expected)

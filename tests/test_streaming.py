@@ -21,6 +21,7 @@ from tests.support.plain import month_end
 
 STREAMS = [
     jobs.stream_latest_published,
+    jobs.stream_last_visited,
     jobs.stream_complete_years,
     jobs.stream_revision_feed,
     jobs.stream_fetch_health,
@@ -88,6 +89,15 @@ def test_a_replaced_file_is_refused(spark, make_data, out_dir):
         jobs.stream_fetch_health(spark, data, out_dir)
 
 
+def test_a_table_that_was_rewritten_under_new_file_names_is_refused(spark, make_data, out_dir):
+    data, rows = make_data(), frame(spark, "payloads", [payload(number, "/a", b"") for number in range(9)])
+    rows.repartition(2).write.parquet(table_path(data, "payloads"), mode="overwrite")
+    assert tuples(jobs.stream_fetch_health(spark, data, out_dir), "requests") == [(9,)]
+    rows.repartition(2).write.parquet(table_path(data, "payloads"), mode="overwrite")
+    with pytest.raises(ReplacedFileError, match="is gone"):
+        jobs.stream_fetch_health(spark, data, out_dir)
+
+
 def test_an_older_publication_that_arrives_later_does_not_win(spark, feed, out_dir):
     def deliver(*rows):
         return tuples(feed(keep_latest_published, "staged_records", *rows), "record_id")
