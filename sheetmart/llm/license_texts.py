@@ -1,5 +1,9 @@
-"""The licences that a scan knows by default: their usual notices, and the standard wording of the short ones."""
+"""The licences that a scan knows by default: their usual notices, and their standard wording.
 
+The long ones are kept verbatim in the folder ``license_terms``, one file per SPDX identifier.
+"""
+
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -22,18 +26,23 @@ _LICENSES = {
     "BSD-3-Clause": (PERMISSIVE, "the BSD 3-Clause License"),
     "CC-BY-4.0": (PERMISSIVE, "CC BY 4.0", _COMMONS.format("Attribution")),
     "CC-BY-NC-4.0": (RESTRICTED, "CC BY-NC 4.0", _COMMONS.format("Attribution-NonCommercial")),
-    "CC-BY-NC-ND-4.0": (RESTRICTED, "CC BY-NC-ND 4.0"),
-    "CC-BY-NC-SA-4.0": (RESTRICTED, "CC BY-NC-SA 4.0"),
+    "CC-BY-NC-ND-4.0": (RESTRICTED, "CC BY-NC-ND 4.0", _COMMONS.format("Attribution-NonCommercial-NoDerivatives")),
+    "CC-BY-NC-SA-4.0": (RESTRICTED, "CC BY-NC-SA 4.0", _COMMONS.format("Attribution-NonCommercial-ShareAlike")),
     "CC-BY-ND-4.0": (RESTRICTED, "CC BY-ND 4.0", _COMMONS.format("Attribution-NoDerivatives")),
     "CC-BY-SA-4.0": (COPYLEFT, "CC BY-SA 4.0", _COMMONS.format("Attribution-ShareAlike")),
     "CC0-1.0": (PUBLIC_DOMAIN, "CC0 1.0"),
     "EPL-2.0": (COPYLEFT, "the Eclipse Public License, version 2.0"),
+    "GFDL-1.2": (COPYLEFT, "the GNU Free Documentation License, version 1.2"),
+    "GFDL-1.3": (COPYLEFT, "the GNU Free Documentation License, version 1.3"),
+    "GPL-1.0": (COPYLEFT, "the GNU General Public License, version 1"),
     "GPL-2.0": (COPYLEFT, "the GNU General Public License, version 2"),
     "GPL-3.0": (COPYLEFT, "the GNU General Public License, version 3"),
     "ISC": (PERMISSIVE, "the ISC License"),
+    "LGPL-2.0": (COPYLEFT, "the GNU Library General Public License, version 2"),
     "LGPL-2.1": (COPYLEFT, "the GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": (COPYLEFT, "the GNU Lesser General Public License, version 3"),
     "MIT": (PERMISSIVE, "the MIT License"),
+    "MPL-1.1": (COPYLEFT, "the Mozilla Public License, version 1.1"),
     "MPL-2.0": (COPYLEFT, "the Mozilla Public License, version 2.0"),
     "Unlicense": (PUBLIC_DOMAIN, "the Unlicense"),
     "Zlib": (PERMISSIVE, "the zlib License"),
@@ -88,9 +97,11 @@ _WORDINGS = {
     "AGPL-3.0": _GNU.format(kind="Affero General", version="3"),
     "BSD-2-Clause": _BSD.format(third_clause=""),
     "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
+    "GPL-1.0": _GNU.format(kind="General", version="1"),
     "GPL-2.0": _GNU.format(kind="General", version="2"),
     "GPL-3.0": _GNU.format(kind="General", version="3"),
     "ISC": _ISC,
+    "LGPL-2.0": _GNU.format(kind="Library General", version="2"),
     "LGPL-2.1": _GNU.format(kind="Lesser General", version="2.1"),
     "LGPL-3.0": _GNU.format(kind="Lesser General", version="3"),
     "MIT": _MIT,
@@ -98,7 +109,16 @@ _WORDINGS = {
     "Unlicense": _UNLICENSE,
 }
 
+# What comes after this line is advice on applying a licence, which copies often leave out.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+_TERMS = {
+    file.name.removesuffix(".txt"): file.read_text("utf-8").partition(_END_OF_TERMS)[0].strip()
+    for file in sorted(files(__package__).joinpath("license_terms").iterdir(), key=str)
+}
+
 TEMPLATES = (
+    *(Template(key, _LICENSES[key][0], terms) for key, terms in _TERMS.items()),
     *(Template(key, _LICENSES[key][0], wording) for key, wording in _WORDINGS.items()),
     *(
         Template(key, category, f"{verb} under {name}")

@@ -6,13 +6,14 @@ shared. These size bounds rule out nearly every template for a document, and lim
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sheetmart.llm.arrays import bounds_of, from_lists, owners, to_lists
+from sheetmart.llm.arrays import bounds_of, from_lists, owners, places, to_lists
 from sheetmart.llm.license_texts import TEMPLATES, Template
 from sheetmart.llm.tasks import annotate
 from sheetmart.llm.words import Words, byte_class, extend_gram
@@ -39,7 +40,8 @@ def scan_licenses(
     from the largest template down, so a licence outranks the "All rights reserved" above it, then by position.
 
     A null or empty text, like any without a match, has no matches and nulls for the rest. Every row gets a
-    result, repeated or not, and no rows give none. Kept columns named like a result are replaced.
+    result, repeated or not, and no rows give none. Texts of any length are read whole, and kept columns named like
+    a result are replaced.
     """
     index = _TemplateIndex(templates, threshold)
 
@@ -67,17 +69,21 @@ class _TemplateIndex:
         self._sets = [number[template == position] for position in range(len(templates))]
         self._sizes = np.bincount(template, minlength=len(templates))
         self._fewest = np.ceil(self._sizes * threshold / (2 - threshold) - _SLACK).astype(np.int64)
-        self._most = np.floor(self._sizes * (2 - threshold) / threshold + _SLACK).astype(np.int64)
+        # A long text repeats many of its bigrams, and a passage may take as many more words as its template does.
+        self._lengths = np.maximum(np.diff(words.bounds) - 1, 1)
+        self._most = np.floor(self._lengths * (2 - threshold) / threshold + _SLACK).astype(np.int64)
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         words = Words(texts, _ASCII_ALPHANUMERIC)
         bigrams, whole = _bigrams(words)
         numbers = np.where(whole, self._bigrams.get_indexer(bigrams), -1)
         passages = []
-        for text, template in self._candidates(words, numbers):
+        for text, candidates in groupby(self._candidates(words, numbers), lambda candidate: candidate[0]):
             origin, end = words.bounds[text:text + 2]
-            for score, first, last in self._passages(bigrams[origin:end], numbers[origin:end], template):
-                passages.append((-score, -self._sizes[template], template, origin + first, origin + last + 1))
+            earlier = _earlier_places(bigrams[origin:end])
+            for _, template in candidates:
+                for score, first, last in self._passages(earlier, numbers[origin:end], template):
+                    passages.append((-score, -self._sizes[template], template, origin + first, origin + last + 1))
 
         taken, chosen = np.zeros(len(bigrams), bool), []
         for negated_score, negated_size, template, first, last in sorted(passages):
@@ -104,18 +110,31 @@ class _TemplateIndex:
         enough = shared >= self._fewest[template]
         return zip(text[enough].tolist(), template[enough].tolist())
 
-    def _passages(self, bigrams: np.ndarray, numbers: np.ndarray, template: int) -> Iterator[tuple[float, int, int]]:
-        """The score and the first and last bigram of the best passage from each start, if it reaches the threshold."""
-        shared = np.isin(numbers, self._sets[template])
+    def _passages(self, earlier: np.ndarray, numbers: np.ndarray, template: int) -> Iterator[tuple[float, int, int]]:
+        """The score and the first and last bigram of the best passage from each start, if it reaches the threshold.
+
+        Taking in a shared bigram never lowers a score, so a passage need only start where a run of them does, or a
+        whole template further into the run.
+        """
+        shared = np.isin(numbers, self._sets[template], kind="table")
         hits = np.flatnonzero(shared)
         in_reach = np.searchsorted(hits, hits + self._most[template]) - np.arange(len(hits))
-        for first in hits[in_reach >= self._fewest[template]].tolist():
+        into_run = places(np.append(np.flatnonzero(np.diff(hits, prepend=-2) > 1), len(hits)))
+        for first in hits[(in_reach >= self._fewest[template]) & (into_run % self._lengths[template] == 0)].tolist():
             window = slice(first, first + self._most[template])
-            new = np.sort(np.unique(bigrams[window], return_index=True)[1])
-            scores = 2 * np.cumsum(shared[window][new]) / (np.arange(1, len(new) + 1) + self._sizes[template])
+            new = earlier[window] < first
+            scores = 2 * np.cumsum(new & shared[window]) / (np.cumsum(new) + self._sizes[template])
             best = scores.argmax()
             if scores[best] >= self._threshold:
-                yield scores[best], first, first + new[best]
+                yield scores[best], first, first + best
+
+
+def _earlier_places(values: np.ndarray) -> np.ndarray:
+    """Where each value last occurred before, or -1. It is new to any passage that starts after that place."""
+    order = np.argsort(values, kind="stable")
+    repeats, earlier = values[order[1:]] == values[order[:-1]], np.full(len(values), -1)
+    earlier[order[1:][repeats]] = order[:-1][repeats]
+    return earlier
 
 
 def _bigrams(words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """Licence scans. The documents and the copyright holder in them are made up for the tests."""
 
 import random
+from importlib.resources import files
 
 import pytest
 
@@ -39,6 +40,42 @@ def test_edited_texts_match_their_nearest_licence_and_lookalikes_none(spark):
     assert unknown["matches"] == cut_short["matches"] == []
 
 
+def test_long_licences_are_found_whole_without_their_appendix_and_with_words_missing(spark):
+    dice, expected, texts = random.Random(0), [], []
+    for file in files("sheetmart.llm").joinpath("license_terms").iterdir():
+        whole = file.read_text()
+        terms = whole.split("END OF TERMS")[0]
+        worn = " ".join(word for word in terms.split()[20:] if dice.random() > 0.02)
+        texts += [whole, terms, f"{prose(1, 500)}\n// {worn}\n{prose(2, 500)}"]
+        expected += [file.name.removesuffix(".txt")] * 3
+    assert {"Apache-2.0", "CC0-1.0", "GPL-1.0", "GPL-3.0", "LGPL-2.0", "LGPL-3.0"} < set(expected)
+    assert [row["license"] for row in scan(spark, texts)] == expected
+
+
+def test_notices_that_differ_in_one_word_get_their_own_licence(spark):
+    commons = "This work is licensed under a Creative Commons Attribution-NonCommercial{} 4.0 International License."
+    gnu = """This library is free software; you can redistribute it and/or modify it under the terms of the GNU {}
+        Public License as published by the Free Software Foundation; either version {}, or (at your option) any later
+        version."""
+    notices = {
+        "CC-BY-NC-4.0": commons.format(""),
+        "CC-BY-NC-SA-4.0": commons.format("-ShareAlike"),
+        "CC-BY-NC-ND-4.0": commons.format("-NoDerivatives"),
+        "GPL-1.0": gnu.format("General", "1"),
+        "GPL-2.0": gnu.format("General", "2 of the License"),
+        "LGPL-2.0": gnu.format("Library General", "2 of the License"),
+        "LGPL-2.1": gnu.format("Lesser General", "2.1 of the License"),
+    }
+    assert [row["license"] for row in scan(spark, notices.values())] == list(notices)
+    assert [row["license"] for row in scan(spark, (gnu.format("General", n) for n in "23"))] == ["GPL-2.0", "GPL-3.0"]
+
+
+def test_every_notice_in_a_megabyte_of_them_is_found(spark):
+    notice = f"Copyright (c) Nobody Example Ltd\n{WORDINGS['MIT']}\n"
+    [row] = scan(spark, [notice * 1000])
+    assert [(match["license"], match["score"]) for match in row["matches"]] == [("MIT", 1)] * 1000
+
+
 def test_the_size_bounds_lose_no_passage_that_brute_force_finds(spark):
     dice, threshold = random.Random(0), 0.7
     pattern = [f"w{number}" for number in range(12)]
