@@ -8,10 +8,12 @@ and Baldwin, "Automatic Detection and Language Identification of Multilingual Do
 One more component, to which all n-grams are equally likely, takes the spans that fit no learned language.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -19,10 +21,11 @@ from pyspark.sql import functions as F
 
 from sheetmart.llm.arrays import bounds_of, from_binary, owners, places, run_sums, to_lists
 from sheetmart.llm.frames import named, text_or_empty
-from sheetmart.llm.tasks import annotate, chunks, map_batches
+from sheetmart.llm.tasks import CHUNK_BYTES, annotate, chunks, map_batches, map_groups, per_worker
 from sheetmart.llm.words import ALPHABETIC, Words
 
 UNDETERMINED = "und"
+MAX_LANGUAGES = 1024
 
 _ORDERS = (2, 3, 4)
 _BUCKET_BITS = 17
@@ -36,23 +39,29 @@ _SMOOTHING = 0.02
 _LEAST_NOVELTY = 0.02
 # No single span counts against a language by more than this many nats.
 _WORST_SPAN = 40.0
-_EM_STEPS = 12
+# Iteration ends for a document when a step gains it fewer nats than this.
+_TOLERANCE = 1e-3
+_UNITS_PER_NAT = 1024
+# Bounds on what a task holds at a time, however many languages there are.
+_LANGUAGES_AT_A_TIME = 16
+_CELLS_AT_A_TIME = 1 << 20
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """``log_likelihoods[bucket, language]`` of the hashed n-grams: half a megabyte per language, ``und`` last."""
+    """``log_likelihoods[bucket, language]`` of the hashed n-grams, ``und`` last, in 1024ths of a nat as 16 bits."""
 
     languages: tuple[str, ...]
     log_likelihoods: np.ndarray
 
 
 def learn_languages(
-    labelled: DataFrame, text: str = "text", label: str = "lang", max_languages: int = 256
+    labelled: DataFrame, text: str = "text", label: str = "lang", max_languages: int = MAX_LANGUAGES
 ) -> LanguageProfiles:
-    """Count the n-grams of every labelled text. Rows without a label or a letter teach nothing.
+    """Count the n-grams of every labelled text, whole. Rows without a label or a letter teach nothing.
 
-    The profiles are sent to every task, so more than ``max_languages`` distinct labels are refused.
+    Repeated rows count each time, other columns are ignored, and no rows give no languages. A profile is a quarter of
+    a megabyte in every worker, so more than ``max_languages`` distinct labels are refused.
     """
     examples = labelled.select(named(label).cast("string").alias("language"), text_or_empty(text)).dropna()
     names = sorted(name for name, in examples.select("language").distinct().limit(max_languages + 1).collect())
@@ -60,25 +69,36 @@ def learn_languages(
         raise ValueError(f"Column {label} holds over {max_languages} labels; raise max_languages if that is meant.")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(names), _NO_GRAM + 1))
+        totals = defaultdict(lambda: np.zeros(_NO_GRAM + 1))
+
+        def hand_over(name: str) -> pa.RecordBatch:
+            uses = totals.pop(name)[:_NO_GRAM]
+            buckets = np.flatnonzero(uses)
+            columns = np.full(len(buckets), names.index(name)), buckets, uses[buckets]
+            return pa.record_batch(list(columns), names=["language", "bucket", "uses"])
+
         for batch in batches:
-            for name in batch["language"].unique():
+            for name in batch["language"].unique().to_pylist():
                 for chunk in chunks([batch.filter(pc.equal(batch["language"], name))]):
                     vocabulary, tokens, _ = _lettered_words(chunk["text"])
                     grams, bounds = _grams(vocabulary)
                     uses = np.repeat(np.bincount(tokens, minlength=len(vocabulary)), np.diff(bounds))
                     for buckets in grams:
-                        totals[names.index(name.as_py())] += np.bincount(buckets, uses, _NO_GRAM + 1)
-        language, bucket = np.nonzero(totals[:, :_NO_GRAM])
-        yield pa.record_batch({"language": language, "bucket": bucket, "uses": totals[language, bucket]})
+                        totals[name] += np.bincount(buckets, uses, _NO_GRAM + 1)
+                if len(totals) > _LANGUAGES_AT_A_TIME:
+                    yield hand_over(name)
+        yield from map(hand_over, list(totals))
+
+    def tabulate(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups:
+            counts = np.bincount(group["bucket"], group["uses"], _NO_GRAM).astype(np.float32)
+            yield pa.record_batch({"language": group["language"][:1], "counts": [counts.tobytes()]})
 
     per_task = map_batches(examples, count, "language long, bucket long, uses double")
-    summed = per_task.groupBy("language", "bucket").agg(F.sum("uses")).toArrow()
-    language, bucket, uses = (column.to_numpy() for column in summed.columns)
-    learned, language = np.unique(language, return_inverse=True)
-    counts = np.zeros((_NO_GRAM, len(learned)))
-    counts[bucket, language] = uses
-    return LanguageProfiles(tuple(names[number] for number in learned), _log_likelihoods(counts))
+    summed = per_task.groupBy("language", "bucket").agg(F.sum("uses").alias("uses"))
+    learned = sorted(map_groups(summed, ["language"], tabulate, "language long, counts binary").collect())
+    counts = [np.frombuffer(row.counts, np.float32) for row in learned]
+    return LanguageProfiles(tuple(names[row.language] for row in learned), _log_likelihoods(counts))
 
 
 def identify_languages(
@@ -102,12 +122,13 @@ def identify_languages(
     gets a result, repeated or not, and no rows give none. Kept columns named like a result are replaced.
     """
     names = np.array([*profiles.languages, UNDETERMINED], object)
+    shared = per_worker(documents.sparkSession, lambda: profiles)
 
     def describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        spans, bounds = _span_likelihoods(texts, profiles, span_words)
+        spans, bounds = _span_likelihoods(texts, shared(), span_words)
         mixtures = np.zeros((len(texts), len(names)))
         main, scores = np.full(len(texts), -1), np.zeros(len(texts))
-        if len(spans) and profiles.languages:
+        if len(spans) and len(names) > 1:
             judged = np.flatnonzero(np.diff(bounds))
             mixtures[judged], main[judged], scores[judged] = _judge(spans, np.diff(bounds)[judged], penalty)
         order = np.argsort(-mixtures, axis=1, kind="stable")
@@ -118,24 +139,28 @@ def identify_languages(
         return names[main], scores, to_lists(members, bounds_of((ranked > 0).sum(axis=1)))
 
     fields = "lang_pred string, score double, languages array<struct<language: string, proportion: double>>"
-    return annotate(documents, text, keep, fields, describe)
+    return annotate(documents, text, keep, fields, describe, CHUNK_BYTES // (1 + len(names) // _LANGUAGES_AT_A_TIME))
 
 
-def learned_share(languages: Column | str) -> Column:
-    """How much of a text is in any learned language, from the ``languages`` of ``identify_languages``."""
-    learned = F.filter(languages, lambda part: part.language != UNDETERMINED)
-    return F.aggregate(learned, F.lit(0.0), lambda total, part: total + part.proportion)
+def learned_share(languages: Column | str, wanted: Sequence[str] | None = None) -> Column:
+    """From the ``languages`` of ``identify_languages``, how much of a text is in the wanted ones, or any learned."""
+    counted = F.filter(languages, lambda part: part.language != UNDETERMINED)
+    if wanted is not None:
+        counted = F.filter(counted, lambda part: part.language.isin(*wanted))
+    return F.aggregate(counted, F.lit(0.0), lambda total, part: total + part.proportion)
 
 
 def select_mixtures(spans: np.ndarray, sizes: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """Each document's proportions and score, from ``spans[span, language]`` log-likelihoods and its span count."""
-    relative = np.maximum(spans - spans.max(axis=1, keepdims=True), -_WORST_SPAN).astype(np.float64)
-    alone = run_sums(relative, bounds_of(sizes))
-    mixtures, fit = np.eye(spans.shape[1])[alone.argmax(axis=1)], alone.max(axis=1)
+    relative = spans - spans.max(axis=1, keepdims=True)
+    np.maximum(relative, -_WORST_SPAN, out=relative)
+    alone = _sums_in_blocks(lambda block: relative[block], owners(bounds_of(sizes)), len(sizes), spans.shape[1], float)
+    likelihoods = np.exp(relative, out=relative)
+    mixtures, fit = 1.0 * (np.arange(spans.shape[1]) == alone.argmax(axis=1)[:, None]), alone.max(axis=1)
     cost = penalty + 0.5 * np.log(sizes)
 
     def refit(chosen: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return _expectation_maximisation(np.exp(relative[np.repeat(chosen, sizes)]), sizes[chosen], allowed[chosen])
+        return _expectation_maximisation(likelihoods, sizes, chosen, allowed)
 
     # No mixture fits better than 0, so most documents are known to have one language without any iteration.
     growing = fit + cost < 0
@@ -164,42 +189,70 @@ def _judge(spans: np.ndarray, sizes: np.ndarray, penalty: float) -> tuple[np.nda
     return mixtures, main, scores / mixtures.max(axis=1) * share
 
 
-def _log_likelihoods(counts: np.ndarray) -> np.ndarray:
-    """Smooth ``counts[bucket, language]``. New n-grams are expected as often as they have come (Witten and Bell)."""
-    totals, distinct = counts.sum(axis=0), np.count_nonzero(counts, axis=0)
-    shares = counts / totals
-    known = (1 - _SMOOTHING) * shares + _SMOOTHING * shares.sum(axis=1, keepdims=True) / max(len(totals), 1)
-    novelty = np.maximum(distinct / (totals + distinct), _LEAST_NOVELTY)
-    table = np.zeros((_NO_GRAM + 1, len(totals) + 1), np.float32)
-    table[:_NO_GRAM, :-1] = np.log((1 - novelty) * known + novelty / _NO_GRAM)
-    table[:_NO_GRAM, -1] = -np.log(_NO_GRAM)
+def _log_likelihoods(counts: Sequence[np.ndarray]) -> np.ndarray:
+    """Smooth each language's counts. New n-grams are expected as often as they have come (Witten and Bell)."""
+    table = np.zeros((_NO_GRAM + 1, len(counts) + 1), np.int16)
+    table[:_NO_GRAM, -1] = np.rint(-np.log(_NO_GRAM) * _UNITS_PER_NAT)
+    mean = sum(own / own.sum() for own in counts) / max(len(counts), 1)
+    for language, own in enumerate(counts):
+        known, distinct = (1 - _SMOOTHING) * own / own.sum() + _SMOOTHING * mean, np.count_nonzero(own)
+        novelty = max(distinct / (own.sum() + distinct), _LEAST_NOVELTY)
+        table[:_NO_GRAM, language] = np.rint(np.log((1 - novelty) * known + novelty / _NO_GRAM) * _UNITS_PER_NAT)
     return table
 
 
 def _expectation_maximisation(
-    likelihoods: np.ndarray, sizes: np.ndarray, allowed: np.ndarray
+    likelihoods: np.ndarray, sizes: np.ndarray, chosen: np.ndarray, allowed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The best proportions of each document's allowed languages, and its log-likelihood under them."""
-    bounds = bounds_of(sizes)
-    proportions = allowed / allowed.sum(axis=1, keepdims=True)
-    for _ in range(_EM_STEPS):
-        joint = likelihoods * np.repeat(proportions, sizes, axis=0)
-        expected = run_sums(joint / joint.sum(axis=1, keepdims=True), bounds)
-        proportions = expected / expected.sum(axis=1, keepdims=True)
-    mixed = (likelihoods * np.repeat(proportions, sizes, axis=0)).sum(axis=1)
-    return proportions, run_sums(np.log(mixed), bounds)
+    """The best proportions of each chosen document's allowed languages, and its log-likelihood under them."""
+    proportions, fit = allowed / allowed.sum(axis=1, keepdims=True), np.full(len(sizes), -np.inf)
+    document_of, spans = owners(bounds_of(sizes)), np.flatnonzero(np.repeat(chosen, sizes))
+
+    def shares_and_fit(block: slice) -> np.ndarray:
+        joint = likelihoods[spans[block]] * proportions[document_of[spans[block]]]
+        mixed = joint.sum(axis=1, keepdims=True)
+        return np.hstack([joint / mixed, np.log(mixed)])
+
+    while len(spans):
+        moving, owner = np.unique(document_of[spans], return_inverse=True)
+        sums = _sums_in_blocks(shares_and_fit, owner, len(moving), allowed.shape[1] + 1, float)
+        gains = sums[:, -1] - fit[moving]
+        proportions[moving], fit[moving] = sums[:, :-1] / sums[:, :-1].sum(axis=1, keepdims=True), sums[:, -1]
+        spans = spans[gains[owner] > _TOLERANCE]
+    return proportions[chosen], fit[chosen]
 
 
 def _span_likelihoods(texts: pa.Array, profiles: LanguageProfiles, span_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The log-likelihood of every span under every language, and the bounds of the texts among the spans."""
-    vocabulary, tokens, bounds = _lettered_words(texts)
-    grams, gram_bounds = _grams(vocabulary)
-    # The orders describe the same bytes, so their evidence is averaged.
-    per_byte = sum(profiles.log_likelihoods.take(buckets, axis=0) for buckets in grams) / len(grams)
-    per_word = run_sums(per_byte, gram_bounds)
-    span_starts = np.flatnonzero(places(bounds) % span_words == 0)
-    spans = run_sums(per_word.take(tokens, axis=0), np.append(span_starts, len(tokens)))
-    return spans, np.searchsorted(span_starts, bounds)
+    table, (vocabulary, tokens, bounds) = profiles.log_likelihoods, _lettered_words(texts)
+
+    def per_word(words: pa.Array) -> np.ndarray:
+        def per_byte(block: slice) -> np.ndarray:
+            return sum(table.take(buckets[block], axis=0).astype(np.float32) for buckets in grams)
+
+        grams, gram_bounds = _grams(words)
+        sums = _sums_in_blocks(per_byte, owners(gram_bounds), len(words), table.shape[1], np.float32)
+        # The orders describe the same bytes, so their evidence is averaged.
+        return sums / (len(grams) * _UNITS_PER_NAT)
+
+    def per_token(block: slice) -> np.ndarray:
+        numbers, distinct = pd.factorize(tokens[block])
+        return per_word(vocabulary.take(distinct)).take(numbers, axis=0)
+
+    opens_span = places(bounds) % span_words == 0
+    spans = _sums_in_blocks(per_token, np.cumsum(opens_span) - 1, opens_span.sum(), table.shape[1], np.float32)
+    return spans, bounds_of(opens_span)[bounds]
+
+
+def _sums_in_blocks(
+    rows: Callable[[slice], np.ndarray], groups: np.ndarray, n_groups: int, width: int, kind: type
+) -> np.ndarray:
+    """Add up rows by their ascending ``groups``. The rows are asked for a bounded number at a time."""
+    sums, step = np.zeros((n_groups, width), kind), max(_CELLS_AT_A_TIME // width, 1)
+    for block in (slice(first, first + step) for first in range(0, len(groups), step)):
+        starts = np.flatnonzero(np.diff(groups[block], prepend=-1))
+        sums[groups[block][starts]] += np.add.reduceat(rows(block), starts, dtype=kind)
+    return sums
 
 
 def _lettered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:

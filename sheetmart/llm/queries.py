@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmart.llm.decontamination import find_contamination
-from sheetmart.llm.language_id import identify_languages, learn_languages
+from sheetmart.llm.language_id import MAX_LANGUAGES, identify_languages, learn_languages
 from sheetmart.llm.language_model import score_documents, train_language_model
 from sheetmart.llm.licenses import scan_licenses
 from sheetmart.llm.near_duplicates import find_near_duplicates
@@ -90,10 +90,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), rules.toDF("host", "path", "verdict"))
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_languages(spark: SparkSession, data_dir: str, max_languages: int = MAX_LANGUAGES) -> DataFrame:
     """The main language and the mixture of every document, learned from two thirds of them."""
     documents = read_documents(spark, data_dir).withColumn("held_out", held_out(3))
-    found = identify_languages(documents, learn_languages(documents.where("NOT held_out")), ["doc_id", "held_out"])
+    profiles = learn_languages(documents.where("NOT held_out"), max_languages=max_languages)
+    found = identify_languages(documents, profiles, ["doc_id", "held_out"])
     return found.withColumn("languages", F.to_json("languages"))
 
 

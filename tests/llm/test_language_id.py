@@ -1,7 +1,9 @@
-"""Language identification. The three languages here are made up for the tests, each from its own letters."""
+"""Language identification. The languages here are made up for the tests, each from its own letters."""
 
+import math
 import statistics
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -67,6 +69,41 @@ def test_a_language_has_to_earn_its_penalty_and_ties_go_to_the_first():
     assert mixtures.tolist() == [[1, 0], [1, 0]] and scores == pytest.approx([1, 0.5])
 
 
+def test_mixtures_equal_a_plain_search_over_all_sets_of_languages():
+    def fitted(spans, members):
+        shares = {language: 1 / len(members) for language in members}
+        for _ in range(200):
+            mixed = [sum(shares[language] * span[language] for language in members) for span in spans]
+            shares = {k: statistics.fmean(shares[k] * s[k] / total for s, total in zip(spans, mixed)) for k in members}
+        penalised = sum(map(math.log, mixed)) - len(members) * (6 + math.log(len(spans)) / 2)
+        return penalised, [shares.get(language, 0) for language in range(4)]
+
+    dice = np.random.default_rng(0)
+    spoken = [dice.choice(4, dice.integers(1, 30), p=dice.dirichlet([0.4] * 4)) for _ in range(25)]
+    texts = [dice.normal(size=(len(languages), 4)) + 9 * np.eye(4)[languages] for languages in spoken]
+    subsets = [members for size in range(1, 5) for members in combinations(range(4), size)]
+    expected = np.array([max(fitted(np.exp(spans).tolist(), members) for members in subsets)[1] for spans in texts])
+    assert set(np.count_nonzero(expected, axis=1)) >= {1, 2, 3}
+    mixtures, _ = select_mixtures(np.vstack(texts), np.array(list(map(len, texts))), penalty=6)
+    assert mixtures == pytest.approx(expected, abs=0.005)
+
+
+def test_iteration_goes_on_where_languages_are_hard_to_tell_apart():
+    spans = np.log([*[[0.6, 0.4]] * 56_000, *[[0.4, 0.6]] * 44_000])
+    assert select_mixtures(spans, np.array([len(spans)]), penalty=2)[0][0] == pytest.approx([0.8, 0.2], abs=0.005)
+
+
+def test_three_hundred_languages_run_through_the_job(spark, tmp_path):
+    alphabets = {f"l{number}": "".join(chr(0x4E00 + 3 * number + n) for n in range(3)) for number in range(300)}
+    texts = [(name, prose(seed, 40, letters)) for name, letters in alphabets.items() for seed in range(9)]
+    rows = frame(spark, [(doc_id, *row) for doc_id, row in enumerate(texts)], "doc_id long, lang string, text string")
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    found = tuples(document_languages(spark, str(tmp_path)), "doc_id", "held_out", "lang_pred")
+    learned = {texts[doc_id][0] for doc_id, held_out, _ in found if not held_out}
+    assert len(learned) > 290
+    assert all(language == texts[doc_id][0] for doc_id, _, language in found if texts[doc_id][0] in learned)
+
+
 def test_odd_rows(spark, profiles):
     rows = [*odd_rows(), (1, "— … 😀 ½")]
     found = tuples(identify_languages(documents(spark, rows), profiles, keep=["text"]), "text", "lang_pred", "score")
