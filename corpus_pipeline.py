@@ -1,14 +1,17 @@
 """From raw documents to packed training sequences: language ID, near-duplicate removal, decontamination, packing.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns of the documents table, unchanged, and leave other columns behind. No documents give none.
+return the columns of the documents table, unchanged, and leave other columns behind. Texts of any length are read
+whole, and no documents give none.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmart.llm.decontamination import find_contamination
-from sheetmart.llm.language_id import identify_languages, learn_languages, learned_share
+from sheetmart.llm.language_id import MAX_LANGUAGES, identify_languages, learn_languages, learned_share
 from sheetmart.llm.near_duplicates import drop_near_duplicates
 from sheetmart.llm.queries import packed_pieces, read_corpus_table
 from sheetmart.sinks.stored import stash
@@ -19,18 +22,25 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 LEAST_LEARNED_SHARE = 0.5
 
 
-def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are at least half in the languages that their own labels teach, in any mixture.
+def keep_identified(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    languages: Sequence[str] | None = None,
+    max_languages: int = MAX_LANGUAGES,
+) -> DataFrame:
+    """Keep the documents whose text is at least half in the ``languages``, in any mixture.
 
-    Null, empty and letterless texts go. A null label only teaches nothing. If no document has a label, there is
-    nothing to judge by, and every text with a letter stays. Repeated rows share their fate.
+    By default those are all that the documents' own labels teach. Null, empty and letterless texts go. A null label
+    only teaches nothing. If no document has a label and no language is asked for, there is nothing to judge by, and
+    every text with a letter stays. Repeated rows share their fate.
     """
     documents = _documents(docs)
-    profiles = learn_languages(documents)
-    if not profiles.languages:
+    profiles = learn_languages(documents, max_languages=max_languages)
+    if not profiles.languages and languages is None:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     identified = identify_languages(documents, profiles, keep=DOCUMENT_COLUMNS)
-    return identified.where(learned_share("languages") >= LEAST_LEARNED_SHARE).select(DOCUMENT_COLUMNS)
+    return identified.where(learned_share("languages", languages) >= LEAST_LEARNED_SHARE).select(DOCUMENT_COLUMNS)
 
 
 def keep_originals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
