@@ -6,7 +6,8 @@ exactly, and the cells' best are merged per query.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,33 +44,43 @@ def nearest_neighbours(
 
     All vectors are indexed, and a query's own id is no candidate. Ties go to the smaller id. The index is fitted
     so that ``sample_rows`` of the vectors find the share ``recall`` of their true neighbours. A query whose buckets
-    hold fewer than ``k`` candidates is compared with every vector. Only vectors of equal length have a cosine:
-    the commonest length is hashed, and every other is a bucket of its own.
+    hold fewer than ``k`` candidates is compared with every vector. Only vectors of equal length have a cosine, so
+    each length has its own index. Where there are too few to split, or no index reaches the recall, that is one bucket.
 
-    Rows take no part if their id is null, or their vector is null, empty, zero, or holds a null or non-finite
-    number. Repeated rows count once; different vectors under one id are separate candidates, and as queries share
-    one result. Either table may be empty, and other columns are ignored.
+    Ids are integers, or cast to them. Rows take no part if their id is null, or their vector is null, empty, zero, or
+    holds a null or non-finite number. Repeated rows count once; different vectors under one id are separate
+    candidates, and as queries share one result. Either table may be empty, and other columns are ignored.
     """
     queries, vectors = (_usable(rows, vec_id, vector) for rows in (queries, vectors))
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length")
-    dimensions, n_vectors = lengths.first() or (0, 0)
-    is_hashed = F.size("vector") == dimensions
-    probing, hashed = queries.where(is_hashed), vectors.where(is_hashed)
-
-    finest = int(math.log(max(n_vectors / _SMALLEST_MEAN_BUCKET, 1), 1 / CHANCE_COLLISION))
-    options = (StableHash(dimensions, tables, projections, max_probes) for projections in range(finest, 0, -1))
-    index = _first_to_reach(recall, options, *_true_pairs(hashed, k, sample_rows)) if finest else None
-    if index is None:
-        return _search(_by_length(queries), _by_length(vectors), k, cell_rows)
-
-    found = stash(_search(_by_hash(probing, index.probe_sequences), _by_hash(hashed, index.buckets), k, cell_rows))
+    indexes = fit_indexes(vectors, k, recall, tables, max_probes, sample_rows)
+    probing = _by_bucket(queries, {length: index.probe_sequences for length, index in indexes.items()})
+    hashed = _by_bucket(vectors, {length: index.buckets for length, index in indexes.items()})
+    found = _search(probing, hashed, k, cell_rows)
+    if not indexes:
+        return found
+
+    found = stash(found)
     complete = found.where(F.col("rank") == k).selectExpr("query_id AS id")
-    unserved = probing.join(by_shuffle(complete), "id", "left_anti").union(queries.where(~is_hashed))
+    unserved = queries.where(F.size("vector").isin(*indexes)).join(by_shuffle(complete), "id", "left_anti")
     if unserved.isEmpty():
         return found
     return _best(found.union(_search(_by_length(unserved), _by_length(vectors), k, cell_rows)), k)
 
 
+def fit_indexes(
+    vectors: DataFrame, k: int, recall: float, tables: int, max_probes: int, sample_rows: int
+) -> dict[int, StableHash]:
+    """For each length of vector that can be split into buckets, the finest index that reaches the recall."""
+    indexes, lengths = {}, vectors.groupBy(F.size("vector")).count()
+    for length, n_vectors in lengths.where(F.col("count") >= _SMALLEST_MEAN_BUCKET / CHANCE_COLLISION).collect():
+        finest = int(math.log(n_vectors / _SMALLEST_MEAN_BUCKET, 1 / CHANCE_COLLISION))
+        options = (StableHash(length, tables, projections, max_probes) for projections in range(finest, 0, -1))
+        pairs = _true_pairs(vectors.where(F.size("vector") == length), k, sample_rows)
+        if index := _first_to_reach(recall, options, *pairs):
+            indexes[length] = index
+    return indexes
+
+
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     # NaN counts as the greatest number, and a search that meets a null gives null.
     return rows.select(named(vec_id).cast("long").alias("id"), named(vector).alias("vector")).where(
@@ -139,6 +150,14 @@ def _search(queries: DataFrame, vectors: DataFrame, k: int, cell_rows: int) -> D
     return _best(ranked, k).select("query_id", "rank", "vec_id", "score")
 
 
+def _by_bucket(rows: DataFrame, hashes: Mapping[int, Callable[[np.ndarray], np.ndarray]]) -> DataFrame:
+    """The rows in the buckets that their length's hash gives, or in one for the length if it has none."""
+    length = F.size("vector")
+    hashed = (_by_hash(rows.where(length == own), buckets_of) for own, buckets_of in hashes.items())
+    bucketed = reduce(DataFrame.union, hashed, _by_length(rows.where(~length.isin(*hashes))))
+    return bucketed.withColumn("bucket", F.xxhash64(length, "bucket"))
+
+
 def _by_length(rows: DataFrame) -> DataFrame:
     return rows.withColumn("bucket", F.size("vector").cast("long"))
 

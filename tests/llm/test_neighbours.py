@@ -4,6 +4,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from sheetmart.llm import neighbours
 from sheetmart.llm.neighbours import nearest_neighbours
 from sheetmart.llm.queries import embedding_neighbours
 from sheetmart.llm.stable_hashing import StableHash, perturbation_sets
@@ -24,10 +25,10 @@ def recall_against_brute_force(found, rows, query_ids, k):
     for query_id in query_ids:
         cosines = dict(zip(ids, units @ units[ids.index(query_id)]))
         del cosines[query_id]
-        ranks, neighbours, scores = zip(*(row[1:] for row in found if row[0] == query_id))
+        ranks, nearest, scores = zip(*(row[1:] for row in found if row[0] == query_id))
         assert ranks == tuple(range(1, k + 1)) and list(scores) == sorted(scores, reverse=True)
-        assert scores == pytest.approx([cosines[vec_id] for vec_id in neighbours], abs=1e-14)
-        hits += len(set(neighbours) & set(sorted(cosines, key=cosines.get)[-k:]))
+        assert scores == pytest.approx([cosines[vec_id] for vec_id in nearest], abs=1e-14)
+        hits += len(set(nearest) & set(sorted(cosines, key=cosines.get)[-k:]))
     assert len(found) == k * len(query_ids)
     return hits / len(found)
 
@@ -63,6 +64,17 @@ def test_vectors_of_a_rarer_length_find_one_another(spark, n_common):
     assert recall_against_brute_force(tuples(found.where("query_id >= 5000")), rare, range(5000, 5010), 3) == 1
 
 
+def test_two_large_lengths_are_both_hashed(spark, monkeypatch):
+    fitted, fit, dice = {}, neighbours.fit_indexes, np.random.default_rng(0)
+    monkeypatch.setattr(neighbours, "fit_indexes", lambda *settings: fitted.update(fit(*settings)) or fitted)
+    short, long = (list(enumerate(dice.normal(size=(2000, width)).tolist(), 1000 * width)) for width in (8, 12))
+    found = tuples(nearest_neighbours(vectors(spark, [*short, *long][::20]), vectors(spark, [*short, *long]), k=5))
+    assert set(fitted) == {8, 12} and all(index.projections > 1 for index in fitted.values())
+    for rows in (short, long):
+        asked = [vec_id for vec_id, _ in rows[::20]]
+        assert recall_against_brute_force([row for row in found if row[0] in asked], rows, asked, 5) >= 0.9
+
+
 def test_odd_vectors_ties_and_repeats(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf], [1.0, 0.0, 0.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [3e200, 4e200]), (3, [3e200, 4e200]), (2, [2e-200, 0.0])]
