@@ -3,7 +3,8 @@
 Sets are compared inside tasks, in tiles of bounded size, and a tile gives back only enough links to connect what
 it found. A group too large for one tile is cut into blocks that each get a copy of one member, the pivot.
 Members connected to the pivot are *settled* and need not meet one another, so a group of near copies costs a
-single pass. Only the other, *loose* members that share enough values with the group then meet every block.
+single pass. Only the other, *loose* members then meet every block. Where those are many, as among the variants
+of a templated page, the group is first broken up into the lists of members that share a rare value.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from sheetmart.llm.arrays import from_lists, owners
 from sheetmart.llm.frames import broadcast_if_small
 from sheetmart.llm.tasks import map_groups
-from sheetmart.operators.skew import by_shuffle
+from sheetmart.operators.skew import by_shuffle, splittable
 from sheetmart.sinks.stored import stash
 
 # A set weighs its number of values, but at least this much, so that one limit bounds both rows and values.
@@ -33,20 +34,28 @@ class Similarity:
     """When two sets are linked.
 
     They must share ``least_overlap`` of the larger one. ``confirm(values, bounds, left, right, overlaps)`` then
-    decides on pairs of the sorted sets that ``values`` and ``bounds`` hold.
+    decides on pairs of the sorted sets that ``values`` and ``bounds`` hold. ``is_jaccard`` promises that it links
+    no pair that shares less than ``least_overlap`` of its union.
     """
 
     least_overlap: Fraction
     confirm: Callable[..., np.ndarray]
+    is_jaccard: bool = False
 
     def overlaps_enough[T: (np.ndarray, Column)](self, shared: T, size: T) -> T:
         return shared * self.least_overlap.denominator >= size * self.least_overlap.numerator
 
+    def may_link(self, shared: Column, larger: Column, smaller: Column) -> Column:
+        """Whether sets of these sizes can be linked if they share that many values at most."""
+        enough = self.overlaps_enough(shared, larger)
+        return enough & self.overlaps_enough(shared, larger + smaller - shared) if self.is_jaccard else enough
 
-def link_within_groups(sets: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
+
+def link_within_groups(sets: DataFrame, similarity: Similarity, block_rows: int, splits: int = 2) -> DataFrame:
     """From rows of ``group``, ``node`` and sorted ``values``, links of ``node`` and ``other``.
 
     Two nodes are connected by the links exactly if a chain of similar pairs, each within a group, joins them.
+    A group is broken up into lists ``splits`` times over at most, which has no bearing on the result.
     """
     limit = block_rows * _LEAST_WEIGHT
     weight = F.least(F.greatest(F.size("values"), F.lit(_LEAST_WEIGHT)), F.lit(limit))
@@ -70,32 +79,72 @@ def link_within_groups(sets: DataFrame, similarity: Similarity, block_rows: int)
     crowd = marked.where("blocks > 1").join(by_shuffle(reached), "member", "left")
     crowd = stash(crowd.withColumn("loose", ~leads & F.isnull("led")).drop("blocks", "pivot", "led"))
     counts = _count_blocks(crowd, limit)
-    # One loose block meets every other in linear time. More are worth thinning out first.
+    links = within_blocks.select("node", "other")
+    # One loose block meets every other in linear time. More are worth breaking up first.
     costly = counts.where("n_loose > 1")
-    if not costly.isEmpty():
-        hopeless = _hopeless(crowd.join(broadcast_if_small(costly), "group", "left_semi"), similarity)
-        crowd = crowd.join(broadcast_if_small(stash(hopeless)), "member", "left_anti")
-        counts = _count_blocks(crowd, limit)
+    if splits and not costly.isEmpty():
+        lists, split = _rare_value_lists(crowd, costly, similarity, limit)
+        links = links.union(link_within_groups(lists, similarity, block_rows, splits - 1))
+        counts = stash(counts.join(split, "group", "left_anti"))
     across_blocks = _link_tiles(_block_pairs(crowd, counts), ["block", "partner"], similarity)
-    return within_blocks.union(across_blocks).select("node", "other")
+    return links.union(across_blocks.select("node", "other"))
 
 
 def _lot() -> Column:
     return F.xxhash64("group", "node")
 
 
-def _hopeless(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members so many of whose values are theirs alone in the group that no other can be similar to them."""
-    return (
-        members.selectExpr("group", "member", "bigint(size(values)) AS size", "explode(values) AS value")
-        .groupBy("group", "value")
-        .agg(F.count("*").alias("holders"), F.min("member").alias("member"), F.min("size").alias("size"))
-        .where("holders = 1")
-        .groupBy("member", "size")
-        .count()
-        .where(~similarity.overlaps_enough(F.col("size") - F.col("count"), F.col("size")))
-        .select("member")
+def _rare_value_lists(
+    crowd: DataFrame, costly: DataFrame, similarity: Similarity, limit: int
+) -> tuple[DataFrame, DataFrame]:
+    """Smaller groups that hold every similar pair with a loose member, and the costly groups that they replace.
+
+    A group is replaced only if its lists need fewer tiles than it does.
+    """
+    members = crowd.join(broadcast_if_small(costly), "group", "left_semi")
+    entries = stash(_first_common_values(members, similarity))
+    # The members that have one changed word meet in the lists of all its shingles; one of those is enough.
+    lists = stash(
+        entries.groupBy("group", "value")
+        .agg(
+            F.count("*").alias("size"),
+            F.bit_xor(F.xxhash64("member")).alias("members"),
+            (F.sum("weight") / limit).alias("blocks"),
+            F.expr(f"ceil(sum(if(loose, weight, 0)) / {limit}) AS n_loose"),
+        )
+        .where("size > 1 AND n_loose > 0")
+        .groupBy("group", "size", "members", "blocks", "n_loose")
+        .agg(F.min("value").alias("value"))
+    )
+    needs = lists.groupBy("group").agg(F.expr("sum(blocks * n_loose) AS tiles"))
+    cheaper = costly.join(needs, "group", "left").where("nvl(tiles, 0) < n_loose * (n_loose + n_settled)")
+    split = stash(cheaper.select("group"))
+    chosen = entries.join(splittable(lists.join(split, "group").select("group", "value")), ["group", "value"])
+    listed = chosen.select("member", F.xxhash64("group", "value").alias("group"))
+    return listed.join(by_shuffle(members.select("member", "node", "values")), "member").drop("member"), split
+
+
+def _first_common_values(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member with the values that may be the rarest that it shares with a similar one of its group.
+
+    Such a pair shares at most the values that either has from that one on (Xiao et al., "Efficient Similarity Joins
+    for Near Duplicate Detection", 2008). That must do for the smaller with one of its own size, and for the larger
+    with the smallest of those.
+    """
+    postings = members.select("group", "member", "weight", "loose", F.explode("values").alias("value"))
+    holders = postings.groupBy("group", "value").agg(F.count("*").alias("holders"))
+    size, left = F.col("size"), F.col("size") - F.col("place")
+    prefixes = stash(
+        postings.join(splittable(holders), ["group", "value"])
+        .groupBy("group", "member", "weight", "loose")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("by_rarity"), F.count("*").alias("size"))
+        .selectExpr("* EXCEPT (by_rarity)", "posexplode(by_rarity.value) AS (place, value)")
+        .where(similarity.overlaps_enough(left, size))
     )
+    as_smaller = prefixes.where(similarity.may_link(left, size, size))
+    smallest = as_smaller.groupBy("group", "value").agg(F.min("size").alias("smallest"))
+    fits = (size >= F.col("smallest")) & similarity.may_link(left, size, F.col("smallest"))
+    return prefixes.join(splittable(smallest), ["group", "value"]).where(fits).drop("size", "place", "smallest")
 
 
 def _count_blocks(crowd: DataFrame, limit: int) -> DataFrame:

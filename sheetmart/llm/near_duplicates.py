@@ -54,7 +54,8 @@ def find_near_duplicates(
 
     A null or wordless text has an empty set and is linked to nothing. A row without an id has no component and is
     kept. Rows that share an id each get a result, and count as one document that any of its texts can link. No
-    rows give no rows, and other columns are ignored.
+    rows give no rows, texts of any length are read whole, and other columns are ignored. Ids must be integers, or
+    strings that spell them.
     """
     estimate = _estimated_similarity(sketch_size, _least_shared(sketch_size, threshold, miss_probability))
     exact = _exact_similarity(Fraction(threshold).limit_denominator())
@@ -91,7 +92,7 @@ def find_near_duplicates(
 def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
     """The documents, with all their columns, that ``find_near_duplicates`` keeps under the same options.
 
-    Of several rows with a kept id, the one that sorts first stays.
+    Of several rows with a kept id one stays, always the same, whatever the types of their columns.
     """
     found = find_near_duplicates(documents, doc_id=doc_id, **options).where("doc_id IS NOT NULL")
     exceptions = stash(found.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1"))
@@ -99,7 +100,8 @@ def drop_near_duplicates(documents: DataFrame, doc_id: str = "doc_id", **options
     kept = rows.join(broadcast_if_small(exceptions.select("doc_id")), "doc_id", "left_anti")
     repeated = exceptions.where("kept").select("doc_id")
     if not repeated.isEmpty():
-        kept = kept.union(rows.join(broadcast_if_small(repeated), "doc_id").groupBy("doc_id").agg(F.min("row")))
+        first = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
+        kept = kept.union(rows.join(broadcast_if_small(repeated), "doc_id").groupBy("doc_id").agg(first))
     return kept.select("row.*")
 
 
@@ -208,4 +210,4 @@ def _exact_similarity(threshold: Fraction) -> Similarity:
         sizes = np.diff(bounds)
         return overlaps * threshold.denominator >= (sizes[left] + sizes[right] - overlaps) * threshold.numerator
 
-    return Similarity(threshold, confirm)
+    return Similarity(threshold, confirm, is_jaccard=True)

@@ -1,13 +1,14 @@
 import random
-from itertools import combinations
+from itertools import combinations, count
 
 import pytest
+from pyspark.sql import functions as F
 
-from sheetmart.llm import sql
-from sheetmart.llm.near_duplicates import find_near_duplicates
+from sheetmart.llm import linking, sql
+from sheetmart.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from sheetmart.llm.queries import near_duplicate_groups
 from tests.llm.corpus import documents, odd_rows, prose, run_corpus_sql, words_of
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, tuples
 from tests.support.graphs import components
 
 
@@ -66,6 +67,37 @@ def test_groups_split_into_blocks_lose_no_link(spark, like_a_cluster):
     assert_same_rows(find_near_duplicates(documents(spark, rows), 3, 0.85, block_rows=8), expected)
 
 
+def page_variants(n_variants):
+    """One page with three of its words changed, so that only variants with a change in common are near copies."""
+    dice, page = random.Random(n_variants), prose(1, 110).split()
+    changes = ({place: f"field{dice.randrange(60)}" for place in dice.sample(range(5, 105, 5), 3)} for _ in count())
+    texts = (" ".join(changed.get(place, word) for place, word in enumerate(page)) for changed in changes)
+    return list(zip(range(n_variants), texts))
+
+
+def test_three_times_the_variants_of_a_page_cost_at_most_four_times_the_tile_rows(spark, monkeypatch):
+    def counting(tiles, *settings):
+        tile_rows[-1] += tiles.count()
+        return deal_out(tiles, *settings)
+
+    tile_rows, deal_out = [], linking.map_groups
+    monkeypatch.setattr(linking, "map_groups", counting)
+    for n_variants in (1500, 4500):
+        tile_rows.append(0)
+        found = find_near_duplicates(documents(spark, page_variants(n_variants)), block_rows=128)
+        if n_variants == 1500:
+            assert_same_rows(found, brute_force(page_variants(n_variants), 5, 80))
+    assert tile_rows[1] <= 4 * tile_rows[0]
+
+
+def test_dropping_keeps_one_of_each_repeated_row_with_columns_of_any_type_and_name(spark):
+    rows = documents(spark, [(1, prose(1, 50)), (1, prose(1, 50)), (2, prose(1, 51)), (3, None), (None, "")])
+    rows = rows.withColumn("tags", F.create_map(F.lit("id"), "doc_id"))
+    kept = drop_near_duplicates(rows)
+    assert kept.columns == rows.columns
+    assert tuples(kept.select("doc_id", "tags.id", "row")) == [(1, 1, "extra"), (3, 3, "extra"), (None, None, "extra")]
+
+
 def test_no_rows_and_a_threshold_that_sketches_cannot_serve(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="too small"):
