@@ -9,6 +9,7 @@ Pieces and gaps stay in Spark, as rows of one table in which a gap has no ``piec
 ``offset``. Only their number per size, at most ``capacity`` rows, is collected.
 """
 
+import uuid
 from functools import reduce
 
 import numpy as np
@@ -85,13 +86,21 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
 
 
 def pack_with_ids(pieces: DataFrame, capacity: int) -> DataFrame:
-    """``pack`` the result of ``cut_into_pieces``. The ``ids`` are stored meanwhile, and joined to their places."""
-    stored = stash(pieces.withColumn("row", F.monotonically_increasing_id()))
-    return pack(stored.drop("ids"), capacity).join(by_shuffle(stored.select("row", "ids")), "row").drop("row")
+    """``pack`` the result of ``cut_into_pieces``. The ``ids`` are stored meanwhile, and joined to their places.
+
+    All other columns are kept, whatever their names. Nulls, ties, repeated rows and no rows fare as in ``pack``.
+    """
+    serial = f"serial_{uuid.uuid4().hex}"
+    stored = stash(pieces.withColumn(serial, F.monotonically_increasing_id()))
+    return pack(stored.drop("ids"), capacity).join(by_shuffle(stored.select(serial, "ids")), serial).drop(serial)
 
 
 def training_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Pack the result of ``cut_into_pieces`` into rows of ``sequence_id``, ``ids`` and the ``members`` in order."""
+    """Pack the result of ``cut_into_pieces`` into rows of ``sequence_id``, ``ids`` and the ``members`` in order.
+
+    Every piece is placed, even if it is repeated or has no ``doc_id``, and equal lengths are ranked by the other
+    columns. Further columns are left behind, and no pieces give no sequences.
+    """
     return pack_with_ids(pieces, capacity).groupBy("sequence_id").agg(
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"),
         F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece"))).alias("members"),

@@ -39,8 +39,8 @@ def write_token_store(
     """Encode every whole text, append ``end_id``, and store the ids in a folder that holds no store yet.
 
     A null or empty text is stored as the end id alone. Every row is stored: null ids come first, and rows that
-    share an id follow one another in the order of their texts' hashes. No rows give an empty store. Other
-    columns are ignored.
+    share an id follow one another in the order of their texts' hashes. No rows give an empty store. Document
+    ids are integers, or cast to them, and other columns are ignored.
     """
     spark = documents.sparkSession
     encoder = shared_encoder(spark, tokenizer_file)

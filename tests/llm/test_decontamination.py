@@ -4,11 +4,16 @@ import hashlib
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from sheetmart.llm.arrays import bounds_of
+from sheetmart.llm.automaton import OTHER, WordAutomaton
 from sheetmart.llm.decontamination import find_contamination
 from sheetmart.llm.queries import benchmark_contamination
-from tests.llm.corpus import documents, frame, odd_rows, words_of
+from tests.llm.corpus import documents, frame, odd_rows, prose, words_of
 from tests.support import plain
 from tests.support.compare import assert_same_rows, records, tuples
 
@@ -78,3 +83,25 @@ def test_spans_point_into_the_original_and_questions_do_not_run_into_answers(spa
 def test_empty_tables(spark, rows, items):
     found = find_contamination(documents(spark, rows), benchmark(spark, items), keep=["a.b", "n_hit"])
     assert tuples(found) == [("extra", 2, 0, [], [])] * len(rows)
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=6), max_size=9), st.lists(st.integers(-1, 2)))
+def test_the_automaton_finds_every_occurrence_of_nested_and_overlapping_patterns(patterns, text):
+    known, bounds = {word for pattern in patterns for word in pattern}, bounds_of(list(map(len, patterns)))
+    text = [word if word in known else OTHER for word in text] * 20
+    automaton = WordAutomaton(np.array(sum(patterns, []), int), bounds[:-1], np.diff(bounds))
+    last, states = automaton.occurrences(np.array(text, int))
+    assert sorted(zip(last + 1 - automaton.lengths(states), last + 1)) == sorted(
+        {(at, at + len(own)) for own in patterns for at in range(len(text)) if text[at:at + len(own)] == own}
+    )
+
+
+def test_a_benchmark_of_five_megabytes_takes_one_scan_and_no_join(spark):
+    items = [(number, prose(number, 55)) for number in range(12_500)]
+    rows = [(n, f"{prose(-n - 20_000, 30)} {' '.join(items[97 * n][1].split()[n % 40:][:n % 20])}") for n in range(120)]
+    assert sum(len(text) for _, text in items) > 5e6
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "Join" not in plan and "Exchange" not in plan
+    assert_same_rows(found.drop("spans"), list(brute_force(rows, items, 10)))

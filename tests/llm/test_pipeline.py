@@ -72,6 +72,13 @@ def test_a_text_mostly_in_no_learned_language_goes_and_a_mixture_of_learned_ones
     rows += [(n, " ".join(prose(n, 80, letters) for letters in mix), None, "web", 1) for n, mix in mixes.items()]
     kept = corpus_pipeline.keep_identified(spark, frame(spark, rows, SCHEMA), folder)
     assert tuples(kept.where("lang IS NULL"), "doc_id") == [(1,), (2,)]
+    chosen = corpus_pipeline.keep_identified(spark, frame(spark, rows, SCHEMA), folder, languages=alphabets[1:])
+    assert tuples(chosen, "doc_id", "lang") == [(0, "ghijkl"), (0, "mnopqr"), (1, None)]
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.keep_originals, corpus_pipeline.keep_uncontaminated])
+def test_null_and_empty_texts_pass_the_later_filters(spark, docs, folder, stage):
+    assert tuples(stage(spark, docs.where("doc_id IN (6, 7, 8)"), folder), "doc_id") == [(6,), (7,), (8,)]
 
 
 def test_without_labels_only_letterless_texts_go(spark, folder):
