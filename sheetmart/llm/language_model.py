@@ -17,17 +17,16 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from sheetmart.llm.arrays import owners, run_sums, to_lists
 from sheetmart.llm.frames import named, text_or_empty
-from sheetmart.llm.maxent import Maxent, class_tree
 from sheetmart.llm.model_parts import N_TRUNK_FEATURES, PSEUDO_COUNT, Branch, Reading, Trunk, n_shapes_of, tokenize
 from sheetmart.llm.parcels import ParcelFormat
-from sheetmart.llm.tasks import BATCH_BYTES, chunks, map_batches, map_groups, per_worker
+from sheetmart.llm.tasks import BATCH_BYTES, chunks, map_batches, map_groups, per_worker, shuffles_released
 from sheetmart.sinks.stored import stash
 
 _CHUNKS_PER_COUNT = 24
@@ -85,15 +84,15 @@ def train_language_model(
     depend a little on the order of the rows; counts do not.
     """
     texts = documents.select(text_or_empty(text))
-    counts = stash(_count_tokens(texts, n_shapes_of(width)))
-    n_distinct, n_tokens = counts.selectExpr("count(*)", "nvl(sum(count), 0)").first()
-    trunk, rare, shard_uses = _untrained(counts, n_distinct, width, hash_bits, words_per_shard)
-
-    n_learners = n_tokens // (steps * tokens_per_learner) + 1
-    for step in range(steps):
-        _train_trunk(texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step), trunk, n_learners, rate)
-    words = stash(_word_parcels(rare))
-    weights = stash(_train_branches(texts, trunk, words, shard_uses // uses_per_task + 1, rate))
+    with shuffles_released(documents.sparkSession):
+        counts = stash(_count_tokens(texts, n_shapes_of(width)))
+        n_distinct, n_tokens = counts.selectExpr("count(*)", "nvl(sum(count), 0)").first()
+        trunk, rare, shard_uses = _untrained(counts, n_distinct, width, hash_bits, words_per_shard)
+        n_learners = n_tokens // (steps * tokens_per_learner) + 1
+        for step in range(steps):
+            _train_trunk(texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step), trunk, n_learners, rate)
+        words = stash(_word_parcels(rare))
+        weights = stash(_train_branches(texts, trunk, words, shard_uses // uses_per_task + 1, rate))
     return LanguageModel(n_tokens, n_distinct, trunk, words.unionByName(weights, allowMissingColumns=True))
 
 
@@ -107,12 +106,12 @@ def score_documents(
     Every row gets a result, even with a null or repeated id, and no rows give none. Other columns are ignored.
     A shard with more than ``uses_per_task`` in these texts is served by several tasks, which changes no result.
     """
-    keyed = documents.select(named(doc_id).alias("doc_id"), text_or_empty(text))
-    shared = _share(documents.sparkSession, model.trunk)
-    shares = _count_uses(keyed, shared, model.trunk.n_shards) // uses_per_task + 1
+    keyed, trunk = documents.select(named(doc_id).alias("doc_id"), text_or_empty(text)), model.trunk
+    shared = per_worker(documents.sparkSession, lambda: trunk)
+    shares = _count_uses(keyed, shared, trunk.n_shards) // uses_per_task + 1
     # Answers find their text by its place in a block, so a task that runs twice must make the same blocks.
     asked = _ask(keyed.sortWithinPartitions(F.xxhash64("doc_id", "text")), shared, shares)
-    answered = _answer(asked.unionByName(_to_all_shares(model.branches, shares), allowMissingColumns=True), model.trunk)
+    answered = _answer(asked.unionByName(_to_all_shares(model.branches, shares), allowMissingColumns=True), trunk)
     scored = _add_up(answered, model.n_tokens + PSEUDO_COUNT * (model.n_distinct + 1))
     return scored.withColumn("perplexity", F.expr("power(10, -score / n_tokens)"))
 
@@ -122,7 +121,7 @@ def open_branch(parcels: pa.RecordBatch, width: int) -> Branch:
     branch = Branch(*_WORDS.unwrap(parcels["words"].drop_null()), width)
     if "weights" in parcels.schema.names:
         rows, _, weights = _weight_format(width).unwrap(parcels["weights"].drop_null())
-        branch.maxent.rows[rows] = weights
+        branch.maxent.factors[rows] = np.exp(weights.astype(np.float32))
     return branch
 
 
@@ -157,8 +156,8 @@ def _untrained(
     masses = np.full(width * width, PSEUDO_COUNT)
     masses[:len(common)] += common["count"].to_numpy()
     masses[-n_shapes:] = (n_uses + PSEUDO_COUNT * (n_words + 1)).reshape(n_shapes, per_shape).sum(axis=1)
-    maxent = Maxent.untrained(*class_tree(masses, width), N_TRUNK_FEATURES, 1 << hash_bits)
-    return Trunk(pd.Index(common["token"].to_numpy()), masses, per_shape, maxent), rare, n_uses.astype(np.int64)
+    weights = np.zeros((N_TRUNK_FEATURES << hash_bits, width), np.float16)
+    return Trunk(pd.Index(common["token"].to_numpy()), masses, per_shape, weights), rare, n_uses.astype(np.int64)
 
 
 def _word_parcels(rare: DataFrame) -> DataFrame:
@@ -172,23 +171,23 @@ def _word_parcels(rare: DataFrame) -> DataFrame:
 
 def _train_trunk(texts: DataFrame, trunk: Trunk, n_learners: int, rate: float) -> None:
     """Change the weights in place. What is collected is at most one change per row of the trunk."""
-    shared = _share(texts.sparkSession, trunk)
+    shared = per_worker(texts.sparkSession, lambda: trunk)
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared().maxent.in_precision(np.float32)
-        updates = np.zeros(own.weights.shape[:2])
+        own = shared().new_maxent()
+        updates = np.zeros(len(own.factors), np.float32)
         for chunk in chunks(batches):
             reading = Reading(chunk["text"], shared())
             own.learn(reading.slots, reading.trunk_contexts(), updates, rate)
-        yield _touched_rows(0, TaskContext.get().partitionId(), updates, own.rows - shared().maxent.rows)
+        yield _touched_rows(0, TaskContext.get().partitionId(), updates, np.log(own.factors) - shared().weights)
 
     changes = _mean_changes(map_batches(texts.coalesce(n_learners), descend, _CHANGE_SCHEMA), n_learners, trunk.width)
     rows, _, change = _weight_format(trunk.width).unwrap(changes.toArrow()["weights"].combine_chunks())
-    trunk.maxent.rows[rows] += change
+    trunk.weights[rows] += change
 
 
 def _train_branches(texts: DataFrame, trunk: Trunk, words: DataFrame, shares: np.ndarray, rate: float) -> DataFrame:
-    shared, width = _share(texts.sparkSession, trunk), trunk.width
+    shared, width = per_worker(texts.sparkSession, lambda: trunk), trunk.width
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, chunk in _blocks(batches):
@@ -197,9 +196,10 @@ def _train_branches(texts: DataFrame, trunk: Trunk, words: DataFrame, shares: np
     def descend(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups:
             branch, (tokens, contexts, _) = open_branch(group, width), _USES.unwrap(group["uses"].drop_null())
-            updates = np.zeros(branch.maxent.weights.shape[:2])
+            updates = np.zeros(len(branch.maxent.factors), np.float32)
             branch.maxent.learn(*branch.choices(tokens, contexts), updates, rate, _LEAST_BRANCH_BATCHES)
-            yield _touched_rows(group["shard"][0].as_py(), group["share"][0].as_py(), updates, branch.maxent.rows)
+            shard, share = (group[name][0].as_py() for name in ("shard", "share"))
+            yield _touched_rows(shard, share, updates, np.log(branch.maxent.factors))
 
     uses = map_batches(texts, send, "shard long, share long, block long, uses binary")
     both = uses.unionByName(_to_all_shares(words, shares), allowMissingColumns=True)
@@ -327,12 +327,6 @@ def _to_all_shares(branches: DataFrame, shares: np.ndarray) -> DataFrame:
     return branches.withColumn("share", F.explode(F.sequence(F.lit(0), n_shares.cast("long") - 1)))
 
 
-def _share(spark: SparkSession, trunk: Trunk) -> Callable[[], Trunk]:
-    """The trunk travels in half precision, and each worker widens it once."""
-    compact = trunk.in_precision(np.float16)
-    return per_worker(spark, lambda: compact.in_precision(np.float32))
-
-
 def _weight_format(width: int) -> ParcelFormat:
     """A row's number, how often it was updated, and its change."""
     return ParcelFormat("i4", "f4", ("f2", width))

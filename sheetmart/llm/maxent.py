@@ -7,7 +7,6 @@ touches a few rows and never the whole table.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -21,87 +20,73 @@ _BATCH_TOKENS = 2048
 # A row's step size starts as if it had already been updated this often.
 _WARM_UP = 200
 
-# The halves of the distribution that the two draws come from, and the gradient at the true outcome and at them.
+# The halves of the distribution that the two draws come from.
 _STRATA = np.array([[0], [1]], np.float32)
-_GRADIENT = np.array([[1], [-0.5], [-0.5]], np.float32)
 
 
-@dataclass(frozen=True)
 class Maxent:
-    """``weights[feature, row, outcome]``, on top of ``biases[node, outcome]``: the log shares without context.
+    """Rows of weights on top of ``shares[node, outcome]``, the probabilities without context.
 
-    Slots number the biases row by row, and ``parents`` has the slot that leads to each node. Tokens are given by their
-    ``slots`` and their ``contexts[feature, token]``.
+    Slots number the shares row by row, and ``parents`` has the slot that leads to each node. Tokens are given by their
+    ``slots`` and their ``contexts[feature, token]``, which are hashes. A weight is held as its exponential, in
+    ``factors[row, outcome]``, so that a softmax takes only products. Each feature has its own stretch of rows.
     """
 
-    parents: np.ndarray
-    biases: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def untrained(cls, masses: np.ndarray, parents: np.ndarray, n_features: int, n_rows: int) -> "Maxent":
-        with np.errstate(divide="ignore"):
-            biases = np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(parents, biases, np.zeros((n_features, n_rows, masses.shape[1]), np.float32))
-
-    @property
-    def rows(self) -> np.ndarray:
-        """A view of the weights with the rows of all features numbered through."""
-        return self.weights.reshape(-1, self.weights.shape[2])
-
-    def in_precision(self, kind: type[np.floating]) -> "Maxent":
-        """With its own copy of the weights. Learning on a plain copy of unpickled ones makes ``np.add.at`` slow."""
-        return replace(self, weights=self.weights.astype(kind))
+    def __init__(self, masses: np.ndarray, parents: np.ndarray, weights: np.ndarray):
+        self.parents = parents
+        self.shares = (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
+        self.factors = np.exp(weights.astype(np.float32))
 
     def hashed_rows(self, contexts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """``[feature, token]``: the row that each context selects at a node."""
+        n_rows = len(self.factors) // len(contexts)
         hashes = (contexts ^ nodes.astype(np.uint64) * ODD_CONSTANT) * ODD_CONSTANT
-        return ((hashes >> _HALF_BITS) * np.uint64(self.weights.shape[1]) >> _HALF_BITS).view(np.int64)
+        rows = ((hashes >> _HALF_BITS) * np.uint64(n_rows) >> _HALF_BITS).view(np.int64)
+        return rows + n_rows * np.arange(len(contexts))[:, None]
 
     def log_probabilities(self, slots: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """The natural logarithm of each slot's probability in its context."""
-        result, ones = np.zeros(len(slots)), np.ones(self.biases.shape[1], np.float32)
+        result, ones = np.ones(len(slots)), np.ones(self.shares.shape[1], np.float32)
         for batch, _, odds, outcomes in self._predictions(slots, contexts):
-            result[batch] += np.log(odds[np.arange(len(odds)), outcomes] / (odds @ ones))
-        return result
+            result[batch] *= odds[np.arange(len(odds)), outcomes] / (odds @ ones)
+        return np.log(result)
 
     def learn(
         self, slots: np.ndarray, contexts: np.ndarray, updates: np.ndarray, rate: float, least_batches: int = 1
     ) -> None:
-        """Take a gradient step per batch, in place. ``updates[feature, row]`` counts, and slows busy rows.
+        """Take a gradient step per batch, in place. ``updates[row]`` counts, and slows busy rows.
 
         A token's gradient is its true outcome minus the expected one. Two stratified draws from the model stand in
         for the latter without bias, so that a step changes three weights of a row and not all.
         """
-        width, dice = self.biases.shape[1], np.random.default_rng(len(slots))
+        width, dice = self.shares.shape[1], np.random.default_rng(len(slots))
         summing = np.tril(np.ones((width, width), np.float32))
         # A batch takes tokens from all over, so that no one document pulls the weights its way.
         order, size = dice.permutation(len(slots)), min(len(slots) // least_batches + 1, _BATCH_TOKENS)
-        for _, features, odds, outcomes in self._predictions(slots.take(order), contexts.take(order, axis=1), size):
+        for _, rows, odds, outcomes in self._predictions(slots.take(order), contexts.take(order, axis=1), size):
             running = summing @ odds.T
             marks = (dice.random(len(odds), np.float32) + _STRATA) * (running[-1] / len(_STRATA))
-            changed = np.stack([outcomes, *((running[:-1] < mark).sum(axis=0, dtype=np.int16) for mark in marks)])
-            for table, seen, rows in zip(self.weights, updates, features):
-                before = seen.take(rows)
-                np.add.at(seen, rows, seen.dtype.type(1))
-                after = seen.take(rows)
-                # However often a row occurs in the batch, it moves by no more than its mean gradient.
-                steps = _GRADIENT / (np.sqrt(after + _WARM_UP) / rate + after - before).astype(np.float32)
-                np.add.at(table.ravel(), (rows * width + changed).ravel(), steps.ravel())
+            draws = [(running[:-1] < mark).sum(axis=0, dtype=np.int16) for mark in marks]
+            before = updates.take(rows)
+            np.add.at(updates, rows.ravel(), updates.dtype.type(1))
+            after = updates.take(rows)
+            # However often a row occurs in the batch, it moves by no more than its mean gradient.
+            down = np.exp(-0.5 / (np.sqrt(after + _WARM_UP) / rate + after - before)).astype(np.float32).ravel()
+            for changed, factor in zip([outcomes, *draws], [1 / (down * down), down, down]):
+                np.multiply.at(self.factors.ravel(), (rows * width + changed).ravel(), factor)
 
     def _predictions(self, slots: np.ndarray, contexts: np.ndarray, size: int = _BATCH_TOKENS) -> Iterator[tuple]:
         """Batches of choices from the slots up: the tokens, their features' rows, all odds, and the true outcomes."""
-        width, choosers = self.biases.shape[1], np.arange(len(slots))
+        width, choosers = self.shares.shape[1], np.arange(len(slots))
         while len(below_root := np.flatnonzero(slots != NO_SLOT)):
             choosers, slots = choosers.take(below_root), slots.take(below_root)
             nodes = slots // width
             for batch in (slice(first, first + size) for first in range(0, len(nodes), size)):
-                features = self.hashed_rows(contexts.take(choosers[batch], axis=1), nodes[batch])
-                logits = self.biases.take(nodes[batch], axis=0)
-                for table, rows in zip(self.weights, features):
-                    logits += table.take(rows, axis=0)
-                odds = np.exp(logits.clip(-60, 60, out=logits), out=logits)
-                yield choosers[batch], features, odds, slots[batch] - nodes[batch] * width
+                rows = self.hashed_rows(contexts.take(choosers[batch], axis=1), nodes[batch])
+                odds = self.shares.take(nodes[batch], axis=0)
+                for of_feature in rows:
+                    odds *= self.factors.take(of_feature, axis=0)
+                yield choosers[batch], rows, odds, slots[batch] - nodes[batch] * width
             slots = self.parents.take(nodes)
 
 

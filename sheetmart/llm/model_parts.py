@@ -6,14 +6,15 @@ dealt into *shards*, and a shard's ``Branch`` chooses among its own tokens, agai
 the vocabulary, in size and then in number, and a task holds one at a time.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
 from sheetmart.llm.arrays import bounds_of, places, scramble
-from sheetmart.llm.maxent import Maxent, huffman_tree
+from sheetmart.llm.maxent import Maxent, class_tree, huffman_tree
 from sheetmart.llm.words import Words, extend_gram
 
 # Added to every count, an unknown token's included.
@@ -42,16 +43,16 @@ def tokenize(texts: pa.Array, n_shapes: int) -> tuple[np.ndarray, np.ndarray, np
 
 @dataclass(frozen=True)
 class Trunk:
-    """The ``common`` tokens by slot, the smoothed count of every slot, and how many shards a shape has."""
+    """The ``common`` tokens by slot, the smoothed count of every slot, and the ``weights`` in half precision."""
 
     common: pd.Index
     masses: np.ndarray
     shards_per_shape: int
-    maxent: Maxent
+    weights: np.ndarray
 
     @property
     def width(self) -> int:
-        return self.maxent.biases.shape[1]
+        return self.weights.shape[1]
 
     @property
     def first_shape_slot(self) -> int:
@@ -61,8 +62,13 @@ class Trunk:
     def n_shards(self) -> int:
         return n_shapes_of(self.width) * self.shards_per_shape
 
-    def in_precision(self, kind: type[np.floating]) -> "Trunk":
-        return replace(self, maxent=self.maxent.in_precision(kind))
+    @cached_property
+    def maxent(self) -> Maxent:
+        """Shared by a worker's tasks, so not for learning."""
+        return self.new_maxent()
+
+    def new_maxent(self) -> Maxent:
+        return Maxent(*class_tree(self.masses, self.width), self.weights)
 
 
 class Reading:
@@ -108,7 +114,7 @@ class Branch:
         self.mass = (self._counts + PSEUDO_COUNT).sum()
         # New contexts keep turning up in a longer corpus even where new tokens do not.
         n_rows = _LEAST_BRANCH_ROWS + len(masses) + int(np.sqrt(self.mass))
-        self.maxent = Maxent.untrained(masses, parents, self.N_FEATURES, n_rows)
+        self.maxent = Maxent(masses, parents, np.zeros((self.N_FEATURES * n_rows, width), np.float32))
 
     def counts(self, tokens: np.ndarray) -> np.ndarray:
         return self._counts[self._tokens.get_indexer(tokens)]

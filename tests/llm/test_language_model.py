@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import pytest
 
 import sheetmart
+from sheetmart.llm.arrays import scramble
 from sheetmart.llm.language_model import open_branch, score_documents, train_language_model
 from sheetmart.llm.maxent import NO_SLOT, Maxent, class_tree
 from sheetmart.llm.model_parts import Reading
@@ -46,10 +47,9 @@ def plain_probability(maxent, slot, context):
     """One softmax after another, from a slot up to the root."""
     probability = 1
     while slot != NO_SLOT:
-        node, outcome = divmod(slot, maxent.biases.shape[1])
+        node, outcome = divmod(slot, maxent.shares.shape[1])
         rows = maxent.hashed_rows(context[:, None], np.array([node]))[:, 0]
-        terms = [maxent.biases[node].tolist(), *(table[row].tolist() for table, row in zip(maxent.weights, rows))]
-        odds = [math.exp(sum(logits)) for logits in zip(*terms)]
+        odds = list(map(math.prod, zip(maxent.shares[node].tolist(), *maxent.factors[rows].tolist())))
         probability, slot = probability * odds[outcome] / sum(odds), maxent.parents[node]
     return probability
 
@@ -128,8 +128,8 @@ def test_scores_equal_a_plain_walk_through_the_model_however_it_is_sharded(spark
     texts = [prose(number, 200, "ab") for number in range(24)]
     options = {"width": 4, "hash_bits": 7, "tokens_per_learner": 500, "words_per_shard": 90, "uses_per_task": 100}
     model = train_language_model(documents(spark, enumerate(texts[:20])).repartition(8), **options)
-    trunk, branches = model.trunk.in_precision(np.float16), branches_of(model)
-    assert trunk.maxent.weights.any() and all(branch.maxent.weights.any() for branch in branches)
+    trunk, branches = model.trunk, branches_of(model)
+    assert trunk.weights.any() and all((branch.maxent.factors != 1).any() for branch in branches)
     rows = documents(spark, enumerate(texts)).selectExpr("string(doc_id) AS doc_id", "text").repartition(5)
     scores = {row["doc_id"]: row["score"] for row in records(score_documents(rows, model, uses_per_task=100))}
     expected = {str(number): plain_score(trunk, branches, text) for number, text in enumerate(texts)}
@@ -139,9 +139,9 @@ def test_scores_equal_a_plain_walk_through_the_model_however_it_is_sharded(spark
 def test_every_word_is_an_outcome_and_only_the_stored_weights_grow_with_the_vocabulary(spark):
     text = prose(1, 20_000)
     small, large = (train_language_model(documents(spark, [(1, words)]), width=4) for words in (text[:500], text))
-    sizes = [sum(branch.maxent.weights.size for branch in branches_of(model)) for model in (small, large)]
+    sizes = [sum(branch.maxent.factors.size for branch in branches_of(model)) for model in (small, large)]
     assert sizes[1] - sizes[0] > large.n_distinct
-    assert large.trunk.maxent.weights.size == small.trunk.maxent.weights.size and len(large.trunk.common) == 12
+    assert large.trunk.weights.size == small.trunk.weights.size and len(large.trunk.common) == 12
 
     reading, n_outcomes = Reading(pa.array([text]), large.trunk), len(large.trunk.common)
     for shard, branch in enumerate(branches_of(large)):
@@ -155,9 +155,9 @@ def test_every_word_is_an_outcome_and_only_the_stored_weights_grow_with_the_voca
 
 def test_probabilities_add_up_to_one_in_any_context():
     dice = np.random.default_rng(0)
-    model = Maxent.untrained(*class_tree(dice.uniform(0.5, 9, 16), 4), n_features=3, n_rows=32)
-    contexts = dice.integers(9, size=(3, 9000), dtype=np.uint64)
-    model.learn(dice.integers(3, size=9000), contexts, np.zeros((3, 32)), rate=1.0)
+    model = Maxent(*class_tree(dice.uniform(0.5, 9, 16), 4), weights=np.zeros((96, 4)))
+    contexts = scramble(dice.integers(9, size=(3, 9000), dtype=np.uint64))
+    model.learn(dice.integers(3, size=9000), contexts, np.zeros(96), rate=1.0)
     for context in contexts.T[:5]:
         logs = model.log_probabilities(np.arange(16), np.tile(context[:, None], 16))
         assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5)
@@ -172,11 +172,11 @@ def test_no_context_reaches_into_the_text_before(spark):
 
 def test_the_sampled_gradient_is_the_exact_one_on_average():
     expected, observed, steps = np.array([0.5, 0.3, 0.15, 0.05]), np.array([0.2, 0.2, 0.2, 0.4]), []
-    for n_tokens in range(1500, 2000, 10):
-        model = Maxent.untrained(expected[None], np.array([NO_SLOT]), n_features=1, n_rows=1)
+    for n_tokens in range(500, 1000, 5):
+        model = Maxent(expected[None], np.array([NO_SLOT]), weights=np.zeros((1, 4)))
         slots = np.repeat(np.arange(4), np.rint(observed * n_tokens).astype(int))
-        model.learn(slots, np.zeros((1, n_tokens), np.uint64), np.zeros((1, 1)), rate=math.inf)
-        steps.append(model.weights.ravel())
+        model.learn(slots, np.zeros((1, n_tokens), np.uint64), np.zeros(1), rate=math.inf)
+        steps.append(np.log(model.factors[0]))
     assert np.mean(steps, axis=0) == pytest.approx(observed - expected, abs=0.003)
 
 
