@@ -9,7 +9,7 @@ never collected or broadcast, and the texts are never shuffled.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched
 
 import numpy as np
@@ -26,10 +26,11 @@ from sheetmart.llm.arrays import owners, run_sums, to_lists
 from sheetmart.llm.frames import named, text_or_empty
 from sheetmart.llm.model_parts import N_TRUNK_FEATURES, PSEUDO_COUNT, Branch, Reading, Trunk, n_shapes_of, tokenize
 from sheetmart.llm.parcels import ParcelFormat
-from sheetmart.llm.tasks import BATCH_BYTES, chunks, map_batches, map_groups, per_worker, shuffles_released
+from sheetmart.llm.tasks import BATCH_BYTES, chunks, map_batches, map_groups, per_worker, release_shuffles
 from sheetmart.sinks.stored import stash
 
 _CHUNKS_PER_COUNT = 24
+_BALANCING_SAMPLE = 0.05
 _TEXTS_PER_BLOCK = 1 << 16
 # However few uses a branch has, one step would not be enough for them.
 _LEAST_BRANCH_BATCHES = 12
@@ -46,12 +47,14 @@ _ANSWERS = ParcelFormat("u2", "i8", "f4")
 # A text's tokens, the common ones among them, the logarithms of their smoothed counts, and of all slots' probabilities.
 _TOTALS = ParcelFormat("i8", "i8", "f8", "f8")
 
-_CHANGE_SCHEMA = "shard long, stretch long, learner long, weights binary"
+# A shard's work is split into shares, each for one task. Rows that concern the trunk travel along under no shard.
+_CHANGE_SCHEMA = "shard long, share long, stretch long, weights binary"
+_NO_SHARD = -1
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``branches`` is a stored table of parcels by ``shard``, each with ``words`` or with rows of ``weights``."""
+    """``branches`` is a stored table of parcels by ``shard``, each with ``words`` or with changes of ``weights``."""
 
     n_tokens: int
     n_distinct: int
@@ -76,24 +79,26 @@ def train_language_model(
     text is just its end, long texts are read whole, repeated rows count each time, and other columns are ignored.
     Tokens with tied counts are ranked by their fingerprints. Without rows, all slots are equally likely.
 
-    Each choice has ``width`` outcomes, and each feature of the trunk ``2 ** hash_bits`` rows. The trunk learns from
-    the texts in ``steps`` shares. Learners with about ``tokens_per_learner`` each, however many cores there are,
-    descend the gradient from the same weights (McDonald, Hall and Mann, "Distributed Training Strategies for the
-    Structured Perceptron", 2010). They send the rows that they touched, and a row's changes are averaged by how often
-    each did. A branch has about ``words_per_shard`` at most, and a learner for every ``uses_per_task``. Weights
+    Each choice has ``width`` outcomes, and each feature of the trunk ``2 ** hash_bits`` rows. A branch has about
+    ``words_per_shard`` at most. The texts are learned in ``steps`` portions. In each, learners descend the gradient
+    from the same weights (McDonald, Hall and Mann, "Distributed Training Strategies for the Structured Perceptron",
+    2010): one per ``tokens_per_learner`` for the trunk and one per ``uses_per_task`` for a branch, however many cores
+    there are. They send the rows that they touched, and a row's changes are averaged by how often each did. Weights
     depend a little on the order of the rows; counts do not.
     """
     texts = documents.select(text_or_empty(text))
-    with shuffles_released(documents.sparkSession):
-        counts = stash(_count_tokens(texts, n_shapes_of(width)))
-        n_distinct, n_tokens = counts.selectExpr("count(*)", "nvl(sum(count), 0)").first()
-        trunk, rare, shard_uses = _untrained(counts, n_distinct, width, hash_bits, words_per_shard)
-        n_learners = n_tokens // (steps * tokens_per_learner) + 1
-        for step in range(steps):
-            _train_trunk(texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step), trunk, n_learners, rate)
-        words = stash(_word_parcels(rare))
-        weights = stash(_train_branches(texts, trunk, words, shard_uses // uses_per_task + 1, rate))
-    return LanguageModel(n_tokens, n_distinct, trunk, words.unionByName(weights, allowMissingColumns=True))
+    counts = stash(_count_tokens(texts, n_shapes_of(width)))
+    n_distinct, n_tokens = counts.selectExpr("count(*)", "nvl(sum(count), 0)").first()
+    trunk, rare, shard_uses = _untrained(counts, n_distinct, width, hash_bits, words_per_shard)
+    model = LanguageModel(n_tokens, n_distinct, trunk, stash(_word_parcels(rare)))
+
+    n_learners, shares = n_tokens // (steps * tokens_per_learner) + 1, shard_uses // (steps * uses_per_task) + 1
+    for step in range(steps):
+        portion = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(n_learners)
+        changes = _mean_changes(_descend(portion, model, shares, rate), max(n_learners, shares.max()), width)
+        model = _with_changes(model, stash(changes))
+        release_shuffles(documents.sparkSession)
+    return model
 
 
 def score_documents(
@@ -108,7 +113,7 @@ def score_documents(
     """
     keyed, trunk = documents.select(named(doc_id).alias("doc_id"), text_or_empty(text)), model.trunk
     shared = per_worker(documents.sparkSession, lambda: trunk)
-    shares = _count_uses(keyed, shared, trunk.n_shards) // uses_per_task + 1
+    shares = _estimate_uses(keyed, shared, trunk.n_shards) // uses_per_task + 1
     # Answers find their text by its place in a block, so a task that runs twice must make the same blocks.
     asked = _ask(keyed.sortWithinPartitions(F.xxhash64("doc_id", "text")), shared, shares)
     answered = _answer(asked.unionByName(_to_all_shares(model.branches, shares), allowMissingColumns=True), trunk)
@@ -119,9 +124,9 @@ def score_documents(
 def open_branch(parcels: pa.RecordBatch, width: int) -> Branch:
     """The branch that a shard's rows describe."""
     branch = Branch(*_WORDS.unwrap(parcels["words"].drop_null()), width)
-    if "weights" in parcels.schema.names:
-        rows, _, weights = _weight_format(width).unwrap(parcels["weights"].drop_null())
-        branch.maxent.factors[rows] = np.exp(weights.astype(np.float32))
+    rows, _, changes = _weight_format(width).unwrap(parcels["weights"].drop_null())
+    cells = rows[:, None] * width + np.arange(width)
+    np.multiply.at(branch.maxent.factors.ravel(), cells.ravel(), np.exp(changes.astype(np.float32)).ravel())
     return branch
 
 
@@ -166,52 +171,57 @@ def _word_parcels(rare: DataFrame) -> DataFrame:
             shards, parcels = _WORDS.deal(*(column.to_numpy() for column in batch.columns))
             yield pa.record_batch({"shard": shards, "words": parcels})
 
-    return map_batches(rare.sortWithinPartitions("shard"), wrap, "shard long, words binary")
+    words = map_batches(rare.sortWithinPartitions("shard"), wrap, "shard long, words binary")
+    return words.withColumn("weights", F.lit(None).cast("binary"))
 
 
-def _train_trunk(texts: DataFrame, trunk: Trunk, n_learners: int, rate: float) -> None:
-    """Change the weights in place. What is collected is at most one change per row of the trunk."""
-    shared = per_worker(texts.sparkSession, lambda: trunk)
+def _descend(texts: DataFrame, model: LanguageModel, shares: np.ndarray, rate: float) -> DataFrame:
+    """Every learner's changes. Each task of the texts is one for the trunk, and sends the branches their uses."""
+    trunk, width = model.trunk, model.trunk.width
+    shared, schema = per_worker(texts.sparkSession, lambda: trunk), f"{_CHANGE_SCHEMA}, block long, uses binary"
+    columns, change_names = to_arrow_schema(StructType.fromDDL(schema)), StructType.fromDDL(_CHANGE_SCHEMA).names
 
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_trunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared().new_maxent()
         updates = np.zeros(len(own.factors), np.float32)
-        for chunk in chunks(batches):
-            reading = Reading(chunk["text"], shared())
-            own.learn(reading.slots, reading.trunk_contexts(), updates, rate)
-        yield _touched_rows(0, TaskContext.get().partitionId(), updates, np.log(own.factors) - shared().weights)
-
-    changes = _mean_changes(map_batches(texts.coalesce(n_learners), descend, _CHANGE_SCHEMA), n_learners, trunk.width)
-    rows, _, change = _weight_format(trunk.width).unwrap(changes.toArrow()["weights"].combine_chunks())
-    trunk.weights[rows] += change
-
-
-def _train_branches(texts: DataFrame, trunk: Trunk, words: DataFrame, shares: np.ndarray, rate: float) -> DataFrame:
-    shared, width = per_worker(texts.sparkSession, lambda: trunk), trunk.width
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, chunk in _blocks(batches):
-            yield pa.record_batch(_use_parcels(Reading(chunk["text"], shared()), block, shares, numbered=False))
+            reading = Reading(chunk["text"], shared())
+            own.learn(reading.slots, reading.contexts, updates, rate)
+            yield _rows(columns, _use_parcels(reading, block, shares, numbered=False))
+        changes = np.log(own.factors) - shared().weights
+        yield _rows(columns, _touched_rows(_NO_SHARD, TaskContext.get().partitionId(), updates, changes))
 
-    def descend(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_branches(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups:
+            shard, share = (group[name][0].as_py() for name in ("shard", "share"))
+            if shard == _NO_SHARD:
+                yield pa.record_batch({name: group[name] for name in change_names})
+                continue
             branch, (tokens, contexts, _) = open_branch(group, width), _USES.unwrap(group["uses"].drop_null())
-            updates = np.zeros(len(branch.maxent.factors), np.float32)
+            before, updates = branch.maxent.factors.copy(), np.zeros(len(branch.maxent.factors), np.float32)
             branch.maxent.learn(*branch.choices(tokens, contexts), updates, rate, _LEAST_BRANCH_BATCHES)
-            shard, share = (group[name][0].as_py() for name in ("shard", "share"))
-            yield _touched_rows(shard, share, updates, np.log(branch.maxent.factors))
+            yield pa.record_batch(_touched_rows(shard, share, updates, np.log(branch.maxent.factors / before)))
 
-    uses = map_batches(texts, send, "shard long, share long, block long, uses binary")
-    both = uses.unionByName(_to_all_shares(words, shares), allowMissingColumns=True)
-    return _mean_changes(map_groups(both, ["shard", "share"], descend, _CHANGE_SCHEMA), shares.max(), width)
+    sent = map_batches(texts, in_trunk, schema)
+    both = sent.unionByName(_to_all_shares(model.branches, shares), allowMissingColumns=True)
+    return map_groups(both, ["shard", "share"], in_branches, _CHANGE_SCHEMA)
 
 
-def _touched_rows(shard: int, learner: int, updates: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
+def _touched_rows(shard: int, share: int, updates: np.ndarray, changes: np.ndarray) -> dict[str, object]:
     rows = np.flatnonzero(updates)
-    columns = rows, updates.ravel()[rows], changes[rows]
+    columns = rows, updates[rows], changes[rows]
     stretches, parcels = _weight_format(changes.shape[1]).deal(rows // _ROWS_PER_MEAN, *columns)
-    shards, learners = (np.full(len(parcels), number) for number in (shard, learner))
-    return pa.record_batch({"shard": shards, "stretch": stretches, "learner": learners, "weights": parcels})
+    shards, shares = (np.full(len(parcels), number) for number in (shard, share))
+    return {"shard": shards, "share": shares, "stretch": stretches, "weights": parcels}
+
+
+def _with_changes(model: LanguageModel, changes: DataFrame) -> LanguageModel:
+    """What is collected is at most one change for each row of the trunk."""
+    of_trunk, weights = F.col("shard") == _NO_SHARD, model.trunk.weights.copy()
+    rows, _, change = _weight_format(model.trunk.width).unwrap(changes.where(of_trunk).toArrow()["weights"])
+    weights[rows] += change
+    branches = model.branches.unionByName(changes.where(~of_trunk), allowMissingColumns=True)
+    return replace(model, trunk=replace(model.trunk, weights=weights), branches=branches)
 
 
 def _mean_changes(changes: DataFrame, n_learners: int, width: int) -> DataFrame:
@@ -228,21 +238,24 @@ def _mean_changes(changes: DataFrame, n_learners: int, width: int) -> DataFrame:
             yield group.slice(0, 1).drop_columns("weights").append_column("weights", mean)
 
     while n_learners > 1:
-        teams = changes.withColumn("learner", F.expr(f"learner div {_LEARNERS_PER_MEAN}"))
-        changes = map_groups(teams, ["shard", "stretch", "learner"], average, _CHANGE_SCHEMA)
+        teams = changes.withColumn("share", F.expr(f"share div {_LEARNERS_PER_MEAN}"))
+        changes = map_groups(teams, ["shard", "share", "stretch"], average, _CHANGE_SCHEMA)
         n_learners = -(-n_learners // _LEARNERS_PER_MEAN)
     return changes.select("shard", "weights")
 
 
-def _count_uses(texts: DataFrame, trunk: Callable[[], Trunk], n_shards: int) -> np.ndarray:
+def _estimate_uses(texts: DataFrame, trunk: Callable[[], Trunk], n_shards: int) -> np.ndarray:
+    """How often each shard will be asked. This only balances the tasks, so a sample will do."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(n_shards, np.int64)
         for reading in (Reading(chunk["text"], trunk()) for chunk in chunks(batches)):
             uses += np.bincount(reading.shards(reading.rare), minlength=n_shards)
         yield pa.record_batch({"shard": np.arange(n_shards), "uses": uses})
 
-    summed = map_batches(texts.select("text"), count, "shard long, uses long").groupBy("shard").sum("uses").toArrow()
-    return np.bincount(*summed.columns, n_shards).astype(np.int64)
+    sampled = map_batches(texts.select("text").sample(_BALANCING_SAMPLE, seed=0), count, "shard long, uses long")
+    summed = sampled.groupBy("shard").sum("uses").toArrow()
+    return (np.bincount(*summed.columns, n_shards) / _BALANCING_SAMPLE).astype(np.int64)
 
 
 def _ask(texts: DataFrame, trunk: Callable[[], Trunk], shares: np.ndarray) -> DataFrame:
@@ -256,11 +269,11 @@ def _ask(texts: DataFrame, trunk: Callable[[], Trunk], shares: np.ndarray) -> Da
             reading = Reading(chunk["text"], trunk())
             yield _rows(columns, _use_parcels(reading, block, shares, numbered=True))
             is_common = (reading.slots < trunk().first_shape_slot).astype(np.int64)
-            logs = trunk().maxent.log_probabilities(reading.slots, reading.trunk_contexts())
+            logs = trunk().maxent.log_probabilities(reading.slots, reading.contexts)
             per_token = is_common, is_common * np.log(trunk().masses).take(reading.slots), logs
             totals = _TOTALS.wrap(np.diff(reading.bounds), *(run_sums(values, reading.bounds) for values in per_token))
             own = {"totals": [totals], "ids": to_lists(chunk["doc_id"], [0, len(chunk)])}
-            yield _rows(columns, {"shard": [-1], "share": [block], "block": [block], **own})
+            yield _rows(columns, {"shard": [_NO_SHARD], "share": [block], "block": [block], **own})
 
     return map_batches(texts, ask, schema)
 
@@ -274,7 +287,7 @@ def _answer(asked: DataFrame, trunk: Trunk) -> DataFrame:
     def answer(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups:
             shard, asking = group["shard"][0].as_py(), group.filter(pc.is_valid(group["uses"]))
-            if shard < 0:
+            if shard == _NO_SHARD:
                 yield _rows(columns, {name: group[name] for name in columns.names})
             elif len(asking):
                 branch, (tokens, contexts, texts) = open_branch(group, width), _USES.unwrap(asking["uses"])
@@ -313,10 +326,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordB
 
 
 def _use_parcels(reading: Reading, block: int, shares: np.ndarray, numbered: bool) -> dict[str, object]:
-    """In the order of their tokens, which makes the uses compress. Unless they are ``numbered``, all texts are 0."""
-    rare = reading.rare[np.argsort(reading.tokens[reading.rare])]
-    texts = owners(reading.bounds)[rare] if numbered else np.zeros(len(rare))
-    shards, parcels = _USES.deal(reading.shards(rare), reading.tokens[rare], reading.branch_contexts(rare), texts)
+    """Equal tokens are put side by side, which makes them compress. Unless they are ``numbered``, all texts are 0."""
+    rare, tokens = reading.rare, reading.tokens[reading.rare]
+    texts = owners(np.searchsorted(rare, reading.bounds)) if numbered else np.zeros(len(rare), np.uint16)
+    columns = tokens, reading.branch_contexts(rare), texts
+    shards, parcels = _USES.deal(reading.shards(rare), *columns, then_by=tokens.astype(np.uint16))
     chosen = np.random.default_rng(block).integers(shares[shards])
     return {"shard": shards, "share": chosen, "block": np.full(len(shards), block), "uses": parcels}
 
@@ -334,5 +348,5 @@ def _weight_format(width: int) -> ParcelFormat:
 
 def _rows(schema: pa.Schema, columns: dict[str, object]) -> pa.RecordBatch:
     """A batch with nulls in the columns that are not given."""
-    nulls = {field.name: pa.nulls(len(columns["block"]), field.type) for field in schema}
+    nulls = {field.name: pa.nulls(max(map(len, columns.values())), field.type) for field in schema}
     return pa.record_batch(nulls | columns, schema=schema)

@@ -10,12 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from sheetmart.llm.arrays import ODD_CONSTANT
-
 # What stands for the slot above the root.
 NO_SLOT = -1
 
-_HALF_BITS = np.uint64(32)
+# Knuth's multiplier for hashing 32-bit integers.
+_MULTIPLIER = 2654435761
 _BATCH_TOKENS = 2048
 # A row's step size starts as if it had already been updated this often.
 _WARM_UP = 200
@@ -28,8 +27,8 @@ class Maxent:
     """Rows of weights on top of ``shares[node, outcome]``, the probabilities without context.
 
     Slots number the shares row by row, and ``parents`` has the slot that leads to each node. Tokens are given by their
-    ``slots`` and their ``contexts[feature, token]``, which are hashes. A weight is held as its exponential, in
-    ``factors[row, outcome]``, so that a softmax takes only products. Each feature has its own stretch of rows.
+    ``slots`` and their ``contexts[feature, token]``, which are 32-bit hashes. A weight is held as its exponential, in
+    ``factors[row, outcome]``, so that a softmax takes only products. Each feature has its own rows, a power of two.
     """
 
     def __init__(self, masses: np.ndarray, parents: np.ndarray, weights: np.ndarray):
@@ -39,10 +38,12 @@ class Maxent:
 
     def hashed_rows(self, contexts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """``[feature, token]``: the row that each context selects at a node."""
-        n_rows = len(self.factors) // len(contexts)
-        hashes = (contexts ^ nodes.astype(np.uint64) * ODD_CONSTANT) * ODD_CONSTANT
-        rows = ((hashes >> _HALF_BITS) * np.uint64(n_rows) >> _HALF_BITS).view(np.int64)
-        return rows + n_rows * np.arange(len(contexts))[:, None]
+        bits = (len(self.factors) // len(contexts)).bit_length() - 1
+        hashes = contexts ^ nodes.astype(np.uint32) * _MULTIPLIER
+        hashes *= _MULTIPLIER
+        hashes >>= 32 - bits
+        hashes += np.arange(len(contexts), dtype=np.uint32)[:, None] << bits
+        return hashes.astype(np.intp)
 
     def log_probabilities(self, slots: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         """The natural logarithm of each slot's probability in its context."""
@@ -60,20 +61,20 @@ class Maxent:
         for the latter without bias, so that a step changes three weights of a row and not all.
         """
         width, dice = self.shares.shape[1], np.random.default_rng(len(slots))
-        summing = np.tril(np.ones((width, width), np.float32))
+        summing, outcome_type = np.tril(np.ones((width, width), np.float32)), np.min_scalar_type(width)
         # A batch takes tokens from all over, so that no one document pulls the weights its way.
         order, size = dice.permutation(len(slots)), min(len(slots) // least_batches + 1, _BATCH_TOKENS)
         for _, rows, odds, outcomes in self._predictions(slots.take(order), contexts.take(order, axis=1), size):
             running = summing @ odds.T
             marks = (dice.random(len(odds), np.float32) + _STRATA) * (running[-1] / len(_STRATA))
-            draws = [(running[:-1] < mark).sum(axis=0, dtype=np.int16) for mark in marks]
+            draws = [(running[:-1] < mark).view(np.uint8).sum(axis=0, dtype=outcome_type) for mark in marks]
             before = updates.take(rows)
             np.add.at(updates, rows.ravel(), updates.dtype.type(1))
-            after = updates.take(rows)
+            after, starts = updates.take(rows), rows * width
             # However often a row occurs in the batch, it moves by no more than its mean gradient.
             down = np.exp(-0.5 / (np.sqrt(after + _WARM_UP) / rate + after - before)).astype(np.float32).ravel()
             for changed, factor in zip([outcomes, *draws], [1 / (down * down), down, down]):
-                np.multiply.at(self.factors.ravel(), (rows * width + changed).ravel(), factor)
+                np.multiply.at(self.factors.ravel(), (starts + changed.astype(np.intp)).ravel(), factor)
 
     def _predictions(self, slots: np.ndarray, contexts: np.ndarray, size: int = _BATCH_TOKENS) -> Iterator[tuple]:
         """Batches of choices from the slots up: the tokens, their features' rows, all odds, and the true outcomes."""

@@ -15,14 +15,14 @@ import pyarrow as pa
 
 from sheetmart.llm.arrays import bounds_of, places, scramble
 from sheetmart.llm.maxent import Maxent, class_tree, huffman_tree
-from sheetmart.llm.words import Words, extend_gram
+from sheetmart.llm.words import Words
 
 # Added to every count, an unknown token's included.
 PSEUDO_COUNT = 0.5
 N_TRUNK_FEATURES = 5
 
 _END_TOKEN = 0
-_BEFORE_START = -1
+_BEFORE_START = 2**32 - 1
 _LEAST_BRANCH_ROWS = 64
 
 
@@ -85,21 +85,22 @@ class Reading:
         shapes, per_shape = self.slots[rare] - self._trunk.first_shape_slot, self._trunk.shards_per_shape
         return shapes * per_shape + self.tokens[rare] % per_shape
 
-    def trunk_contexts(self) -> np.ndarray:
-        """A bigram, a trigram, two skips, and the previous slot, which says something even of an unknown token."""
-        one, two, three = (self._back(self.tokens, distance) for distance in (1, 2, 3))
-        return np.stack([one, extend_gram(one, two), two, three, scramble(self._back(self.slots, 1))])
-
     def branch_contexts(self, rare: np.ndarray) -> np.ndarray:
-        """``[token, feature]``: a bigram and a skip. They are shuffled, so they are cut to 32 bits."""
-        return np.column_stack([self._back(self.tokens, distance)[rare] for distance in (1, 2)]).astype(np.uint32)
+        """``[token, feature]``: the bigram and the nearer skip."""
+        return self.contexts[:Branch.N_FEATURES].take(rare, axis=1).T
+
+    @cached_property
+    def contexts(self) -> np.ndarray:
+        """A bigram, two skips, a trigram, and the previous slot, which says something even of an unknown token."""
+        one, two, three = (self._back(self.tokens, distance) for distance in (1, 2, 3))
+        return np.stack([one, two, three, one ^ (two << 13 | two >> 19), self._back(self.slots, 1)])
 
     def _back(self, values: np.ndarray, distance: int) -> np.ndarray:
-        """Each token's predecessor at a distance. Contexts stop at the start of a text."""
-        earlier = np.roll(values, distance)
+        """The low 32 bits of each token's predecessor at a distance. Contexts stop at the start of a text."""
+        earlier = np.roll(values.astype(np.uint32), distance)
         openings = np.minimum(np.diff(self.bounds), distance)
         earlier[np.repeat(self.bounds[:-1], openings) + places(bounds_of(openings))] = _BEFORE_START
-        return earlier.view(np.uint64)
+        return earlier
 
 
 class Branch:
@@ -113,7 +114,7 @@ class Branch:
         masses, parents, self._slots = huffman_tree(self._counts + PSEUDO_COUNT, width)
         self.mass = (self._counts + PSEUDO_COUNT).sum()
         # New contexts keep turning up in a longer corpus even where new tokens do not.
-        n_rows = _LEAST_BRANCH_ROWS + len(masses) + int(np.sqrt(self.mass))
+        n_rows = 1 << round(np.log2(_LEAST_BRANCH_ROWS + len(masses) + np.sqrt(self.mass)))
         self.maxent = Maxent(masses, parents, np.zeros((self.N_FEATURES * n_rows, width), np.float32))
 
     def counts(self, tokens: np.ndarray) -> np.ndarray:
@@ -121,4 +122,4 @@ class Branch:
 
     def choices(self, tokens: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The slots and contexts for ``maxent``."""
-        return self._slots[self._tokens.get_indexer(tokens)], scramble(contexts.T.astype(np.uint64, order="C"))
+        return self._slots[self._tokens.get_indexer(tokens)], contexts.T.astype(np.uint32, order="C")

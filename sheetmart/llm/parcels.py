@@ -19,10 +19,13 @@ class ParcelFormat:
     def wrap(self, *columns: np.ndarray) -> bytes:
         return b"".join(column.tobytes() for column in self._typed(columns))
 
-    def deal(self, destinations: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-        """The distinct destinations and a parcel for each, in which the records keep their order."""
-        order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), kind="stable")
-        destinations, columns = destinations[order], [column[order] for column in self._typed(columns)]
+    def deal(
+        self, destinations: np.ndarray, *columns: np.ndarray, then_by: np.ndarray | None = None
+    ) -> tuple[np.ndarray, pa.Array]:
+        """The distinct destinations and a parcel for each, with its records sorted by a key or else in their order."""
+        destinations = destinations.astype(np.min_scalar_type(destinations.max(initial=0)))
+        order = np.lexsort([destinations] if then_by is None else [then_by, destinations])
+        destinations, *columns = (column.take(order, axis=0) for column in (destinations, *self._typed(columns)))
         starts = np.flatnonzero(np.diff(destinations, prepend=-1))
         ranges = pairwise([*starts.tolist(), len(order)])
         parcels = [b"".join(column[first:end].tobytes() for column in columns) for first, end in ranges]
@@ -42,4 +45,4 @@ class ParcelFormat:
         return pc.binary_length(parcels).to_numpy() // sum(kind.itemsize for kind in self._types)
 
     def _typed(self, columns: Sequence[np.ndarray]) -> list[np.ndarray]:
-        return [np.asarray(column, kind.base) for column, kind in zip(columns, self._types, strict=True)]
+        return [np.ascontiguousarray(column, kind.base) for column, kind in zip(columns, self._types, strict=True)]

@@ -2,7 +2,6 @@
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -23,7 +22,6 @@ CHUNK_BYTES = 1 << 20
 BATCH_BYTES = 4 << 20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_TASKS = 1 << 17
 
 type BatchWork = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -121,15 +119,9 @@ def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T
     return built
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffles of each action in here as it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+def release_shuffles(spark: SparkSession) -> None:
+    """Spark frees the disk of finished shuffles only when a garbage collection shows that nothing refers to them."""
+    spark._jvm.System.gc()
 
 
 def _groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:

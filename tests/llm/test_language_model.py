@@ -12,7 +12,6 @@ import pyarrow.compute as pc
 import pytest
 
 import sheetmart
-from sheetmart.llm.arrays import scramble
 from sheetmart.llm.language_model import open_branch, score_documents, train_language_model
 from sheetmart.llm.maxent import NO_SLOT, Maxent, class_tree
 from sheetmart.llm.model_parts import Reading
@@ -56,7 +55,7 @@ def plain_probability(maxent, slot, context):
 
 def plain_score(trunk, branches, text):
     reading, score = Reading(pa.array([text]), trunk), 0
-    for place, (slot, context) in enumerate(zip(reading.slots, reading.trunk_contexts().T)):
+    for place, (slot, context) in enumerate(zip(reading.slots, reading.contexts.T)):
         score += math.log10(plain_probability(trunk.maxent, slot, context))
         if place in reading.rare:
             branch = branches[reading.shards([place])[0]]
@@ -156,7 +155,7 @@ def test_every_word_is_an_outcome_and_only_the_stored_weights_grow_with_the_voca
 def test_probabilities_add_up_to_one_in_any_context():
     dice = np.random.default_rng(0)
     model = Maxent(*class_tree(dice.uniform(0.5, 9, 16), 4), weights=np.zeros((96, 4)))
-    contexts = scramble(dice.integers(9, size=(3, 9000), dtype=np.uint64))
+    contexts = dice.integers(9, size=(3, 9000), dtype=np.uint32)
     model.learn(dice.integers(3, size=9000), contexts, np.zeros(96), rate=1.0)
     for context in contexts.T[:5]:
         logs = model.log_probabilities(np.arange(16), np.tile(context[:, None], 16))
@@ -166,8 +165,8 @@ def test_probabilities_add_up_to_one_in_any_context():
 def test_no_context_reaches_into_the_text_before(spark):
     trunk = train_language_model(documents(spark, [(1, "a b c")]), width=4, steps=1).trunk
     texts = ["a b c d e", "", "a", "b a c x y"]
-    apart = np.hstack([Reading(pa.array([text]), trunk).trunk_contexts() for text in texts])
-    assert np.array_equal(Reading(pa.array(texts), trunk).trunk_contexts(), apart)
+    apart = np.hstack([Reading(pa.array([text]), trunk).contexts for text in texts])
+    assert np.array_equal(Reading(pa.array(texts), trunk).contexts, apart)
 
 
 def test_the_sampled_gradient_is_the_exact_one_on_average():
@@ -175,7 +174,7 @@ def test_the_sampled_gradient_is_the_exact_one_on_average():
     for n_tokens in range(500, 1000, 5):
         model = Maxent(expected[None], np.array([NO_SLOT]), weights=np.zeros((1, 4)))
         slots = np.repeat(np.arange(4), np.rint(observed * n_tokens).astype(int))
-        model.learn(slots, np.zeros((1, n_tokens), np.uint64), np.zeros(1), rate=math.inf)
+        model.learn(slots, np.zeros((1, n_tokens), np.uint32), np.zeros(1), rate=math.inf)
         steps.append(np.log(model.factors[0]))
     assert np.mean(steps, axis=0) == pytest.approx(observed - expected, abs=0.003)
 
