@@ -13,6 +13,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import InheritableThread
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,6 +22,7 @@ from sheetmart.sinks.formats import PARQUET, FileFormat
 from sheetmart.workspace import Place, output_folder
 
 _PART_NAME = re.compile(r"([0-9]+)_([\w.-]+)")
+_SECONDS_FOR_COUNTS = 60
 
 
 @dataclass(frozen=True, order=True)
@@ -98,7 +100,7 @@ class CountedTable(StoredTable):
     """A table whose writes count what they store: ``rows``, and any further ``tallies`` that add up over parts.
 
     The writing tasks do the counting, so it takes no job of its own and a retried task counts once. The counts are
-    noted beside the part's files, where a restarted job finds them. If a stop came in between, they are taken again.
+    noted beside the part's files, where a restarted job finds them. Without that note, they are taken again.
     """
 
     def __init__(
@@ -129,7 +131,10 @@ class CountedTable(StoredTable):
         observation = Observation()
         with super()._writer(rows.observe(observation, *self._tallies), path) as writer:
             yield writer
-        self._note(path, "counts", observation.get)
+        # The counts come as an event, and a very busy application may drop events.
+        noting = InheritableThread(lambda: self._note(path, "counts", observation.get), session=self.spark, daemon=True)
+        noting.start()
+        noting.join(_SECONDS_FOR_COUNTS)
 
     def _note(self, path: str, subject: str, value: object) -> None:
         Place(self.spark, f"{path}/_{subject}.json").write_text(json.dumps(value))

@@ -68,15 +68,14 @@ class ReportCatalog:
         self._entries.upsert(entries.selectExpr("*", f"bigint({batch_id}) AS batch_id"), label, unique=True)
 
     def _touched_by(self, answered: DataFrame, downloaded: DataFrame) -> DataFrame:
-        """All sightings of the urls that were downloaded, or were ever on a page that has answered."""
-        sightings = self._sightings.read()
-        on_those_pages = sightings.join(answered.selectExpr("url AS page_url"), "page_url", "left_semi")
-        urls = on_those_pages.select("url").union(downloaded.select("url")).distinct()
-        return sightings.join(splittable(urls), "url", "left_semi")
+        """The urls that were downloaded, or were ever on a page that has answered."""
+        on_those_pages = self._sightings.read(answered.selectExpr("url AS page_url"))
+        return stash(on_those_pages.select("url").union(downloaded.select("url")).distinct())
 
-    def _describe(self, sightings: DataFrame) -> DataFrame:
+    def _describe(self, urls: DataFrame) -> DataFrame:
+        sightings = self._sightings.read(urls)
         newest = self._answers.read().selectExpr("url AS page_url", "response_id AS newest_id")
-        downloads = self._downloads.read().selectExpr("url", "response_id", "fetched_at AS downloaded_at", "sha256")
+        downloads = self._downloads.read(urls).withColumnRenamed("fetched_at", "downloaded_at")
         return (
             sightings.join(splittable(newest), "page_url")
             .groupBy(*_REPORT)

@@ -1,7 +1,9 @@
 """Streams that must remember: the history of each key, and links and downloads that wait for one another."""
 
 import hashlib
+import os
 import random
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -29,7 +31,10 @@ class Inbox:
 
     def add(self, *rows):
         number = len(list(self._folder.iterdir()))
-        pq.write_table(arrow_table(self._name, list(rows)), self._folder / f"{number}.parquet")
+        file = self._folder / f"{number}.parquet"
+        pq.write_table(arrow_table(self._name, list(rows)), file)
+        # A stream takes files in the order of their times, which must not tie.
+        os.utime(file, (time.time() + number,) * 2)
 
     def stream(self):
         return stream_folder(self._spark, str(self._folder), self._name, batch_bytes=1)
@@ -144,3 +149,15 @@ def test_a_link_after_its_file_is_published_without_a_restart(spark, code_lists,
         published = table.read().where("type = 1").selectExpr("package_id", "month(period)")
         assert tuples(published) == [(1, 1), (2, 1), (2, 2), (3, 2)]
         stop_before_the_last_commit(out_dir)
+
+
+def test_a_refresh_does_not_decode_bytes_that_it_holds(spark, code_lists, downloads, out_dir):
+    table = FolderPackageTable(spark, TOTAL, f"{out_dir}/packages")
+    first, second = xlsx(total_sheets(1)), xlsx(total_sheets(2))
+    refresh = Refresh(frame(spark, "listing_pages", [listing(1, link("total", "/b"))]), code_lists, [table], out_dir)
+    downloads.add(payload(1, "/a", first), payload(2, "/b", first))
+    downloads.add(payload(3, "/a", second), payload(4, "/b", first))
+    downloads.add(payload(5, "/b", second))
+    refresh.run(downloads.stream())
+    assert set(tuples(refresh.cells.read(), "response_id")) == {(1,), (3,)}
+    assert tuples(table.read().where("type = 2"), "package_id", "issued_month_kzt") == [(1, 1), (2, 1), (3, 2)]
