@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetmart.llm.frames import ascii_lower, named, text_or_empty, without
+from sheetmart.llm.frames import named, text_or_empty, without
 from sheetmart.operators.skew import by_shuffle, splittable
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_WHITE_SPACE = r"\s+"
 _HASH_BITS = 63
 
 
@@ -33,7 +33,7 @@ class Sketcher:
     def sketch(self, text: Column) -> Column:
         """The kept hashes of a whole text that is not null, distinct and ascending.
 
-        Words lie between ASCII white space, with A to Z in lower case. Fewer words than a shingle takes are one
+        Words lie between ASCII white space, and case does not count. Fewer words than a shingle takes are one
         shingle, and no words are none.
         """
 
@@ -45,7 +45,7 @@ class Sketcher:
             starts = F.sequence(F.lit(0), F.greatest(F.size(words) - self.shingle_words, F.lit(0)))
             return F.when(F.size(words) > 0, self.thin(F.transform(starts, shingle))).otherwise(F.array())
 
-        words = F.transform(F.regexp_extract_all(ascii_lower(text), F.lit(_WORD), 0), lambda word: F.xxhash64(word))
+        words = F.transform(F.array_remove(F.split(F.lower(text), _WHITE_SPACE), ""), lambda word: F.xxhash64(word))
         return F.sort_array(F.array_distinct(_once(words, kept_hashes)))
 
     def thin(self, sketch: Column) -> Column:

@@ -18,7 +18,7 @@ SPARK_SEED = 42
 
 
 def plain_sketch(text, sketcher=Sketcher()):
-    words = [xxhash.xxh64_intdigest(word.encode(), SPARK_SEED) for word in words_of(text)]
+    words = [xxhash.xxh64_intdigest(word.lower().encode(), SPARK_SEED) for word in words_of(text)]
     hashes = set()
     for first in range(max(len(words) - sketcher.shingle_words + 1, bool(words))):
         value = SPARK_SEED
@@ -99,5 +99,5 @@ def test_no_rows_and_clashing_names(spark):
 def test_each_text_is_cut_into_words_once_without_python_or_a_shuffle(spark):
     rows = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text", "string(-id) AS b")
     plan = compare_texts(rows, {"b": "b"})._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("regexp_extract_all") == 2
+    assert plan.count("split(") == 2
     assert not any(step in plan for step in ("Python", "Arrow", "Exchange"))
