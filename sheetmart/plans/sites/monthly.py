@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, astuple, dataclass
+from dataclasses import asdict, astuple, dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
 
@@ -119,7 +119,8 @@ def _attempt(
     finished = f"{run.label}.published"
     try:
         if attempts.find(finished):
-            return Outcome(mart, "already_published", table.package_of(run))
+            logged = attempts.read_labels(finished).drop("load_date").first()
+            return replace(Outcome(*logged), status="already_published")
         if prepare:
             prepare(table)
         report = load_from_sites(layout_of(table.mart), sources, table, run, f"{folder}/{mart}")

@@ -1,6 +1,7 @@
 """Whole loads on a tiny site that is made up for the tests: precedence, rejects, failures and restarts."""
 
 import json
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -103,6 +104,7 @@ def test_a_failing_load_stops_no_other_and_a_restart_does_only_that_one(spark, s
 
     assert [outcome.status for outcome in first] == ["failed", "published", "published"]
     assert [outcome.status for outcome in second] == ["published", "already_published", "already_published"]
+    assert [replace(outcome, status="published") for outcome in second[1:]] == first[1:]
     assert [tuples(table.read(), "package_id") for table in tables] == [[(1,)] * 2, [(1,)], [(1,)] * 3]
     assert tuples(run_log(spark, out_dir, "agri").read(), "status", "links", "loaded", "refused", "error") == [
         ("failed", None, None, None, "disk full"), ("published", 1, 2, 0, None),
