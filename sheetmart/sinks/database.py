@@ -108,22 +108,19 @@ class SqlTable:
     def count(self) -> int:
         return self.database.fetch_one(f"SELECT COUNT(*) FROM {self.name}")[0]
 
-    def is_empty(self) -> bool:
-        return not self.database.fetch_one(f"SELECT EXISTS (SELECT 1 FROM {self.name})")[0]
-
     def take_over(self, rows: DataFrame) -> None:
         """Fill an empty table, or finish an interrupted filling from the same rows. Any other table stays as it is.
 
         Each task commits its share straight to the table, together with a marker that turns away a second attempt.
-        Rows are shared out by their values, so alike in every run. The markers stay until all shares have landed.
+        Rows are shared out by their values, so alike in every run, and the first run notes into how many shares. Runs
+        that overlap therefore fill the table once between them.
         """
         database, landed = self.database, f"{self.name}_landed_shares"
-        database.execute(f"CREATE TABLE IF NOT EXISTS {landed} (share_id int PRIMARY KEY, n_shares int)")
-        if self.is_empty():
-            database.execute(f"DELETE FROM {landed}")
-            n_shares = database.connections
-        else:
-            n_shares = database.fetch_one(f"SELECT MAX(n_shares) FROM {landed}")[0]
+        is_empty = f"NOT EXISTS (SELECT 1 FROM {self.name})"
+        database.attempt(f"CREATE TABLE IF NOT EXISTS {landed} (share_id int PRIMARY KEY, n_shares int)")
+        database.attempt(f"DELETE FROM {landed} WHERE share_id >= 0 AND {is_empty}")
+        database.attempt(f"INSERT INTO {landed} SELECT -1, {database.connections:d} WHERE {is_empty}")
+        n_shares, n_landed = database.fetch_one(f"SELECT MAX(n_shares), COUNT(*) - 1 FROM {landed}")
         mark = database.bind(f"INSERT INTO {landed} (share_id, n_shares) VALUES (?, ?)")
         insert = database.bind(f"INSERT INTO {self.name} ({self._columns}) VALUES ({self._markers})")
 
@@ -138,14 +135,13 @@ class SqlTable:
                         cursor.executemany(insert, list(zip(*_python_columns(batch))))
             yield from (batch.slice(0, 0) for batch in batches)
 
-        if n_shares:
+        if n_shares and n_landed < n_shares:
             share = F.pmod(F.hash(*self._schema.names), F.lit(n_shares))
             shares = rows.select(*_cast_to(self._wire_schema)).repartitionById(n_shares, share)
             shares.mapInArrow(land, self._wire_schema).collect()
-        database.execute(f"DROP TABLE {landed}")
 
-    def append_all(self, rows: DataFrame) -> None:
-        """Append every row, or none if the table refuses one.
+    def append_all(self, rows: DataFrame, unless: str = "1 = 0") -> None:
+        """Append every row, or none if the table refuses one or by then has a row that meets the condition.
 
         Tasks fill a staging table in bulk. One statement then moves the rows of the attempts that Spark
         accepted, which leaves out whatever a lost or duplicate task wrote.
@@ -168,7 +164,8 @@ class SqlTable:
             finished = shares.mapInArrow(stage, "attempt bigint")
             attempts = ", ".join(str(row.attempt) for row in finished.collect()) or "NULL"
             accepted = f"SELECT {self._columns} FROM {staging} WHERE attempt IN ({attempts})"
-            database.execute(f"INSERT INTO {self.name} ({self._columns}) {accepted}")
+            still_due = f"NOT EXISTS (SELECT 1 FROM {self.name} WHERE {unless})"
+            database.execute(f"INSERT INTO {self.name} ({self._columns}) {accepted} AND {still_due}")
         finally:
             database.execute(f"DROP TABLE {staging}")
 
@@ -259,7 +256,7 @@ class SqlPackageTable:
     def append(self, rows: DataFrame, package_id: int, run: Run) -> DataFrame | None:
         if not self.count_package(package_id):
             with suppress(*self._database.refusals):
-                self.rows.append_all(rows)
+                self.rows.append_all(rows, unless=f"package_id = {package_id:d}")
                 return None
         # The table refused the package as a whole, or an earlier attempt has stored part of it.
         return self.rows.append_acceptable(rows, ["package_id", *self.mart.key])

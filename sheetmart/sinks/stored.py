@@ -1,8 +1,8 @@
 """Tables in a folder that jobs can write to repeatedly, be stopped at any moment, and start again.
 
-Every write goes to a new subfolder, ``<number>_<label>``, and counts only once Spark has left its
+Every write goes to a new subfolder, ``<number>_<label>~<random>``, and counts only once Spark has left its
 ``_SUCCESS`` marker there. Nothing is changed in place or deleted, so readers never see half a write and
-retention is left to the storage's own rules. Writers may overlap as long as their labels differ.
+retention is left to the storage's own rules. Writers may overlap: of parts with one label, only one counts.
 """
 
 import json
@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from sheetmart.sinks.formats import PARQUET, FileFormat
 from sheetmart.workspace import Place, output_folder
 
-_PART_NAME = re.compile(r"([0-9]+)_([\w.-]+)")
+_PART_NAME = re.compile(r"([0-9]+)_([\w.-]+)(~\w+)?")
 _SECONDS_FOR_COUNTS = 60
 
 
@@ -75,7 +75,7 @@ class StoredTable:
 
     def _new_path(self, label: str | None) -> str:
         number = max((part.number for part in self._list("*")), default=0) + 1
-        name = f"{number:06d}_{label or uuid.uuid4().hex}"
+        name = f"{number:06d}_{label or uuid.uuid4().hex}~{uuid.uuid4().hex[:8]}"
         if not _PART_NAME.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, dots, dashes and underscores: {label!r}")
         return f"{self.folder}/{name}"

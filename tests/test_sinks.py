@@ -147,20 +147,33 @@ def test_new_packages_follow_the_earlier_ones_and_empty_ones_can_be_skipped(spar
     assert [path.name for path in Path(out_dir).iterdir()] == ["total"]
 
 
-@pytest.mark.parametrize("make_table", [folder_table, sqlite_table, derby_table])
-def test_two_loads_at_once_get_two_whole_packages(spark, out_dir, make_table):
-    table, both_numbered = make_table(spark, out_dir), Barrier(2, timeout=120)
-    store = table.append
+def publish_at_once(spark, table, out_dir, *runs):
+    """Each run offers its month's number as every amount, and none stores a row before all have their package's."""
+    all_numbered, store = Barrier(len(runs), timeout=120), table.append
 
     def store_together(*package):
-        both_numbered.wait()
+        all_numbered.wait()
         return store(*package)
 
-    def load(run, amount):
-        return publish(figures(spark, *(total_row(0, month, amount) for month in range(1, 13))), table, run, out_dir)
+    def load(run):
+        year = (total_row(0, month, float(run.load_time.month)) for month in range(1, 13))
+        return publish(figures(spark, *year), table, run, out_dir)
 
     table.append = store_together
-    july, august = side_by_side(spark, partial(load, JULY, 7.0), partial(load, AUGUST, 8.0))
+    return side_by_side(spark, *(partial(load, run) for run in runs))
+
+
+@pytest.mark.parametrize("make_table", [folder_table, sqlite_table])
+def test_one_run_started_twice_at_once_publishes_once(spark, out_dir, make_table):
+    table = make_table(spark, out_dir)
+    assert publish_at_once(spark, table, out_dir, JULY, JULY) == [Published(1, loaded=12, refused=0)] * 2
+    assert table.read_package(1).count() == 12 and table.next_package_id() == 2
+
+
+@pytest.mark.parametrize("make_table", [folder_table, sqlite_table, derby_table])
+def test_two_loads_at_once_get_two_whole_packages(spark, out_dir, make_table):
+    table = make_table(spark, out_dir)
+    july, august = publish_at_once(spark, table, out_dir, JULY, AUGUST)
     assert {july.package_id, august.package_id} == {1, 2}
     for published, run, amount in ((july, JULY, 7), (august, AUGUST, 8)):
         stored = tuples(table.read_package(published.package_id), "load_date", "issued_month_kzt")
@@ -246,7 +259,15 @@ def test_a_take_over_keeps_finished_shares_and_stores_each_row_once_after_a_stop
         assert tuples(jobs.database_append_package(spark, data, database=database), "package_id") == [(package_id,)]
     assert tuples(table.read("type", "package_id < 3")) == tuples(total_rows(spark, *earlier))
     left = database.attempt("SELECT name FROM sqlite_master WHERE type = 'table' ORDER BY name")
-    assert left == [(TOTAL.table,), (f"{TOTAL.table}_claims",)]
+    assert left == [(TOTAL.table,), (f"{TOTAL.table}_claims",), (f"{TOTAL.table}_landed_shares",)]
+
+
+def test_two_jobs_at_once_take_over_the_history_once_and_add_a_package_each(spark, make_data, out_dir):
+    data = make_data(total_packages=[total_row(4, month, 1.0) for month in range(1, 13)], staged_records=[staged(1)])
+    databases = [Database("sqlite3", Database.sqlite(out_dir).options, connections) for connections in (2, 3)]
+    side_by_side(spark, *(partial(jobs.database_append_package, spark, data, database=own) for own in databases))
+    sizes = databases[0].attempt(f"SELECT package_id, COUNT(*) FROM {TOTAL.table} GROUP BY 1 ORDER BY 1")
+    assert sizes == [(4, 12), (5, 1), (6, 1)]
 
 
 def test_table_names_cannot_carry_statements(spark, out_dir):
