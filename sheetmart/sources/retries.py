@@ -16,7 +16,8 @@ class Retries:
     """Up to ``attempts`` requests per url, in waves, with a back-off that all urls of a site share.
 
     A site rests for ``first_pause`` seconds after its last failure, and for up to twice as long as the share of
-    failures among its requests goes up to all. Each further wave doubles that, up to ``longest_pause``.
+    failures among its requests goes up to all. Each further wave doubles that. A site that asks for more seconds in a
+    ``Retry-After`` header gets them, but no pause exceeds ``longest_pause``.
     """
 
     attempts: int = 3
@@ -29,7 +30,7 @@ class Retries:
 
     def next_requests(self, answers: DataFrame) -> DataFrame:
         """From stored answers, the ``url``, ``attempt``, ``pause`` and ``not_before`` of the requests to follow."""
-        asked = answers.select("url", "attempt", "fetched_at", is_transient().alias("failed"), _site().alias("site"))
+        asked = answers.withColumns({"failed": is_transient(), "site": F.coalesce("site_root", F.lit(""))})
         per_site = with_group_totals(
             asked,
             ["site", "attempt"],
@@ -37,11 +38,12 @@ class Retries:
             n_asked=(F.sum, F.lit(1)),
             n_failed=(F.sum, F.col("failed").cast("int")),
             last_failure=(F.max, F.when(F.col("failed"), F.col("fetched_at"))),
+            demanded=(F.max, F.when(F.col("failed"), F.col("retry_after").try_cast("int"))),
         )
         pause = self.first_pause * F.expr("power(2, attempt - 1) * (1 + n_failed / n_asked)")
         return (
             per_site.where(F.col("failed") & (F.col("attempt") < self.attempts))
-            .withColumn("pause", F.least(pause, F.lit(self.longest_pause)))
+            .withColumn("pause", F.least(F.greatest(pause, "demanded"), F.lit(self.longest_pause)))
             .withColumn("not_before", F.expr("last_failure + pause * INTERVAL 1 SECOND"))
             .selectExpr("url", "attempt + 1 AS attempt", "pause", "not_before")
         )
@@ -58,7 +60,3 @@ def is_transient() -> Column:
     """Whether asking again might help. It cannot where the address is malformed or unknown. Never null."""
     unanswered = F.expr("status IS NULL AND response_id IS NOT NULL AND NOT startswith(nvl(error, ''), 'ValueError')")
     return unanswered | F.coalesce(F.col("status").isin(*TRANSIENT_STATUSES), F.lit(False))
-
-
-def _site() -> Column:
-    return F.coalesce("site_root", F.lit(""))

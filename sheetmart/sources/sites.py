@@ -8,7 +8,7 @@ from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from http.client import HTTPException
-from typing import Protocol
+from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
 from urllib.request import Request, urlopen
@@ -26,23 +26,31 @@ from sheetmart.workspace import output_folder
 
 ANSWER_SCHEMA = (
     "url string, response_id bigint, site_root string, fetched_at timestamp_ntz, status int, "
-    "content_type string, content_disposition string, content binary, error string"
+    "content_type string, content_disposition string, content binary, error string, retry_after string"
 )
 ANSWER_COLUMNS = [column.split()[0] for column in ANSWER_SCHEMA.split(",")]
 
 # The order in which a url's answers came; two may fall in the same second.
 FETCH_ORDER = ("fetched_at", "response_id")
 
-# Status, content type, content disposition and body.
-Reply = tuple[int, str | None, str | None, bytes]
-
 # The stages of a crawl, and how many seconds a request may take in each.
 LISTING, REPORT, LANDING_TARGET = "listing", "report", "landing_target"
 TIMEOUTS = {LISTING: 10.0, REPORT: 20.0, LANDING_TARGET: 30.0}
 
+_HEADERS = ("Content-Type", "Content-Disposition", "Retry-After")
 _CHUNK_BYTES = 1 << 20
 
 
+class Reply(NamedTuple):
+    """What a transport gives back. A plain tuple of these will do."""
+
+    status: int
+    content_type: str | None
+    content_disposition: str | None
+    content: bytes
+    retry_after: str | None = None
+
+
 class Sites(Protocol):
     """``pages_as_sent`` tells whether landing pages come in their site's own charset, or have been recoded to UTF-8."""
 
@@ -132,7 +140,8 @@ def http_get(url: str, timeout: float) -> Reply:
             body += chunk
             if time.monotonic() > deadline:
                 raise TimeoutError(f"no complete answer within {timeout} seconds")
-    return response.status, response.headers["Content-Type"], response.headers["Content-Disposition"], bytes(body)
+    content_type, disposition, retry_after = map(response.headers.get, _HEADERS)
+    return Reply(response.status, content_type, disposition, bytes(body), retry_after)
 
 
 @dataclass(frozen=True)
@@ -186,7 +195,7 @@ class LiveSites:
                 reply = transport(request["url"], timeout)
             except (OSError, HTTPException, ValueError) as failure:
                 return {**asked, "error": f"{type(failure).__name__}: {failure}"}
-            return {**asked, **dict(zip(("status", "content_type", "content_disposition", "content"), reply))}
+            return {**asked, **dict(zip(Reply._fields, reply))}
 
         def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             requests = (request for batch in batches for request in batch.to_pylist())
@@ -226,7 +235,8 @@ def _in_full(payloads: DataFrame, choice: DataFrame) -> DataFrame:
     """Stored, the choice has a known size and can filter the scan."""
     chosen = stash(choice)
     known = payloads.join(chosen.select("response_id"), "response_id", "left_semi")
-    return known.unionByName(chosen.where("response_id IS NULL"), allowMissingColumns=True).select(ANSWER_COLUMNS)
+    unknown = chosen.where("response_id IS NULL").withColumn("retry_after", F.lit(None).cast("string"))
+    return known.unionByName(unknown, allowMissingColumns=True).select(ANSWER_COLUMNS)
 
 
 def _site_root() -> Column:

@@ -196,12 +196,20 @@ def test_a_site_that_fails_throughout_rests_longer_than_one_with_a_stray_failure
         assert second - first > pause - 0.5
 
 
-def test_pauses_double_up_to_their_limit_and_malformed_addresses_are_not_retried(spark, out_dir):
+def test_pauses_double_or_follow_the_site_up_to_their_limit(spark):
     failures = spark.sql("""
         SELECT 'a' AS url, NULL AS site_root, int(id) AS attempt, 1 AS response_id, 500 AS status, '' AS error,
                localtimestamp() AS fetched_at FROM range(1, 6)""")
-    pauses = Retries(attempts=5, first_pause=1, longest_pause=10).next_requests(failures)
-    assert tuples(pauses, "attempt", "pause") == [(2, 2), (3, 4), (4, 8), (5, 10)]
+
+    def pauses(retry_after):
+        answers = failures.selectExpr("*", f"string({retry_after}) AS retry_after")
+        return tuples(Retries(attempts=5, first_pause=1, longest_pause=10).next_requests(answers), "attempt", "pause")
+
+    assert pauses("NULL") == pauses("'soon'") == [(2, 2), (3, 4), (4, 8), (5, 10)]
+    assert pauses("5") == [(2, 5), (3, 5), (4, 8), (5, 10)] and pauses("3600")[0] == (2, 10)
+
+
+def test_malformed_addresses_are_not_retried(spark, out_dir):
     malformed = spark.sql("SELECT explode(array('ftp://site.example', NULL)) AS url")
     assert tuples(download(malformed, LiveSites(retries=Retries()), out_dir), "attempt") == [(1,), (1,)]
 
