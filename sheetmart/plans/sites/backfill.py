@@ -1,24 +1,29 @@
 """Rebuilding the warehouse's history: each past month's load, as it would have run on what was downloaded by then."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import suppress
+from dataclasses import replace
 from datetime import date, datetime, time
 from functools import partial, reduce
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetmart.concurrency import side_by_side
+from sheetmart.functions.literals import wall_clock
 from sheetmart.functions.web import content_digest, route
+from sheetmart.layouts.base import Layout
 from sheetmart.layouts.presets import layout_of
 from sheetmart.marts import MARTS
-from sheetmart.plans.sites.harvest import Harvest, Sources, count_visits, resolve
+from sheetmart.operators.precedence import keep_last
+from sheetmart.plans.sites.harvest import Findings, Harvest, Sources, count_visits, resolve
 from sheetmart.plans.sites.loads import load_harvest
 from sheetmart.sinks.packages import EmptyLoadError, FolderPackageTable, PackageTable, Run
 from sheetmart.sinks.stored import StoredTable, stash, stash_counted
 from sheetmart.sources.decoded import DecodedStore
 from sheetmart.sources.links import landing_targets, report_links
-from sheetmart.sources.sites import newest_answers
+from sheetmart.sources.sites import FETCH_ORDER
 from sheetmart.sources.tables import read_table
 from sheetmart.workspace import checkpoint, output_folder
 
@@ -57,21 +62,31 @@ class DownloadArchive:
         """The first day of every month in which something was fetched, in order."""
         return self._index.read().selectExpr("sort_array(collect_set(trunc(date(fetched_at), 'month')))").first()[0]
 
-    def as_of(self, month: date) -> DataFrame:
-        """Each url's latest answer up to the end of a month, even if that was a failure."""
-        return newest_answers(self._index.read().where(F.to_date("fetched_at") <= F.last_day(F.lit(month))))
+    def as_of(self, load_times: Sequence[datetime]) -> DataFrame:
+        """For each time as ``load_date``, every url's latest answer up to the end of that month, even a failure."""
+        seen = _in_each_run(self._index.read(), load_times).where("date(fetched_at) <= last_day(date(load_date))")
+        return keep_last(seen, ["url", "load_date"], FETCH_ORDER)
 
 
-def backfill(sources: Sources, archive: DownloadArchive, tables: Sequence[PackageTable], folder: str) -> None:
+def backfill(
+    sources: Sources, archive: DownloadArchive, tables: Sequence[PackageTable], folder: str, months_per_pass: int = 12
+) -> None:
     """Give each table a package for every month of the archive after the last one that it has from a backfill.
 
-    The marts run side by side, and each takes its months in order. A month without figures takes no number.
+    The figures of ``months_per_pass`` are computed in one plan, in which a file is read once however many months it
+    serves. They are then published in order. A month without figures takes no number.
     """
     spark = sources.pages.sparkSession
     archive.catch_up()
     runs = [Run.of("backfill", datetime.combine(month, RUN_TIME)) for month in archive.months()]
-    marts = (partial(_backfill_mart, sources, archive, runs, table, f"{folder}/{table.mart.name}") for table in tables)
-    side_by_side(spark, *marts)
+    for table in tables:
+        layout, own_folder = layout_of(table.mart), f"{folder}/{table.mart.name}"
+        store = DecodedStore(spark, f"{own_folder}/decoded", layout.sheets)
+        for pending in batched(_unfinished(runs, table), months_per_pass):
+            found = _findings(layout, sources, archive, store, [run.load_time for run in pending])
+            for run in pending:
+                with suppress(EmptyLoadError):
+                    load_harvest(spark, partial(_of_run, found, run), table, run, own_folder)
 
 
 def warehouse_backfill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -89,25 +104,40 @@ def warehouse_backfill(spark: SparkSession, data_dir: str, out_dir: str | None =
     return figures.select(*stamp, *figures.drop(*stamp).columns)
 
 
-def _backfill_mart(
-    sources: Sources, archive: DownloadArchive, runs: Sequence[Run], table: PackageTable, folder: str
-) -> None:
+def _unfinished(runs: Sequence[Run], table: PackageTable) -> Sequence[Run]:
     done = next((place for place in range(len(runs), 0, -1) if table.package_of(runs[place - 1]) is not None), 0)
     # A table that can refuse rows may have been left with part of its last package, which that run will finish.
-    pending = runs[max(done - table.can_refuse, 0):]
-    if not pending:
-        return
-    spark, layout = sources.pages.sparkSession, layout_of(table.mart)
-    store = DecodedStore(spark, f"{folder}/decoded", layout.sheets)
-    visits = checkpoint(count_visits(report_links(sources.pages, [table.mart]), table.mart))
-
-    def gather(run: Run) -> Harvest:
-        held = archive.as_of(run.load_time.date())
-        answers = visits.select("url").distinct().join(held, "url", "left")
-        resolved = stash(resolve(table.mart, answers, held, "struct(sha256, response_id)"))
-        decoded = store.rows_of(resolved.where("problem IS NULL").select("source_id.*"), archive.payloads)
-        return Harvest(layout, sources, visits, resolved.withColumn("source_id", F.col("source_id.sha256")), decoded)
-
-    for run in pending:
-        with suppress(EmptyLoadError):
-            load_harvest(spark, partial(gather, run), table, run, folder)
+    return runs[max(done - table.can_refuse, 0):]
+
+
+def _findings(
+    layout: Layout, sources: Sources, archive: DownloadArchive, store: DecodedStore, load_times: Sequence[datetime]
+) -> list[DataFrame]:
+    """Several runs' findings, stored. Reports compete per publisher, so the run is made part of ``publisher_id``."""
+
+    def per_run(rows: DataFrame) -> DataFrame:
+        return _in_each_run(rows, load_times).withColumn("publisher_id", F.struct("load_date", "publisher_id"))
+
+    def stored(rows: Callable[[], DataFrame]) -> DataFrame:
+        return stash(rows().sortWithinPartitions("publisher_id.load_date"))
+
+    visits = per_run(checkpoint(count_visits(report_links(sources.pages, [layout.mart]), layout.mart)))
+    held = archive.as_of(load_times)
+    answers = visits.select("url", "load_date").distinct().join(held, ["url", "load_date"], "left")
+    resolved = stash(resolve(layout.mart, answers, held, "struct(sha256, response_id)", "load_date"))
+    decoded = store.rows_of(resolved.where("problem IS NULL").select("source_id.*"), archive.payloads)
+    by_digest = resolved.withColumn("source_id", F.col("source_id.sha256"))
+    found = Harvest(layout, replace(sources, pages=per_run(sources.pages)), visits, by_digest, decoded).findings()
+    return side_by_side(visits.sparkSession, *(partial(stored, rows) for rows in found))
+
+
+def _of_run(found: Sequence[DataFrame], run: Run) -> Findings:
+    def own(rows: DataFrame) -> DataFrame:
+        of_this_run = rows.where(F.col("publisher_id.load_date") == wall_clock(run.load_time))
+        return of_this_run.withColumn("publisher_id", F.col("publisher_id.publisher_id"))
+
+    return Findings(*(partial(own, rows) for rows in found))
+
+
+def _in_each_run(rows: DataFrame, load_times: Sequence[datetime]) -> DataFrame:
+    return rows.withColumn("load_date", F.explode(F.array(*map(wall_clock, load_times))))

@@ -1,16 +1,20 @@
 """From the publishers' sites to one mart's figures: find, download, decode and read the reports."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetmart.concurrency import side_by_side
 from sheetmart.functions.web import request_outcome, route, succeeded
 from sheetmart.layouts.base import Layout
 from sheetmart.marts import Mart
 from sheetmart.operators.quarantine import whole_rejects
 from sheetmart.operators.skew import by_shuffle, splittable
 from sheetmart.plans.sites.discovery import read_listing_pages
+from sheetmart.sinks.stored import stash
 from sheetmart.sources.codes import CodeLists, read_code_lists
 from sheetmart.sources.decoded import DecodedStore
 from sheetmart.sources.downloads import FileStore, download
@@ -33,11 +37,21 @@ class Sources:
         return cls(read_listing_pages(spark, data_dir), sites, read_code_lists(spark, data_dir))
 
 
+class Findings(NamedTuple):
+    """What a load stores of a harvest: tables with a ``publisher_id``, each planned only when it is asked for."""
+
+    figures: Callable[[], DataFrame]
+    links: Callable[[], DataFrame]
+    workbooks: Callable[[], DataFrame]
+    rejects: Callable[[], DataFrame]
+
+
 class Harvest:
     """What a mart's links yielded. A file is known by the digest of its bytes, which serves as its ``source_id``.
 
     ``visits`` has one row per publisher and linked url, and ``resolved`` one per url, with the ``file_url`` and
     ``source_id`` that it leads to or the ``problem`` why it does not. The ``decoded`` files are read at once.
+    Where urls lead to different files at different times, both tables also have a ``load_date``.
     """
 
     def __init__(self, layout: Layout, sources: Sources, visits: DataFrame, resolved: DataFrame, decoded: DataFrame):
@@ -45,9 +59,19 @@ class Harvest:
         self.visits = visits
         self._pages, self._code_lists = sources.pages, sources.code_lists
         self._resolved = resolved
-        self._visited = visited_files(visits, resolved)
         self._rows = as_unowned(decoded.withColumnRenamed("sha256", "source_id"))
-        self._readings = checkpoint(layout.readings(self._rows, self._code_lists))
+        self._readings, self._outcomes = side_by_side(
+            visits.sparkSession,
+            lambda: checkpoint(layout.readings(self._rows, self._code_lists)),
+            lambda: stash(visits.join(resolved, [key for key in ("url", "load_date") if key in resolved.columns])),
+        )
+        self._visited = self._outcomes.where("problem IS NULL")
+
+    def findings(self) -> Findings:
+        return Findings(self.figures, self.links, self.workbooks, self.rejects)
+
+    def links(self) -> DataFrame:
+        return self.visits.select("publisher_id", "url", "visits")
 
     def figures(self) -> DataFrame:
         return self.layout.figures(self._visited_facts())
@@ -57,7 +81,7 @@ class Harvest:
 
         A reject's ``source_id`` is the url of its page or file.
         """
-        dead = self.visits.join(self._resolved.where("problem IS NOT NULL"), "url")
+        dead = self._outcomes.where("problem IS NOT NULL")
         unreadable = whole_rejects(self._rows.where("error IS NOT NULL"), "file", F.lit("unreadable"), F.col("error"))
         in_files = self.layout.rejects(self._rows.where("error IS NULL"), self._readings, self._code_lists)
         owners = self._visited.select("source_id", "file_url", "publisher_id").distinct()
@@ -114,18 +138,15 @@ def harvest(layout: Layout, sources: Sources, folder: str, store: FileStore | No
         return download(urls, sources.sites, f"{folder}/answers", stage)
 
     visits = checkpoint(count_visits(report_links(sources.pages, [layout.mart]), layout.mart))
-    answers = fetch(visits, REPORT)
+    files = answers = fetch(visits, REPORT)
     if LINK_RULES[layout.mart.name].follows_landing_pages:
         direct = answers.where(route() == "workbook")
         targets = checkpoint(landing_targets(answers.where(route() == "page"), "url", sources.sites.pages_as_sent))
         behind = targets.selectExpr("target_url AS url").join(direct.select("url"), "url", "left_anti")
-        files = direct.unionByName(fetch(behind, LANDING_TARGET))
-        resolved = follow_landing_pages(answers.join(targets, "url", "left"), files, "sha256")
-    else:
-        files, resolved = answers, take_as_files(answers, "sha256")
+        files, answers = direct.unionByName(fetch(behind, LANDING_TARGET)), answers.join(targets, "url", "left")
     arrived = files.where(succeeded())
     decoded = DecodedStore(visits.sparkSession, f"{folder}/decoded", layout.sheets).rows_of(arrived, arrived)
-    return Harvest(layout, sources, visits, resolved, decoded)
+    return Harvest(layout, sources, visits, resolve(layout.mart, answers, files, "sha256"), decoded)
 
 
 def page_rejects(pages: DataFrame) -> DataFrame:
@@ -159,31 +180,33 @@ def visited_files(visits: DataFrame, resolved: DataFrame) -> DataFrame:
     return visits.join(resolved.where("problem IS NULL"), "url")
 
 
-def resolve(mart: Mart, answers: DataFrame, files: DataFrame, file_id: str) -> DataFrame:
-    """Resolve urls as the mart does, where the ``files`` behind any landing pages are already at hand."""
-    by_content_type = LINK_RULES[mart.name].follows_landing_pages
-    return follow_landing_pages(answers, files, file_id) if by_content_type else take_as_files(answers, file_id)
+def resolve(mart: Mart, answers: DataFrame, files: DataFrame, file_id: str, *within: str) -> DataFrame:
+    """Resolve urls as the mart does, where the ``files`` behind any landing pages are already at hand.
 
-
-def take_as_files(answers: DataFrame, file_id: str) -> DataFrame:
-    """Resolve each url to its own answer, whatever the content type. The SQL ``file_id`` gives the ``source_id``."""
-    problem = F.nullif(request_outcome(), F.lit("ok")).alias("problem")
-    return answers.select("url", F.col("url").alias("file_url"), F.expr(file_id).alias("source_id"), problem)
+    The SQL ``file_id`` gives the ``source_id``. Answers and files are matched ``within`` equal values of any columns.
+    """
+    if LINK_RULES[mart.name].follows_landing_pages:
+        return _follow_landing_pages(answers, files, file_id, within)
+    problem = F.nullif(request_outcome(), F.lit("ok"))
+    own = answers.withColumns({"file_url": F.col("url"), "source_id": F.expr(file_id), "problem": problem})
+    return own.select(*within, "url", "file_url", "source_id", "problem")
 
 
-def follow_landing_pages(answers: DataFrame, files: DataFrame, file_id: str) -> DataFrame:
+def _follow_landing_pages(answers: DataFrame, files: DataFrame, file_id: str, within: Sequence[str]) -> DataFrame:
     """Resolve each url by its content type: a workbook to itself, a page to its ``target_url`` among the files."""
-    routed = answers.select("url", "target_url", route().alias("route"), request_outcome().alias("outcome")).withColumn(
-        "file_url", F.expr("coalesce(target_url, url)")
+    file_url = F.expr("coalesce(target_url, url) AS file_url")
+    routed = answers.select(
+        *within, "url", "target_url", file_url, route().alias("route"), request_outcome().alias("outcome")
     )
-    available = files.where(succeeded()).selectExpr("url AS file_url", f"{file_id} AS source_id")
+    available = files.where(succeeded()).selectExpr(*within, "url AS file_url", f"{file_id} AS source_id")
     problem = """
         CASE WHEN route = 'failed' THEN outcome
              WHEN route = 'skip' THEN 'not_a_workbook'
              WHEN route = 'page' AND target_url IS NULL THEN 'no_workbook_link'
              WHEN source_id IS NULL THEN 'target_failed' END AS problem
     """
-    return routed.join(available, "file_url", "left").selectExpr("url", "file_url", "source_id", problem)
+    followed = routed.join(available, [*within, "file_url"], "left")
+    return followed.selectExpr(*within, "url", "file_url", "source_id", problem)
 
 
 def _by_url(files: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from sheetmart.functions.literals import wall_clock
 from sheetmart.layouts.base import Layout
 from sheetmart.layouts.presets import AGRI_LAYOUT, INDUSTRY_LAYOUT, LAYOUTS, TOTAL_LAYOUT
 from sheetmart.marts import DEFAULT_LOAD_TIME
-from sheetmart.plans.sites.harvest import Harvest, Sources, harvest
+from sheetmart.plans.sites.harvest import Findings, Sources, harvest
 from sheetmart.sinks.packages import Delivery, PackageTable, Run, open_packages
 from sheetmart.sinks.stored import CountedTable, append
 from sheetmart.sources.downloads import FileStore
@@ -124,11 +124,11 @@ def load_from_sites(layout: Layout, sources: Sources, table: PackageTable, run:
     spark = sources.pages.sparkSession
     cached = LINK_RULES[layout.mart.name].cached_for_the_day
     store = FileStore(spark, f"{folder}/files", run.load_time.date()) if cached else None
-    return load_harvest(spark, lambda: harvest(layout, sources, folder, store), table, run, folder)
+    return load_harvest(spark, lambda: harvest(layout, sources, folder, store).findings(), table, run, folder)
 
 
 def load_harvest(
-    spark: SparkSession, gather: Callable[[], Harvest], table: PackageTable, run: Run, folder: str
+    spark: SparkSession, gather: Callable[[], Findings], table: PackageTable, run: Run, folder: str
 ) -> LoadReport:
     """Publish what ``gather`` finds, and keep the links, the workbooks, the rejects and the refused rows in the folder.
 
@@ -144,7 +144,7 @@ def load_harvest(
         found = gather()
         published = delivery.start(
             found.figures(),
-            lambda: links.write(found.visits.select("publisher_id", "url", "visits"), run.label),
+            lambda: links.write(found.links(), run.label),
             lambda: workbooks.write(found.workbooks().withColumn("load_date", wall_clock(run.load_time)), run.label),
             lambda: rejects.write(found.rejects(), run.label),
         )
