@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetmart.concurrency import side_by_side
 from sheetmart.marts import Mart
 from sheetmart.operators.changes import change_set
 from sheetmart.sinks.bucketed import BucketedTable
@@ -56,12 +57,15 @@ class ChangeLog:
         previous, (n_rows, n_buckets) = self.snapshot(), self._snapshot_size()
         alike = self.snapshots.in_buckets(current, n_buckets) if n_buckets else current
         found = change_set(alike, previous, self._mart.key, self._mart.values, self._nulls_differ)
-        changes = self.changes.write(found, run)
+        changes, absent = side_by_side(
+            current.sparkSession,
+            lambda: self.changes.write(found, run),
+            lambda: _of_absent_publishers(previous, current),
+        )
 
         needed = (n_rows + self.changes.counts(run)["new"]) // self._rows_per_bucket
         n_buckets = max(n_buckets, 1 << needed.bit_length())
-        rows = self.snapshots.in_buckets(current, n_buckets).unionByName(_of_absent_publishers(previous, current))
-        self.snapshots.write(rows, run, n_buckets)
+        self.snapshots.write(self.snapshots.in_buckets(current, n_buckets).unionByName(absent), run, n_buckets)
         return changes
 
     def last_counts(self) -> dict[str, int]:
