@@ -14,6 +14,13 @@ class Parquet:
         return spark.read.format("parquet")
 
 
+class NestedParquet(Parquet):
+    """Parquet whose files may lie in subfolders, the names of which are no columns."""
+
+    def reader(self, spark: SparkSession) -> DataFrameReader:
+        return super().reader(spark).option("recursiveFileLookup", True)
+
+
 class SpreadsheetCsv:
     """CSV that spreadsheet programs open as it is: every file has a byte-order mark, a header and fits a sheet."""
 
@@ -42,4 +49,5 @@ class SpreadsheetCsv:
 
 FileFormat = Parquet | SpreadsheetCsv
 PARQUET = Parquet()
+NESTED_PARQUET = NestedParquet()
 CSV = SpreadsheetCsv()

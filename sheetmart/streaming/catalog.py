@@ -1,5 +1,6 @@
 """A catalogue of every report that was ever listed, joined from two streams: listing pages and downloads."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from sheetmart.operators.precedence import keep_last
 from sheetmart.operators.skew import splittable
 from sheetmart.plans.sites.fetching import fingerprints
 from sheetmart.sinks.serving import ServingTable
+from sheetmart.sinks.sliced import ROWS_PER_SLICE, Slicing
 from sheetmart.sinks.stored import stash
 from sheetmart.sources.sites import FETCH_ORDER, newest_answers
 from sheetmart.sources.tables import read_table
@@ -33,16 +35,23 @@ class ReportCatalog:
     streams would keep and pair every sighting with every download. Here each side is reduced to a table first: the
     newest answer per page, the newest sighting of a report per page, and the newest download per url. A batch
     merges itself into those, and then joins them for the reports that it has touched from either side.
+
+    The tables are sliced by url, and a fourth, sliced by page, leads from a page to its reports. So a batch opens only
+    the slices of its own pages and reports, each of about ``rows_per_slice``, however large the catalogue is.
     """
 
-    def __init__(self, pages: DataFrame, folder: str):
+    def __init__(self, pages: DataFrame, folder: str, rows_per_slice: int = ROWS_PER_SLICE):
+        def sliced(name: str, schema: str, merge: Callable[[DataFrame], DataFrame], by: str = "url") -> ServingTable:
+            return ServingTable(spark, f"{folder}/{name}", schema, merge, slicing=Slicing(by, rows_per_slice))
+
         spark = self._spark = pages.sparkSession
         self._pages = pages
         self._folder = folder
         sighted = partial(keep_last, keys=[*_REPORT, "page_url"], order=FETCH_ORDER, first_listed=F.min("first_listed"))
-        self._answers = ServingTable(spark, f"{folder}/pages", ANSWER_STAMP, newest_answers)
-        self._sightings = ServingTable(spark, f"{folder}/sightings", _SIGHTING_SCHEMA, sighted)
-        self._downloads = ServingTable(spark, f"{folder}/downloads", f"{ANSWER_STAMP}, sha256 string", newest_answers)
+        self._answers = sliced("pages", ANSWER_STAMP, newest_answers)
+        self._sightings = sliced("sightings", _SIGHTING_SCHEMA, sighted)
+        self._downloads = sliced("downloads", f"{ANSWER_STAMP}, sha256 string", newest_answers)
+        self._on_pages = sliced("on_pages", "page_url string, url string", lambda rows: rows.distinct(), by="page_url")
         rewritten = partial(keep_last, keys=_REPORT, order=["batch_id"])
         self._entries = ServingTable(spark, f"{folder}/entries", _ENTRY_SCHEMA, rewritten)
 
@@ -62,19 +71,20 @@ class ReportCatalog:
             self._spark,
             lambda: self._answers.upsert(listings.select("url", *FETCH_ORDER), label),
             lambda: self._downloads.upsert(downloads.select("url", *FETCH_ORDER, "sha256"), label),
-            lambda: self._sightings.upsert(sightings, label),
+            lambda: self._on_pages.upsert(self._sightings.upsert(sightings, label).select("page_url", "url"), label),
         )
         entries = self._describe(self._touched_by(answered, downloaded))
         self._entries.upsert(entries.selectExpr("*", f"bigint({batch_id}) AS batch_id"), label, unique=True)
 
     def _touched_by(self, answered: DataFrame, downloaded: DataFrame) -> DataFrame:
         """The urls that were downloaded, or were ever on a page that has answered."""
-        on_those_pages = self._sightings.read(answered.selectExpr("url AS page_url"))
+        on_those_pages = self._on_pages.read(answered.selectExpr("url AS page_url"))
         return stash(on_those_pages.select("url").union(downloaded.select("url")).distinct())
 
     def _describe(self, urls: DataFrame) -> DataFrame:
-        sightings = self._sightings.read(urls)
-        newest = self._answers.read().selectExpr("url AS page_url", "response_id AS newest_id")
+        sightings = stash(self._sightings.read(urls))
+        answers = self._answers.read(sightings.selectExpr("page_url AS url").distinct())
+        newest = answers.selectExpr("url AS page_url", "response_id AS newest_id")
         downloads = self._downloads.read(urls).withColumnRenamed("fetched_at", "downloaded_at")
         return (
             sightings.join(splittable(newest), "page_url")

@@ -4,7 +4,9 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote, urlsplit
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -21,6 +23,11 @@ def jobs_of(spark: SparkSession) -> Iterator[list[int]]:
     started += context.statusTracker().getJobIdsForGroup(group)
 
 
+def rows_opened(rows: DataFrame) -> int:
+    """How many rows the Parquet files hold that a plan reads."""
+    return sum(pq.read_metadata(unquote(urlsplit(file).path)).num_rows for file in rows.inputFiles())
+
+
 def shuffled_scans(rows: DataFrame, pattern: str) -> list[bool]:
     """For each file scan whose line in the plan matches the pattern, whether there is a shuffle anywhere above it."""
     above, found = [], []

@@ -12,6 +12,7 @@ import pytest
 
 from sheetmart.marts import TOTAL
 from sheetmart.sinks.packages import FolderPackageTable
+from sheetmart.sinks.serving import ServingTable
 from sheetmart.streaming import sql
 from sheetmart.streaming.batches import stream_folder
 from sheetmart.streaming.catalog import ReportCatalog
@@ -20,6 +21,7 @@ from sheetmart.streaming.records import keep_revision_feed
 from sheetmart.streaming.refresh import Refresh
 from tests.support.builders import SITE, arrow_table, frame, link, listing, payload, staged, total_sheets, xlsx
 from tests.support.compare import assert_same_rows, run_sql, tuples
+from tests.support.watch import rows_opened
 
 
 class Inbox:
@@ -137,6 +139,28 @@ def test_the_catalogue_matches_either_order_and_follows_withdrawals(spark, listi
     }
 
 
+def test_a_batch_of_the_catalogue_opens_only_the_slices_it_touches(spark, listings, downloads, out_dir, monkeypatch):
+    def noting(table, among):
+        opened.append(rows_opened(rows := read(table, among)))
+        return rows
+
+    opened, read, hrefs = [], ServingTable.read, [f"/{number}" for number in range(1500)]
+    catalog = ReportCatalog(frame(spark, "listing_pages", [listing(1, None), listing(2, None)]), out_dir, 50)
+    listings.add(listed(1, *hrefs), listed(2, "/0", "/own", page=2))
+    downloads.add(*(payload(number, href, b"old", fetched_at=day(1)) for number, href in enumerate(hrefs)))
+    catalog.run(listings.stream(), downloads.stream())
+
+    listings.add(listed(3, page=2))
+    downloads.add(payload(5000, "/7", b"new", fetched_at=day(3)))
+    with monkeypatch.context() as patch:
+        patch.setattr(ServingTable, "read", noting)
+        catalog.run(listings.stream(), downloads.stream())
+    assert len(opened) == 4 and max(opened) < 200
+    assert catalog.read().count() == 1501
+    changed = catalog.read().where("withdrawn OR response_id = 5000")
+    assert tuples(changed, "url", "withdrawn") == [(f"{SITE}/7", False), (f"{SITE}/own", True)]
+
+
 def test_a_link_after_its_file_is_published_without_a_restart(spark, code_lists, listings, downloads, out_dir):
     table = FolderPackageTable(spark, TOTAL, f"{out_dir}/packages")
     pages = frame(spark, "listing_pages", [listing(1, link("total", "/1"))])
