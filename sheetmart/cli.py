@@ -13,13 +13,14 @@ from pyspark.sql import SparkSession
 
 from sheetmart import jobs
 from sheetmart.marts import MARTS, Mart
+from sheetmart.plans.sites.alerts import record_alerts
 from sheetmart.plans.sites.fetching import refreshed_pages
 from sheetmart.plans.sites.harvest import Sources
 from sheetmart.plans.sites.monthly import run_month
 from sheetmart.session import local_session
 from sheetmart.sinks.database import Database, SqlPackageTable
 from sheetmart.sinks.jdbc import JdbcPackageTable
-from sheetmart.sinks.packages import PackageTable, open_packages
+from sheetmart.sinks.packages import PackageTable, Run, open_packages
 from sheetmart.sources.downloads import download
 from sheetmart.sources.retries import Retries
 from sheetmart.sources.sites import LISTING, TIMEOUTS, LiveSites
@@ -61,6 +62,9 @@ def _run_month(arguments: argparse.Namespace) -> int:
     outcomes = run_month(sources, tables, arguments.load_time, arguments.out)
     for outcome in outcomes:
         print(outcome)
+    for mart in arguments.marts:
+        if alerts := record_alerts(spark, arguments.out, mart, Run.of("sites", arguments.load_time)):
+            print(f"Layout alerts of mart {mart}: {dict(alerts)}")
     return int(any(outcome.error for outcome in outcomes))
 
 

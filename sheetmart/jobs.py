@@ -34,6 +34,7 @@ from sheetmart.plans.archive.sheets import (
     unpivot_sectors,
     workbook_rates,
 )
+from sheetmart.plans.sites.alerts import layout_change_alerts
 from sheetmart.plans.sites.backfill import warehouse_backfill
 from sheetmart.plans.sites.change_feed import read_snapshots, total_change_feed
 from sheetmart.plans.sites.discovery import anchor_links, card_links, landing_page_targets, route_responses
@@ -101,6 +102,7 @@ __all__ = [
     "total_site_load",
     "site_load_rejects",
     "report_yield_log",
+    "layout_change_alerts",
     "total_change_feed",
     "agri_draft_export",
     "industry_draft_export",

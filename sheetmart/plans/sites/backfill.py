@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import replace
-from datetime import date, datetime, time
+from datetime import datetime, time
 from functools import partial, reduce
 from itertools import batched
 
@@ -15,7 +15,7 @@ from sheetmart.functions.literals import wall_clock
 from sheetmart.functions.web import content_digest, route
 from sheetmart.layouts.base import Layout
 from sheetmart.layouts.presets import layout_of
-from sheetmart.marts import MARTS
+from sheetmart.marts import MARTS, Mart
 from sheetmart.operators.precedence import keep_last
 from sheetmart.plans.sites.harvest import Findings, Harvest, Sources, count_visits, resolve
 from sheetmart.plans.sites.loads import load_harvest
@@ -58,15 +58,27 @@ class DownloadArchive:
         described = answers.select(*_DESCRIPTION, content_digest().alias("sha256"))
         self._index.write(described.join(targets, "response_id", "left"))
 
-    def months(self) -> list[date]:
-        """The first day of every month in which something was fetched, in order."""
-        return self._index.read().selectExpr("sort_array(collect_set(trunc(date(fetched_at), 'month')))").first()[0]
+    def runs(self, job: str) -> list[Run]:
+        """A run on the first day of every month in which something was fetched, in order."""
+        months = self._index.read().selectExpr("sort_array(collect_set(trunc(date(fetched_at), 'month')))").first()[0]
+        return [Run.of(job, datetime.combine(month, RUN_TIME)) for month in months]
 
-    def as_of(self, load_times: Sequence[datetime]) -> DataFrame:
-        """For each time as ``load_date``, every url's latest answer up to the end of that month, even a failure."""
-        seen = _in_each_run(self._index.read(), load_times).where("date(fetched_at) <= last_day(date(load_date))")
+    def as_of(self, runs: Sequence[Run]) -> DataFrame:
+        """For each run's ``load_date``, every url's latest answer up to the end of that month, even a failure."""
+        seen = _in_each_run(self._index.read(), runs).where("date(fetched_at) <= last_day(date(load_date))")
         return keep_last(seen, ["url", "load_date"], FETCH_ORDER)
 
+    def replay(
+        self, mart: Mart, pages: DataFrame, store: DecodedStore, runs: Sequence[Run]
+    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The visits and the resolved urls of each run, and the decoded rows of them all, as for a ``Harvest``."""
+        visits = _in_each_run(checkpoint(count_visits(report_links(pages, [mart]), mart)), runs)
+        held = self.as_of(runs)
+        answers = visits.select("url", "load_date").distinct().join(held, ["url", "load_date"], "left")
+        resolved = stash(resolve(mart, answers, held, "struct(sha256, response_id)", "load_date"))
+        decoded = store.rows_of(resolved.where("problem IS NULL").select("source_id.*"), self.payloads)
+        return visits, resolved.withColumn("source_id", F.col("source_id.sha256")), decoded
+
 
 def backfill(
     sources: Sources, archive: DownloadArchive, tables: Sequence[PackageTable], folder: str, months_per_pass: int = 12
@@ -78,12 +90,12 @@ def backfill(
     """
     spark = sources.pages.sparkSession
     archive.catch_up()
-    runs = [Run.of("backfill", datetime.combine(month, RUN_TIME)) for month in archive.months()]
+    runs = archive.runs("backfill")
     for table in tables:
         layout, own_folder = layout_of(table.mart), f"{folder}/{table.mart.name}"
         store = DecodedStore(spark, f"{own_folder}/decoded", layout.sheets)
         for pending in batched(_unfinished(runs, table), months_per_pass):
-            found = _findings(layout, sources, archive, store, [run.load_time for run in pending])
+            found = _findings(layout, sources, archive, store, pending)
             for run in pending:
                 with suppress(EmptyLoadError):
                     load_harvest(spark, partial(_of_run, found, run), table, run, own_folder)
@@ -111,23 +123,19 @@ def _unfinished(runs: Sequence[Run], table: PackageTable) -> Sequence[Run]:
 
 
 def _findings(
-    layout: Layout, sources: Sources, archive: DownloadArchive, store: DecodedStore, load_times: Sequence[datetime]
+    layout: Layout, sources: Sources, archive: DownloadArchive, store: DecodedStore, runs: Sequence[Run]
 ) -> list[DataFrame]:
     """Several runs' findings, stored. Reports compete per publisher, so the run is made part of ``publisher_id``."""
 
     def per_run(rows: DataFrame) -> DataFrame:
-        return _in_each_run(rows, load_times).withColumn("publisher_id", F.struct("load_date", "publisher_id"))
+        return rows.withColumn("publisher_id", F.struct("load_date", "publisher_id"))
 
     def stored(rows: Callable[[], DataFrame]) -> DataFrame:
         return stash(rows().sortWithinPartitions("publisher_id.load_date"))
 
-    visits = per_run(checkpoint(count_visits(report_links(sources.pages, [layout.mart]), layout.mart)))
-    held = archive.as_of(load_times)
-    answers = visits.select("url", "load_date").distinct().join(held, ["url", "load_date"], "left")
-    resolved = stash(resolve(layout.mart, answers, held, "struct(sha256, response_id)", "load_date"))
-    decoded = store.rows_of(resolved.where("problem IS NULL").select("source_id.*"), archive.payloads)
-    by_digest = resolved.withColumn("source_id", F.col("source_id.sha256"))
-    found = Harvest(layout, replace(sources, pages=per_run(sources.pages)), visits, by_digest, decoded).findings()
+    visits, resolved, decoded = archive.replay(layout.mart, sources.pages, store, runs)
+    pages = per_run(_in_each_run(sources.pages, runs))
+    found = Harvest(layout, replace(sources, pages=pages), per_run(visits), resolved, decoded).findings()
     return side_by_side(visits.sparkSession, *(partial(stored, rows) for rows in found))
 
 
@@ -139,5 +147,5 @@ def _of_run(found: Sequence[DataFrame], run: Run) -> Findings:
     return Findings(*(partial(own, rows) for rows in found))
 
 
-def _in_each_run(rows: DataFrame, load_times: Sequence[datetime]) -> DataFrame:
-    return rows.withColumn("load_date", F.explode(F.array(*map(wall_clock, load_times))))
+def _in_each_run(rows: DataFrame, runs: Sequence[Run]) -> DataFrame:
+    return rows.withColumn("load_date", F.explode(F.array(*(wall_clock(run.load_time) for run in runs))))

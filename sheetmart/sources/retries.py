@@ -10,14 +10,18 @@ from sheetmart.operators.skew import with_group_totals
 # The HTTP statuses of trouble that may pass: timeouts, too many requests, and a server that is failing or overloaded.
 TRANSIENT_STATUSES = (408, 425, 429, 500, 502, 503, 504)
 
+# An HTTP date such as "Sun, 06 Nov 1994 08:49:37 GMT", and the format of what follows its weekday.
+_HTTP_DATE = r"^\w{3}, (\d\d \w{3} \d{4} \d\d:\d\d:\d\d GMT)$"
+_HTTP_DATE_FORMAT = "dd MMM yyyy HH:mm:ss z"
+
 
 @dataclass(frozen=True)
 class Retries:
     """Up to ``attempts`` requests per url, in waves, with a back-off that all urls of a site share.
 
     A site rests for ``first_pause`` seconds after its last failure, and for up to twice as long as the share of
-    failures among its requests goes up to all. Each further wave doubles that. A site that asks for more seconds in a
-    ``Retry-After`` header gets them, but no pause exceeds ``longest_pause``.
+    failures among its requests goes up to all. Each further wave doubles that. A site that asks for more in a
+    ``Retry-After`` header, as seconds or as a date, gets it, but no pause exceeds ``longest_pause``.
     """
 
     attempts: int = 3
@@ -38,7 +42,7 @@ class Retries:
             n_asked=(F.sum, F.lit(1)),
             n_failed=(F.sum, F.col("failed").cast("int")),
             last_failure=(F.max, F.when(F.col("failed"), F.col("fetched_at"))),
-            demanded=(F.max, F.when(F.col("failed"), F.col("retry_after").try_cast("int"))),
+            demanded=(F.max, F.when(F.col("failed"), _demanded_seconds())),
         )
         pause = self.first_pause * F.expr("power(2, attempt - 1) * (1 + n_failed / n_asked)")
         return (
@@ -60,3 +64,10 @@ def is_transient() -> Column:
     """Whether asking again might help. It cannot where the address is malformed or unknown. Never null."""
     unanswered = F.expr("status IS NULL AND response_id IS NOT NULL AND NOT startswith(nvl(error, ''), 'ValueError')")
     return unanswered | F.coalesce(F.col("status").isin(*TRANSIENT_STATUSES), F.lit(False))
+
+
+def _demanded_seconds() -> Column:
+    """Null where the header is missing or malformed. Answers are stamped in UTC."""
+    moment = F.try_to_timestamp(F.regexp_extract("retry_after", _HTTP_DATE, 1), F.lit(_HTTP_DATE_FORMAT))
+    asked = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', fetched_at)")
+    return F.coalesce(F.col("retry_after").try_cast("bigint"), F.unix_seconds(moment) - asked)

@@ -11,6 +11,7 @@ from threading import Barrier
 import pytest
 
 from sheetmart import jobs
+from sheetmart.cli import main
 from sheetmart.concurrency import side_by_side
 from sheetmart.functions.web import WORKBOOK_TYPE
 from sheetmart.layouts.presets import AGRI_LAYOUT, INDUSTRY_LAYOUT, TOTAL_LAYOUT
@@ -27,6 +28,8 @@ from tests.support.compare import tuples
 from tests.support.watch import jobs_of
 
 BOOKS = {amount: xlsx({"Выдано": industry_sheet({amount // 10: amount})}) for amount in (10, 20, 21, 30)}
+WIDE = xlsx({"Выдано": industry_sheet({1: 5, 2: 5, 3: 5})})
+RENAMED = xlsx({"Выдано": {**industry_sheet({1: 5}), 4: [None, "Объём"]}})
 
 
 @pytest.fixture
@@ -169,6 +172,33 @@ def test_a_load_reports_its_amount_columns_and_a_restart_the_same_without_a_job(
     assert load(INDUSTRY_LAYOUT, sources, out_dir) == report
 
 
+def test_alerts_are_raised_once_in_the_month_of_the_change(spark, make_data, out_dir, decodings):
+    def alerts(*payloads):
+        found = jobs.layout_change_alerts(spark, industry_site(make_data, *payloads), out_dir)
+        shown = "month(load_date)", "right(url, 1)", "alert", "previous_columns", "amount_columns", "publisher_share"
+        return tuples(found.selectExpr(*shown))
+
+    march = [in_month(3, number, f"/{name}", WIDE) for number, name in enumerate("abc")]
+    april = [in_month(4, 4, "/a", BOOKS[10]), in_month(4, 5, "/b", None, status=404), in_month(4, 6, "/d", RENAMED)]
+    of_april = [(4, "a", "narrowed", 3, 1, 0.75), (4, "b", "lost", 3, None, 0.75), (4, "d", "empty", None, 0, 0.75)]
+    assert alerts(*march, *april) == of_april
+    july = [in_month(7, 7, "/a", WIDE), in_month(7, 8, "/c", RENAMED)]
+    assert alerts(*march, *april, *july) == [*of_april, (7, "c", "empty", 3, 0, 1 / 3)]
+    assert Counter(decodings) == Counter([WIDE, BOOKS[10], RENAMED])
+
+
+def test_the_monthly_command_stores_and_reports_alerts(spark, make_data, out_dir, capsys):
+    def report(month, *payloads):
+        data = industry_site(make_data, *payloads)
+        main(["monthly", "--data", data, "--out", out_dir, "--marts", "industry", "--load-time", f"2025-0{month}-01"])
+        return capsys.readouterr().out.splitlines()[1:]
+
+    assert report(7, payload(1, "/a", WIDE), payload(2, "/b", WIDE)) == []
+    assert report(8, payload(3, "/a", RENAMED)) == ["Layout alerts of mart industry: {'lost': 1, 'empty': 1}"]
+    stored = StoredTable(spark, f"{out_dir}/industry/layout_alerts").read()
+    assert tuples(stored, "url", "alert", "publisher_share") == [(f"{SITE}/a", "empty", 1), (f"{SITE}/b", "lost", 1)]
+
+
 def test_a_report_that_answers_on_the_second_attempt_loads_and_both_are_stored(spark, make_data, tmp_path, out_dir):
     script = {f"{SITE}/a": [503, 200], f"{SITE}/gone": [404, 200], f"{SITE}/down": [None, 502]}
     data = make_data(listing_pages=[listing(1, "".join(link("total", url.removeprefix(SITE)) for url in script))])
@@ -209,6 +239,21 @@ def test_pauses_double_or_follow_the_site_up_to_their_limit(spark):
     assert pauses("5") == [(2, 5), (3, 5), (4, 8), (5, 10)] and pauses("3600")[0] == (2, 10)
 
 
+def test_a_site_may_name_the_moment_to_come_back(spark):
+    headers = {
+        "Tue, 01 Jul 2025 01:00:42 GMT": 42,
+        "Wed, 02 Jul 2025 01:00:00 GMT": 60,
+        "Mon, 30 Jun 2025 01:00:42 GMT": 2,
+        "Tue, 31 Sep 2025 01:00:42 GMT": 2,
+        "Tue, 01 Abc 2025 25:00:42 GMT": 2,
+    }
+    failures = spark.createDataFrame(zip(headers, headers), "url string, site_root string").selectExpr(
+        "*", "url AS retry_after", "1 AS attempt", "1 AS response_id", "503 AS status", "'' AS error"
+    )
+    answers = failures.selectExpr("*", "TIMESTAMP_NTZ '2025-07-01 01:00:00' AS fetched_at")
+    assert dict(tuples(Retries(first_pause=1).next_requests(answers), "url", "pause")) == headers
+
+
 def test_malformed_addresses_are_not_retried(spark, out_dir):
     malformed = spark.sql("SELECT explode(array('ftp://site.example', NULL)) AS url")
     assert tuples(download(malformed, LiveSites(retries=Retries()), out_dir), "attempt") == [(1,), (1,)]

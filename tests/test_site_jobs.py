@@ -353,3 +353,31 @@ def test_a_backfill_equals_the_loads_of_each_past_month(result_of, data_dir):
                 expected += [{**stamp, **figure} for figure in figures]
     assert len({row["package_id"] for row in expected}) > 1
     assert_same_rows(result_of(jobs.warehouse_backfill), expected)
+
+
+def test_layout_change_alerts_equal_a_month_by_month_comparison(spark, data_dir):
+    def logged(mart, month):
+        seen = [row for row in payloads if (row["fetched_at"].year, row["fetched_at"].month) <= month]
+        books = plain.followed(plain.links(data_dir, mart), plain.latest_answers(seen))
+        counts = ((link, plain.amount_columns(mart, sheets, plain.codes(data_dir, mart))) for link, sheets in books)
+        return {(link["publisher_id"], link["url"]): columns for link, columns in counts if columns is not None}
+
+    payloads, expected = plain.table(data_dir, "payloads"), []
+    months = sorted({(row["fetched_at"].year, row["fetched_at"].month) for row in payloads})
+    for mart in MARTS:
+        logs = [logged(mart.name, month) for month in months]
+        for month, before, now in zip(months, [{}, *logs], logs):
+            alerts = {key: "narrowed" for key in now if now[key] < before.get(key, 0)}
+            alerts |= {key: "empty" for key in now if now[key] == 0 != before.get(key)}
+            alerts |= {key: "lost" for key in before if key not in now}
+            raised, held = (Counter(publisher for publisher, _ in keys) for keys in (alerts, before | now))
+            expected += [
+                {
+                    "mart": mart.name, "publisher_id": publisher, "load_date": datetime(*month, 1, 1), "url": url,
+                    "alert": alert, "previous_columns": before.get((publisher, url)),
+                    "amount_columns": now.get((publisher, url)), "publisher_share": raised[publisher] / held[publisher],
+                }
+                for (publisher, url), alert in alerts.items()
+            ]
+    assert expected
+    assert_same_rows(jobs.layout_change_alerts(spark, data_dir).drop("sha256", "previous_sha256"), expected)
