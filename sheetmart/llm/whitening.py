@@ -165,24 +165,28 @@ def _block_products(vectors: np.ndarray) -> np.ndarray:
     lows = vectors.min(axis=0)
     shifted = np.zeros((width + 1, n_rows + -n_rows % _WORD_BITS), np.uint64)
     shifted[:-1, :n_rows], shifted[-1, :n_rows] = (vectors - lows).view(np.uint64).T, 1
-    planes = bit_planes(shifted).view(np.uint64)
+    planes = bit_planes(shifted).view(np.uint64).transpose(0, 2, 1).copy()
 
-    kind = np.int64 if n_rows << 2 * len(planes) < 2**63 else object
+    reach = max(map(abs, lows.tolist()), default=0) + (1 << len(planes))
+    kind = np.int64 if n_rows * reach**2 < 2**63 else object
     products = np.zeros((width + 1, width + 1), kind)
     for first, second in combinations_with_replacement(range(len(planes)), 2):
         weighted = _common_bits(planes[first], planes[second]).astype(kind) << (first + second)
         products += weighted if first == second else weighted + weighted.T
 
-    products, lows = products.astype(object), np.append(lows, 0).astype(object)
+    lows = np.append(lows, 0).astype(kind)
     mixed = np.outer(lows, products[-1])
-    return products + mixed + mixed.T + n_rows * np.outer(lows, lows)
+    return (products + mixed + mixed.T + n_rows * np.outer(lows, lows)).astype(object)
 
 
 def _common_bits(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each dimension of one plane and each of another, the number of rows whose bit is set in both."""
-    step = max(_WORDS_AT_A_TIME // second.size, 1)
-    pieces = (first[start:start + step, None] & second for start in range(0, len(first), step))
-    return np.concatenate([np.bitwise_count(piece).sum(axis=2, dtype=np.uint32) for piece in pieces])
+    """For each dimension of one plane and each of another, the number of rows whose bit is set in both.
+
+    Planes are ``[word, dimension]``. A block of wide vectors has few words, too few for NumPy's innermost loop.
+    """
+    step, counter = max(_WORDS_AT_A_TIME // second.size, 1), np.min_scalar_type(_WORD_BITS * len(first))
+    pieces = (first[:, start:start + step, None] & second[:, None] for start in range(0, first.shape[1], step))
+    return np.concatenate([np.bitwise_count(piece).sum(axis=0, dtype=counter) for piece in pieces])
 
 
 def _identity_error(distinct: DataFrame, model: Whitening) -> float:

@@ -2,6 +2,7 @@ import math
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +36,15 @@ def test_cross_products_are_exact_for_any_integers(spark, reach, n_rows):
     assert cross_products(rows, 5).tolist() == (extended.T @ extended).tolist()
 
 
+@pytest.mark.parametrize("width, n_rows, offset", [(400, 200, 0), (2, 256, 2**27), (2, 700, -(2**27))])
+def test_cross_products_of_wide_vectors_and_of_full_planes_near_the_limit_of_a_long(spark, width, n_rows, offset):
+    vectors = np.random.default_rng(width).integers(0, 8, (n_rows, width)) + offset
+    vectors[0, 0], vectors[1:, 0] = offset, offset + 7
+    rows = spark.createDataFrame(pa.table({"x": vectors.tolist()})).coalesce(1)
+    extended = np.column_stack([vectors, np.ones(n_rows, np.int64)]).astype(object if offset else np.int64)
+    assert cross_products(rows, width).tolist() == (extended.T @ extended).tolist()
+
+
 def test_the_job_equals_a_plain_decomposition(spark, data_dir):
     usable = {
         row["vec_id"]: tuple(math.floor(256 * entry) for entry in row["embedding"])
