@@ -67,15 +67,15 @@ def mine_hard_negatives(
     packed = stash(keep_first(_pack(rows, tiling.width), ["id"], ["label", "low", "planes", "is_anchor"]))
     anchors = packed.where("is_anchor")
 
-    found = tiling.search(anchors, packed, partial(_best_positives, k=n_positives), _POSITIVE)
+    found = tiling.search(anchors, packed, _best_positives, n_positives, _POSITIVE)
     positives = (
         _ranked(found, ["anchor_id"], "positive", n_positives)
         .groupBy(F.col("anchor_id").alias("id"))
         .agg(F.collect_list(F.struct("positive_id", "positive_score")).alias("positives"))
         .select("id", "positives.positive_id", "positives.positive_score")
     )
-    choose = partial(_best_negatives, k=n_negatives, band_percent=band_percent)
-    found = tiling.search(anchors.join(by_shuffle(positives), "id"), packed, choose, _NEGATIVE)
+    choose = partial(_best_negatives, band_percent=band_percent)
+    found = tiling.search(anchors.join(by_shuffle(positives), "id"), packed, choose, n_negatives, _NEGATIVE)
     return _ranked(found, ["anchor_id", "positive_id"], "negative", n_negatives).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"
     )
@@ -124,13 +124,17 @@ def inner_products(anchors: PackedVectors, candidates: PackedVectors, kind: type
 
 
 class _Tile:
-    """The ``rows`` of one block and one shard. ``anchors`` and ``candidates`` number them in the order of labels."""
+    """The ``rows`` of one block and one shard. ``anchors`` and ``candidates`` number them in the order of labels.
 
-    def __init__(self, rows: pa.RecordBatch, width: int, kind: type):
+    Copies of a vector under one label tie in every score. Only their ``k + 1`` smallest ids can be among an anchor's
+    first ``k`` other rows, so the rest need no score, and a crowd of copies costs less than as many different vectors.
+    """
+
+    def __init__(self, rows: pa.RecordBatch, width: int, kind: type, k: int):
         self.rows, self._kind = rows, kind
         self.ids, self.labels = rows["id"].to_numpy(), pc.dictionary_encode(rows["label"]).indices.to_numpy()
         by_label, asks = np.argsort(self.labels, kind="stable"), rows["is_anchor"].to_numpy(zero_copy_only=False)
-        self.anchors, self.candidates = by_label[asks[by_label]], by_label[~asks[by_label]]
+        self.anchors, self.candidates = by_label[asks[by_label]], self._first_copies(np.flatnonzero(~asks), k + 1)
         data, bounds = from_binary(rows["planes"])
         planes = padded(np.frombuffer(data, np.uint8), bounds, np.diff(bounds).max())
         by_plane = planes.reshape(len(rows), -1, width // _GROUP_SIZE).transpose(1, 2, 0)
@@ -143,6 +147,13 @@ class _Tile:
     def scores(self, anchors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         return inner_products(self._vectors[anchors], self._vectors[candidates], self._kind)
 
+    def _first_copies(self, rows: np.ndarray, n_copies: int) -> np.ndarray:
+        planes = pc.dictionary_encode(self.rows["planes"]).indices.to_numpy()
+        traits = np.stack([planes, self.rows["low"].to_numpy(), self.labels])
+        rows = rows[np.lexsort((self.ids[rows], *traits[:, rows]))]
+        surplus = (traits[:, rows[n_copies:]] == traits[:, rows[:-n_copies]]).all(axis=0)
+        return np.delete(rows, n_copies + np.flatnonzero(surplus))
+
 
 @dataclass(frozen=True)
 class _Tiling:
@@ -163,9 +174,9 @@ class _Tiling:
         return cls(n_blocks, n_shards, width + -width % _GROUP_SIZE, np.int32 if reach < 2**31 else np.int64)
 
     def search(
-        self, anchors: DataFrame, candidates: DataFrame, choose: Callable[[_Tile, np.ndarray], list], schema: str
+        self, anchors: DataFrame, candidates: DataFrame, choose: Callable[..., list], k: int, schema: str
     ) -> DataFrame:
-        """Let every anchor meet every candidate in one tile, and return what ``choose`` finds for batches of them."""
+        """Let every anchor meet every candidate in one tile, and return the first ``k`` that ``choose`` finds there."""
         width, kind, names = self.width, self.kind, StructType.fromDDL(schema).names
 
         def dealt(rows: DataFrame, asks: bool, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
@@ -173,9 +184,9 @@ class _Tiling:
             return rows.withColumn("is_anchor", F.lit(asks)).selectExpr("*", *numbers)
 
         def work(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for tile in (_Tile(rows, width, kind) for rows in groups):
+            for tile in (_Tile(rows, width, kind, k) for rows in groups):
                 for batch in tile.anchor_batches():
-                    yield pa.record_batch([column.astype(np.int64) for column in choose(tile, batch)], names=names)
+                    yield pa.record_batch([column.astype(np.int64) for column in choose(tile, batch, k)], names=names)
 
         both = dealt(anchors, True, "block", self.n_blocks, "shard", self.n_shards).unionByName(
             dealt(candidates, False, "shard", self.n_shards, "block", self.n_blocks), allowMissingColumns=True

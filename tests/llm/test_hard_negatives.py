@@ -61,6 +61,14 @@ def test_ties_copies_and_odd_rows(spark):
     assert tuples(found) == brute_force(rows, lambda _: True, **options)
 
 
+def test_a_crowd_of_copies_in_one_tile_changes_no_result(spark):
+    # Both vectors have the same bit planes, and differ only in their least entry.
+    crowd = [(vec_id, [0.5 + vec_id % 2 / 16, 1 + vec_id % 2 / 16], "aab"[vec_id % 3]) for vec_id in range(1000, 1300)]
+    rows = random_rows(200, 2, "abc") + crowd[::-1]
+    found = mine_hard_negatives(frame(spark, rows, SCHEMA), F.lit(True), 2, 4, tile=(30, 1000))
+    assert tuples(found) == brute_force(rows, lambda _: True, 2, 4)
+
+
 def test_both_ends_of_the_band_count_and_a_negative_score_has_no_band(spark):
     scores = {0: (1, "a"), 1: (100, "a"), 2: (-100, "a"), 3: (101, "b"), 4: (100, "b"), 5: (80, "b"), 6: (79, "b")}
     rows = [(vec_id, [score / 256], label) for vec_id, (score, label) in {**scores, 7: (-90, "b")}.items()]
