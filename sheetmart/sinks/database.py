@@ -5,13 +5,15 @@ Spark may run a task twice, so every write here is one that can be repeated with
 
 import dataclasses
 import importlib
+import math
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
-from itertools import repeat
+from itertools import batched, repeat
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +24,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType, Tim
 from sheetmart.marts import Mart
 from sheetmart.sinks.claims import SqlClaims
 from sheetmart.sinks.packages import Run
+from sheetmart.sinks.portions import in_repeatable_ranges, scratch_file
 from sheetmart.sources.folders import open_folder
 from sheetmart.workspace import Place, checkpoint
 
@@ -30,6 +33,13 @@ _MARKERS = {"qmark": "?", "numeric": ":{}", "named": ":{}", "format": "%s", "pyf
 _SQL_TYPES = {"string": "text", "double": "double precision", "timestamp_ntz": "timestamp"}
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*")
 
+# The markers by which the first run of a take-over notes how the rows are shared out.
+_BY_HASH, _BY_RANGE = -1, -2
+
+# The rows that a task has attached to its SQLite connection, and how many batches it holds to report refused ones.
+_PORTION = "portion.offered"
+_HELD_BATCHES = 25
+
 
 def checked_table_name(name: str) -> str:
     """The name, if it is safe to put into a statement as it is."""
@@ -40,12 +50,17 @@ def checked_table_name(name: str) -> str:
 
 @dataclasses.dataclass(frozen=True)
 class Database:
-    """Connection settings: the client's module, what its ``connect`` takes, and how hard to press on it."""
+    """Connection settings: the client's module, what its ``connect`` takes, and how hard to press on it.
+
+    SQLite queues its writers itself, so it is written by more tasks than ``connections`` where those would otherwise
+    get over ``rows_per_share`` each.
+    """
 
     client: str
     options: Mapping[str, Any] = dataclasses.field(repr=False)
     connections: int = 8
     batch_size: int = 5000
+    rows_per_share: int = 500_000
 
     @classmethod
     def sqlite(cls, folder: str) -> "Database":
@@ -56,6 +71,10 @@ class Database:
         file_system.create_dir(path)
         return cls("sqlite3", {"database": f"{path}/warehouse.db", "timeout": 3600}, connections=4)
 
+    @property
+    def is_sqlite(self) -> bool:
+        return self.client == "sqlite3"
+
     @property
     def refusals(self) -> tuple[type[Exception], ...]:
         """The errors that blame the rows. Any other, such as a lost connection, fails the task instead."""
@@ -71,6 +90,10 @@ class Database:
     def connect(self) -> closing:
         return closing(importlib.import_module(self.client).connect(**self.options))
 
+    def count_shares(self, rows: DataFrame) -> int:
+        """How many tasks should write the rows."""
+        return max(self.connections, math.ceil(rows.count() / self.rows_per_share) if self.is_sqlite else 0)
+
     def execute(self, *statements: str) -> None:
         """Run the statements as one transaction."""
         with self.connect() as connection, _transaction(connection) as cursor:
@@ -91,9 +114,12 @@ class Database:
 
 
 class SqlTable:
-    """An existing table. Dates and times travel as ISO text, which every database converts."""
+    """An existing table. Dates and times travel as ISO text, which every database converts.
 
-    def __init__(self, spark: SparkSession, database: Database, name: str, schema: str):
+    ``order`` names the columns of its index; SQLite is sent the rows in that order.
+    """
+
+    def __init__(self, spark: SparkSession, database: Database, name: str, schema: str, order: Sequence[str] = ()):
         self.spark = spark
         self.database = database
         self.name = checked_table_name(name)
@@ -102,6 +128,7 @@ class SqlTable:
             StructField(field.name, StringType()) if isinstance(field.dataType, (DateType, TimestampNTZType)) else field
             for field in self._schema
         ])
+        self._order = list(order) or self._schema.names
         self._columns = ", ".join(self._schema.names)
         self._markers = ", ".join("?" for _ in self._schema.names)
 
@@ -115,29 +142,38 @@ class SqlTable:
         Rows are shared out by their values, so alike in every run, and the first run notes into how many shares. Runs
         that overlap therefore fill the table once between them.
         """
-        database, landed = self.database, f"{self.name}_landed_shares"
+        database, names, landed = self.database, self._schema.names, f"{self.name}_landed_shares"
         is_empty = f"NOT EXISTS (SELECT 1 FROM {self.name})"
         database.attempt(f"CREATE TABLE IF NOT EXISTS {landed} (share_id int PRIMARY KEY, n_shares int)")
         database.attempt(f"DELETE FROM {landed} WHERE share_id >= 0 AND {is_empty}")
-        database.attempt(f"INSERT INTO {landed} SELECT -1, {database.connections:d} WHERE {is_empty}")
-        n_shares, n_landed = database.fetch_one(f"SELECT MAX(n_shares), COUNT(*) - 1 FROM {landed}")
+        plan = f"{_BY_RANGE if database.is_sqlite else _BY_HASH}, {database.count_shares(rows):d}"
+        database.attempt(f"INSERT INTO {landed} SELECT {plan} WHERE {is_empty} AND NOT EXISTS (SELECT 1 FROM {landed})")
+        way, n_shares, n_landed = database.fetch_one(f"SELECT MIN(share_id), MAX(n_shares), COUNT(*) - 1 FROM {landed}")
         mark = database.bind(f"INSERT INTO {landed} (share_id, n_shares) VALUES (?, ?)")
         insert = database.bind(f"INSERT INTO {self.name} ({self._columns}) VALUES ({self._markers})")
+        copy = f"INSERT INTO {self.name} ({self._columns}) SELECT * FROM {_PORTION}"
 
         def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            with database.connect() as connection, _transaction(connection) as cursor:
+            opened = _with_portion(database, names, batches) if database.is_sqlite else database.connect()
+            with opened as connection, _transaction(connection) as cursor:
                 try:
                     cursor.execute(mark, (TaskContext.get().partitionId(), n_shares))
                 except database.refusals:
                     connection.rollback()
                 else:
-                    for batch in _rebatched(batches, database.batch_size):
-                        cursor.executemany(insert, list(zip(*_python_columns(batch))))
+                    if database.is_sqlite:
+                        cursor.execute(copy)
+                    else:
+                        for batch in _rebatched(batches, database.batch_size):
+                            cursor.executemany(insert, list(zip(*_python_columns(batch))))
             yield from (batch.slice(0, 0) for batch in batches)
 
         if n_shares and n_landed < n_shares:
-            share = F.pmod(F.hash(*self._schema.names), F.lit(n_shares))
-            shares = rows.select(*_cast_to(self._wire_schema)).repartitionById(n_shares, share)
+            sent = rows.select(*_cast_to(self._wire_schema))
+            if way == _BY_RANGE:
+                shares = in_repeatable_ranges(sent, self._order, n_shares)
+            else:
+                shares = sent.repartitionById(n_shares, F.pmod(F.hash(*names), F.lit(n_shares)))
             shares.mapInArrow(land, self._wire_schema).collect()
 
     def append_all(self, rows: DataFrame, unless: str = "1 = 0") -> None:
@@ -172,9 +208,10 @@ class SqlTable:
     def append_acceptable(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Append the rows that the table accepts, and return the others with its complaint as ``reason``.
 
-        A refused batch is undone and its rows are tried singly. Rows whose ``key`` is already stored are
-        passed over, so the table should have an index on it.
+        A refused batch is undone and its rows are tried singly; SQLite first takes in bulk all that it can. Rows whose
+        ``key`` is already stored are passed over, so the table should have an index on it.
         """
+        table = self.name
         database, key_positions = self.database, [self._schema.names.index(name) for name in key]
         stored = f"SELECT 1 FROM {self.name} WHERE " + " AND ".join(f"{name} = ?" for name in key)
         insert = database.bind(
@@ -182,6 +219,8 @@ class SqlTable:
         )
 
         def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if database.is_sqlite:
+                batches = _copy_acceptable(database, table, key, batches)
             with database.connect() as connection:
                 for batch in _rebatched(batches, database.batch_size):
                     columns = _python_columns(batch)
@@ -191,7 +230,7 @@ class SqlTable:
 
         refused_schema = StructType(list(self._wire_schema)).add("reason", "string")
         # One task gets all rows of a key, and sorted rows touch few pages of the table's index.
-        shares = rows.repartition(database.connections, *key).sortWithinPartitions(*key)
+        shares = rows.repartitionByRange(database.count_shares(rows), *key).sortWithinPartitions(*key)
         refused = checkpoint(shares.select(*_cast_to(self._wire_schema)).mapInArrow(load, refused_schema))
         return refused.select(*_cast_to(self._schema), "reason")
 
@@ -225,7 +264,7 @@ class SqlPackageTable:
 
     def __init__(self, spark: SparkSession, mart: Mart, database: Database, name: str, taken_over: int | None = None):
         self.mart = mart
-        self.rows = SqlTable(spark, database, name, mart.schema)
+        self.rows = SqlTable(spark, database, name, mart.schema, order=["package_id", *mart.key])
         self.taken_over = taken_over
         self._database = database
         self._name = name
@@ -268,6 +307,41 @@ class SqlPackageTable:
         return self._database.fetch_one(f"SELECT COUNT(*) FROM {self._name} WHERE package_id = ?", package_id)[0]
 
 
+@contextmanager
+def _with_portion(database: Database, columns: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    """A SQLite connection that sees the rows as ``_PORTION``. It is opened only once all of them are ready."""
+    rows = (row for batch in batches for row in zip(*_python_columns(batch)))
+    with scratch_file(columns, rows) as path, database.connect() as connection:
+        connection.execute("ATTACH DATABASE ? AS portion", (path,))
+        yield connection
+
+
+def _copy_acceptable(
+    database: Database, table: str, key: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Give a SQLite table what it takes without complaint, and yield the rows whose key it still lacks."""
+    same_key = " AND ".join(f"other.{name} = sent.{name}" for name in key)
+    lacking = f"FROM {_PORTION} sent WHERE NOT EXISTS (SELECT 1 FROM {table} other WHERE {same_key})"
+    in_bulk = " AND ".join([
+        *(f"sent.{name} IS NOT NULL" for name in key),
+        f"NOT EXISTS (SELECT 1 FROM {_PORTION} other WHERE other._rowid_ = sent._rowid_ - 1 AND {same_key})",
+    ])
+    # OR IGNORE would also silence the refusals of a trigger's own statements.
+    triggers = "SELECT COUNT(*) FROM sqlite_master WHERE type = 'trigger' AND tbl_name = ? COLLATE NOCASE"
+    if database.fetch_one(triggers, table.rpartition(".")[2])[0]:
+        yield from batches
+        return
+    for held in batched(_rebatched(batches, database.batch_size), _HELD_BATCHES):
+        names = held[0].schema.names
+        with _with_portion(database, names, held) as connection:
+            # A broken foreign key is not ignored. It leaves all of these rows to the caller.
+            with suppress(*database.refusals), _transaction(connection) as cursor:
+                cursor.execute(f"INSERT OR IGNORE INTO {table} ({', '.join(names)}) SELECT * {lacking} AND {in_bulk}")
+            left = [position for position, in connection.execute(f"SELECT sent._rowid_ - 1 {lacking} ORDER BY 1")]
+        if left:
+            yield from pa.Table.from_batches(held).take(left).to_batches()
+
+
 def _insert_with_fallback(
     connection: Any, insert: str, rows: list[tuple], refusals: tuple[type[Exception], ...]
 ) -> dict[int, str]:
@@ -312,8 +386,18 @@ def _rebatched(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
 
 
 def _python_columns(batch: pa.RecordBatch) -> list[list]:
+    return list(map(_python_values, batch.columns))
+
+
+def _python_values(column: pa.Array) -> list:
+    # Equal texts share one object, so that each is decoded, and encoded again by the client, only once.
+    if pa.types.is_string(column.type):
+        texts = column.dictionary_encode(null_encoding="encode")
+        return texts.dictionary.to_numpy(zero_copy_only=False)[texts.indices.to_numpy()].tolist()
     # The way through NumPy is much faster, but would turn a null number into NaN.
-    return [
-        column.to_pylist() if column.null_count else column.to_numpy(zero_copy_only=False).tolist()
-        for column in batch.columns
-    ]
+    present = column.drop_null().to_numpy(zero_copy_only=False)
+    if not column.null_count:
+        return present.tolist()
+    values = np.full(len(column), None, object)
+    values[column.is_valid().to_numpy(zero_copy_only=False)] = present
+    return values.tolist()
