@@ -1,5 +1,6 @@
 """The packages themselves: what they hold, how they differ, and whether their sums add up."""
 
+import math
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
@@ -12,6 +13,7 @@ from sheetmart.functions.literals import lookup, wall_clock
 from sheetmart.functions.periods import MONTHS_IN_YEAR, year_end
 from sheetmart.marts import MARTS, TOTAL_TYPE, Mart
 from sheetmart.operators.changes import any_differs
+from sheetmart.operators.skew import by_shuffle
 from sheetmart.plans.warehouse.figures import FIGURE, PACKAGE, PUBLISHER, read_figures, read_packages
 from sheetmart.sinks.exports import export_csv
 from sheetmart.workspace import output_folder
@@ -108,13 +110,23 @@ def figures_as_of(figures: DataFrame, moments: Sequence[datetime]) -> DataFrame:
     return figures.join(visible, list(PACKAGE)).groupBy("as_of", *FIGURE).agg(*values)
 
 
-def audit_sums(figures: DataFrame, tolerance: float = 0.0005) -> DataFrame:
-    """Each yearly row against its months, and each monthly total against its components, within one package."""
+def audit_sums(figures: DataFrame, tolerance: float = 0.0005, rows_per_task: int = 500_000) -> DataFrame:
+    """Each yearly row against its months, and each monthly total against its components, within one package.
+
+    Packages compress so well that one file split can hold tens of millions of figures. So they are counted, and
+    shared out in about ``rows_per_task`` before anything is grouped: more data means more tasks, not larger ones.
+    """
     figures = figures.select(*PACKAGE, "period", "type", "period_type", "amount")
+    tasks, cores = math.ceil(figures.count() / rows_per_task), figures.sparkSession.sparkContext.defaultParallelism
+
+    def shared_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.repartition(max(tasks, cores), *keys) if tasks > 1 else rows
+
     component_types = lookup(F.col("mart"), {mart.name: list(mart.components) for mart in MARTS if mart.components})
     check = [*PACKAGE, "check_name", "span", "type"]
     sums = (
         figures.where("period_type = 'month'")
+        .transform(shared_out, PACKAGE)
         .distinct()
         .withColumns({"year_end": year_end("period"), "is_component": F.array_contains(component_types, F.col("type"))})
         .selectExpr(
@@ -126,21 +138,23 @@ def audit_sums(figures: DataFrame, tolerance: float = 0.0005) -> DataFrame:
         .where("check_name = 'year' OR is_component")
         .groupBy(*check)
         .agg(F.sum("amount").alias("computed"), F.count("*").cast("int").alias("components"))
+        .transform(shared_out, check)
     )
     is_year = F.col("period_type") == "year"
     stated = (
         figures.where(is_year | ((F.col("type") == TOTAL_TYPE) & component_types.isNotNull()))
-        .distinct()
         .withColumns({
             "stored": F.col("amount"),
             "check_name": F.when(is_year, "year").otherwise("total"),
             "span": F.when(is_year, year_end("period")).otherwise(F.col("period")),
             "expected": F.when(is_year, MONTHS_IN_YEAR).otherwise(F.array_size(component_types)),
         })
+        .transform(shared_out, check)
+        .distinct()
     )
     incomplete, mismatch = F.expr("components < expected"), F.expr("abs(stored - computed)") > tolerance
     return (
-        stated.join(sums, check, "left")
+        stated.join(by_shuffle(sums), check, "left")
         .fillna(0, ["computed", "components"])
         .withColumn("problem", F.when(incomplete, "incomplete").when(mismatch, "mismatch"))
         .where("problem IS NOT NULL")
