@@ -15,13 +15,11 @@ from pyspark.sql.types import StructType
 
 from sheetmart.llm.arrays import bounds_of
 from sheetmart.llm.frames import named, text_or_empty, without
+from sheetmart.session import BATCH_BYTES, BATCH_BYTES_SETTING
 
 # Text is worked on in chunks of about this size, which keeps the arrays made from it in the processor's cache.
 CHUNK_BYTES = 1 << 20
 
-BATCH_BYTES = 4 << 20
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 _MAX_TASKS = 1 << 17
 
 type BatchWork = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
