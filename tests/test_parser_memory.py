@@ -1,6 +1,12 @@
 """What Python workers hold while they parse. All documents here are made up for the tests."""
 
+import re
+
+from sheetmart.marts import TOTAL
 from sheetmart.sources.parsing import parse_each
+from sheetmart.streaming.listings import answered_links
+from tests.support.builders import SITE, frame, link, listing, payload
+from tests.support.compare import tuples
 
 
 def test_documents_reach_the_parser_a_few_megabytes_at_a_time(spark, monkeypatch):
@@ -18,3 +24,16 @@ def test_documents_reach_the_parser_a_few_megabytes_at_a_time(spark, monkeypatch
     monkeypatch.setattr(type(documents), "mapInArrow", map_small_batches)
     parsed = parse_each(documents, "text", lambda text: [(len(text),)], "length int")
     assert parsed.collect() == [(number, 100_000) for number in range(200)]
+
+
+def test_answered_pages_are_decoded_and_parsed_by_one_worker(spark, capsys):
+    html = link("total", "/report")
+    answers = frame(spark, "listing_responses", [
+        payload(1, "/list/1", html.encode("koi8-r"), content_type="text/html; charset=koi8-r"),
+        payload(2, "/list/1", html.encode("windows-1251"), content_type=None),
+        payload(3, "/list/1", None),
+    ])
+    links = answered_links(answers, frame(spark, "listing_pages", [listing(1, None)]), [TOTAL])
+    links.explain()
+    assert re.findall(r"\w*(?:Python|InArrow)\w*", capsys.readouterr().out) == ["MapInArrow"]
+    assert tuples(links, "response_id", "url") == [(1, f"{SITE}/report"), (2, f"{SITE}/report")]
