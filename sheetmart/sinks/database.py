@@ -15,6 +15,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,12 +170,12 @@ class SqlTable:
             yield from (batch.slice(0, 0) for batch in batches)
 
         if n_shares and n_landed < n_shares:
-            sent = rows.select(*_cast_to(self._wire_schema))
+            sent = rows.select(*_cast_to(self._schema))
             if way == _BY_RANGE:
                 shares = in_repeatable_ranges(sent, self._order, n_shares)
             else:
-                shares = sent.repartitionById(n_shares, F.pmod(F.hash(*names), F.lit(n_shares)))
-            shares.mapInArrow(land, self._wire_schema).collect()
+                shares = sent.repartitionById(n_shares, F.pmod(F.hash(*_cast_to(self._wire_schema)), F.lit(n_shares)))
+            shares.mapInArrow(land, self._schema).collect()
 
     def append_all(self, rows: DataFrame, unless: str = "1 = 0") -> None:
         """Append every row, or none if the table refuses one or by then has a row that meets the condition.
@@ -183,21 +184,27 @@ class SqlTable:
         accepted, which leaves out whatever a lost or duplicate task wrote.
         """
         database, staging = self.database, f"{self.name}_{uuid.uuid4().hex[:12]}"
+        names = self._schema.names
         insert = database.bind(f"INSERT INTO {staging} ({self._columns}, attempt) VALUES ({self._markers}, ?)")
 
         def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             attempt = TaskContext.get().taskAttemptId()
-            with database.connect() as connection:
-                for batch in _rebatched(batches, database.batch_size):
-                    values = list(zip(*_python_columns(batch), repeat(attempt)))
-                    with _transaction(connection) as cursor:
-                        cursor.executemany(insert, values)
+            if database.is_sqlite:
+                with _with_portion(database, names, batches) as connection, _transaction(connection) as cursor:
+                    cursor.execute(f"INSERT INTO {staging} SELECT *, ? FROM {_PORTION}", (attempt,))
+            else:
+                with database.connect() as connection:
+                    for batch in _rebatched(batches, database.batch_size):
+                        values = list(zip(*_python_columns(batch), repeat(attempt)))
+                        with _transaction(connection) as cursor:
+                            cursor.executemany(insert, values)
             yield pa.record_batch({"attempt": [attempt]})
 
         database.execute(f"CREATE TABLE {staging} AS SELECT {self._columns}, 0 AS attempt FROM {self.name} WHERE 1 = 0")
         try:
-            shares = rows.repartition(database.connections).select(*_cast_to(self._wire_schema))
-            finished = shares.mapInArrow(stage, "attempt bigint")
+            shares = rows.repartitionByRange(database.count_shares(rows), *self._order)
+            in_order = shares.sortWithinPartitions(*self._order).select(*_cast_to(self._wire_schema))
+            finished = in_order.mapInArrow(stage, "attempt bigint")
             attempts = ", ".join(str(row.attempt) for row in finished.collect()) or "NULL"
             accepted = f"SELECT {self._columns} FROM {staging} WHERE attempt IN ({attempts})"
             still_due = f"NOT EXISTS (SELECT 1 FROM {self.name} WHERE {unless})"
@@ -390,10 +397,13 @@ def _python_columns(batch: pa.RecordBatch) -> list[list]:
 
 
 def _python_values(column: pa.Array) -> list:
-    # Equal texts share one object, so that each is decoded, and encoded again by the client, only once.
-    if pa.types.is_string(column.type):
-        texts = column.dictionary_encode(null_encoding="encode")
-        return texts.dictionary.to_numpy(zero_copy_only=False)[texts.indices.to_numpy()].tolist()
+    # Equal values share one text, so that each is formatted, decoded and encoded again by the client only once.
+    if column.type in (pa.string(), pa.date32(), pa.timestamp("us")):
+        distinct = column.dictionary_encode(null_encoding="encode")
+        texts = distinct.dictionary.cast(pa.string())
+        if pa.types.is_timestamp(column.type):
+            texts = pc.ascii_rtrim(pc.ascii_rtrim(texts, "0"), ".")
+        return texts.to_numpy(zero_copy_only=False)[distinct.indices.to_numpy()].tolist()
     # The way through NumPy is much faster, but would turn a null number into NaN.
     present = column.drop_null().to_numpy(zero_copy_only=False)
     if not column.null_count:

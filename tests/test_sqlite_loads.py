@@ -88,3 +88,23 @@ def test_foreign_keys_and_triggers_refuse_only_their_own_rows(spark, out_dir, by
     )
     assert tuples(table.append_acceptable(scrambled(spark, 3), ["id"]), "id") == [(0,)]
     assert tuples(table.read("id")) == [(1, 1), (2, 2)]
+
+
+def test_a_whole_append_arrives_sorted_and_in_few_statements(spark, out_dir):
+    table, rows = rationed_table(spark, out_dir), scrambled(spark).withColumn("amount", F.nullif("amount", F.lit(3.0)))
+    table.append_all(rows)
+    assert tuples(table.read("id")) == tuples(rows)
+    assert sorted_runs(table) <= 4
+
+
+def test_a_history_spells_dates_and_times_as_later_appends_do(spark, out_dir):
+    moments = [("2025-07-10 00:00:00",), ("2025-03-09 02:30:00.00012",), ("0987-01-01 10:20:30.5",), (None,)]
+    database = Database.sqlite(out_dir)
+    database.execute("CREATE TABLE moments (moment timestamp, day date)")
+    table = SqlTable(spark, database, "moments", "moment timestamp_ntz, day date")
+    texts = spark.createDataFrame(moments, "text string")
+    rows = texts.selectExpr("CAST(text AS timestamp_ntz) AS moment", "date(text) AS day")
+    table.take_over(rows)
+    table.append_all(rows)
+    stored = database.attempt("SELECT moment, day, COUNT(*) FROM moments GROUP BY 1, 2")
+    assert set(stored) == {(text, text and text[:10], 2) for text, in moments}
